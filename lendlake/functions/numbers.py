@@ -1,0 +1,42 @@
+"""Numbers as sources send them: quoted or bare, empty, malformed or too large."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from lendlake.functions import ColumnOrName, as_column
+
+BASE_UNITS = "decimal(38,0)"
+
+# A cast alone would also take "NaN", "1d" and "0x1p3" as doubles, and turn "1.5" into a whole number.
+_DECIMAL_TEXT = r"^\s*[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*$"
+_WHOLE_TEXT = r"^\s*[+-]?\d++\s*$"
+
+
+def to_double(text: ColumnOrName) -> Column:
+    """Decimal text as a finite double, else null."""
+    text = as_column(text)
+    number = F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double")
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def to_base_units(text: ColumnOrName) -> Column:
+    """A whole number of at most 38 digits, kept exactly, else null."""
+    text = as_column(text)
+    return F.when(text.rlike(_WHOLE_TEXT), text).try_cast(BASE_UNITS)
+
+
+def to_int(text: ColumnOrName) -> Column:
+    """A whole number that fits 32 bits, else null."""
+    return as_column(text).try_cast("int")
+
+
+def to_bigint(text: ColumnOrName) -> Column:
+    """A whole number that fits 64 bits, else null."""
+    return as_column(text).try_cast("bigint")
+
+
+def doubles(**fields: str) -> list[Column]:
+    """One `to_double` column per keyword: `doubles(fee="item.state.fee")`."""
+    return [to_double(path).alias(name) for name, path in fields.items()]

@@ -1,0 +1,63 @@
+"""Numbering every row of a group, for groups of any size."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from lendlake.functions import ColumnOrName
+from lendlake.operators import TASK_ROWS
+from lendlake.operators.joins import matching, not_matching
+from lendlake.session import checkpointed
+
+
+def oversized_groups(rows: DataFrame, keys: Sequence[str], task_rows: int = TASK_ROWS) -> DataFrame:
+    """The keys that hold more rows than one task should take."""
+    return rows.groupBy(*keys).count().where(F.col("count") > task_rows).drop("count")
+
+
+def with_rank(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    name: str,
+    sized_by: DataFrame | None = None,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Add each row's position in its group, from 1. The order must leave no ties.
+
+    A window sorts a whole group in one task, so groups are counted first and the oversized ones are ranked in slices.
+    `sized_by` may name cheaper rows to count, such as the input that `rows` were filtered from.
+    """
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    oversized = oversized_groups(rows if sized_by is None else sized_by, keys, task_rows)
+    if oversized.isEmpty():
+        return rows.withColumn(name, position)
+    rows, oversized = checkpointed(rows), checkpointed(oversized)
+    in_windows = not_matching(rows, oversized, keys).withColumn(name, position)
+    return in_windows.unionByName(_rank_in_slices(matching(rows, oversized, keys), keys, order, name))
+
+
+def with_rising_id(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
+    """Add a unique id above `after` that rises with the order, by one within a partition and by a gap between two.
+
+    The order must leave no ties; then a retried task hands out the same ids again.
+    """
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.withColumn(name, F.monotonically_increasing_id() + (after + 1))
+
+
+def _rank_in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
+    """Sort the groups across tasks; a rank is the row's place in its slice plus the rows in the slices before."""
+    sliced = checkpointed(
+        with_rising_id(rows, [*keys, *order], "_id").withColumns(
+            {"_slice": F.spark_partition_id(), "_group": F.struct(*keys)}
+        )
+    )
+    slices = sliced.groupBy("_group", "_slice").agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
+    rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
+    offsets = slices.select("_group", "_slice", (rows_so_far - F.col("_last_id")).alias("_offset"))
+    rank = (F.col("_id") + F.col("_offset")).cast("int")
+    return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, rank.alias(name))
