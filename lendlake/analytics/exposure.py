@@ -53,9 +53,9 @@ def price_shock_exposure(
         .groupBy(*MARKET_DAY, "drop_pct")
         .agg(*[measure.alias(name) for name, measure in measures.items()])
     )
-    symbols = latest_per_key(market_snapshots, MARKET, ["fetched_at", "snapshot_id"]).select(*MARKET, "collateral_symbol")
+    newest = latest_per_key(market_snapshots, MARKET, ["fetched_at", "snapshot_id"])
     return (
-        per_market.join(symbols, list(MARKET), "left")
+        per_market.join(newest.select(*MARKET, "collateral_symbol"), list(MARKET), "left")
         .fillna({"collateral_symbol": UNKNOWN_COLLATERAL})
         .groupBy("day", "collateral_symbol", "drop_pct")
         .agg(*[F.sum(name).alias(name) for name in measures])

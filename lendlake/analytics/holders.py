@@ -1,4 +1,4 @@
-"""The holders of isolated lending markets: how many there are, how they come and go, and how healthy their loans are."""
+"""The holders of isolated markets: how many there are, how they come and go, and how healthy their loans are."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.marts.lending import AT_RISK_BELOW, IS_LOAN, MARKET, MARKET_DAY
-from lendlake.operators.latest import latest_per_key
+from lendlake.operators.ordered import has_hot_group, with_neighbours
 
 LOAN = (*MARKET, "user_address")
 
@@ -23,24 +23,28 @@ def health_readings(snapshots: DataFrame) -> DataFrame:
     return loans.withColumn("user_address", F.lower("user_address"))
 
 
-def loan_history(readings: DataFrame) -> DataFrame:
-    """One reading per loan and poll, with the health factors before and after it and the time of the next."""
-    # The window holds one row per poll, however large the market or the wallet.
-    in_time = Window.partitionBy(*LOAN).orderBy("fetched_at")
-    return latest_per_key(readings, [*LOAN, "fetched_at"], ["snapshot_id"]).withColumns(
-        {
-            "previous_health_factor": F.lag("health_factor").over(in_time),
-            "next_health_factor": F.lead("health_factor").over(in_time),
-            "next_fetched_at": F.lead("fetched_at").over(in_time),
-        }
+def loan_history(readings: DataFrame, loans: DataFrame | None = None) -> DataFrame:
+    """One reading per loan and poll, with the time and health factor of the `previous` and the `next` one.
+
+    `loans` limits the result to some loans.
+    """
+    hot = has_hot_group(readings, LOAN)
+    polled = readings.groupBy(*LOAN, "fetched_at", "day").agg(
+        F.max("snapshot_id").alias("snapshot_id"),
+        *[F.max_by(name, "snapshot_id").alias(name) for name in ("health_factor", "borrow_assets_usd")],
     )
+    if loans is not None:
+        polled = polled.join(loans, list(LOAN), "left_semi")
+    return with_neighbours(polled, LOAN, ["fetched_at"], F.struct("fetched_at", "health_factor"), hot)
 
 
 def health_alerts(readings: DataFrame) -> DataFrame:
     """The readings at which a loan enters the lowest health band, or is first seen in it."""
-    enters = (F.col("health_factor") < AT_RISK_BELOW) & F.expr(f"(previous_health_factor < {AT_RISK_BELOW}) IS NOT TRUE")
-    columns = ["fetched_at", "health_factor", "previous_health_factor", "borrow_assets_usd", "day"]
-    return loan_history(readings).where(enters).select(*LOAN, *columns)
+    at_risk = f"health_factor < {AT_RISK_BELOW}"
+    ever_at_risk = readings.where(at_risk).select(*LOAN).distinct()
+    entering = loan_history(readings, ever_at_risk).where(f"{at_risk} AND (previous.{at_risk}) IS NOT TRUE")
+    previous = "previous.health_factor AS previous_health_factor"
+    return entering.selectExpr(*LOAN, "fetched_at", "health_factor", previous, "borrow_assets_usd", "day")
 
 
 def position_turnover_daily(positions: DataFrame) -> DataFrame:
@@ -67,9 +71,8 @@ def position_turnover_daily(positions: DataFrame) -> DataFrame:
         .withColumn("previous_holders", F.lag("holders").over(Window.partitionBy(*MARKET).orderBy("day")))
     )
     stayed = " + ".join(moves)
-    return closes.where("previous_day IS NOT NULL").selectExpr(
-        *MARKET_DAY, "previous_day", f"holders - ({stayed}) AS entered", f"previous_holders - ({stayed}) AS exited", *moves
-    )
+    came_and_went = f"holders - ({stayed}) AS entered", f"previous_holders - ({stayed}) AS exited"
+    return closes.where("previous_day IS NOT NULL").selectExpr(*MARKET_DAY, "previous_day", *came_and_went, *moves)
 
 
 def approx_distinct_holders(snapshots: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from lendlake.analytics import contagion, exposure, holders, liquidations, rates
 from lendlake.analytics.rate_model import fit_rate_model, rate_errors, rated_snapshots
 from lendlake.analytics.risk_model import fit_risk_model, labelled_readings, risk_quality
 from lendlake.functions.times import midnight
+from lendlake.marts import staging
 from lendlake.marts.build import read_model
 from lendlake.marts.lending import MARKET, closing_positions
 from lendlake.marts.pools import first_deliveries
@@ -114,7 +115,7 @@ def borrower_risk_model(spark: SparkSession, data_dir: str, training_end: dateti
 
 
 def _closing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closing_positions(read_input(spark, data_dir, "position_snapshots"))
+    return closing_positions(staging.positions(read_input(spark, data_dir, "position_snapshots")))
 
 
 def _report_quality(lake: Lake, model: str, measures: Mapping[str, float | None]) -> None:

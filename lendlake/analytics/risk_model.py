@@ -41,9 +41,13 @@ class RiskModel:
 
 def labelled_readings(snapshots: DataFrame) -> DataFrame:
     """One reading per loan and poll with `at_risk_next`, which is null for a loan's last reading."""
-    history = loan_history(health_readings(snapshots))
-    at_risk_next = (F.col("next_health_factor") < AT_RISK_BELOW).alias("at_risk_next")
-    return history.select("snapshot_id", "fetched_at", "next_fetched_at", "health_factor", at_risk_next)
+    return loan_history(health_readings(snapshots)).selectExpr(
+        "snapshot_id",
+        "fetched_at",
+        "health_factor",
+        "next.fetched_at AS next_fetched_at",
+        f"next.health_factor < {AT_RISK_BELOW} AS at_risk_next",
+    )
 
 
 def fit_risk_model(readings: DataFrame) -> RiskModel:
@@ -57,7 +61,8 @@ def fit_risk_model(readings: DataFrame) -> RiskModel:
         curvature = (design.T * (rows * chance * (1 - chance))) @ design + RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights += step / max(1.0, np.abs(step).max())
-    return RiskModel(float(weights[0]), min(float(weights[1]), FLATTEST_SLOPE), float(at_risk.sum() / max(rows.sum(), 1)))
+    intercept, slope = weights.tolist()
+    return RiskModel(intercept, min(slope, FLATTEST_SLOPE), base_rate=float(at_risk.sum() / max(rows.sum(), 1)))
 
 
 def risk_quality(model: RiskModel, readings: DataFrame) -> dict[str, float | None]:

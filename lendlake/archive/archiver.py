@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import archive_table, hot_table
 from lendlake.operators.digest import content_digest
-from lendlake.session import checkpointed
+from lendlake.operators.joins import union_all
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows
 from lendlake.sources.schemas import RAW_TABLES
@@ -49,6 +49,19 @@ _RECEIPT_SCHEMA = """
 """
 
 
+class Comparison(NamedTuple):
+    """One day in both tiers, with the checksum of its hot rows."""
+
+    day: date
+    hot_rows: int
+    archived_rows: int
+    verified: bool
+    checksum: str
+
+
+_COMPARISON_SCHEMA = "day DATE, hot_rows BIGINT, archived_rows BIGINT, verified BOOLEAN, checksum STRING"
+
+
 @dataclass(frozen=True)
 class Export:
     """One table's night, up to the purge."""
@@ -67,6 +80,18 @@ def read_receipts(lake: Lake) -> DataFrame:
     return table.read() if table.exists() else literal_rows(lake.spark, [], _RECEIPT_SCHEMA)
 
 
+def load_receipts(lake: Lake) -> list[Receipt]:
+    """All receipts, one per table and archived day, after finishing any write of them that had stopped."""
+    table = lake.table(RECEIPTS)
+    table.recover()
+    return [Receipt(*row) for row in table.read().collect()] if table.exists() else []
+
+
+def closed_days(name: str, receipts: Sequence[Receipt]) -> set[date]:
+    """The days of a table whose purge has at least begun."""
+    return {receipt.day for receipt in receipts if receipt.table_name == name and receipt.state != VERIFIED}
+
+
 def write_receipts(lake: Lake, receipts: Sequence[Receipt], state: str) -> None:
     """Upsert receipts in the given state."""
     if receipts:
@@ -74,23 +99,25 @@ def write_receipts(lake: Lake, receipts: Sequence[Receipt], state: str) -> None:
         lake.table(RECEIPTS).merge(literal_rows(lake.spark, rows, _RECEIPT_SCHEMA))
 
 
-def compare_days(hot: DataFrame, archived: DataFrame, json_columns: Collection[str] = ()) -> DataFrame:
-    """For each day of `hot`, whether `archived` holds the same rows equally often."""
-    ours = content_digest(hot, ["day"], json_columns)
-    theirs = content_digest(archived.select(*hot.columns), ["day"], json_columns)
-    return ours.join(theirs.toDF("day", "archived_rows", "archived_checksum"), "day", "left").selectExpr(
-        "day",
-        "row_count AS hot_rows",
-        "zeroifnull(archived_rows) AS archived_rows",
-        "row_count <=> archived_rows AS counts_match",
-        "row_count <=> archived_rows AND checksum <=> archived_checksum AS verified",
-        "checksum",
+def compare_days(hot: DataFrame, archived: DataFrame, json_columns: Collection[str] = ()) -> list[Comparison]:
+    """For each day of `hot`, whether `archived` holds the same rows equally often.
+
+    Key order and spacing in JSON do not matter. Parsing it is costly, so that is only done for days whose bytes differ.
+    """
+    both = union_all(
+        [hot.withColumn("_tier", F.lit("hot")), archived.select(*hot.columns, F.lit("archive").alias("_tier"))]
     )
+    days = _compare_tiers(both, json_columns=())
+    doubtful = [day for day, each in days.items() if not each.verified and each.hot_rows == each.archived_rows]
+    if doubtful and json_columns:
+        for day, each in _compare_tiers(both.where(F.col("day").isin(doubtful)), json_columns).items():
+            days[day] = days[day]._replace(verified=each.verified)
+    return sorted(days.values())
 
 
 def plan_days(lake: Lake, name: str, receipts: Sequence[Receipt]) -> list[date]:
     """The oldest days that are due and whose archive may still be written."""
-    closed = {receipt.day for receipt in receipts if receipt.table_name == name and receipt.state != VERIFIED}
+    closed = closed_days(name, receipts)
     due = [day for day in hot_table(lake, name).days() if day < lake.settings.first_hot_day and day not in closed]
     return due[: lake.settings.max_archive_days]
 
@@ -107,7 +134,7 @@ def export_table(lake: Lake, name: str, receipts: Sequence[Receipt]) -> Export:
     hot = snapshot.drop("_file")
     if planned:
         archive.replace_partitions(hot.where(F.col("day").isin(planned)) if interrupted else hot)
-    compared = compare_days(hot, archive.read(days), RAW_TABLES[name].json_columns).collect()
+    compared = compare_days(hot, archive.read(days), RAW_TABLES[name].json_columns)
     equal = {row.day: interrupted.get(row.day) or _receipt(lake, name, row) for row in compared if row.verified}
     return Export(
         name,
@@ -125,14 +152,15 @@ def purge(lake: Lake, export: Export) -> None:
 
 def verify_archive(lake: Lake, name: str) -> DataFrame:
     """Compare every day of a raw table with its archive, and give a receipt to the days that match. Purges nothing."""
-    archived = archive_table(lake, name).read()
-    comparison = checkpointed(compare_days(lake.raw(name), archived, RAW_TABLES[name].json_columns))
-    closed = read_receipts(lake).where((F.col("table_name") == name) & (F.col("state") != VERIFIED))
-    open_days = comparison.join(closed, "day", "left_anti").collect()
-    write_receipts(lake, [_receipt(lake, name, row) for row in open_days if row.verified], VERIFIED)
-    if failed := sorted(str(row.day) for row in open_days if not row.verified):
+    compared = compare_days(lake.raw(name), archive_table(lake, name).read(), RAW_TABLES[name].json_columns)
+    closed = closed_days(name, load_receipts(lake))
+    open_days = [each for each in compared if each.day not in closed]
+    write_receipts(lake, [_receipt(lake, name, each) for each in open_days if each.verified], VERIFIED)
+    if failed := [str(each.day) for each in open_days if not each.verified]:
         logger.warning("the archive of %s differs on %d days: %s", name, len(failed), ", ".join(failed))
-    return comparison.drop("checksum")
+    return literal_rows(lake.spark, open_days, _COMPARISON_SCHEMA).selectExpr(
+        "day", "hot_rows", "archived_rows", "hot_rows = archived_rows AS counts_match", "verified"
+    )
 
 
 def stranded_rows(lake: Lake, name: str) -> DataFrame:
@@ -144,7 +172,17 @@ def stranded_rows(lake: Lake, name: str) -> DataFrame:
     )
 
 
-def _receipt(lake: Lake, name: str, compared: Row) -> Receipt:
+def _compare_tiers(both: DataFrame, json_columns: Collection[str]) -> dict[date, Comparison]:
+    digests = content_digest(both, ["day", "_tier"], json_columns).collect()
+    archived = {day: (rows, checksum) for day, tier, rows, checksum in digests if tier == "archive"}
+    return {
+        day: Comparison(day, rows, archived.get(day, [0])[0], archived.get(day) == (rows, checksum), checksum)
+        for day, tier, rows, checksum in digests
+        if tier == "hot"
+    }
+
+
+def _receipt(lake: Lake, name: str, compared: Comparison) -> Receipt:
     folder = archive_table(lake, name).partition_folder(compared.day)
     counts = compared.hot_rows, compared.archived_rows
     return Receipt(name, compared.day, *counts, compared.checksum, folder.path, lake.settings.today)

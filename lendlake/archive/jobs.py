@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import ARCHIVED_TABLES
 from lendlake.operators.digest import sorted_md5_digest
+from lendlake.operators.joins import union_all
+from lendlake.operators.latest import top_per_key
+from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import read_input
 
 # The columns of a position that every system prints alike, which leaves out the doubles.
@@ -27,3 +31,12 @@ def partition_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ", ".join(f"coalesce(CAST({field} AS STRING), '')" for field in _PORTABLE_FIELDS)
     positions = read_input(spark, data_dir, "position_snapshots")
     return sorted_md5_digest(positions, "day", F.expr(f"concat_ws('|', {fields})"))
+
+
+def archive_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The days that a first nightly run would archive from each table, with their row counts."""
+    days = union_all(
+        read_input(spark, data_dir, name).select(F.lit(name).alias("table_name"), "day") for name in ARCHIVED_TABLES
+    )
+    due = days.where(F.col("day") < settings.first_hot_day).groupBy(*days.columns).agg(F.count("*").alias("row_count"))
+    return top_per_key(due, ["table_name"], ["day"], settings.max_archive_days).drop("rank")

@@ -4,7 +4,8 @@ FROM (
     FROM (
         SELECT timezone('UTC', fetched_at)::DATE AS day,
             md5(concat(
-                snapshot_id, '|', run_id, '|', epoch_us(fetched_at), '|', chain_id, '|', market_id, '|', user_address, '|',
+                snapshot_id, '|', run_id, '|', epoch_us(fetched_at), '|', chain_id, '|', market_id, '|', user_address,
+                    '|',
                 side, '|', supply_shares, '|', borrow_shares
             )) AS hash
         FROM position_snapshots

@@ -13,6 +13,18 @@ from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import RAW_TABLES
 from lendlake.sources.table import Table
 
+# The raw tables that age out of the hot tier. Marts never do.
+ARCHIVED_TABLES = (
+    "position_snapshots",
+    "market_snapshots",
+    "vault_snapshots",
+    "token_readings",
+    "pool_snapshots",
+    "tvl_versions",
+    "liquidation_events",
+    "legacy_history",
+)
+
 
 def hot_table(lake: Lake, name: str) -> Table:
     """The part of a raw table that the lake holds itself. The input folder is never archived."""

@@ -14,17 +14,19 @@ from pyspark.sql import DataFrame
 
 from lendlake.analytics import jobs as analytics_jobs
 from lendlake.archive import jobs as archive_jobs
-from lendlake.archive.tiers import hot_table
+from lendlake.archive.tiers import ARCHIVED_TABLES, hot_table
 from lendlake.ingest import jobs as ingest_jobs
+from lendlake.ingest import legacy
 from lendlake.marts import jobs as mart_jobs
 from lendlake.marts.build import build_mart, build_marts
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS
 from lendlake.monitoring import jobs as monitoring_jobs
 from lendlake.plans import hourly, nightly
 from lendlake.quality import jobs as quality_jobs
+from lendlake.quality.runner import build_if_valid
 from lendlake.session import get_spark
 from lendlake.settings import Settings
-from lendlake.sources.lake import Lake
+from lendlake.sources.lake import Lake, read_input
 from lendlake.sources.seeds import load_seeds
 from lendlake.streaming import jobs as streaming_jobs
 
@@ -45,6 +47,11 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 JOBS = jobs_in(
     hourly, nightly, ingest_jobs, mart_jobs, quality_jobs, monitoring_jobs, archive_jobs, analytics_jobs, streaming_jobs
 )
+ONE_TIME_IMPORTS = {
+    "pool_snapshots": legacy.import_pool_snapshots,
+    "liquidation_events": legacy.import_liquidations,
+    "tvl_versions": legacy.import_tvl,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -72,7 +79,7 @@ def _nightly(arguments: argparse.Namespace) -> int:
     """Archive, verify and purge the raw days that have left the hot window."""
     lake = _lake(arguments)
     try:
-        receipts = nightly.run_nightly(lake, arguments.table or nightly.ARCHIVED_TABLES, arguments.dry_run)
+        receipts = nightly.run_nightly(lake, arguments.table or ARCHIVED_TABLES, arguments.dry_run)
     except nightly.ArchiveMismatch as mismatch:
         print(f"nothing was purged, as these days did not verify: {mismatch}")
         return 1
@@ -80,16 +87,34 @@ def _nightly(arguments: argparse.Namespace) -> int:
     return 0
 
 
-def _build(arguments: argparse.Namespace) -> None:
-    """Build marts outside the hourly run, to backfill them or to rebuild them in full."""
-    build = partial(build_mart, since=arguments.since, full=arguments.full)
-    for name, rows in build_marts(_lake(arguments), arguments.mart or HOURLY_MARTS, build).items():
-        print(f"{name:<30} {rows.count():>12}")
+def _build(arguments: argparse.Namespace) -> int:
+    """Build marts outside the hourly run: to backfill them, rebuild them in full or publish them behind their tests."""
+    build = partial(build_if_valid if arguments.gate else build_mart, since=arguments.since, full=arguments.full)
+    results = build_marts(_lake(arguments), arguments.mart or HOURLY_MARTS, build)
+    for name, result in results.items():
+        print(f"{name:<30} {result:>12} violations" if arguments.gate else f"{name:<30} {result.count():>12} rows")
+    return 1 if arguments.gate and any(results.values()) else 0
+
+
+def _import(arguments: argparse.Namespace) -> int:
+    """Import a table of an old database, given as Parquet, and print the receipts."""
+    lake = _lake(arguments)
+    source = read_input(lake.spark, arguments.source, arguments.table)
+    if arguments.table == "legacy_history":
+        registry = read_input(lake.spark, arguments.source, "asset_registry")
+        series = legacy.series_in(source)
+        receipts = legacy.sync_history(lake, source, registry, series, arguments.run_id, arguments.full)
+    else:
+        receipts = [ONE_TIME_IMPORTS[arguments.table](lake, source, arguments.run_id)]
+    for receipt in receipts:
+        outcome = receipt.error_text or f"read {receipt.rows_read} rows, wrote {receipt.rows_written}"
+        print(f"{receipt.source_table}: {outcome}")
+    return 1 if any(receipt.error_text for receipt in receipts) else 0
 
 
 def _adopt(arguments: argparse.Namespace) -> None:
     """Copy raw tables into the lake, where the nightly run can archive them."""
-    nightly.copy_inputs(_lake(arguments), arguments.source, arguments.table or nightly.ARCHIVED_TABLES)
+    nightly.copy_inputs(_lake(arguments), arguments.source, arguments.table or ARCHIVED_TABLES)
 
 
 def _seeds(arguments: argparse.Namespace) -> None:
@@ -101,7 +126,7 @@ def _seeds(arguments: argparse.Namespace) -> None:
 def _retired(arguments: argparse.Namespace) -> None:
     """List the purged raw files that are still in storage and may be deleted."""
     lake = _lake(arguments)
-    for name in nightly.ARCHIVED_TABLES:
+    for name in ARCHIVED_TABLES:
         for row in hot_table(lake, name).retired_files().toLocalIterator():
             print(row.path)
 
@@ -115,8 +140,8 @@ def _stream(arguments: argparse.Namespace) -> None:
 def _run(arguments: argparse.Namespace) -> None:
     """Run one job on its own, and write its result or show its first rows."""
     job = JOBS[arguments.job]
-    takes_settings = "settings" in inspect.signature(job).parameters
-    rows = job(get_spark(arguments.master), arguments.data, **({"settings": _settings(arguments)} if takes_settings else {}))
+    options = {"settings": _settings(arguments)} if "settings" in inspect.signature(job).parameters else {}
+    rows = job(get_spark(arguments.master), arguments.data, **options)
     if arguments.output:
         rows.write.parquet(arguments.output)
     else:
@@ -147,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    table = {"action": "append", "choices": nightly.ARCHIVED_TABLES, "metavar": "TABLE", "help": "only this table"}
+    table = {"action": "append", "choices": ARCHIVED_TABLES, "metavar": "TABLE", "help": "only this table"}
     add(_hourly, lake).add_argument("--plan", action="store_true", help="only print the steps")
     command = add(_nightly, lake)
     command.add_argument("--table", **table)
@@ -156,6 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--mart", action="append", choices=MARTS, metavar="MART", help="only this mart")
     command.add_argument("--since", type=date.fromisoformat, help="recompute from this day instead of the lookback")
     command.add_argument("--full", action="store_true", help="recompute all days, from hot and archived rows")
+    command.add_argument("--gate", action="store_true", help="keep the stored rows where the new ones fail a test")
+    command = add(_import, lake)
+    command.add_argument("table", choices=["legacy_history", *ONE_TIME_IMPORTS])
+    command.add_argument("source", help="folder that holds the old table")
+    command.add_argument("--run-id", type=int, required=True, help="id to record the import under")
+    command.add_argument("--full", action="store_true", help="rescan all history for rows that were written late")
     command = add(_adopt, lake)
     command.add_argument("source", help="folder of raw tables to copy")
     command.add_argument("--table", **table)
@@ -166,7 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_stream, lake)
     command.add_argument("name", choices=streaming_jobs.STREAMS)
     command.add_argument("--landing", required=True, help="folder in which files land")
-    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; default: catch up and stop")
+    command.add_argument("--every", metavar="INTERVAL", help="e.g. '1 minute'; without it, catch up and stop")
     command.add_argument("--files-per-batch", type=int)
     command = add(_run, session)
     command.add_argument("job", choices=JOBS, metavar="job")

@@ -5,62 +5,66 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake.functions import ColumnOrName, as_column
-
 WORD_DIGITS = 64
-WORD_BITS = 256
 ADDRESS_DIGITS = 40
 # `conv` is exact for 64 bits, and two such limbs cover every number of up to 38 decimal digits.
 LIMB_DIGITS = 16
 
 
-def hex_digits(result: ColumnOrName) -> Column:
-    """The digits after `0x`; null unless there are some and all are hex. The other functions take this text."""
-    result = as_column(result)
-    return F.when(result.rlike(r"^0x[0-9a-fA-F]+\z"), F.substr(result, F.lit(3)))
+def hex_digits(result: str) -> Column:
+    """The digits after `0x`; null unless there are some and all are hex. The other functions take such a column."""
+    return F.expr(rf"IF({result} RLIKE r'^0x[0-9a-fA-F]+\z', substr({result}, 3), NULL)")
 
 
-def word(digits: ColumnOrName, number: int) -> Column:
+def hex_word(digits: str, number: int) -> Column:
     """One word, null if the result ends before it does."""
-    start = number * WORD_DIGITS
-    return F.when(F.length(digits) >= start + WORD_DIGITS, F.substring(digits, start + 1, WORD_DIGITS))
+    return F.expr(_word(digits, number))
 
 
-def hex_number(digits: ColumnOrName) -> Column:
-    """Hex digits of any length as an exact decimal, null beyond 38 decimal digits."""
-    significant = F.ltrim(digits, F.lit("0"))
-    limbs = F.lpad(F.when(F.length(significant) <= 2 * LIMB_DIGITS, significant), 2 * LIMB_DIGITS, "0")
-    high, low = (
-        F.conv(F.substring(limbs, start, LIMB_DIGITS), 16, 10).cast("decimal(20,0)") for start in (1, LIMB_DIGITS + 1)
-    )
-    return F.try_add(F.try_multiply(high, F.lit(str(16**LIMB_DIGITS)).cast("decimal(20,0)")), low)
+def hex_number(digits: str, word: int | None = None) -> Column:
+    """All the digits, or one word of them, as an exact decimal; null beyond 38 decimal digits."""
+    return F.expr(_number(digits if word is None else _word(digits, word)))
 
 
-def hex_text(digits: ColumnOrName) -> Column:
+def hex_text(digits: str) -> Column:
     """A text result: its byte length in word 1, then UTF-8, in which bad bytes become U+FFFD. Null if cut short."""
-    return F.make_valid_utf8(F.unhex(_content(digits, digits_per_item=2)).cast("string"))
+    return F.expr(f"make_valid_utf8(CAST(unhex({_content(digits, digits_per_item=2)}) AS STRING))")
 
 
-def hex_addresses(digits: ColumnOrName) -> Column:
+def hex_addresses(digits: str) -> Column:
     """A list result: its length in word 1, then one address per word. Null if cut short."""
     one_word = f".{{{WORD_DIGITS - ADDRESS_DIGITS}}}(.{{{ADDRESS_DIGITS}}})"
-    addresses = F.regexp_extract_all(_content(digits, WORD_DIGITS), F.lit(one_word), 1)
-    return F.transform(addresses, lambda address: F.concat(F.lit("0x"), address))
+    addresses = f"regexp_extract_all({_content(digits, WORD_DIGITS)}, '{one_word}')"
+    return F.expr(f"transform({addresses}, address -> '0x' || address)")
+
+
+def bit_positions(bitmap: str) -> Column:
+    """The positions from 0 up to at least the highest bit that is set in a word."""
+    return F.expr(f"sequence(0, 4 * length(trim(LEADING '0' FROM {bitmap})))")
 
 
-def set_bits(bitmap: ColumnOrName) -> Column:
-    """The positions of the bits that are set in a word, the lowest bit being 0."""
-    lowest_first = F.reverse(F.ltrim(bitmap, F.lit("0")))
+def bit_is_set(bitmap: str, position: str) -> Column:
+    """Whether a bit of a word is set, the lowest being 0. Only its hex digit is converted, so any position works."""
+    digit = f"substr('0' || {bitmap}, -1 - {position} DIV 4, 1)"
+    return F.expr(f"bit_get(try_cast(conv({digit}, 16, 10) AS INT), {position} % 4) = 1")
+
+
+def _word(digits: str, number: int) -> str:
+    start = number * WORD_DIGITS
+    return f"IF(octet_length({digits}) >= {start + WORD_DIGITS}, substr({digits}, {start + 1}, {WORD_DIGITS}), NULL)"
 
-    def is_set(bit: Column) -> Column:
-        digit = F.conv(F.substring(lowest_first, F.shiftright(bit, 2) + 1, 1), 16, 10).try_cast("int")
-        return F.bit_get(digit, bit % 4) == 1
 
-    return F.filter(F.sequence(F.lit(0), F.length(lowest_first) * 4), is_set)
+def _number(digits: str) -> str:
+    significant = f"trim(LEADING '0' FROM {digits})"
+    limbs = f"lpad({significant}, {2 * LIMB_DIGITS}, '0')"
+    high, low = (f"CAST(conv({half}({limbs}, {LIMB_DIGITS}), 16, 10) AS DECIMAL(20, 0))" for half in ("left", "right"))
+    value = f"try_add(try_multiply({high}, {16**LIMB_DIGITS}BD), {low})"
+    return f"IF(octet_length({significant}) <= {2 * LIMB_DIGITS}, {value}, NULL)"
 
 
-def _content(digits: ColumnOrName, digits_per_item: int) -> Column:
-    """The digits of as many items as word 1 announces."""
-    size = F.try_multiply(hex_number(word(digits, 1)).try_cast("int"), F.lit(digits_per_item))
+def _content(digits: str, digits_per_item: int) -> str:
+    """The digits of as many items as word 1 announces. A count beyond 32 bits cannot be true, and gives null."""
+    count = f"regexp_extract({digits}, '^.{{{WORD_DIGITS}}}0{{{WORD_DIGITS - 8}}}(.{{8}})')"
+    size = f"try_cast(conv({count}, 16, 10) AS BIGINT) * {digits_per_item}"
     header = 2 * WORD_DIGITS
-    return F.substring(digits, header + 1, F.when(size <= F.length(digits) - header, size))
+    return f"IF({size} <= octet_length({digits}) - {header}, substr({digits}, {header + 1}, {size}), NULL)"

@@ -1,4 +1,4 @@
-"""UTC days, ages and epochs. Nothing here depends on the session's time zone."""
+"""UTC days, hours and ages of timestamp columns. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -7,53 +7,26 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lendlake.functions import ColumnOrName, as_column
-
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 
-# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a SQL timestamp.
-FIRST_EPOCH, LAST_EPOCH = -62_135_596_800, 253_402_300_799
-# Above this an epoch is in milliseconds: as seconds it would lie beyond the year 5000.
-MILLISECOND_EPOCHS = 100_000_000_000
-
 
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day starts."""
     return datetime.combine(day, time.min, UTC)
 
 
-def utc_day(instant: ColumnOrName) -> Column:
+def utc_day(instant: str) -> Column:
     """The UTC calendar day of an instant."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(CAST(floor(unix_seconds({instant}) / {SECONDS_PER_DAY}) AS INT))")
 
 
-def utc_hour(instant: ColumnOrName) -> Column:
+def utc_hour(instant: str) -> Column:
     """The UTC hour of an instant, from 0 to 23."""
-    return F.floor(F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY) / SECONDS_PER_HOUR)
+    return F.expr(f"pmod(unix_seconds({instant}), {SECONDS_PER_DAY}) DIV {SECONDS_PER_HOUR}")
 
 
-def age_hours(instant: ColumnOrName, now: datetime) -> Column:
+def age_hours(instant: str, now: datetime) -> Column:
     """Hours from an instant until `now`, with their fraction; negative for a later instant."""
     return (F.unix_micros(F.lit(now)) - F.unix_micros(instant)) / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
-
-
-def from_epoch_seconds(text: ColumnOrName) -> Column:
-    """Epoch seconds as a timestamp. Sources send 0 for "never", which becomes null."""
-    return _timestamp(F.nullifzero(_epoch(text)))
-
-
-def from_epoch(text: ColumnOrName) -> Column:
-    """An epoch in seconds or in milliseconds, told apart by size, as a timestamp."""
-    epoch = _epoch(text)
-    return _timestamp(F.when(epoch > MILLISECOND_EPOCHS, epoch / 1000).otherwise(epoch))
-
-
-def _epoch(text: ColumnOrName) -> Column:
-    return as_column(text).try_cast("decimal(21,6)")
-
-
-def _timestamp(seconds: Column) -> Column:
-    micros = (seconds * MICROS_PER_SECOND).try_cast("bigint")
-    return F.timestamp_micros(F.when(seconds.between(FIRST_EPOCH, LAST_EPOCH), micros))

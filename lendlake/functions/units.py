@@ -16,11 +16,6 @@ def percent(fraction: ColumnOrName) -> Column:
     return as_column(fraction) * 100
 
 
-def percents(*names: str) -> list[Column]:
-    """The named fractions as percent, under the same names."""
-    return [percent(name).alias(name) for name in names]
-
-
 def guess_percent(value: ColumnOrName, basis_points: bool = True) -> Column:
     """A ratio of unknown unit as percent: up to 1 it is a fraction and, if allowed, above 100 basis points."""
     value = as_column(value)

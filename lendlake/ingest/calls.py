@@ -1,16 +1,24 @@
 """Saved smart-contract calls: token supplies, and the efficiency-mode (e-mode) categories of lending pools.
 
 A figure that rests on several calls is misleading if one is missing, so both loaders are all or nothing. They return
-the complete units' rows with a null `fault`, and one row with a `fault` for each unit that is incomplete.
+the rows of complete units with a null `fault`, and for each incomplete unit only rows that name its `fault`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.hexwords import hex_addresses, hex_digits, hex_number, hex_text, set_bits, word
-from lendlake.functions.numbers import to_double
+from lendlake.functions.fields import doubles
+from lendlake.functions.hexwords import (
+    bit_is_set,
+    bit_positions,
+    hex_addresses,
+    hex_digits,
+    hex_number,
+    hex_text,
+    hex_word,
+)
 from lendlake.functions.times import utc_day
 from lendlake.functions.units import whole_tokens
 from lendlake.operators.joins import union_all
@@ -23,7 +31,6 @@ CATEGORY_ENDPOINTS = ("emode_config", "emode_label", "emode_collateral", "emode_
 EMODE_ENDPOINTS = ("reserve_list", "reserve_symbol", *CATEGORY_ENDPOINTS)
 
 # Terms come in basis points. The liquidation bonus includes the debt itself: 10500 means 5 percent.
-BASIS_POINTS_PER_PERCENT = 100
 BONUS_AT_PAR = 10_000
 
 _POOL = ["run_id", "pool"]
@@ -31,83 +38,82 @@ _POOL = ["run_id", "pool"]
 
 def parse_token_supply(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per run and registered deployment, for the runs that could read them all."""
-    deployments = entries(registry, "deployment").select("entry_id", "ticker", "chain_id", "address", "decimals")
+    deployments = entries(registry, "deployment").withColumn(
+        "deployment", F.format_string("%s on chain %s (entry %s)", "ticker", "chain_id", "entry_id")
+    )
     results = answers(responses, "token_supply").select(
         "response_id",
         *PROVENANCE,
         "chain_id",
         F.col("subject").alias("address"),
         json_at("body", "result", "STRING").alias("result"),
-        json_at("body", "result.value.uiAmountString", "STRING").alias("whole_tokens"),
+        json_at("body", "result.value.uiAmountString", "STRING").alias("amount_text"),
     )
-    results = first_per_key(results, ["run_id", "chain_id", "address"], ["response_id"])
-    supply = F.coalesce(whole_tokens(hex_number(hex_digits("result")), "decimals"), to_double("whole_tokens"))
-    reads = checkpointed(
-        results.join(deployments, ["chain_id", "address"], "left").select(
-            *PROVENANCE, *deployments.columns, F.when(F.col("entry_id").isNotNull(), supply).alias("total_supply")
-        )
+    supply = F.coalesce(whole_tokens(hex_number("digits"), "decimals"), "amount")
+    reads = (
+        first_per_key(results, ["run_id", "chain_id", "address"], ["response_id"])
+        .select("*", hex_digits("result").alias("digits"), *doubles(amount="amount_text"))
+        .join(deployments, ["chain_id", "address"], "left")
+        .withColumn("total_supply", supply)
     )
 
-    # Both lists are bounded by the hand-kept registry.
-    deployment = F.format_string("%s on chain %s (entry %s)", "ticker", "chain_id", "entry_id")
-    expected = deployments.select(F.collect_list(deployment)).scalar()
-    succeeded = F.col("total_supply").isNotNull()
+    # Both lists hold at most one element per entry of the hand-kept registry.
+    expected = deployments.select(F.collect_list("deployment")).scalar()
+    read = "struct(entry_id, source_id, fetched_at, ticker, chain_id, address, total_supply, deployment)"
+    succeeded = "entry_id IS NOT NULL AND total_supply IS NOT NULL"
     runs = (
         reads.groupBy("run_id")
-        .agg(
-            F.max(F.when(succeeded, F.col("fetched_at"))).alias("fetched_at"),
-            F.collect_list(F.when(succeeded, deployment)).alias("read"),
+        .agg(F.expr(f"collect_list({read}) FILTER (WHERE {succeeded}) AS reads"))
+        .withColumn("failed", F.array_except(expected, "reads.deployment"))
+        .selectExpr(
+            "run_id",
+            "array_max(reads.fetched_at) AS last_read_at",
+            "IF(size(failed) = 0, NULL, 'no supply of ' || array_join(sort_array(failed), ', ')) AS fault",
+            "reads",
         )
-        .withColumn("failed", F.sort_array(F.array_except(expected, "read")))
-    )
-    complete = reads.where(succeeded).drop("fetched_at").join(runs.where("size(failed) = 0"), "run_id")
-    return union_all(
-        [
-            complete.select(
-                "run_id", "entry_id", "source_id", "fetched_at", "ticker", "chain_id", "address", "total_supply"
-            ).withColumn("day", utc_day("fetched_at")),
-            runs.where("size(failed) > 0").selectExpr("run_id", "'no supply of ' || array_join(failed, ', ') AS fault"),
-        ]
     )
+    rows = runs.selectExpr("* EXCEPT (reads)", "inline_outer(IF(fault IS NULL, reads, NULL))")
+    dated = rows.withColumns({"fetched_at": F.col("last_read_at"), "day": utc_day("last_read_at")})
+    return dated.where("fault IS NOT NULL OR entry_id IS NOT NULL").drop("last_read_at", "deployment")
 
 
 def parse_emodes(responses: DataFrame) -> DataFrame:
     """One row per run, pool, category, and reserve that is collateral or borrowable in that category."""
     calls = checkpointed(_first_results(responses))
-    pools = calls.where("endpoint = 'reserve_list'").select(
-        *PROVENANCE, F.col("subject").alias("pool"), hex_addresses("digits").alias("reserves")
-    )
-    symbols = calls.where("endpoint = 'reserve_symbol'").select(
-        "run_id", F.col("subject").alias("reserve"), hex_text("digits").alias("symbol")
-    )
-    reserves = pools.select(*PROVENANCE, "pool", F.posexplode("reserves").alias("reserve_no", "reserve")).join(
-        symbols, ["run_id", "reserve"], "left"
-    )
-    categories = _categories(calls)
-    faults = checkpointed(_incomplete_pools(pools, reserves, categories))
+    # Repeated answers are gone by now, so the window holds one pool's reserves and categories, once each.
+    parts = checkpointed(_with_fault(union_all([_reserves(calls), _categories(calls)])))
+    complete = parts.where("fault IS NULL")
 
-    roles = F.create_map(F.lit("collateral"), "collateral", F.lit("borrowable"), "borrowable")
+    reserves = complete.where("reserve IS NOT NULL").select(*PROVENANCE, "pool", "reserve_no", "reserve", "symbol")
     members = (
-        categories.where("category < ending")
-        .join(faults, _POOL, "left_anti")
-        .select("*", F.explode(roles).alias("reserve_role", "bitmap"))
-        .withColumn("reserve_no", F.explode(set_bits("bitmap")))
+        complete.where("category < ending")
+        .selectExpr(
+            *_POOL,
+            "category",
+            "label",
+            "ltv / 100 AS ltv_pct",
+            "threshold / 100 AS liquidation_threshold_pct",
+            f"(nullifzero(bonus) - {BONUS_AT_PAR}) / 100 AS liquidation_bonus_pct",
+            "stack(2, 'collateral', collateral, 'borrowable', borrowable) AS (reserve_role, bitmap)",
+        )
+        .withColumn("reserve_no", F.explode(bit_positions("bitmap")))
+        .where(bit_is_set("bitmap", "reserve_no"))
         .join(reserves, [*_POOL, "reserve_no"])
         .select(
             *PROVENANCE,
             "pool",
             "category",
             "label",
-            (F.col("ltv") / BASIS_POINTS_PER_PERCENT).alias("ltv_pct"),
-            (F.col("threshold") / BASIS_POINTS_PER_PERCENT).alias("liquidation_threshold_pct"),
-            ((F.nullifzero("bonus") - BONUS_AT_PAR) / BASIS_POINTS_PER_PERCENT).alias("liquidation_bonus_pct"),
+            "ltv_pct",
+            "liquidation_threshold_pct",
+            "liquidation_bonus_pct",
             "reserve_no",
             "reserve",
             "symbol",
             "reserve_role",
         )
     )
-    return union_all([members, faults.selectExpr("run_id", "'pool ' || pool || ': ' || fault AS fault")])
+    return union_all([members, parts.where("fault IS NOT NULL").select("run_id", "fault")])
 
 
 def _first_results(responses: DataFrame) -> DataFrame:
@@ -124,42 +130,58 @@ def _first_results(responses: DataFrame) -> DataFrame:
     return first.withColumn("digits", hex_digits("result")).drop("result")
 
 
+def _reserves(calls: DataFrame) -> DataFrame:
+    """One row per pool and reserve with its symbol, and a single row for a pool whose list is empty or broken."""
+    symbols = calls.where("endpoint = 'reserve_symbol'").select(
+        "run_id", F.col("subject").alias("reserve"), hex_text("digits").alias("symbol")
+    )
+    return (
+        calls.where("endpoint = 'reserve_list'")
+        .withColumn("reserves", hex_addresses("digits"))
+        .selectExpr(*PROVENANCE, "subject AS pool", "reserves IS NOT NULL AS has_list", "reserves")
+        .selectExpr("* EXCEPT (reserves)", "posexplode_outer(reserves) AS (reserve_no, reserve)")
+        .join(symbols, ["run_id", "reserve"], "left")
+    )
+
+
 def _categories(calls: DataFrame) -> DataFrame:
-    """One row per run, pool and category with its answers decoded, and the pool's first unused category as `ending`."""
+    """One row per pool and category with its four answers decoded; a missing or broken one is null."""
     by_category = (
         calls.where("category >= 1")
         .groupBy("run_id", F.col("subject").alias("pool"), "category")
-        .agg(*[F.max(F.when(F.col("endpoint") == name, F.col("digits"))).alias(name) for name in CATEGORY_ENDPOINTS])
+        .agg(*[F.expr(f"max(digits) FILTER (WHERE endpoint = '{name}') AS {name}") for name in CATEGORY_ENDPOINTS])
     )
     terms = ("ltv", "threshold", "bonus")
-    decoded = by_category.select(
+    return by_category.select(
         *_POOL,
         "category",
-        *[hex_number(word("emode_config", number)).cast("double").alias(name) for number, name in enumerate(terms)],
+        *[hex_number("emode_config", word).cast("double").alias(name) for word, name in enumerate(terms)],
         hex_text("emode_label").alias("label"),
-        word("emode_collateral", 0).alias("collateral"),
-        word("emode_borrowable", 0).alias("borrowable"),
+        hex_word("emode_collateral", 0).alias("collateral"),
+        hex_word("emode_borrowable", 0).alias("borrowable"),
     )
-    described = checkpointed(decoded).dropna(subset=[*terms, "label"])
-    unused = described.where("ltv = 0 AND threshold = 0 AND label = ''")
-    return described.join(unused.groupBy(*_POOL).agg(F.min("category").alias("ending")), _POOL, "left")
-
-
-def _incomplete_pools(pools: DataFrame, reserves: DataFrame, categories: DataFrame) -> DataFrame:
-    """The pools of each run for which an answer is missing or does not decode, with the `fault`."""
-    evidence = union_all(
-        [
-            pools.selectExpr(*_POOL, "reserves IS NOT NULL AS has_list"),
-            reserves.where("symbol IS NULL").selectExpr(*_POOL, "reserve AS unnamed"),
-            categories.selectExpr(
-                *_POOL, "ending", "category < ending AND collateral IS NOT NULL AND borrowable IS NOT NULL AS answered"
-            ),
-        ]
+
+
+def _with_fault(parts: DataFrame) -> DataFrame:
+    """Add each pool's first unused category as `ending`, and what is missing up to there as `fault`."""
+    pool = Window.partitionBy(*_POOL)
+    described = "ltv + threshold + bonus IS NOT NULL AND label IS NOT NULL"
+    unused = F.expr(f"{described} AND ltv = 0 AND threshold = 0 AND label = ''")
+    answered = F.expr(f"{described} AND category < ending AND collateral IS NOT NULL AND borrowable IS NOT NULL")
+    fault = """'pool ' || pool || ': ' || CASE
+        WHEN lists = 0 THEN 'no reserve list'
+        WHEN unnamed IS NOT NULL THEN 'no symbol for reserve ' || unnamed
+        WHEN ending IS NULL THEN 'the categories do not end'
+        WHEN answered < ending - 1 THEN 'a category is incomplete'
+    END"""
+    return (
+        parts.withColumn("ending", F.min(F.when(unused, F.col("category"))).over(pool))
+        .withColumns(
+            {
+                "lists": F.count_if("has_list").over(pool),
+                "unnamed": F.min(F.expr("IF(symbol IS NULL, reserve, NULL)")).over(pool),
+                "answered": F.count_if(answered).over(pool),
+            }
+        )
+        .selectExpr(*parts.columns, "ending", f"{fault} AS fault")
     )
-    fault = """CASE
-        WHEN count_if(has_list) = 0 THEN 'no reserve list'
-        WHEN count(unnamed) > 0 THEN 'no symbol for reserve ' || min(unnamed)
-        WHEN min(ending) IS NULL THEN 'the categories do not end'
-        WHEN count_if(answered) < min(ending) - 1 THEN 'a category is incomplete'
-    END AS fault"""
-    return evidence.groupBy(*_POOL).agg(F.expr(fault)).where("fault IS NOT NULL")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import doubles, to_bigint, to_double
+from lendlake.functions.fields import bigints, doubles
 from lendlake.operators.joins import prefer_source, union_all
 from lendlake.operators.latest import first_per_key, latest_per_key
 from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS, Settings
-from lendlake.sources.responses import PROVENANCE, answers, json_at, list_items
+from lendlake.sources.responses import PROVENANCE, answers, json_at, json_list, list_items
 from lendlake.sources.seeds import entries
 
 LABEL_ENDPOINTS = ("chains", "vault_list", "custody_vaults", "vault_labels", "products", "entities")
@@ -21,18 +21,17 @@ LABEL_ENDPOINTS = ("chains", "vault_list", "custody_vaults", "vault_labels", "pr
 LENDING_VAULT_TYPE = "evk"
 BASIS_POINTS = 10_000
 
-CHAIN = "id STRING, status STRING"
-ENTITY = "id STRING, name STRING"
-PRODUCT = "chainId STRING, id STRING, name STRING, isDeprecated BOOLEAN, entityId STRING"
-LABEL = "chainId STRING, address STRING, productId STRING, isDeprecated BOOLEAN, entityId STRING"
-VAULT = """
-    address STRING, vaultType STRING, asset STRING, totalAssets STRING, totalSupplyUsd STRING, totalBorrowsUsd STRING
+# The fields of chains, vaults, labels, products and entities, so that one pass reads all their lists.
+ENTRY = """
+    id STRING, chainId STRING, address STRING, status STRING, name STRING, productId STRING, isDeprecated BOOLEAN,
+    entityId STRING, vaultType STRING, asset STRING, totalAssets STRING, totalSupplyUsd STRING, totalBorrowsUsd STRING
 """
 ASSET = "address STRING, symbol STRING, name STRING"
 COLLATERAL = "collateral STRING, borrowLTV STRING, liquidationLTV STRING"
 
 # Where a run mentions a key more than once, the last mention wins.
 _MENTION = ["response_id", "item_no"]
+_IS_SERVED = "coalesce(item.status, 'active') = 'active'"
 _CHAIN = ["run_id", "chain_id"]
 _VAULT = [*_CHAIN, "vault"]
 _PRODUCT = [*_CHAIN, "product_id"]
@@ -41,10 +40,16 @@ _EDGE = [*_CHAIN, "borrow_vault", "collateral_vault"]
 
 def chain_coverage(responses: DataFrame, chains: Sequence[int] = DEFAULTS.cluster_chains) -> DataFrame:
     """For each run and configured chain, whether the source still serves it."""
+    pages = answers(responses, "chains")
     configured = F.explode(F.lit(list(chains)).cast("array<bigint>")).alias("chain_id")
-    unmentioned = answers(responses, "chains").select("run_id", configured, F.lit(False).alias("served"))
-    mentioned = _chain_mentions(responses).where(F.col("chain_id").isin(*chains))
-    return prefer_source([mentioned, unmentioned], _CHAIN, _last_mention_first()).select(*_CHAIN, "served")
+    unmentioned = pages.select("run_id", configured, F.lit(False).alias("served"))
+    mentioned = (
+        list_items(pages, "data", ENTRY)
+        .select("run_id", *bigints(chain_id="item.id"), *_MENTION, F.expr(_IS_SERVED).alias("served"))
+        .where(F.col("chain_id").isin(*chains))
+    )
+    last_first = [F.desc(name) for name in _MENTION]
+    return prefer_source([mentioned, unmentioned], _CHAIN, last_first).select(*_CHAIN, "served")
 
 
 def label_vaults(responses: DataFrame) -> DataFrame:
@@ -52,28 +57,29 @@ def label_vaults(responses: DataFrame) -> DataFrame:
 
     Only a vault whose label and product both exist and are not deprecated has a `cluster_name`.
     """
-    served = _last_mentions(_chain_mentions(responses), _CHAIN).where("served")
-    labels = list_items(responses, "vault_labels", "data", LABEL).select(
-        *_keyed_by_chain(F.lower("item.address").alias("vault")),
-        F.col("item.productId").alias("product_id"),
-        F.col("item.isDeprecated").alias("label_deprecated"),
-        F.col("item.entityId").alias("label_entity"),
-    )
-    products = list_items(responses, "products", "data", PRODUCT).select(
-        *_keyed_by_chain(F.col("item.id").alias("product_id")),
-        F.expr("IF(item.isDeprecated, NULL, item.name) AS product_name"),
-        F.expr("IF(item.entityId IN ('', '[]'), NULL, item.entityId) AS product_entity"),
+    listed = checkpointed(_listed_entries(responses))
+    served = listed.where(f"list = 'chains' AND {_IS_SERVED}").select(*_CHAIN)
+    labels = listed.where("list = 'vault_labels'").selectExpr(
+        *_CHAIN,
+        "id AS vault",
+        "item.productId AS product_id",
+        "item.isDeprecated AS label_deprecated",
+        "item.entityId AS label_entity",
     )
-    entities = list_items(responses, "entities", "data", ENTITY).selectExpr(
-        "run_id", "item.id AS entity_id", *_MENTION, "item.name AS entity_name"
+    products = listed.where("list = 'products'").selectExpr(
+        *_CHAIN,
+        "id AS product_id",
+        "IF(item.isDeprecated, NULL, item.name) AS product_name",
+        "IF(item.entityId IN ('', '[]'), NULL, item.entityId) AS product_entity",
     )
+    entities = listed.where("list = 'entities'").selectExpr("run_id", "id AS entity_id", "item.name AS entity_name")
     return (
-        _listed_vaults(responses)
-        .join(_last_mentions(labels, _VAULT), _VAULT, "left")
+        _described_vaults(listed.where("list = 'vault_list'"))
+        .join(labels, _VAULT, "left")
         .join(served, _CHAIN, "left_semi")
-        .join(_last_mentions(products, _PRODUCT), _PRODUCT, "left")
+        .join(products, _PRODUCT, "left")
         .withColumn("entity_id", _first_if_list(F.coalesce("product_entity", "label_entity")))
-        .join(_last_mentions(entities, ["run_id", "entity_id"]), ["run_id", "entity_id"], "left")
+        .join(entities, ["run_id", "entity_id"], "left")
         .selectExpr(
             *PROVENANCE,
             "chain_id",
@@ -123,7 +129,7 @@ def select_cluster_vaults(
     active = vaults.where("cluster_name <> ''")
 
     holders = active.where("seeded").selectExpr(*_CHAIN, "vault AS collateral_vault")
-    lenders = edges.join(holders, [*_CHAIN, "collateral_vault"], "left_semi").selectExpr(*_CHAIN, "borrow_vault AS vault")
+    lenders = edges.join(holders, [*_CHAIN, "collateral_vault"], "left_semi").withColumnRenamed("borrow_vault", "vault")
     clusters = union_all(
         [
             active.where(F.col("seeded") | F.col("cluster_name").rlike(settings.cluster_name_pattern)),
@@ -170,82 +176,69 @@ def parse_cluster_collaterals(responses: DataFrame, registry: DataFrame, setting
         *PROVENANCE,
         "chain_id",
         F.lower("subject").alias("vault"),
-        json_at("body", "data", "ARRAY<STRING>").alias("items"),
+        json_list("body", "data", COLLATERAL).alias("items"),
     )
     # An empty answer only counts if no retry gave a better one.
     lists = first_per_key(lists, _VAULT, [F.expr("zeroifnull(array_size(items)) = 0"), "response_id"])
-    items = F.transform("items", lambda text: F.from_json(text, COLLATERAL))
     accepted = (
         lists.join(borrow_vaults, _VAULT, "left_semi")
-        .select("*", F.posexplode(items).alias("index", "item"))
-        .select(
+        .selectExpr("* EXCEPT (items)", "posexplode(items) AS (index, item)")
+        .select("*", *doubles(borrow_bps="item.borrowLTV", liquidation_bps="item.liquidationLTV"))
+        .selectExpr(
             *PROVENANCE,
             "chain_id",
-            F.col("vault").alias("borrow_vault"),
-            (F.col("index") + 1).alias("item_no"),
-            F.lower("item.collateral").alias("collateral_vault"),
-            (F.zeroifnull(to_double("item.borrowLTV")) / BASIS_POINTS).alias("borrow_ltv"),
-            (F.zeroifnull(to_double("item.liquidationLTV")) / BASIS_POINTS).alias("liquidation_ltv"),
+            "vault AS borrow_vault",
+            "index + 1 AS item_no",
+            "lower(item.collateral) AS collateral_vault",
+            f"zeroifnull(borrow_bps) / {BASIS_POINTS} AS borrow_ltv",
+            f"zeroifnull(liquidation_bps) / {BASIS_POINTS} AS liquidation_ltv",
         )
         .where("collateral_vault IS NOT NULL AND (borrow_ltv <> 0 OR liquidation_ltv <> 0)")
     )
     return accepted.join(edges, _EDGE, "left").select(*accepted.columns, "debt_backed_usd")
 
 
-def _chain_mentions(responses: DataFrame) -> DataFrame:
-    return list_items(responses, "chains", "data", CHAIN).select(
-        "run_id",
-        to_bigint("item.id").alias("chain_id"),
+def _listed_entries(responses: DataFrame) -> DataFrame:
+    """Each run's last mention of every `id` in every `list` and chain. Custody vaults override the main vault list."""
+    mentions = list_items(answers(responses, *LABEL_ENDPOINTS), "data", ENTRY).selectExpr(
+        *PROVENANCE,
         *_MENTION,
-        F.expr("coalesce(item.status, 'active') = 'active' AS served"),
+        "item",
+        "endpoint = 'custody_vaults' AS in_custody",
+        "IF(endpoint = 'custody_vaults', 'vault_list', endpoint) AS list",
+        """CASE
+            WHEN endpoint = 'chains' THEN try_cast(item.id AS BIGINT)
+            WHEN endpoint IN ('vault_labels', 'products') THEN try_cast(item.chainId AS BIGINT)
+            WHEN endpoint IN ('vault_list', 'custody_vaults') THEN chain_id
+        END AS chain_id""",
+        """CASE
+            WHEN endpoint IN ('products', 'entities') THEN item.id
+            WHEN endpoint <> 'chains' THEN lower(item.address)
+        END AS id""",
     )
+    return latest_per_key(mentions, [*_CHAIN, "list", "id"], ["in_custody", *_MENTION]).drop(*_MENTION)
 
 
-def _listed_vaults(responses: DataFrame) -> DataFrame:
-    """Each run's vaults. The custody list overrides the main one; its vaults never lend and come without a price."""
-    asset_text = F.col("item.asset")
-    asset = F.when(asset_text.startswith("{"), F.from_json(asset_text, ASSET))
-
-    def described(endpoint: str, *amounts: Column) -> DataFrame:
-        return list_items(responses, endpoint, "data", VAULT).select(
-            *PROVENANCE,
-            *_MENTION,
-            "chain_id",
-            F.lower("item.address").alias("vault"),
-            F.coalesce("item.vaultType", F.lit(LENDING_VAULT_TYPE)).alias("vault_type"),
-            F.when(~asset_text.startswith("{"), asset_text).alias("bare_asset"),
-            asset.alias("asset"),
-            *amounts,
-        )
-
-    custody = described(
-        "custody_vaults",
-        F.when(to_double("item.totalAssets") == 0, 0.0).alias("supply_usd"),
-        F.lit(0.0).alias("borrow_usd"),
+def _described_vaults(vaults: DataFrame) -> DataFrame:
+    """The asset is an object or a bare address. Custody vaults never lend, and come without a price."""
+    parsed = vaults.where("id IS NOT NULL").select(
+        "*",
+        F.when(F.col("item.asset").startswith("{"), F.from_json("item.asset", ASSET)).alias("asset"),
+        *doubles(assets="item.totalAssets", supplied="item.totalSupplyUsd", borrowed="item.totalBorrowsUsd"),
     )
-    main = described("vault_list", *doubles(supply_usd="item.totalSupplyUsd", borrow_usd="item.totalBorrowsUsd"))
-    vaults = prefer_source([custody, main], _VAULT, _last_mention_first()).dropna(subset=_VAULT)
-    return vaults.withColumns(
-        {
-            "asset_address": F.lower(F.coalesce("asset.address", "bare_asset")),
-            "asset_symbol": F.col("asset.symbol"),
-            "asset_name": F.col("asset.name"),
-        }
+    return parsed.selectExpr(
+        *PROVENANCE,
+        "chain_id",
+        "id AS vault",
+        f"coalesce(item.vaultType, '{LENDING_VAULT_TYPE}') AS vault_type",
+        "lower(IF(asset IS NULL, item.asset, asset.address)) AS asset_address",
+        "asset.symbol AS asset_symbol",
+        "asset.name AS asset_name",
+        "IF(in_custody, IF(assets = 0, 0, NULL), supplied) AS supply_usd",
+        "IF(in_custody, 0, borrowed) AS borrow_usd",
     )
 
 
-def _keyed_by_chain(key: Column) -> list[Column | str]:
-    return ["run_id", to_bigint("item.chainId").alias("chain_id"), key, *_MENTION]
-
-
-def _last_mentions(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return latest_per_key(mentions.dropna(subset=list(keys)), keys, _MENTION).drop(*_MENTION)
-
-
-def _last_mention_first() -> list[Column]:
-    return [F.desc(name) for name in _MENTION]
-
-
 def _first_if_list(value: Column) -> Column:
     """A field that the source sends either as text or as a list of texts, reduced to one text."""
     return F.when(value.startswith("["), F.get(F.from_json(value, "ARRAY<STRING>"), 0)).otherwise(value)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import to_base_units, to_bigint, to_int
-from lendlake.functions.times import from_epoch, utc_day
+from lendlake.functions.fields import base_units, bigints, copied, epochs, ints
+from lendlake.functions.times import utc_day
 from lendlake.operators.latest import first_per_key
-from lendlake.sources.responses import PROVENANCE, list_items
+from lendlake.sources.responses import PROVENANCE, answers, list_items
 
 # The transaction types in which money moves; mere requests and transfers are not loaded.
 DEPOSIT_TYPES = ("SYNC_DEPOSIT", "DEPOSIT_CLAIMED", "DEPOSIT_REQUEST_EXECUTED")
@@ -36,53 +36,40 @@ TRANSACTION = """
 
 def parse_pools(responses: DataFrame) -> DataFrame:
     """One row per active pool on each page."""
-    return _active_pools(responses).selectExpr(
+    return _active_pools(responses).select(
         "response_id",
-        "item_no AS pool_no",
+        "pool_no",
         *PROVENANCE,
-        "item.id AS pool_id",
-        "item.name AS pool_name",
-        "item.currency",
-        "try_cast(item.decimals AS INT) AS decimals",
+        *copied(pool_id="item.id", pool_name="item.name", currency="item.currency"),
+        *ints(decimals="item.decimals"),
         "item.metadata",
-        "zeroifnull(array_size(item.tokens.items)) AS token_count",
+        F.zeroifnull(F.array_size("item.tokens.items")).alias("token_count"),
     )
 
 
 def parse_tokens(responses: DataFrame) -> DataFrame:
     """One row per token of each active pool, with issuance and price as exact base units."""
-    tokens = _active_pools(responses).selectExpr(
-        "response_id",
-        "item_no AS pool_no",
-        *PROVENANCE,
-        "item.id AS pool_id",
-        "posexplode(item.tokens.items) AS (index, token)",
-    )
+    tokens = _active_pools(responses).selectExpr("*", "posexplode(item.tokens.items) AS (index, token)")
     return tokens.where("token.id IS NOT NULL").select(
         "response_id",
         "pool_no",
         (F.col("index") + 1).alias("token_no"),
         *PROVENANCE,
-        "pool_id",
-        F.col("token.id").alias("token_id"),
-        "token.symbol",
-        F.col("token.name").alias("token_name"),
-        to_int("token.decimals").alias("decimals"),
-        F.col("token.isActive").alias("is_active"),
-        to_base_units("token.totalIssuance").alias("total_issuance"),
-        to_base_units("token.tokenPrice").alias("token_price"),
-        F.col("token.tokenInstances.items").alias("instances"),
+        *copied(pool_id="item.id", token_id="token.id", symbol="token.symbol", token_name="token.name"),
+        *ints(decimals="token.decimals"),
+        *copied(is_active="token.isActive"),
+        *base_units(total_issuance="token.totalIssuance", token_price="token.tokenPrice"),
+        *copied(instances="token.tokenInstances.items"),
         F.zeroifnull(F.json_array_length("token.tokenInstances.items")).alias("instance_count"),
     )
 
 
 def parse_history(responses: DataFrame) -> DataFrame:
     """One row per token and point in time, from its first mention. `day` is the point's own day."""
-    points = list_items(responses, "fund_history", "data.tokenSnapshots.items", HISTORY_POINT).select(
+    points = list_items(answers(responses, "fund_history"), "data.tokenSnapshots.items", HISTORY_POINT).select(
         F.col("subject").alias("token_id"),
-        from_epoch("item.timestamp").alias("ts"),
-        to_base_units("item.totalIssuance").alias("total_issuance"),
-        to_base_units("item.tokenPrice").alias("token_price"),
+        *epochs(ts="item.timestamp"),
+        *base_units(total_issuance="item.totalIssuance", token_price="item.tokenPrice"),
         *FIRST_MENTION,
         "run_id",
         "source_id",
@@ -96,24 +83,26 @@ def parse_transactions(responses: DataFrame) -> DataFrame:
     """One row per deposit or redemption, from its first mention. `day` is the day it was created, if known."""
     key_fields = [F.coalesce(f"item.{name}", F.lit(MISSING_FIELD)) for name in EVENT_KEY_FIELDS]
     mentions = (
-        list_items(responses, "fund_transactions", "data.investorTransactions.items", TRANSACTION)
+        list_items(answers(responses, "fund_transactions"), "data.investorTransactions.items", TRANSACTION)
         .where(F.col("item.type").isin(*DEPOSIT_TYPES, *REDEMPTION_TYPES))
         .select(
             F.md5(F.concat_ws("|", *key_fields)).alias("event_key"),
             "run_id",
             "source_id",
             *FIRST_MENTION,
-            F.col("item.createdAtTxHash").alias("tx_hash"),
-            F.col("item.type").alias("tx_type"),
-            "item.account",
-            F.col("item.poolId").alias("pool_id"),
-            F.col("item.tokenId").alias("token_id"),
-            to_bigint("item.blockchain.chainId").alias("chain_id"),
-            F.col("item.blockchain.name").alias("chain_name"),
-            to_base_units("item.currencyAmount").alias("currency_amount"),
-            to_base_units("item.tokenAmount").alias("token_amount"),
-            to_base_units("item.tokenPrice").alias("token_price"),
-            from_epoch("item.createdAt").alias("created_at"),
+            *copied(
+                tx_hash="item.createdAtTxHash",
+                tx_type="item.type",
+                account="item.account",
+                pool_id="item.poolId",
+                token_id="item.tokenId",
+            ),
+            *bigints(chain_id="item.blockchain.chainId"),
+            *copied(chain_name="item.blockchain.name"),
+            *base_units(
+                currency_amount="item.currencyAmount", token_amount="item.tokenAmount", token_price="item.tokenPrice"
+            ),
+            *epochs(created_at="item.createdAt"),
         )
     )
     first = first_per_key(mentions, ["event_key"], FIRST_MENTION)
@@ -121,4 +110,5 @@ def parse_transactions(responses: DataFrame) -> DataFrame:
 
 
 def _active_pools(responses: DataFrame) -> DataFrame:
-    return list_items(responses, "fund_pools", "data.pools.items", POOL).where("item.id IS NOT NULL AND item.isActive")
+    pools = list_items(answers(responses, "fund_pools"), "data.pools.items", POOL)
+    return pools.where("item.id IS NOT NULL AND item.isActive").withColumnRenamed("item_no", "pool_no")

@@ -40,9 +40,8 @@ def market_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def vault_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw snapshots of managed vaults of both API versions; unlisted ones only from the daily sweep."""
-    return _load(spark, data_dir, loaders.VAULTS, settings).selectExpr(
-        "* EXCEPT (snapshot_id, payload)"
-    ).withColumn("vault_version", F.col("vault_version").cast("int"))
+    snapshots = _load(spark, data_dir, loaders.VAULTS, settings).drop("snapshot_id", "payload")
+    return snapshots.withColumn("vault_version", F.col("vault_version").cast("int"))
 
 
 def curator_registry_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -191,12 +190,12 @@ def legacy_tvl_import(spark: SparkSession, data_dir: str, imported_at: datetime
     lake = Lake.scratch(spark).with_settings(now=imported_at)
     lake.add_raw("tvl_versions", live)
     legacy.import_tvl(lake, old, IMPORT_RUN_ID)
-    newest = F.max_by(F.struct("tvl_usd", "source_id", "fetched_at"), F.struct("fetched_at", "run_id"))
+    version = F.struct("tvl_usd", "source_id", F.col("fetched_at").alias("as_of"))
     return (
         lake.raw("tvl_versions")
         .groupBy("slug", "chain", F.col("tvl_date").alias("day"))
-        .agg(newest.alias("newest"), F.count("*").alias("versions"))
-        .selectExpr("slug", "chain", "day", "newest.tvl_usd", "newest.source_id", "newest.fetched_at AS as_of", "versions")
+        .agg(F.max_by(version, F.struct("fetched_at", "run_id")).alias("newest"), F.count("*").alias("versions"))
+        .select("slug", "chain", "day", "newest.*", "versions")
     )
 
 

@@ -145,7 +145,7 @@ def _copy_series(lake: Lake, source: DataFrame, series: Sequence[str], run_id: i
     # The cursors are literals, so the source itself can apply them.
     wanted = [(F.col("series") == name) & (F.col("ts") > F.timestamp_micros(F.lit(at))) for name, at in cursors.items()]
     wanted.append(F.col("series").isin([name for name in series if name not in cursors]))
-    with cached(source.where(reduce(or_, wanted)).dropDuplicates(keys)) as read:
+    with cached(first_per_key(source.where(reduce(or_, wanted)), keys, ["written_at"])) as read:
         # Rows beyond a cursor cannot be stored yet.
         new = read.join(target, keys, "left_anti") if full else read
         stamped = new.withColumns({"run_id": F.lit(run_id).cast("bigint"), "imported_at": F.lit(lake.settings.now)})

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import doubles, to_base_units, to_int
-from lendlake.functions.times import from_epoch_seconds, utc_hour
+from lendlake.functions.fields import base_units, copied, doubles, epoch_seconds, ints
+from lendlake.functions.times import utc_hour
 from lendlake.operators.joins import union_all
 from lendlake.operators.latest import latest_per_key
-from lendlake.sources.responses import PROVENANCE, list_items
+from lendlake.sources.responses import PROVENANCE, answers, list_items
 
 # Unlisted markets and vaults far outnumber the listed ones, so only the run in this UTC hour stores them.
 SWEEP_HOUR = 0
 
 CURATOR_RECENCY = ("fetched_at", "response_id", "item_no")
 
+_PAGE_ITEM = ("response_id", "item_no", *PROVENANCE, "chain_id")
+
 MARKET = """
     marketId STRING, lltv STRING, listed BOOLEAN, badDebt STRUCT<usd: STRING>,
     collateralAsset STRUCT<symbol: STRING, address: STRING>,
@@ -42,20 +44,19 @@ CURATOR = "id STRING, name STRING, verified BOOLEAN, addresses STRING, state STR
 
 def parse_markets(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
     """One row per market on each page. `full_sweep` treats every run as the daily sweep."""
-    items = list_items(responses, "markets", "data.markets.items", MARKET).where("item.marketId IS NOT NULL")
-    return _apply_sweep_policy(items, full_sweep).select(
-        "response_id",
-        "item_no",
-        *PROVENANCE,
-        "chain_id",
-        F.col("item.marketId").alias("market_id"),
-        "item.listed",
-        F.col("item.collateralAsset.symbol").alias("collateral_symbol"),
-        F.col("item.collateralAsset.address").alias("collateral_address"),
-        F.col("item.loanAsset.symbol").alias("loan_symbol"),
-        F.col("item.loanAsset.address").alias("loan_address"),
-        to_int("item.loanAsset.decimals").alias("loan_decimals"),
-        to_base_units("item.lltv").alias("lltv"),
+    items = _kept_items(answers(responses, "markets"), "data.markets.items", MARKET, "marketId", full_sweep)
+    return items.select(
+        *_PAGE_ITEM,
+        *copied(
+            market_id="item.marketId",
+            listed="item.listed",
+            collateral_symbol="item.collateralAsset.symbol",
+            collateral_address="item.collateralAsset.address",
+            loan_symbol="item.loanAsset.symbol",
+            loan_address="item.loanAsset.address",
+        ),
+        *ints(loan_decimals="item.loanAsset.decimals"),
+        *base_units(lltv="item.lltv"),
         *doubles(
             supply_assets_usd="item.state.supplyAssetsUsd",
             borrow_assets_usd="item.state.borrowAssetsUsd",
@@ -68,7 +69,7 @@ def parse_markets(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
             fee="item.state.fee",
             bad_debt_usd="item.badDebt.usd",
         ),
-        from_epoch_seconds("item.state.timestamp").alias("state_timestamp"),
+        *epoch_seconds(state_timestamp="item.state.timestamp"),
         F.col("payload").isNotNull().alias("has_payload"),
         "payload",
     )
@@ -76,7 +77,8 @@ def parse_markets(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
 
 def parse_vaults(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
     """One row per vault on each page of either API version. What a version lacks is null."""
-    version_1 = _vault_items(responses, "vaults_v1", "data.vaults.items", VAULT_V1, full_sweep).select(
+    items = _kept_items(answers(responses, "vaults_v1"), "data.vaults.items", VAULT_V1, "address", full_sweep)
+    version_1 = items.select(
         *_vault_descriptors(version=1),
         *doubles(
             total_assets_usd="item.state.totalAssetsUsd",
@@ -87,9 +89,10 @@ def parse_vaults(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
             share_price_usd="item.state.sharePriceUsd",
         ),
         *_vault_curators("item.state.curator", "item.state.curators"),
-        from_epoch_seconds("item.state.timestamp").alias("state_timestamp"),
+        *epoch_seconds(state_timestamp="item.state.timestamp"),
     )
-    version_2 = _vault_items(responses, "vaults_v2", "data.vaultV2s.items", VAULT_V2, full_sweep).select(
+    items = _kept_items(answers(responses, "vaults_v2"), "data.vaultV2s.items", VAULT_V2, "address", full_sweep)
+    version_2 = items.select(
         *_vault_descriptors(version=2),
         *doubles(
             total_assets_usd="item.totalAssetsUsd",
@@ -109,11 +112,10 @@ def parse_vaults(responses: DataFrame, full_sweep: bool = False) -> DataFrame:
 def parse_curators(responses: DataFrame) -> DataFrame:
     """One row per curator, from its last mention."""
     mentions = (
-        list_items(responses, "curators", "data.curators.items", CURATOR)
+        list_items(answers(responses, "curators"), "data.curators.items", CURATOR)
         .where("item.id IS NOT NULL")
         .select(
-            F.col("item.id").alias("curator_id"),
-            F.col("item.name").alias("curator_name"),
+            *copied(curator_id="item.id", curator_name="item.name"),
             "item.verified",
             "item.addresses",
             F.zeroifnull(F.json_array_length("item.addresses")).alias("address_count"),
@@ -127,38 +129,33 @@ def parse_curators(responses: DataFrame) -> DataFrame:
     return latest_per_key(mentions, ["curator_id"], CURATOR_RECENCY)
 
 
-def _apply_sweep_policy(items: DataFrame, full_sweep: bool) -> DataFrame:
-    """Keep unlisted items only in the sweep, and the item's JSON as `payload` only for listed items of the sweep."""
+def _kept_items(pages: DataFrame, path: str, schema: str, key: str, full_sweep: bool) -> DataFrame:
+    """The items that have a key; unlisted ones only in the sweep. Listed items of the sweep keep their `payload`."""
     sweep = F.lit(full_sweep) | (utc_hour("fetched_at") == SWEEP_HOUR)
-    listed = F.col("item.listed")
-    return items.where(sweep | listed).withColumn("payload", F.when(sweep & listed, F.col("item_json")))
-
-
-def _vault_items(responses: DataFrame, endpoint: str, path: str, schema: str, full_sweep: bool) -> DataFrame:
-    items = list_items(responses, endpoint, path, schema)
-    return _apply_sweep_policy(items.where("item.address IS NOT NULL"), full_sweep)
+    items = list_items(pages.withColumn("sweep", sweep), path, schema, keep_json=F.col("sweep"))
+    kept = items.where(f"item.{key} IS NOT NULL AND (sweep OR item.listed)")
+    return kept.selectExpr("*", "IF(item.listed, item_json, NULL) AS payload")
 
 
 def _vault_descriptors(version: int) -> list[Column | str]:
     return [
-        "response_id",
-        "item_no",
-        *PROVENANCE,
-        "chain_id",
+        *_PAGE_ITEM,
         F.lit(version).cast("smallint").alias("vault_version"),
-        F.col("item.address").alias("vault_address"),
-        F.col("item.name").alias("vault_name"),
-        "item.symbol",
-        "item.listed",
-        F.col("item.asset.symbol").alias("asset_symbol"),
-        F.col("item.asset.address").alias("asset_address"),
+        *copied(
+            vault_address="item.address",
+            vault_name="item.name",
+            symbol="item.symbol",
+            listed="item.listed",
+            asset_symbol="item.asset.symbol",
+            asset_address="item.asset.address",
+        ),
         "payload",
     ]
 
 
 def _vault_curators(address: str, curators: str) -> list[Column]:
-    return [
-        F.col(address).alias("curator_address"),
-        F.coalesce(f"{curators}.id", F.array()).alias("curator_ids"),
-        F.coalesce(f"{curators}.name", F.array()).alias("curator_names"),
-    ]
+    return copied(
+        curator_address=address,
+        curator_ids=f"coalesce({curators}.id, array())",
+        curator_names=f"coalesce({curators}.name, array())",
+    )

@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import archive_table
 from lendlake.ingest import calls, clusters, funds, lending, reserves, tvl
 from lendlake.ingest.loading import Loader, PositionSampler, ResponseLoader, Source
 from lendlake.operators.joins import not_matching, union_all
 from lendlake.operators.latest import latest_per_key
-from lendlake.operators.ranking import with_rising_id
+from lendlake.operators.ordered import with_rising_id
 from lendlake.operators.versions import versions_to_append
+from lendlake.session import cached
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import MARKET_SNAPSHOTS, TVL_VERSIONS, VAULT_SNAPSHOTS
 from lendlake.sources.table import TableSpec
@@ -33,12 +35,18 @@ _PAGE_ITEM = ("response_id", "item_no")
 def _append_snapshots(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
     """Append page items not stored yet. Their ids rise in page order above all others, so the later item wins ties."""
     last_id = lake.raw(spec.name).agg(F.max("snapshot_id")).first()[0] or 0
+    if (archive := archive_table(lake, spec.name)).exists():
+        # File statistics rule out nearly all of the archive.
+        higher = archive.read().where(F.col("snapshot_id") > last_id)
+        last_id = higher.agg(F.max("snapshot_id")).first()[0] or last_id
 
     def numbered_new_items(stored: DataFrame, batch: DataFrame) -> DataFrame:
         new = not_matching(batch, stored, _PAGE_ITEM) if "response_id" in stored.columns else batch
         return with_rising_id(new, _PAGE_ITEM, "snapshot_id", after=last_id)
 
-    lake.table(spec).append_with(rows, numbered_new_items)
+    # Sorting samples its input first, which would parse every page twice.
+    with cached(rows):
+        lake.table(spec).append_with(rows, numbered_new_items)
 
 
 def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
@@ -48,7 +56,8 @@ def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
 
 def _append_tvl_changes(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
     """Every fetch repeats a long history, so only the points whose amounts have changed are stored."""
-    lake.table(spec).append_with(rows, lambda *both: versions_to_append(*both, tvl.TVL_KEYS, tvl.TVL_AMOUNTS))
+    with cached(rows):
+        lake.table(spec).append_with(rows, lambda *both: versions_to_append(*both, tvl.TVL_KEYS, tvl.TVL_AMOUNTS))
 
 
 MARKETS = ResponseLoader(

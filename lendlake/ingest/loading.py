@@ -90,20 +90,24 @@ class ResponseLoader(Loader):
         responses = self.responses(lake)
         if until:
             responses = responses.where(F.col("fetched_at") < until)
-        log = lake.table(self.log)
+        log, recent_runs = lake.table(self.log), F.lit(True)
         if log.exists() and not reload:
+            log.recover()
             runs = responses.groupBy("run_id").agg(F.count("*").alias("responses"), F.min("day").alias("first_day"))
             pending = checkpointed(not_matching(runs, log.read(), ["run_id", "responses"]))
-            first_day = pending.agg(F.min("first_day")).first()[0]
-            if first_day is None:
+            first_run, first_day = pending.agg(F.min("run_id"), F.min("first_day")).first()
+            if first_run is None:
                 return
-            responses = responses.where(F.col("day") >= first_day).join(pending, "run_id", "left_semi")
+            # The bounds let the scans skip older partitions and files.
+            recent_runs = F.col("run_id") >= first_run
+            responses = responses.where(recent_runs & (F.col("day") >= first_day)).join(pending, "run_id", "left_semi")
 
         rows = self.parse(responses, lake)
         if "fault" in rows.columns:
             rows = checkpointed(rows)
         self.load(lake, responses, rows)
-        log.merge(_run_log(responses, lake.table(self.quarantine).read(), self.stored(lake), rows))
+        quarantined, stored = lake.table(self.quarantine).read(), self.stored(lake)
+        log.merge(_run_log(responses, quarantined.where(recent_runs), stored.where(recent_runs), rows))
 
     def last_error(self, lake: Lake) -> str | None:
         newest = lake.table(self.log).read().orderBy(F.desc("run_id")).first()
@@ -150,22 +154,24 @@ def _sound(rows: DataFrame) -> DataFrame:
 def _run_log(responses: DataFrame, quarantined: DataFrame, stored: DataFrame, parsed: DataFrame) -> DataFrame:
     """A run is an error if it has a fault, or a request for which every attempt was rejected."""
     attempts = union_all([responses.selectExpr(*REQUEST, "1 AS saved"), quarantined.select(*REQUEST, "verdict")])
-    requests = attempts.groupBy(*REQUEST).agg(
-        F.count("saved").alias("responses"), F.count("verdict").alias("rejected")
-    )
     unanswered = "concat_ws(' ', 'no usable answer from', endpoint, chain_id, subject, category)"
-    facts = [
-        requests.selectExpr("run_id", "responses", "rejected", f"IF(rejected = responses, {unanswered}, NULL) AS fault"),
-        stored.selectExpr("run_id", "1 AS written"),
-    ]
+    requests = (
+        attempts.groupBy(*REQUEST)
+        .agg(F.count("saved").alias("responses"), F.count("verdict").alias("rejected"))
+        .selectExpr("run_id", "responses", "rejected", f"IF(rejected = responses, {unanswered}, NULL) AS unanswered")
+    )
+    facts = [requests.withColumn("fault", F.lit(None).cast("string")), stored.selectExpr("run_id", "1 AS written")]
     if "fault" in parsed.columns:
-        facts.append(parsed.where("fault IS NOT NULL").selectExpr("run_id", "fault AS parse_fault"))
-    else:
-        facts[0] = facts[0].withColumn("parse_fault", F.lit(None).cast("string"))
-    runs = union_all(facts).groupBy("run_id").agg(
-        F.sum("responses").alias("responses"),
-        F.sum("rejected").alias("rejected"),
-        F.count("written").alias("rows_written"),
-        F.coalesce(F.min("parse_fault"), F.min("fault")).alias("error_text"),
+        facts.append(parsed.select("run_id", "fault"))
+    return (
+        union_all(facts)
+        .groupBy("run_id")
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.sum("rejected").alias("rejected"),
+            F.count("written").alias("rows_written"),
+            F.coalesce(F.min("fault"), F.min("unanswered")).alias("error_text"),
+        )
+        .where("responses > 0")
+        .selectExpr("*", "IF(error_text IS NULL, 'ok', 'error') AS status")
     )
-    return runs.where("responses > 0").selectExpr("*", "IF(error_text IS NULL, 'ok', 'error') AS status")

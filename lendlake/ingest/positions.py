@@ -33,7 +33,8 @@ def sample_positions(
     side = [*_POLLED_MARKET, "side"]
     holders = latest_per_key(holders, [*side, "user_address"], ["snapshot_id"]).where("shares > 0")
     ranked = top_per_key(holders, side, [F.desc("shares"), "user_address"], max(suppliers, borrowers), "holder_rank")
-    return ranked.where(F.col("holder_rank") <= F.when(F.col("side") == "supply", suppliers).otherwise(borrowers)).select(
+    limit = F.when(F.col("side") == "supply", suppliers).otherwise(borrowers)
+    return ranked.where(F.col("holder_rank") <= limit).select(
         *side,
         "user_address",
         "holder_rank",

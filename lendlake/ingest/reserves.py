@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import doubles, to_bigint, to_double, to_int
-from lendlake.sources.responses import PROVENANCE, list_items
+from lendlake.functions.fields import bigints, copied, doubles, ints
+from lendlake.sources.responses import PROVENANCE, answers, list_items
 
 # Version 4 has no named markets; a reserve belongs to a spoke.
 V4_MARKET_NAME = "V4Spoke"
 
+_MARKET = (*PROVENANCE, "version", "chain_id", "chain_name", "market_name", "market_address")
+
 _VALUE = "STRUCT<value: STRING>"
 MARKET_V3 = f"""
     name STRING, address STRING, totalMarketSize STRING, chain STRUCT<name: STRING, chainId: STRING>,
@@ -33,7 +35,7 @@ def parse_v3_markets(responses: DataFrame) -> DataFrame:
     return _v3_markets(responses).select(
         "response_id",
         "market_no",
-        *_v3_market_descriptors(),
+        *_MARKET,
         *doubles(total_market_size_usd="item.totalMarketSize"),
         F.zeroifnull(F.array_size("item.reserves")).alias("reserve_count"),
     )
@@ -41,22 +43,15 @@ def parse_v3_markets(responses: DataFrame) -> DataFrame:
 
 def parse_v3_reserves(responses: DataFrame) -> DataFrame:
     """One row per reserve of each version-3 market."""
-    reserves = _v3_markets(responses).select(
-        "response_id", "market_no", *_v3_market_descriptors(), F.posexplode("item.reserves").alias("index", "reserve")
-    )
+    reserves = _v3_markets(responses).selectExpr("* EXCEPT (item)", "posexplode(item.reserves) AS (index, reserve)")
     return reserves.select(
         "response_id",
         "market_no",
         (F.col("index") + 1).alias("reserve_no"),
-        *PROVENANCE,
-        "version",
-        "chain_id",
-        "chain_name",
-        "market_name",
-        "market_address",
+        *_MARKET,
         _address("reserve.underlyingToken.address").alias("underlying_address"),
         "reserve.underlyingToken.symbol",
-        to_int("reserve.underlyingToken.decimals").alias("decimals"),
+        *ints(decimals="reserve.underlyingToken.decimals"),
         *doubles(
             price_usd="reserve.size.usdPerToken",
             supply_amount="reserve.supplyInfo.total.value",
@@ -74,49 +69,54 @@ def parse_v3_reserves(responses: DataFrame) -> DataFrame:
 def parse_v4_reserves(responses: DataFrame) -> DataFrame:
     """One row per version-4 reserve. Its market is the spoke, the second `::` field of its base64 id."""
     id_fields = F.split(F.try_validate_utf8(F.try_to_binary("item.id", F.lit("base64")).cast("string")), "::")
-    supply_amount = to_double("item.summary.supplied.amount.value")
-    supply_usd = to_double("item.summary.supplied.exchange.value")
+    reserves = list_items(answers(responses, "reserves_v4"), "data.reserves", RESERVE_V4).select(
+        "*",
+        *doubles(
+            supply_amount="item.summary.supplied.amount.value",
+            supply_usd="item.summary.supplied.exchange.value",
+            supply_apy="item.summary.supplyApy.value",
+            borrow_amount="item.summary.borrowed.amount.value",
+            borrow_usd="item.summary.borrowed.exchange.value",
+            borrow_apy="item.summary.borrowApy.value",
+        ),
+    )
     unreported = F.lit(None).cast("double")
-    return list_items(responses, "reserves_v4", "data.reserves", RESERVE_V4).select(
+    return reserves.select(
         "response_id",
         F.col("item_no").alias("reserve_no"),
         *PROVENANCE,
         F.lit("v4").alias("version"),
         "chain_id",
-        F.col("item.chain.name").alias("chain_name"),
+        *copied(chain_name="item.chain.name"),
         F.lit(V4_MARKET_NAME).alias("market_name"),
         F.lower(F.get(id_fields, 1)).alias("market_address"),
         _address("item.asset.underlying.address", "item.id").alias("underlying_address"),
         "item.asset.underlying.info.symbol",
-        to_int("item.asset.underlying.info.decimals").alias("decimals"),
-        F.try_divide(supply_usd, supply_amount).alias("price_usd"),
-        supply_amount.alias("supply_amount"),
-        supply_usd.alias("supply_usd"),
-        *doubles(supply_apy="item.summary.supplyApy.value"),
+        *ints(decimals="item.asset.underlying.info.decimals"),
+        F.try_divide("supply_usd", "supply_amount").alias("price_usd"),
+        "supply_amount",
+        "supply_usd",
+        "supply_apy",
         unreported.alias("liquidation_threshold"),
-        *doubles(
-            borrow_amount="item.summary.borrowed.amount.value",
-            borrow_usd="item.summary.borrowed.exchange.value",
-            borrow_apy="item.summary.borrowApy.value",
-        ),
+        "borrow_amount",
+        "borrow_usd",
+        "borrow_apy",
         unreported.alias("utilization"),
     )
 
 
 def _v3_markets(responses: DataFrame) -> DataFrame:
-    markets = list_items(responses, "reserves_v3", "data.markets", MARKET_V3).withColumnRenamed("item_no", "market_no")
-    return markets.withColumn("chain_id", to_bigint("item.chain.chainId")).where("chain_id IS NOT NULL")
-
-
-def _v3_market_descriptors() -> list[Column | str]:
-    return [
+    """The markets that name their chain, each with its descriptors and its whole `item`."""
+    markets = list_items(answers(responses, "reserves_v3"), "data.markets", MARKET_V3).select(
+        "response_id",
         *PROVENANCE,
         F.lit("v3").alias("version"),
-        "chain_id",
-        F.col("item.chain.name").alias("chain_name"),
-        F.col("item.name").alias("market_name"),
+        *bigints(chain_id="item.chain.chainId"),
+        *copied(market_no="item_no", chain_name="item.chain.name", market_name="item.name"),
         _address("item.address").alias("market_address"),
-    ]
+        "item",
+    )
+    return markets.where("chain_id IS NOT NULL")
 
 
 def _address(*candidates: str) -> Column:

@@ -34,7 +34,8 @@ SELECT vaults.run_id, chain_id, vault,
 FROM vaults
 JOIN chain_states USING (run_id, chain_id)
 LEFT JOIN lookups AS label
-    ON label.endpoint = 'vault_labels' AND label.run_id = vaults.run_id AND label.on_chain = chain_id AND label.id = vault
+    ON label.endpoint = 'vault_labels' AND label.run_id = vaults.run_id AND label.on_chain = chain_id
+        AND label.id = vault
 LEFT JOIN lookups AS product
     ON product.endpoint = 'products' AND product.run_id = vaults.run_id AND product.on_chain = chain_id
     AND product.id = label.product_id

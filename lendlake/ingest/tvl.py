@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.numbers import to_double
-from lendlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, from_epoch_seconds, utc_day
+from lendlake.functions.fields import doubles, epoch_seconds
+from lendlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, utc_day
 from lendlake.operators.latest import first_per_key
 from lendlake.settings import DEFAULTS
-from lendlake.sources.responses import PROVENANCE, answers, json_at
+from lendlake.sources.responses import PROVENANCE, answers, json_at, json_list
 
 TVL_KEYS = ("slug", "chain", "tvl_date")
 TVL_AMOUNTS = ("tvl_usd", "borrowed_usd")
@@ -18,7 +18,7 @@ TVL_AMOUNTS = ("tvl_usd", "borrowed_usd")
 NON_CHAIN_KEYS = ("borrowed", "staking", "pool2", "vesting", "offers", "treasury", "doublecounted", "liquidstaking")
 BORROWED_SUFFIX = "-borrowed"
 
-SERIES = "ARRAY<STRUCT<date: STRING, totalLiquidityUSD: STRING>>"
+POINT = "date STRING, totalLiquidityUSD STRING"
 
 
 def parse_chain_tvl(responses: DataFrame, history_days: int = DEFAULTS.tvl_history_days) -> DataFrame:
@@ -27,10 +27,8 @@ def parse_chain_tvl(responses: DataFrame, history_days: int = DEFAULTS.tvl_histo
     The last point of a series is a reading of the day in progress, and is dropped.
     """
     points = _points(responses, history_days).withColumns({"chain": F.lower("key"), "tvl_date": utc_day("ts")})
-    # One shuffle serves both windows.
-    points = points.repartition(*TVL_KEYS)
     last_borrowed = F.max_by("tvl_usd", F.when(F.col("is_borrowed"), F.col("position")))
-    same_instant = Window.partitionBy(*TVL_KEYS, "run_id", "response_id", "key", "ts")
+    same_instant = Window.partitionBy("response_id", "key", "ts")
     paired = points.withColumn("borrowed_usd", last_borrowed.over(same_instant)).where("NOT is_borrowed")
     first = first_per_key(paired, [*TVL_KEYS, "run_id"], ["response_id", "key", "position"])
     return first.select(*TVL_KEYS, *TVL_AMOUNTS, *PROVENANCE, "response_id")
@@ -51,7 +49,7 @@ def _points(responses: DataFrame, history_days: int) -> DataFrame:
     def is_recent(point: Column) -> Column:
         return point["date"].try_cast("double") >= oldest
 
-    newest_first = F.reverse(F.filter(json_at("value", "tvl", SERIES), is_recent))
+    newest_first = F.reverse(F.filter(json_list("value", "tvl", POINT), is_recent))
     return (
         series.select("*", F.posexplode(newest_first).alias("from_end", "point"))
         .where("is_borrowed OR from_end > 0")
@@ -62,8 +60,8 @@ def _points(responses: DataFrame, history_days: int) -> DataFrame:
             "response_id",
             *PROVENANCE,
             (-F.col("from_end")).alias("position"),
-            from_epoch_seconds("point.date").alias("ts"),
-            to_double("point.totalLiquidityUSD").alias("tvl_usd"),
+            *epoch_seconds(ts="point.date"),
+            *doubles(tvl_usd="point.totalLiquidityUSD"),
         )
         .where("ts IS NOT NULL")
     )

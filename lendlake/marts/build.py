@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -34,6 +35,12 @@ def read_model(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     return _from_day(_LOADED_BY[name].view(lake), since)
 
 
+def create_views(lake: Lake, names: Collection[str] = HOURLY_MARTS) -> None:
+    """Make models available to `spark.sql` under their names, as they are stored now."""
+    for name in names:
+        read_model(lake, name).createOrReplaceTempView(name)
+
+
 def compute(lake: Lake, model: Model, since: date | None = None) -> DataFrame:
     """A model's rows from day `since` on, which are the same as a full build has for those days."""
     return _from_day(model.compute(*_arguments(lake, model, since)), since)
@@ -51,8 +58,11 @@ def build_mart(lake: Lake, mart: Mart, since: date | None = None, full: bool = F
 
     Rows that arrive after the lookback has passed their day stay out until a backfill from `since`, or a `full` build.
     """
-    first_day = first_day_to_build(lake, mart, since, full)
-    return store_mart(lake, mart, compute(lake, mart.model, first_day))
+    rows = compute(lake, mart.model, first_day_to_build(lake, mart, since, full))
+    if full and mart.write is Write.MERGE:
+        # A merge would keep the keys that a full build no longer has.
+        mart = replace(mart, write=Write.REPLACE_DAYS)
+    return store_mart(lake, mart, rows)
 
 
 def build_marts[T](

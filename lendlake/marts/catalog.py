@@ -8,7 +8,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from lendlake.marts import clusters, funds, lending, pools, reserves, rwa, tvl
+from lendlake.marts import clusters, funds, lending, pools, reserves, rwa, staging, tvl
 from lendlake.sources.table import TableSpec
 
 
@@ -53,7 +53,16 @@ class Mart:
 
 # Models that are computed wherever they are read.
 VIEWS = {
-    "pool_snapshots_normalized": Model(pools.normalize_pools, ["pool_snapshots"]),
+    "market_snapshots_normalized": Model(staging.markets, ["market_snapshots"]),
+    "vault_snapshots_normalized": Model(staging.vaults, ["vault_snapshots"]),
+    "position_snapshots_normalized": Model(staging.positions, ["position_snapshots"]),
+    "reserve_snapshots_normalized": Model(staging.reserves, ["reserve_v3_snapshots", "reserve_v4_snapshots"]),
+    "pool_snapshots_normalized": Model(staging.pools, ["pool_snapshots"]),
+    "cluster_vaults_normalized": Model(staging.cluster_vaults, ["cluster_vaults"]),
+    "cluster_collateral_terms": Model(staging.collateral_terms, ["cluster_vaults_normalized"]),
+    "token_readings_valued": Model(staging.fund_tokens, ["token_readings"], whole=["token_readings"]),
+    "asset_aum_readings": Model(rwa.asset_aum_readings, ["legacy_history", "asset_registry"]),
+    "newest_tvl": Model(staging.newest_tvl, ["tvl_versions"], whole=["tvl_versions"]),
     "pool_remote_tvl": Model(pools.pool_remote_tvl, ["tvl_versions"], ["pool_chain"], whole=["tvl_versions"]),
     "investor_transactions_valued": Model(
         funds.value_transactions, ["investor_transactions", "token_readings"], whole=["token_readings"]
@@ -64,14 +73,18 @@ VIEWS = {
 _FROM_RAW_TABLES = (
     Mart(
         "position_daily",
-        Model(lending.position_daily, ["position_snapshots"]),
+        Model(lending.position_daily, ["position_snapshots_normalized"]),
         ["day", "chain_id", "market_id", "side", "user_address"],
     ),
-    Mart("market_daily", Model(lending.market_daily, ["market_snapshots"]), ["day", "chain_id", "market_id"]),
-    Mart("vault_daily", Model(lending.vault_daily, ["vault_snapshots"]), ["day", "chain_id", "vault_address"]),
+    Mart(
+        "market_daily", Model(lending.market_daily, ["market_snapshots_normalized"]), ["day", "chain_id", "market_id"]
+    ),
+    Mart(
+        "vault_daily", Model(lending.vault_daily, ["vault_snapshots_normalized"]), ["day", "chain_id", "vault_address"]
+    ),
     Mart(
         "reserve_daily",
-        Model(reserves.reserve_daily, ["reserve_v3_snapshots", "reserve_v4_snapshots"]),
+        Model(reserves.reserve_daily, ["reserve_snapshots_normalized"]),
         ["day", "version", "chain_id", "market_key", "underlying_address"],
     ),
     Mart(
@@ -106,13 +119,13 @@ _FROM_RAW_TABLES = (
     ),
     Mart(
         "lending_tvl_share_daily",
-        Model(tvl.lending_tvl_share_daily, ["tvl_versions"], ["lending_slugs"], whole=["tvl_versions"]),
+        Model(tvl.lending_tvl_share_daily, ["newest_tvl"], ["lending_slugs"]),
         ["slug", "chain", "day"],
         Write.REBUILD,
     ),
     Mart(
         "reserve_protocol_tvl_daily",
-        Model(tvl.protocol_tvl_daily, ["tvl_versions"], ["reserve_slugs"], whole=["tvl_versions"]),
+        Model(tvl.protocol_tvl_daily, ["newest_tvl"], ["reserve_slugs"]),
         ["slug", "chain", "day"],
         Write.REBUILD,
     ),
@@ -152,9 +165,7 @@ _FROM_OTHER_MARTS = (
     ),
     Mart(
         "fund_protocol_tvl_daily",
-        Model(
-            funds.fund_protocol_tvl_daily, ["fund_token_daily", "tvl_versions"], ["fund_slug"], whole=["tvl_versions"]
-        ),
+        Model(funds.fund_protocol_tvl_daily, ["fund_token_daily", "newest_tvl"], ["fund_slug"]),
         ["day"],
         Write.REBUILD,
     ),

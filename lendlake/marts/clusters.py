@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from lendlake.marts import staging
 from lendlake.operators.latest import first_per_key, last_poll
 from lendlake.sources.seeds import first_entries
 
@@ -14,7 +14,7 @@ def cluster_vault_daily(polled_vaults: DataFrame, registry: DataFrame) -> DataFr
     assets = first_entries(registry, "vault_asset").selectExpr(
         "chain_id", "address AS asset_address", "asset_class", "issuer"
     )
-    vaults = last_poll(polled_vaults).withColumns({name: F.lower(name) for name in ("vault", "asset_address")})
+    vaults = staging.cluster_vaults(last_poll(polled_vaults))
     return vaults.join(assets, ["chain_id", "asset_address"], "left").select(
         "row_id",
         "day",
@@ -38,13 +38,8 @@ def cluster_vault_daily(polled_vaults: DataFrame, registry: DataFrame) -> DataFr
 
 def cluster_pair_daily(vaults: DataFrame, polled_vaults: DataFrame) -> DataFrame:
     """What can be borrowed against what, for the pairs with a real-world asset at either end."""
-    accepted = (
-        polled_vaults.select("day", "row_id", "collaterals")
-        .join(vaults, ["day", "row_id"])
-        .select("*", F.posexplode("collaterals").alias("index", "terms"))
-        .withColumn("collateral_vault", F.lower("terms.collateral_vault"))
-        .where("collateral_vault IS NOT NULL")
-    )
+    lists = polled_vaults.select("day", "row_id", "collaterals")
+    accepted = staging.collateral_terms(vaults.join(lists, ["day", "row_id"]))
     collateral = first_per_key(vaults, ["day", "chain_id", "vault"], ["row_id"]).selectExpr(
         "day",
         "chain_id",
@@ -59,7 +54,7 @@ def cluster_pair_daily(vaults: DataFrame, polled_vaults: DataFrame) -> DataFrame
         .where("asset_class IS NOT NULL OR collateral_class IS NOT NULL")
         .selectExpr(
             "row_id",
-            "index + 1 AS item_no",
+            "item_no",
             "day",
             "as_of",
             "chain_id",
@@ -72,9 +67,9 @@ def cluster_pair_daily(vaults: DataFrame, polled_vaults: DataFrame) -> DataFrame
             "collateral_class",
             "collateral_issuer",
             "asset_class AS borrow_class",
-            "terms.borrow_ltv",
-            "terms.liquidation_ltv",
-            "zeroifnull(terms.debt_backed_usd) AS debt_backed_usd",
+            "borrow_ltv",
+            "liquidation_ltv",
+            "zeroifnull(debt_backed_usd) AS debt_backed_usd",
             "collateral_vault_supply_usd",
         )
     )

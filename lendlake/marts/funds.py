@@ -9,6 +9,7 @@ from lendlake.functions.ratios import relative_change
 from lendlake.functions.times import utc_day
 from lendlake.functions.units import from_fixed_point, whole_tokens
 from lendlake.ingest.funds import DEPOSIT_TYPES
+from lendlake.marts import staging
 from lendlake.marts.tvl import protocol_tvl_daily
 from lendlake.operators.latest import latest_per_key
 from lendlake.settings import DEFAULTS
@@ -17,34 +18,16 @@ from lendlake.settings import DEFAULTS
 TOKEN_DECIMALS = 18
 CURRENCY_DECIMALS = 6
 
-_RECENCY = ["ts", "reading_id"]
-
 
 def fund_token_daily(readings: DataFrame) -> DataFrame:
-    """Each token's closing supply, price and TVL: from our own snapshots, and on days without any from its history.
-
-    History points carry no descriptors and take those of the token's newest snapshot.
-    """
-    usable = readings.where("kind IN ('snapshot', 'api_history')").withColumns(
+    """Each token's closing supply, price and TVL: from our own snapshots, and on days without any from its history."""
+    dated = readings.where("kind IN ('snapshot', 'api_history')").withColumns(
         {"day": utc_day("ts"), "is_snapshot": F.col("kind") == "snapshot"}
     )
-    closes = latest_per_key(usable, ["day", "token_id"], ["is_snapshot", *_RECENCY])
-    descriptors = ["pool_id", "symbol", "decimals"]
-    newest = _newest(readings, "token_id", *descriptors).select("token_id", F.struct(*descriptors).alias("newest"))
-    described = closes.join(newest, "token_id").withColumn(
-        "token", F.when(F.col("is_snapshot"), F.struct(*descriptors)).otherwise(F.col("newest"))
-    )
-    supply, price = whole_tokens("total_issuance", "token.decimals"), from_fixed_point("token_price")
-    return described.select(
-        "day",
-        "token_id",
-        "token.pool_id",
-        "token.symbol",
-        F.col("ts").alias("as_of"),
-        supply.alias("supply"),
-        price.alias("price_usd"),
-        (supply * price).alias("tvl_usd"),
-        F.col("kind").alias("basis"),
+    # Closes are picked first, so that only they are joined with the descriptors.
+    closes = latest_per_key(dated, ["day", "token_id"], ["is_snapshot", "ts", "reading_id"])
+    return staging.fund_tokens(closes, descriptors=readings).selectExpr(
+        "day", "token_id", "pool_id", "symbol", "ts AS as_of", "supply", "price_usd", "tvl_usd", "kind AS basis"
     )
 
 
@@ -53,14 +36,14 @@ def fund_pool_daily(tokens: DataFrame, readings: DataFrame) -> DataFrame:
     pools = tokens.groupBy("day", "pool_id").agg(
         F.count("*").alias("tokens"), F.sum("tvl_usd").alias("tvl_usd"), F.max("as_of").alias("as_of")
     )
-    names = _newest(readings, "pool_id", "pool_name")
+    names = staging.newest_snapshots(readings, "pool_id", "pool_name")
     return pools.join(names, "pool_id", "left").select("day", "pool_id", "pool_name", "tokens", "tvl_usd", "as_of")
 
 
 def value_transactions(transactions: DataFrame, readings: DataFrame) -> DataFrame:
     """Every investor transaction with its direction, its amounts in whole units and its dollar value."""
-    tokens = _newest(readings, "token_id", "symbol", "decimals")
-    pools = _newest(readings, "pool_id", "pool_decimals")
+    tokens = staging.newest_snapshots(readings, "token_id", "symbol", "decimals")
+    pools = staging.newest_snapshots(readings, "pool_id", "pool_decimals")
     token_amount = whole_tokens("token_amount", F.coalesce("decimals", F.lit(TOKEN_DECIMALS)))
     currency_amount = whole_tokens("currency_amount", F.coalesce("pool_decimals", F.lit(CURRENCY_DECIMALS)))
     price = from_fixed_point("token_price")
@@ -99,15 +82,9 @@ def fund_flows_daily(valued_transactions: DataFrame) -> DataFrame:
     )
 
 
-def fund_protocol_tvl_daily(tokens: DataFrame, versions: DataFrame, slug: str = DEFAULTS.fund_slug) -> DataFrame:
+def fund_protocol_tvl_daily(tokens: DataFrame, newest_tvl: DataFrame, slug: str = DEFAULTS.fund_slug) -> DataFrame:
     """Our own TVL beside the third party's sum over chains, on every day that either knows."""
     own = tokens.groupBy("day").agg(F.sum("tvl_usd").alias("own_tvl_usd"), F.max("as_of").alias("as_of"))
-    remote = protocol_tvl_daily(versions, [slug]).groupBy("day").agg(F.sum("tvl_net_usd").alias("remote_tvl_usd"))
+    remote = protocol_tvl_daily(newest_tvl, [slug]).groupBy("day").agg(F.sum("tvl_net_usd").alias("remote_tvl_usd"))
     divergence = relative_change("own_tvl_usd", "remote_tvl_usd").alias("divergence")
     return own.join(remote, "day", "full").select("day", "own_tvl_usd", "remote_tvl_usd", divergence, "as_of")
-
-
-def _newest(readings: DataFrame, key: str, *descriptors: str) -> DataFrame:
-    """Some columns of each key's newest snapshot. As an aggregate, a left join to it is dropped where it is unused."""
-    newest = F.max_by(F.struct(*descriptors), F.struct(*_RECENCY)).alias("newest")
-    return readings.where("kind = 'snapshot'").groupBy(key).agg(newest).select(key, "newest.*")

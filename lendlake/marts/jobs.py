@@ -34,7 +34,7 @@ def position_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each market's daily health bands, coverage and supplier concentration."""
     lake = Lake.scratch(spark, data_dir)
-    positions = lending.closing_positions(lake.raw("position_snapshots"))
+    positions = lending.closing_positions(read_model(lake, "position_snapshots_normalized"))
     return store_mart(lake, MARTS["market_health_daily"], lending.market_health_daily(positions))
 
 
@@ -60,7 +60,7 @@ def reserve_protocol_tvl_daily(spark: SparkSession, data_dir: str, settings: Set
 
 def pool_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pool snapshot's balances and risk terms in house units."""
-    return read_model(Lake.scratch(spark, data_dir), "pool_snapshots_normalized").select(
+    return _view(spark, data_dir, "pool_snapshots_normalized").select(
         "snapshot_id",
         "fetched_at",
         "day",
@@ -107,7 +107,7 @@ def fund_pool_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def investor_transactions_valued(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every investor transaction with its direction and dollar value."""
-    return read_model(Lake.scratch(spark, data_dir), "investor_transactions_valued")
+    return _view(spark, data_dir, "investor_transactions_valued")
 
 
 def fund_flows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,7 @@ def rwa_reserve_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_asof_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's token supply over all chains, carried forward to every reporting day."""
-    return read_model(Lake.scratch(spark, data_dir), "supply_asof_daily")
+    return _view(spark, data_dir, "supply_asof_daily")
 
 
 def rwa_asset_aum_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -155,5 +155,62 @@ def rwa_totals_daily(spark: SparkSession, data_dir: str, settings: Settings = DE
     return _build(spark, data_dir, "rwa_totals_daily", settings)
 
 
+def market_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every market snapshot in house units."""
+    return _view(spark, data_dir, "market_snapshots_normalized").drop("payload")
+
+
+def vault_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vault snapshot in house units, with its curator."""
+    return _view(spark, data_dir, "vault_snapshots_normalized").drop("payload")
+
+
+def position_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every position snapshot under its lower-cased wallet, with the shares of its side."""
+    return _view(spark, data_dir, "position_snapshots_normalized")
+
+
+def reserve_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every keyed reserve snapshot of both versions in house units, straight from the saved responses."""
+    return _view(spark, data_dir, "reserve_snapshots_normalized").drop("source_id")
+
+
+def token_readings_valued(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every snapshot and history point of a known fund token, with its supply, price and TVL."""
+    return _view(spark, data_dir, "token_readings_valued").select(
+        "reading_id", "kind", "ts", "day", "token_id", "pool_id", "symbol", "supply", "price_usd", "tvl_usd"
+    )
+
+
+def cluster_collateral_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terms of every collateral that a cluster vault accepted, at every poll."""
+    return _view(spark, data_dir, "cluster_collateral_terms").selectExpr(
+        "row_id",
+        "item_no",
+        "fetched_at",
+        "day",
+        "chain_id",
+        "vault AS borrow_vault",
+        "collateral_vault",
+        "borrow_ltv",
+        "liquidation_ltv",
+        "debt_backed_usd",
+    )
+
+
+def asset_aum_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every legacy reading of an asset's assets under management, with its ticker and issuer."""
+    return _view(spark, data_dir, "asset_aum_readings")
+
+
+def newest_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest third-party net and gross TVL of every protocol, chain and day."""
+    return _view(spark, data_dir, "newest_tvl")
+
+
+def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_model(Lake.scratch(spark, data_dir), name)
+
+
 def _build(spark: SparkSession, data_dir: str, name: str, settings: Settings = DEFAULTS) -> DataFrame:
     return build_mart(Lake.scratch(spark, data_dir, settings), MARTS[name])

@@ -1,4 +1,7 @@
-"""Isolated lending markets, the vaults that supply them, the vaults' curators, and the markets' holders."""
+"""Isolated lending markets, the vaults that supply them, the vaults' curators, and the markets' holders.
+
+Snapshots come from the staging views.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.ratios import capped_share_pct, sum_or_zero
-from lendlake.functions.units import from_fixed_point, percent, percents
 from lendlake.operators.joins import with_share_of_total
 from lendlake.operators.latest import daily_close, last_poll, latest_per_key, top_per_key
-from lendlake.operators.ranking import with_rank
+from lendlake.operators.ordered import has_hot_group, with_rank
 
 MARKET = ("chain_id", "market_id")
 MARKET_DAY = ("day", *MARKET)
+SIDE = (*MARKET_DAY, "side")
 
-NO_CURATOR = "UNATTRIBUTED"
 TOP_SUPPLIERS = 5
 
 # A loan is liquidated below a health factor of 1. The bands are cut here, each including its lower bound.
@@ -29,47 +31,51 @@ IS_DEPOSIT = "side = 'supply' AND supply_assets_usd > 0"
 
 
 def market_daily(snapshots: DataFrame) -> DataFrame:
-    """The daily close of every market, listed or not. Rates are percent; the liquidation LTV is a fraction."""
+    """The daily close of every market, listed or not."""
     return daily_close(snapshots, MARKET).select(
         "day",
         "as_of",
         *MARKET,
         "listed",
         "collateral_symbol",
-        F.lower("collateral_address").alias("collateral_address"),
+        "collateral_address",
         "loan_symbol",
-        F.lower("loan_address").alias("loan_address"),
-        from_fixed_point("lltv").alias("lltv"),
+        "loan_address",
+        "lltv",
         "supply_assets_usd",
         "borrow_assets_usd",
         "collateral_assets_usd",
         "liquidity_assets_usd",
-        *percents("utilization", "supply_apy", "borrow_apy", "net_supply_apy"),
-        percent("fee").alias("fee_pct"),
+        "utilization",
+        "supply_apy",
+        "borrow_apy",
+        "net_supply_apy",
+        "fee_pct",
         "bad_debt_usd",
     )
 
 
 def vault_daily(snapshots: DataFrame) -> DataFrame:
-    """The daily close of every vault, with rates in percent. Its first curator is taken to be its manager."""
-    vaults = snapshots.withColumn("vault_address", F.lower("vault_address"))
-    return daily_close(vaults, ["chain_id", "vault_address"]).select(
+    """The daily close of every vault of either version, listed or not."""
+    return daily_close(snapshots, ["chain_id", "vault_address"]).select(
         "day",
         "as_of",
         "chain_id",
         "vault_address",
-        F.col("vault_version").cast("int"),
+        "vault_version",
         "vault_name",
         "symbol",
         "listed",
         "asset_symbol",
         "total_assets_usd",
-        *percents("apy", "net_apy", "net_apy_excl_rewards"),
-        percent("fee").alias("fee_pct"),
-        percent("management_fee").alias("management_fee_pct"),
+        "apy",
+        "net_apy",
+        "net_apy_excl_rewards",
+        "fee_pct",
+        "management_fee_pct",
         "idle_assets_usd",
         "share_price_usd",
-        F.coalesce(F.get("curator_names", 0), F.lit(NO_CURATOR)).alias("curator"),
+        "curator",
         "curator_ids",
         "curator_names",
     )
@@ -95,17 +101,16 @@ def curator_daily(vaults: DataFrame) -> DataFrame:
 
 
 def closing_positions(snapshots: DataFrame) -> DataFrame:
-    """One row per side and wallet in each market's last poll of the day, with the `shares` held on that side."""
-    polled = last_poll(snapshots, MARKET_DAY).withColumns(
-        {"user_address": F.lower("user_address"), "shares": F.expr("IF(side = 'supply', supply_shares, borrow_shares)")}
-    )
-    return latest_per_key(polled, [*MARKET_DAY, "side", "user_address"], ["snapshot_id"])
+    """One row per side and wallet in each market's last poll of the day."""
+    return _one_per_holder(last_poll(snapshots, MARKET_DAY))
 
 
 def position_daily(snapshots: DataFrame) -> DataFrame:
     """Every closing position, with its rank by shares and its share of its side of the market."""
-    side = [*MARKET_DAY, "side"]
-    ranked = with_rank(closing_positions(snapshots), side, _largest_first(), "holder_rank", sized_by=snapshots)
+    polled, hot = last_poll(snapshots, MARKET_DAY), has_hot_group(snapshots, [*SIDE, "fetched_at"])
+    # If every side fits a task, one shuffle serves both dropping repeats and ranking.
+    holders = _one_per_holder(polled if hot else polled.repartition(*SIDE))
+    ranked = with_rank(holders, SIDE, _largest_first(), "holder_rank", hot)
     amount = F.expr("CASE side WHEN 'supply' THEN supply_assets_usd WHEN 'borrow' THEN borrow_assets_usd END")
     total = F.expr("IF(side = 'supply', market_supply_usd, market_borrow_usd)")
     return ranked.select(
@@ -172,5 +177,9 @@ def market_health_daily(positions: DataFrame) -> DataFrame:
     )
 
 
+def _one_per_holder(polled: DataFrame) -> DataFrame:
+    return latest_per_key(polled, [*SIDE, "user_address"], ["snapshot_id"])
+
+
 def _largest_first() -> list[Column]:
     return [F.desc("shares"), F.col("user_address")]

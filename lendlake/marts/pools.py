@@ -3,58 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import chain
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.ratios import ratio, relative_change
-from lendlake.functions.units import guess_percent, percent
+from lendlake.functions.ratios import relative_change
 from lendlake.operators.latest import daily_close, first_per_key, latest_per_key
 from lendlake.operators.versions import VERSION_ORDER
 from lendlake.settings import DEFAULTS
 
 POOL = ("protocol", "symbol")
 
-# Symbols of peg, savings and retired pools, which the adapters report like lending pools.
-NON_LENDING_PREFIXES = (
-    "PSM-",
-    "V1-",
-    "V1PSM-",
-    "BKT-PSM-",
-    "BKT-SAVE-",
-    "BKT-SCOIN-",
-    "BKT-AF-",
-    "BKT-KRIYA-",
-    "SAVING-",
-)
-
-
-def normalize_pools(snapshots: DataFrame) -> DataFrame:
-    """Every snapshot in house units, whichever adapter wrote it, with pools that don't lend flagged."""
-    symbol = F.col("symbol")
-    does_not_lend = reduce(or_, [symbol.startswith(prefix) for prefix in NON_LENDING_PREFIXES])
-    return snapshots.withColumns(
-        {
-            "protocol": F.lower("protocol"),
-            "utilization": F.coalesce("utilization", ratio(percent("total_borrows_usd"), "total_supply_usd")),
-            "ltv": guess_percent("ltv"),
-            "liquidation_threshold": guess_percent("liquidation_threshold"),
-            "is_lending_pool": F.when(does_not_lend, False).otherwise(True),
-        }
-    )
-
 
 def pool_dimension(pools: DataFrame) -> DataFrame:
-    """One row per pool, with the descriptors of its newest normalized snapshot."""
+    """One row per pool, with the descriptors of its newest staged snapshot."""
     newest = latest_per_key(pools, POOL, ["fetched_at", "snapshot_id"])
     return newest.selectExpr(*POOL, "coin_type", "decimals", "is_lending_pool", "fetched_at AS last_seen_at")
 
 
 def pool_daily(pools: DataFrame) -> DataFrame:
-    """The daily close of every pool, from normalized snapshots."""
+    """The daily close of every pool, from staged snapshots."""
     return daily_close(pools, POOL).select(
         *POOL,
         "day",

@@ -6,22 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.ratios import weighted_mean
-from lendlake.functions.units import percents
-from lendlake.operators.joins import union_all
 from lendlake.operators.latest import daily_close
 
 MARKET = ("version", "chain_id", "market_key")
 
 
-def reserve_daily(version_3: DataFrame, version_4: DataFrame) -> DataFrame:
-    """The daily close of every reserve that has an asset and a market, with rates in percent."""
-    reserves = (
-        union_all([version_3, version_4])
-        .withColumnRenamed("market_address", "market_key")
-        .where("underlying_address <> '' AND market_key IS NOT NULL")
-    )
+def reserve_daily(snapshots: DataFrame) -> DataFrame:
+    """The daily close of every reserve, from staged snapshots."""
     recency = ["fetched_at", "response_id", "market_no", "reserve_no"]
-    return daily_close(reserves, [*MARKET, "underlying_address"], recency).select(
+    return daily_close(snapshots, [*MARKET, "underlying_address"], recency).select(
         "day",
         "as_of",
         "version",
@@ -35,10 +28,12 @@ def reserve_daily(version_3: DataFrame, version_4: DataFrame) -> DataFrame:
         "price_usd",
         "supply_amount",
         "supply_usd",
-        *percents("supply_apy", "liquidation_threshold"),
+        "supply_apy",
+        "liquidation_threshold",
         "borrow_amount",
         "borrow_usd",
-        *percents("borrow_apy", "utilization"),
+        "borrow_apy",
+        "utilization",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.operators.joins import prefer_source, restate, union_all
 from lendlake.operators.latest import daily_close, first_per_key, last_poll, latest_per_key
+from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS
 from lendlake.sources.seeds import first_entries
 
@@ -25,6 +26,20 @@ def legacy_closes(history: DataFrame) -> DataFrame:
     return daily_close(history, ["series", "entity"], ["ts"])
 
 
+def registered_assets(registry: DataFrame) -> DataFrame:
+    """The asset registry with one entry, the oldest, per asset id and per ticker."""
+    assets = first_entries(registry.dropna(subset=["asset_id", "ticker"]), "asset", ["asset_id"])
+    return first_per_key(assets, ["ticker"], ["entry_id"])
+
+
+def asset_aum_readings(history: DataFrame, registry: DataFrame) -> DataFrame:
+    """Every legacy AUM reading, with its asset's ticker, name and issuer if it is registered."""
+    readings = history.where("series = 'aum'").selectExpr("*", "entity AS asset_id")
+    return readings.join(registered_assets(registry), "asset_id", "left").selectExpr(
+        "ts", "day", "asset_id", "ticker", "asset_name", "issuer", "aum AS aum_usd", "aum_source"
+    )
+
+
 def rwa_reserve_daily(history: DataFrame, emodes: DataFrame) -> DataFrame:
     """The daily close of each reserve of the permissioned pool, with its best efficiency-mode terms that day.
 
@@ -71,19 +86,21 @@ def rwa_reserve_daily(history: DataFrame, emodes: DataFrame) -> DataFrame:
 
 def supply_asof_daily(history: DataFrame, token_supply: DataFrame) -> DataFrame:
     """Each ticker's supply over all chains on every day with an AUM reading, from the last complete run until then."""
-    runs = token_supply.groupBy("day", F.col("fetched_at").alias("as_of"), "ticker").agg(
-        F.sum("total_supply").alias("supply"), F.count("*").alias("chains")
+    runs = checkpointed(
+        token_supply.groupBy("day", F.col("fetched_at").alias("as_of"), "ticker").agg(
+            F.sum("total_supply").alias("supply"), F.count("*").alias("chains")
+        )
     )
-    # One element per calendar day, however large the tables are.
-    closing_runs = token_supply.groupBy("day").agg(F.max("fetched_at").alias("as_of"))
-    calendar = closing_runs.select(F.collect_list(F.struct("day", "as_of"))).scalar()
-    reporting_days = history.where("series = 'aum'").select("day").distinct().withColumn("runs", calendar)
-    last_run = F.array_max(F.filter("runs", lambda run: run["day"] <= F.col("day")))["as_of"]
-    return (
-        reporting_days.select("day", last_run.alias("as_of"))
-        .join(runs.drop("day"), "as_of")
-        .select("day", "ticker", "supply", "chains", "as_of")
+    # The list has one element per calendar day, however large the tables are.
+    closing_runs = runs.groupBy("day").agg(F.max("as_of").alias("as_of")).selectExpr("collect_list(struct(day, as_of))")
+    reporting_days = checkpointed(
+        history.where("series = 'aum'")
+        .select("day")
+        .distinct()
+        .withColumn("closing_runs", closing_runs.scalar())
+        .selectExpr("day", "array_max(filter(closing_runs, run -> run.day <= day)).as_of AS as_of")
     )
+    return reporting_days.join(runs.drop("day"), "as_of").select("day", "ticker", "supply", "chains", "as_of")
 
 
 def rwa_asset_aum_daily(
@@ -98,9 +115,7 @@ def rwa_asset_aum_daily(
     That is its supply on all chains times the day's net asset value (NAV); else, for `fund_tickers`, its fund
     protocol's TVL; else the legacy figure, which covers only the home chain unless the issuer reported it.
     """
-    assets = first_entries(registry.dropna(subset=["asset_id", "ticker"]), "asset", ["asset_id"])
-    assets = first_per_key(assets, ["ticker"], ["entry_id"])
-
+    assets = checkpointed(registered_assets(registry))
     priced = history.where("series = 'reserve' AND nav > 0").withColumnRenamed("symbol", "ticker")
     navs = latest_per_key(priced, ["day", "ticker"], _RECENCY).select("day", "ticker", "nav")
     from_supply = supply.join(navs, ["day", "ticker"]).selectExpr(

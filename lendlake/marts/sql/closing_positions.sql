@@ -1,11 +1,7 @@
 -- Each holder's row in its market's last poll of the day.
-SELECT DISTINCT ON (day, chain_id, market_id, side, user_address) *
-FROM (
-    SELECT * REPLACE (lower(user_address) AS user_address), timezone('UTC', fetched_at)::DATE AS day,
-        if(side = 'supply', supply_shares, borrow_shares) AS shares,
-        side = 'borrow' AND borrow_assets_usd > 0 AS is_loan,
-        side = 'supply' AND supply_assets_usd > 0 AS is_deposit
-    FROM position_snapshots
-    QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY day, chain_id, market_id)
-)
+-- uses: position_snapshots_normalized
+SELECT DISTINCT ON (day, chain_id, market_id, side, user_address)
+    *, side = 'borrow' AND borrow_assets_usd > 0 AS is_loan, side = 'supply' AND supply_assets_usd > 0 AS is_deposit
+FROM position_snapshots_normalized
+QUALIFY fetched_at = max(fetched_at) OVER (PARTITION BY day, chain_id, market_id)
 ORDER BY snapshot_id DESC

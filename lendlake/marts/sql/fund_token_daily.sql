@@ -1,13 +1,4 @@
--- uses: newest_tokens
-SELECT DISTINCT ON (day, token_id)
-    timezone('UTC', ts)::DATE AS day, token_id, pool_id, symbol, ts AS as_of,
-    total_issuance / pow(10, decimals) AS supply, token_price / 1e18 AS price_usd, supply * price_usd AS tvl_usd,
-    kind AS basis
-FROM (
-    SELECT * FROM token_readings WHERE kind = 'snapshot'
-    UNION ALL BY NAME
-    SELECT newest_tokens.*, reading_id, kind, ts, total_issuance, token_price
-    FROM token_readings JOIN newest_tokens USING (token_id)
-    WHERE kind = 'api_history'
-)
+-- uses: token_readings_valued
+SELECT DISTINCT ON (day, token_id) * EXCLUDE (reading_id, kind, ts), ts AS as_of, kind AS basis
+FROM token_readings_valued
 ORDER BY kind = 'snapshot' DESC, ts DESC, reading_id DESC

@@ -2,7 +2,8 @@
 SELECT *, token_amount * price_usd AS value_usd
 FROM (
     SELECT event_key, tx_type, account, sent.pool_id, token_id, symbol, created_at,
-        timezone('UTC', created_at)::DATE AS day, if(contains(tx_type, 'DEPOSIT'), 'deposit', 'redemption') AS direction,
+        timezone('UTC', created_at)::DATE AS day,
+            if(contains(tx_type, 'DEPOSIT'), 'deposit', 'redemption') AS direction,
         token_amount / pow(10, coalesce(decimals, 18)) AS token_amount,
         currency_amount / pow(10, coalesce(pool_decimals, 6)) AS currency_amount,
         token_price / 1e18 AS price_usd

@@ -1,10 +1,5 @@
+-- uses: market_snapshots_normalized
 SELECT DISTINCT ON (day, chain_id, market_id)
-    timezone('UTC', fetched_at)::DATE AS day, fetched_at AS as_of, 100 * fee AS fee_pct,
-    * EXCLUDE (snapshot_id, run_id, source_id, fetched_at, loan_decimals, fee, state_timestamp, payload)
-    REPLACE (
-        lower(collateral_address) AS collateral_address, lower(loan_address) AS loan_address, lltv / 1e18 AS lltv,
-        100 * utilization AS utilization, 100 * supply_apy AS supply_apy, 100 * borrow_apy AS borrow_apy,
-        100 * net_supply_apy AS net_supply_apy
-    )
-FROM market_snapshots
+    * EXCLUDE (snapshot_id, run_id, source_id, fetched_at, loan_decimals, state_timestamp), fetched_at AS as_of
+FROM market_snapshots_normalized
 ORDER BY fetched_at DESC, snapshot_id DESC

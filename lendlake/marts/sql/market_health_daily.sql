@@ -4,7 +4,8 @@ WITH placed AS (
         CASE WHEN is_loan AND health_factor IS NOT NULL
             THEN len([cut FOR cut IN [1.05, 1.25, 1.5, 2] IF cut <= health_factor])
         END AS band,
-        row_number() OVER (PARTITION BY day, chain_id, market_id, is_deposit ORDER BY shares DESC, user_address) AS place
+        row_number() OVER (PARTITION BY day, chain_id, market_id, is_deposit ORDER BY shares DESC, user_address)
+            AS place
     FROM closing_positions
 ), markets AS (
     SELECT day, fetched_at AS as_of, chain_id, market_id,
@@ -25,7 +26,9 @@ WITH placed AS (
     GROUP BY ALL
 )
 SELECT * EXCLUDE (top5_usd),
-    if(market_borrow_usd > borrow_tracked_usd, 100 * borrow_tracked_usd / market_borrow_usd, 100) AS borrow_coverage_pct,
-    if(market_supply_usd > supply_tracked_usd, 100 * supply_tracked_usd / market_supply_usd, 100) AS supply_coverage_pct,
+    if(market_borrow_usd > borrow_tracked_usd, 100 * borrow_tracked_usd / market_borrow_usd, 100)
+        AS borrow_coverage_pct,
+    if(market_supply_usd > supply_tracked_usd, 100 * supply_tracked_usd / market_supply_usd, 100)
+        AS supply_coverage_pct,
     if(market_supply_usd > top5_usd, 100 * top5_usd / market_supply_usd, 100) AS top5_supply_share_pct
 FROM markets

@@ -1,11 +1,5 @@
--- uses: reserve_v3_ingest, reserve_v4_ingest
+-- uses: reserve_snapshots_normalized
 SELECT DISTINCT ON (day, version, chain_id, market_key, underlying_address)
-    timezone('UTC', fetched_at)::DATE AS day, fetched_at AS as_of, market_address AS market_key,
-    * EXCLUDE (response_id, market_no, reserve_no, run_id, fetched_at, market_address)
-    REPLACE (
-        100 * supply_apy AS supply_apy, 100 * liquidation_threshold AS liquidation_threshold,
-        100 * borrow_apy AS borrow_apy, 100 * utilization AS utilization
-    )
-FROM (FROM reserve_v3_ingest UNION ALL BY NAME FROM reserve_v4_ingest WHERE market_address IS NOT NULL)
-WHERE underlying_address <> ''
+    * EXCLUDE (response_id, market_no, reserve_no, run_id, fetched_at), fetched_at AS as_of
+FROM reserve_snapshots_normalized
 ORDER BY fetched_at DESC, response_id DESC, market_no DESC, reserve_no DESC

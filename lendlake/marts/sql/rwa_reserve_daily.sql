@@ -1,7 +1,8 @@
 -- uses: legacy_closes, emode_ingest
 WITH closes AS (
     SELECT DISTINCT ON (day, reserve)
-        day, as_of, lower(entity) AS reserve, symbol, supplied_usd, borrowed_usd, supply_apy, borrow_apy, utilization, ltv,
+        day, as_of, lower(entity) AS reserve, symbol, supplied_usd, borrowed_usd, supply_apy, borrow_apy, utilization,
+            ltv,
         liquidation_threshold, oracle_price, nav
     FROM legacy_closes
     WHERE series = 'reserve'

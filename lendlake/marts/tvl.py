@@ -1,4 +1,4 @@
-"""Third-party total value locked (TVL). Net TVL is supply minus debt; gross TVL adds the debt back."""
+"""Third-party total value locked (TVL) of the tracked protocols, from the newest version of each figure."""
 
 from __future__ import annotations
 
@@ -7,28 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.latest import latest_per_key
-from lendlake.operators.versions import VERSION_ORDER
 from lendlake.settings import DEFAULTS
 
 
-def protocol_tvl_daily(versions: DataFrame, slugs: Sequence[str]) -> DataFrame:
-    """The newest version of some protocols' TVL per chain and day, even where its amounts are null."""
-    tracked = versions.where(F.col("slug").isin(*slugs))
-    return latest_per_key(tracked, ["slug", "chain", "tvl_date"], VERSION_ORDER).selectExpr(
-        "slug",
-        "chain",
-        "tvl_date AS day",
-        "tvl_usd AS tvl_net_usd",
-        "tvl_usd + zeroifnull(borrowed_usd) AS tvl_gross_usd",
-        "borrowed_usd",
-        "fetched_at AS as_of",
-    )
+def protocol_tvl_daily(newest_tvl: DataFrame, slugs: Sequence[str]) -> DataFrame:
+    """Some protocols' net and gross TVL per chain and day."""
+    return newest_tvl.where(F.col("slug").isin(list(slugs)))
 
 
-def lending_tvl_share_daily(versions: DataFrame, slugs: Sequence[str] = DEFAULTS.lending_slugs) -> DataFrame:
+def lending_tvl_share_daily(newest_tvl: DataFrame, slugs: Sequence[str] = DEFAULTS.lending_slugs) -> DataFrame:
     """The tracked lending protocols' TVL, and each one's share of their sum on a chain and day."""
     # The window holds at most one row per tracked protocol.
     total = F.sum("tvl_net_usd").over(Window.partitionBy("chain", "day"))
-    tvl = protocol_tvl_daily(versions, slugs).drop("as_of")
+    tvl = protocol_tvl_daily(newest_tvl, slugs).drop("as_of")
     return tvl.withColumn("share_of_tracked_lending", F.try_divide("tvl_net_usd", total))

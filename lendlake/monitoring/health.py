@@ -27,7 +27,9 @@ class Health:
     passed: bool
 
 
-def check_health(runs: DataFrame, sources: DataFrame, settings: Settings = DEFAULTS, require_build: bool = True) -> Health:
+def check_health(
+    runs: DataFrame, sources: DataFrame, settings: Settings = DEFAULTS, require_build: bool = True
+) -> Health:
     """Find jobs whose latest run just failed, sources that are broken or overdue, and a missing build.
 
     A finding is only a warning if `settings.warn_only` names its subject or its product.

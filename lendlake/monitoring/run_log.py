@@ -54,8 +54,7 @@ class RunLog:
     ) -> None:
         run_id = self._run_ids[job]
         event_id = 2 * run_id + (phase == "finish")
-        source_id, expected_hours = (source.source_id, source.expected_hours) if source else (None, None)
         product = job.partition(".")[0]
-        self._events.append(
-            (event_id, run_id, job, product, source_id, expected_hours, phase, self._clock(), outcome, rows, error, RUNNER)
-        )
+        reported_on = (source.source_id, source.expected_hours) if source else (None, None)
+        event = (event_id, run_id, job, product, *reported_on, phase, self._clock(), outcome, rows, error, RUNNER)
+        self._events.append(event)

@@ -15,6 +15,7 @@ FROM (
     UNION ALL BY NAME
     SELECT 'no_build' AS finding, 'marts.build' AS subject
     WHERE NOT EXISTS (
-        FROM run_ledger WHERE job = 'marts.build' AND status = 'ok' AND finished_at > TIMESTAMPTZ '2026-09-30 22:00:00+00'
+        FROM run_ledger WHERE job = 'marts.build' AND status = 'ok'
+            AND finished_at > TIMESTAMPTZ '2026-09-30 22:00:00+00'
     )
 )

@@ -6,6 +6,7 @@ WITH present AS (
     FROM present
 )
 SELECT *, (gap_end - gap_start + 1)::INT AS missing_days,
-    (missing_days - (SELECT count(DISTINCT day) FROM present WHERE day BETWEEN gap_start AND gap_end))::INT AS outage_days
+    (missing_days - (SELECT count(DISTINCT day) FROM present WHERE day BETWEEN gap_start AND gap_end))::INT
+        AS outage_days
 FROM gaps
 WHERE gap_end >= gap_start

@@ -2,7 +2,8 @@
 WITH snapshots (table_name, entity, run_id, fetched_at, snapshot_id) AS (
     SELECT 'market_snapshots', [chain_id::TEXT, market_id], run_id, fetched_at, snapshot_id FROM market_snapshots
     UNION ALL
-    SELECT 'vault_snapshots', [chain_id::TEXT, lower(vault_address)], run_id, fetched_at, snapshot_id FROM vault_snapshots
+    SELECT 'vault_snapshots', [chain_id::TEXT, lower(vault_address)], run_id, fetched_at, snapshot_id
+    FROM vault_snapshots
     UNION ALL
     SELECT 'pool_snapshots', [lower(protocol), symbol], run_id, fetched_at, snapshot_id FROM pool_snapshots
 )

@@ -1,4 +1,11 @@
 """DataFrame operators that the jobs share. Each one stays spread over the cluster when one key holds most rows."""
 
-# The most rows of one group that an operator lets a single task handle before it switches to a split plan.
-TASK_ROWS = 1_000_000
+from pyspark.sql import SparkSession
+
+TASK_ROWS_SETTING = "spark.lendlake.taskRows"
+DEFAULT_TASK_ROWS = 250_000
+
+
+def task_rows(spark: SparkSession) -> int:
+    """The most rows of one group that an operator gives to a single task before it switches to a split plan."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))

@@ -10,37 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from lendlake.operators import TASK_ROWS
+from lendlake.operators.ordered import has_hot_group
 
 
 def content_digest(rows: DataFrame, by: Sequence[str], json_columns: Collection[str] = ()) -> DataFrame:
-    """`row_count` and a `checksum` over all columns for each group.
+    """`row_count` and a `checksum` over all other columns for each group.
 
     The checksum rests on the exact sums of two 64-bit hashes per row. Sums need no sort and combine before the
     shuffle, and a lost, doubled or altered row changes them. Null differs from empty text; key order and spacing in
     `json_columns` make no difference.
     """
-    fields = sorted(rows.schema.fields, key=lambda field: field.name)
-    canonical = rows.selectExpr(*[f"{_canonical(field, json_columns)} AS `{field.name}`" for field in fields])
+    fields = sorted((field for field in rows.schema if field.name not in by), key=lambda field: field.name)
+    canonical = rows.selectExpr(*by, *[f"{_canonical(field, json_columns)} AS `{field.name}`" for field in fields])
     # The hash skips nulls, so each value is preceded by a flag that keeps it in its column.
     values = ", ".join(f"`{field.name}` IS NULL, `{field.name}`" for field in fields)
     sums = [F.expr(f"CAST(sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(20, 0))) AS STRING)") for seed in (1, 2)]
     return canonical.groupBy(*by).agg(F.count("*").alias("row_count"), F.md5(F.concat_ws(":", *sums)).alias("checksum"))
 
 
-def sorted_md5_digest(rows: DataFrame, by: str, text: Column, task_rows: int = TASK_ROWS) -> DataFrame:
+def sorted_md5_digest(rows: DataFrame, by: str, text: Column) -> DataFrame:
     """`row_count` and a `checksum` per group that any system with MD5 and a sort can reproduce.
 
     Each row's `text` is hashed. The hashes are bucketed by their first two digits, each bucket's are hashed in sorted
     order, and so are the buckets' own hashes.
     """
     hashes = rows.select(by, F.md5(text).alias("hash")).withColumn("bucket", F.substring("hash", 1, 2))
-    if rows.groupBy(by).count().where(F.col("count") > task_rows).isEmpty():
+    if has_hot_group(rows, [by]):
+        buckets = _stream_buckets(hashes, by)
+    else:
         buckets = hashes.groupBy(by, "bucket").agg(
             F.count("*").alias("row_count"), F.md5(F.array_join(F.sort_array(F.collect_list("hash")), "")).alias("hash")
         )
-    else:
-        buckets = _stream_buckets(hashes, by)
     in_bucket_order = F.sort_array(F.collect_list(F.struct("bucket", "hash")))["hash"]
     return buckets.groupBy(by).agg(
         F.sum("row_count").alias("row_count"), F.md5(F.array_join(in_bucket_order, "")).alias("checksum")

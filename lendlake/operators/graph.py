@@ -1,6 +1,6 @@
 """Connected components and shortest paths over many separate graphs, one per scope.
 
-Both operators shrink the graphs with joins for as long as any has more than `task_rows` rows. What is left of each
+Both operators shrink the graphs with joins for as long as any is too large for one task. What is left of each
 graph then provably fits one task and is finished there, so a long thin tail does not cost one shuffle per step.
 Edges have the scope's columns, which are never null, and the text columns `node` and `target`.
 """
@@ -8,35 +8,32 @@ Edges have the scope's columns, which are never null, and the text columns `node
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.operators import task_rows
 from lendlake.operators.joins import union_all
-from lendlake.operators.ranking import oversized_groups
 from lendlake.session import checkpointed
 
-# Lower than for other operators, since the task holds these rows as Python objects.
-GRAPH_TASK_ROWS = 200_000
 
-
-def connected_components(edges: DataFrame, scope: Sequence[str], task_rows: int = GRAPH_TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every `node` with its `component`, named after its smallest node, and the `component_size`.
 
     Direction is ignored. An edge with a null target only declares its node.
     """
     edges = checkpointed(edges.select(*scope, "node", F.coalesce("target", "node").alias("target")))
-    if oversized_groups(edges, scope, task_rows).isEmpty():
+    if _each_fits_a_task(edges, scope):
         return _components_in_task(edges, scope)
 
     members = None
     for step in count():
         merged_into, edges = _contract(edges, scope, seed=step)
         members = merged_into if members is None else checkpointed(_follow(members, merged_into, scope))
-        if oversized_groups(edges, scope, task_rows).isEmpty():
+        if _each_fits_a_task(edges, scope):
             break
     remainder = _components_in_task(edges, scope).withColumnRenamed("component", "root")
     members = checkpointed(_follow(members, remainder, scope))
@@ -47,9 +44,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str], task_rows: int
     return members.join(checkpointed(components), [*scope, "root"]).drop("root")
 
 
-def hops_to_nearest(
-    edges: DataFrame, sources: DataFrame, scope: Sequence[str], task_rows: int = GRAPH_TASK_ROWS
-) -> DataFrame:
+def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every `node` from which edges lead to a source, with the fewest `hops` and the smallest `source` that near.
 
     `sources` has the scope's columns and `node`.
@@ -60,7 +55,7 @@ def hops_to_nearest(
     settled = []
     for depth in count():
         remaining = checkpointed(union_all([edges, frontier]))
-        if oversized_groups(remaining, scope, task_rows).isEmpty():
+        if _each_fits_a_task(remaining, scope):
             return union_all([_search_in_task(remaining, scope, depth), *settled])
         frontier = remaining.where("source IS NOT NULL").drop("target")
         settled.append(frontier.withColumn("hops", F.lit(depth)))
@@ -75,6 +70,10 @@ def hops_to_nearest(
         frontier = reached.groupBy(*node).agg(F.min("source").alias("source"))
 
 
+def _each_fits_a_task(rows: DataFrame, scope: Sequence[str]) -> bool:
+    return rows.groupBy(*scope).count().where(F.col("count") > task_rows(rows.sparkSession)).isEmpty()
+
+
 def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into the neighbour with the lowest hash; return that mapping and the edges that remain.
 
@@ -150,7 +149,7 @@ def _search_in_task(remaining: DataFrame, scope: Sequence[str], depth: int) -> D
     return _per_graph(remaining, scope, breadth_first, "node STRING, hops INT, source STRING")
 
 
-def _per_graph(rows: DataFrame, scope: Sequence[str], solve, columns: str) -> DataFrame:
+def _per_graph(rows: DataFrame, scope: Sequence[str], solve: Callable, columns: str) -> DataFrame:
     """Run `solve` on each scope's rows. It is a closure, so it reaches executors that lack this package."""
 
     def solve_scope(graph):

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import matching, not_matching, union_all
+from lendlake.operators.ordered import has_hot_group, with_neighbours
 
 VERSION_ORDER = ("fetched_at", "run_id")
 
@@ -18,8 +19,8 @@ def with_changed_flag(versions: DataFrame, keys: Sequence[str], values: Sequence
     Null equals null, and a return to an older value is a change.
     """
     current = F.struct(*values)
-    previous = F.lag(current).over(Window.partitionBy(*keys).orderBy(*VERSION_ORDER))
-    return versions.withColumn("changed", previous != current)
+    compared = with_neighbours(versions, keys, VERSION_ORDER, current, hot=has_hot_group(versions, keys))
+    return compared.select(*versions.columns, (F.col("previous") != current).alias("changed"))
 
 
 def changed_versions(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.archive import archiver
-from lendlake.archive.archiver import PURGED, PURGING, VERIFIED, Receipt
-from lendlake.archive.tiers import hot_table
+from lendlake.archive.archiver import PURGED, PURGING, VERIFIED
+from lendlake.archive.tiers import ARCHIVED_TABLES, hot_table
 from lendlake.operators.joins import union_all
 from lendlake.session import run_together
 from lendlake.settings import DEFAULTS, Settings
@@ -20,18 +20,6 @@ from lendlake.sources.lake import Lake, read_input
 
 logger = logging.getLogger(__name__)
 
-# The raw tables that age out of the hot tier. Marts never do.
-ARCHIVED_TABLES = (
-    "position_snapshots",
-    "market_snapshots",
-    "vault_snapshots",
-    "token_readings",
-    "pool_snapshots",
-    "tvl_versions",
-    "liquidation_events",
-    "legacy_history",
-)
-
 
 class ArchiveMismatch(RuntimeError):
     """Some days did not read back from the archive as they were written. Nothing has been purged."""
@@ -47,8 +35,7 @@ def run_nightly(lake: Lake, tables: Sequence[str] = ARCHIVED_TABLES, dry_run: bo
     The run may stop at any point and be started again: a day's purge begins only once its receipt says so, and from
     then on its archive is left alone.
     """
-    lake.table(archiver.RECEIPTS).recover()
-    receipts = [Receipt(*row) for row in archiver.read_receipts(lake).collect()]
+    receipts = archiver.load_receipts(lake)
     held = [name for name in tables if hot_table(lake, name).exists()]
     exports = run_together(lake.spark, [partial(archiver.export_table, lake, name, receipts) for name in held])
 
@@ -64,7 +51,7 @@ def run_nightly(lake: Lake, tables: Sequence[str] = ARCHIVED_TABLES, dry_run: bo
         archiver.write_receipts(lake, verified + abandoned, PURGED)
 
     for name in held:
-        closed = {receipt.day for receipt in receipts if receipt.table_name == name and receipt.state != VERIFIED}
+        closed = archiver.closed_days(name, receipts)
         if closed and (stranded := sorted(closed.intersection(hot_table(lake, name).days()))):
             logger.warning("%s has rows stranded on purged days: %s", name, ", ".join(map(str, stranded)))
     return archiver.read_receipts(lake)
@@ -78,7 +65,9 @@ def copy_inputs(lake: Lake, data_dir: str, tables: Sequence[str] = ARCHIVED_TABL
     run_together(lake.spark, copies)
 
 
-def nightly_archive(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, dry_run: bool = False) -> DataFrame:
+def nightly_archive(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, dry_run: bool = False
+) -> DataFrame:
     """One night on a scratch copy of `data_dir`: a receipt per table and archived day, and the rows left hot."""
     lake = Lake.scratch(spark, settings=settings)
     copy_inputs(lake, data_dir)

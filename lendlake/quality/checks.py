@@ -38,9 +38,9 @@ class Check:
         return self.model, self.test, self.column_name, self.rule
 
     @property
-    def violated(self) -> Column:
-        """True for a row that fails this row test."""
-        return F.expr(f"(({self.where or 'true'}) AND NOT ({self.condition})) IS TRUE")
+    def violated(self) -> str:
+        """SQL that is true for a row that fails this row test."""
+        return f"((({self.where or 'true'}) AND NOT ({self.condition})) IS TRUE)"
 
 
 def not_null(model: str, column: str, where: str | None = None) -> Check:
@@ -63,6 +63,26 @@ def in_range(model: str, column: str, low: float, high: float | None = None, whe
     return Check(model, "range", column, condition, where=where)
 
 
+def count_failures(rows: DataFrame, checks: Sequence[Check]) -> dict[Check, int]:
+    """The offending rows of each row test and the repeated keys of each uniqueness test.
+
+    The row tests ride along with the first uniqueness test, so a model with one key is read once, and only in the
+    columns that are tested.
+    """
+    row_tests = [check for check in checks if check.condition]
+    counts = [f"count_if({check.violated}) AS failed_{number}" for number, check in enumerate(row_tests)]
+    failures = {}
+    for check in checks:
+        if check.keys:
+            per_key = rows.groupBy(*check.keys).agg(*map(F.expr, [f"count_if({check.where or 'true'}) AS n", *counts]))
+            sums = [f"zeroifnull(sum(failed_{number}))" for number in range(len(counts))]
+            failures |= zip([check, *row_tests], per_key.selectExpr("count_if(n > 1)", *sums).first())
+            counts = []
+    if counts:
+        failures |= zip(row_tests, rows.selectExpr(*counts).first())
+    return failures
+
+
 def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per failed test and offending row or repeated key, which is given as JSON in `offender`.
 
@@ -70,9 +90,9 @@ def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """
     found = []
     if row_tests := [check for check in checks if check.condition]:
-        failed = F.array_compact(F.array(*[F.when(check.violated, F.struct(*_id(check))) for check in row_tests]))
-        offenders = rows.where(violates_any(row_tests))
-        found.append(offenders.select(F.inline(failed), _as_json(rows.columns)))
+        failed = F.array(*[F.when(F.expr(check.violated), F.struct(*_id(check))) for check in row_tests])
+        offenders = rows.where(violates_any(row_tests)).select(failed.alias("failed"), _as_json(rows.columns))
+        found.append(offenders.selectExpr("inline(array_compact(failed))", "offender"))
     for check in checks:
         if check.keys:
             found.append(repeated_keys(rows, check).select(*_id(check), _as_json([*check.keys, "count"])))
@@ -81,11 +101,7 @@ def violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
 
 def violates_any(checks: Sequence[Check]) -> Column:
     """True for a row that fails at least one of the row tests."""
-    failing = F.lit(False)
-    for check in checks:
-        if check.condition:
-            failing |= check.violated
-    return failing
+    return F.expr(" OR ".join(check.violated for check in checks if check.condition) or "false")
 
 
 def repeated_keys(rows: DataFrame, check: Check) -> DataFrame:

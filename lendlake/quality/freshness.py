@@ -53,7 +53,7 @@ LOADER_RULES = (
 def grade_freshness(read: Callable[[str], DataFrame], rules: Sequence[FreshnessRule], now: datetime) -> DataFrame:
     """One row per rule with its `status`: pass, warn or error. A source without rows gets its rule's worst."""
     times = union_all(
-        read(rule.table).where(rule.where).select(F.lit(rule.source_name).alias("source_name"), F.col(rule.time).alias("at"))
+        read(rule.table).where(rule.where).select(F.lit(rule.source_name), rule.time).toDF("source_name", "at")
         for rule in rules
     )
     limits = literal_rows(

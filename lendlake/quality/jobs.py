@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +36,7 @@ def foundation_data_tests(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def source_freshness(
-    spark: SparkSession, data_dir: str, now: datetime = DEFAULTS.now, rules: Sequence[FreshnessRule] = FEED_RULES
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Sequence[FreshnessRule] = FEED_RULES
 ) -> DataFrame:
-    """The age of each feed's newest row, graded pass, warn or error."""
-    return grade_freshness(partial(read_input, spark, data_dir), rules, now)
+    """The age of each feed's newest row at `settings.now`, graded pass, warn or error."""
+    return grade_freshness(partial(read_input, spark, data_dir), rules, settings.now)

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.marts.build import read_model
+from lendlake.marts.build import compute, first_day_to_build, read_model, repair_mart, store_mart
+from lendlake.marts.catalog import Mart, Write
 from lendlake.operators.joins import matching, not_matching, union_all
-from lendlake.quality.checks import CHECK_ID, Check, repeated_keys, violates_any, violations
+from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_keys, violates_any, violations
+from lendlake.quality.suites import checks_of
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows
@@ -36,25 +39,27 @@ def run_checks(lake: Lake, suite: str, checks: Sequence[Check], keep_going: bool
     With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures.
     """
 
-    def of_model(model: str) -> DataFrame | None:
+    def of_model(model: str) -> tuple[dict[Check, int], list[DataFrame]]:
         try:
-            return checkpointed(violations(read_model(lake, model), [each for each in checks if each.model == model]))
+            rows = read_model(lake, model)
+            counted = count_failures(rows, [check for check in checks if check.model == model])
         except Exception:
             if not keep_going:
                 raise
             logger.exception("could not test %s", model)
-            return None
+            return {}, []
+        failed = [check for check, count in counted.items() if count]
+        return counted, [checkpointed(violations(rows, failed))] if failed else []
 
-    models = list(dict.fromkeys(check.model for check in checks))
-    results = run_together(lake.spark, [partial(of_model, model) for model in models])
-    found = {model: rows for model, rows in zip(models, results) if rows is not None}
-
-    schema = ", ".join(f"{name} STRING" for name in [*CHECK_ID, "offender"])
-    declared = literal_rows(lake.spark, [(*check.id, None) for check in checks], schema)
-    table = lake.table(violations_table(suite))
-    table.overwrite(union_all([declared.limit(0), *found.values()]))
-    failures = F.when(F.col("model").isin(*found), F.count("offender"))
-    return union_all([declared, table.read()]).groupBy(*CHECK_ID).agg(failures.alias("failures"))
+    id_schema = ", ".join(f"{name} STRING" for name in CHECK_ID)
+    failures, offenders = {}, [literal_rows(lake.spark, [], f"{id_schema}, offender STRING")]
+    models = dict.fromkeys(check.model for check in checks)
+    for counted, found in run_together(lake.spark, [partial(of_model, model) for model in models]):
+        failures |= counted
+        offenders += found
+    lake.table(violations_table(suite)).overwrite(union_all(offenders))
+    results = [(*check.id, failures.get(check)) for check in checks]
+    return literal_rows(lake.spark, results, f"{id_schema}, failures BIGINT")
 
 
 def publish_valid_days(lake: Lake, target: TableSpec, batch: DataFrame, checks: Sequence[Check]) -> DataFrame:
@@ -86,3 +91,21 @@ def publish_valid_days(lake: Lake, target: TableSpec, batch: DataFrame, checks:
         ],
     )
     return verdicts
+
+
+def build_if_valid(lake: Lake, mart: Mart, since: date | None = None, full: bool = False) -> int:
+    """Build a mart behind its declared tests, and return the number of violations that held rows back.
+
+    An incremental mart is held back day by day, and a rebuilt one as a whole.
+    """
+    checks = checks_of(mart.name, lake.settings)
+    batch = compute(lake, mart.model, first_day_to_build(lake, mart, since, full))
+    if mart.write is not Write.REBUILD:
+        verdicts = publish_valid_days(lake, mart.table, batch, checks)
+        repair_mart(lake, mart)
+        return verdicts.agg(F.sum("violations")).first()[0] or 0
+    batch = checkpointed(batch)
+    failures = sum(count_failures(batch, checks).values())
+    if not failures:
+        store_mart(lake, mart, batch)
+    return failures

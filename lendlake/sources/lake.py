@@ -19,7 +19,8 @@ from lendlake.sources.table import Table, TableSpec
 def read_input(spark: SparkSession, data_dir: str | None, name: str, since: date | None = None) -> DataFrame:
     """`<data_dir>/<name>.parquet` with its declared schema and each row's `day`. Without a folder it has no rows."""
     table = RAW_TABLES[name]
-    rows = spark.read.schema(table.schema).parquet(*([f"{data_dir}/{name}.parquet"] if data_dir else []))
+    reader = spark.read.schema(table.schema)
+    rows = reader.parquet(f"{data_dir}/{name}.parquet") if data_dir else reader.parquet().limit(0)
     if table.spec.defaults:
         rows = rows.fillna(dict(table.spec.defaults))
     if table.time is None:

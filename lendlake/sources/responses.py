@@ -10,71 +10,72 @@ GOOD = "good"
 # Where and when a loaded row came from.
 PROVENANCE = ("run_id", "source_id", "fetched_at", "day")
 
-# Endpoints that are smart-contract calls, and so must carry a result.
-CONTRACT_CALLS = ("reserve_list", "reserve_symbol", "token_supply")
-CONTRACT_CALL_PREFIX = "emode_"
+# Smart-contract calls report a failure with status 200, by leaving out their result.
+_IS_CALL = "endpoint IN ('reserve_list', 'reserve_symbol', 'token_supply') OR startswith(endpoint, 'emode_')"
 
 # Spark's parser stops after the first value and accepts more than JSON does. So the body is parsed strictly, as the
 # only element of a list that has to be followed by an end mark. As a variant, a null `errors` differs from none.
-_PROBE = "bodies ARRAY<STRUCT<errors: VARIANT, result: STRING>>, complete BOOLEAN, corrupt STRING"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_PROBE = """from_json(
+    '{"bodies":[' || body || '],"complete":true}',
+    'bodies ARRAY<STRUCT<errors VARIANT, result STRING>>, complete BOOLEAN, corrupt STRING',
+    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')
+)"""
+
+# Bound to a lambda variable, the body is parsed once even where the optimizer inlines the verdict into a filter.
+_VERDICT = f"""CASE
+    WHEN http_status IS NULL THEN 'no_answer'
+    WHEN http_status <> 200 THEN 'http_error'
+    ELSE transform(array({_PROBE}), probe -> CASE
+        WHEN probe.corrupt IS NOT NULL OR probe.complete IS NOT TRUE THEN 'bad_json'
+        WHEN size(probe.bodies) <> 1 OR get(probe.bodies, 0) IS NULL THEN 'bad_json'
+        WHEN get(probe.bodies, 0).errors IS NOT NULL THEN 'api_error'
+        WHEN get(probe.bodies, 0).result IS NULL AND ({_IS_CALL}) THEN 'no_result'
+        ELSE '{GOOD}'
+    END)[0]
+END"""
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
     """Add `verdict`: the first that applies of no_answer, http_error, bad_json, api_error and no_result, else good."""
-    endpoint, status = F.col("endpoint"), F.col("http_status")
-    is_call = endpoint.isin(*CONTRACT_CALLS) | endpoint.startswith(CONTRACT_CALL_PREFIX)
-
-    def judge(probe: Column) -> Column:
-        body = F.get(probe["bodies"], 0)
-        one_object = probe["corrupt"].isNull() & probe["complete"] & (F.size(probe["bodies"]) == 1) & body.isNotNull()
-        content = F.when(body["errors"].isNotNull(), "api_error").when(is_call & body["result"].isNull(), "no_result")
-        return F.when(one_object, content.otherwise(GOOD)).otherwise("bad_json")
-
-    parsed = F.from_json(F.concat(F.lit('{"bodies":['), "body", F.lit('],"complete":true}')), _PROBE, _STRICT)
-    # Bound to a lambda variable, the body is parsed once even where the optimizer inlines the verdict into a filter.
-    of_body = F.transform(F.array(parsed), judge)[0]
-    verdict = F.when(status.isNull(), "no_answer").when(status != 200, "http_error").otherwise(of_body)
-    return responses.withColumn("verdict", verdict)
-
-
-def good_responses(responses: DataFrame) -> DataFrame:
-    """The responses that loaders may use."""
-    return with_verdict(responses).where(F.col("verdict") == GOOD).drop("verdict")
+    return responses.selectExpr("*", f"{_VERDICT} AS verdict")
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
-    """All other responses, with their `verdict`."""
-    return with_verdict(responses).where(F.col("verdict") != GOOD)
+    """The responses that loaders must not use, with their `verdict`."""
+    return with_verdict(responses).where(f"verdict <> '{GOOD}'")
 
 
 def answers(responses: DataFrame, *endpoints: str) -> DataFrame:
     """The good responses of some endpoints. Other endpoints' bodies are not parsed."""
-    return good_responses(responses.where(F.col("endpoint").isin(*endpoints)))
+    return responses.where(F.col("endpoint").isin(*endpoints)).where(f"{_VERDICT} = '{GOOD}'")
 
 
 def json_at(text: str, path: str, data_type: str) -> Column:
     """The value at a dotted path in a column of JSON text, parsed as `data_type`; null if it is not there."""
-    steps = path.split(".")
-    for step in reversed(steps):
-        data_type = f"STRUCT<`{step}`: {data_type}>"
-    value = F.from_json(text, data_type)
-    for step in steps:
-        value = value[step]
-    return value
+    for step in reversed(path.split(".")):
+        data_type = f"STRUCT<{step} {data_type}>"
+    return F.expr(f"from_json({text}, '{data_type}').{path}")
+
+
+def json_list(text: str, path: str, schema: str) -> Column:
+    """The list of objects at a path. Schemas should declare numbers as text, since sources quote them at will.
+
+    One element that is not an object makes Spark give up the list, which is then parsed again element by element.
+    """
+    one_by_one = F.transform(json_at(text, path, "ARRAY<STRING>"), lambda element: F.from_json(element, schema))
+    return F.coalesce(json_at(text, path, f"ARRAY<STRUCT<{schema}>>"), one_by_one)
 
 
-def list_items(responses: DataFrame, endpoint: str, path: str, schema: str) -> DataFrame:
-    """One row per element of the list at `path` in an endpoint's good responses.
+def list_items(pages: DataFrame, path: str, schema: str, keep_json: Column | None = None) -> DataFrame:
+    """One row per element of the list at `path` in good responses: `item_no`, counted from 1, and the parsed `item`.
 
-    The response's columns are joined by `item_no`, counted from 1, `item`, parsed with `schema`, and `item_json`.
-    Elements are parsed one by one, so an odd one does not cost the page. Schemas declare numbers as text, since sources
-    quote them at will.
+    With `keep_json` there is also `item_json`, the element's text on the pages that meet that condition.
     """
-    elements = F.transform(
-        json_at("body", path, "ARRAY<STRING>"),
-        lambda text, index: F.struct(
-            (index + 1).alias("item_no"), F.from_json(text, schema).alias("item"), text.alias("item_json")
-        ),
-    )
-    return answers(responses, endpoint).select("*", F.inline(elements)).drop("body")
+    items = json_list("body", path, schema)
+    if keep_json is None:
+        rows = pages.select("*", F.posexplode(items).alias("index", "item"))
+    else:
+        texts = F.when(keep_json, json_at("body", path, "ARRAY<STRING>")).otherwise(F.array())
+        both = F.arrays_zip(items.alias("item"), texts.alias("item_json"))
+        rows = pages.select("*", F.posexplode(both).alias("index", "pair")).selectExpr("* EXCEPT (pair)", "pair.*")
+    return rows.selectExpr("* EXCEPT (body, index)", "index + 1 AS item_no")

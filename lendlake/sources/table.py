@@ -39,6 +39,8 @@ class TableSpec:
     # What rows read in a required column that was added after they were written. Other new columns read null.
     defaults: Mapping[str, object] = field(default_factory=dict)
     compression: str = "snappy"
+    # False if every write goes to a single partition, which makes gathering rows by partition pointless.
+    rebalance: bool = True
 
 
 class Table:
@@ -87,13 +89,16 @@ class Table:
 
     def insert_absent(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet; the stored row always wins."""
-        self.append_with(rows, lambda stored, batch: not_matching(batch, stored, self.spec.keys))
+        if self.exists():
+            self.append_with(rows, lambda stored, batch: not_matching(batch, stored, self.spec.keys))
+        else:
+            self.append(rows)
 
     def append_with(self, rows: DataFrame, choose: Resolve) -> None:
         """Append `choose(stored, batch)`, where `stored` are the partitions in which the batch's keys can lie."""
         self.recover()
         if not self.exists():
-            self._write(choose(rows.limit(0), rows), "append")
+            self._write(choose(self._no_rows(rows.schema), rows), "append")
             return
         with cached(rows) as batch:
             stored = self.read(self._partitions_of(batch) if self.spec.key_fixes_partition else None)
@@ -107,7 +112,7 @@ class Table:
         """
         self.recover()
         if not self.exists():
-            self._write(resolve(rows.limit(0), rows) if resolve else rows, "append")
+            self._write(resolve(self._no_rows(rows.schema), rows) if resolve else rows, "append")
             return
         keys = self.spec.keys
         with cached(rows) as batch:
@@ -192,10 +197,14 @@ class Table:
         present = {self._partition_name(value) for value in partitions} & set(self.folder.names())
         return reader.option("basePath", self.folder.path).parquet(*[(self.folder / name).path for name in present])
 
+    def _no_rows(self, schema: StructType) -> DataFrame:
+        """An empty relation, which the optimizer removes from joins and unions."""
+        return self.spark.read.schema(schema).parquet().limit(0)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.spec.partition
         self._widen_schema(rows.schema)
-        if partition:
+        if partition and self.spec.rebalance:
             # Gathers a small partition into one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", partition)
         writer = rows.write.mode(mode).options(compression=self.spec.compression, partitionOverwriteMode="dynamic")

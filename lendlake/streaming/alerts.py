@@ -25,7 +25,7 @@ HORIZON = timedelta(days=14)
 READINGS = batch_log("loan_readings")
 ALERTS = TableSpec("health_alerts", [*LOAN, "fetched_at"], layer="streams")
 # Batches write to two slots in turn, so a batch that is repeated still finds what the one before it left.
-SETTLED = TableSpec("settled_loan_readings", partition="slot", layer="streams")
+SETTLED = TableSpec("settled_loan_readings", partition="slot", layer="streams", rebalance=False)
 
 _READING = [*LOAN, "day", "fetched_at", "snapshot_id", "health_factor", "borrow_assets_usd"]
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import utc_day
-from lendlake.functions.units import percents
 from lendlake.ingest.loaders import MARKETS
+from lendlake.marts import staging
 from lendlake.marts.lending import MARKET, MARKET_DAY
 from lendlake.session import cached
 from lendlake.sources.lake import Lake
@@ -28,20 +28,21 @@ def _load_pages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
 
 
 def _candidate_close() -> Column:
-    """A snapshot as a struct that sorts by recency, so that the close of any set of them is their maximum."""
-    measures = ["listed", "supply_assets_usd", "borrow_assets_usd", *percents("utilization", "borrow_apy")]
+    """A staged snapshot as a struct that sorts by recency, so that the close of any set of them is their maximum."""
+    measures = ["listed", "supply_assets_usd", "borrow_assets_usd", "utilization", "borrow_apy"]
     return F.struct(F.col("fetched_at").alias("as_of"), "snapshot_id", *measures)
 
 
 def _fold_closes(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    rows = batch.select(*MARKET_DAY, _candidate_close().alias("close"), F.lit(1).alias("snapshots"))
+    rows = staging.markets(batch).select(*MARKET_DAY, _candidate_close().alias("close"), F.lit(1).alias("snapshots"))
     combine = [F.max("close").alias("close"), F.sum("snapshots").alias("snapshots")]
     accumulate(lake.table(CLOSES), rows, batch_id, combine)
 
 
 def _windowed_closes(lake: Lake, snapshots: DataFrame) -> DataFrame:
     return (
-        snapshots.withColumn("close", _candidate_close())
+        staging.markets(snapshots)
+        .withColumn("close", _candidate_close())
         .withWatermark("fetched_at", f"{lake.settings.lookback_days} days")
         .groupBy(F.window("fetched_at", "1 day"), *MARKET)
         .agg(F.max("close").alias("close"), F.count("*").alias("snapshots"))

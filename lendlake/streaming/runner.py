@@ -72,7 +72,7 @@ class Stream:
 
 def batch_log(name: str) -> TableSpec:
     """A table of everything that a stream has seen, with one partition per batch."""
-    return TableSpec(name, partition="batch_id", layer="streams")
+    return TableSpec(name, partition="batch_id", layer="streams", rebalance=False)
 
 
 def log_batch(log: Table, rows: DataFrame, batch_id: int) -> DataFrame:
