@@ -200,7 +200,6 @@ LOADERS: tuple[Loader, ...] = (
     EMODES,
     MARKETS,
     VAULTS,
-    POSITION_SAMPLE,
     CHAIN_TVL,
     TOKEN_SUPPLY,
     INVESTOR_TRANSACTIONS,
@@ -211,4 +210,5 @@ LOADERS: tuple[Loader, ...] = (
     FUND_TOKENS,
     FUND_POOLS,
     CURATORS,
+    POSITION_SAMPLE,
 )

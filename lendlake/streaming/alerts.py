@@ -65,3 +65,7 @@ def _history_from(lake: Lake, first_day: date, slot: int) -> tuple[DataFrame, da
 
 
 HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts)
+
+
+def read_alerts(lake: Lake) -> DataFrame:
+    return lake.table(ALERTS).read().drop("day")

@@ -60,7 +60,7 @@ def stream_tvl_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_health_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for every time a loan fell into the lowest health band."""
-    return _replay(spark, data_dir, alerts.HEALTH_ALERTS).table(alerts.ALERTS).read().drop("day")
+    return alerts.read_alerts(_replay(spark, data_dir, alerts.HEALTH_ALERTS))
 
 
 def _replay(spark: SparkSession, data_dir: str, stream: Stream, settings: Settings = DEFAULTS) -> Lake:

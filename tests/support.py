@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lendlake.functions.times import utc_day
+from lendlake.sources.folder import Folder
 from lendlake.sources.literals import literal_rows
 from lendlake.sources.schemas import RAW_TABLES
 
@@ -50,6 +55,52 @@ def response(endpoint: str, body: object, **columns) -> dict:
     return {"endpoint": endpoint, "http_status": 200, "body": text} | columns
 
 
+def page(name: str, items: Sequence) -> dict:
+    """The body of one page of a list."""
+    return {"data": {name: {"items": items}}}
+
+
+def hex_words(*numbers: int) -> str:
+    """The result of a smart-contract call that returns these numbers."""
+    return "0x" + "".join(f"{number:064x}" for number in numbers)
+
+
+def hex_text(text: str | bytes) -> str:
+    """The result of a smart-contract call that returns this text."""
+    content = text.encode() if isinstance(text, str) else text
+    return hex_words(32, len(content)) + content.hex() + "00" * (-len(content) % 32)
+
+
+class Stopped(Exception):
+    """Stands for the process being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Within the block, raise `Stopped` just before or just after a function runs."""
+    original = getattr(owner, name)
+
+    def stop(*arguments):
+        if after:
+            original(*arguments)
+        raise Stopped
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, stop)
+        yield
+
+
+def started_together(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """For a module's fixture: run `run(name)` side by side for each selected test that has a `name` parameter."""
+    tests = [test for test in request.session.items if test.module is request.module and "name" in test.fixturenames]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in [test.callspec.params["name"] for test in tests]}
+
+
+def data_files(folder: Folder) -> set[Path]:
+    return set(Path(folder.path).rglob("*.parquet"))
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     return _sorted_rows((frame.selectExpr(*columns) if columns else frame).toArrow())
