@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.fields import bigints, doubles
-from lendlake.operators.joins import prefer_source, union_all
+from lendlake.operators.joins import lookup, prefer_source, union_all
 from lendlake.operators.latest import first_per_key, latest_per_key
 from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS, Settings
@@ -136,7 +136,7 @@ def select_cluster_vaults(
             active.join(lenders, _VAULT, "left_semi"),
         ]
     ).select(*_PRODUCT)
-    members = active.join(clusters.distinct(), _PRODUCT, "left_semi").withColumn(
+    members = lookup(active, clusters.distinct(), _PRODUCT, "left_semi").withColumn(
         "vault_role", F.expr("IF(seeded, 'collateral', 'borrowable')")
     )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import SECONDS_PER_DAY
 from lendlake.functions.units import guess_percent
 from lendlake.ingest.tvl import TVL_KEYS
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import lookup, union_all
 from lendlake.operators.latest import first_per_key, latest_per_key
 from lendlake.session import cached, run_together
 from lendlake.sources.lake import Lake
@@ -79,7 +79,7 @@ def import_liquidations(lake: Lake, source: DataFrame, run_id: int, start: datet
     read = source.where(F.col("ts") >= start)
     target = lake.raw("liquidation_events")
     live = target.where(F.col("source_id") != LEGACY_SOURCE)
-    undecoded = read.join(live.select("tx_digest").distinct(), "tx_digest", "left_anti")
+    undecoded = lookup(read, live.select("tx_digest").distinct(), ["tx_digest"], "left_anti")
     new = first_per_key(undecoded, ["event_id"], ["fetched_at"]).join(
         target.select("event_id").distinct(), "event_id", "left_anti"
     )

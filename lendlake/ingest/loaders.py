@@ -195,6 +195,7 @@ CLUSTER_COLLATERALS = ResponseLoader(
 
 # The slowest come first, as loaders run side by side.
 LOADERS: tuple[Loader, ...] = (
+    POSITION_SAMPLE,
     CLUSTER_COLLATERALS,
     CLUSTER_VAULTS,
     EMODES,
@@ -210,5 +211,4 @@ LOADERS: tuple[Loader, ...] = (
     FUND_TOKENS,
     FUND_POOLS,
     CURATORS,
-    POSITION_SAMPLE,
 )

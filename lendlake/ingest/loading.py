@@ -9,9 +9,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.times import utc_day
 from lendlake.ingest.positions import sample_positions
 from lendlake.operators.joins import not_matching, union_all
-from lendlake.session import cached, checkpointed, run_together
+from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake
 from lendlake.sources.responses import rejected_responses
 from lendlake.sources.table import TableSpec
@@ -126,25 +127,32 @@ class ResponseLoader(Loader):
 
 @dataclass(frozen=True, kw_only=True)
 class PositionSampler(Loader):
-    """Samples each poll of the position feed once."""
+    """Samples the polls of the position feed."""
+
+    @property
+    def log(self) -> TableSpec:
+        """One row per sampled poll, with the number of positions that it had then."""
+        return TableSpec(self.name, ["fetched_at"], partition=None, layer="ops/load_log")
 
     def run(self, lake: Lake) -> None:
-        table, settings = lake.table(self.table), lake.settings
-        # The newest stored days may be incomplete, and rows arrive late, so the lookback starts from there.
-        sampled_days = table.days() if table.is_complete() else []
-        since = sampled_days[-1] - timedelta(days=settings.lookback_days) if sampled_days else None
-        positions = lake.raw("position_snapshots", since)
-        markets = lake.raw("market_snapshots", since and since - timedelta(days=1))
-        limits = settings.sampled_markets, settings.sampled_suppliers, settings.sampled_borrowers
-        sample = sample_positions(positions, markets, *limits)
-        if not table.exists():
-            table.append(sample)
+        """Sample the new polls. One that has gained late rows is sampled again as a whole, since its ranks shift."""
+        log, settings = lake.table(self.log), lake.settings
+        log.recover()
+        polls = lake.raw("position_snapshots").groupBy("fetched_at").agg(F.count("*").alias("positions"))
+        pending = checkpointed(not_matching(polls, log.read(), polls.columns) if log.exists() else polls)
+        first_day = pending.agg(F.min(utc_day("fetched_at"))).first()[0]
+        if first_day is None and log.exists():
             return
-        # A poll that has gained rows is replaced as a whole, since its ranks shift.
-        with cached(sample):
-            stored = table.read().where(F.col("day") >= since) if since else table.read()
-            changed_polls = not_matching(sample, stored, sample.columns).select("fetched_at").distinct()
-            table.merge(sample.join(changed_polls, "fetched_at", "left_semi"))
+        sample = sample_positions(
+            lake.raw("position_snapshots", first_day),
+            lake.raw("market_snapshots", first_day and first_day - timedelta(days=1)),
+            settings.sampled_markets,
+            settings.sampled_suppliers,
+            settings.sampled_borrowers,
+            polls=pending,
+        )
+        lake.table(self.table).merge(sample)
+        log.merge(pending)
 
 
 def _sound(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions.times import utc_day
+from lendlake.marts import staging
+from lendlake.operators.joins import lookup
 from lendlake.operators.latest import latest_per_key, top_per_key
 from lendlake.settings import DEFAULTS
 
@@ -17,19 +20,16 @@ def sample_positions(
     markets: int = DEFAULTS.sampled_markets,
     suppliers: int = DEFAULTS.sampled_suppliers,
     borrowers: int = DEFAULTS.sampled_borrowers,
+    polls: DataFrame | None = None,
 ) -> DataFrame:
-    """Per poll, the top suppliers and borrowers by shares in each of the largest listed markets, with their rank."""
-    chosen = largest_markets(positions.select("fetched_at", "day").distinct(), market_snapshots, markets)
-    # Joined on one struct, the holders are shuffled afresh by address afterwards, and a large market is spread out.
-    in_chosen = positions.withColumn("market", F.struct(*_POLLED_MARKET)).join(
-        chosen.select(F.struct(*_POLLED_MARKET).alias("market")), "market", "left_semi"
-    )
-    holders = in_chosen.where("side IN ('supply', 'borrow')").withColumns(
-        {
-            "user_address": F.lower("user_address"),
-            "shares": F.expr("IF(side = 'supply', supply_shares, borrow_shares)"),
-        }
-    )
+    """Per poll, the top suppliers and borrowers by shares in each of the largest listed markets, with their rank.
+
+    `polls` has the `fetched_at` of each poll to sample, by default all.
+    """
+    polls = positions.select("fetched_at").distinct() if polls is None else polls
+    chosen = largest_markets(polls, market_snapshots, markets)
+    in_chosen = lookup(positions, chosen, _POLLED_MARKET, "left_semi")
+    holders = staging.positions(in_chosen).where("side IN ('supply', 'borrow')")
     side = [*_POLLED_MARKET, "side"]
     holders = latest_per_key(holders, [*side, "user_address"], ["snapshot_id"]).where("shares > 0")
     ranked = top_per_key(holders, side, [F.desc("shares"), "user_address"], max(suppliers, borrowers), "holder_rank")
@@ -55,7 +55,8 @@ def sample_positions(
 def largest_markets(polls: DataFrame, market_snapshots: DataFrame, limit: int) -> DataFrame:
     """For each poll, the listed markets with most supply, going by their last snapshot in the 24 hours before it."""
     # Such a snapshot lies on the poll's day or the day before, which turns the time range into an equi-join.
-    poll_days = polls.selectExpr("fetched_at", "explode(array(day, date_sub(day, 1))) AS day")
+    day = utc_day("fetched_at")
+    poll_days = polls.select("fetched_at", F.explode(F.array(day, F.date_sub(day, 1))).alias("day"))
     recent = (
         market_snapshots.withColumnRenamed("fetched_at", "seen_at")
         .join(poll_days, "day")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendlake.marts import staging
+from lendlake.operators.joins import lookup
 from lendlake.operators.latest import first_per_key, last_poll
 from lendlake.sources.seeds import first_entries
 
@@ -50,7 +51,7 @@ def cluster_pair_daily(vaults: DataFrame, polled_vaults: DataFrame) -> DataFrame
         "supply_usd AS collateral_vault_supply_usd",
     )
     return (
-        accepted.join(collateral, ["day", "chain_id", "collateral_vault"], "left")
+        lookup(accepted, collateral, ["day", "chain_id", "collateral_vault"])
         .where("asset_class IS NOT NULL OR collateral_class IS NOT NULL")
         .selectExpr(
             "row_id",

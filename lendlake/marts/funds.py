@@ -11,6 +11,7 @@ from lendlake.functions.units import from_fixed_point, whole_tokens
 from lendlake.ingest.funds import DEPOSIT_TYPES
 from lendlake.marts import staging
 from lendlake.marts.tvl import protocol_tvl_daily
+from lendlake.operators.joins import lookup
 from lendlake.operators.latest import latest_per_key
 from lendlake.settings import DEFAULTS
 
@@ -47,24 +48,20 @@ def value_transactions(transactions: DataFrame, readings: DataFrame) -> DataFram
     token_amount = whole_tokens("token_amount", F.coalesce("decimals", F.lit(TOKEN_DECIMALS)))
     currency_amount = whole_tokens("currency_amount", F.coalesce("pool_decimals", F.lit(CURRENCY_DECIMALS)))
     price = from_fixed_point("token_price")
-    return (
-        transactions.join(tokens, "token_id", "left")
-        .join(pools, "pool_id", "left")
-        .select(
-            "event_key",
-            "tx_type",
-            "account",
-            "pool_id",
-            "token_id",
-            "symbol",
-            "created_at",
-            "day",
-            F.when(F.col("tx_type").isin(*DEPOSIT_TYPES), "deposit").otherwise("redemption").alias("direction"),
-            token_amount.alias("token_amount"),
-            currency_amount.alias("currency_amount"),
-            price.alias("price_usd"),
-            (token_amount * price).alias("value_usd"),
-        )
+    return lookup(lookup(transactions, tokens, ["token_id"]), pools, ["pool_id"]).select(
+        "event_key",
+        "tx_type",
+        "account",
+        "pool_id",
+        "token_id",
+        "symbol",
+        "created_at",
+        "day",
+        F.when(F.col("tx_type").isin(*DEPOSIT_TYPES), "deposit").otherwise("redemption").alias("direction"),
+        token_amount.alias("token_amount"),
+        currency_amount.alias("currency_amount"),
+        price.alias("price_usd"),
+        (token_amount * price).alias("value_usd"),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import prefer_source, restate, union_all
-from lendlake.operators.latest import daily_close, first_per_key, last_poll, latest_per_key
+from lendlake.operators.latest import daily_close, days_of, first_per_key, last_poll, latest_per_key
 from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS
 from lendlake.sources.seeds import first_entries
@@ -209,7 +209,7 @@ def rwa_market_daily(
 
     The legacy series also fills any later day on which we have no market data at all.
     """
-    covered_days = markets.where(F.col("day") >= cutover).select("day").distinct()
+    covered_days = days_of(markets.where(F.col("day") >= cutover))
     legacy = legacy_rwa_markets(history).join(covered_days, "day", "left_anti")
     return union_all([platform_rwa_markets(markets, registry, cutover), legacy])
 
@@ -221,7 +221,7 @@ def repair_market_cutover(stored: DataFrame, cutover: date = DEFAULTS.market_cut
     """
     own_days = stored.where((F.col("day") >= cutover) & (F.col("origin") == PLATFORM_ORIGIN))
     superseded = (F.col("day") == F.col("own_day")) & (F.coalesce("origin", F.lit(LEGACY_ORIGIN)) == LEGACY_ORIGIN)
-    kept = stored.join(own_days.selectExpr("day AS own_day").distinct(), superseded, "left_anti")
+    kept = stored.join(days_of(own_days).toDF("own_day"), superseded, "left_anti")
     return kept.fillna({"chain_id": LEGACY_CHAIN_ID})
 
 

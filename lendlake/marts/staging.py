@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import ratio
 from lendlake.functions.times import utc_day
 from lendlake.functions.units import from_fixed_point, guess_percent, percent, whole_tokens
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import lookup, union_all
 from lendlake.operators.latest import latest_per_key
 from lendlake.operators.versions import VERSION_ORDER
 
@@ -94,8 +94,8 @@ def fund_tokens(readings: DataFrame, descriptors: DataFrame | None = None) -> Da
     newest = newest_snapshots(readings if descriptors is None else descriptors, "token_id", *names)
     supply, price = whole_tokens("total_issuance", "decimals"), from_fixed_point("token_price")
     return (
-        readings.where("kind IN ('snapshot', 'api_history')")
-        .join(newest.select("token_id", F.struct(*names).alias("newest")), "token_id")
+        lookup(readings, newest.select("token_id", F.struct(*names).alias("newest")), ["token_id"], "inner")
+        .where("kind IN ('snapshot', 'api_history')")
         .withColumns({name: F.expr(f"IF(kind = 'snapshot', {name}, newest.{name})") for name in names})
         .withColumns({"day": utc_day("ts"), "supply": supply, "price_usd": price, "tvl_usd": supply * price})
         .drop("newest")

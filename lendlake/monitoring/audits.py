@@ -11,6 +11,7 @@ from lendlake.functions.ratios import relative_change
 from lendlake.ingest.tvl import TVL_AMOUNTS, TVL_KEYS
 from lendlake.marts.lending import MARKET
 from lendlake.operators.joins import union_all
+from lendlake.operators.latest import days_of
 from lendlake.operators.versions import VERSION_ORDER, with_changed_flag
 
 # For each snapshot table, the entity that has one close per day.
@@ -46,7 +47,7 @@ def market_day_gaps(snapshots: DataFrame) -> DataFrame:
     present = snapshots.select(*MARKET, "day").distinct()
     day_before = F.lag("day").over(Window.partitionBy(*MARKET).orderBy("day"))
     gaps = present.select(*MARKET, F.date_add(day_before, 1).alias("gap_start"), F.date_sub("day", 1).alias("gap_end"))
-    polled_days = snapshots.selectExpr("day", "true AS polled").distinct()
+    polled_days = days_of(snapshots).withColumn("polled", F.lit(True))
     return (
         gaps.where("gap_start <= gap_end")
         .withColumn("day", F.explode(F.expr("sequence(gap_start, gap_end)")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators import task_rows
-from lendlake.operators.joins import union_all
+from lendlake.operators.joins import lookup, union_all
 from lendlake.session import checkpointed
 
 
@@ -40,8 +40,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     components = members.groupBy(*scope, "root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    # A stored right side lets Spark split the join partition of a giant component.
-    return members.join(checkpointed(components), [*scope, "root"]).drop("root")
+    return lookup(members, components, [*scope, "root"]).drop("root")
 
 
 def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -60,12 +59,8 @@ def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
         frontier = remaining.where("source IS NOT NULL").drop("target")
         settled.append(frontier.withColumn("hops", F.lit(depth)))
         # Settled nodes need no way out any more, and a graph without a frontier is done.
-        edges = (
-            remaining.where("target IS NOT NULL")
-            .drop("source")
-            .join(frontier.select(*scope).distinct(), list(scope), "left_semi")
-            .join(frontier, node, "left_anti")
-        )
+        edges = remaining.where("target IS NOT NULL").drop("source").join(frontier, node, "left_anti")
+        edges = lookup(edges, frontier.select(*scope).distinct(), scope, "left_semi")
         reached = edges.join(frontier.withColumnRenamed("node", "target"), [*scope, "target"])
         frontier = reached.groupBy(*node).agg(F.min("source").alias("source"))
 

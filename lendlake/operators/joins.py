@@ -17,6 +17,17 @@ from lendlake.operators.latest import first_per_key
 from lendlake.session import checkpointed
 
 
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts, of which one key may hold most, to a dimension with one row per key. Null keys match nothing.
+
+    Spark splits a skewed join partition only if both sides come straight from a shuffle, and a dimension that was just
+    reduced to its key needs none. Joining on the key as one struct makes it shuffle that small side again.
+    """
+    key = F.struct(*keys).alias("_key")
+    keyed = dimension.dropna(subset=list(keys)).select(key, *[name for name in dimension.columns if name not in keys])
+    return facts.select("*", key).join(keyed, "_key", how).drop("_key")
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`; null equals null."""
     return _filter_by_key(rows, other, keys, "left_semi")
@@ -54,7 +65,7 @@ def with_share_of_total(rows: DataFrame, scope: Sequence[str], amount: str, name
     """
     rows = checkpointed(rows)
     totals = rows.groupBy(*scope).agg(F.sum(amount).alias("_total"))
-    return rows.join(totals, list(scope), "left").withColumn(name, F.try_divide(amount, "_total")).drop("_total")
+    return lookup(rows, totals, scope).withColumn(name, F.try_divide(amount, "_total")).drop("_total")
 
 
 def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -45,4 +45,16 @@ def last_poll(rows: DataFrame, scope: Sequence[str] = ("day",)) -> DataFrame:
     Unlike in a daily close, an entity that the last poll missed has no row.
     """
     polls = rows.groupBy(*scope).agg(F.max("fetched_at").alias("fetched_at"))
+    if list(scope) == ["day"]:
+        polls = _calendar_sized(polls)
     return rows.join(polls, [*scope, "fetched_at"], "left_semi").withColumn("as_of", F.col("fetched_at"))
+
+
+def days_of(rows: DataFrame) -> DataFrame:
+    """The distinct days of some rows, ready to be joined without a shuffle of the other side."""
+    return _calendar_sized(rows.select("day").distinct())
+
+
+def _calendar_sized(one_row_per_day: DataFrame) -> DataFrame:
+    """Broadcast a few fixed-width columns per day. The calendar bounds their size, however large the tables grow."""
+    return F.broadcast(one_row_per_day)

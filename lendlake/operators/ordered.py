@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import ColumnOrName
 from lendlake.operators import task_rows
-from lendlake.session import checkpointed
+from lendlake.session import checkpointed, source_bytes
 
 # A group of the size that one task should take shows up this many times in the sample, give or take a tenth.
 _SAMPLED_PER_TASK = 100
+# Even compressed, a raw row takes about this much, so smaller inputs need no sample.
+_SMALLEST_ROW_BYTES = 16
 _SLICE = ["_group", "_slice"]
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
     """Whether some key holds more rows than one task should take. It is an estimate, and only ever picks a plan."""
     limit = task_rows(rows.sparkSession)
+    if source_bytes(rows) < limit * _SMALLEST_ROW_BYTES:
+        return False
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
     sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
     return not sampled.groupBy("key").count().where(F.col("count") > limit * fraction).isEmpty()

@@ -17,11 +17,13 @@ from pyspark.sql.types import StructType
 
 from lendlake.operators.digest import content_digest
 from lendlake.operators.joins import matching, not_matching, union_all
-from lendlake.session import cached
+from lendlake.session import cached, source_bytes
 from lendlake.sources.folder import Folder
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+SMALL_BATCH_BYTES = 16 * 2**20
+SMALL_BATCH_TASKS = 8
 
 type Resolve = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -205,8 +207,7 @@ class Table:
         partition = self.spec.partition
         self._widen_schema(rows.schema)
         if partition and self.spec.rebalance:
-            # Gathers a small partition into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", partition)
+            rows = _gathered(rows, partition)
         writer = rows.write.mode(mode).options(compression=self.spec.compression, partitionOverwriteMode="dynamic")
         (writer.partitionBy(partition) if partition else writer).parquet(self.folder.path)
         self._state.mark("complete")
@@ -285,5 +286,13 @@ class Table:
         return self.spark.read.parquet((self._state / "retired").path)
 
 
+def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+    """Bring a small partition together into one file, and split a large one over many tasks."""
+    if source_bytes(rows) > SMALL_BATCH_BYTES:
+        return rows.hint("rebalance", partition)
+    # Creating the files is most of the work here, and rebalancing would leave all of it to one task.
+    return rows.repartition(SMALL_BATCH_TASKS, partition)
+
+
 def _partition_text(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import sum_or_zero
 from lendlake.functions.times import utc_day
 from lendlake.marts.pools import first_deliveries
+from lendlake.operators.joins import lookup
 from lendlake.session import cached, run_together
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import LIQUIDATION_EVENTS
@@ -25,11 +26,10 @@ def _update_totals(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     log = lake.table(DELIVERIES)
     arrived = log_batch(log, batch, batch_id)
     deliveries = log.read()
-    touched = deliveries.join(arrived.select("event_id").distinct(), "event_id", "left_semi").select("day").distinct()
-    days = [row.day for row in touched.collect()]
+    days = [row.day for row in _of_same_events(deliveries, arrived).select("day").distinct().collect()]
 
     on_those_days = F.col("day").isin(days)
-    candidates = deliveries.join(deliveries.where(on_those_days).select("event_id").distinct(), "event_id", "left_semi")
+    candidates = _of_same_events(deliveries, deliveries.where(on_those_days))
     is_late = F.datediff(utc_day("fetched_at"), "day") > lake.settings.lookback_days
     with cached(first_deliveries(candidates).where(on_those_days).drop("batch_id")) as events:
         totals = events.groupBy(*TOTALS.keys).agg(
@@ -47,6 +47,10 @@ def _update_totals(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         )
 
 
+def _of_same_events(deliveries: DataFrame, some: DataFrame) -> DataFrame:
+    return lookup(deliveries, some.select("event_id").distinct(), ["event_id"], "left_semi")
+
+
 LIQUIDATION_TOTALS = Stream("liquidation_totals", LIQUIDATION_EVENTS, _update_totals)
 
 

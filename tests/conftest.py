@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from lendlake import Lake
 from lendlake.operators import TASK_ROWS_SETTING
 from lendlake.session import get_spark
+from tests.support import configured
 
 
 @pytest.fixture(scope="session")
@@ -43,9 +44,5 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture
 def tiny_tasks(spark) -> Iterator[None]:
     """Make a few rows count as a hot group, and keep small shuffles spread over all their partitions."""
-    conf = {TASK_ROWS_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in conf.items():
-        spark.conf.set(key, value)
-    yield
-    for key in conf:
-        spark.conf.unset(key)
+    with configured(spark, {TASK_ROWS_SETTING: "12", "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

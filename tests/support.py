@@ -71,6 +71,18 @@ def hex_text(text: str | bytes) -> str:
     return hex_words(32, len(content)) + content.hex() + "00" * (-len(content) % 32)
 
 
+@contextmanager
+def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
+    """Within the block, use these values for settings that the session otherwise leaves at their default."""
+    for key, value in conf.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in conf:
+            spark.conf.unset(key)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from lendlake.operators.asof import asof_join
 from lendlake.operators.digest import content_digest, sorted_md5_digest
 from lendlake.operators.graph import connected_components, hops_to_nearest
-from lendlake.operators.joins import matching, not_matching, prefer_source, restate, with_share_of_total
+from lendlake.operators.joins import lookup, matching, not_matching, prefer_source, restate, with_share_of_total
 from lendlake.operators.latest import daily_close, last_poll
 from lendlake.operators.ordered import has_hot_group, with_neighbours, with_rank, with_rising_id
 from lendlake.operators.versions import changed_versions, versions_to_append
 from lendlake.sources.literals import literal_rows
-from tests.support import at, raw_rows, rows_of, values_of
+from tests.support import at, configured, raw_rows, rows_of, values_of
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
@@ -132,9 +132,25 @@ def test_joins_handle_nulls(spark):
     assert values_of(matching(stored, incoming, ["key"]), "key") == [None, "a"]
     assert values_of(not_matching(stored, incoming, ["key"]), "key") == ["b"]
     assert rows_of(prefer_source([incoming, stored], ["key"])) == [(None, 1), ("a", None), ("b", 7)]
+    assert rows_of(lookup(stored, incoming, ["key"], "left_anti")) == [(None, 7), ("b", 7)]
     assert rows_of(restate(stored, incoming, ["key"])) == [(None, 7), ("a", None), ("b", 7)]
 
 
+def test_a_lookup_lets_spark_split_a_hot_key(spark):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    facts = spark.range(0, 30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(hex(id)) AS fact")
+    dimension = facts.groupBy("key").count()
+    with configured(spark, conf):
+        joined = rows_of(lookup(facts, dimension, ["key"]), "spark_partition_id()", "count", "fact")
+    per_task = Counter(task for task, count, _ in joined if count == 10_000)
+    assert per_task.total() == 10_000 and max(per_task.values()) < 5_000
+
+
 def test_share_of_a_zero_total_is_null(spark):
     rows = literal_rows(spark, [(1, 1.0), (1, 3.0), (1, None), (2, 0.0)], "day INT, usd DOUBLE")
     shares = with_share_of_total(rows, ["day"], "usd", "share")
@@ -171,11 +187,8 @@ def test_sorted_digest_can_be_reproduced_without_spark(spark, either_plan):
         buckets = groupby(sorted(map(md5, of_day)), key=lambda digest: digest[:2])
         expected.append((day, len(of_day), md5(md5(bucket) for _, bucket in buckets)))
     rows = literal_rows(spark, [(day, text) for day in texts for text in texts[day]], "day INT, text STRING")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
-    try:
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         assert rows_of(sorted_md5_digest(rows, "day", F.col("text"))) == expected
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
 @pytest.fixture(scope="module")
