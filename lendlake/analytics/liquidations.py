@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import ratio, sum_or_zero
 from lendlake.operators.asof import asof_join
 from lendlake.operators.joins import with_share_of_total
-from lendlake.operators.latest import latest_per_key
 
 
 def liquidator_league(events: DataFrame) -> DataFrame:
@@ -31,7 +30,6 @@ def liquidator_league(events: DataFrame) -> DataFrame:
 
 def liquidation_pool_context(events: DataFrame, pool_snapshots: DataFrame) -> DataFrame:
     """Every liquidation with its collateral pool as last polled before it, and the share of that pool it seized."""
-    pool = ["protocol", "collateral_asset"]
     polls = pool_snapshots.selectExpr(
         "lower(protocol) AS protocol",
         "symbol AS collateral_asset",
@@ -40,11 +38,6 @@ def liquidation_pool_context(events: DataFrame, pool_snapshots: DataFrame) -> Da
         "total_supply_usd AS pool_supply_usd",
         "price_usd AS pool_price_usd",
     )
-    in_context = asof_join(
-        events.select("event_id", "protocol", "ts", "collateral_asset", "collateral_usd"),
-        latest_per_key(polls, [*pool, "snapshot_at"], ["snapshot_id"]),
-        pool,
-        event_time="ts",
-        state_time="snapshot_at",
-    )
+    seizures = events.select("event_id", "protocol", "ts", "collateral_asset", "collateral_usd")
+    in_context = asof_join(seizures, polls, ["protocol", "collateral_asset"], "ts", ["snapshot_at", "snapshot_id"])
     return in_context.withColumn("share_of_pool", ratio("collateral_usd", "pool_supply_usd")).drop("collateral_usd")

@@ -18,7 +18,7 @@ from lendlake.archive.tiers import archive_table, hot_table
 from lendlake.operators.digest import content_digest
 from lendlake.operators.joins import union_all
 from lendlake.sources.lake import Lake
-from lendlake.sources.literals import literal_rows
+from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.schemas import RAW_TABLES
 from lendlake.sources.table import TableSpec
 
@@ -77,7 +77,7 @@ class Export:
 
 def read_receipts(lake: Lake) -> DataFrame:
     table = lake.table(RECEIPTS)
-    return table.read() if table.exists() else literal_rows(lake.spark, [], _RECEIPT_SCHEMA)
+    return table.read() if table.exists() else no_rows(lake.spark, _RECEIPT_SCHEMA)
 
 
 def load_receipts(lake: Lake) -> list[Receipt]:

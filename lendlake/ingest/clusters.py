@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.fields import bigints, doubles
-from lendlake.operators.joins import lookup, prefer_source, union_all
+from lendlake.operators.joins import broadcast_if_few, lookup, prefer_source, union_all
 from lendlake.operators.latest import first_per_key, latest_per_key
 from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS, Settings
@@ -58,7 +58,7 @@ def label_vaults(responses: DataFrame) -> DataFrame:
     Only a vault whose label and product both exist and are not deprecated has a `cluster_name`.
     """
     listed = checkpointed(_listed_entries(responses))
-    served = listed.where(f"list = 'chains' AND {_IS_SERVED}").select(*_CHAIN)
+    served = broadcast_if_few(listed.where(f"list = 'chains' AND {_IS_SERVED}").select(*_CHAIN))
     labels = listed.where("list = 'vault_labels'").selectExpr(
         *_CHAIN,
         "id AS vault",

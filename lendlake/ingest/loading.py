@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.times import utc_day
 from lendlake.ingest.positions import sample_positions
-from lendlake.operators.joins import not_matching, union_all
+from lendlake.operators.joins import broadcast_if_few, not_matching, union_all
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake
 from lendlake.sources.responses import rejected_responses
@@ -96,12 +96,13 @@ class ResponseLoader(Loader):
             log.recover()
             runs = responses.groupBy("run_id").agg(F.count("*").alias("responses"), F.min("day").alias("first_day"))
             pending = checkpointed(not_matching(runs, log.read(), ["run_id", "responses"]))
-            first_run, first_day = pending.agg(F.min("run_id"), F.min("first_day")).first()
-            if first_run is None:
+            count, first_run, first_day = pending.agg(F.count("*"), F.min("run_id"), F.min("first_day")).first()
+            if not count:
                 return
             # The bounds let the scans skip older partitions and files.
             recent_runs = F.col("run_id") >= first_run
-            responses = responses.where(recent_runs & (F.col("day") >= first_day)).join(pending, "run_id", "left_semi")
+            responses = responses.where(recent_runs & (F.col("day") >= first_day))
+            responses = responses.join(broadcast_if_few(pending, count), "run_id", "left_semi")
 
         rows = self.parse(responses, lake)
         if "fault" in rows.columns:

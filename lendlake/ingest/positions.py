@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.times import utc_day
 from lendlake.marts import staging
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import broadcast_if_few, lookup
 from lendlake.operators.latest import latest_per_key, top_per_key
 from lendlake.settings import DEFAULTS
 
@@ -27,8 +27,9 @@ def sample_positions(
     `polls` has the `fetched_at` of each poll to sample, by default all.
     """
     polls = positions.select("fetched_at").distinct() if polls is None else polls
-    chosen = largest_markets(polls, market_snapshots, markets)
-    in_chosen = lookup(positions, chosen, _POLLED_MARKET, "left_semi")
+    poll_count = polls.count()
+    chosen = largest_markets(broadcast_if_few(polls, 2 * poll_count), market_snapshots, markets)
+    in_chosen = lookup(positions, broadcast_if_few(chosen, poll_count * markets), _POLLED_MARKET, "left_semi")
     holders = staging.positions(in_chosen).where("side IN ('supply', 'borrow')")
     side = [*_POLLED_MARKET, "side"]
     holders = latest_per_key(holders, [*side, "user_address"], ["snapshot_id"]).where("shares > 0")

@@ -3,54 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import union_all
+from lendlake.operators.ordered import carry_forward, has_hot_group
 
 
 def asof_join(
-    events: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    state_time: str,
-    bucket: timedelta = timedelta(hours=6),
+    events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_order: Sequence[str]
 ) -> DataFrame:
     """Attach to every event the last state of its key at or before its time, however old.
 
-    Both times are timestamps, and `states` holds at most one row per key and time. Events without such a state, or
-    with a null key or time, stay and get nulls.
-
-    Events and states are interleaved and the state is carried forward, so no pairs are formed. A busy key is split
-    into time buckets that are sorted independently; only one row per bucket takes part in passing state between them.
+    `state_order` is the states' time, then whatever breaks ties. Events without such a state, or with a null key or
+    time, stay and get nulls. Events and states are interleaved and the state is carried forward, so no pairs are
+    formed.
     """
-    state_columns = [name for name in states.columns if name not in keys]
+    state_time, *tie_breakers = state_order
+    state = F.struct(*[name for name in states.columns if name not in keys]).alias("_state")
     timeline = union_all(
         [
-            states.dropna(subset=[*keys, state_time]).select(
-                *keys, F.col(state_time).alias("_time"), F.struct(*state_columns).alias("_state")
-            ),
+            states.dropna(subset=[*keys, state_time]).select(*keys, F.col(state_time).alias("_time"), state),
             events.select(*keys, F.col(event_time).alias("_time"), F.struct(*events.columns).alias("_event")),
         ]
-    ).withColumn("_bucket", F.floor(F.unix_seconds("_time") / bucket.total_seconds()))
-
-    state_time_only = F.when(F.col("_state").isNotNull(), F.col("_time"))
-    earlier_buckets = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = (
-        timeline.groupBy(*keys, "_bucket")
-        .agg(F.max_by("_state", state_time_only).alias("_closing"))
-        .select(*keys, "_bucket", F.last("_closing", ignorenulls=True).over(earlier_buckets).alias("_carried"))
-    )
-
-    is_event = F.col("_event").isNotNull()
-    so_far = Window.partitionBy(*keys, "_bucket").orderBy("_time", is_event).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where(is_event)
-        .join(carried_in, [*keys, "_bucket"], "left")
-        .select("_event", F.coalesce("_state", "_carried").alias("_state"))
-        .select("_event.*", "_state.*")
     )
+    # A null sorts first, which puts states before the events of the same instant.
+    order = ["_time", "_event", *[f"_state.{name}" for name in tie_breakers]]
+    filled = carry_forward(timeline, keys, order, "_state", hot=has_hot_group(timeline, keys))
+    return filled.where("_event IS NOT NULL").select("_event.*", "_state.*")

@@ -16,9 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators import task_rows
-from lendlake.operators.joins import lookup, union_all
+from lendlake.operators.joins import broadcast_if_few, lookup, union_all
 from lendlake.session import checkpointed
 
+# A search that is still going after this many steps is following long paths. What it has left is then split into its
+# connected parts, most of which fit a task.
+STEPS_BETWEEN_SPLITS = 10
+
 
 def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Every `node` with its `component`, named after its smallest node, and the `component_size`.
@@ -56,11 +60,14 @@ def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
         remaining = checkpointed(union_all([edges, frontier]))
         if _each_fits_a_task(remaining, scope):
             return union_all([_search_in_task(remaining, scope, depth), *settled])
+        if depth and depth % STEPS_BETWEEN_SPLITS == 0:
+            small_parts, remaining = _split_off_small_parts(remaining, scope)
+            settled.append(_search_in_task(small_parts, [*scope, "component"], depth).drop("component"))
         frontier = remaining.where("source IS NOT NULL").drop("target")
         settled.append(frontier.withColumn("hops", F.lit(depth)))
         # Settled nodes need no way out any more, and a graph without a frontier is done.
         edges = remaining.where("target IS NOT NULL").drop("source").join(frontier, node, "left_anti")
-        edges = lookup(edges, frontier.select(*scope).distinct(), scope, "left_semi")
+        edges = lookup(edges, broadcast_if_few(frontier.select(*scope).distinct()), scope, "left_semi")
         reached = edges.join(frontier.withColumnRenamed("node", "target"), [*scope, "target"])
         frontier = reached.groupBy(*node).agg(F.min("source").alias("source"))
 
@@ -69,6 +76,20 @@ def _each_fits_a_task(rows: DataFrame, scope: Sequence[str]) -> bool:
     return rows.groupBy(*scope).count().where(F.col("count") > task_rows(rows.sparkSession)).isEmpty()
 
 
+def _split_off_small_parts(remaining: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the connected parts that fit a task, with their `component`, and those of the larger parts.
+
+    Parts that the search has no frontier in can never be reached, and are in neither.
+    """
+    part = [*scope, "component"]
+    components = connected_components(remaining, scope).drop("component_size")
+    labelled = checkpointed(lookup(remaining, components, [*scope, "node"]))
+    sizes = labelled.groupBy(*part).agg(F.count("*").alias("rows"), F.count("source").alias("frontier"))
+    sized = checkpointed(lookup(labelled, sizes.where("frontier > 0"), part, "inner"))
+    fits = F.col("rows") <= task_rows(remaining.sparkSession)
+    return sized.where(fits), sized.where(~fits).select(*remaining.columns)
+
+
 def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into the neighbour with the lowest hash; return that mapping and the edges that remain.
 

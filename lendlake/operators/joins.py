@@ -1,7 +1,6 @@
 """Joins and unions with the null handling that keyed tables need.
 
-None of them forces a broadcast: Spark broadcasts a side whose size it has checked, and otherwise shuffles it and
-splits skewed partitions.
+A side is only ever broadcast after a check of its size. Otherwise it is shuffled, and Spark splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,6 +15,18 @@ from lendlake.functions import ColumnOrName
 from lendlake.operators.latest import first_per_key
 from lendlake.session import checkpointed
 
+# Rows of a few short keys each, so some tens of megabytes.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(keys: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Broadcast a narrow table if it has few rows, which are counted unless `row_count` bounds them.
+
+    This is for joins on a key with few values, such as a run or a chain. Spark would find out that the side is small
+    only after shuffling the large one into as few partitions as there are values.
+    """
+    return F.broadcast(keys) if (keys.count() if row_count is None else row_count) <= BROADCAST_ROWS else keys
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts, of which one key may hold most, to a dimension with one row per key. Null keys match nothing.
@@ -65,7 +76,8 @@ def with_share_of_total(rows: DataFrame, scope: Sequence[str], amount: str, name
     """
     rows = checkpointed(rows)
     totals = rows.groupBy(*scope).agg(F.sum(amount).alias("_total"))
-    return lookup(rows, totals, scope).withColumn(name, F.try_divide(amount, "_total")).drop("_total")
+    with_totals = lookup(rows, broadcast_if_few(totals), scope)
+    return with_totals.withColumn(name, F.try_divide(amount, "_total")).drop("_total")
 
 
 def _filter_by_key(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

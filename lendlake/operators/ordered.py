@@ -1,4 +1,4 @@
-"""Ranks and neighbours within groups of any size.
+"""Ranks, neighbours and carried values within groups of any size.
 
 A window sorts a whole group in one task. So these operators first look for a hot group, and if there is one, sort all
 rows across tasks into slices and pass only one row per group and slice between them. An order must leave no ties
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.functions import ColumnOrName
@@ -39,7 +39,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName
         return rows.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     sliced = _in_slices(rows, keys, order)
     slices = sliced.groupBy(*_SLICE).agg(F.count("*").alias("_rows"), F.max("_id").alias("_last_id"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_slice"))
+    rows_so_far = F.sum("_rows").over(_across_slices())
     offsets = slices.select(*_SLICE, (rows_so_far - F.col("_last_id")).alias("_offset"))
     return sliced.join(offsets, _SLICE).select(*rows.columns, F.expr("CAST(_id + _offset AS INT)").alias(name))
 
@@ -53,19 +53,34 @@ def with_neighbours(
         return rows.withColumns({"previous": F.lag(value).over(in_group), "next": F.lead(value).over(in_group)})
     # Wrapped in a struct, a null value differs from no neighbour in the slice.
     sliced = _in_slices(rows, keys, order).withColumn("_value", F.struct(value.alias("value")))
-    across_slices = Window.partitionBy("_group").orderBy("_slice")
     ends = sliced.groupBy(*_SLICE).agg(
-        F.lag(F.max_by("_value", "_id")).over(across_slices).alias("_before"),
-        F.lead(F.min_by("_value", "_id")).over(across_slices).alias("_after"),
+        F.lag(F.max_by("_value", "_id")).over(_across_slices()).alias("_before"),
+        F.lead(F.min_by("_value", "_id")).over(_across_slices()).alias("_after"),
     )
-    in_slice = Window.partitionBy(*_SLICE).orderBy("_id")
     return sliced.join(ends, _SLICE).select(
         *rows.columns,
-        F.coalesce(F.lag("_value").over(in_slice), "_before")["value"].alias("previous"),
-        F.coalesce(F.lead("_value").over(in_slice), "_after")["value"].alias("next"),
+        F.coalesce(F.lag("_value").over(_within_slice()), "_before")["value"].alias("previous"),
+        F.coalesce(F.lead("_value").over(_within_slice()), "_after")["value"].alias("next"),
     )
 
 
+def carry_forward(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], column: str, hot: bool
+) -> DataFrame:
+    """Fill each null in a column with the last value before it in the group."""
+
+    def last_known(value: ColumnOrName, window: WindowSpec, until: int = Window.currentRow) -> Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, until))
+
+    if not hot:
+        return rows.withColumn(column, last_known(column, Window.partitionBy(*keys).orderBy(*order)))
+    sliced = _in_slices(rows, keys, order)
+    closing = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_id")))
+    carried = sliced.groupBy(*_SLICE).agg(last_known(closing, _across_slices(), until=-1).alias("_carried"))
+    filled = F.coalesce(last_known(column, _within_slice()), "_carried")
+    return sliced.join(carried, _SLICE).withColumn(column, filled).select(*rows.columns)
+
+
 def with_rising_id(rows: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0) -> DataFrame:
     """Add a unique id above `after` that rises with the order, by one within a partition and by a gap between two.
 
@@ -79,3 +94,11 @@ def _in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrNam
     """The rows sorted across tasks and stored, since a second sort could draw the slices differently."""
     numbered = with_rising_id(rows, [*keys, *order], "_id")
     return checkpointed(numbered.withColumns({"_group": F.struct(*keys), "_slice": F.spark_partition_id()}))
+
+
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy(*_SLICE).orderBy("_id")
+
+
+def _across_slices() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_slice")

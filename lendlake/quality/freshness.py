@@ -13,7 +13,7 @@ from lendlake.functions.times import age_hours
 from lendlake.ingest.loaders import LOADERS
 from lendlake.operators.joins import union_all
 from lendlake.sources.lake import Lake
-from lendlake.sources.literals import literal_rows
+from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.schemas import RAW_TABLES
 
 
@@ -79,6 +79,6 @@ def grade_lake(lake: Lake) -> DataFrame:
     def read(name: str) -> DataFrame:
         if name in RAW_TABLES:
             return lake.raw(name)
-        return loaded[name].read() if loaded[name].exists() else literal_rows(lake.spark, [], "fetched_at TIMESTAMP")
+        return loaded[name].read() if loaded[name].exists() else no_rows(lake.spark, "fetched_at TIMESTAMP")
 
     return grade_freshness(read, FEED_RULES + LOADER_RULES, lake.settings.now)

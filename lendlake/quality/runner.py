@@ -17,7 +17,7 @@ from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_ke
 from lendlake.quality.suites import checks_of
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake
-from lendlake.sources.literals import literal_rows
+from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.table import TableSpec
 
 logger = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def run_checks(lake: Lake, suite: str, checks: Sequence[Check], keep_going: bool
         return counted, [checkpointed(violations(rows, failed))] if failed else []
 
     id_schema = ", ".join(f"{name} STRING" for name in CHECK_ID)
-    failures, offenders = {}, [literal_rows(lake.spark, [], f"{id_schema}, offender STRING")]
+    failures, offenders = {}, [no_rows(lake.spark, f"{id_schema}, offender STRING")]
     models = dict.fromkeys(check.model for check in checks)
     for counted, found in run_together(lake.spark, [partial(of_model, model) for model in models]):
         failures |= counted

@@ -12,6 +12,7 @@ from lendlake.functions.times import midnight, utc_day
 from lendlake.operators.joins import union_all
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.folder import Folder
+from lendlake.sources.literals import no_rows
 from lendlake.sources.schemas import RAW_TABLES
 from lendlake.sources.table import Table, TableSpec
 
@@ -20,7 +21,7 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str, since: date
     """`<data_dir>/<name>.parquet` with its declared schema and each row's `day`. Without a folder it has no rows."""
     table = RAW_TABLES[name]
     reader = spark.read.schema(table.schema)
-    rows = reader.parquet(f"{data_dir}/{name}.parquet") if data_dir else reader.parquet().limit(0)
+    rows = reader.parquet(f"{data_dir}/{name}.parquet") if data_dir else no_rows(spark, table.schema)
     if table.spec.defaults:
         rows = rows.fillna(dict(table.spec.defaults))
     if table.time is None:

@@ -19,10 +19,12 @@ from lendlake.operators.digest import content_digest
 from lendlake.operators.joins import matching, not_matching, union_all
 from lendlake.session import cached, source_bytes
 from lendlake.sources.folder import Folder
+from lendlake.sources.literals import no_rows
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-SMALL_BATCH_BYTES = 16 * 2**20
+# A batch computed from no more than this many bytes is written by a fixed number of tasks.
+SMALL_BATCH_BYTES = 8 * 2**20
 SMALL_BATCH_TASKS = 8
 
 type Resolve = Callable[[DataFrame, DataFrame], DataFrame]
@@ -64,25 +66,24 @@ class Table:
 
     def days(self) -> list[date]:
         """The days that hold rows, in order, for a table partitioned by day."""
-        if self._has_retired_files():
-            return sorted(day for day in self._partitions_of(self.read()) if day is not None)
-        values = [name.removeprefix("day=") for name in self.folder.names() if name.startswith("day=")]
-        return [date.fromisoformat(value) for value in values if value != NULL_PARTITION]
+        values = {name.removeprefix("day=") for name in self.folder.names() if name.startswith("day=")}
+        if purged := {name.removeprefix("day=") for name in self._partitions_with_retired_files()}:
+            values = (values - purged) | set(map(_partition_text, self._partitions_of(self.read(purged))))
+        return sorted(date.fromisoformat(value) for value in values - {NULL_PARTITION})
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows. If partition values are given, only their folders are listed."""
-        rows = self.snapshot(partitions).drop("_file") if self._has_retired_files() else self._scan(partitions)
+        rows = self.snapshot(partitions).drop("_file")
         for name, value in self.spec.defaults.items():
             if name in rows.columns:
                 rows = rows.withColumn(name, F.coalesce(name, F.lit(value).cast(rows.schema[name].dataType)))
         return rows
 
     def snapshot(self, partitions: Collection | None = None) -> DataFrame:
-        """The rows as stored right now, with the name of their file as `_file`. Later appends do not show in it."""
-        rows = self._scan(partitions).withColumn("_file", F.col("_metadata.file_name"))
-        if self._has_retired_files():
-            rows = not_matching(rows, self._retired(), [self.spec.partition, "_file"])
-        return rows
+        """The rows as stored right now, each with its `_file` within the table. Later appends do not show in it."""
+        rows = self._scan(partitions)
+        purged = self._partitions_with_retired_files(partitions)
+        return rows.join(self._retired(purged), "_file", "left_anti") if purged else rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. New columns widen the table without a rewrite of the old rows."""
@@ -100,7 +101,7 @@ class Table:
         """Append `choose(stored, batch)`, where `stored` are the partitions in which the batch's keys can lie."""
         self.recover()
         if not self.exists():
-            self._write(choose(self._no_rows(rows.schema), rows), "append")
+            self._write(choose(no_rows(self.spark, rows.schema), rows), "append")
             return
         with cached(rows) as batch:
             stored = self.read(self._partitions_of(batch) if self.spec.key_fixes_partition else None)
@@ -114,7 +115,7 @@ class Table:
         """
         self.recover()
         if not self.exists():
-            self._write(resolve(self._no_rows(rows.schema), rows) if resolve else rows, "append")
+            self._write(resolve(no_rows(self.spark, rows.schema), rows) if resolve else rows, "append")
             return
         keys = self.spec.keys
         with cached(rows) as batch:
@@ -156,19 +157,17 @@ class Table:
         return changed
 
     def purge(self, snapshot: DataFrame, partitions: Collection) -> None:
-        """Take these partitions, as an earlier `snapshot` saw them, out of the table.
+        """Take these partitions out of the table.
 
-        Their files are deleted only if this run made the table. Files from earlier runs are retired instead: reads
-        skip them, and `retired_files` lists them for whoever manages the storage.
+        Their folders are deleted only if this run made the table. Otherwise the files that `snapshot` saw are retired:
+        reads skip them, and `retired_files` lists them for whoever manages the storage.
         """
-        if not partitions:
-            return
         if self.folder.made_here:
             for value in partitions:
                 self.partition_folder(value).remove()
-        else:
+        elif partitions:
             files = self._within(snapshot, partitions).select(self.spec.partition, "_file").distinct()
-            files.write.mode("append").parquet((self._state / "retired").path)
+            files.write.mode("append").partitionBy(self.spec.partition).parquet((self._state / "retired").path)
 
     def recover(self) -> None:
         """Finish a write that stopped while its staged rows were being swapped in. Every write starts with this."""
@@ -179,12 +178,9 @@ class Table:
                     self._publish(self._state / name)
 
     def retired_files(self) -> DataFrame:
-        """The `path` of every file that was purged but not deleted."""
-        if not self._has_retired_files():
-            return self.spark.range(0).select(F.lit("").alias("path"))
-        value = F.coalesce(F.col(self.spec.partition).cast("string"), F.lit(NULL_PARTITION))
-        path = F.concat(F.lit(f"{self.folder.path}/{self.spec.partition}="), value, F.lit("/"), "_file")
-        return self._retired().select(path.alias("path"))
+        """The `path` of every retired file in a partition folder that still exists."""
+        retired = self._retired(self._partitions_with_retired_files())
+        return retired.select(F.concat(F.lit(f"{self.folder.path}/"), "_file").alias("path"))
 
     def partition_folder(self, value: object) -> Folder:
         return self.folder / self._partition_name(value)
@@ -193,15 +189,16 @@ class Table:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"table {self.spec.name} has not been written to {self.folder.path}")
-        reader = self.spark.read.schema(schema)
         if partitions is None:
-            return reader.parquet(*([self.folder.path] if self.folder.exists() else []))
-        present = {self._partition_name(value) for value in partitions} & set(self.folder.names())
-        return reader.option("basePath", self.folder.path).parquet(*[(self.folder / name).path for name in present])
-
-    def _no_rows(self, schema: StructType) -> DataFrame:
-        """An empty relation, which the optimizer removes from joins and unions."""
-        return self.spark.read.schema(schema).parquet().limit(0)
+            folders = [self.folder] if self.folder.exists() else []
+        else:
+            wanted = {self._partition_name(value) for value in partitions}
+            folders = [self.folder / name for name in self.folder.names() if name in wanted]
+        if not folders:
+            return no_rows(self.spark, schema.add("_file", "string"))
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*[folder.path for folder in folders])
+        return rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.spec.partition
@@ -257,6 +254,8 @@ class Table:
     def _widen_schema(self, incoming: StructType) -> None:
         """Record the batch's new columns. A known column must keep its type, or the old files become unreadable."""
         known = {column.name: column for column in self._schema() or ()}
+        if not known and self.folder.names():
+            raise FileExistsError(f"{self.folder.path} holds files that do not belong to a table of this lake")
         for column in incoming:
             expected = known.get(column.name, column).dataType.simpleString()
             if column.dataType.simpleString() != expected:
@@ -279,11 +278,15 @@ class Table:
         text = F.coalesce(F.col(self.spec.partition).cast("string"), F.lit(NULL_PARTITION))
         return rows.where(text.isin([_partition_text(value) for value in partitions]))
 
-    def _has_retired_files(self) -> bool:
-        return (self._state / "retired" / "_SUCCESS").exists()
+    def _partitions_with_retired_files(self, among: Collection | None = None) -> set[str]:
+        names = {name for name in (self._state / "retired").names() if name.startswith(f"{self.spec.partition}=")}
+        if among is not None:
+            names &= {self._partition_name(value) for value in among}
+        return names and names & set(self.folder.names())
 
-    def _retired(self) -> DataFrame:
-        return self.spark.read.parquet((self._state / "retired").path)
+    def _retired(self, partition_names: Collection[str]) -> DataFrame:
+        paths = [(self._state / "retired" / name).path for name in partition_names]
+        return self.spark.read.schema("_file STRING").parquet(*paths) if paths else no_rows(self.spark, "_file STRING")
 
 
 def _gathered(rows: DataFrame, partition: str) -> DataFrame:

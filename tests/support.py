@@ -83,6 +83,18 @@ def configured(spark: SparkSession, conf: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that holds, after the block, the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, f"counted-{next(_ids)}", []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

@@ -34,7 +34,9 @@ def area_under_roc(scores, labels):
 
 def test_wallet_counts_are_close(spark, data_dir):
     exact = """
-        WITH wallets AS (SELECT fetched_at::DATE AS day, chain_id, lower(user_address) AS wallet FROM position_snapshots)
+        WITH wallets AS (
+            SELECT fetched_at::DATE AS day, chain_id, lower(user_address) AS wallet FROM position_snapshots
+        )
         SELECT day, chain_id, count(*), count(DISTINCT wallet), (
             SELECT count(DISTINCT wallet) FROM wallets AS week
             WHERE week.chain_id = wallets.chain_id AND wallets.day - week.day BETWEEN 0 AND 6
@@ -57,7 +59,7 @@ def test_wallet_counts_stay_close_when_the_sketch_is_full(spark):
 
 
 def test_quantiles_are_readings_near_their_rank(spark, data_dir):
-    exact = f"SELECT list(health_factor ORDER BY health_factor) FROM ({READINGS}) GROUP BY day, chain_id ORDER BY day, chain_id"
+    exact = f"SELECT list_sort(list(health_factor)) FROM ({READINGS}) GROUP BY day, chain_id ORDER BY day, chain_id"
     groups = query(exact, data_dir).column(0).to_pylist()
     for (_, _, readings, lowest, *estimates), factors in zip(
         rows_of(jobs.approx_health_quantiles(spark, data_dir)), groups, strict=True
@@ -71,13 +73,15 @@ def test_quantiles_are_readings_near_their_rank(spark, data_dir):
 def test_the_rate_model_beats_each_markets_mean_on_later_rows(spark, data_dir):
     rated = "SELECT * FROM market_snapshots WHERE listed AND utilization BETWEEN 0 AND 1 AND borrow_apy IS NOT NULL"
     predictions = jobs.borrow_rate_model(spark, data_dir)
-    copied = f"SELECT snapshot_id, chain_id, market_id, utilization, borrow_apy FROM ({rated}) WHERE fetched_at >= '2026-09-27'"
+    columns = "snapshot_id, chain_id, market_id, utilization, borrow_apy"
+    copied = f"SELECT {columns} FROM ({rated}) WHERE fetched_at >= '2026-09-27'"
     assert_matches_sql(predictions.drop("predicted_borrow_apy"), copied, data_dir)
 
     training = query(f"{rated} AND fetched_at < '2026-09-27'", data_dir).to_pandas()
     means = training.groupby(["chain_id", "market_id"]).borrow_apy.mean().rename("mean")
-    later = predictions.toPandas().join(means, on=["chain_id", "market_id"]).fillna({"mean": training.borrow_apy.mean()})
-    model_error, baseline_error = ((later[name] - later.borrow_apy).abs().mean() for name in ("predicted_borrow_apy", "mean"))
+    later = predictions.toPandas().join(means, on=["chain_id", "market_id"])
+    model_error = (later.predicted_borrow_apy - later.borrow_apy).abs().mean()
+    baseline_error = (later["mean"].fillna(training.borrow_apy.mean()) - later.borrow_apy).abs().mean()
     assert model_error < baseline_error / 3
 
 

@@ -38,7 +38,8 @@ def test_a_loader_stores_each_page_once_and_logs_every_run(lake, deliver):
     stored = rows_of(lake.raw("market_snapshots"), "snapshot_id", "market_id")
     assert [market for _, market in stored] == ["fed", "a", "b", "c", "late"]
     assert loader.stored(lake).count() == 4
-    assert rows_of(lake.table(loader.quarantine).read(), "response_id", "verdict") == [(1, "http_error"), (10, "no_answer")]
+    quarantined = rows_of(lake.table(loader.quarantine).read(), "response_id", "verdict")
+    assert quarantined == [(1, "http_error"), (10, "no_answer")]
     log = rows_of(lake.table(loader.log).read(), "run_id", "status", "responses", "rejected", "rows_written")
     assert log == [(1, "ok", 4, 1, 4), (2, "error", 1, 1, 0)]
     assert loader.last_error(lake) == "no usable answer from markets 1"

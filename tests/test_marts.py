@@ -74,7 +74,8 @@ def test_each_protocol_gets_tvl_by_its_own_method(rows):
     own = rows("pool_snapshots", [{"protocol": name} for name in ("Own", "trusted", "untracked")], **balances)
     figures = [{"slug": slug, "tvl_date": on(day)} for slug in ("own", "Trusted") for day in (29, 30)]
     remote = pools.pool_remote_tvl(rows("tvl_versions", figures, chain="c", tvl_usd=100.0), "c")
-    tvl = pools.pool_protocol_tvl_daily(pools.pool_daily(staging.pools(own)), remote, {"own": "net", "trusted": "remote"})
+    methods = {"own": "net", "trusted": "remote"}
+    tvl = pools.pool_protocol_tvl_daily(pools.pool_daily(staging.pools(own)), remote, methods)
     assert rows_of(tvl, "protocol", "day", "tvl_net_usd", "tvl_gross_usd", "divergence") == [
         ("own", on(30), 110, 150, 0.1),
         ("trusted", on(29), 100, None, None),
@@ -89,19 +90,23 @@ def test_a_snapshot_beats_later_history_even_without_values(rows):
         {"kind": "api_history", "ts": at(1)},
         {"kind": "api_history", "ts": at(1), "token_id": "never polled"},
     ]
-    tokens = funds.fund_token_daily(rows("token_readings", readings, token_id="t", total_issuance=500, token_price=10**18))
+    token = {"token_id": "t", "total_issuance": 500, "token_price": 10**18}
+    tokens = funds.fund_token_daily(rows("token_readings", readings, **token))
     assert rows_of(tokens, "day", "basis", "tvl_usd") == [(on(1), "api_history", 5), (on(2), "snapshot", None)]
 
 
 def test_supply_carries_forward_but_nav_does_not(spark, rows):
-    reads = [(on(2), at(2, 1), "T", 99.0), (on(2), at(2, 9), "T", 10.0), (on(2), at(2, 9), "T", 5.0), (on(5), at(5), "T", 1.0)]
+    supplies = [(at(2, 1), 99.0), (at(2, 9), 10.0), (at(2, 9), 5.0), (at(5), 1.0)]
+    reads = [(time.date(), time, "T", tokens) for time, tokens in supplies]
     token_supply = literal_rows(spark, reads, "day DATE, fetched_at TIMESTAMP, ticker STRING, total_supply DOUBLE")
     aum = [{"series": "aum", "entity": "id", "ts": at(day), "aum": 7.0} for day in (1, 3, 4, 5)]
-    navs = [{"series": "reserve", "entity": "r", "symbol": "T", "ts": at(3, h), "nav": nav} for h, nav in [(1, 2), (2, 0)]]
+    reserve = {"series": "reserve", "entity": "r", "symbol": "T"}
+    navs = [reserve | {"ts": at(3, 1), "nav": 2.0}, reserve | {"ts": at(3, 2), "nav": 0.0}]
     history = rows("legacy_history", aum + navs)
 
     supply = rwa.supply_asof_daily(history, token_supply)
-    assert rows_of(supply, "day", "supply", "as_of") == [(on(3), 15, at(2, 9)), (on(4), 15, at(2, 9)), (on(5), 1, at(5))]
+    carried = [(on(3), 15, at(2, 9)), (on(4), 15, at(2, 9)), (on(5), 1, at(5))]
+    assert rows_of(supply, "day", "supply", "as_of") == carried
 
     registry = rows("asset_registry", [{"kind": "asset", "asset_id": "id", "ticker": "T"}] * 2)
     fund = funds.fund_token_daily(
@@ -156,7 +161,8 @@ def test_stored_totals_follow_a_backfill_of_the_asset_mart(lake, rows):
 
 def test_late_rows_wait_for_a_backfill(lake, rows):
     def deliver(*snapshots):
-        lake.add_raw("market_snapshots", rows("market_snapshots", [{"fetched_at": t} for t in snapshots], market_id="m"))
+        polled = [{"market_id": "m", "fetched_at": time} for time in snapshots]
+        lake.add_raw("market_snapshots", rows("market_snapshots", polled))
 
     mart = MARTS["market_daily"]
     deliver(at(1), at(26), at(27))

@@ -11,6 +11,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.operators import TASK_ROWS_SETTING
 from lendlake.operators.asof import asof_join
 from lendlake.operators.digest import content_digest, sorted_md5_digest
 from lendlake.operators.graph import connected_components, hops_to_nearest
@@ -19,7 +20,7 @@ from lendlake.operators.latest import daily_close, last_poll
 from lendlake.operators.ordered import has_hot_group, with_neighbours, with_rank, with_rising_id
 from lendlake.operators.versions import changed_versions, versions_to_append
 from lendlake.sources.literals import literal_rows
-from tests.support import at, configured, raw_rows, rows_of, values_of
+from tests.support import at, configured, counted_jobs, raw_rows, rows_of, values_of
 
 
 @pytest.fixture(params=["whole groups", "split groups"])
@@ -102,7 +103,7 @@ def test_a_value_that_returns_is_a_change(spark, either_plan):
     assert values_of(appended, "run_id") == expected[2:]
 
 
-def test_asof_join_takes_the_last_state_however_old(spark):
+def test_asof_join_takes_the_last_state_however_old(spark, either_plan):
     generator = random.Random(2)
 
     def instant():
@@ -118,10 +119,10 @@ def test_asof_join_takes_the_last_state_however_old(spark):
 
     joined = asof_join(
         literal_rows(spark, events, "id INT, key STRING, ts TIMESTAMP"),
-        literal_rows(spark, [(*key, value) for key, value in states.items()], "key STRING, polled TIMESTAMP, value INT"),
+        literal_rows(spark, [(*key, states[key]) for key in states], "key STRING, polled TIMESTAMP, value INT"),
         ["key"],
         "ts",
-        "polled",
+        ["polled"],
     )
     assert rows_of(joined, "id", "polled", "value") == [(n, *state_at(key, time)) for n, key, time in events]
 
@@ -224,3 +225,13 @@ def test_hops(spark, edges, either_plan):
         ["graph"],
     )
     assert rows_of(found, "graph", "node", "hops", "source") == sorted(node + route for node, route in nearest.items())
+
+
+def test_long_ladders_in_a_large_graph_do_not_take_a_shuffle_per_step(spark):
+    rungs = [(1, f"{ladder}{step + 1}", f"{ladder}{step}") for ladder in "abcd" for step in range(400)]
+    edges = literal_rows(spark, rungs, "graph INT, node STRING, target STRING")
+    sources = literal_rows(spark, [(1, "a0"), (1, "b0")], "graph INT, node STRING")
+    with configured(spark, {TASK_ROWS_SETTING: "500"}), counted_jobs(spark) as jobs:
+        found = rows_of(hops_to_nearest(edges, sources, ["graph"]), "node", "hops", "source")
+    assert found == sorted((f"{ladder}{step}", step, f"{ladder}0") for ladder in "ab" for step in range(401))
+    assert 0 < len(jobs) < 400

@@ -39,11 +39,12 @@ def test_verdicts(saved):
 
 
 def test_an_odd_element_costs_neither_its_row_nor_its_page(saved):
+    state = {"fee": "n/a", "utilization": "0.5"}
     items = [
         None,
         7,
         {"listed": True},
-        {"marketId": "a", "listed": True, "lltv": "9" * 39, "badDebt": 5, "state": {"fee": "n/a", "utilization": "0.5"}},
+        {"marketId": "a", "listed": True, "lltv": "9" * 39, "badDebt": 5, "state": state},
         {"marketId": "b", "listed": True, "lltv": 86, "state": {"timestamp": 0, "fee": 0.1}},
     ]
     rows = lending.parse_markets(saved(response("markets", page("markets", items))))
@@ -64,8 +65,9 @@ def test_unlisted_markets_and_payloads_are_kept_only_in_a_sweep(saved):
 
 
 def test_vault_versions_share_their_columns(saved):
+    state = {"fee": 0.1, "curators": [{"id": "c"}, None]}
     responses = saved(
-        response("vaults_v1", page("vaults", [{"address": "0xA", "state": {"fee": 0.1, "curators": [{"id": "c"}, None]}}])),
+        response("vaults_v1", page("vaults", [{"address": "0xA", "state": state}])),
         response("vaults_v2", page("vaultV2s", [{"address": "0xB", "performanceFee": "0.2", "managementFee": 0.01}])),
     )
     rows = rows_of(lending.parse_vaults(responses), "vault_version", "fee", "management_fee", "curator_ids")
@@ -155,7 +157,8 @@ def test_emode_categories_are_stored_whole_or_not_at_all(saved):
     members = rows.where("fault IS NULL")
     terms = "run_id", "category", "label", "ltv_pct", "liquidation_threshold_pct", "liquidation_bonus_pct"
     assert set(rows_of(members, *terms)) == {(1, 1, "Gilts", 90, 93, 5)}
-    assert rows_of(members, "symbol", "reserve_role") == [("S0", "collateral"), ("S2", "collateral"), ("S69", "borrowable")]
+    roles = [("S0", "collateral"), ("S2", "collateral"), ("S69", "borrowable")]
+    assert rows_of(members, "symbol", "reserve_role") == roles
     faults = rows_of(rows.where("fault IS NOT NULL"), "run_id", "fault")
     assert set(faults) == {(run_id, f"pool pool: {fault}") for run_id, (_, fault) in missing.items()}
 

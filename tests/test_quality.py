@@ -26,7 +26,8 @@ NOW = at(30, 12)
 
 
 def test_each_kind_of_test_finds_its_offenders(spark):
-    table = [(None, "it's", 0.0), (None, None, 100.0), ("a", "other", 100.1), ("a", "it's", None), ("b", "", float("nan"))]
+    nan = float("nan")
+    table = [(None, "it's", 0.0), (None, None, 100.0), ("a", "other", 100.1), ("a", "it's", None), ("b", "", nan)]
     rows = literal_rows(spark, table, "key STRING, kind STRING, pct DOUBLE")
     expected = {
         not_null("m", "key"): 2,
@@ -59,8 +60,10 @@ def test_foundation_tests_count_like_sql(spark, small_data_dir):
     loaded_by = {"emode_members": "emode_ingest", "token_supply": "token_supply_ingest"}
     expected = []
     for check in suites.foundation_checks():
-        model = check.model if check.model == "asset_registry" else f"({statement(loaded_by.get(check.model, check.model))})"
-        failing = f"GROUP BY {', '.join(check.keys)} HAVING count(*) > 1" if check.keys else f"AND NOT ({check.condition})"
+        name = loaded_by.get(check.model, check.model)
+        model = name if name == "asset_registry" else f"({statement(name)})"
+        repeated = f"GROUP BY {', '.join(check.keys)} HAVING count(*) > 1"
+        failing = repeated if check.keys else f"AND NOT ({check.condition})"
         offenders = query(f"SELECT 1 FROM {model} WHERE ({check.where or 'true'}) {failing}", small_data_dir)
         expected.append((*check.id, offenders.num_rows))
     assert rows_of(jobs.foundation_data_tests(spark, small_data_dir)) == sorted(expected)
@@ -121,7 +124,10 @@ def test_freshness_limits_are_exclusive(spark):
 def test_the_last_finish_decides_a_run(spark):
     events = [(1, "start", 1, None), (2, "finish", 2, "cancelled"), (4, "finish", 1, None)]
     events += [(3, "start", 1, None), (3, "finish", 3, "success"), (3, "finish", 2, "failure")]
-    rows = [{"run_id": run, "phase": phase, "logged_at": at(1, h), "outcome": outcome} for run, phase, h, outcome in events]
+    rows = [
+        {"run_id": run_id, "phase": phase, "logged_at": at(1, hour), "outcome": outcome}
+        for run_id, phase, hour, outcome in events
+    ]
     assert rows_of(run_ledger(raw_rows(spark, "run_events", rows, job="j")), "run_id", "status", "started_at") == [
         (1, "running", at(1, 1)),
         (2, "skipped", at(1, 2)),

@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, raw_rows, rows_of, values_of
 
 HEADER = "entry_id,kind,ticker,asset_id,asset_name,asset_class,issuer,is_stablecoin,aum_scope,chain_id,address,decimals"
 HEADER += ",evidence"
-AWKWARD = ['a, "b"', "back\\slash\\", '\\"', "one\ntwo", "one\r\ntwo\r", "  outer  ", " ", '"', '""', "#", "null", "Ünï ✓"]
+AWKWARD = ['a, "b"', "back\\slash\\", '\\"', '"', '""', "#", "null", "Ünï ✓"]
+AWKWARD += ["one\ntwo", "one\r\ntwo\r", "  outer  ", " "]
 
 
 @settings(max_examples=3, deadline=None, database=None)

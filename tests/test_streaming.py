@@ -78,7 +78,7 @@ def test_an_empty_table_replays_to_an_empty_result(spark, lake):
 def test_a_watermarked_day_becomes_final_and_leaves_memory(lake, deliver):
     stream = markets.WATERMARKED_MARKET_CLOSES
     deliver(stream, [{"fetched_at": at(day, 1)} for day in range(1, 11)], market_id="m")
-    query = deliver(stream, [{"fetched_at": at(6, 23)}, {"fetched_at": at(7, 0)}, {"fetched_at": at(8, 5)}], market_id="m")
+    query = deliver(stream, [{"fetched_at": time} for time in (at(6, 23), at(7), at(8, 5))], market_id="m")
     closes = markets.read_watermarked_closes(lake).where(F.col("day").between(on(6), on(8)))
     assert rows_of(closes, "as_of", "snapshots", "is_final") == [
         (at(6, 1), 1, True),
@@ -127,4 +127,5 @@ def test_a_balance_is_exact_even_if_it_overflowed_on_the_way(lake, deliver):
     half = 5 * 10**37
     assert balance_after(("a", "SYNC_DEPOSIT", half), ("b", "SYNC_DEPOSIT", half)) == [(2, None)]
     assert balance_after(("b", "SYNC_DEPOSIT", half), ("c", "SYNC_REDEEM", 1)) == [(3, 10**38 - 1)]
-    assert balance_after(("d", "SYNC_REDEEM", 10**38 - 1), ("e", "SYNC_REDEEM", 7), ("f", "SYNC_REDEEM", "")) == [(6, -7)]
+    redemptions = [("d", "SYNC_REDEEM", 10**38 - 1), ("e", "SYNC_REDEEM", 7), ("f", "SYNC_REDEEM", "")]
+    assert balance_after(*redemptions) == [(6, -7)]

@@ -142,6 +142,13 @@ def test_purge_deletes_files_of_a_scratch_lake(spark, facts):
     assert not table.partition_folder(on(1)).exists()
 
 
+def test_a_folder_that_holds_other_files_is_never_written_to(lake, facts):
+    table = lake.table(SPEC)
+    facts(*STORED).write.partitionBy("day").parquet(table.folder.path)
+    with pytest.raises(FileExistsError):
+        table.replace_partitions(facts((on(2), "A", 2)))
+
+
 def test_only_folders_made_by_this_run_can_be_removed(spark, tmp_path):
     given = Folder(spark, str(tmp_path))
     for folder in (given, given / "child"):
