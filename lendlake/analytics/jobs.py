@@ -48,7 +48,7 @@ def rwa_issuer_exposure_daily(spark: SparkSession, data_dir: str, settings: Sett
 
 def borrower_exposure_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borrower's daily debt, collateral and worst health factor."""
-    return exposure.borrower_exposure_daily(_closing_positions(spark, data_dir))
+    return exposure.borrower_exposure_daily(_closing_positions(spark, data_dir, "day", "user_address"))
 
 
 def price_shock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def price_shock_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_turnover_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each market's holders changed from one daily close to the next."""
-    return holders.position_turnover_daily(_closing_positions(spark, data_dir))
+    return holders.position_turnover_daily(_closing_positions(spark, data_dir, *MARKET, "user_address"))
 
 
 def approx_distinct_holders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +114,8 @@ def borrower_risk_model(spark: SparkSession, data_dir: str, training_end: dateti
     return model.score(recent).select("snapshot_id", "health_factor", "at_risk_next", "risk")
 
 
-def _closing_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return closing_positions(staging.positions(read_input(spark, data_dir, "position_snapshots")))
+def _closing_positions(spark: SparkSession, data_dir: str, *grouped_by: str) -> DataFrame:
+    return closing_positions(staging.positions(read_input(spark, data_dir, "position_snapshots")), grouped_by)
 
 
 def _report_quality(lake: Lake, model: str, measures: Mapping[str, float | None]) -> None:

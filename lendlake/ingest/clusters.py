@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.fields import bigints, doubles
+from lendlake.functions.fields import base_units, bigints, doubles, ints
 from lendlake.operators.joins import broadcast_if_few, lookup, prefer_source, union_all
 from lendlake.operators.latest import first_per_key, latest_per_key
 from lendlake.session import checkpointed
@@ -21,12 +21,16 @@ LABEL_ENDPOINTS = ("chains", "vault_list", "custody_vaults", "vault_labels", "pr
 LENDING_VAULT_TYPE = "evk"
 BASIS_POINTS = 10_000
 
+# What a vault reports besides its dollar amounts, in the source's units.
+VAULT_DETAILS = ("asset_decimals", "total_assets", "total_borrows", "utilization", "supply_apy", "borrow_apy")
+
 # The fields of chains, vaults, labels, products and entities, so that one pass reads all their lists.
 ENTRY = """
     id STRING, chainId STRING, address STRING, status STRING, name STRING, productId STRING, isDeprecated BOOLEAN,
-    entityId STRING, vaultType STRING, asset STRING, totalAssets STRING, totalSupplyUsd STRING, totalBorrowsUsd STRING
+    entityId STRING, vaultType STRING, asset STRING, totalAssets STRING, totalBorrows STRING, totalSupplyUsd STRING,
+    totalBorrowsUsd STRING, utilization STRING, supplyApy STRING, borrowApy STRING
 """
-ASSET = "address STRING, symbol STRING, name STRING"
+ASSET = "address STRING, symbol STRING, name STRING, decimals STRING"
 COLLATERAL = "collateral STRING, borrowLTV STRING, liquidationLTV STRING"
 
 # Where a run mentions a key more than once, the last mention wins.
@@ -93,6 +97,7 @@ def label_vaults(responses: DataFrame) -> DataFrame:
             "product_id",
             "IF(label_deprecated, NULL, product_name) AS cluster_name",
             "coalesce(entity_name, entity_id) AS curator",
+            *VAULT_DETAILS,
         )
     )
 
@@ -160,6 +165,7 @@ def select_cluster_vaults(
         "borrow_usd",
         "cluster_name",
         "curator",
+        *VAULT_DETAILS,
     )
 
 
@@ -225,8 +231,10 @@ def _described_vaults(vaults: DataFrame) -> DataFrame:
         "*",
         F.when(F.col("item.asset").startswith("{"), F.from_json("item.asset", ASSET)).alias("asset"),
         *doubles(assets="item.totalAssets", supplied="item.totalSupplyUsd", borrowed="item.totalBorrowsUsd"),
+        *doubles(utilization="item.utilization", supply_apy="item.supplyApy", borrow_apy="item.borrowApy"),
+        *base_units(total_assets="item.totalAssets", total_borrows="IF(in_custody, '0', item.totalBorrows)"),
     )
-    return parsed.selectExpr(
+    return parsed.select("*", *ints(asset_decimals="asset.decimals")).selectExpr(
         *PROVENANCE,
         "chain_id",
         "id AS vault",
@@ -236,6 +244,7 @@ def _described_vaults(vaults: DataFrame) -> DataFrame:
         "asset.name AS asset_name",
         "IF(in_custody, IF(assets = 0, 0, NULL), supplied) AS supply_usd",
         "IF(in_custody, 0, borrowed) AS borrow_usd",
+        *VAULT_DETAILS,
     )
 
 

@@ -110,7 +110,7 @@ def token_supply_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_vault_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The vaults of RWA clusters, and unregistered look-alikes for someone to check."""
-    return _load(spark, data_dir, loaders.CLUSTER_VAULTS, settings).drop("fetched_at")
+    return _load(spark, data_dir, loaders.CLUSTER_VAULTS, settings).drop("fetched_at", *clusters.VAULT_DETAILS)
 
 
 def cluster_collateral_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -123,7 +123,7 @@ def cluster_vault_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake.scratch(spark, data_dir)
     responses = lake.raw("api_responses").where(F.col("endpoint").isin(*clusters.LABEL_ENDPOINTS))
     lake.table(QUARANTINE).insert_absent(rejected_responses(responses))
-    return clusters.label_vaults(responses).drop("source_id", "fetched_at", "day")
+    return clusters.label_vaults(responses).drop("source_id", "fetched_at", "day", *clusters.VAULT_DETAILS)
 
 
 def cluster_open_interest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import read_all_tiers
 from lendlake.functions.times import SECONDS_PER_DAY
 from lendlake.functions.units import guess_percent
 from lendlake.ingest.tvl import TVL_KEYS
@@ -59,7 +60,7 @@ def import_pool_snapshots(lake: Lake, source: DataFrame, run_id: int, start: dat
     """
     keys = ["protocol", "symbol", "fetched_at"]
     read = source.where(F.col("fetched_at") >= start).drop("day")
-    imported = lake.raw("pool_snapshots").where(F.col("source_id") == LEGACY_SOURCE)
+    imported = read_all_tiers(lake, "pool_snapshots").where(F.col("source_id") == LEGACY_SOURCE)
     new = first_per_key(read, keys, ["snapshot_id"]).join(imported, keys, "left_anti")
     converted = new.withColumns(
         {
@@ -77,7 +78,7 @@ def import_liquidations(lake: Lake, source: DataFrame, run_id: int, start: datet
     The old database numbered events differently, so a transaction that a live feed has decoded is skipped as a whole.
     """
     read = source.where(F.col("ts") >= start)
-    target = lake.raw("liquidation_events")
+    target = read_all_tiers(lake, "liquidation_events")
     live = target.where(F.col("source_id") != LEGACY_SOURCE)
     undecoded = lookup(read, live.select("tx_digest").distinct(), ["tx_digest"], "left_anti")
     new = first_per_key(undecoded, ["event_id"], ["fetched_at"]).join(
@@ -88,7 +89,7 @@ def import_liquidations(lake: Lake, source: DataFrame, run_id: int, start: datet
 
 def import_tvl(lake: Lake, source: DataFrame, run_id: int) -> Receipt:
     """Import daily TVL as one new version, fetched now. It outranks earlier fetches and yields to later ones."""
-    same_run = lake.raw("tvl_versions").where(F.col("run_id") == run_id)
+    same_run = read_all_tiers(lake, "tvl_versions").where(F.col("run_id") == run_id)
     new = latest_per_key(source, TVL_KEYS, ["run_id"]).join(same_run, list(TVL_KEYS), "left_anti")
     version = new.withColumns(
         {
@@ -137,7 +138,7 @@ def sync_history(
 
 def _copy_series(lake: Lake, source: DataFrame, series: Sequence[str], run_id: int, full: bool) -> list[Receipt]:
     keys = list(LEGACY_HISTORY.spec.keys)
-    target = lake.raw("legacy_history").where(F.col("series").isin(*series))
+    target = read_all_tiers(lake, "legacy_history").where(F.col("series").isin(*series))
     state = target.groupBy("series").agg(F.count("*"), F.unix_micros(F.max("ts"))).collect()
     stored_rows = {name: rows for name, rows, _ in state}
     cursors = {} if full else {name: newest for name, _, newest in state}
@@ -145,11 +146,13 @@ def _copy_series(lake: Lake, source: DataFrame, series: Sequence[str], run_id: i
     # The cursors are literals, so the source itself can apply them.
     wanted = [(F.col("series") == name) & (F.col("ts") > F.timestamp_micros(F.lit(at))) for name, at in cursors.items()]
     wanted.append(F.col("series").isin([name for name in series if name not in cursors]))
-    with cached(first_per_key(source.where(reduce(or_, wanted)), keys, ["written_at"])) as read:
-        # Rows beyond a cursor cannot be stored yet.
-        new = read.join(target, keys, "left_anti") if full else read
-        stamped = new.withColumns({"run_id": F.lit(run_id).cast("bigint"), "imported_at": F.lit(lake.settings.now)})
-        counted = _count_and_append(lake, "legacy_history", read, stamped, "ts", F.col("series"))
+    read = source.where(reduce(or_, wanted))
+    # Rows beyond a cursor cannot be stored yet.
+    absent = lookup(read, target.select(*keys), keys, "left_anti") if full else read
+    new = first_per_key(absent, keys, ["written_at"]).withColumns(
+        {"run_id": F.lit(run_id).cast("bigint"), "imported_at": F.lit(lake.settings.now)}
+    )
+    counted = _count_and_append(lake, "legacy_history", read.select(*keys).distinct(), new, "ts", F.col("series"))
     receipts = [counted.get(name, Receipt(name)) for name in series]
     return [each._replace(target_rows=stored_rows.get(each.source_table, 0) + each.rows_written) for each in receipts]
 

@@ -34,21 +34,27 @@ _PAGE_ITEM = ("response_id", "item_no")
 
 def _append_snapshots(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
     """Append page items not stored yet. Their ids rise in page order above all others, so the later item wins ties."""
-    last_id = lake.raw(spec.name).agg(F.max("snapshot_id")).first()[0] or 0
-    if (archive := archive_table(lake, spec.name)).exists():
-        # File statistics rule out nearly all of the archive.
-        higher = archive.read().where(F.col("snapshot_id") > last_id)
-        last_id = higher.agg(F.max("snapshot_id")).first()[0] or last_id
+    archive, last_id = archive_table(lake, spec.name), _last_snapshot_id(lake, spec.name)
 
-    def numbered_new_items(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        new = not_matching(batch, stored, _PAGE_ITEM) if "response_id" in stored.columns else batch
-        return with_rising_id(new, _PAGE_ITEM, "snapshot_id", after=last_id)
+    def numbered_new_items(hot: DataFrame, batch: DataFrame) -> DataFrame:
+        for stored in [hot, archive.read_partitions_of(batch)] if archive.exists() else [hot]:
+            if "response_id" in stored.columns:
+                batch = not_matching(batch, stored, _PAGE_ITEM)
+        return with_rising_id(batch, _PAGE_ITEM, "snapshot_id", after=last_id)
 
     # Sorting samples its input first, which would parse every page twice.
     with cached(rows):
         lake.table(spec).append_with(rows, numbered_new_items)
 
 
+def _last_snapshot_id(lake: Lake, name: str) -> int:
+    last_id = lake.raw(name).agg(F.max("snapshot_id")).first()[0] or 0
+    if not (archive := archive_table(lake, name)).exists():
+        return last_id
+    # File statistics rule out nearly all of the archive.
+    return archive.read().where(F.col("snapshot_id") > last_id).agg(F.max("snapshot_id")).first()[0] or last_id
+
+
 def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
     """Overwrite known curators and add new ones. A run that is loaded late does not undo a newer one."""
     lake.table(spec).merge(rows, lambda *both: latest_per_key(union_all(both), spec.keys, lending.CURATOR_RECENCY))
@@ -56,8 +62,14 @@ def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
 
 def _append_tvl_changes(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
     """Every fetch repeats a long history, so only the points whose amounts have changed are stored."""
+    archive = archive_table(lake, spec.name)
+
+    def changes(hot: DataFrame, batch: DataFrame) -> DataFrame:
+        history = union_all([hot, archive.read()]) if archive.exists() else hot
+        return versions_to_append(history, batch, tvl.TVL_KEYS, tvl.TVL_AMOUNTS)
+
     with cached(rows):
-        lake.table(spec).append_with(rows, lambda *both: versions_to_append(*both, tvl.TVL_KEYS, tvl.TVL_AMOUNTS))
+        lake.table(spec).append_with(rows, changes)
 
 
 MARKETS = ResponseLoader(
@@ -193,7 +205,7 @@ CLUSTER_COLLATERALS = ResponseLoader(
     table=TableSpec("cluster_collaterals", ["run_id", "chain_id", "borrow_vault", "item_no"]),
 )
 
-# The slowest come first, as loaders run side by side.
+# Loaders run side by side, so the slow ones are listed first.
 LOADERS: tuple[Loader, ...] = (
     POSITION_SAMPLE,
     CLUSTER_COLLATERALS,

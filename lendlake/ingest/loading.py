@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -9,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import read_all_tiers
 from lendlake.functions.times import utc_day
 from lendlake.ingest.positions import sample_positions
 from lendlake.operators.joins import broadcast_if_few, not_matching, union_all
@@ -35,7 +37,7 @@ def insert_absent(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
 
 
 @dataclass(frozen=True, kw_only=True)
-class Loader:
+class Loader(ABC):
     """A job that fills one raw table. `job` is its name in the run log, starting with its product and a dot."""
 
     name: str
@@ -43,9 +45,9 @@ class Loader:
     source: Source
     table: TableSpec
 
+    @abstractmethod
     def run(self, lake: Lake) -> None:
         """Store whatever has not been loaded yet. Running it again adds nothing."""
-        raise NotImplementedError
 
     def stored(self, lake: Lake) -> DataFrame:
         """Everything that this loader has stored, without rows that reached a shared table in another way."""
@@ -145,8 +147,8 @@ class PositionSampler(Loader):
         if first_day is None and log.exists():
             return
         sample = sample_positions(
-            lake.raw("position_snapshots", first_day),
-            lake.raw("market_snapshots", first_day and first_day - timedelta(days=1)),
+            read_all_tiers(lake, "position_snapshots", first_day),
+            read_all_tiers(lake, "market_snapshots", first_day and first_day - timedelta(days=1)),
             settings.sampled_markets,
             settings.sampled_suppliers,
             settings.sampled_borrowers,

@@ -23,6 +23,8 @@ _LOADED_BY = {loader.table.name: loader for loader in LOADERS if isinstance(load
 
 def read_model(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     """A raw table, loaded table, view or mart from day `since` on. What the lake has not stored yet is computed."""
+    if name in lake.settings.loaded_feeds:
+        name = f"loaded_{name}"
     if name in RAW_TABLES:
         return read_all_tiers(lake, name, since)
     if name in VIEWS:

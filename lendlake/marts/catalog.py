@@ -8,7 +8,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 
-from lendlake.marts import clusters, funds, lending, pools, reserves, rwa, staging, tvl
+from lendlake.marts import clusters, funds, lending, loaded_feeds, pools, reserves, rwa, staging, tvl
 from lendlake.sources.table import TableSpec
 
 
@@ -53,6 +53,12 @@ class Mart:
 
 # Models that are computed wherever they are read.
 VIEWS = {
+    "loaded_token_readings": Model(
+        loaded_feeds.token_readings,
+        ["fund_token_snapshots", "fund_pool_snapshots", "fund_token_history"],
+        whole=["fund_token_history"],
+    ),
+    "loaded_cluster_vaults": Model(loaded_feeds.cluster_vaults, ["cluster_members", "cluster_collaterals"]),
     "market_snapshots_normalized": Model(staging.markets, ["market_snapshots"]),
     "vault_snapshots_normalized": Model(staging.vaults, ["vault_snapshots"]),
     "position_snapshots_normalized": Model(staging.positions, ["position_snapshots"]),

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.ingest.loaders import CLUSTER_COLLATERALS, CLUSTER_VAULTS
 from lendlake.marts import lending
-from lendlake.marts.build import build_mart, read_model, store_mart
+from lendlake.marts.build import build_mart, build_marts, read_model, store_mart
 from lendlake.marts.catalog import MARTS
+from lendlake.session import run_together
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake
 
@@ -208,6 +212,30 @@ def newest_tvl(spark: SparkSession, data_dir: str) -> DataFrame:
     return _view(spark, data_dir, "newest_tvl")
 
 
+def loaded_token_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fund token snapshots and history in the saved responses, in the shape that the fund marts read."""
+    return _view(spark, data_dir, "loaded_token_readings").drop("reading_id", "day")
+
+
+def loaded_cluster_pairs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's lending pairs that touch a real-world asset, from the saved responses instead of the cluster feed."""
+    lake = Lake.scratch(spark, data_dir, settings).with_settings(loaded_feeds=["cluster_vaults"])
+    run_together(spark, [partial(loader.run, lake) for loader in (CLUSTER_VAULTS, CLUSTER_COLLATERALS)])
+    return build_marts(lake, ["cluster_vault_daily", "cluster_pair_daily"])["cluster_pair_daily"].select(
+        "day",
+        "chain_id",
+        "cluster_name",
+        "borrow_vault",
+        "borrow_class",
+        "collateral_vault",
+        "collateral_class",
+        "collateral_issuer",
+        "borrow_ltv",
+        "liquidation_ltv",
+        "debt_backed_usd",
+    )
+
+
 def _view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_model(Lake.scratch(spark, data_dir), name)
 

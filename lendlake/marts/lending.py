@@ -5,6 +5,7 @@ Snapshots come from the staging views.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -100,9 +101,15 @@ def curator_daily(vaults: DataFrame) -> DataFrame:
     )
 
 
-def closing_positions(snapshots: DataFrame) -> DataFrame:
-    """One row per side and wallet in each market's last poll of the day."""
-    return _one_per_holder(last_poll(snapshots, MARKET_DAY))
+def closing_positions(snapshots: DataFrame, grouped_by: Sequence[str] = ()) -> DataFrame:
+    """One row per side and wallet in each market's last poll of the day.
+
+    A caller that goes on to group by some of those keys can name them. Unless a group is hot, that saves a shuffle.
+    """
+    polled = last_poll(snapshots, MARKET_DAY)
+    if grouped_by and not has_hot_group(snapshots, grouped_by):
+        polled = polled.repartition(*grouped_by)
+    return _one_per_holder(polled)
 
 
 def position_daily(snapshots: DataFrame) -> DataFrame:

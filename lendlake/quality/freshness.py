@@ -81,4 +81,5 @@ def grade_lake(lake: Lake) -> DataFrame:
             return lake.raw(name)
         return loaded[name].read() if loaded[name].exists() else no_rows(lake.spark, "fetched_at TIMESTAMP")
 
-    return grade_freshness(read, FEED_RULES + LOADER_RULES, lake.settings.now)
+    rules = [rule for rule in FEED_RULES + LOADER_RULES if rule.table not in lake.settings.loaded_feeds]
+    return grade_freshness(read, rules, lake.settings.now)

@@ -20,14 +20,18 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Listing the folders of a local disk directly is quicker than starting a job for it.
+LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1000"}
 
 CONCURRENT_JOBS = 8
 
 
 def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("lendlake").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    options = dict(SESSION_DEFAULTS)
+    if master:
+        options |= {"spark.master": master, **(LOCAL_DEFAULTS if _is_local(master) else {})}
+    return SparkSession.builder.appName("lendlake").config(map={**options, **(conf or {})}).getOrCreate()
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -39,7 +43,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="lendlake-")
     if not in_use:
@@ -78,3 +82,7 @@ def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

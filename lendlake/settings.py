@@ -21,6 +21,8 @@ class Settings:
     hot_days: int = 60
     max_archive_days: int = 400
 
+    # Which of token_readings and cluster_vaults the marts take from the loaders' tables instead of from a feed.
+    loaded_feeds: Sequence[str] = ()
     # Treat every run as the daily sweep, which also stores unlisted markets and vaults.
     full_sweep: bool = False
     # Size of the position sample per poll.

@@ -79,6 +79,10 @@ class Table:
                 rows = rows.withColumn(name, F.coalesce(name, F.lit(value).cast(rows.schema[name].dataType)))
         return rows
 
+    def read_partitions_of(self, batch: DataFrame) -> DataFrame:
+        """The stored partitions in which the keys of a batch can lie."""
+        return self.read(self._partitions_of(batch) if self.spec.key_fixes_partition else None)
+
     def snapshot(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as stored right now, each with its `_file` within the table. Later appends do not show in it."""
         rows = self._scan(partitions)
@@ -104,8 +108,7 @@ class Table:
             self._write(choose(no_rows(self.spark, rows.schema), rows), "append")
             return
         with cached(rows) as batch:
-            stored = self.read(self._partitions_of(batch) if self.spec.key_fixes_partition else None)
-            self._write(choose(stored, batch), "append")
+            self._write(choose(self.read_partitions_of(batch), batch), "append")
 
     def merge(self, rows: DataFrame, resolve: Resolve | None = None) -> None:
         """Replace the stored rows that have a key of the batch, add the new keys and keep all other rows.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.ingest.funds import DEPOSIT_TYPES, parse_transactions
+from lendlake.session import cached
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import API_RESPONSES
 from lendlake.sources.table import TableSpec
@@ -24,10 +25,13 @@ _LIMB = f"{10**20}BD"
 def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     transactions = lake.table(TRANSACTIONS)
     mentioned = parse_transactions(batch).dropna(subset=["account", "token_id"])
-    transactions.insert_absent(mentioned.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    with cached(mentioned.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as stamped:
+        transactions.insert_absent(stamped)
+        stored = transactions.read_partitions_of(stamped)
 
+    # The stamp finds the batch's new transactions also when an earlier attempt has stored them.
     sign = F.when(F.col("tx_type").isin(*DEPOSIT_TYPES), 1).otherwise(-1)
-    new = transactions.read().where(F.col("batch_id") == batch_id).withColumn("sign", sign)
+    new = stored.where(F.col("batch_id") == batch_id).withColumn("sign", sign)
     flows = new.selectExpr(
         f"pmod(xxhash64(lower(account)), {BUCKETS}) AS bucket",
         "lower(account) AS account",

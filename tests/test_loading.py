@@ -8,7 +8,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import read_all_tiers
 from lendlake.ingest import legacy, loaders, loading
+from lendlake.plans.nightly import run_nightly
 from tests.support import Stopped, at, data_files, on, page, raw_rows, response, rows_of, stop_at, values_of
 
 
@@ -49,6 +51,20 @@ def test_a_loader_stores_each_page_once_and_logs_every_run(lake, deliver):
     assert data_files(lake.root) == files
 
 
+def test_rows_that_have_been_archived_are_not_loaded_again(spark, lake, deliver):
+    long_ago = at(1, month=7)
+    old_pools = raw_rows(spark, "pool_snapshots", [{"protocol": "p", "symbol": "S"}], fetched_at=long_ago)
+    deliver(markets("a"), fetched_at=long_ago)
+    loaders.MARKETS.run(lake)
+    legacy.import_pool_snapshots(lake, old_pools, 1)
+    run_nightly(lake)
+
+    deliver(markets("late"), fetched_at=long_ago)
+    loaders.MARKETS.run(lake)
+    assert rows_of(read_all_tiers(lake, "market_snapshots"), "snapshot_id", "market_id") == [(1, "a"), (2, "late")]
+    assert legacy.import_pool_snapshots(lake, old_pools, 2).rows_written == 0
+
+
 def test_curators_are_overwritten_by_newer_runs_only(lake, deliver):
     def curators(day, *items):
         deliver(response("curators", page("curators", items)), run_id=day, fetched_at=at(day))

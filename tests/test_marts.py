@@ -15,7 +15,7 @@ from lendlake.marts.catalog import MARTS, STAGES, VIEWS, Write
 from lendlake.session import run_together
 from lendlake.sources.literals import literal_rows
 from lendlake.statements import statement
-from tests.support import assert_matches_sql, at, data_files, on, raw_rows, rows_of, values_of
+from tests.support import assert_matches_sql, at, data_files, on, page, raw_rows, response, rows_of, values_of
 
 
 @pytest.fixture
@@ -210,6 +210,16 @@ def test_an_incremental_build_reads_only_recent_days_and_needed_columns(spark, s
     assert "payload" not in plan
 
 
+def test_fund_marts_can_be_built_from_saved_responses_alone(lake, rows):
+    token = {"id": "t", "decimals": 2, "totalIssuance": "500", "tokenPrice": str(10**18)}
+    pool = {"id": "p", "name": "Pool", "isActive": True, "tokens": {"items": [token | {"totalIssuance": "1"}, token]}}
+    point = token | {"timestamp": str(int(at(1).timestamp())), "totalIssuance": "300"}
+    pages = [response("fund_pools", page("pools", [pool])), response("fund_history", page("tokenSnapshots", [point]))]
+    lake.add_raw("api_responses", rows("api_responses", pages, subject="t"))
+    mart = build_mart(lake.with_settings(loaded_feeds=["token_readings"]), MARTS["fund_pool_daily"])
+    assert rows_of(mart, "day", "pool_name", "tvl_usd") == [(on(1), "Pool", 3), (on(30), "Pool", 5)]
+
+
 def test_marts_read_only_marts_of_earlier_stages():
     def marts_read(model):
         for name in model.inputs:
