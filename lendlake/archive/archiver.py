@@ -76,6 +76,7 @@ class Export:
 
 
 def read_receipts(lake: Lake) -> DataFrame:
+    """All receipts; none before the first night."""
     table = lake.table(RECEIPTS)
     return table.read() if table.exists() else no_rows(lake.spark, _RECEIPT_SCHEMA)
 

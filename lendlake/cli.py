@@ -17,13 +17,18 @@ from lendlake.archive import jobs as archive_jobs
 from lendlake.archive.tiers import ARCHIVED_TABLES, hot_table
 from lendlake.ingest import jobs as ingest_jobs
 from lendlake.ingest import legacy
+from lendlake.ingest.loaders import LOADERS
 from lendlake.marts import jobs as mart_jobs
 from lendlake.marts.build import build_mart, build_marts
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS
 from lendlake.monitoring import jobs as monitoring_jobs
+from lendlake.monitoring.health import check_health
+from lendlake.monitoring.ledger import run_ledger, source_status
 from lendlake.plans import hourly, nightly
 from lendlake.quality import jobs as quality_jobs
-from lendlake.quality.runner import build_if_valid
+from lendlake.quality.freshness import grade_lake
+from lendlake.quality.runner import build_if_valid, run_checks
+from lendlake.quality.suites import all_checks
 from lendlake.session import get_spark
 from lendlake.settings import Settings
 from lendlake.sources.lake import Lake, read_input
@@ -47,6 +52,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 JOBS = jobs_in(
     hourly, nightly, ingest_jobs, mart_jobs, quality_jobs, monitoring_jobs, archive_jobs, analytics_jobs, streaming_jobs
 )
+LOADERS_BY_NAME = {loader.name: loader for loader in LOADERS}
 ONE_TIME_IMPORTS = {
     "pool_snapshots": legacy.import_pool_snapshots,
     "liquidation_events": legacy.import_liquidations,
@@ -55,6 +61,7 @@ ONE_TIME_IMPORTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("lendlake").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
@@ -87,6 +94,33 @@ def _nightly(arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _load(arguments: argparse.Namespace) -> int:
+    """Run one loader, and report what was wrong with its newest run, if anything."""
+    lake, loader = _lake(arguments), LOADERS_BY_NAME[arguments.loader]
+    loader.run(lake, reload=arguments.reload)
+    error = loader.last_error(lake)
+    print(f"{loader.name}: {error or 'ok'}")
+    return 1 if error else 0
+
+
+def _test(arguments: argparse.Namespace) -> int:
+    """Run all data tests and show those that fail. Their offending rows are stored under ops/violations."""
+    lake = _lake(arguments)
+    failed = run_checks(lake, "manual", all_checks(lake.settings)).where("failures > 0")
+    _show(failed.orderBy("model"))
+    return 0 if failed.isEmpty() else 1
+
+
+def _health(arguments: argparse.Namespace) -> int:
+    """Grade the sources' freshness and run the health gate, without loading or building anything."""
+    lake = _lake(arguments)
+    events = lake.raw("run_events")
+    health = check_health(run_ledger(events), source_status(events), lake.settings, not arguments.no_build_needed)
+    _show(grade_lake(lake).orderBy("source_name"))
+    _show(health.findings.orderBy("severity", "subject"))
+    return 0 if health.passed else 1
+
+
 def _build(arguments: argparse.Namespace) -> int:
     """Build marts outside the hourly run: to backfill them, rebuild them in full or publish them behind their tests."""
     build = partial(build_if_valid if arguments.gate else build_mart, since=arguments.since, full=arguments.full)
@@ -177,6 +211,11 @@ def _parser() -> argparse.ArgumentParser:
     command = add(_nightly, lake)
     command.add_argument("--table", **table)
     command.add_argument("--dry-run", action="store_true", help="export and verify, but purge nothing")
+    command = add(_load, lake)
+    command.add_argument("loader", choices=LOADERS_BY_NAME, metavar="loader")
+    command.add_argument("--reload", action="store_true", help="also go over the runs that are already logged")
+    add(_test, lake)
+    add(_health, lake).add_argument("--no-build-needed", action="store_true", help="do not expect a recent build")
     command = add(_build, lake)
     command.add_argument("--mart", action="append", choices=MARTS, metavar="MART", help="only this mart")
     command.add_argument("--since", type=date.fromisoformat, help="recompute from this day instead of the lookback")

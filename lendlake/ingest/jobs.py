@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import midnight
-from lendlake.ingest import clusters, legacy, loaders
+from lendlake.ingest import clusters, loaders
 from lendlake.ingest.loading import Loader
-from lendlake.operators.latest import first_per_key
 from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
@@ -19,10 +16,6 @@ from lendlake.sources.table import TableSpec
 
 QUARANTINE = TableSpec("responses", ["response_id"], partition=None, layer="ops/quarantine")
 
-# The one-time imports ran under this run id, the TVL import at this time.
-IMPORT_RUN_ID = 0
-TVL_IMPORT_TIME = datetime(2026, 9, 6, 6, tzinfo=UTC)
-
 
 def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every saved response. The rejected ones go to a quarantine with their bodies."""
@@ -136,75 +129,7 @@ def chain_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return clusters.chain_coverage(read_input(spark, data_dir, "api_responses"), settings.cluster_chains)
 
 
-def legacy_pool_import(spark: SparkSession, data_dir: str, start: datetime = legacy.IMPORT_START) -> DataFrame:
-    """The old database's pool snapshots as imported beside the live ones. A second pass confirms that none is left."""
-    live, old = _live_and_legacy(spark, data_dir, "pool_snapshots")
-    lake = Lake.scratch(spark)
-    lake.add_raw("pool_snapshots", live)
-    legacy.import_pool_snapshots(lake, old, IMPORT_RUN_ID, start)
-    if legacy.import_pool_snapshots(lake, old, IMPORT_RUN_ID, start).rows_written:
-        raise RuntimeError("the old pool database is still being written to")
-    imported = lake.raw("pool_snapshots").where(F.col("source_id") == legacy.LEGACY_SOURCE)
-    return imported.select(
-        "protocol",
-        "symbol",
-        "fetched_at",
-        "total_supply",
-        "total_supply_usd",
-        "total_borrows",
-        "total_borrows_usd",
-        "available_liquidity_usd",
-        "supply_apy",
-        "borrow_apy",
-        "utilization",
-        "ltv",
-        "liquidation_threshold",
-    )
-
-
-def legacy_liquidation_import(spark: SparkSession, data_dir: str, start: datetime = legacy.IMPORT_START) -> DataFrame:
-    """All liquidation events once the old database's have been imported beside the live ones."""
-    live, old = _live_and_legacy(spark, data_dir, "liquidation_events")
-    lake = Lake.scratch(spark)
-    lake.add_raw("liquidation_events", first_per_key(live, ["event_id"], ["fetched_at", "source_id"]))
-    legacy.import_liquidations(lake, old, IMPORT_RUN_ID, start)
-    return lake.raw("liquidation_events").select(
-        "event_id",
-        "source_id",
-        "protocol",
-        "tx_digest",
-        "ts",
-        "liquidator",
-        "borrower",
-        "collateral_asset",
-        "collateral_usd",
-        "debt_asset",
-        "debt_usd",
-        "gas_used_mist",
-    )
-
-
-def legacy_tvl_import(spark: SparkSession, data_dir: str, imported_at: datetime = TVL_IMPORT_TIME) -> DataFrame:
-    """The TVL version that readers get for each protocol, chain and day once the old database's has been imported."""
-    live, old = _live_and_legacy(spark, data_dir, "tvl_versions")
-    lake = Lake.scratch(spark).with_settings(now=imported_at)
-    lake.add_raw("tvl_versions", live)
-    legacy.import_tvl(lake, old, IMPORT_RUN_ID)
-    version = F.struct("tvl_usd", "source_id", F.col("fetched_at").alias("as_of"))
-    return (
-        lake.raw("tvl_versions")
-        .groupBy("slug", "chain", F.col("tvl_date").alias("day"))
-        .agg(F.max_by(version, F.struct("fetched_at", "run_id")).alias("newest"), F.count("*").alias("versions"))
-        .select("slug", "chain", "day", "newest.*", "versions")
-    )
-
-
 def _load(spark: SparkSession, data_dir: str, loader: Loader, settings: Settings = DEFAULTS) -> DataFrame:
     lake = Lake.scratch(spark, data_dir, settings)
     loader.run(lake)
     return loader.stored(lake).drop("source_id", "day")
-
-
-def _live_and_legacy(spark: SparkSession, data_dir: str, name: str) -> tuple[DataFrame, DataFrame]:
-    rows, is_legacy = read_input(spark, data_dir, name), F.col("source_id") == legacy.LEGACY_SOURCE
-    return rows.where(~is_legacy), rows.where(is_legacy)

@@ -46,8 +46,8 @@ class Loader(ABC):
     table: TableSpec
 
     @abstractmethod
-    def run(self, lake: Lake) -> None:
-        """Store whatever has not been loaded yet. Running it again adds nothing."""
+    def run(self, lake: Lake, reload: bool = False) -> None:
+        """Store whatever is not logged as loaded yet, or with `reload` go over everything. Nothing is stored twice."""
 
     def stored(self, lake: Lake) -> DataFrame:
         """Everything that this loader has stored, without rows that reached a shared table in another way."""
@@ -78,13 +78,14 @@ class ResponseLoader(Loader):
         return TableSpec(self.name, ["run_id"], partition=None, layer="ops/load_log")
 
     def responses(self, lake: Lake) -> DataFrame:
+        """The saved responses of this loader's endpoints, good or not."""
         return lake.raw("api_responses").where(F.col("endpoint").isin(*self.endpoints))
 
     def view(self, lake: Lake) -> DataFrame:
         """The rows that a load would offer to the table, computed on the fly."""
         return _sound(self.parse(self.responses(lake), lake))
 
-    def run(self, lake: Lake, until: datetime | None = None, reload: bool = False) -> None:
+    def run(self, lake: Lake, reload: bool = False, until: datetime | None = None) -> None:
         """Load the runs that are new, or have new responses, since they were logged; with `reload`, all runs.
 
         `until` leaves responses fetched from that time on for a later load. A run is logged only after its rows are
@@ -137,14 +138,15 @@ class PositionSampler(Loader):
         """One row per sampled poll, with the number of positions that it had then."""
         return TableSpec(self.name, ["fetched_at"], partition=None, layer="ops/load_log")
 
-    def run(self, lake: Lake) -> None:
+    def run(self, lake: Lake, reload: bool = False) -> None:
         """Sample the new polls. One that has gained late rows is sampled again as a whole, since its ranks shift."""
         log, settings = lake.table(self.log), lake.settings
         log.recover()
+        resume = log.exists() and not reload
         polls = lake.raw("position_snapshots").groupBy("fetched_at").agg(F.count("*").alias("positions"))
-        pending = checkpointed(not_matching(polls, log.read(), polls.columns) if log.exists() else polls)
+        pending = checkpointed(not_matching(polls, log.read(), polls.columns) if resume else polls)
         first_day = pending.agg(F.min(utc_day("fetched_at"))).first()[0]
-        if first_day is None and log.exists():
+        if resume and first_day is None:
             return
         sample = sample_positions(
             read_all_tiers(lake, "position_snapshots", first_day),

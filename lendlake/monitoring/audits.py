@@ -1,4 +1,4 @@
-"""Audits of the raw layer: half-finished runs, missing days and restated figures."""
+"""Audits of stored data: half-finished runs, missing days, restated figures, and what each mart holds."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from lendlake.marts.lending import MARKET
 from lendlake.operators.joins import union_all
 from lendlake.operators.latest import days_of
 from lendlake.operators.versions import VERSION_ORDER, with_changed_flag
+from lendlake.sources.literals import no_rows
 
 # For each snapshot table, the entity that has one close per day.
 SNAPSHOT_ENTITIES = {
@@ -20,6 +21,13 @@ SNAPSHOT_ENTITIES = {
     "vault_snapshots": ("chain_id", "lower(vault_address)"),
     "pool_snapshots": ("lower(protocol)", "symbol"),
 }
+# For the marts that `mart_days` can summarise, the dollar amount that it adds up.
+MAIN_AMOUNTS = {
+    "market_daily": "supply_assets_usd",
+    "vault_daily": "total_assets_usd",
+    "curator_daily": "tvl_usd",
+    "pool_daily": "total_supply_usd",
+}
 
 
 def partial_runs(snapshots: Mapping[str, DataFrame], ledger: DataFrame) -> DataFrame:
@@ -76,3 +84,23 @@ def tvl_restatements(versions: DataFrame) -> DataFrame:
         )
         .where("restatements > 0")
     )
+
+
+def tvl_provenance(versions: DataFrame) -> DataFrame:
+    """For every third-party TVL figure, the version that readers get, its source, and how many versions there are."""
+    version = F.struct("tvl_usd", "source_id", F.col("fetched_at").alias("as_of"))
+    return (
+        versions.groupBy("slug", "chain", F.col("tvl_date").alias("day"))
+        .agg(F.max_by(version, F.struct(*VERSION_ORDER)).alias("newest"), F.count("*").alias("versions"))
+        .select("slug", "chain", "day", "newest.*", "versions")
+    )
+
+
+def mart_days(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """Per mart and day, its rows, the total of its main amount and its latest `as_of`, to see what a build left."""
+    rows = [mart.selectExpr("*", f"'{name}' AS mart", f"{MAIN_AMOUNTS[name]} AS usd") for name, mart in marts.items()]
+    return (
+        union_all([*rows, no_rows(rows[0].sparkSession, "as_of TIMESTAMP")])
+        .groupBy("mart", "day")
+        .agg(F.count("*").alias("row_count"), F.sum("usd").alias("total_usd"), F.max("as_of").alias("as_of"))
+    )

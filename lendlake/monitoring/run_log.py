@@ -39,6 +39,7 @@ class RunLog:
         self._add(job, "finish", source, "error" if error else "ok", min(rows, LARGEST_COUNT), error)
 
     def flush(self) -> None:
+        """Write the buffered events."""
         events, self._events = self._events, []
         rows = literal_rows(self._lake.spark, events, RUN_EVENTS.schema)
         self._lake.table(RUN_EVENTS.spec).merge(rows.withColumn("day", utc_day(RUN_EVENTS.time)))

@@ -3,6 +3,9 @@
 Both operators shrink the graphs with joins for as long as any is too large for one task. What is left of each
 graph then provably fits one task and is finished there, so a long thin tail does not cost one shuffle per step.
 Edges have the scope's columns, which are never null, and the text columns `node` and `target`.
+
+Each step is written out as a table. A checkpoint would keep the size estimate of the joins behind it, and those
+multiply from step to step until planning takes longer than the work.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 from lendlake.operators import task_rows
 from lendlake.operators.joins import broadcast_if_few, lookup, union_all
 from lendlake.session import checkpointed
+from lendlake.sources.folder import Folder
 
 # A search that is still going after this many steps is following long paths. What it has left is then split into its
 # connected parts, most of which fit a task.
@@ -33,18 +37,19 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     if _each_fits_a_task(edges, scope):
         return _components_in_task(edges, scope)
 
-    members = None
-    for step in count():
-        merged_into, edges = _contract(edges, scope, seed=step)
-        members = merged_into if members is None else checkpointed(_follow(members, merged_into, scope))
-        if _each_fits_a_task(edges, scope):
-            break
-    remainder = _components_in_task(edges, scope).withColumnRenamed("component", "root")
-    members = checkpointed(_follow(members, remainder, scope))
-    components = members.groupBy(*scope, "root").agg(
-        F.min("node").alias("component"), F.count("*").alias("component_size")
-    )
-    return lookup(members, components, [*scope, "root"]).drop("root")
+    with Folder.scratch(edges.sparkSession, "components") as steps:
+        members, edges = _contract(edges, scope, steps, seed=0)
+        for seed in count(1):
+            if _each_fits_a_task(edges, scope):
+                break
+            merged_into, edges = _contract(edges, scope, steps, seed)
+            members = steps.store(_follow(members, merged_into, scope))
+        remainder = _components_in_task(edges, scope).withColumnRenamed("component", "root")
+        members = steps.store(_follow(members, remainder, scope))
+        components = members.groupBy(*scope, "root").agg(
+            F.min("node").alias("component"), F.count("*").alias("component_size")
+        )
+        return checkpointed(lookup(members, components, [*scope, "root"]).drop("root"))
 
 
 def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -52,45 +57,52 @@ def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
 
     `sources` has the scope's columns and `node`.
     """
-    node = [*scope, "node"]
-    edges = edges.where("target IS NOT NULL").select(*node, "target")
-    frontier = sources.select(*node, F.col("node").alias("source")).distinct()
-    settled = []
-    for depth in count():
-        remaining = checkpointed(union_all([edges, frontier]))
-        if _each_fits_a_task(remaining, scope):
-            return union_all([_search_in_task(remaining, scope, depth), *settled])
-        if depth and depth % STEPS_BETWEEN_SPLITS == 0:
-            small_parts, remaining = _split_off_small_parts(remaining, scope)
-            settled.append(_search_in_task(small_parts, [*scope, "component"], depth).drop("component"))
-        frontier = remaining.where("source IS NOT NULL").drop("target")
-        settled.append(frontier.withColumn("hops", F.lit(depth)))
-        # Settled nodes need no way out any more, and a graph without a frontier is done.
-        edges = remaining.where("target IS NOT NULL").drop("source").join(frontier, node, "left_anti")
-        edges = lookup(edges, broadcast_if_few(frontier.select(*scope).distinct()), scope, "left_semi")
-        reached = edges.join(frontier.withColumnRenamed("node", "target"), [*scope, "target"])
-        frontier = reached.groupBy(*node).agg(F.min("source").alias("source"))
+    # What remains of the search: edges, which have a target, and frontier nodes, which have a source.
+    frontier = sources.select(*scope, "node", F.col("node").alias("source")).distinct()
+    remaining = checkpointed(union_all([edges.where("target IS NOT NULL").select(*scope, "node", "target"), frontier]))
+    if _each_fits_a_task(remaining, scope):
+        return _search_in_task(remaining, scope, depth=0)
+
+    with Folder.scratch(edges.sparkSession, "hops") as steps:
+        settled = []
+        for depth in count():
+            if depth and depth % STEPS_BETWEEN_SPLITS == 0:
+                small_parts, remaining = _split_off_small_parts(remaining, scope, steps)
+                settled.append(_search_in_task(small_parts, [*scope, "component"], depth).drop("component"))
+            settled.append(remaining.where("source IS NOT NULL").drop("target").withColumn("hops", F.lit(depth)))
+            remaining = steps.store(_advance(remaining, scope))
+            if _each_fits_a_task(remaining, scope):
+                return checkpointed(union_all([_search_in_task(remaining, scope, depth + 1), *settled]))
 
 
 def _each_fits_a_task(rows: DataFrame, scope: Sequence[str]) -> bool:
     return rows.groupBy(*scope).count().where(F.col("count") > task_rows(rows.sparkSession)).isEmpty()
 
 
-def _split_off_small_parts(remaining: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _advance(remaining: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Move the frontier one edge on. Its old nodes need no way out any more, and a graph without any is done."""
+    frontier = remaining.where("source IS NOT NULL").drop("target")
+    edges = remaining.where("target IS NOT NULL").drop("source").join(frontier, [*scope, "node"], "left_anti")
+    edges = lookup(edges, broadcast_if_few(frontier.select(*scope).distinct()), scope, "left_semi")
+    reached = edges.join(frontier.withColumnRenamed("node", "target"), [*scope, "target"])
+    return union_all([edges, reached.groupBy(*scope, "node").agg(F.min("source").alias("source"))])
+
+
+def _split_off_small_parts(remaining: DataFrame, scope: Sequence[str], steps: Folder) -> tuple[DataFrame, DataFrame]:
     """The rows of the connected parts that fit a task, with their `component`, and those of the larger parts.
 
     Parts that the search has no frontier in can never be reached, and are in neither.
     """
     part = [*scope, "component"]
     components = connected_components(remaining, scope).drop("component_size")
-    labelled = checkpointed(lookup(remaining, components, [*scope, "node"]))
+    labelled = steps.store(lookup(remaining, components, [*scope, "node"]))
     sizes = labelled.groupBy(*part).agg(F.count("*").alias("rows"), F.count("source").alias("frontier"))
-    sized = checkpointed(lookup(labelled, sizes.where("frontier > 0"), part, "inner"))
+    sized = steps.store(lookup(labelled, sizes.where("frontier > 0"), part, "inner"))
     fits = F.col("rows") <= task_rows(remaining.sparkSession)
     return sized.where(fits), sized.where(~fits).select(*remaining.columns)
 
 
-def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> tuple[DataFrame, DataFrame]:
+def _contract(edges: DataFrame, scope: Sequence[str], steps: Folder, seed: int) -> tuple[DataFrame, DataFrame]:
     """Merge every node into the neighbour with the lowest hash; return that mapping and the edges that remain.
 
     A fresh hash at each step removes at least a quarter of the nodes on average, whatever the shape of the graph
@@ -98,14 +110,14 @@ def _contract(edges: DataFrame, scope: Sequence[str], seed: int) -> tuple[DataFr
     """
     both_ways = union_all([edges, edges.selectExpr(*scope, "target AS node", "node AS target")])
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "target")]
-    merged_into = checkpointed(both_ways.groupBy(*scope, "node").agg(F.min(F.least(*ends))["id"].alias("root")))
+    merged_into = steps.store(both_ways.groupBy(*scope, "node").agg(F.min(F.least(*ends))["id"].alias("root")))
     for end in ("node", "target"):
         edges = edges.join(merged_into.withColumnRenamed("node", end), [*scope, end])
         edges = edges.drop(end).withColumnRenamed("root", end)
     between_roots = edges.where("node <> target").selectExpr(
         *scope, "least(node, target) AS node", "greatest(node, target) AS target"
     )
-    return merged_into, checkpointed(between_roots.distinct())
+    return merged_into, steps.store(between_roots.distinct())
 
 
 def _follow(members: DataFrame, merged_into: DataFrame, scope: Sequence[str]) -> DataFrame:

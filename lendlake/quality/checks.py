@@ -44,6 +44,7 @@ class Check:
 
 
 def not_null(model: str, column: str, where: str | None = None) -> Check:
+    """Every row has a value."""
     return Check(model, "not_null", column, f"{column} IS NOT NULL", where=where)
 
 
@@ -53,6 +54,7 @@ def unique(model: str, *keys: str, where: str | None = None) -> Check:
 
 
 def accepted_values(model: str, column: str, values: Iterable[str], where: str | None = None) -> Check:
+    """Values are among the given texts."""
     literals = ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)
     return Check(model, "accepted_values", column, f"{column} IN ({literals})", where=where)
 

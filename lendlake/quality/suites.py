@@ -129,10 +129,12 @@ def foundation_checks() -> list[Check]:
 
 
 def all_checks(settings: Settings = DEFAULTS) -> list[Check]:
+    """Every test, as the hourly run executes them."""
     return [*lending_checks(), *rwa_checks(), *pool_reserve_checks(settings), *foundation_checks()]
 
 
 def checks_of(model: str, settings: Settings = DEFAULTS) -> list[Check]:
+    """The tests of one model."""
     return [check for check in all_checks(settings) if check.model == model]
 
 

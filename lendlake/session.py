@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a small cached batch shrink to a few partitions, as an uncached one would.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run repeats several hundred small query stages, more than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.

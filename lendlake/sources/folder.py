@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import checkpoint_dir
 
@@ -24,6 +24,14 @@ class Folder:
         """A new folder under the cluster's shared checkpoint folder."""
         return cls(spark, checkpoint_dir(spark)).new_child(label)
 
+    def __enter__(self) -> Folder:
+        """Use a folder that this run made for the length of a block, and delete it afterwards."""
+        self._require_made_here()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        self.remove()
+
     def __truediv__(self, name: str) -> Folder:
         if ".." in name.split("/"):
             raise ValueError(f"{name!r} leads out of {self.path}")
@@ -63,6 +71,12 @@ class Folder:
             stream.close()
         draft.move_to(self / name)
 
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write rows to a new subfolder and return them as read from there, without their lineage."""
+        path = self.new_child("rows").path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
     def move_to(self, target: Folder) -> None:
         """Publish something that this run made under its final name."""
         self._require_made_here()

@@ -54,6 +54,7 @@ class Lake:
         return self.root.spark
 
     def with_settings(self, **changes) -> Lake:
+        """The same lake with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
 
     def table(self, spec: TableSpec) -> Table:

@@ -15,6 +15,7 @@ from lendlake.sources.schemas import ASSET_REGISTRY
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -68,4 +68,5 @@ HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts)
 
 
 def read_alerts(lake: Lake) -> DataFrame:
+    """The alerts that stand after all batches so far."""
     return lake.table(ALERTS).read().drop("day")

@@ -50,12 +50,11 @@ class Stream:
 
     def replay(self, lake: Lake, rows: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
         """Fill a new lake from stored rows, delivered in order of fetch time. The stream stops after each delivery."""
-        folder = Folder.scratch(lake.spark, "replay")
-        outbox, landing = folder / "outbox", folder / "landing"
         fetched = F.unix_seconds("fetched_at")
         shares = [(number + 1) / deliveries for number in range(deliveries)]
         bounds = rows.agg(F.percentile_approx(fetched, shares, 100)).first()[0]
-        try:
+        with Folder.scratch(lake.spark, "replay") as folder:
+            outbox, landing = folder / "outbox", folder / "landing"
             if bounds:
                 delivery = sum((fetched > bound).cast("int") for bound in bounds)
                 rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
@@ -66,8 +65,6 @@ class Stream:
                 if files.exists():
                     files.move_to(landing / str(number))
                     self.start(lake, landing.path).awaitTermination()
-        finally:
-            folder.remove()
 
 
 def batch_log(name: str) -> TableSpec:

@@ -24,7 +24,7 @@ def _update_history(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     versions = batch.selectExpr("slug", "chain", "tvl_date AS day", *VERSION_ORDER, *TVL_AMOUNTS)
     days = [row.day for row in log_batch(fetches, versions, batch_id).select("day").distinct().collect()]
     # A version that was delivered twice follows itself, and so counts as unchanged.
-    touched = fetches.read().where(F.col("day").isin(days))
+    touched = fetches.read().where(F.col("day").isin(days)).drop("batch_id")
     lake.table(HISTORY).replace_partitions(changed_versions(touched, _KEYS, TVL_AMOUNTS))
 
 
@@ -32,4 +32,5 @@ TVL_CHANGES = Stream("tvl_changes", TVL_VERSIONS, _update_history)
 
 
 def read_history(lake: Lake) -> DataFrame:
+    """Each figure's first version and every change to it."""
     return lake.table(HISTORY).read().select(*HISTORY.keys, "fetched_at", *TVL_AMOUNTS)

@@ -75,7 +75,7 @@ def test_a_missing_rate_still_weighs(evaluate):
     assert evaluate(weighted_mean("rate", "usd"), schema, [(4.0, 0.0)]) == [None]
 
 
-@settings(max_examples=5, deadline=None, database=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.integers(0, 2**256 - 1) | st.integers(0, 2 * 10**38), max_size=40))
 def test_words_decode_like_python_integers(evaluate, numbers):
     numbers = [0, 2**63, 2**64, 10**38 - 1, 10**38, 2**128, 2**255, *numbers]

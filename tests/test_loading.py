@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import read_all_tiers
 from lendlake.ingest import legacy, loaders, loading
+from lendlake.monitoring.audits import tvl_provenance
 from lendlake.plans.nightly import run_nightly
 from tests.support import Stopped, at, data_files, on, page, raw_rows, response, rows_of, stop_at, values_of
 
@@ -133,6 +134,8 @@ def test_tvl_import_adds_one_version_per_run_id(spark, lake):
     source = raw_rows(spark, "tvl_versions", versions, slug="s", chain="c", tvl_date=on(1))
     assert [legacy.import_tvl(lake, source, run_id).rows_written for run_id in (7, 7)] == [1, 0]
     assert rows_of(lake.raw("tvl_versions"), "run_id", "tvl_usd", "fetched_at") == [(7, 2, lake.settings.now)]
+    lake.add_raw("tvl_versions", source)
+    assert rows_of(tvl_provenance(lake.raw("tvl_versions")), "source_id", "versions") == [("legacy", 3)]
 
 
 def test_history_sync_needs_a_rescan_for_late_rows(spark, lake):

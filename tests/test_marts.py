@@ -12,6 +12,7 @@ from lendlake import Lake
 from lendlake.marts import funds, lending, pools, rwa, staging
 from lendlake.marts.build import backfill_mart, build_mart, build_marts, compute, create_views, repair_mart
 from lendlake.marts.catalog import MARTS, STAGES, VIEWS, Write
+from lendlake.monitoring.audits import mart_days
 from lendlake.session import run_together
 from lendlake.sources.literals import literal_rows
 from lendlake.statements import statement
@@ -38,6 +39,7 @@ def test_curators_are_credited_with_vaults_listed_at_the_close(rows):
         ("Ada", 1, 1, 1, 1000, 0.25, pytest.approx(15)),
         ("UNATTRIBUTED", 3, 0, 2, 3000, 0.75, 0),
     ]
+    assert rows_of(mart_days({"vault_daily": vaults})) == [("vault_daily", on(30), 5, 4000, at(30, 23))]
 
 
 def test_health_bands_include_their_lower_bound(rows):

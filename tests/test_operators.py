@@ -235,3 +235,10 @@ def test_long_ladders_in_a_large_graph_do_not_take_a_shuffle_per_step(spark):
         found = rows_of(hops_to_nearest(edges, sources, ["graph"]), "node", "hops", "source")
     assert found == sorted((f"{ladder}{step}", step, f"{ladder}0") for ladder in "ab" for step in range(401))
     assert 0 < len(jobs) < 400
+
+
+def test_a_search_of_many_distributed_steps_finishes(spark):
+    chain = spark.range(32).selectExpr("1 AS graph", "'n' || (id + 1) AS node", "'n' || id AS target")
+    with configured(spark, {TASK_ROWS_SETTING: "3"}):
+        found = hops_to_nearest(chain, literal_rows(spark, [(1, "n0")], "graph INT, node STRING"), ["graph"])
+    assert values_of(found, "hops") == list(range(33))

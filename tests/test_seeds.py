@@ -10,10 +10,10 @@ from tests.support import assert_same_rows, raw_rows, rows_of, values_of
 HEADER = "entry_id,kind,ticker,asset_id,asset_name,asset_class,issuer,is_stablecoin,aum_scope,chain_id,address,decimals"
 HEADER += ",evidence"
 AWKWARD = ['a, "b"', "back\\slash\\", '\\"', '"', '""', "#", "null", "Ünï ✓"]
-AWKWARD += ["one\ntwo", "one\r\ntwo\r", "  outer  ", " "]
+AWKWARD += ["one\ntwo", "one\r\ntwo\r", "  outer  ", " ", '\x00"']
 
 
-@settings(max_examples=3, deadline=None, database=None)
+@settings(max_examples=3, deadline=None, derandomize=True)
 @given(st.lists(st.text(min_size=1), max_size=30))
 def test_any_text_survives_export_and_load(spark, tmp_path_factory, texts):
     folder = str(tmp_path_factory.mktemp("seeds") / "csv")
