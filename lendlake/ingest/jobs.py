@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import midnight
 from lendlake.ingest import clusters, loaders
 from lendlake.ingest.loading import Loader
-from lendlake.session import checkpointed
+from lendlake.session import checkpointed, spread
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
 from lendlake.sources.responses import GOOD, rejected_responses, with_verdict
@@ -21,7 +21,8 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every saved response. The rejected ones go to a quarantine with their bodies."""
     lake = Lake.scratch(spark, data_dir)
     rejected = F.col("verdict") != GOOD
-    graded = checkpointed(with_verdict(lake.raw("api_responses")).withColumn("body", F.when(rejected, F.col("body"))))
+    graded = with_verdict(spread(lake.raw("api_responses"), ["response_id"]))
+    graded = checkpointed(graded.withColumn("body", F.when(rejected, F.col("body"))))
     lake.table(QUARANTINE).insert_absent(graded.where(rejected))
     return graded.select("response_id", "run_id", "endpoint", "verdict")
 

@@ -205,22 +205,23 @@ CLUSTER_COLLATERALS = ResponseLoader(
     table=TableSpec("cluster_collaterals", ["run_id", "chain_id", "borrow_vault", "item_no"]),
 )
 
-# Loaders run side by side, so the slow ones are listed first.
-LOADERS: tuple[Loader, ...] = (
-    POSITION_SAMPLE,
-    CLUSTER_COLLATERALS,
-    CLUSTER_VAULTS,
-    EMODES,
-    MARKETS,
-    VAULTS,
-    CHAIN_TVL,
-    TOKEN_SUPPLY,
-    INVESTOR_TRANSACTIONS,
-    FUND_HISTORY,
-    RESERVES_V3,
-    RESERVES_V4,
-    RESERVE_MARKETS,
-    FUND_TOKENS,
-    FUND_POOLS,
-    CURATORS,
-)
+# Chains run side by side, the slow ones first, and the loaders of a chain in turn. The sample ranks the markets that
+# were known before the run, so it precedes the loader that adds to them.
+CHAINS: tuple[tuple[Loader, ...], ...] = (
+    (POSITION_SAMPLE, MARKETS),
+    (CLUSTER_COLLATERALS,),
+    (CLUSTER_VAULTS,),
+    (EMODES,),
+    (VAULTS,),
+    (CHAIN_TVL,),
+    (TOKEN_SUPPLY,),
+    (INVESTOR_TRANSACTIONS,),
+    (FUND_HISTORY,),
+    (RESERVES_V3,),
+    (RESERVES_V4,),
+    (RESERVE_MARKETS,),
+    (FUND_TOKENS,),
+    (FUND_POOLS,),
+    (CURATORS,),
+)
+LOADERS = tuple(loader for chain in CHAINS for loader in chain)

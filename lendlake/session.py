@@ -1,9 +1,9 @@
-"""Spark session set-up, reliable checkpoints and side-by-side jobs."""
+"""Spark session set-up, reliable checkpoints, and keeping all cores busy."""
 
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -27,6 +27,10 @@ LOCAL_DEFAULTS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "100
 
 CONCURRENT_JOBS = 8
 
+# Up to this size, starting tasks and creating files take longer than the work on the rows.
+SMALL_SOURCE_BYTES = 4 * 2**20
+ROW_GROUP_BYTES = 128 * 2**20
+
 
 def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit applies."""
@@ -76,6 +80,15 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out to all cores before costly work on each, if their source may have fewer row groups than that.
+
+    A scan cannot split a Parquet row group, and one of well-compressed text can hold minutes of work.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if SMALL_SOURCE_BYTES < source_bytes(rows) < cores * ROW_GROUP_BYTES else rows
+
+
 def run_together[T](spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent jobs at once, so that none leaves the cluster idle, and return their results in order.
 

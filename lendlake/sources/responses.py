@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.session import spread
+
 GOOD = "good"
 
 # Where and when a loaded row came from.
@@ -47,7 +49,8 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def answers(responses: DataFrame, *endpoints: str) -> DataFrame:
     """The good responses of some endpoints. Other endpoints' bodies are not parsed."""
-    return responses.where(F.col("endpoint").isin(*endpoints)).where(f"{_VERDICT} = '{GOOD}'")
+    good = responses.where(F.col("endpoint").isin(*endpoints)).where(f"{_VERDICT} = '{GOOD}'")
+    return spread(good, ["response_id"])
 
 
 def json_at(text: str, path: str, data_type: str) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.times import utc_day
 from lendlake.operators.joins import not_matching, union_all
+from lendlake.session import spread
 from lendlake.sources.folder import Folder
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import RawTable
@@ -57,7 +58,8 @@ class Stream:
             outbox, landing = folder / "outbox", folder / "landing"
             if bounds:
                 delivery = sum((fetched > bound).cast("int") for bound in bounds)
-                rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox.path)
+                numbered = spread(rows, self.source.spec.keys).withColumn("delivery", delivery)
+                numbered.write.partitionBy("delivery").parquet(outbox.path)
             else:
                 rows.write.parquet((outbox / "delivery=0").path)
             for number in range(deliveries):
