@@ -38,12 +38,16 @@ _COUNTING_BLOCK_BYTES = 4 * 2**20
 
 @dataclass(frozen=True)
 class Limits:
-    """When a text is rejected. The distances are those allowed to a long text; a short one gets its sampling noise."""
+    """When a text is rejected.
+
+    Each distance is allowed while the other is 0, and together they must stay within the ellipse that these span. A
+    short text is allowed its sampling noise on top.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.25
-    max_word_distance: float = 0.30
+    max_character_distance: float = 0.30
+    max_word_distance: float = 0.33
 
 
 @dataclass(frozen=True)
@@ -205,7 +209,7 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference],
         pair = js_distance(_shares(classes), np.array(reference.class_shares)), js_distance(_shares(common), expected)
         allowed = _allowed(classes, limits.max_character_distance), _allowed(common, limits.max_word_distance)
         distances.append(pair)
-        strains.append(np.max(np.divide(pair, allowed), axis=0))
+        strains.append(np.hypot(*np.divide(pair, allowed)))
 
     nearest, short = np.argmin(strains, axis=0), words.counts < max(limits.min_words, 1)
     langs = pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=short))
