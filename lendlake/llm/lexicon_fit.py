@@ -52,7 +52,8 @@ def fit_lexicon(
         examples = steps.store(folded)
 
         terms = _marking_terms(_word_counts(examples), steps).orderBy(F.desc("evidence"), "term").limit(max_terms)
-        lexicon = replace(start, weights={**start.weights, **dict(terms.select("term", "weight").collect())})
+        learned = _without_covered(dict(terms.select("term", "weight").collect()))
+        lexicon = replace(start, weights={**start.weights, **learned})
         densities = with_toxicity(examples, lexicon).groupBy("doc_id", "toxic").agg(F.max("density")).drop("doc_id")
         stands_for = {label: max(1, total / examples_per_label) for label, total in totals.items()}
         return replace(lexicon, threshold=_best_threshold(densities.collect(), stands_for) or start.threshold)
@@ -99,6 +100,15 @@ def _marking_terms(counts: DataFrame, steps: Folder) -> DataFrame:
     return marking.select("term", weight.alias("weight"), evidence.alias("evidence"))
 
 
+def _without_covered(weights: dict[str, float]) -> dict[str, float]:
+    """Leave out the terms that can never count, because a shorter stem fits them and weighs as much."""
+
+    def is_covered(term):
+        return any(weights.get(stem, 0) >= weights[term] for stem in {f"{term[:n]}*" for n in STEM_LENGTHS} - {term})
+
+    return {term: weight for term, weight in weights.items() if not is_covered(term)}
+
+
 def _best_threshold(examples: list[tuple[bool, float]], stands_for: dict[bool, float]) -> float | None:
     """The middle of the gap between densities that misjudges the fewest labelled documents; of several, the widest."""
     toxic = np.array([label for label, _ in examples])

@@ -27,6 +27,7 @@ PRIOR_WORDS = 100
 
 _SIGN_AS_LETTER = re.compile(r"[@!$](?:(?<=\w.)|(?<=\$))(?=\$?\w)")
 _DIGIT = re.compile("[0134578]")
+_DIACRITIC = re.compile(r"[\u0300-\u036f]")
 
 
 @dataclass(frozen=True)
@@ -69,12 +70,14 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFr
 
 
 def fold(text: str) -> str:
-    """The words in plain lower-case letters, parted by single spaces.
+    """The words in lower-case letters, parted by single spaces.
 
-    Accents and invisible characters go, look-alikes become Latin letters and punctuation parts words. Digits and signs
-    become letters only in words, so numbers and closing exclamation marks stay what they are.
+    Invisible characters and stray diacritics go, look-alikes become Latin letters and punctuation parts words. Accented
+    letters stay, since they tell words apart. Digits and signs become letters only in words, so numbers and closing
+    exclamation marks stay what they are.
     """
-    text = _SIGN_AS_LETTER.sub(lambda sign: sign[0].translate(SUBSTITUTIONS), text).translate(_FOLDED)
+    text = _SIGN_AS_LETTER.sub(lambda sign: sign[0].translate(SUBSTITUTIONS), unicodedata.normalize("NFC", text))
+    text = text.translate(_FOLDED)
     words = text.split()
     if _DIGIT.search(text):
         words = [word if word.isalpha() or word.isdigit() else word.translate(SUBSTITUTIONS) for word in words]
@@ -85,8 +88,8 @@ class _FoldedCharacters(dict):
     """A translation table that works out each character when it first occurs."""
 
     def __missing__(self, code: int) -> str:
-        parts = unicodedata.normalize("NFKD", chr(code)).casefold()
-        visible = [HOMOGLYPHS.get(part, part) for part in parts if unicodedata.category(part) not in ("Mn", "Me", "Cf")]
+        parts = _DIACRITIC.sub("", unicodedata.normalize("NFKC", chr(code)).casefold())
+        visible = [HOMOGLYPHS.get(part, part) for part in parts if unicodedata.category(part) != "Cf"]
         self[code] = "".join(part if unicodedata.category(part)[0] in "LMN" else " " for part in visible)
         return self[code]
 
