@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendlake.marts import staging
-from lendlake.operators.joins import lookup
+from lendlake.operators.joins import lookup_around_hubs
 from lendlake.operators.latest import first_per_key, last_poll
 from lendlake.sources.seeds import first_entries
 
@@ -51,7 +51,7 @@ def cluster_pair_daily(vaults: DataFrame, polled_vaults: DataFrame) -> DataFrame
         "supply_usd AS collateral_vault_supply_usd",
     )
     return (
-        lookup(accepted, collateral, ["day", "chain_id", "collateral_vault"])
+        lookup_around_hubs(accepted, collateral, ["day", "chain_id", "collateral_vault"], spread_by="row_id")
         .where("asset_class IS NOT NULL OR collateral_class IS NOT NULL")
         .selectExpr(
             "row_id",

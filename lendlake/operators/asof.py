@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import union_all
-from lendlake.operators.ordered import carry_forward, has_hot_group
+from lendlake.operators.ordered import apart_if_hot, carry_forward
 
 
 def asof_join(
@@ -30,5 +30,5 @@ def asof_join(
     )
     # A null sorts first, which puts states before the events of the same instant.
     order = ["_time", "_event", *[f"_state.{name}" for name in tie_breakers]]
-    filled = carry_forward(timeline, keys, order, "_state", hot=has_hot_group(timeline, keys))
+    filled = apart_if_hot(timeline, keys, lambda rows, hot: carry_forward(rows, keys, order, "_state", hot))
     return filled.where("_event IS NOT NULL").select("_event.*", "_state.*")

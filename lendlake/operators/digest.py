@@ -64,9 +64,10 @@ def _stream_buckets(hashes: DataFrame, by: str) -> DataFrame:
         digests, counts, key_type = {}, {}, None
         for batch in batches:
             key_type = batch.schema.field(by).type
-            for key, run in batch.to_pandas().groupby([by, "bucket"], sort=False)["hash"]:
-                digests.setdefault(key, hashlib.md5(usedforsecurity=False)).update("".join(run).encode())
-                counts[key] = counts.get(key, 0) + len(run)
+            runs = pa.table(batch).group_by([by, "bucket"], use_threads=False).aggregate([("hash", "list")])
+            for group, bucket, run in zip(*(runs[name].to_pylist() for name in (by, "bucket", "hash_list"))):
+                digests.setdefault((group, bucket), hashlib.md5(usedforsecurity=False)).update("".join(run).encode())
+                counts[group, bucket] = counts.get((group, bucket), 0) + len(run)
         if digests:
             yield pa.record_batch(
                 {

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators import task_rows
-from lendlake.operators.joins import broadcast_if_few, lookup, union_all
+from lendlake.operators.joins import broadcast_if_few, lookup, lookup_around_hubs, union_all
 from lendlake.session import checkpointed
 from lendlake.sources.folder import Folder
 
@@ -84,7 +84,9 @@ def _advance(remaining: DataFrame, scope: Sequence[str]) -> DataFrame:
     frontier = remaining.where("source IS NOT NULL").drop("target")
     edges = remaining.where("target IS NOT NULL").drop("source").join(frontier, [*scope, "node"], "left_anti")
     edges = lookup(edges, broadcast_if_few(frontier.select(*scope).distinct()), scope, "left_semi")
-    reached = edges.join(frontier.withColumnRenamed("node", "target"), [*scope, "target"])
+    reached = lookup_around_hubs(
+        edges, frontier.withColumnRenamed("node", "target"), [*scope, "target"], "node", "inner"
+    )
     return union_all([edges, reached.groupBy(*scope, "node").agg(F.min("source").alias("source"))])
 
 
@@ -111,8 +113,8 @@ def _contract(edges: DataFrame, scope: Sequence[str], steps: Folder, seed: int)
     both_ways = union_all([edges, edges.selectExpr(*scope, "target AS node", "node AS target")])
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("node", "target")]
     merged_into = steps.store(both_ways.groupBy(*scope, "node").agg(F.min(F.least(*ends))["id"].alias("root")))
-    for end in ("node", "target"):
-        edges = edges.join(merged_into.withColumnRenamed("node", end), [*scope, end])
+    for end, other_end in ("target", "node"), ("node", "target"):
+        edges = lookup_around_hubs(edges, merged_into.withColumnRenamed("node", end), [*scope, end], other_end, "inner")
         edges = edges.drop(end).withColumnRenamed("root", end)
     between_roots = edges.where("node <> target").selectExpr(
         *scope, "least(node, target) AS node", "greatest(node, target) AS target"
@@ -123,7 +125,7 @@ def _contract(edges: DataFrame, scope: Sequence[str], steps: Folder, seed: int)
 def _follow(members: DataFrame, merged_into: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point each node at the root that its root was merged into, if it was."""
     onward = merged_into.selectExpr(*scope, "node AS root", "root AS onward")
-    return members.join(onward, [*scope, "root"], "left").selectExpr(*scope, "node", "coalesce(onward, root) AS root")
+    return lookup(members, onward, [*scope, "root"]).selectExpr(*scope, "node", "coalesce(onward, root) AS root")
 
 
 def _components_in_task(edges: DataFrame, scope: Sequence[str]) -> DataFrame:

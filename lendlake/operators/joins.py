@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 
 from lendlake.functions import ColumnOrName
 from lendlake.operators.latest import first_per_key
+from lendlake.operators.ordered import in_hot_group
 from lendlake.session import checkpointed
 
 # Rows of a few short keys each, so some tens of megabytes.
 BROADCAST_ROWS = 200_000
+# A hub's facts are dealt out in this many parts, each of which gets a copy of its one dimension row.
+HUB_PARTS = 512
 
 
 def broadcast_if_few(keys: DataFrame, row_count: int | None = None) -> DataFrame:
@@ -39,6 +42,22 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.select("*", key).join(keyed, "_key", how).drop("_key")
 
 
+def lookup_around_hubs(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """`lookup`, with the facts of hot keys dealt out by the column `spread_by`. Other keys are joined as they are.
+
+    Spark judges skew by compressed size, and so overlooks a hub whose narrow rows all repeat one long key.
+    """
+    is_hub = in_hot_group(facts, keys)
+    if is_hub is None:
+        return lookup(facts, dimension, keys, how)
+    parts = F.when(is_hub, HUB_PARTS).otherwise(1)
+    dealt = facts.withColumn("_part", F.pmod(F.hash(spread_by), parts))
+    copies = dimension.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt, copies, [*keys, "_part"], how).drop("_part")
+
+
 def matching(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`; null equals null."""
     return _filter_by_key(rows, other, keys, "left_semi")

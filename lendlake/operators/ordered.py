@@ -1,13 +1,13 @@
 """Ranks, neighbours and carried values within groups of any size.
 
-A window sorts a whole group in one task. So these operators first look for a hot group, and if there is one, sort all
-rows across tasks into slices and pass only one row per group and slice between them. An order must leave no ties
-between rows that differ.
+A window sorts a whole group in one task. So these operators first look for hot groups, sort only their rows across
+tasks into slices, and pass one row per group and slice between them. An order must leave no ties between rows that
+differ.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -20,17 +20,39 @@ from lendlake.session import checkpointed, source_bytes
 _SAMPLED_PER_TASK = 100
 # Even compressed, a raw row takes about this much, so smaller inputs need no sample.
 _SMALLEST_ROW_BYTES = 16
+# Any group beyond the largest so many is too small a share of the rows to hold a stage up.
+_MOST_HOT_GROUPS = 10_000
 _SLICE = ["_group", "_slice"]
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
-    """Whether some key holds more rows than one task should take. It is an estimate, and only ever picks a plan."""
+def in_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName], within: Sequence[str] = ()) -> Column | None:
+    """A condition for the keys that hold more rows than one task should take, or None if there are none.
+
+    With `within`, only rows that also agree in those columns count together. It is an estimate, and only picks a plan.
+    """
     limit = task_rows(rows.sparkSession)
     if source_bytes(rows) < limit * _SMALLEST_ROW_BYTES:
-        return False
+        return None
     fraction = min(1.0, _SAMPLED_PER_TASK / limit)
-    sampled = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    return not sampled.groupBy("key").count().where(F.col("count") > limit * fraction).isEmpty()
+    sampled = rows.select(F.xxhash64(*keys).alias("key"), *within).sample(fraction, seed=0)
+    large = sampled.groupBy("key", *within).count().where(F.col("count") > limit * fraction)
+    hot = {row.key for row in large.orderBy(F.desc("count")).select("key").take(_MOST_HOT_GROUPS)}
+    return F.xxhash64(*keys).isin(sorted(hot)) if hot else None
+
+
+def has_hot_group(rows: DataFrame, keys: Sequence[ColumnOrName]) -> bool:
+    """Whether some key holds more rows than one task should take."""
+    return in_hot_group(rows, keys) is not None
+
+
+def apart_if_hot(
+    rows: DataFrame, keys: Sequence[str], plan: Callable[[DataFrame, bool], DataFrame], within: Sequence[str] = ()
+) -> DataFrame:
+    """Apply `plan(rows, hot)` to the hot groups and to the rest apart, so that only they pay for being split."""
+    hot = in_hot_group(rows, keys, within)
+    if hot is None:
+        return plan(rows, False)
+    return plan(rows.where(~hot), False).unionByName(plan(rows.where(hot), True))
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str, hot: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.operators.joins import matching, not_matching, union_all
-from lendlake.operators.ordered import has_hot_group, with_neighbours
+from lendlake.operators.ordered import apart_if_hot, with_neighbours
 
 VERSION_ORDER = ("fetched_at", "run_id")
 
@@ -19,7 +19,7 @@ def with_changed_flag(versions: DataFrame, keys: Sequence[str], values: Sequence
     Null equals null, and a return to an older value is a change.
     """
     current = F.struct(*values)
-    compared = with_neighbours(versions, keys, VERSION_ORDER, current, hot=has_hot_group(versions, keys))
+    compared = apart_if_hot(versions, keys, lambda rows, hot: with_neighbours(rows, keys, VERSION_ORDER, current, hot))
     return compared.select(*versions.columns, (F.col("previous") != current).alias("changed"))
 
 

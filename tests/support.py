@@ -92,9 +92,18 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
         yield jobs
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """The rows that some finished jobs wrote to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    # Spark soon forgets a stage that it skipped.
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for the process being killed."""
 

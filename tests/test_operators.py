@@ -15,9 +15,17 @@ from lendlake.operators import TASK_ROWS_SETTING
 from lendlake.operators.asof import asof_join
 from lendlake.operators.digest import content_digest, sorted_md5_digest
 from lendlake.operators.graph import connected_components, hops_to_nearest
-from lendlake.operators.joins import lookup, matching, not_matching, prefer_source, restate, with_share_of_total
+from lendlake.operators.joins import (
+    lookup,
+    lookup_around_hubs,
+    matching,
+    not_matching,
+    prefer_source,
+    restate,
+    with_share_of_total,
+)
 from lendlake.operators.latest import daily_close, last_poll
-from lendlake.operators.ordered import has_hot_group, with_neighbours, with_rank, with_rising_id
+from lendlake.operators.ordered import apart_if_hot, has_hot_group, with_neighbours, with_rank, with_rising_id
 from lendlake.operators.versions import changed_versions, versions_to_append
 from lendlake.sources.literals import literal_rows
 from tests.support import at, configured, counted_jobs, raw_rows, rows_of, values_of
@@ -152,6 +160,27 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
     assert per_task.total() == 10_000 and max(per_task.values()) < 5_000
 
 
+def test_no_task_joins_all_the_facts_of_a_hub(spark, tiny_tasks):
+    facts = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, -1, nullif(id, 1)) AS key")
+    dimension = spark.range(-1, 2000).selectExpr("id AS key", "-id AS value")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = rows_of(lookup_around_hubs(facts, dimension, ["key"], "id"), "id", "value", "spark_partition_id()")
+    assert [row[:2] for row in joined] == rows_of(facts.join(dimension, "key", "left"), "id", "value")
+    assert max(Counter(task for *_, task in joined).values()) < 3000 / 5
+
+
+def test_only_hot_groups_take_the_split_plan(spark, skewed, tiny_tasks):
+    rows = literal_rows(spark, skewed, "key STRING, id INT, value INT")
+    planned = apart_if_hot(rows, ["key"], lambda part, hot: part.withColumn("split", F.lit(hot)))
+    assert rows_of(planned, "id", "split") == [(number, key == "hot") for key, number, _ in skewed]
+
+
+def test_sorted_digest_keeps_the_null_group(spark, either_plan):
+    rows = spark.range(200).selectExpr("nullif(id DIV 50, 0) AS day", "CAST(id % 50 AS STRING) AS text")
+    digests = rows_of(sorted_md5_digest(rows, "day", F.col("text")))
+    assert digests == [(day, 50, digests[-1][2]) for day in (None, 1, 2, 3)]
+
+
 def test_share_of_a_zero_total_is_null(spark):
     rows = literal_rows(spark, [(1, 1.0), (1, 3.0), (1, None), (2, 0.0)], "day INT, usd DOUBLE")
     shares = with_share_of_total(rows, ["day"], "usd", "share")
