@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.fields import base_units, bigints, copied, epochs, ints
 from lendlake.functions.times import utc_day
 from lendlake.operators.latest import first_per_key
-from lendlake.sources.responses import PROVENANCE, answers, list_items
+from lendlake.sources.responses import PROVENANCE, answers, json_objects, list_items
 
 # The transaction types in which money moves; mere requests and transfers are not loaded.
 DEPOSIT_TYPES = ("SYNC_DEPOSIT", "DEPOSIT_CLAIMED", "DEPOSIT_REQUEST_EXECUTED")
@@ -23,9 +23,11 @@ FIRST_MENTION = ("fetched_at", "response_id", "item_no")
 
 POOL = """
     id STRING, name STRING, isActive BOOLEAN, currency STRING, decimals STRING, metadata STRING,
-    tokens STRUCT<items: ARRAY<STRUCT<
-        id: STRING, symbol: STRING, name: STRING, decimals: STRING, isActive: BOOLEAN, totalIssuance: STRING,
-        tokenPrice: STRING, tokenInstances: STRUCT<items: STRING>>>>
+    tokens STRUCT<items: ARRAY<STRING>>
+"""
+TOKEN = """
+    id STRING, symbol STRING, name STRING, decimals STRING, isActive BOOLEAN, totalIssuance STRING, tokenPrice STRING,
+    tokenInstances STRUCT<items: STRING>
 """
 HISTORY_POINT = "timestamp STRING, totalIssuance STRING, tokenPrice STRING"
 TRANSACTION = """
@@ -49,7 +51,8 @@ def parse_pools(responses: DataFrame) -> DataFrame:
 
 def parse_tokens(responses: DataFrame) -> DataFrame:
     """One row per token of each active pool, with issuance and price as exact base units."""
-    tokens = _active_pools(responses).selectExpr("*", "posexplode(item.tokens.items) AS (index, token)")
+    listed = F.posexplode(json_objects("item.tokens.items", TOKEN)).alias("index", "token")
+    tokens = _active_pools(responses).select("*", listed)
     return tokens.where("token.id IS NOT NULL").select(
         "response_id",
         "pool_no",

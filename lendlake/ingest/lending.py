@@ -9,7 +9,7 @@ from lendlake.functions.fields import base_units, copied, doubles, epoch_seconds
 from lendlake.functions.times import utc_hour
 from lendlake.operators.joins import union_all
 from lendlake.operators.latest import latest_per_key
-from lendlake.sources.responses import PROVENANCE, answers, list_items
+from lendlake.sources.responses import PROVENANCE, answers, json_objects, list_items
 
 # Unlisted markets and vaults far outnumber the listed ones, so only the run in this UTC hour stores them.
 SWEEP_HOUR = 0
@@ -27,17 +27,17 @@ MARKET = """
         utilization: STRING, supplyApy: STRING, borrowApy: STRING, netSupplyApy: STRING, fee: STRING, timestamp: STRING>
 """
 _VAULT = "address STRING, name STRING, symbol STRING, listed BOOLEAN, asset STRUCT<symbol: STRING, address: STRING>"
-_CURATORS = "ARRAY<STRUCT<id: STRING, name: STRING>>"
+VAULT_CURATOR = "id STRING, name STRING"
 VAULT_V1 = f"""
     {_VAULT},
     state STRUCT<
         totalAssetsUsd: STRING, apy: STRING, netApy: STRING, netApyExcludingRewards: STRING, fee: STRING,
-        sharePriceUsd: STRING, timestamp: STRING, curator: STRING, curators: {_CURATORS}>
+        sharePriceUsd: STRING, timestamp: STRING, curator: STRING, curators: ARRAY<STRING>>
 """
 VAULT_V2 = f"""
     {_VAULT}, totalAssetsUsd STRING, apy STRING, netApy STRING, netApyExcludingRewards STRING, idleAssetsUsd STRING,
     sharePrice STRING, performanceFee STRING, managementFee STRING, curator STRUCT<address: STRING>,
-    curators STRUCT<items: {_CURATORS}>
+    curators STRUCT<items: ARRAY<STRING>>
 """
 CURATOR = "id STRING, name STRING, verified BOOLEAN, addresses STRING, state STRUCT<aum: STRING>"
 
@@ -154,8 +154,5 @@ def _vault_descriptors(version: int) -> list[Column | str]:
 
 
 def _vault_curators(address: str, curators: str) -> list[Column]:
-    return copied(
-        curator_address=address,
-        curator_ids=f"coalesce({curators}.id, array())",
-        curator_names=f"coalesce({curators}.name, array())",
-    )
+    listed = json_objects(F.coalesce(curators, F.array()), VAULT_CURATOR)
+    return [*copied(curator_address=address), listed["id"].alias("curator_ids"), listed["name"].alias("curator_names")]

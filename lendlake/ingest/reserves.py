@@ -14,13 +14,15 @@ V4_MARKET_NAME = "V4Spoke"
 _MARKET = (*PROVENANCE, "version", "chain_id", "chain_name", "market_name", "market_address")
 
 _VALUE = "STRUCT<value: STRING>"
-MARKET_V3 = f"""
+MARKET_V3 = """
     name STRING, address STRING, totalMarketSize STRING, chain STRUCT<name: STRING, chainId: STRING>,
-    reserves ARRAY<STRUCT<
-        underlyingToken: STRUCT<address: STRING, symbol: STRING, decimals: STRING>,
-        size: STRUCT<usdPerToken: STRING, usd: STRING>,
-        supplyInfo: STRUCT<apy: {_VALUE}, total: {_VALUE}, liquidationThreshold: {_VALUE}>,
-        borrowInfo: STRUCT<apy: {_VALUE}, total: STRUCT<amount: {_VALUE}, usd: STRING>, utilizationRate: {_VALUE}>>>
+    reserves ARRAY<STRING>
+"""
+RESERVE_V3 = f"""
+    underlyingToken STRUCT<address: STRING, symbol: STRING, decimals: STRING>,
+    size STRUCT<usdPerToken: STRING, usd: STRING>,
+    supplyInfo STRUCT<apy: {_VALUE}, total: {_VALUE}, liquidationThreshold: {_VALUE}>,
+    borrowInfo STRUCT<apy: {_VALUE}, total: STRUCT<amount: {_VALUE}, usd: STRING>, utilizationRate: {_VALUE}>
 """
 _BALANCE = f"STRUCT<amount: {_VALUE}, exchange: {_VALUE}>"
 RESERVE_V4 = f"""
@@ -44,7 +46,7 @@ def parse_v3_markets(responses: DataFrame) -> DataFrame:
 def parse_v3_reserves(responses: DataFrame) -> DataFrame:
     """One row per reserve of each version-3 market."""
     reserves = _v3_markets(responses).selectExpr("* EXCEPT (item)", "posexplode(item.reserves) AS (index, reserve)")
-    return reserves.select(
+    return reserves.withColumn("reserve", F.from_json("reserve", RESERVE_V3)).select(
         "response_id",
         "market_no",
         (F.col("index") + 1).alias("reserve_no"),

@@ -20,22 +20,27 @@ BORROWED_SUFFIX = "-borrowed"
 
 POINT = "date STRING, totalLiquidityUSD STRING"
 
+_SERIES = ("slug", "chain", "run_id")
+
 
 def parse_chain_tvl(responses: DataFrame, history_days: int = DEFAULTS.tvl_history_days) -> DataFrame:
     """One point per protocol, chain, `tvl_date` and run, with the amount borrowed at the same instant.
 
     The last point of a series is a reading of the day in progress, and is dropped.
     """
-    points = _points(responses, history_days).withColumns({"chain": F.lower("key"), "tvl_date": utc_day("ts")})
+    points = _points(responses, history_days).withColumn("tvl_date", utc_day("ts"))
     last_borrowed = F.max_by("tvl_usd", F.when(F.col("is_borrowed"), F.col("position")))
-    same_instant = Window.partitionBy("response_id", "key", "ts")
+    same_instant = Window.partitionBy(*_SERIES, "tvl_date", "response_id", "key", "ts")
     paired = points.withColumn("borrowed_usd", last_borrowed.over(same_instant)).where("NOT is_borrowed")
     first = first_per_key(paired, [*TVL_KEYS, "run_id"], ["response_id", "key", "position"])
     return first.select(*TVL_KEYS, *TVL_AMOUNTS, *PROVENANCE, "response_id")
 
 
 def _points(responses: DataFrame, history_days: int) -> DataFrame:
-    """The recent points of every chain's own series and of its borrowed series, both under the chain's `key`."""
+    """The recent points of every chain's own series and of its borrowed series, both under the chain's `key`.
+
+    Whole series are brought together before they are unpacked, so no point is shuffled to be paired or picked.
+    """
     key = F.col("key")
     series = (
         answers(responses.where("subject IS NOT NULL"), "chain_tvl")
@@ -43,6 +48,8 @@ def _points(responses: DataFrame, history_days: int) -> DataFrame:
         .withColumn("is_borrowed", key.endswith(BORROWED_SUFFIX))
         .withColumn("key", F.regexp_replace(key, rf"{BORROWED_SUFFIX}\z", ""))
         .where(~F.lower(key).isin(*NON_CHAIN_KEYS) & ~key.rlike(rf"-({'|'.join(NON_CHAIN_KEYS)})\z"))
+        .withColumns({"slug": F.col("subject"), "chain": F.lower(key)})
+        .repartition(*_SERIES)
     )
     oldest = F.unix_micros("fetched_at") / MICROS_PER_SECOND - history_days * SECONDS_PER_DAY
 
@@ -54,7 +61,8 @@ def _points(responses: DataFrame, history_days: int) -> DataFrame:
         series.select("*", F.posexplode(newest_first).alias("from_end", "point"))
         .where("is_borrowed OR from_end > 0")
         .select(
-            F.col("subject").alias("slug"),
+            "slug",
+            "chain",
             "key",
             "is_borrowed",
             "response_id",

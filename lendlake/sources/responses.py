@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions import ColumnOrName
 from lendlake.session import spread
 
 GOOD = "good"
@@ -16,30 +17,39 @@ PROVENANCE = ("run_id", "source_id", "fetched_at", "day")
 _IS_CALL = "endpoint IN ('reserve_list', 'reserve_symbol', 'token_supply') OR startswith(endpoint, 'emode_')"
 
 # Spark's parser stops after the first value and accepts more than JSON does. So the body is parsed strictly, as the
-# only element of a list that has to be followed by an end mark. As a variant, a null `errors` differs from none.
-_PROBE = """from_json(
-    '{"bodies":[' || body || '],"complete":true}',
-    'bodies ARRAY<STRUCT<errors VARIANT, result STRING>>, complete BOOLEAN, corrupt STRING',
+# middle element of a list. The marks around it hold its hash, which no body can imitate.
+_MARK = "CAST(xxhash64(body) AS STRING)"
+_PROBE = f"""from_json(
+    '{{"list":[{{"result":"' || {_MARK} || '"}},' || body || ',{{"result":"' || {_MARK} || '"}}]}}',
+    'list ARRAY<STRUCT<result STRING>>, corrupt STRING',
     map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')
 )"""
+# Only a body that spells the key out, or has escapes, needs its keys listed.
+_HAS_ERRORS = r"""(contains(body, '"errors"') OR contains(body, '\\u00'))
+    AND array_contains(json_object_keys(body), 'errors')"""
 
-# Bound to a lambda variable, the body is parsed once even where the optimizer inlines the verdict into a filter.
+# Bound to a lambda variable, the body is parsed once for all the cases.
 _VERDICT = f"""CASE
     WHEN http_status IS NULL THEN 'no_answer'
     WHEN http_status <> 200 THEN 'http_error'
     ELSE transform(array({_PROBE}), probe -> CASE
-        WHEN probe.corrupt IS NOT NULL OR probe.complete IS NOT TRUE THEN 'bad_json'
-        WHEN size(probe.bodies) <> 1 OR get(probe.bodies, 0) IS NULL THEN 'bad_json'
-        WHEN get(probe.bodies, 0).errors IS NOT NULL THEN 'api_error'
-        WHEN get(probe.bodies, 0).result IS NULL AND ({_IS_CALL}) THEN 'no_result'
+        WHEN probe.corrupt IS NOT NULL OR size(probe.list) <> 3 OR get(probe.list, 1) IS NULL THEN 'bad_json'
+        WHEN NOT (get(probe.list, 0).result <=> {_MARK} AND get(probe.list, 2).result <=> {_MARK}) THEN 'bad_json'
+        WHEN {_HAS_ERRORS} THEN 'api_error'
+        WHEN get(probe.list, 1).result IS NULL AND ({_IS_CALL}) THEN 'no_result'
         ELSE '{GOOD}'
     END)[0]
 END"""
 
 
 def with_verdict(responses: DataFrame) -> DataFrame:
-    """Add `verdict`: the first that applies of no_answer, http_error, bad_json, api_error and no_result, else good."""
-    return responses.selectExpr("*", f"{_VERDICT} AS verdict")
+    """Add `verdict`: the first that applies of no_answer, http_error, bad_json, api_error and no_result, else good.
+
+    Responses that have a verdict are not graded again. Either way they are dealt out to all cores first.
+    """
+    dealt = spread(responses, ["response_id"])
+    # Made by a generator, the verdict is not inlined into a later filter, which would run before the dealing out.
+    return dealt if "verdict" in dealt.columns else dealt.selectExpr("*", f"explode(array({_VERDICT})) AS verdict")
 
 
 def rejected_responses(responses: DataFrame) -> DataFrame:
@@ -49,8 +59,8 @@ def rejected_responses(responses: DataFrame) -> DataFrame:
 
 def answers(responses: DataFrame, *endpoints: str) -> DataFrame:
     """The good responses of some endpoints. Other endpoints' bodies are not parsed."""
-    good = responses.where(F.col("endpoint").isin(*endpoints)).where(f"{_VERDICT} = '{GOOD}'")
-    return spread(good, ["response_id"])
+    graded = with_verdict(responses.where(F.col("endpoint").isin(*endpoints)))
+    return graded.where(f"verdict = '{GOOD}'").drop("verdict")
 
 
 def json_at(text: str, path: str, data_type: str) -> Column:
@@ -60,12 +70,18 @@ def json_at(text: str, path: str, data_type: str) -> Column:
     return F.expr(f"from_json({text}, '{data_type}').{path}")
 
 
+def json_objects(elements: ColumnOrName, schema: str) -> Column:
+    """Parse a list of JSON texts one by one. An element that is not an object keeps its place and has no fields."""
+    return F.transform(elements, lambda element: F.from_json(element, schema))
+
+
 def json_list(text: str, path: str, schema: str) -> Column:
     """The list of objects at a path. Schemas should declare numbers as text, since sources quote them at will.
 
-    One element that is not an object makes Spark give up the list, which is then parsed again element by element.
+    One element that is not an object makes Spark give up the list, which is then parsed again element by element. For
+    the same reason a schema declares inner lists as `ARRAY<STRING>`, for `json_objects` to parse.
     """
-    one_by_one = F.transform(json_at(text, path, "ARRAY<STRING>"), lambda element: F.from_json(element, schema))
+    one_by_one = json_objects(json_at(text, path, "ARRAY<STRING>"), schema)
     return F.coalesce(json_at(text, path, f"ARRAY<STRUCT<{schema}>>"), one_by_one)
 
 

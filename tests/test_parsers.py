@@ -28,6 +28,9 @@ def test_verdicts(saved):
         ],
         (response("markets", {"data": {}, "errors": None}), "api_error"),
         (response("emode_label", {"errors": []}), "api_error"),
+        *[(response("markets", '{}],"%s":[{}' % key), "bad_json") for key in ("x", "list")],
+        (response("markets", '{"errors":{"a":1,"a":2}}'), "api_error"),
+        (response("markets", r'{"\u0065rrors":0}'), "api_error"),
         (response("emode_label", {"result": None}), "no_result"),
         (response("token_supply", {"Result": "0x"}), "no_result"),
         (response("token_supply", {"result": {}}), "good"),
@@ -55,6 +58,43 @@ def test_an_odd_element_costs_neither_its_row_nor_its_page(saved):
     assert [json.loads(payload) for _, payload in rows_of(rows, "item_no", "payload")] == items[3:]
 
 
+def test_an_odd_inner_element_does_not_cost_its_neighbours(saved):
+    listed = [{"underlyingToken": {"symbol": "A"}}, 7, {"underlyingToken": {"symbol": "B"}}]
+    pool = {"id": "p", "isActive": True, "tokens": {"items": [{"id": "t"}, "x", {"id": "u"}]}}
+    responses = saved(
+        response("reserves_v3", {"data": {"markets": [{"chain": {"chainId": 1}, "reserves": listed}]}}),
+        response("fund_pools", page("pools", [pool])),
+        response("vaults_v1", page("vaults", [{"address": "0xA", "state": {"curators": [{"name": "C"}, "x"]}}])),
+        response("vaults_v2", page("vaultV2s", [{"address": "0xB", "curators": {"items": [[], {"name": "D"}]}}])),
+    )
+    assert rows_of(reserves.parse_v3_reserves(responses), "reserve_no", "symbol") == [(1, "A"), (2, None), (3, "B")]
+    assert values_of(reserves.parse_v3_markets(responses), "reserve_count") == [3]
+    assert rows_of(funds.parse_tokens(responses), "token_no", "token_id") == [(1, "t"), (3, "u")]
+    assert values_of(funds.parse_pools(responses), "token_count") == [3]
+    assert values_of(lending.parse_vaults(responses), "curator_names") == [[None, "D"], ["C", None]]
+
+
+def test_each_field_of_a_version_3_reserve_lands_in_its_column(saved):
+    reserve = {
+        "underlyingToken": {"address": "0xAB", "symbol": "S", "decimals": "6"},
+        "size": {"usdPerToken": 1, "usd": "2"},
+        "supplyInfo": {"total": {"value": 3}, "apy": {"value": 4}, "liquidationThreshold": {"value": 5}},
+        "borrowInfo": {
+            "total": {"amount": {"value": 6}, "usd": 7}, "apy": {"value": 8}, "utilizationRate": {"value": 9}
+        },
+    }
+    market = {"name": "Main", "address": "0xCD", "totalMarketSize": "10", "chain": {"chainId": "271", "name": "North"}}
+    markets = [{"reserves": [reserve]}, market | {"reserves": [reserve]}, {"chain": {"chainId": 1}}]
+    responses = saved(response("reserves_v3", {"data": {"markets": markets}}))
+    [row] = reserves.parse_v3_reserves(responses).collect()
+    assert (row.market_no, row.chain_id, row.chain_name, row.market_address) == (2, 271, "North", "0xcd")
+    assert (row.underlying_address, row.decimals, row.price_usd, row.supply_usd) == ("0xab", 6, 1, 2)
+    assert (row.supply_amount, row.supply_apy, row.liquidation_threshold) == (3, 4, 5)
+    assert (row.borrow_amount, row.borrow_usd, row.borrow_apy, row.utilization) == (6, 7, 8, 9)
+    sizes = rows_of(reserves.parse_v3_markets(responses), "market_address", "total_market_size_usd", "reserve_count")
+    assert sizes == [("", None, 0), ("0xcd", 10, 1)]
+
+
 def test_unlisted_markets_and_payloads_are_kept_only_in_a_sweep(saved):
     body = page("markets", [{"marketId": "listed", "listed": True}, {"marketId": "unlisted", "listed": None}])
     responses = saved(*[response("markets", body, fetched_at=at(1, hour, 59), run_id=hour) for hour in (0, 1)])
