@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import union_all
-from lendlake.sources.lake import Lake
-from lendlake.sources.schemas import RAW_TABLES
+from lendlake.operators.joins import not_matching, union_all
+from lendlake.sources.lake import Lake, from_day
+from lendlake.sources.schemas import LOADED_SNAPSHOTS, RAW_TABLES
 from lendlake.sources.table import Table
 
-# The raw tables that age out of the hot tier. Marts never do.
+# The feeds that age out of the hot tier. Marts never do.
 ARCHIVED_TABLES = (
     "position_snapshots",
     "market_snapshots",
@@ -24,22 +25,38 @@ ARCHIVED_TABLES = (
     "liquidation_events",
     "legacy_history",
 )
+# Saved responses and the snapshots loaded from them can age out too.
+LOADER_TABLES = ("api_responses", *LOADED_SNAPSHOTS)
+
+_SPECS = {name: table.spec for name, table in RAW_TABLES.items()} | LOADED_SNAPSHOTS
 
 
 def hot_table(lake: Lake, name: str) -> Table:
     """The part of a raw table that the lake holds itself. The input folder is never archived."""
-    return lake.table(RAW_TABLES[name].spec)
+    return lake.table(_SPECS[name])
 
 
 def archive_table(lake: Lake, name: str) -> Table:
     """A raw table's archive: zstd Parquet in one folder per day."""
-    return lake.table(replace(RAW_TABLES[name].spec, layer="archive", compression="zstd"))
+    return lake.table(replace(_SPECS[name], layer="archive", compression="zstd"))
+
+
+def has_archive(lake: Lake, name: str) -> bool:
+    return name in _SPECS and archive_table(lake, name).exists()
+
+
+def not_archived(lake: Lake, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the archive of their day lacks, so that loading old input again brings no purged row back."""
+    if not has_archive(lake, name):
+        return rows
+    archived = archive_table(lake, name).read_partitions_of(rows)
+    return not_matching(rows, archived, keys) if set(keys) <= set(archived.columns) else rows
 
 
 def read_all_tiers(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     """A raw table from day `since` on, wherever its rows lie, so that a full rebuild forgets nothing."""
-    if not archive_table(lake, name).exists():
-        return lake.raw(name, since)
+    if not has_archive(lake, name):
+        return _hot_rows(lake, name, since)
     return read_with_tier_flags(lake, name, since).drop("in_hot", "in_archive")
 
 
@@ -48,7 +65,7 @@ def read_with_tier_flags(lake: Lake, name: str, since: date | None = None) -> Da
 
     A day lies in both tiers between its export and its purge. Its rows count once, and only such days are joined.
     """
-    hot, archive = lake.raw(name, since), archive_table(lake, name)
+    hot, archive = _hot_rows(lake, name, since), archive_table(lake, name)
     archived_days = {day for day in archive.days() if since is None or day >= since}
     shared_days = archived_days & set(hot_table(lake, name).days())
     is_shared = F.col("day").isin(list(shared_days))
@@ -64,5 +81,9 @@ def read_with_tier_flags(lake: Lake, name: str, since: date | None = None) -> Da
     return union_all(parts)
 
 
+def _hot_rows(lake: Lake, name: str, since: date | None) -> DataFrame:
+    return lake.raw(name, since) if name in RAW_TABLES else from_day(hot_table(lake, name).read(), since)
+
+
 def _flagged(rows: DataFrame, **flags: bool) -> DataFrame:
     return rows.withColumns({name: F.lit(value) for name, value in flags.items()})

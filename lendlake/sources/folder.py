@@ -64,12 +64,20 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = self.new_child("draft")
-        stream = self._fs.create(draft._path, False)
+        self.replace_text(draft.path.rpartition("/")[2], text)
+        draft.move_to(self / name)
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Write a small file in place. A stop may leave it cut off, so its reader must be able to do without it."""
+        stream = self._fs.create((self / name)._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self / name)
+
+    def size(self) -> int:
+        """The bytes in all files below the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write rows to a new subfolder and return them as read from there, without their lineage."""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, replace
 from datetime import date
+from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,10 @@ from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.folder import Folder
 from lendlake.sources.literals import no_rows
 from lendlake.sources.schemas import RAW_TABLES
-from lendlake.sources.table import Table, TableSpec
+from lendlake.sources.table import Table, TableSpec, tables_with_retired_files
+
+PARTITIONED_LAYERS = ("raw", "marts", "archive", "streams", "ops/withheld")
+NOTES = "ops/_notes"
 
 
 def read_input(spark: SparkSession, data_dir: str | None, name: str, since: date | None = None) -> DataFrame:
@@ -31,6 +37,11 @@ def read_input(spark: SparkSession, data_dir: str | None, name: str, since: date
     return rows.withColumn("day", utc_day(table.time))
 
 
+def from_day(rows: DataFrame, since: date | None) -> DataFrame:
+    """The rows from day `since` on; all of them without such a day, or if they have no `day`."""
+    return rows.where(F.col("day") >= since) if since and "day" in rows.columns else rows
+
+
 @dataclass(frozen=True)
 class Lake:
     """The tables under `root`, in the layers `raw`, `marts`, `ops` and `archive`, and the settings to run with."""
@@ -70,9 +81,31 @@ class Lake:
         delivered = read_input(self.spark, self.data_dir if self._is_delivered(name) else None, name, since)
         if not own.exists():
             return delivered
-        if declared.time is None:
-            return own.read()
-        return union_all([delivered, own.read().where(F.col("day") >= since) if since else own.read()])
+        return own.read() if declared.is_registry else union_all([delivered, from_day(own.read(), since)])
+
+    def raw_folders(self, name: str) -> list[Folder]:
+        """The folders that hold files of a raw table: the delivered one, the lake's own and its archive."""
+        delivered = [Folder(self.spark, self.data_dir) / f"{name}.parquet"] if self.data_dir else []
+        own = [self.root / layer / name for layer in ("raw", "archive")]
+        return [folder for folder in delivered + own if folder.exists()]
+
+    def retired_files(self) -> DataFrame:
+        """The `path` of every file, of any table, that is no longer read and may be deleted."""
+        listed = [table.retired_files() for table in tables_with_retired_files(self.root, PARTITIONED_LAYERS)]
+        return union_all([no_rows(self.spark, "path STRING"), *listed])
+
+    def note(self, name: str) -> Any:
+        """What an earlier run noted to save later ones work, or None if that is missing or was cut off."""
+        notes = self.root / NOTES
+        if not (notes / name).exists():
+            return None
+        try:
+            return json.loads(notes.read_text(name))
+        except (ValueError, Py4JJavaError):
+            return None
+
+    def set_note(self, name: str, value: Any) -> None:
+        (self.root / NOTES).replace_text(name, json.dumps(value))
 
     def add_raw(self, name: str, rows: DataFrame) -> None:
         """Append delivered rows to the lake's own part of a raw table, by day."""

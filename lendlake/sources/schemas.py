@@ -16,6 +16,8 @@ class RawTable:
     schema: str
     time: str | None = "fetched_at"
     json_columns: Sequence[str] = ()
+    # A registry is kept by hand and loaded as a whole, so the lake's copy replaces a delivered one.
+    is_registry: bool = False
 
 
 _SNAPSHOT = "snapshot_id BIGINT, run_id BIGINT, source_id STRING, fetched_at TIMESTAMP"
@@ -26,6 +28,10 @@ API_RESPONSES = RawTable(
     subject STRING, category INT, http_status INT, body STRING""",
 )
 
+API_REQUESTS = RawTable(
+    TableSpec("api_requests", ["response_id"], partition=None), "response_id BIGINT, page_no BIGINT", time=None
+)
+
 MARKET_SNAPSHOTS = RawTable(
     TableSpec("market_snapshots", ["snapshot_id"]),
     f"""{_SNAPSHOT}, chain_id BIGINT, market_id STRING, listed BOOLEAN, collateral_symbol STRING,
@@ -115,6 +121,7 @@ ASSET_REGISTRY = RawTable(
     issuer STRING, is_stablecoin BOOLEAN, aum_scope STRING, chain_id BIGINT, address STRING, decimals INT,
     evidence STRING""",
     time=None,
+    is_registry=True,
 )
 
 RUN_EVENTS = RawTable(
@@ -128,6 +135,7 @@ RAW_TABLES = {
     table.spec.name: table
     for table in (
         API_RESPONSES,
+        API_REQUESTS,
         MARKET_SNAPSHOTS,
         VAULT_SNAPSHOTS,
         POSITION_SNAPSHOTS,
@@ -141,3 +149,13 @@ RAW_TABLES = {
         RUN_EVENTS,
     )
 }
+
+# The loaders' own snapshot tables, which age out like the feeds. Their columns are whatever their parsers give.
+RESERVE_V3_SNAPSHOTS = TableSpec("reserve_v3_snapshots", ["response_id", "market_no", "reserve_no"])
+RESERVE_V4_SNAPSHOTS = TableSpec("reserve_v4_snapshots", ["response_id", "reserve_no"])
+FUND_TOKEN_SNAPSHOTS = TableSpec("fund_token_snapshots", ["response_id", "pool_no", "token_no"])
+POSITION_SAMPLES = TableSpec("position_samples", ["fetched_at"])
+
+LOADED_SNAPSHOTS = {
+    spec.name: spec for spec in (RESERVE_V3_SNAPSHOTS, RESERVE_V4_SNAPSHOTS, FUND_TOKEN_SNAPSHOTS, POSITION_SAMPLES)
+}

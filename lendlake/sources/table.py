@@ -1,7 +1,8 @@
 """Parquet tables and the ways to write them: append, insert if absent, merge, replace days, rebuild.
 
-A table is a plain folder that any Parquet reader can open, written by one job at a time. Every write except `append`
-can be repeated without changing the result.
+A table is a plain folder of Parquet files, written by one job at a time. Every write except `append` can be repeated
+without changing the result. The files of a partition that is purged or loses all its rows are only retired, so other
+Parquet readers see those rows until the files that `retired_files` lists have been deleted.
 """
 
 from __future__ import annotations
@@ -133,6 +134,21 @@ class Table:
             stage = self._stage(union_all([not_matching(stored, batch, keys), incoming]), vacated)
         self._publish(stage)
 
+    def replace_groups(self, groups: DataFrame, rows: DataFrame) -> None:
+        """Replace all stored rows of some groups, such as runs, by `rows`, which may have none for a group.
+
+        `groups` has the columns that name a group, and each partition in which its old or new rows lie.
+        """
+        self.recover()
+        if self.exists():
+            touched = self._partitions_of(groups)
+            stored = self.read(touched)
+            if set(groups.columns) <= set(stored.columns) and not matching(stored, groups, groups.columns).isEmpty():
+                others = not_matching(stored, groups, groups.columns)
+                self._publish(self._stage(union_all([others, rows]), touched or ()))
+                return
+        self._write(rows, "append")
+
     def replace_partitions(self, rows: DataFrame, also: Collection = ()) -> None:
         """Replace each partition that the batch has rows for, and each one in `also`, by the batch's rows.
 
@@ -255,18 +271,20 @@ class Table:
         return StructType.fromJson(json.loads(self._state.read_text(name))) if name else None
 
     def _widen_schema(self, incoming: StructType) -> None:
-        """Record the batch's new columns. A known column must keep its type, or the old files become unreadable."""
+        """Record the batch's new columns. A known column must keep a type as which its old files can be read."""
         known = {column.name: column for column in self._schema() or ()}
         if not known and self.folder.names():
             raise FileExistsError(f"{self.folder.path} holds files that do not belong to a table of this lake")
+        widened = dict(known)
         for column in incoming:
-            expected = known.get(column.name, column).dataType.simpleString()
-            if column.dataType.simpleString() != expected:
-                raise TypeError(f"{self.spec.name}.{column.name} is {expected}, not {column.dataType.simpleString()}")
-        added = [column for column in incoming if column.name not in known]
-        if added:
-            widened = StructType([*known.values(), *added])
-            self._state.write_text(f"schema-{len(widened):05}.json", widened.json())
+            expected, given = (own.dataType.simpleString() for own in (widened.setdefault(column.name, column), column))
+            if (expected, given) == ("int", "bigint"):
+                widened[column.name] = column
+            elif given != expected and (expected, given) != ("bigint", "int"):
+                raise TypeError(f"{self.spec.name}.{column.name} is {expected}, not {given}")
+        if widened != known:
+            last = int((self._schema_file() or "0").removeprefix("schema-").removesuffix(".json"))
+            self._state.write_text(f"schema-{last + 1:05}.json", StructType(list(widened.values())).json())
 
     def _partitions_of(self, rows: DataFrame) -> set | None:
         """The partition values among the rows: days or buckets, so never many. None for an unpartitioned table."""
@@ -292,6 +310,17 @@ class Table:
         return self.spark.read.schema("_file STRING").parquet(*paths) if paths else no_rows(self.spark, "_file STRING")
 
 
+def tables_with_retired_files(root: Folder, layers: Sequence[str]) -> list[Table]:
+    """The tables in these layers that have ever retired a file."""
+    tables = []
+    for layer in layers:
+        states = root / layer / "_state"
+        for name in states.names():
+            partitions = {entry.partition("=")[0] for entry in (states / name / "retired").names() if "=" in entry}
+            tables += [Table(root, TableSpec(name, partition=partition, layer=layer)) for partition in partitions]
+    return tables
+
+
 def _gathered(rows: DataFrame, partition: str) -> DataFrame:
     """Bring a small partition together into one file, and split a large one over many tasks."""
     if source_bytes(rows) > SMALL_BATCH_BYTES:
