@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import midnight
 from lendlake.ingest import clusters, loaders
 from lendlake.ingest.loading import Loader
-from lendlake.session import checkpointed, spread
+from lendlake.monitoring.ledger import refresh_source_status
+from lendlake.monitoring.run_log import RunLog
+from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
 from lendlake.sources.responses import GOOD, rejected_responses, with_verdict
@@ -21,7 +25,7 @@ def response_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every saved response. The rejected ones go to a quarantine with their bodies."""
     lake = Lake.scratch(spark, data_dir)
     rejected = F.col("verdict") != GOOD
-    graded = with_verdict(spread(lake.raw("api_responses"), ["response_id"]))
+    graded = with_verdict(lake.raw("api_responses"))
     graded = checkpointed(graded.withColumn("body", F.when(rejected, F.col("body"))))
     lake.table(QUARANTINE).insert_absent(graded.where(rejected))
     return graded.select("response_id", "run_id", "endpoint", "verdict")
@@ -32,6 +36,18 @@ def market_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return _load(spark, data_dir, loaders.MARKETS, settings).drop("snapshot_id", "payload")
 
 
+def market_load_log(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each run of the market loader with its responses, rejections, failed pages, rows written and status."""
+    lake, loader = Lake.scratch(spark, data_dir, settings), loaders.MARKETS
+    log = RunLog(lake, [loader.job])
+    log.start(loader.job)
+    loader.run(lake)
+    log.finish(loader.job, loader.rows_logged(lake), loader.last_error(lake), loader.source)
+    log.flush()
+    refresh_source_status(replace(lake, data_dir=None))
+    return loader.read_log(lake)
+
+
 def vault_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw snapshots of managed vaults of both API versions; unlisted ones only from the daily sweep."""
     snapshots = _load(spark, data_dir, loaders.VAULTS, settings).drop("snapshot_id", "payload")

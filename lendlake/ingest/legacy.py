@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
@@ -34,6 +34,9 @@ IMPORT_START = datetime(2025, 1, 1, tzinfo=UTC)
 ASSETS = TableSpec("assets", ["asset_id"], partition=None)
 RECEIPTS = TableSpec("import_receipts", partition=None, layer="ops")
 
+# All history tables as one DataFrame, or a function that opens the table of one series.
+type History = DataFrame | Callable[[str], DataFrame]
+
 
 class Receipt(NamedTuple):
     """What one import did with one source table. The times, in epoch microseconds, span the rows read."""
@@ -108,7 +111,7 @@ def series_in(history: DataFrame) -> list[str]:
 
 
 def sync_history(
-    lake: Lake, source: DataFrame, registry: DataFrame, series: Sequence[str], run_id: int, full: bool = False
+    lake: Lake, source: History, registry: DataFrame, series: Sequence[str], run_id: int, full: bool = False
 ) -> list[Receipt]:
     """Copy what is new in the old RWA database's history tables, one per series, and refresh the asset dimension.
 
@@ -118,7 +121,8 @@ def sync_history(
 
     def copy(together: Sequence[str]) -> list[Receipt]:
         try:
-            return _copy_series(lake, source, together, run_id, full)
+            rows = union_all(map(source, together)) if callable(source) else source
+            return _copy_series(lake, rows, together, run_id, full)
         except Exception as error:
             if len(together) > 1:
                 return [receipt for name in together for receipt in copy([name])]

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.archive.tiers import archive_table
+from lendlake.archive.tiers import archive_table, not_archived, read_all_tiers
 from lendlake.ingest import calls, clusters, funds, lending, reserves, tvl
-from lendlake.ingest.loading import Loader, PositionSampler, ResponseLoader, Source
+from lendlake.ingest.loading import Loader, PositionSampler, ResponseLoader, Source, replace_runs
 from lendlake.operators.joins import not_matching, union_all
 from lendlake.operators.latest import latest_per_key
 from lendlake.operators.ordered import with_rising_id
-from lendlake.operators.versions import versions_to_append
+from lendlake.operators.versions import changed_versions, versions_to_append
 from lendlake.session import cached
+from lendlake.sources import schemas
+from lendlake.sources.arrivals import Arrivals
 from lendlake.sources.lake import Lake
-from lendlake.sources.schemas import MARKET_SNAPSHOTS, TVL_VERSIONS, VAULT_SNAPSHOTS
 from lendlake.sources.table import TableSpec
 
 LENDING_API = Source("lend_api", 3.0)
@@ -32,14 +31,14 @@ CLUSTER_API = Source("cluster_api", 3.0)
 _PAGE_ITEM = ("response_id", "item_no")
 
 
-def _append_snapshots(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
+def _append_snapshots(lake: Lake, spec: TableSpec, rows: DataFrame, responses: DataFrame) -> None:
     """Append page items not stored yet. Their ids rise in page order above all others, so the later item wins ties."""
-    archive, last_id = archive_table(lake, spec.name), _last_snapshot_id(lake, spec.name)
+    last_id = _last_snapshot_id(lake, spec.name)
 
     def numbered_new_items(hot: DataFrame, batch: DataFrame) -> DataFrame:
-        for stored in [hot, archive.read_partitions_of(batch)] if archive.exists() else [hot]:
-            if "response_id" in stored.columns:
-                batch = not_matching(batch, stored, _PAGE_ITEM)
+        batch = not_archived(lake, spec.name, batch, _PAGE_ITEM)
+        if "response_id" in hot.columns:
+            batch = not_matching(batch, hot, _PAGE_ITEM)
         return with_rising_id(batch, _PAGE_ITEM, "snapshot_id", after=last_id)
 
     # Sorting samples its input first, which would parse every page twice.
@@ -48,28 +47,36 @@ def _append_snapshots(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
 
 
 def _last_snapshot_id(lake: Lake, name: str) -> int:
-    last_id = lake.raw(name).agg(F.max("snapshot_id")).first()[0] or 0
-    if not (archive := archive_table(lake, name)).exists():
-        return last_id
-    # File statistics rule out nearly all of the archive.
-    return archive.read().where(F.col("snapshot_id") > last_id).agg(F.max("snapshot_id")).first()[0] or last_id
+    """The highest id in any tier. It is remembered, so only the files that have arrived since are read."""
+    arrivals = Arrivals(lake, name, "snapshot_ids")
+    rows, known = (arrivals.rows(), arrivals.remembered) if arrivals.is_known else (read_all_tiers(lake, name), 0)
+    last_id = max(known, rows.agg(F.max("snapshot_id")).first()[0] or 0)
+    arrivals.advance(last_id)
+    return last_id
 
 
-def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
+def _upsert_curators(lake: Lake, spec: TableSpec, rows: DataFrame, responses: DataFrame) -> None:
     """Overwrite known curators and add new ones. A run that is loaded late does not undo a newer one."""
     lake.table(spec).merge(rows, lambda *both: latest_per_key(union_all(both), spec.keys, lending.CURATOR_RECENCY))
 
 
-def _append_tvl_changes(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
-    """Every fetch repeats a long history, so only the points whose amounts have changed are stored."""
-    archive = archive_table(lake, spec.name)
-
-    def changes(hot: DataFrame, batch: DataFrame) -> DataFrame:
-        history = union_all([hot, archive.read()]) if archive.exists() else hot
-        return versions_to_append(history, batch, tvl.TVL_KEYS, tvl.TVL_AMOUNTS)
+def _store_tvl_changes(lake: Lake, spec: TableSpec, rows: DataFrame, responses: DataFrame) -> None:
+    """Every fetch repeats a long history, so only the points whose amounts have changed are stored.
 
+    What a response contributed before is judged anew, since a late run changes what the runs after it differ from.
+    """
+    table, archive = lake.table(spec), archive_table(lake, spec.name)
     with cached(rows):
-        lake.table(spec).append_with(rows, changes)
+        if not table.exists():
+            table.append(changed_versions(rows, tvl.TVL_KEYS, tvl.TVL_AMOUNTS))
+            return
+        history = table.read()
+        if "response_id" in history.columns:
+            history = history.join(responses, "response_id", "left_anti")
+        history = union_all([history, archive.read()]) if archive.exists() else history
+        of_these_dates = F.col("tvl_date").between(*rows.agg(F.min("tvl_date"), F.max("tvl_date")).first())
+        changes = versions_to_append(history.where(of_these_dates), rows, tvl.TVL_KEYS, tvl.TVL_AMOUNTS)
+        table.replace_groups(responses.select("response_id", "day"), changes)
 
 
 MARKETS = ResponseLoader(
@@ -78,8 +85,9 @@ MARKETS = ResponseLoader(
     source=LENDING_API,
     endpoints=["markets"],
     parse=lambda responses, lake: lending.parse_markets(responses, lake.settings.full_sweep),
-    table=MARKET_SNAPSHOTS.spec,
+    table=schemas.MARKET_SNAPSHOTS.spec,
     store=_append_snapshots,
+    paged=True,
 )
 VAULTS = ResponseLoader(
     name="vault_ingest",
@@ -87,8 +95,9 @@ VAULTS = ResponseLoader(
     source=LENDING_API,
     endpoints=["vaults_v1", "vaults_v2"],
     parse=lambda responses, lake: lending.parse_vaults(responses, lake.settings.full_sweep),
-    table=VAULT_SNAPSHOTS.spec,
+    table=schemas.VAULT_SNAPSHOTS.spec,
     store=_append_snapshots,
+    paged=True,
 )
 CURATORS = ResponseLoader(
     name="curator_registry_upsert",
@@ -103,7 +112,7 @@ POSITION_SAMPLE = PositionSampler(
     name="position_sample_ingest",
     job="lend.positions",
     source=POSITION_FEED,
-    table=TableSpec("position_samples", ["fetched_at"]),
+    table=schemas.POSITION_SAMPLES,
 )
 RESERVES_V3 = ResponseLoader(
     name="reserve_v3_ingest",
@@ -111,7 +120,7 @@ RESERVES_V3 = ResponseLoader(
     source=RESERVE_V3_API,
     endpoints=["reserves_v3"],
     parse=lambda responses, lake: reserves.parse_v3_reserves(responses),
-    table=TableSpec("reserve_v3_snapshots", ["response_id", "market_no", "reserve_no"]),
+    table=schemas.RESERVE_V3_SNAPSHOTS,
 )
 RESERVE_MARKETS = ResponseLoader(
     name="reserve_market_ingest",
@@ -127,7 +136,7 @@ RESERVES_V4 = ResponseLoader(
     source=RESERVE_V4_API,
     endpoints=["reserves_v4"],
     parse=lambda responses, lake: reserves.parse_v4_reserves(responses),
-    table=TableSpec("reserve_v4_snapshots", ["response_id", "reserve_no"]),
+    table=schemas.RESERVE_V4_SNAPSHOTS,
 )
 CHAIN_TVL = ResponseLoader(
     name="chain_tvl_ingest",
@@ -135,8 +144,9 @@ CHAIN_TVL = ResponseLoader(
     source=TVL_API,
     endpoints=["chain_tvl"],
     parse=lambda responses, lake: tvl.parse_chain_tvl(responses, lake.settings.tvl_history_days),
-    table=replace(TVL_VERSIONS.spec, keys=tvl.TVL_KEYS, key_fixes_partition=False),
-    store=_append_tvl_changes,
+    table=schemas.TVL_VERSIONS.spec,
+    store=_store_tvl_changes,
+    in_order=True,
 )
 FUND_POOLS = ResponseLoader(
     name="fund_pool_ingest",
@@ -152,7 +162,7 @@ FUND_TOKENS = ResponseLoader(
     source=FUND_API,
     endpoints=["fund_pools"],
     parse=lambda responses, lake: funds.parse_tokens(responses),
-    table=TableSpec("fund_token_snapshots", ["response_id", "pool_no", "token_no"]),
+    table=schemas.FUND_TOKEN_SNAPSHOTS,
 )
 FUND_HISTORY = ResponseLoader(
     name="fund_history_ingest",
@@ -177,6 +187,7 @@ EMODES = ResponseLoader(
     endpoints=calls.EMODE_ENDPOINTS,
     parse=lambda responses, lake: calls.parse_emodes(responses),
     table=TableSpec("emode_members", ["run_id", "pool", "category", "reserve_no", "reserve_role"]),
+    store=replace_runs,
 )
 TOKEN_SUPPLY = ResponseLoader(
     name="token_supply_ingest",
@@ -185,6 +196,7 @@ TOKEN_SUPPLY = ResponseLoader(
     endpoints=["token_supply"],
     parse=lambda responses, lake: calls.parse_token_supply(responses, lake.raw("asset_registry")),
     table=TableSpec("token_supply", ["run_id", "entry_id"]),
+    store=replace_runs,
 )
 CLUSTER_VAULTS = ResponseLoader(
     name="cluster_vault_ingest",
@@ -193,6 +205,7 @@ CLUSTER_VAULTS = ResponseLoader(
     endpoints=[*clusters.LABEL_ENDPOINTS, "open_interest"],
     parse=lambda responses, lake: clusters.parse_cluster_vaults(responses, lake.raw("asset_registry"), lake.settings),
     table=TableSpec("cluster_members", ["run_id", "chain_id", "vault", "vault_role"]),
+    store=replace_runs,
 )
 CLUSTER_COLLATERALS = ResponseLoader(
     name="cluster_collateral_ingest",
@@ -203,12 +216,13 @@ CLUSTER_COLLATERALS = ResponseLoader(
         responses, lake.raw("asset_registry"), lake.settings
     ),
     table=TableSpec("cluster_collaterals", ["run_id", "chain_id", "borrow_vault", "item_no"]),
+    store=replace_runs,
 )
 
-# Chains run side by side, the slow ones first, and the loaders of a chain in turn. The sample ranks the markets that
-# were known before the run, so it precedes the loader that adds to them.
+# Chains run side by side, the slow ones first, and the loaders of a chain in turn. The sample ranks markets, so it
+# follows the loader that adds to them.
 CHAINS: tuple[tuple[Loader, ...], ...] = (
-    (POSITION_SAMPLE, MARKETS),
+    (MARKETS, POSITION_SAMPLE),
     (CLUSTER_COLLATERALS,),
     (CLUSTER_VAULTS,),
     (EMODES,),

@@ -4,23 +4,26 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.archive.tiers import read_all_tiers
-from lendlake.functions.times import utc_day
-from lendlake.ingest.positions import sample_positions
-from lendlake.operators.joins import broadcast_if_few, not_matching, union_all
+from lendlake.archive.tiers import has_archive, not_archived, read_all_tiers
+from lendlake.ingest.positions import polls_with_inputs, sample_positions
+from lendlake.operators.joins import broadcast_if_few, not_matching, prefer_source, union_all
 from lendlake.session import checkpointed, run_together
-from lendlake.sources.lake import Lake
-from lendlake.sources.responses import rejected_responses
+from lendlake.sources.arrivals import Arrivals
+from lendlake.sources.lake import Lake, from_day
+from lendlake.sources.responses import GOOD, rejected_responses
 from lendlake.sources.table import TableSpec
 
-# The columns that say what was asked for. A request may be attempted several times, and may have several pages.
-REQUEST = ("run_id", "endpoint", "chain_id", "subject", "category")
+# The columns that say what was asked for. A request may be attempted several times.
+REQUEST = ("endpoint", "chain_id", "subject", "category")
+
+# Called with the lake, the table, the parsed rows and the responses that they come from.
+type Store = Callable[[Lake, TableSpec, DataFrame, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -31,9 +34,14 @@ class Source:
     expected_hours: float
 
 
-def insert_absent(lake: Lake, spec: TableSpec, rows: DataFrame) -> None:
-    """The usual way to store a loader's rows: the first write of a key wins."""
-    lake.table(spec).insert_absent(rows)
+def insert_absent(lake: Lake, spec: TableSpec, rows: DataFrame, responses: DataFrame) -> None:
+    """For rows that each rest on one response: the first write of a key wins."""
+    lake.table(spec).insert_absent(not_archived(lake, spec.name, rows, spec.keys))
+
+
+def replace_runs(lake: Lake, spec: TableSpec, rows: DataFrame, responses: DataFrame) -> None:
+    """For rows that rest on several responses of a run, and so may change or go when more of them land."""
+    lake.table(spec).replace_groups(responses.select("run_id", "day").distinct(), rows)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -45,15 +53,28 @@ class Loader(ABC):
     source: Source
     table: TableSpec
 
+    @property
+    @abstractmethod
+    def log(self) -> TableSpec:
+        """What has been loaded, with its `rows_written`."""
+
     @abstractmethod
     def run(self, lake: Lake, reload: bool = False) -> None:
         """Store whatever is not logged as loaded yet, or with `reload` go over everything. Nothing is stored twice."""
 
     def stored(self, lake: Lake) -> DataFrame:
-        """Everything that this loader has stored, without rows that reached a shared table in another way."""
+        """Everything that this loader has stored, in any tier, without rows that reached a shared table otherwise."""
         rows = lake.table(self.table).read()
+        if has_archive(lake, self.table.name):
+            rows = read_all_tiers(replace(lake, data_dir=None), self.table.name).select(*rows.columns)
         return rows.where("response_id IS NOT NULL") if "response_id" in rows.columns else rows
 
+    def rows_logged(self, lake: Lake) -> int:
+        """The rows written so far, by the log. A load wrote what it adds to this."""
+        log = lake.table(self.log)
+        log.recover()
+        return log.read().agg(F.zeroifnull(F.sum("rows_written"))).first()[0] if log.exists() else 0
+
     def last_error(self, lake: Lake) -> str | None:
         """What was wrong with the source in the newest run that has been loaded, if anything."""
         return None
@@ -65,21 +86,35 @@ class ResponseLoader(Loader):
 
     endpoints: Sequence[str]
     parse: Callable[[DataFrame, Lake], DataFrame]
-    store: Callable[[Lake, TableSpec, DataFrame], None] = insert_absent
+    store: Store = insert_absent
+    # Whether a request for one chain's list has numbered pages, each of which needs a good answer.
+    paged: bool = False
+    # Whether a run's rows depend on the runs before it, so that a late run has those after it loaded again.
+    in_order: bool = False
 
     @property
     def quarantine(self) -> TableSpec:
         """The rejected responses, with body and verdict."""
         return TableSpec(self.name, ["response_id"], partition=None, layer="ops/quarantine")
 
+    @property
+    def open_runs(self) -> TableSpec:
+        """The runs that the latest load began."""
+        return TableSpec(self.name, ["run_id"], partition=None, layer="ops/open_runs")
+
     @property
     def log(self) -> TableSpec:
-        """One row per run: its responses, how many were rejected, the rows written, its status and any error."""
+        """One row per loaded run: its responses, pages and rows, how many failed, and its status."""
         return TableSpec(self.name, ["run_id"], partition=None, layer="ops/load_log")
 
+    @property
+    def faults(self) -> TableSpec:
+        """One row per `fault` of a run: a page without a usable answer, or something that parsing found missing."""
+        return TableSpec(self.name, ["run_id", "fault"], partition=None, layer="ops/load_faults")
+
     def responses(self, lake: Lake) -> DataFrame:
         """The saved responses of this loader's endpoints, good or not."""
-        return lake.raw("api_responses").where(F.col("endpoint").isin(*self.endpoints))
+        return self._own(read_all_tiers(lake, "api_responses"))
 
     def view(self, lake: Lake) -> DataFrame:
         """The rows that a load would offer to the table, computed on the fly."""
@@ -88,45 +123,96 @@ class ResponseLoader(Loader):
     def run(self, lake: Lake, reload: bool = False, until: datetime | None = None) -> None:
         """Load the runs that are new, or have new responses, since they were logged; with `reload`, all runs.
 
-        `until` leaves responses fetched from that time on for a later load. A run is logged only after its rows are
+        `until` leaves responses fetched from that time on for a later load. A run is closed only after its rows are
         stored, so a load that stopped is taken up again.
         """
-        responses = self.responses(lake)
+        arrivals, responses = Arrivals(lake, "api_responses", self.name), self.responses(lake)
         if until:
             responses = responses.where(F.col("fetched_at") < until)
-        log, recent_runs = lake.table(self.log), F.lit(True)
-        if log.exists() and not reload:
-            log.recover()
-            runs = responses.groupBy("run_id").agg(F.count("*").alias("responses"), F.min("day").alias("first_day"))
-            pending = checkpointed(not_matching(runs, log.read(), ["run_id", "responses"]))
-            count, first_run, first_day = pending.agg(F.count("*"), F.min("run_id"), F.min("first_day")).first()
-            if not count:
-                return
-            # The bounds let the scans skip older partitions and files.
-            recent_runs = F.col("run_id") >= first_run
-            responses = responses.where(recent_runs & (F.col("day") >= first_day))
-            responses = responses.join(broadcast_if_few(pending, count), "run_id", "left_semi")
-
-        rows = self.parse(responses, lake)
-        if "fault" in rows.columns:
-            rows = checkpointed(rows)
-        self.load(lake, responses, rows)
-        quarantined, stored = lake.table(self.quarantine).read(), self.stored(lake)
-        log.merge(_run_log(responses, quarantined.where(recent_runs), stored.where(recent_runs), rows))
+        if reload or not lake.table(self.log).exists():
+            self._load(lake, responses, F.lit(True))
+        elif pending := self._pending(lake, responses, arrivals):
+            self._load(lake, *pending)
+        if not until:
+            arrivals.advance()
+
+    def read_log(self, lake: Lake) -> DataFrame:
+        """The log, in which a run that a load began and has not closed is `running`."""
+        log, begun = lake.table(self.log), lake.table(self.open_runs).read().withColumn("status", F.lit("running"))
+        if not log.exists():
+            return begun
+        unclosed = not_matching(begun, log.read(), ["run_id", "responses"])
+        return prefer_source([unclosed, log.read()], ["run_id"]).select(*log.read().columns)
 
     def last_error(self, lake: Lake) -> str | None:
         newest = lake.table(self.log).read().orderBy(F.desc("run_id")).first()
         return newest and newest.error_text
 
-    def load(self, lake: Lake, responses: DataFrame, rows: DataFrame) -> None:
-        """Store the rows parsed from some responses, and set the rejected responses aside."""
+    def set_aside(self, lake: Lake, responses: DataFrame, of_their_runs: Column | None = None) -> DataFrame:
+        """Quarantine the rejected responses, and return all with their `verdict`, so that no body is graded twice."""
+        quarantine = lake.table(self.quarantine)
+        quarantine.insert_absent(rejected_responses(responses))
+        rejected = quarantine.read() if of_their_runs is None else quarantine.read().where(of_their_runs)
+        return responses.join(rejected.select("response_id", "verdict"), "response_id", "left").fillna(GOOD, "verdict")
+
+    def _own(self, responses: DataFrame) -> DataFrame:
+        return responses.where(F.col("endpoint").isin(*self.endpoints))
+
+    def _pending(self, lake: Lake, responses: DataFrame, arrivals: Arrivals) -> tuple[DataFrame, Column] | None:
+        """All responses of the runs to load, and a bound on their ids by which scans can skip older files."""
+        log, unsettled = lake.table(self.log), responses
+        log.recover()
+        if arrivals.is_known:
+            if (first_run := self._own(arrivals.rows()).agg(F.min("run_id")).first()[0]) is None:
+                return None
+            unsettled = responses.where(F.col("run_id") >= first_run)
+        runs = unsettled.groupBy("run_id").agg(F.count("*").alias("responses"), F.min("fetched_at").alias("began_at"))
+        pending, logged = checkpointed(not_matching(runs, log.read(), ["run_id", "responses"])), log.read()
+        if self.in_order and "fetched_at" in logged.columns:
+            pending = union_all([pending, logged.where(F.col("fetched_at") >= pending.agg(F.min("began_at")).scalar())])
+        count, first_run = pending.agg(F.count("*"), F.min("run_id")).first()
+        if not count:
+            return None
+        recent = F.col("run_id") >= first_run
+        return responses.where(recent).join(broadcast_if_few(pending, count), "run_id", "left_semi"), recent
+
+    def _load(self, lake: Lake, responses: DataFrame, recent: Column) -> None:
+        runs = responses.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("responses"))
+        begun, faults = lake.table(self.open_runs), lake.table(self.faults)
+        graded, _ = run_together(
+            lake.spark, [lambda: self.set_aside(lake, responses, recent), lambda: begun.overwrite(runs)]
+        )
+        pages, rows = self._pages(lake, graded), self.parse(graded, lake)
+        found = pages.select("run_id", "fault")
+        if "fault" in rows.columns:
+            rows = checkpointed(rows)
+            found = found.union(rows.select("run_id", "fault").distinct())
         run_together(
             lake.spark,
             [
-                lambda: self.store(lake, self.table, _sound(rows)),
-                lambda: lake.table(self.quarantine).insert_absent(rejected_responses(responses)),
+                lambda: self.store(lake, self.table, _sound(rows), responses),
+                lambda: faults.replace_groups(begun.read().select("run_id"), found.where("fault IS NOT NULL")),
             ],
         )
+        lake.table(self.log).merge(_run_log(pages, faults.read().where(recent), self.stored(lake).where(recent)))
+
+    def _pages(self, lake: Lake, graded: DataFrame) -> DataFrame:
+        """The attempts at each page of each run, with a `fault` if none is good.
+
+        In a numbered list, a response without a page number is a page of its own.
+        """
+        page = REQUEST
+        if self.paged:
+            number = F.expr("coalesce('page ' || page_no, 'response ' || response_id)")
+            graded = graded.join(lake.raw("api_requests"), "response_id", "left").withColumn("page", number)
+            page = ("endpoint", "chain_id", "page")
+        answered = F.bool_or(F.col("verdict") == GOOD)
+        return graded.groupBy("run_id", *page).agg(
+            F.max("fetched_at").alias("fetched_at"),
+            F.count("*").alias("responses"),
+            F.count_if(F.col("verdict") != GOOD).alias("rejected"),
+            F.when(~answered, F.concat_ws(" ", F.lit("no usable answer from"), *page)).alias("fault"),
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -135,56 +221,63 @@ class PositionSampler(Loader):
 
     @property
     def log(self) -> TableSpec:
-        """One row per sampled poll, with the number of positions that it had then."""
-        return TableSpec(self.name, ["fetched_at"], partition=None, layer="ops/load_log")
+        """One row per sampled poll, with the positions and the market snapshots that it was sampled from."""
+        return TableSpec(self.name, ["fetched_at"], partition=None, layer="ops/sample_log")
 
     def run(self, lake: Lake, reload: bool = False) -> None:
-        """Sample the new polls. One that has gained late rows is sampled again as a whole, since its ranks shift."""
+        """Sample the new polls, and again those that have gained late positions or late market snapshots.
+
+        A sample that has been archived is final.
+        """
         log, settings = lake.table(self.log), lake.settings
         log.recover()
-        resume = log.exists() and not reload
-        polls = lake.raw("position_snapshots").groupBy("fetched_at").agg(F.count("*").alias("positions"))
+        resume, since = log.exists() and not reload, None
+        feeds = [Arrivals(lake, table, self.name) for table in ("position_snapshots", "market_snapshots")]
+        if resume and all(feed.is_known for feed in feeds):
+            if (since := union_all(feed.rows().select("day") for feed in feeds).agg(F.min("day")).first()[0]) is None:
+                return
+        positions = read_all_tiers(lake, "position_snapshots", since)
+        markets = read_all_tiers(lake, "market_snapshots", since and since - timedelta(days=1))
+        polls = not_archived(lake, self.table.name, polls_with_inputs(positions, markets), ["fetched_at"])
         pending = checkpointed(not_matching(polls, log.read(), polls.columns) if resume else polls)
-        first_day = pending.agg(F.min(utc_day("fetched_at"))).first()[0]
-        if resume and first_day is None:
-            return
-        sample = sample_positions(
-            read_all_tiers(lake, "position_snapshots", first_day),
-            read_all_tiers(lake, "market_snapshots", first_day and first_day - timedelta(days=1)),
-            settings.sampled_markets,
-            settings.sampled_suppliers,
-            settings.sampled_borrowers,
-            polls=pending,
-        )
-        lake.table(self.table).merge(sample)
-        log.merge(pending)
+        first_day = pending.agg(F.min("day")).first()[0]
+        if first_day or not resume:
+            sample = sample_positions(
+                from_day(positions, first_day),
+                from_day(markets, first_day and first_day - timedelta(days=1)),
+                settings.sampled_markets,
+                settings.sampled_suppliers,
+                settings.sampled_borrowers,
+                polls=pending,
+            )
+            table = lake.table(self.table)
+            table.replace_groups(pending.select("fetched_at", "day"), sample)
+            written = from_day(table.read(), first_day).groupBy("fetched_at").agg(F.count("*").alias("rows_written"))
+            log.merge(pending.join(written, "fetched_at", "left").fillna(0, "rows_written"))
+        for feed in feeds:
+            feed.advance()
 
 
 def _sound(rows: DataFrame) -> DataFrame:
     return rows.where("fault IS NULL").drop("fault") if "fault" in rows.columns else rows
 
 
-def _run_log(responses: DataFrame, quarantined: DataFrame, stored: DataFrame, parsed: DataFrame) -> DataFrame:
-    """A run is an error if it has a fault, or a request for which every attempt was rejected."""
-    attempts = union_all([responses.selectExpr(*REQUEST, "1 AS saved"), quarantined.select(*REQUEST, "verdict")])
-    unanswered = "concat_ws(' ', 'no usable answer from', endpoint, chain_id, subject, category)"
-    requests = (
-        attempts.groupBy(*REQUEST)
-        .agg(F.count("saved").alias("responses"), F.count("verdict").alias("rejected"))
-        .selectExpr("run_id", "responses", "rejected", f"IF(rejected = responses, {unanswered}, NULL) AS unanswered")
-    )
-    facts = [requests.withColumn("fault", F.lit(None).cast("string")), stored.selectExpr("run_id", "1 AS written")]
-    if "fault" in parsed.columns:
-        facts.append(parsed.select("run_id", "fault"))
+def _run_log(pages: DataFrame, faults: DataFrame, stored: DataFrame) -> DataFrame:
+    """A run is an error if it has any fault. Its text names the first, and says how many more the fault table has."""
+    facts = [pages.withColumnRenamed("fault", "failed"), faults, stored.selectExpr("run_id", "1 AS written")]
+    more = "IF(count(fault) > 1, format_string(' (and %d more)', count(fault) - 1), '')"
     return (
         union_all(facts)
         .groupBy("run_id")
         .agg(
+            F.max("fetched_at").alias("fetched_at"),
             F.sum("responses").alias("responses"),
             F.sum("rejected").alias("rejected"),
+            F.count("responses").alias("pages"),
+            F.count("failed").alias("failed_pages"),
             F.count("written").alias("rows_written"),
-            F.coalesce(F.min("fault"), F.min("unanswered")).alias("error_text"),
+            F.expr("IF(count(fault) = 0, 'ok', 'error') AS status"),
+            F.expr(f"min(fault) || {more} AS error_text"),
         )
-        .where("responses > 0")
-        .selectExpr("*", "IF(error_text IS NULL, 'ok', 'error') AS status")
+        .where("pages > 0")
     )

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import utc_day
+from lendlake.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, SECONDS_PER_HOUR
 from lendlake.marts import staging
-from lendlake.operators.joins import broadcast_if_few, lookup
+from lendlake.operators.joins import broadcast_if_few, lookup, union_all
 from lendlake.operators.latest import latest_per_key, top_per_key
+from lendlake.operators.ordered import apart_if_hot, with_neighbours
 from lendlake.settings import DEFAULTS
 
-_POLLED_MARKET = ["fetched_at", "chain_id", "market_id"]
+_MARKET = ["chain_id", "market_id"]
+_POLLED_MARKET = ["fetched_at", *_MARKET]
+# How long a market snapshot counts as current.
+_VALID_MICROS = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 
 def sample_positions(
@@ -28,7 +32,7 @@ def sample_positions(
     """
     polls = positions.select("fetched_at").distinct() if polls is None else polls
     poll_count = polls.count()
-    chosen = largest_markets(broadcast_if_few(polls, 2 * poll_count), market_snapshots, markets)
+    chosen = largest_markets(broadcast_if_few(polls, poll_count), market_snapshots, markets)
     in_chosen = lookup(positions, broadcast_if_few(chosen, poll_count * markets), _POLLED_MARKET, "left_semi")
     holders = staging.positions(in_chosen).where("side IN ('supply', 'borrow')")
     side = [*_POLLED_MARKET, "side"]
@@ -53,16 +57,41 @@ def sample_positions(
     )
 
 
+def polls_with_inputs(positions: DataFrame, market_snapshots: DataFrame) -> DataFrame:
+    """Each poll with what its sample rests on: its `positions`, and the `market_rows` of the 24 hours before it."""
+    counted = [
+        rows.groupBy("fetched_at", "day").agg(F.count("*").alias(name))
+        for rows, name in ((positions, "positions"), (market_snapshots, "market_rows"))
+    ]
+    # A poll's window reaches into the day before, so each time is also entered under the day after.
+    timeline = union_all(counted).withColumn("window_day", F.explode(F.array("day", F.date_add("day", 1))))
+    window = Window.partitionBy("window_day").orderBy(F.unix_micros("fetched_at")).rangeBetween(-_VALID_MICROS, 0)
+    summed = timeline.withColumn("market_rows", F.zeroifnull(F.sum("market_rows").over(window)))
+    return summed.where("positions IS NOT NULL AND day = window_day").drop("window_day")
+
+
 def largest_markets(polls: DataFrame, market_snapshots: DataFrame, limit: int) -> DataFrame:
-    """For each poll, the listed markets with most supply, going by their last snapshot in the 24 hours before it."""
-    # Such a snapshot lies on the poll's day or the day before, which turns the time range into an equi-join.
-    day = utc_day("fetched_at")
-    poll_days = polls.select("fetched_at", F.explode(F.array(day, F.date_sub(day, 1))).alias("day"))
-    recent = (
-        market_snapshots.withColumnRenamed("fetched_at", "seen_at")
-        .join(poll_days, "day")
-        .where("seen_at <= fetched_at AND unix_micros(fetched_at) - unix_micros(seen_at) <= 24 * 3600 * 1000000L")
+    """For each poll, the listed markets with most supply, going by their last snapshot in the 24 hours before it.
+
+    A snapshot holds until the market's next one, and is joined with the polls of the hours in which it does.
+    """
+    seen = market_snapshots.select(
+        *_MARKET, "snapshot_id", "listed", "supply_assets_usd", F.unix_micros("fetched_at").alias("first")
     )
-    states = latest_per_key(recent, _POLLED_MARKET, ["seen_at", "snapshot_id"]).where("listed")
-    by_size = [F.desc("supply_assets_usd"), "chain_id", "market_id"]
+    order = ["first", "snapshot_id"]
+    spans = apart_if_hot(seen, _MARKET, lambda rows, hot: with_neighbours(rows, _MARKET, order, F.col("first"), hot))
+    spans = spans.withColumn("last", F.least(F.col("next") - 1, F.col("first") + _VALID_MICROS))
+    hours = F.explode(F.sequence(_hour(F.col("first")), _hour(F.col("last"))))
+    polled_at = F.unix_micros("fetched_at")
+    states = (
+        spans.where("listed AND first <= last")
+        .withColumn("hour", hours)
+        .join(polls.select("fetched_at", _hour(polled_at).alias("hour")), "hour")
+        .where(polled_at.between(F.col("first"), F.col("last")))
+    )
+    by_size = [F.desc("supply_assets_usd"), *_MARKET]
     return top_per_key(states, ["fetched_at"], by_size, limit).select(*_POLLED_MARKET)
+
+
+def _hour(micros: Column) -> Column:
+    return F.floor(micros / (SECONDS_PER_HOUR * MICROS_PER_SECOND))

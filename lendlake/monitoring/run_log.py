@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from lendlake.functions.times import utc_day
 from lendlake.ingest.loading import Source
 from lendlake.sources.lake import Lake
@@ -12,8 +14,8 @@ from lendlake.sources.literals import literal_rows
 from lendlake.sources.schemas import RUN_EVENTS
 
 RUNNER = "lendlake"
-# The log's row count is a 32-bit column. Exact counts are in the loaders' own logs.
-LARGEST_COUNT = 2**31 - 1
+# Delivered logs count rows in 32 bits, which a first load can exceed.
+EVENT_SCHEMA = RUN_EVENTS.schema.replace("rows_written INT", "rows_written BIGINT")
 # Run ids are the epoch second of `settings.now` times this, plus the job's number.
 IDS_PER_SECOND = 100
 
@@ -21,27 +23,42 @@ IDS_PER_SECOND = 100
 class RunLog:
     """The events of some jobs that run together, buffered until `flush`.
 
-    Ids follow from `settings.now`, so they rise from run to run, and a repeated run replaces its own events.
+    Ids follow from `settings.now`, so they rise from run to run, and a repeated run replaces its own events. Jobs that
+    also run on their own are numbered from `first_number`, so as not to take the ids of others.
     """
 
-    def __init__(self, lake: Lake, jobs: Sequence[str], clock: Callable[[], datetime] | None = None) -> None:
-        first_id = int(lake.settings.now.timestamp()) * IDS_PER_SECOND
+    def __init__(
+        self, lake: Lake, jobs: Sequence[str], clock: Callable[[], datetime] | None = None, first_number: int = 0
+    ) -> None:
+        first_id = int(lake.settings.now.timestamp()) * IDS_PER_SECOND + first_number
         self._lake = lake
         self._clock = clock or (lambda: lake.settings.now)
         self._run_ids = {job: first_id + number for number, job in enumerate(jobs)}
         self._events: list[tuple] = []
 
+    def run_id(self, job: str) -> int:
+        return self._run_ids[job]
+
+    def rows_of_earlier_attempts(self) -> dict[str, int]:
+        """For each job that this same run has finished before, the rows that it logged then."""
+        table = self._lake.table(RUN_EVENTS.spec)
+        table.recover()
+        if not table.exists():
+            return {}
+        finishes = table.read().where(F.col("run_id").isin(*self._run_ids.values()) & (F.col("phase") == "finish"))
+        return dict(finishes.select("job", "rows_written").collect())
+
     def start(self, job: str) -> None:
         self._add(job, "start")
 
     def finish(self, job: str, rows: int, error: str | None = None, source: Source | None = None) -> None:
         """Record a job's end. With a `source`, this also counts as that source's latest attempt."""
-        self._add(job, "finish", source, "error" if error else "ok", min(rows, LARGEST_COUNT), error)
+        self._add(job, "finish", source, "error" if error else "ok", rows, error)
 
     def flush(self) -> None:
         """Write the buffered events."""
         events, self._events = self._events, []
-        rows = literal_rows(self._lake.spark, events, RUN_EVENTS.schema)
+        rows = literal_rows(self._lake.spark, events, EVENT_SCHEMA)
         self._lake.table(RUN_EVENTS.spec).merge(rows.withColumn("day", utc_day(RUN_EVENTS.time)))
 
     def _add(

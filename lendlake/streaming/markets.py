@@ -22,8 +22,8 @@ WATERMARKED_CLOSES = TableSpec("watermarked_market_closes", MARKET_DAY, layer="s
 
 def _load_pages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     pages = batch.where(F.col("endpoint").isin(*MARKETS.endpoints))
-    with cached(MARKETS.parse(pages, lake)) as rows:
-        MARKETS.load(lake, pages, rows)
+    with cached(MARKETS.parse(MARKETS.set_aside(lake, pages), lake)) as rows:
+        MARKETS.store(lake, MARKETS.table, rows, pages)
         log_batch(lake.table(INGEST_LOG), rows.agg(F.count("*").alias("rows_written")), batch_id)
 
 

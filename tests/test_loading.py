@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from dataclasses import replace
 
 import pytest
@@ -11,8 +12,24 @@ from pyspark.sql import functions as F
 from lendlake.archive.tiers import read_all_tiers
 from lendlake.ingest import legacy, loaders, loading
 from lendlake.monitoring.audits import tvl_provenance
+from lendlake.monitoring.ledger import run_ledger
+from lendlake.monitoring.run_log import RunLog
+from lendlake.plans.legacy_sync import OldDatabase, run_legacy_sync, sync_health
 from lendlake.plans.nightly import run_nightly
-from tests.support import Stopped, at, data_files, on, page, raw_rows, response, rows_of, stop_at, values_of
+from lendlake.sources.arrivals import Arrivals
+from tests.support import (
+    Stopped,
+    at,
+    data_files,
+    hex_words,
+    on,
+    page,
+    raw_rows,
+    response,
+    rows_of,
+    stop_at,
+    values_of,
+)
 
 
 @pytest.fixture
@@ -32,8 +49,10 @@ def test_a_loader_stores_each_page_once_and_logs_every_run(lake, deliver):
     deliver({"snapshot_id": 500, "market_id": "fed"}, table="market_snapshots")
     deliver(markets("c", response_id=9), markets("a", "b", response_id=2), markets("x", http_status=429, response_id=1))
     deliver(markets("x", http_status=None, response_id=10), run_id=2)
+    deliver(*[{"response_id": response_id, "page_no": 1} for response_id in (1, 2, 10)], table="api_requests")
     with stop_at(loading, "_run_log"), pytest.raises(Stopped):
         loader.run(lake)
+    assert rows_of(loader.read_log(lake), "run_id", "status") == [(1, "running"), (2, "running")]
     loader.run(lake)
     deliver(markets("late", response_id=3))
     loader.run(lake)
@@ -45,13 +64,93 @@ def test_a_loader_stores_each_page_once_and_logs_every_run(lake, deliver):
     assert quarantined == [(1, "http_error"), (10, "no_answer")]
     log = rows_of(lake.table(loader.log).read(), "run_id", "status", "responses", "rejected", "rows_written")
     assert log == [(1, "ok", 4, 1, 4), (2, "error", 1, 1, 0)]
-    assert loader.last_error(lake) == "no usable answer from markets 1"
+    assert loader.last_error(lake) == "no usable answer from markets 1 page 1"
 
     files = data_files(lake.root)
     replace(loader, parse=None).run(lake)
     assert data_files(lake.root) == files
 
 
+def test_every_failed_page_is_recorded_until_a_retry_mends_it(lake, deliver):
+    loader = loaders.MARKETS
+    deliver(markets("a", response_id=1), *[markets(http_status=500, response_id=number) for number in (2, 3, 4)])
+    deliver(markets(http_status=500, response_id=5, chain_id=None))
+    pages = {1: 7, 2: 7, 3: 8, 4: None, 5: 7, 6: 8}
+    deliver(*[{"response_id": number, "page_no": page_no} for number, page_no in pages.items()], table="api_requests")
+
+    def state():
+        loader.run(lake)
+        faults = values_of(lake.table(loader.faults).read(), "replace(fault, 'no usable answer from markets ')")
+        return rows_of(loader.read_log(lake), "responses", "rejected", "pages", "failed_pages", "rows_written"), faults
+
+    assert state() == ([(5, 4, 4, 3, 1)], ["1 page 8", "1 response 4", "page 7"])
+    deliver(markets("b", response_id=6))
+    assert state() == ([(6, 4, 4, 2, 2)], ["1 response 4", "page 7"])
+
+
+def test_every_incomplete_pool_of_a_run_is_recorded(lake, deliver):
+    deliver(*[response("reserve_list", {"result": hex_words(32, 0)}, subject=pool) for pool in "ab"])
+    loaders.EMODES.run(lake)
+    faults = [f"pool {pool}: the categories do not end" for pool in "ab"]
+    assert values_of(lake.table(loaders.EMODES.faults).read(), "fault") == faults
+    assert loaders.EMODES.last_error(lake) == f"{faults[0]} (and 1 more)"
+
+
+def test_the_rest_of_a_half_landed_run_corrects_and_retracts_its_rows(lake, deliver):
+    deliver({"kind": "vault_asset", "address": "0xr", "asset_class": "bond"}, table="asset_registry")
+    vault = {"address": "0xa", "asset": {"address": "0xr"}, "totalAssets": "0"}
+    look_alike = {"address": "0xb", "asset": {"address": "0xs", "name": "Tokenized"}, "totalSupplyUsd": 5000}
+    deliver(
+        response("chains", {"data": [{"id": 1}]}),
+        response("products", {"data": [{"chainId": 1, "id": "p", "name": "P", "entityId": "e"}]}),
+        response("vault_labels", {"data": [{"chainId": 1, "address": "0xa", "productId": "p"}]}),
+        response("vault_list", {"data": [vault | {"totalSupplyUsd": 9, "totalBorrowsUsd": 4}, look_alike]}),
+    )
+
+    def stored():
+        loaders.CLUSTER_VAULTS.run(lake)
+        return rows_of(loaders.CLUSTER_VAULTS.stored(lake), "vault", "supply_usd", "borrow_usd", "curator")
+
+    assert stored() == [("0xa", 9, 4, "e"), ("0xb", 5000, None, None)]
+    deliver(
+        response("custody_vaults", {"data": [vault, look_alike | {"totalAssets": "0"}]}),
+        response("entities", {"data": [{"id": "e", "name": "Curator"}]}),
+    )
+    assert stored() == [("0xa", 0, 0, "Curator")]
+
+
+def test_a_cursor_finds_new_files_however_old_their_rows_and_gives_way_to_backdated_files(lake, deliver):
+    def arrivals():
+        return Arrivals(lake, "market_snapshots", "reader")
+
+    deliver({"market_id": "seen"}, table="market_snapshots")
+    assert not arrivals().is_known
+    arrivals().advance(remembered=7)
+    assert arrivals().rows().isEmpty()
+
+    before = data_files(lake.root)
+    deliver({"market_id": "late", "fetched_at": at(1, month=1)}, table="market_snapshots")
+    assert (values_of(arrivals().rows(), "market_id"), arrivals().remembered) == (["late"], 7)
+    for path in data_files(lake.root) - before:
+        os.utime(path, (0, 0))
+    assert not arrivals().is_known
+
+
+def test_a_note_that_was_cut_off_counts_as_missing(lake):
+    lake.set_note("note", {"a": 1})
+    assert lake.note("note") == {"a": 1}
+    os.truncate(f"{lake.root.path}/ops/_notes/note", 3)
+    assert lake.note("note") is None
+
+
+def test_the_run_log_keeps_counts_beyond_32_bits_beside_older_events(lake, deliver):
+    deliver({"job": "old", "phase": "finish", "logged_at": at(1), "rows_written": 5}, table="run_events")
+    log = RunLog(lake, ["lend.markets"])
+    log.finish("lend.markets", 2**40)
+    log.flush()
+    assert values_of(lake.raw("run_events"), "rows_written") == [5, 2**40]
+
+
 def test_rows_that_have_been_archived_are_not_loaded_again(spark, lake, deliver):
     long_ago = at(1, month=7)
     old_pools = raw_rows(spark, "pool_snapshots", [{"protocol": "p", "symbol": "S"}], fetched_at=long_ago)
@@ -78,11 +177,20 @@ def test_curators_are_overwritten_by_newer_runs_only(lake, deliver):
     assert registry == [("a", None, 0), ("b", "B", 0), ("c", "C", 0)]
 
 
-def test_tvl_is_compared_with_the_stored_version(lake, deliver):
-    def fetch(run_id, usd):
-        points = [{"date": int(at(day).timestamp()), "totalLiquidityUSD": usd} for day in (1, 2)]
-        return response("chain_tvl", {"chainTvls": {"N": {"tvl": points}}}, run_id=run_id, fetched_at=at(2 + run_id))
+def fetch(run_id, usd):
+    points = [{"date": int(at(day).timestamp()), "totalLiquidityUSD": usd} for day in (1, 2)]
+    return response("chain_tvl", {"chainTvls": {"N": {"tvl": points}}}, run_id=run_id, fetched_at=at(2 + run_id))
 
+
+@pytest.mark.parametrize(("third", "versions"), [(5, [(1, 5), (2, 6), (3, 5)]), (6, [(1, 5), (2, 6)])])
+def test_a_late_tvl_run_has_the_runs_after_it_judged_again(lake, deliver, third, versions):
+    for fetches in [fetch(1, 5), fetch(3, third)], [fetch(2, 6)]:
+        deliver(*fetches, subject="up")
+        loaders.CHAIN_TVL.run(lake)
+    assert rows_of(loaders.CHAIN_TVL.stored(lake), "run_id", "tvl_usd") == versions
+
+
+def test_tvl_is_compared_with_the_stored_version(lake, deliver):
     deliver(fetch(1, 5), response("chain_tvl", "<html>", subject="down"), subject="up")
     loaders.CHAIN_TVL.run(lake)
     deliver(fetch(2, 5), fetch(3, 6), fetch(4, 5), subject="up")
@@ -107,6 +215,18 @@ def test_a_late_holder_reranks_its_poll(lake, deliver):
     assert rows_of(loaders.POSITION_SAMPLE.stored(lake), "holder_rank", "user_address") == [(1, "large"), (2, "small")]
 
 
+def test_a_poll_is_sampled_again_when_its_markets_arrive_late(lake, deliver):
+    def sampled_after(**market):
+        deliver({"market_id": "m"} | market, table="market_snapshots")
+        loaders.POSITION_SAMPLE.run(lake)
+        return loaders.POSITION_SAMPLE.stored(lake).count(), loaders.POSITION_SAMPLE.rows_logged(lake)
+
+    deliver({"market_id": "m", "side": "supply", "user_address": "u", "supply_shares": 1}, table="position_snapshots")
+    assert sampled_after(listed=True, fetched_at=at(28, 23, 59)) == (0, 0)
+    assert sampled_after(listed=True, fetched_at=at(29)) == (1, 1)
+    assert sampled_after(listed=False, fetched_at=at(30)) == (0, 0)
+
+
 def test_pool_import_converts_fractions_and_is_blocked_only_by_itself(spark, lake, deliver):
     pool = {"protocol": "p", "symbol": "S", "fetched_at": at(1)}
     deliver(pool, table="pool_snapshots")
@@ -160,3 +280,21 @@ def test_a_failing_series_does_not_stop_the_others(spark, lake, tmp_path):
     legacy.sync_history(lake, source, raw_rows(spark, "asset_registry", []), ["aum", "totals"], 1)
     assert rows_of(lake.table(legacy.RECEIPTS).read(), "source_table", "status") == [("aum", "error"), ("totals", "ok")]
     assert values_of(lake.raw("legacy_history"), "series") == ["totals"]
+
+
+def test_an_unreachable_database_reaches_the_health_gate_until_a_sync_succeeds(spark, lake):
+    def unreachable():
+        raise ConnectionError("no route")
+
+    def checked(hour, connect=None):
+        then = lake.with_settings(now=at(30, hour))
+        if connect:
+            run_legacy_sync(then, connect)
+        return rows_of(sync_health(then), "source_status", "rows_written", "failed_jobs", "stale_sources")[0]
+
+    history = raw_rows(spark, "legacy_history", [{"ts": at(1)}], series="aum", entity="e")
+    database = OldDatabase(history, ["aum"], raw_rows(spark, "asset_registry", []))
+    assert checked(0, unreachable) == ("broken", 0, 1, 1)
+    assert checked(1, lambda: database) == checked(1, lambda: database) == ("ok", 1, 0, 0)
+    assert checked(4) == ("ok", 1, 0, 1)
+    assert values_of(run_ledger(lake.raw("run_events")), "error_text") == [None, "database: ConnectionError: no route"]
