@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.archive.tiers import read_all_tiers
+from lendlake.archive.tiers import has_archive, read_all_tiers
 from lendlake.ingest.loaders import LOADERS
 from lendlake.ingest.loading import ResponseLoader
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS, STAGES, VIEWS, Mart, Model, Write
 from lendlake.session import checkpointed, run_together
-from lendlake.sources.lake import Lake
+from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.schemas import RAW_TABLES
 
 _LOADED_BY = {loader.table.name: loader for loader in LOADERS if isinstance(loader, ResponseLoader)}
@@ -25,16 +25,16 @@ def read_model(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     """A raw table, loaded table, view or mart from day `since` on. What the lake has not stored yet is computed."""
     if name in lake.settings.loaded_feeds:
         name = f"loaded_{name}"
-    if name in RAW_TABLES:
+    if name in RAW_TABLES or has_archive(lake, name):
         return read_all_tiers(lake, name, since)
     if name in VIEWS:
         return compute(lake, VIEWS[name], since)
     table = lake.table(MARTS[name].table if name in MARTS else _LOADED_BY[name].table)
     if table.is_complete():
-        return _from_day(table.read(), since)
+        return from_day(table.read(), since)
     if name in MARTS:
         return compute(lake, MARTS[name].model, since)
-    return _from_day(_LOADED_BY[name].view(lake), since)
+    return from_day(_LOADED_BY[name].view(lake), since)
 
 
 def create_views(lake: Lake, names: Collection[str] = HOURLY_MARTS) -> None:
@@ -43,9 +43,16 @@ def create_views(lake: Lake, names: Collection[str] = HOURLY_MARTS) -> None:
         read_model(lake, name).createOrReplaceTempView(name)
 
 
-def compute(lake: Lake, model: Model, since: date | None = None) -> DataFrame:
+def compute(lake: Lake, model: Model, since: date | None = None, **options) -> DataFrame:
     """A model's rows from day `since` on, which are the same as a full build has for those days."""
-    return _from_day(model.compute(*_arguments(lake, model, since)), since)
+    if model.narrows:
+        options["since"] = since
+    return from_day(model.compute(*_arguments(lake, model, since), **options), since)
+
+
+def compute_with_evidence(lake: Lake, mart: Mart, since: date | None = None) -> DataFrame:
+    """A mart's rows as the tests before publishing see them."""
+    return compute(lake, mart.model, since, **({"evidence": mart.evidence} if mart.evidence else {}))
 
 
 def first_day_to_build(lake: Lake, mart: Mart, since: date | None = None, full: bool = False) -> date | None:
@@ -60,11 +67,11 @@ def build_mart(lake: Lake, mart: Mart, since: date | None = None, full: bool = F
 
     Rows that arrive after the lookback has passed their day stay out until a backfill from `since`, or a `full` build.
     """
-    rows = compute(lake, mart.model, first_day_to_build(lake, mart, since, full))
+    first_day = first_day_to_build(lake, mart, since, full)
     if full and mart.write is Write.MERGE:
         # A merge would keep the keys that a full build no longer has.
         mart = replace(mart, write=Write.REPLACE_DAYS)
-    return store_mart(lake, mart, rows)
+    return store_mart(lake, mart, compute(lake, mart.model, first_day), first_day)
 
 
 def build_marts[T](
@@ -85,17 +92,30 @@ def backfill_mart(lake: Lake, mart: Mart, since: date) -> DataFrame:
     That is `added` for a key that was missing, `corrected` if its `as_of` moved, and otherwise `unchanged`.
     """
     key = F.struct(*mart.keys).alias("key")
-    stored = _from_day(lake.table(mart.table).read(), since)
+    stored = from_day(lake.table(mart.table).read(), since)
     before = checkpointed(stored.select(key, F.col("as_of").alias("old_as_of"), F.lit(True).alias("was_stored")))
     after = build_mart(lake, mart, since)
     effect = "CASE WHEN was_stored IS NULL THEN 'added' WHEN as_of <=> old_as_of THEN 'unchanged' ELSE 'corrected' END"
-    rebuilt = _from_day(after, since).select("*", key).join(before, "key", "left")
+    rebuilt = from_day(after, since).select("*", key).join(before, "key", "left")
     untouched = after.where(F.col("day") < since).withColumn("effect", F.lit("unchanged"))
     return untouched.unionByName(rebuilt.selectExpr(*after.columns, f"{effect} AS effect"))
 
 
-def store_mart(lake: Lake, mart: Mart, rows: DataFrame) -> DataFrame:
-    """Write freshly computed rows the way the mart is declared to be written, and return all of the mart."""
+def backfill_assets(lake: Lake, since: date) -> DataFrame:
+    """Backfill the per-asset mart from day `since` on, and restate the stored headline totals from it.
+
+    Only the lookback's totals are computed again. The result is all totals, with the RWA figures that they had before.
+    """
+    totals = MARTS["rwa_totals_daily"]
+    figures = [F.col(name).alias(f"previous_{name}") for name in ("rwa_aum_usd", "rwa_assets")]
+    before = checkpointed(lake.table(totals.table).read().select("day", *figures))
+    build_mart(lake, MARTS["rwa_asset_aum_daily"], since)
+    return build_mart(lake, totals).join(before, "day", "left")
+
+
+def store_mart(lake: Lake, mart: Mart, rows: DataFrame, first_day: date | None = None) -> DataFrame:
+    """Write the rows computed from `first_day` on as the mart is declared to be written, and return all of the mart."""
+    note_rewritten(lake, mart, first_day)
     table = lake.table(mart.table)
     had_history = table.exists()
     match mart.write:
@@ -118,10 +138,25 @@ def repair_mart(lake: Lake, mart: Mart) -> set[date]:
     return lake.table(mart.table).repair(lambda stored: mart.repair.compute(stored, *arguments))
 
 
+def note_rewritten(lake: Lake, mart: Mart, first_day: date | None) -> None:
+    """Record, before it happens, that a mart's days from `first_day` on, or all of them, change and need testing."""
+    if untested := first_untested_day(lake, mart.name):
+        first_day = None if mart.repair else first_day
+        lake.set_note(f"untested-{mart.name}", first_day and str(min(first_day, untested)))
+
+
+def note_tested(lake: Lake, name: str) -> None:
+    """Record that all of a model's days have been tested. Only a stored mart stays as it was tested."""
+    if name in MARTS and lake.table(MARTS[name].table).is_complete():
+        lake.set_note(f"untested-{name}", str(date.max))
+
+
+def first_untested_day(lake: Lake, name: str) -> date | None:
+    """The day from which a model may have changed since it was tested. None means from the beginning."""
+    noted = lake.note(f"untested-{name}")
+    return noted and date.fromisoformat(noted)
+
+
 def _arguments(lake: Lake, model: Model, since: date | None) -> list:
     inputs = [read_model(lake, name, None if name in model.whole else since) for name in model.inputs]
     return inputs + [getattr(lake.settings, name) for name in model.settings]
-
-
-def _from_day(rows: DataFrame, since: date | None) -> DataFrame:
-    return rows.where(F.col("day") >= since) if since and "day" in rows.columns else rows

@@ -24,13 +24,15 @@ class Write(Enum):
 class Model:
     """`compute` is called with the `inputs` (raw tables, loaded tables or other models), then the named `settings`.
 
-    An incremental build passes only recent days of the inputs, except for those listed in `whole`.
+    An incremental build passes only recent days of the inputs, except for those listed in `whole`. A model that
+    `narrows` those itself also gets the first day to compute, as `since`.
     """
 
     compute: Callable[..., DataFrame]
     inputs: Sequence[str] = ()
     settings: Sequence[str] = ()
     whole: Sequence[str] = ()
+    narrows: bool = False
 
 
 @dataclass(frozen=True)
@@ -44,6 +46,8 @@ class Mart:
     repair: Model | None = None
     # False for a mart that is only built on request.
     hourly: bool = True
+    # Columns that the model adds on request for the tests before publishing. They are not stored.
+    evidence: Sequence[str] = ()
 
     @property
     def table(self) -> TableSpec:
@@ -83,7 +87,10 @@ _FROM_RAW_TABLES = (
         ["day", "chain_id", "market_id", "side", "user_address"],
     ),
     Mart(
-        "market_daily", Model(lending.market_daily, ["market_snapshots_normalized"]), ["day", "chain_id", "market_id"]
+        "market_daily",
+        Model(lending.market_daily, ["market_snapshots_normalized"]),
+        ["day", "chain_id", "market_id"],
+        evidence=["lltv_units"],
     ),
     Mart(
         "vault_daily", Model(lending.vault_daily, ["vault_snapshots_normalized"]), ["day", "chain_id", "vault_address"]
@@ -95,7 +102,7 @@ _FROM_RAW_TABLES = (
     ),
     Mart(
         "fund_token_daily",
-        Model(funds.fund_token_daily, ["token_readings"], whole=["token_readings"]),
+        Model(funds.fund_token_daily, ["token_readings"], whole=["token_readings"], narrows=True),
         ["day", "token_id"],
     ),
     Mart("rwa_reserve_daily", Model(rwa.rwa_reserve_daily, ["legacy_history", "emode_members"]), ["day", "reserve"]),
@@ -108,7 +115,7 @@ _FROM_RAW_TABLES = (
     Mart("pool_daily", Model(pools.pool_daily, ["pool_snapshots_normalized"]), ["protocol", "symbol", "day"]),
     Mart(
         "liquidation_facts",
-        Model(pools.liquidation_facts, ["liquidation_events"], whole=["liquidation_events"]),
+        Model(pools.liquidation_facts, ["liquidation_events"], whole=["liquidation_events"], narrows=True),
         ["event_id"],
     ),
     Mart(

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.ratios import relative_change
-from lendlake.functions.times import utc_day
+from lendlake.functions.times import midnight, utc_day
 from lendlake.functions.units import from_fixed_point, whole_tokens
 from lendlake.ingest.funds import DEPOSIT_TYPES
 from lendlake.marts import staging
@@ -20,9 +22,10 @@ TOKEN_DECIMALS = 18
 CURRENCY_DECIMALS = 6
 
 
-def fund_token_daily(readings: DataFrame) -> DataFrame:
+def fund_token_daily(readings: DataFrame, since: date | None = None) -> DataFrame:
     """Each token's closing supply, price and TVL: from our own snapshots, and on days without any from its history."""
-    dated = readings.where("kind IN ('snapshot', 'api_history')").withColumns(
+    wanted = readings.where(F.col("ts") >= midnight(since)) if since else readings
+    dated = wanted.where("kind IN ('snapshot', 'api_history')").withColumns(
         {"day": utc_day("ts"), "is_snapshot": F.col("kind") == "snapshot"}
     )
     # Closes are picked first, so that only they are joined with the descriptors.

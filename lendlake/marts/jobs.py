@@ -161,7 +161,7 @@ def rwa_totals_daily(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def market_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every market snapshot in house units."""
-    return _view(spark, data_dir, "market_snapshots_normalized").drop("payload")
+    return _view(spark, data_dir, "market_snapshots_normalized").drop("payload", "lltv_units")
 
 
 def vault_snapshots_normalized(spark: SparkSession, data_dir: str) -> DataFrame:

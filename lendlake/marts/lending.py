@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import capped_share_pct, sum_or_zero
 from lendlake.operators.joins import with_share_of_total
 from lendlake.operators.latest import daily_close, last_poll, latest_per_key, top_per_key
-from lendlake.operators.ordered import has_hot_group, with_rank
+from lendlake.operators.ordered import apart_if_hot, has_hot_group, with_rank
 
 MARKET = ("chain_id", "market_id")
 MARKET_DAY = ("day", *MARKET)
@@ -31,8 +31,8 @@ IS_LOAN = "side = 'borrow' AND borrow_assets_usd > 0"
 IS_DEPOSIT = "side = 'supply' AND supply_assets_usd > 0"
 
 
-def market_daily(snapshots: DataFrame) -> DataFrame:
-    """The daily close of every market, listed or not."""
+def market_daily(snapshots: DataFrame, evidence: Sequence[str] = ()) -> DataFrame:
+    """The daily close of every market, listed or not, with any staged columns named as `evidence`."""
     return daily_close(snapshots, MARKET).select(
         "day",
         "as_of",
@@ -53,6 +53,7 @@ def market_daily(snapshots: DataFrame) -> DataFrame:
         "net_supply_apy",
         "fee_pct",
         "bad_debt_usd",
+        *evidence,
     )
 
 
@@ -114,10 +115,14 @@ def closing_positions(snapshots: DataFrame, grouped_by: Sequence[str] = ()) -> D
 
 def position_daily(snapshots: DataFrame) -> DataFrame:
     """Every closing position, with its rank by shares and its share of its side of the market."""
-    polled, hot = last_poll(snapshots, MARKET_DAY), has_hot_group(snapshots, [*SIDE, "fetched_at"])
-    # If every side fits a task, one shuffle serves both dropping repeats and ranking.
-    holders = _one_per_holder(polled if hot else polled.repartition(*SIDE))
-    ranked = with_rank(holders, SIDE, _largest_first(), "holder_rank", hot)
+
+    def rank(rows: DataFrame, hot: bool) -> DataFrame:
+        polled = last_poll(rows, MARKET_DAY)
+        # Where a side fits a task, one shuffle serves both dropping repeats and ranking.
+        holders = _one_per_holder(polled if hot else polled.repartition(*SIDE))
+        return with_rank(holders, SIDE, _largest_first(), "holder_rank", hot)
+
+    ranked = apart_if_hot(snapshots, MARKET_DAY, rank, within=["side", "fetched_at"])
     amount = F.expr("CASE side WHEN 'supply' THEN supply_assets_usd WHEN 'borrow' THEN borrow_assets_usd END")
     total = F.expr("IF(side = 'supply', market_supply_usd, market_borrow_usd)")
     return ranked.select(
@@ -141,14 +146,15 @@ def position_daily(snapshots: DataFrame) -> DataFrame:
 def market_health_daily(positions: DataFrame) -> DataFrame:
     """Per market and day: collateral by health band, how much of the market we see, and supplier concentration.
 
-    `positions` is the position mart, or the closing positions themselves, which need no full ranking.
+    `positions` is the position mart, or the closing positions themselves, which need no full ranking. A refreshed
+    position mart still has the holders of earlier polls, so only each market's last poll of the day counts.
     """
     loan, deposit, health = F.expr(IS_LOAN), F.expr(IS_DEPOSIT), F.col("health_factor")
     in_band = [health < HEALTH_CUTS[0]]
     in_band += [(health >= low) & (health < high) for low, high in pairwise(HEALTH_CUTS)]
     in_band += [health >= HEALTH_CUTS[-1]]
-    markets = positions.groupBy(*MARKET_DAY).agg(
-        F.max("as_of").alias("as_of"),
+    poll = [*MARKET_DAY, "as_of"]
+    polls = positions.groupBy(*poll).agg(
         F.max("market_supply_usd").alias("market_supply_usd"),
         F.max("market_borrow_usd").alias("market_borrow_usd"),
         F.count_if(loan).alias("borrowers_tracked"),
@@ -161,11 +167,12 @@ def market_health_daily(positions: DataFrame) -> DataFrame:
     )
     order = ["holder_rank", "user_address"] if "holder_rank" in positions.columns else _largest_first()
     top_suppliers = (
-        top_per_key(positions.where(deposit), MARKET_DAY, order, TOP_SUPPLIERS)
-        .groupBy(*MARKET_DAY)
+        top_per_key(positions.where(deposit), poll, order, TOP_SUPPLIERS)
+        .groupBy(*poll)
         .agg(F.sum("supply_assets_usd").alias("top_supply_usd"))
     )
-    return markets.join(top_suppliers, list(MARKET_DAY), "left").select(
+    markets = latest_per_key(polls, MARKET_DAY, ["as_of"])
+    return markets.join(top_suppliers, poll, "left").select(
         "day",
         "as_of",
         *MARKET,

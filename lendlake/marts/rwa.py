@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import prefer_source, restate, union_all
+from lendlake.functions.ratios import relative_change
+from lendlake.operators.joins import lookup, prefer_source, restate, union_all
 from lendlake.operators.latest import daily_close, days_of, first_per_key, last_poll, latest_per_key
-from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS
 from lendlake.sources.seeds import first_entries
 
@@ -86,21 +86,20 @@ def rwa_reserve_daily(history: DataFrame, emodes: DataFrame) -> DataFrame:
 
 def supply_asof_daily(history: DataFrame, token_supply: DataFrame) -> DataFrame:
     """Each ticker's supply over all chains on every day with an AUM reading, from the last complete run until then."""
-    runs = checkpointed(
-        token_supply.groupBy("day", F.col("fetched_at").alias("as_of"), "ticker").agg(
-            F.sum("total_supply").alias("supply"), F.count("*").alias("chains")
-        )
-    )
-    # The list has one element per calendar day, however large the tables are.
-    closing_runs = runs.groupBy("day").agg(F.max("as_of").alias("as_of")).selectExpr("collect_list(struct(day, as_of))")
-    reporting_days = checkpointed(
-        history.where("series = 'aum'")
-        .select("day")
-        .distinct()
-        .withColumn("closing_runs", closing_runs.scalar())
-        .selectExpr("day", "array_max(filter(closing_runs, run -> run.day <= day)).as_of AS as_of")
+    # Spark applies this limit before the shuffle too, so a day's earlier runs go no further than the scan.
+    place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("fetched_at")))
+    closing_runs = (
+        token_supply.withColumn("place", place)
+        .where("place = 1")
+        .groupBy("day", "fetched_at", "ticker")
+        .agg(F.expr("struct(ticker, sum(total_supply) AS supply, count(*) AS chains, fetched_at AS as_of) AS figure"))
+        .groupBy("day")
+        .agg(F.collect_list("figure").alias("figures"))
     )
-    return reporting_days.join(runs.drop("day"), "as_of").select("day", "ticker", "supply", "chains", "as_of")
+    # However large the tables are, the calendar has two rows per day at most, each with a figure per registered ticker.
+    calendar = union_all([closing_runs, history.where("series = 'aum'").select("day").distinct()])
+    carried = F.last("figures", ignorenulls=True).over(Window.orderBy("day"))
+    return calendar.withColumn("carried", carried).where("figures IS NULL").select("day", F.inline("carried"))
 
 
 def rwa_asset_aum_daily(
@@ -115,7 +114,7 @@ def rwa_asset_aum_daily(
     That is its supply on all chains times the day's net asset value (NAV); else, for `fund_tickers`, its fund
     protocol's TVL; else the legacy figure, which covers only the home chain unless the issuer reported it.
     """
-    assets = checkpointed(registered_assets(registry))
+    assets = registered_assets(registry)
     priced = history.where("series = 'reserve' AND nav > 0").withColumnRenamed("symbol", "ticker")
     navs = latest_per_key(priced, ["day", "ticker"], _RECENCY).select("day", "ticker", "nav")
     from_supply = supply.join(navs, ["day", "ticker"]).selectExpr(
@@ -225,6 +224,32 @@ def repair_market_cutover(stored: DataFrame, cutover: date = DEFAULTS.market_cut
     return kept.fillna({"chain_id": LEGACY_CHAIN_ID})
 
 
+def reconcile_legacy_markets(history: DataFrame, markets: DataFrame) -> DataFrame:
+    """The legacy series' daily market closes beside our own, for every market that it ever had.
+
+    It names no chain, so of our closes with one market id, that on the lowest chain counts.
+    """
+    keys = ["day", "market_id"]
+    legacy = legacy_rwa_markets(history).selectExpr(
+        *keys, "as_of AS legacy_as_of", "borrow_usd AS legacy_borrow_usd", "collateral_usd AS legacy_collateral_usd"
+    )
+    followed = history.where("series = 'market'").selectExpr("entity AS market_id").distinct()
+    own = first_per_key(lookup(markets, followed, ["market_id"], "left_semi"), keys, ["chain_id"]).selectExpr(
+        *keys,
+        "chain_id",
+        "as_of AS platform_as_of",
+        "borrow_assets_usd AS platform_borrow_usd",
+        "collateral_assets_usd AS platform_collateral_usd",
+    )
+    presence = "IF(platform_as_of IS NULL, 'legacy_only', IF(legacy_as_of IS NULL, 'platform_only', 'both'))"
+    divergences = [
+        relative_change(f"platform_{amount}_usd", f"legacy_{amount}_usd").alias(f"{amount}_divergence")
+        for amount in ("borrow", "collateral")
+    ]
+    both = legacy.join(own, keys, "full").withColumn("presence", F.expr(presence))
+    return both.select(*keys, "presence", "chain_id", *legacy.columns[2:], *own.columns[3:], *divergences)
+
+
 def rwa_totals_daily(history: DataFrame, assets: DataFrame) -> DataFrame:
     """The daily headline totals, restated from the per-asset mart."""
     closes = daily_close(history.where("series = 'totals'"), [], _RECENCY).selectExpr(

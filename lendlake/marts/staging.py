@@ -32,11 +32,15 @@ NON_LENDING_PREFIXES = (
 
 
 def markets(snapshots: DataFrame) -> DataFrame:
-    """Market snapshots with rates in percent and the liquidation loan-to-value (LTV) as a fraction."""
+    """Market snapshots with rates in percent and the liquidation loan-to-value (LTV) as a fraction.
+
+    A double cannot tell a limit just above 1 from 1, so `lltv_units` keeps the exact figure.
+    """
     return snapshots.withColumns(
         {
             **_lower_case("collateral_address", "loan_address"),
             **_in_percent("utilization", "supply_apy", "borrow_apy", "net_supply_apy", "fee"),
+            "lltv_units": F.col("lltv"),
             "lltv": from_fixed_point("lltv"),
         }
     ).withColumnRenamed("fee", "fee_pct")
