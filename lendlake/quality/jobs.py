@@ -7,11 +7,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendlake.marts.catalog import MARTS
+from lendlake.monitoring.health import BUILD_JOB
+from lendlake.monitoring.run_log import RunLog
 from lendlake.quality import suites
 from lendlake.quality.freshness import FEED_RULES, FreshnessRule, grade_freshness
 from lendlake.quality.runner import run_checks
+from lendlake.quality.strict import build_error, build_strictly
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
+from lendlake.sources.literals import literal_rows
 
 
 def lending_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +40,24 @@ def foundation_data_tests(spark: SparkSession, data_dir: str, settings: Settings
     return run_checks(Lake.scratch(spark, data_dir, settings), "foundation", suites.foundation_checks())
 
 
+def strict_mart_build(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each model passed its tests and was published, failed them, or was skipped because its input failed."""
+    lake = Lake.scratch(spark, data_dir, settings)
+    log = RunLog(lake, [BUILD_JOB])
+    log.start(BUILD_JOB)
+    log.flush()
+    outcomes = build_strictly(lake)
+    error = build_error(outcomes)
+    log.finish(BUILD_JOB, sum(outcome.published_rows for outcome in outcomes if outcome.model in MARTS), error)
+    log.flush()
+    return literal_rows(
+        spark,
+        [(*outcome[:-1], "error" if error else "ok") for outcome in outcomes],
+        """model STRING, status STRING, candidate_rows BIGINT, failed_tests BIGINT, failures BIGINT,
+        published_rows BIGINT, build_status STRING""",
+    )
+
+
 def source_freshness(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Sequence[FreshnessRule] = FEED_RULES
 ) -> DataFrame:

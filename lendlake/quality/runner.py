@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.marts.build import compute, first_day_to_build, read_model, repair_mart, store_mart
+from lendlake.marts.build import (
+    compute_with_evidence,
+    first_day_to_build,
+    first_untested_day,
+    note_rewritten,
+    note_tested,
+    read_model,
+    repair_mart,
+    store_mart,
+)
 from lendlake.marts.catalog import Mart, Write
-from lendlake.operators.joins import matching, not_matching, union_all
+from lendlake.operators.joins import broadcast_if_few, matching, not_matching, union_all
 from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_keys, violates_any, violations
-from lendlake.quality.suites import checks_of
+from lendlake.quality.suites import all_checks, gate_checks
 from lendlake.session import checkpointed, run_together
-from lendlake.sources.lake import Lake
+from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.table import TableSpec
 
 logger = logging.getLogger(__name__)
 
+_ID_SCHEMA = ", ".join(f"{name} STRING" for name in CHECK_ID)
+_TESTED_RULES = "tested-rules"
+
 
 def violations_table(suite: str) -> TableSpec:
     """Where a suite's latest run leaves the rows that failed."""
@@ -33,39 +45,74 @@ def withheld_table(target: TableSpec) -> TableSpec:
     return TableSpec(target.name, layer="ops/withheld")
 
 
-def run_checks(lake: Lake, suite: str, checks: Sequence[Check], keep_going: bool = False) -> DataFrame:
+def run_checks(
+    lake: Lake, suite: str, checks: Sequence[Check], keep_going: bool = False, since: Mapping[str, date] | None = None
+) -> DataFrame:
     """Store the violations of a suite of tests, and return one row per test with its number of `failures`.
 
-    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures.
+    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures. A model
+    named in `since` is tested from that day on, and keeps the suite's stored violations of earlier days.
     """
+    table, since = lake.table(violations_table(suite)), since or {}
+    table.recover()
 
     def of_model(model: str) -> tuple[dict[Check, int], list[DataFrame]]:
+        own = [check for check in checks if check.model == model]
         try:
             rows = read_model(lake, model)
-            counted = count_failures(rows, [check for check in checks if check.model == model])
+            return _retest(rows, own, since[model], table.read()) if model in since else find_failures(rows, own)
         except Exception:
             if not keep_going:
                 raise
             logger.exception("could not test %s", model)
             return {}, []
-        failed = [check for check, count in counted.items() if count]
-        return counted, [checkpointed(violations(rows, failed))] if failed else []
 
-    id_schema = ", ".join(f"{name} STRING" for name in CHECK_ID)
-    failures, offenders = {}, [no_rows(lake.spark, f"{id_schema}, offender STRING")]
+    failures, offenders = {}, []
     models = dict.fromkeys(check.model for check in checks)
     for counted, found in run_together(lake.spark, [partial(of_model, model) for model in models]):
         failures |= counted
         offenders += found
-    lake.table(violations_table(suite)).overwrite(union_all(offenders))
+    store_violations(lake, suite, offenders)
     results = [(*check.id, failures.get(check)) for check in checks]
-    return literal_rows(lake.spark, results, f"{id_schema}, failures BIGINT")
+    return literal_rows(lake.spark, results, f"{_ID_SCHEMA}, failures BIGINT")
+
+
+def retest_rewritten_days(lake: Lake, checks: Sequence[Check]) -> DataFrame:
+    """The results of `run_checks` on all days, having tested of each mart only those rewritten since the last call.
+
+    Everything is tested if the tests have changed, or if the last call stopped or could not read a model.
+    """
+    rules, models = [list(check.id) for check in checks], {check.model for check in checks}
+    can_resume = lake.note(_TESTED_RULES) == rules
+    since = {model: day for model in models if can_resume and (day := first_untested_day(lake, model))}
+    lake.set_note(_TESTED_RULES, None)
+    results = run_checks(lake, "hourly", checks, keep_going=True, since=since)
+    for model in models:
+        note_tested(lake, model)
+    if results.where("failures IS NULL").isEmpty():
+        lake.set_note(_TESTED_RULES, rules)
+    return results
+
 
+def find_failures(rows: DataFrame, checks: Sequence[Check]) -> tuple[dict[Check, int], list[DataFrame]]:
+    """The failures of each test of one model, and their violations if there are any."""
+    counted = count_failures(rows, checks)
+    failed = [check for check, count in counted.items() if count]
+    return counted, [checkpointed(violations(rows, failed))] if failed else []
 
-def publish_valid_days(lake: Lake, target: TableSpec, batch: DataFrame, checks: Sequence[Check]) -> DataFrame:
+
+def store_violations(lake: Lake, suite: str, found: Sequence[DataFrame]) -> None:
+    none = no_rows(lake.spark, f"{_ID_SCHEMA}, offender STRING")
+    lake.table(violations_table(suite)).overwrite(union_all([none, *found]))
+
+
+def publish_valid_days(
+    lake: Lake, target: TableSpec, batch: DataFrame, checks: Sequence[Check], evidence: Sequence[str] = ()
+) -> DataFrame:
     """Replace each day of the target by the batch's rows if all of them pass; a failing day keeps its stored rows.
 
-    Returns `candidate_rows`, `violations` and `published` for each day of the batch.
+    Returns `candidate_rows`, `violations` and `published` for each day of the batch. Its `evidence` columns are
+    tested but not published.
     """
     batch = checkpointed(batch)
     offenders, others = batch.where(violates_any(checks)), batch.where(~violates_any(checks))
@@ -83,11 +130,12 @@ def publish_valid_days(lake: Lake, target: TableSpec, batch: DataFrame, checks:
         (F.count("offender") == 0).alias("published"),
     )
     passing_days = [row.day for row in verdicts.where("published").collect()]
+    passing = batch.where(F.col("day").isin(passing_days)).drop(*evidence)
     run_together(
         lake.spark,
         [
             lambda: lake.table(withheld_table(target)).replace_partitions(offenders, also=passing_days),
-            lambda: lake.table(target).replace_partitions(batch.where(F.col("day").isin(passing_days))),
+            lambda: lake.table(target).replace_partitions(passing),
         ],
     )
     return verdicts
@@ -98,14 +146,37 @@ def build_if_valid(lake: Lake, mart: Mart, since: date | None = None, full: bool
 
     An incremental mart is held back day by day, and a rebuilt one as a whole.
     """
-    checks = checks_of(mart.name, lake.settings)
-    batch = compute(lake, mart.model, first_day_to_build(lake, mart, since, full))
+    checks, first_day = gate_checks(mart.name, all_checks(lake.settings)), first_day_to_build(lake, mart, since, full)
+    batch = compute_with_evidence(lake, mart, first_day)
     if mart.write is not Write.REBUILD:
-        verdicts = publish_valid_days(lake, mart.table, batch, checks)
+        note_rewritten(lake, mart, first_day)
+        verdicts = publish_valid_days(lake, mart.table, batch, checks, mart.evidence)
         repair_mart(lake, mart)
         return verdicts.agg(F.sum("violations")).first()[0] or 0
     batch = checkpointed(batch)
     failures = sum(count_failures(batch, checks).values())
     if not failures:
-        store_mart(lake, mart, batch)
+        store_mart(lake, mart, batch.drop(*mart.evidence))
     return failures
+
+
+def _retest(
+    rows: DataFrame, checks: Sequence[Check], since: date, stored: DataFrame
+) -> tuple[dict[Check, int], list[DataFrame]]:
+    recent = from_day(rows, since)
+    found = [violations(recent, by_day)] if (by_day := [check for check in checks if _is_by_day(check)]) else []
+    for check in checks:
+        earlier = stored.where(F.array(*CHECK_ID) == F.lit(list(check.id)))
+        if _is_by_day(check):
+            found.append(earlier.where(F.get_json_object("offender", "$.day").cast("date") < since))
+        else:
+            # A key that was unique can only repeat in a rewritten day.
+            keys = broadcast_if_few(recent.select(*check.keys))
+            found.append(violations(matching(rows, keys, check.keys) if earlier.isEmpty() else rows, [check]))
+    found = checkpointed(union_all(found))
+    counts = {tuple(check_id): count for *check_id, count in found.groupBy(*CHECK_ID).count().collect()}
+    return {check: counts.get(check.id, 0) for check in checks}, [found]
+
+
+def _is_by_day(check: Check) -> bool:
+    return not check.keys or "day" in check.keys

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from lendlake.marts.catalog import MARTS
 from lendlake.marts.rwa import LEGACY_ORIGIN, PLATFORM_ORIGIN
 from lendlake.quality.checks import Check, accepted_values, in_range, not_null, unique
@@ -10,13 +13,15 @@ from lendlake.settings import DEFAULTS, Settings
 # Interest accrues between a source's reading of debt and of supply, so utilization can be a little over 100.
 MAX_PERCENT = 100.5
 
+_LLTV = in_range("market_daily", "lltv", 0, 1)
+
 
 def lending_checks() -> list[Check]:
     """Tests of the market, vault, position and lending TVL marts."""
     return [
         _unique_key("market_daily"),
         not_null("market_daily", "market_id"),
-        in_range("market_daily", "lltv", 0, 1),
+        _LLTV,
         in_range("market_daily", "utilization", 0, MAX_PERCENT, where="listed"),
         _unique_key("vault_daily"),
         not_null("vault_daily", "vault_address"),
@@ -128,14 +133,20 @@ def foundation_checks() -> list[Check]:
     ]
 
 
+def model_checks(settings: Settings = DEFAULTS) -> list[Check]:
+    """The tests that can block a strict build."""
+    return [*lending_checks(), *rwa_checks(), *pool_reserve_checks(settings)]
+
+
 def all_checks(settings: Settings = DEFAULTS) -> list[Check]:
     """Every test, as the hourly run executes them."""
-    return [*lending_checks(), *rwa_checks(), *pool_reserve_checks(settings), *foundation_checks()]
+    return [*model_checks(settings), *foundation_checks()]
 
 
-def checks_of(model: str, settings: Settings = DEFAULTS) -> list[Check]:
-    """The tests of one model."""
-    return [check for check in all_checks(settings) if check.model == model]
+def gate_checks(model: str, checks: Sequence[Check]) -> list[Check]:
+    """One model's tests as they run before publishing, where exact evidence takes the place of a rounded figure."""
+    exact = {_LLTV: replace(_LLTV, condition=f"lltv_units BETWEEN 0 AND {10**18}")}
+    return [exact.get(check, check) for check in checks if check.model == model]
 
 
 def _unique_key(mart: str) -> Check:

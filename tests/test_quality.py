@@ -16,7 +16,15 @@ from lendlake.monitoring.ledger import run_ledger, source_status
 from lendlake.quality import jobs, suites
 from lendlake.quality.checks import accepted_values, count_failures, in_range, not_null, unique, violations
 from lendlake.quality.freshness import FreshnessRule, grade_freshness
-from lendlake.quality.runner import build_if_valid, publish_valid_days, run_checks, violations_table, withheld_table
+from lendlake.quality.runner import (
+    build_if_valid,
+    publish_valid_days,
+    retest_rewritten_days,
+    run_checks,
+    violations_table,
+    withheld_table,
+)
+from lendlake.quality.strict import build_strictly
 from lendlake.sources.literals import literal_rows
 from lendlake.sources.table import TableSpec
 from lendlake.statements import statement
@@ -105,6 +113,51 @@ def test_a_gated_build_holds_back_what_fails(spark, lake):
     assert lake.table(merged.table).days() == [on(2)]
 
 
+def test_the_gate_tells_one_base_unit_too_many_from_the_limit(spark, lake):
+    mart, snapshots = MARTS["market_daily"], [{"fetched_at": at(day), "lltv": 10**18 + day - 1} for day in (1, 2)]
+    lake.add_raw("market_snapshots", raw_rows(spark, "market_snapshots", snapshots, market_id="m"))
+    assert build_if_valid(lake, mart) == 1
+    assert lake.table(mart.table).days() == [on(1)] and "lltv_units" not in lake.table(mart.table).read().columns
+
+
+def test_a_strict_build_keeps_published_rows_and_skips_only_what_rests_on_a_failure(spark, lake):
+    def deliver(day, usd):
+        vault = {"fetched_at": at(day), "vault_address": "v", "listed": True, "total_assets_usd": usd}
+        lake.add_raw("vault_snapshots", raw_rows(spark, "vault_snapshots", [vault]))
+
+    deliver(1, 5.0)
+    for name in ("vault_daily", "curator_daily"):
+        build_mart(lake, MARTS[name])
+    deliver(30, -5.0)
+    held_back = [outcome[:6] for outcome in build_strictly(lake) if outcome.status != "passed"]
+    assert held_back == [("vault_daily", "failed", 1, 1, 1, 1), ("curator_daily", "skipped", None, None, None, 1)]
+    assert rows_of(lake.table(violations_table("strict")).read(), "column_name") == [("total_assets_usd",)]
+
+
+def test_only_rewritten_days_are_tested_again(spark, lake):
+    mart, checks = MARTS["market_daily"], [in_range("market_daily", "lltv", 0, 1)]
+
+    def deliver(*days):
+        snapshots = [{"fetched_at": at(day)} for day in days]
+        lake.add_raw("market_snapshots", raw_rows(spark, "market_snapshots", snapshots, market_id="m", lltv=-1))
+
+    def failures():
+        return values_of(retest_rewritten_days(lake, checks), "failures")
+
+    deliver(1, 29)
+    stored = build_mart(lake, mart)
+    assert failures() == [2]
+    # A row slipped in behind the build's back shows whether an old day is read.
+    lake.table(mart.table).append(stored.where(stored.day == on(1)))
+    deliver(5, 30)
+    build_mart(lake, mart)
+    assert failures() == failures() == [3]
+    build_mart(lake, mart, since=on(5))
+    assert failures() == [4]
+    checks.append(not_null("market_daily", "market_id"))
+    assert failures() == [0, 5]
+
+
 def test_freshness_limits_are_exclusive(spark):
     ages = {"future": -1, "at the limit": 3, "late": 12, "dead": 12.5}
     times = [{"market_id": name, "fetched_at": NOW - timedelta(hours=age)} for name, age in ages.items()]
