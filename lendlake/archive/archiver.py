@@ -6,9 +6,9 @@ Only days and their digests leave the cluster, so the work of planning does not
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,7 +31,7 @@ VERIFIED, PURGING, PURGED = "verified", "purging", "purged"
 
 
 class Receipt(NamedTuple):
-    """Proof that a day's archive was read back and found equal to its hot rows."""
+    """Proof that a day's archive was read back and found equal to its hot rows, and when each step was done."""
 
     table_name: str
     day: date
@@ -41,11 +41,15 @@ class Receipt(NamedTuple):
     object_path: str
     archived_on: date
     state: str = VERIFIED
+    size_bytes: int | None = None
+    exported_at: datetime | None = None
+    verified_at: datetime | None = None
+    purged_at: datetime | None = None
 
 
 _RECEIPT_SCHEMA = """
     table_name STRING, day DATE, row_count BIGINT, archived_rows BIGINT, checksum STRING, object_path STRING,
-    archived_on DATE, state STRING
+    archived_on DATE, state STRING, size_bytes BIGINT, exported_at TIMESTAMP, verified_at TIMESTAMP, purged_at TIMESTAMP
 """
 
 
@@ -85,7 +89,7 @@ def load_receipts(lake: Lake) -> list[Receipt]:
     """All receipts, one per table and archived day, after finishing any write of them that had stopped."""
     table = lake.table(RECEIPTS)
     table.recover()
-    return [Receipt(*row) for row in table.read().collect()] if table.exists() else []
+    return [Receipt(**row) for row in table.read().toArrow().to_pylist()] if table.exists() else []
 
 
 def closed_days(name: str, receipts: Sequence[Receipt]) -> set[date]:
@@ -93,10 +97,10 @@ def closed_days(name: str, receipts: Sequence[Receipt]) -> set[date]:
     return {receipt.day for receipt in receipts if receipt.table_name == name and receipt.state != VERIFIED}
 
 
-def write_receipts(lake: Lake, receipts: Sequence[Receipt], state: str) -> None:
+def write_receipts(lake: Lake, receipts: Sequence[Receipt], state: str, purged_at: datetime | None = None) -> None:
     """Upsert receipts in the given state."""
     if receipts:
-        rows = [receipt._replace(state=state) for receipt in receipts]
+        rows = [receipt._replace(state=state, purged_at=purged_at) for receipt in receipts]
         lake.table(RECEIPTS).merge(literal_rows(lake.spark, rows, _RECEIPT_SCHEMA))
 
 
@@ -123,7 +127,7 @@ def plan_days(lake: Lake, name: str, receipts: Sequence[Receipt]) -> list[date]:
     return due[: lake.settings.max_archive_days]
 
 
-def export_table(lake: Lake, name: str, receipts: Sequence[Receipt]) -> Export:
+def export_table(lake: Lake, name: str, receipts: Sequence[Receipt], clock: Callable[[], datetime]) -> Export:
     """Write the planned days to the archive and read them back, along with any day whose purge was interrupted."""
     planned = plan_days(lake, name, receipts)
     interrupted = {each.day: each for each in receipts if each.table_name == name and each.state == PURGING}
@@ -135,8 +139,10 @@ def export_table(lake: Lake, name: str, receipts: Sequence[Receipt]) -> Export:
     hot = snapshot.drop("_file")
     if planned:
         archive.replace_partitions(hot.where(F.col("day").isin(planned)) if interrupted else hot)
-    compared = compare_days(hot, archive.read(days), RAW_TABLES[name].json_columns)
-    equal = {row.day: interrupted.get(row.day) or _receipt(lake, name, row) for row in compared if row.verified}
+    exported_at = clock()
+    compared = compare_days(hot, archive.read(days), RAW_TABLES[name].json_columns if name in RAW_TABLES else ())
+    times = exported_at, clock()
+    equal = {row.day: interrupted.get(row.day) or _receipt(lake, name, row, *times) for row in compared if row.verified}
     return Export(
         name,
         snapshot,
@@ -154,9 +160,14 @@ def purge(lake: Lake, export: Export) -> None:
 def verify_archive(lake: Lake, name: str) -> DataFrame:
     """Compare every day of a raw table with its archive, and give a receipt to the days that match. Purges nothing."""
     compared = compare_days(lake.raw(name), archive_table(lake, name).read(), RAW_TABLES[name].json_columns)
-    closed = closed_days(name, load_receipts(lake))
+    receipts = load_receipts(lake)
+    closed = closed_days(name, receipts)
     open_days = [each for each in compared if each.day not in closed]
-    write_receipts(lake, [_receipt(lake, name, each) for each in open_days if each.verified], VERIFIED)
+    exports = {each.day: each.exported_at for each in receipts if each.table_name == name}
+    equal = [
+        _receipt(lake, name, each, exports.get(each.day), lake.settings.now) for each in open_days if each.verified
+    ]
+    write_receipts(lake, equal, VERIFIED)
     if failed := [str(each.day) for each in open_days if not each.verified]:
         logger.warning("the archive of %s differs on %d days: %s", name, len(failed), ", ".join(failed))
     return literal_rows(lake.spark, open_days, _COMPARISON_SCHEMA).selectExpr(
@@ -183,7 +194,9 @@ def _compare_tiers(both: DataFrame, json_columns: Collection[str]) -> dict[date,
     }
 
 
-def _receipt(lake: Lake, name: str, compared: Comparison) -> Receipt:
+def _receipt(
+    lake: Lake, name: str, compared: Comparison, exported_at: datetime | None, verified_at: datetime
+) -> Receipt:
     folder = archive_table(lake, name).partition_folder(compared.day)
-    counts = compared.hot_rows, compared.archived_rows
-    return Receipt(name, compared.day, *counts, compared.checksum, folder.path, lake.settings.today)
+    proof = compared.hot_rows, compared.archived_rows, compared.checksum, folder.path
+    return Receipt(name, compared.day, *proof, lake.settings.today, VERIFIED, folder.size(), exported_at, verified_at)

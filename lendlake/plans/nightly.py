@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,11 @@ from pyspark.sql import functions as F
 
 from lendlake.archive import archiver
 from lendlake.archive.archiver import PURGED, PURGING, VERIFIED
-from lendlake.archive.tiers import ARCHIVED_TABLES, hot_table
+from lendlake.archive.tiers import ARCHIVED_TABLES, archive_table, hot_table
+from lendlake.ingest.loaders import FUND_TOKENS, POSITION_SAMPLE, RESERVES_V3, RESERVES_V4
+from lendlake.ingest.loading import Loader, ResponseLoader
+from lendlake.marts.build import build_mart
+from lendlake.marts.catalog import MARTS
 from lendlake.operators.joins import union_all
 from lendlake.session import run_together
 from lendlake.settings import DEFAULTS, Settings
@@ -20,6 +25,10 @@ from lendlake.sources.lake import Lake, read_input
 
 logger = logging.getLogger(__name__)
 
+SNAPSHOT_LOADERS = (RESERVES_V3, RESERVES_V4, FUND_TOKENS, POSITION_SAMPLE)
+# A night by which all days before the default one have left the hot window.
+TWO_MONTHS_ON = replace(DEFAULTS, now=datetime(2026, 11, 29, 3, tzinfo=UTC))
+
 
 class ArchiveMismatch(RuntimeError):
     """Some days did not read back from the archive as they were written. Nothing has been purged."""
@@ -29,15 +38,21 @@ class ArchiveMismatch(RuntimeError):
         self.failed_days = failed_days
 
 
-def run_nightly(lake: Lake, tables: Sequence[str] = ARCHIVED_TABLES, dry_run: bool = False) -> DataFrame:
+def run_nightly(
+    lake: Lake,
+    tables: Sequence[str] = ARCHIVED_TABLES,
+    dry_run: bool = False,
+    clock: Callable[[], datetime] | None = None,
+) -> DataFrame:
     """Archive what is due and return all receipts. A dry run exports and verifies, but purges nothing.
 
     The run may stop at any point and be started again: a day's purge begins only once its receipt says so, and from
-    then on its archive is left alone.
+    then on its archive is left alone. `clock` stamps the receipts and defaults to `settings.now`.
     """
+    clock = clock or (lambda: lake.settings.now)
     receipts = archiver.load_receipts(lake)
     held = [name for name in tables if hot_table(lake, name).exists()]
-    exports = run_together(lake.spark, [partial(archiver.export_table, lake, name, receipts) for name in held])
+    exports = run_together(lake.spark, [partial(archiver.export_table, lake, name, receipts, clock) for name in held])
 
     verified = [receipt for export in exports for receipt in export.verified]
     failed_days = {export.table_name: export.failed_days for export in exports if export.failed_days}
@@ -48,7 +63,7 @@ def run_nightly(lake: Lake, tables: Sequence[str] = ARCHIVED_TABLES, dry_run: bo
     if not dry_run:
         run_together(lake.spark, [partial(archiver.purge, lake, export) for export in exports])
         abandoned = [receipt for export in exports for receipt in export.abandoned]
-        archiver.write_receipts(lake, verified + abandoned, PURGED)
+        archiver.write_receipts(lake, verified + abandoned, PURGED, purged_at=clock())
 
     for name in held:
         closed = archiver.closed_days(name, receipts)
@@ -88,3 +103,40 @@ def nightly_archive(
         "checksum",
         "object_path",
     )
+
+
+def loader_table_archive(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = TWO_MONTHS_ON,
+    loaders: Sequence[Loader] = SNAPSHOT_LOADERS,
+    dry_run: bool = False,
+) -> DataFrame:
+    """Age out saved responses and loaded snapshots, reload, and rebuild the reserve mart: each day's rows by tier.
+
+    A table is named after its loader. The reserve tables also show what the rebuilt mart holds for their version.
+    """
+    lake = Lake.scratch(spark, settings=settings)
+    copy_inputs(lake, data_dir, ["api_responses"])
+
+    def load(loader: Loader) -> None:
+        loader.run(lake if isinstance(loader, ResponseLoader) else replace(lake, data_dir=data_dir), reload=True)
+
+    def tiers(table: str, name: str) -> DataFrame:
+        stored = {"hot": hot_table(lake, table), "archived": archive_table(lake, table)}
+        days = [own.read().select("day", F.lit(tier).alias("tier")) for tier, own in stored.items() if own.exists()]
+        return union_all(days).withColumn("table_name", F.lit(name))
+
+    names = {"api_responses": "api_responses"} | {loader.table.name: loader.name for loader in loaders}
+    run_together(spark, [partial(load, loader) for loader in loaders])
+    run_nightly(lake, list(names), dry_run)
+    run_together(spark, [partial(load, loader) for loader in loaders])
+
+    loader_name = F.when(F.col("version") == "v3", RESERVES_V3.name).otherwise(RESERVES_V4.name).alias("table_name")
+    closes = build_mart(lake, MARTS["reserve_daily"]).groupBy(loader_name, "day")
+    rebuilt = closes.agg(F.count("*").alias("rebuilt_closes"), F.sum("supply_usd").alias("rebuilt_supply_usd"))
+    counts = [F.count_if(F.col("tier") == tier).alias(f"{tier}_rows") for tier in ("archived", "hot")]
+    days = union_all(tiers(*pair) for pair in names.items()).groupBy("table_name", "day").agg(*counts)
+    has_closes = F.col("table_name").isin(RESERVES_V3.name, RESERVES_V4.name)
+    report = days.join(rebuilt, ["table_name", "day"], "left")
+    return report.withColumn("rebuilt_closes", F.when(has_closes, F.zeroifnull("rebuilt_closes")))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lendlake import Lake
 from lendlake.archive import archiver
-from lendlake.archive.tiers import archive_table, hot_table, read_all_tiers, read_with_tier_flags
+from lendlake.archive.tiers import LOADER_TABLES, archive_table, hot_table, read_all_tiers, read_with_tier_flags
+from lendlake.ingest.loaders import RESERVES_V3
 from lendlake.marts.build import build_mart
 from lendlake.marts.catalog import MARTS
 from lendlake.marts.pools import pool_retention
@@ -23,6 +24,7 @@ from tests.support import (
     data_files,
     on,
     raw_rows,
+    response,
     rows_of,
     stop_at,
     values_of,
@@ -82,6 +84,34 @@ def test_a_dry_run_purges_nothing_and_rows_in_both_tiers_count_once(lake, origin
     assert counts == [("gone", 1, 1, True), ("still here", 2, 1, False)]
 
 
+def test_a_receipt_has_its_size_and_the_time_of_each_step(lake, original):
+    def receipt(hours, **options):
+        receipts = run_nightly(lake, [TABLE], clock=iter(at(30, hour) for hour in hours).__next__, **options)
+        return rows_of(receipts, "day", "size_bytes", "exported_at", "verified_at", "purged_at")[0][1:]
+
+    assert receipt([1, 2], dry_run=True)[1:] == (at(30, 1), at(30, 2), None)
+    size, *times = receipt([3, 4, 5])
+    assert times == [at(30, 3), at(30, 4), at(30, 5)]
+    assert size == sum(
+        path.stat().st_size for path in data_files(archive_table(lake, TABLE).partition_folder(OLD_DAYS[0]))
+    )
+
+
+def test_a_late_page_of_an_archived_run_is_loaded_and_no_purged_row_returns(spark, lake):
+    def load(address):
+        market = {"chain": {"chainId": 1}, "reserves": [{"underlyingToken": {"address": address}}]}
+        saved = response("reserves_v3", {"data": {"markets": [market]}}, fetched_at=at(1, month=7))
+        lake.add_raw("api_responses", raw_rows(spark, "api_responses", [saved]))
+        RESERVES_V3.run(lake)
+
+    load("archived")
+    run_nightly(lake, LOADER_TABLES)
+    load("late")
+    assert values_of(lake.table(RESERVES_V3.table).read(), "underlying_address") == ["late"]
+    assert rows_of(RESERVES_V3.read_log(lake), "responses", "rows_written") == [(2, 2)]
+    assert values_of(build_mart(lake, MARTS["reserve_daily"]), "underlying_address") == ["archived", "late"]
+
+
 def test_a_damaged_export_stops_the_whole_purge(lake, original, monkeypatch):
     write = Table.replace_partitions
     with monkeypatch.context() as patch:
