@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from lendlake.analytics import jobs as analytics_jobs
 from lendlake.archive import jobs as archive_jobs
-from lendlake.archive.tiers import ARCHIVED_TABLES, hot_table
+from lendlake.archive.tiers import ARCHIVED_TABLES, LOADER_TABLES
 from lendlake.ingest import jobs as ingest_jobs
 from lendlake.ingest import legacy
 from lendlake.ingest.loaders import LOADERS
@@ -25,6 +25,7 @@ from lendlake.monitoring import jobs as monitoring_jobs
 from lendlake.monitoring.health import check_health
 from lendlake.monitoring.ledger import run_ledger, source_status
 from lendlake.plans import hourly, nightly
+from lendlake.plans.legacy_sync import OldDatabase
 from lendlake.quality import jobs as quality_jobs
 from lendlake.quality.freshness import grade_lake
 from lendlake.quality.runner import build_if_valid, run_checks
@@ -73,20 +74,25 @@ def _hourly(arguments: argparse.Namespace) -> int:
     if arguments.plan:
         print("\n".join(hourly.describe_hourly(_settings(arguments))))
         return 0
-    report = hourly.run_hourly(_lake(arguments), clock=None if arguments.now else partial(datetime.now, UTC))
+    lake, built = _lake(arguments), True
+    old_database = arguments.sync and partial(OldDatabase.exported_to, lake.spark, arguments.sync)
+    try:
+        report = hourly.run_hourly(lake, _clock(arguments), arguments.strict, old_database)
+    except hourly.BuildFailed as failure:
+        report, built = failure.report, False
     for step in report.steps:
         print(f"{step.stage:<5} {step.name:<30} {'FAILED' if step.error else step.row_count:>12}")
     _show(report.tests.where("failures IS DISTINCT FROM 0").orderBy("model"))
     _show(report.freshness.where("status <> 'pass'").orderBy("source_name"))
     _show(report.health.findings.orderBy("severity", "subject"))
-    return 0 if report.health.passed else 1
+    return 0 if built and report.health.passed else 1
 
 
 def _nightly(arguments: argparse.Namespace) -> int:
     """Archive, verify and purge the raw days that have left the hot window."""
-    lake = _lake(arguments)
+    tables = dict.fromkeys([*(arguments.table or ARCHIVED_TABLES), *(LOADER_TABLES if arguments.loaded else ())])
     try:
-        receipts = nightly.run_nightly(lake, arguments.table or ARCHIVED_TABLES, arguments.dry_run)
+        receipts = nightly.run_nightly(_lake(arguments), list(tables), arguments.dry_run, _clock(arguments))
     except nightly.ArchiveMismatch as mismatch:
         print(f"nothing was purged, as these days did not verify: {mismatch}")
         return 1
@@ -158,11 +164,9 @@ def _seeds(arguments: argparse.Namespace) -> None:
 
 
 def _retired(arguments: argparse.Namespace) -> None:
-    """List the purged raw files that are still in storage and may be deleted."""
-    lake = _lake(arguments)
-    for name in ARCHIVED_TABLES:
-        for row in hot_table(lake, name).retired_files().toLocalIterator():
-            print(row.path)
+    """List the files of purged or emptied partitions, of all tables, that are still in storage and may be deleted."""
+    for row in _lake(arguments).retired_files().toLocalIterator():
+        print(row.path)
 
 
 def _stream(arguments: argparse.Namespace) -> None:
@@ -206,9 +210,14 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    table = {"action": "append", "choices": ARCHIVED_TABLES, "metavar": "TABLE", "help": "only this table"}
-    add(_hourly, lake).add_argument("--plan", action="store_true", help="only print the steps")
+    archivable = ARCHIVED_TABLES + LOADER_TABLES
+    table = {"action": "append", "choices": archivable, "metavar": "TABLE", "help": "only this table"}
+    command = add(_hourly, lake)
+    command.add_argument("--plan", action="store_true", help="only print the steps")
+    command.add_argument("--strict", action="store_true", help="let a failing test block its model and fail the run")
+    command.add_argument("--sync", metavar="FOLDER", help="first sync the old database, given as Parquet")
     command = add(_nightly, lake)
+    command.add_argument("--loaded", action="store_true", help="also saved responses and the loaders' snapshots")
     command.add_argument("--table", **table)
     command.add_argument("--dry-run", action="store_true", help="export and verify, but purge nothing")
     command = add(_load, lake)
@@ -256,6 +265,10 @@ def _settings(arguments: argparse.Namespace) -> Settings:
     return Settings.from_toml(arguments.settings, now=now) if arguments.settings else Settings(now=now)
 
 
+def _clock(arguments: argparse.Namespace) -> Callable[[], datetime] | None:
+    return None if arguments.now else partial(datetime.now, UTC)
+
+
 def _lake(arguments: argparse.Namespace) -> Lake:
     return Lake.at(get_spark(arguments.master), arguments.lake, arguments.data, _settings(arguments))
 
