@@ -16,14 +16,13 @@ from lendlake.streaming.runner import Stream, accumulate
 TRANSACTIONS = TableSpec("investor_transactions", ["event_key"], layer="streams")
 # A batch rewrites only the buckets that its accounts fall in.
 BALANCES = TableSpec("investor_balances", ["bucket", "account", "token_id"], partition="bucket", layer="streams")
-BUCKETS = 16
 
 # A running sum may pass 38 digits and come back, so it is kept as `high * _LIMB + low`, where neither overflows.
 _LIMB = f"{10**20}BD"
 
 
 def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    transactions = lake.table(TRANSACTIONS)
+    transactions, buckets = lake.table(TRANSACTIONS), _bucket_count(lake)
     mentioned = parse_transactions(batch).dropna(subset=["account", "token_id"])
     with cached(mentioned.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as stamped:
         transactions.insert_absent(stamped)
@@ -33,7 +32,7 @@ def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     sign = F.when(F.col("tx_type").isin(*DEPOSIT_TYPES), 1).otherwise(-1)
     new = stored.where(F.col("batch_id") == batch_id).withColumn("sign", sign)
     flows = new.selectExpr(
-        f"pmod(xxhash64(lower(account)), {BUCKETS}) AS bucket",
+        f"pmod(xxhash64(lower(account)), {buckets}) AS bucket",
         "lower(account) AS account",
         "token_id",
         "1 AS transactions",
@@ -45,6 +44,14 @@ def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     accumulate(lake.table(BALANCES), flows, batch_id, [*sums, F.max("last_created_at").alias("last_created_at")])
 
 
+def _bucket_count(lake: Lake) -> int:
+    """The setting as it was at the first batch. A later change would move accounts away from their balances."""
+    state = lake.root / BALANCES.layer / "_buckets"
+    if BALANCES.name not in state.names():
+        state.write_text(BALANCES.name, str(lake.settings.balance_buckets))
+    return int(state.read_text(BALANCES.name))
+
+
 INVESTOR_BALANCES = Stream("investor_balances", API_RESPONSES, _update_balances)
 
 

@@ -8,47 +8,53 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import sum_or_zero
 from lendlake.functions.times import utc_day
 from lendlake.marts.pools import first_deliveries
-from lendlake.operators.joins import lookup
-from lendlake.session import cached, run_together
+from lendlake.operators.joins import broadcast_if_few, union_all
+from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import LIQUIDATION_EVENTS
 from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream, batch_log, log_batch
+from lendlake.streaming.runner import Stream
 
-DELIVERIES = batch_log("liquidation_deliveries")
+# The first delivery of each event. Later ones are not kept.
+EVENTS = TableSpec("liquidation_events", ["event_id"], layer="streams", key_fixes_partition=False)
 TOTALS = TableSpec("liquidation_totals", ["day", "protocol"], layer="streams")
 # Events that the hourly build's lookback has missed, and that need a backfill.
 LATE_EVENTS = TableSpec("late_liquidations", ["event_id"], layer="streams")
 
 
 def _update_totals(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    """Recompute the days of the batch's events. Deliveries of one event may disagree on its day, so all those count."""
-    log = lake.table(DELIVERIES)
-    arrived = log_batch(log, batch, batch_id)
-    deliveries = log.read()
-    days = [row.day for row in _of_same_events(deliveries, arrived).select("day").distinct().collect()]
-
-    on_those_days = F.col("day").isin(days)
-    candidates = _of_same_events(deliveries, deliveries.where(on_those_days))
+    """Recompute the days of the batch's events, from the stored events of those days alone.
+
+    Deliveries of one event may disagree on its day, so its id, and no other column, is looked for in all days. The
+    events are stored last: a batch that is repeated then finds the same days, or has nothing left to do.
+    """
+    table, deliveries = lake.table(EVENTS), batch
+    table.recover()
+    dated = batch.select("day")
+    if table.exists():
+        known = table.read().join(broadcast_if_few(batch.select("event_id")), "event_id", "left_semi")
+        dated = dated.union(known.select("day"))
+    dated = checkpointed(dated.distinct())
+    days = [row.day for row in dated.collect()]
+    if table.exists():
+        deliveries = union_all([batch, table.read(days)])
+
+    events = checkpointed(first_deliveries(deliveries))
     is_late = F.datediff(utc_day("fetched_at"), "day") > lake.settings.lookback_days
-    with cached(first_deliveries(candidates).where(on_those_days).drop("batch_id")) as events:
-        totals = events.groupBy(*TOTALS.keys).agg(
-            F.count_if(~is_late).alias("events"),
-            F.count_if(is_late).alias("late_events"),
-            sum_or_zero("collateral_usd", ~is_late).alias("collateral_usd"),
-            sum_or_zero("debt_usd", ~is_late).alias("debt_usd"),
-        )
-        run_together(
-            lake.spark,
-            [
-                lambda: lake.table(TOTALS).replace_partitions(totals, also=days),
-                lambda: lake.table(LATE_EVENTS).replace_partitions(events.where(is_late), also=days),
-            ],
-        )
-
-
-def _of_same_events(deliveries: DataFrame, some: DataFrame) -> DataFrame:
-    return lookup(deliveries, some.select("event_id").distinct(), ["event_id"], "left_semi")
+    totals = events.groupBy(*TOTALS.keys).agg(
+        F.count_if(~is_late).alias("events"),
+        F.count_if(is_late).alias("late_events"),
+        sum_or_zero("collateral_usd", ~is_late).alias("collateral_usd"),
+        sum_or_zero("debt_usd", ~is_late).alias("debt_usd"),
+    )
+    run_together(
+        lake.spark,
+        [
+            lambda: lake.table(TOTALS).replace_partitions(totals, also=days),
+            lambda: lake.table(LATE_EVENTS).replace_partitions(events.where(is_late), also=days),
+        ],
+    )
+    table.replace_groups(dated, events)
 
 
 LIQUIDATION_TOTALS = Stream("liquidation_totals", LIQUIDATION_EVENTS, _update_totals)

@@ -3,29 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendlake.ingest.tvl import TVL_AMOUNTS
 from lendlake.operators.versions import VERSION_ORDER, changed_versions
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import TVL_VERSIONS
 from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream, batch_log, log_batch
+from lendlake.streaming.runner import Stream
 
 _KEYS = ("slug", "chain", "day")
 
 # Unchanged versions are remembered too: one turns into a change when a late version lands just before it.
-FETCHES = batch_log("tvl_fetches")
+FETCHES = TableSpec("tvl_fetches_by_day", [*_KEYS, "run_id"], layer="streams")
 HISTORY = TableSpec("tvl_changes", [*_KEYS, "run_id"], layer="streams")
 
 
 def _update_history(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     fetches = lake.table(FETCHES)
     versions = batch.selectExpr("slug", "chain", "tvl_date AS day", *VERSION_ORDER, *TVL_AMOUNTS)
-    days = [row.day for row in log_batch(fetches, versions, batch_id).select("day").distinct().collect()]
-    # A version that was delivered twice follows itself, and so counts as unchanged.
-    touched = fetches.read().where(F.col("day").isin(days)).drop("batch_id")
-    lake.table(HISTORY).replace_partitions(changed_versions(touched, _KEYS, TVL_AMOUNTS))
+    # A version that is delivered twice, or stored twice by a repeated batch, follows itself and so counts as unchanged.
+    fetches.append(versions)
+    lake.table(HISTORY).replace_partitions(changed_versions(fetches.read_partitions_of(versions), _KEYS, TVL_AMOUNTS))
 
 
 TVL_CHANGES = Stream("tvl_changes", TVL_VERSIONS, _update_history)

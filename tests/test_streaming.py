@@ -13,7 +13,20 @@ from lendlake.ingest.loaders import MARKETS
 from lendlake.sources.lake import read_input
 from lendlake.statements import statement
 from lendlake.streaming import alerts, investors, liquidations, markets, tvl
-from tests.support import Stopped, assert_matches_sql, at, on, page, raw_rows, response, rows_of, started_together
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    at,
+    counted_jobs,
+    data_files,
+    on,
+    page,
+    raw_rows,
+    response,
+    rows_of,
+    shuffled_rows,
+    started_together,
+)
 
 STREAMS = {
     "stream_market_ingest": (
@@ -102,6 +115,30 @@ def test_a_late_reading_moves_an_alert(lake, deliver):
     assert alerts_after((2, 1.02)) == [(at(2), 1.5)]
     assert alerts_after((26, 1.05)) == [(at(2), 1.5), (at(29), 1.05)]
     assert alerts_after((20, 1.0)) == [(at(2), 1.5), (at(29), 1.05)]
+    assert any(f"day={on(25)}" in path for (path,) in rows_of(lake.retired_files()))
+
+
+def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
+    lake = lake.with_settings(balance_buckets=4096)
+
+    def tvl_row(number):
+        return {"slug": "s", "chain": "c", "tvl_date": on(number), "tvl_usd": 1.0}
+
+    def event(number):
+        return {"event_id": str(number), "protocol": "p", "ts": at(number)}
+
+    def deposit(number):
+        item = {"account": str(number), "tokenId": "t", "type": "SYNC_DEPOSIT", "createdAt": at(number).timestamp()}
+        return response("fund_transactions", page("investorTransactions", [item]))
+
+    streams = tvl.TVL_CHANGES, liquidations.LIQUIDATION_TOTALS, investors.INVESTOR_BALANCES
+    for stream, row in zip(streams, (tvl_row, event, deposit)):
+        table = stream.source.spec.name
+        stream.sink(lake, raw_rows(spark, table, map(row, range(1, 21))), 0)
+        before = data_files(lake.root)
+        with counted_jobs(spark) as jobs:
+            stream.sink(lake, raw_rows(spark, table, [row(21)]), 1)
+        assert before < data_files(lake.root) and shuffled_rows(spark, jobs) < 20, stream.name
 
 
 def test_an_earlier_delivery_replaces_an_event_even_on_another_day(lake, deliver):
