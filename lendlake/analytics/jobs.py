@@ -9,11 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.analytics import contagion, exposure, holders, liquidations, rates
+from lendlake.analytics import contagion, exposure, holders, liquidations, rates, returns
 from lendlake.analytics.rate_model import fit_rate_model, rate_errors, rated_snapshots
 from lendlake.analytics.risk_model import fit_risk_model, labelled_readings, risk_quality
 from lendlake.functions.times import midnight
-from lendlake.marts import staging
+from lendlake.marts import rwa, staging
 from lendlake.marts.build import read_model
 from lendlake.marts.lending import MARKET, closing_positions
 from lendlake.marts.pools import first_deliveries
@@ -83,6 +83,28 @@ def liquidation_pool_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquidations.liquidation_pool_context(events, read_input(spark, data_dir, "pool_snapshots"))
 
 
+def liquidation_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of one collateral's liquidations that follow each other within half an hour, and who took part."""
+    return liquidations.liquidation_cascades(first_deliveries(read_input(spark, data_dir, "liquidation_events")))
+
+
+def legacy_market_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the old database's daily market closes and our own differ, or only one of them has a market."""
+    lake = Lake.scratch(spark, data_dir)
+    return rwa.reconcile_legacy_markets(*[read_model(lake, name) for name in ("legacy_history", "market_daily")])
+
+
+def fund_tvl_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fund token's change in TVL by issuance and by price, and the issuance that no recorded flow explains."""
+    lake = Lake.scratch(spark, data_dir)
+    return returns.fund_tvl_attribution(*[read_model(lake, name) for name in ("fund_token_daily", "fund_flows_daily")])
+
+
+def vault_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yield that each vault's share price earned over the trailing week and month, beside the reported one."""
+    return returns.vault_realized_yield(read_model(Lake.scratch(spark, data_dir), "vault_daily"))
+
+
 def rwa_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vault that is exposed to a real-world asset at any depth, day by day."""
     return contagion.rwa_exposure_hops(read_input(spark, data_dir, "cluster_vaults"))

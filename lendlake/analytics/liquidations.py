@@ -1,13 +1,17 @@
-"""Liquidations: who carries them out, and the state of the pools they hit. `events` have one row per event."""
+"""Liquidations: who carries them out, the pools they hit, and their cascades. `events` have one row per event."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.functions.ratios import ratio, sum_or_zero
 from lendlake.operators.asof import asof_join
-from lendlake.operators.joins import with_share_of_total
+from lendlake.operators.joins import lookup, with_share_of_total
+
+CASCADE_GAP = timedelta(minutes=30)
 
 
 def liquidator_league(events: DataFrame) -> DataFrame:
@@ -41,3 +45,32 @@ def liquidation_pool_context(events: DataFrame, pool_snapshots: DataFrame) -> Da
     seizures = events.select("event_id", "protocol", "ts", "collateral_asset", "collateral_usd")
     in_context = asof_join(seizures, polls, ["protocol", "collateral_asset"], "ts", ["snapshot_at", "snapshot_id"])
     return in_context.withColumn("share_of_pool", ratio("collateral_usd", "pool_supply_usd")).drop("collateral_usd")
+
+
+def liquidation_cascades(events: DataFrame, gap: timedelta = CASCADE_GAP) -> DataFrame:
+    """The longest runs of one collateral's liquidations in which each follows the one before by at most `gap`.
+
+    Time is cut into slots of that length. A slot's events are always one cascade, so only slots are put in order, and a
+    collateral with most of the events costs a task no more than one row per slot.
+    """
+    micros, group = gap // timedelta(microseconds=1), ["protocol", "collateral_asset"]
+    at = F.unix_micros("ts")
+    slotted = events.withColumn("slot", F.struct(*group, (at - F.pmod(at, F.lit(micros))).alias("start")))
+    slots = slotted.groupBy("slot").agg(F.min(at).alias("first"), F.max(at).alias("last"))
+    in_order = Window.partitionBy(*[f"slot.{name}" for name in group]).orderBy("first")
+    continues = F.col("first") - F.lag("last").over(in_order) <= micros
+    begun = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+    starts = begun.select("slot", F.timestamp_micros(F.max("start").over(in_order)).alias("started_at"))
+    return (
+        lookup(slotted, starts, ["slot"], "inner")
+        .groupBy(*group, "started_at")
+        .agg(
+            F.max("ts").alias("ended_at"),
+            F.count("*").alias("events"),
+            F.count_distinct("tx_digest").alias("transactions"),
+            F.count_distinct("borrower").alias("borrowers"),
+            F.count_distinct("liquidator").alias("liquidators"),
+            F.sum("collateral_usd").alias("collateral_usd"),
+            F.sum("debt_usd").alias("debt_usd"),
+        )
+    )

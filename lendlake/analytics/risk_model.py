@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendlake.analytics.holders import health_readings, loan_history
 from lendlake.marts.lending import AT_RISK_BELOW
+from lendlake.operators.ordered import with_rank
 
 # Distance is linear within about this much of the band's edge and logarithmic beyond, since large moves are not rare.
 TYPICAL_MOVE = 0.02
@@ -66,33 +67,33 @@ def fit_risk_model(readings: DataFrame) -> RiskModel:
 
 
 def risk_quality(model: RiskModel, readings: DataFrame) -> dict[str, float | None]:
-    """The model's quality on labelled readings, to the precision of a distance step, beside that of two baselines.
+    """The model's quality on labelled readings, beside that of two baselines.
 
     The area under the ROC curve is compared with ranking by lowest health factor, and the mean squared error with
-    always predicting the base rate.
+    always predicting the base rate. All four are exact, and none uses the model's steps.
     """
-    distance, rows, at_risk = _label_counts(readings, F.round(_distance(), DISTANCE_DECIMALS))
-    risk = (1 + np.tanh((model.intercept + model.slope * distance) / 2)) / 2
-    safe = rows - at_risk
-
-    def squared_error(chance: np.ndarray | float) -> float | None:
-        return float((at_risk * (1 - chance) ** 2 + safe * chance**2).sum() / rows.sum()) if rows.size else None
-
-    def area_under_roc(score: np.ndarray) -> float | None:
-        if not at_risk.sum() or not safe.sum():
-            return None
-        _, level = np.unique(score, return_inverse=True)
-        positives, negatives = np.bincount(level, at_risk), np.bincount(level, safe)
-        return float(positives @ (negatives.cumsum() - negatives / 2) / (at_risk.sum() * safe.sum()))
-
+    scored = model.score(readings).where("at_risk_next IS NOT NULL")
+    label = F.col("at_risk_next").cast("int")
+    errors = scored.agg(*[F.avg((chance - label) ** 2) for chance in (F.col("risk"), model.base_rate)]).first()
     return {
-        "model_auc": area_under_roc(risk),
-        "baseline_auc": area_under_roc(-distance),
-        "model_mse": squared_error(risk),
-        "baseline_mse": squared_error(model.base_rate),
+        "model_auc": _area_under_roc(scored, F.col("risk")),
+        "baseline_auc": _area_under_roc(scored, -F.col("health_factor")),
+        "model_mse": errors[0],
+        "baseline_mse": errors[1],
     }
 
 
+def _area_under_roc(labelled: DataFrame, score: Column) -> float | None:
+    """From the ranks of the readings that were at risk next, tied ones sharing their mean rank."""
+    scores = labelled.select(F.lit(0).alias("all"), score.alias("score"), "at_risk_next")
+    ranked = with_rank(scores, ["all"], ["score", "at_risk_next"], "rank", hot=True)
+    ties = ranked.groupBy("score").agg(
+        *map(F.expr, ["avg(rank) AS rank", "count(*) AS n", "count_if(at_risk_next) AS hit"])
+    )
+    rank_sum, at_risk, safe = ties.selectExpr("sum(rank * hit)", "sum(hit)", "sum(n - hit)").first()
+    return (rank_sum - at_risk * (at_risk + 1) / 2) / (at_risk * safe) if at_risk and safe else None
+
+
 def _distance() -> Column:
     distance = F.asinh((F.col("health_factor") - AT_RISK_BELOW) / TYPICAL_MOVE)
     return F.greatest(F.least(distance, F.lit(MAX_DISTANCE)), F.lit(-MAX_DISTANCE))

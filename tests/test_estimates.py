@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendlake.analytics import holders, jobs
 from lendlake.analytics.rate_model import fit_rate_model, rated_snapshots
-from lendlake.analytics.risk_model import fit_risk_model, labelled_readings, risk_quality
+from lendlake.analytics.risk_model import RiskModel, fit_risk_model, labelled_readings, risk_quality
 from lendlake.sources.lake import read_input
 from tests.support import assert_matches_sql, at, query, raw_rows, rows_of, values_of
 
@@ -119,8 +119,10 @@ def test_the_risk_model_ranks_and_is_calibrated_on_later_readings(spark, data_di
     readings = labelled_readings(read_input(spark, data_dir, "position_snapshots"))
     model = fit_risk_model(readings.where(F.col("next_fetched_at") < at(29)))
     reported = risk_quality(model, scored)
-    assert reported["model_auc"] == pytest.approx(area_under_roc(risk, labels == 1), abs=0.002)
-    assert reported["model_mse"] == pytest.approx(np.mean((risk - labels) ** 2), rel=0.02)
+    assert reported["model_auc"] == pytest.approx(area_under_roc(risk, labels == 1))
+    assert reported["model_mse"] == pytest.approx(np.mean((risk - labels) ** 2))
+    blind = risk_quality(RiskModel(0, 0, 0.5), scored)
+    assert (blind["model_auc"], blind["baseline_auc"]) == pytest.approx((0.5, area_under_roc(-health, labels == 1)))
 
 
 @pytest.mark.parametrize("factors", [[], [1.0, 1.0, 1.0], [2.0, 2.0], [float("inf"), -5.0, 1e300, 1.0]])

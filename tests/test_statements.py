@@ -6,12 +6,22 @@ import re
 
 import pytest
 
+from lendlake import Lake
 from lendlake.cli import JOBS
+from lendlake.ingest.loaders import LOADERS
+from lendlake.ingest.loading import ResponseLoader
+from lendlake.ingest.positions import sample_positions
+from lendlake.marts.build import compute
+from lendlake.marts.catalog import MARTS, VIEWS
+from lendlake.operators import TASK_ROWS_SETTING
 from lendlake.statements import statement, statement_files
-from tests.support import assert_matches_sql, started_together
+from tests.support import assert_matches_sql, configured, started_together
 
 STATED = [name for name in JOBS if name in statement_files()]
 NOT_DISTRIBUTED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+MODELS = VIEWS | {name: mart.model for name, mart in MARTS.items()}
+# These carry token supply along the calendar, in one task with two rows per day.
+ALONG_THE_CALENDAR = {"supply_asof_daily", "rwa_asset_aum_daily", "rwa_totals_daily"}
 
 
 @pytest.fixture(scope="module")
@@ -28,3 +38,39 @@ def results(spark, data_dir, request):
 def test_job_matches_its_statement(name, results, capsys):
     results[name].result().explain()
     assert not NOT_DISTRIBUTED.search(capsys.readouterr().out)
+
+
+@pytest.fixture
+def plan_of(spark, small_data_dir, monkeypatch, capsys):
+    """The whole plan of something computed from the raw tables, with no checkpoint to hide a part of it."""
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda rows: rows)
+
+    def plan_of(build):
+        build(Lake.scratch(spark, small_data_dir)).explain()
+        return capsys.readouterr().out
+
+    return plan_of
+
+
+@pytest.mark.parametrize("model", MODELS)
+def test_a_model_is_computed_by_a_distributed_plan(model, plan_of):
+    plan = plan_of(lambda lake: compute(lake, MODELS[model]))
+    assert not NOT_DISTRIBUTED.search(plan) and "FileScan" in plan
+    assert ("SinglePartition" in plan) == (model in ALONG_THE_CALENDAR)
+
+
+@pytest.mark.parametrize("loader", LOADERS, ids=lambda loader: loader.name)
+def test_a_loader_parses_by_a_distributed_plan(loader, plan_of):
+    def sample(lake):
+        return sample_positions(lake.raw("position_snapshots"), lake.raw("market_snapshots"))
+
+    plan = plan_of(loader.view if isinstance(loader, ResponseLoader) else sample)
+    assert not NOT_DISTRIBUTED.search(plan) and "FileScan" in plan
+    # The supply loader lists the hand-kept registry in one task.
+    assert ("SinglePartition" in plan) == (loader.name == "token_supply_ingest")
+
+
+@pytest.mark.parametrize("job", ["cluster_pair_daily", "lending_graph_components", "rwa_exposure_hops"])
+def test_a_job_around_hubs_matches_its_statement_on_the_split_plan(spark, small_data_dir, job):
+    with configured(spark, {TASK_ROWS_SETTING: "3"}):
+        assert_matches_sql(JOBS[job](spark, small_data_dir), statement(job), small_data_dir)
