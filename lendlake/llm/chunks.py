@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lendlake.llm.words import as_lists
+from lendlake.llm.words import as_lists, offsets_of
 
 # Each lookup passes over the whole table, so blocks are larger here than elsewhere.
 LOOKUP_BLOCK_BYTES = 6 * 2**20
@@ -40,3 +40,13 @@ class ChunkTable:
             half = len(self._chunks) // 2
             self._chunks, self._ids = self._chunks[:half], self._ids[:half]
         return as_lists(np.asarray(by_position.offsets)[np.asarray(texts.offsets)], by_position.values)
+
+
+def cut_texts(texts: list[bytes], is_cut: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Each UTF-8 text as a list of chunks. `is_cut` gets the bytes of all texts and marks those that begin one."""
+    data, text_starts = b"".join(texts), offsets_of([len(text) for text in texts])
+    begins = np.append(is_cut(np.frombuffer(data, np.uint8)), True)
+    begins[text_starts] = True
+    cuts = np.flatnonzero(begins)
+    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.array(cuts, pa.int32()).buffers()[1], pa.py_buffer(data))
+    return as_lists(np.searchsorted(cuts, text_starts), chunks)

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES, ChunkTable
+from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES, ChunkTable, cut_texts
 from lendlake.llm.frames import text_or_empty, with_computed
-from lendlake.llm.words import as_lists, offsets_of
 
 MARKER = "▁"
 
@@ -56,15 +55,14 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
 
 def marked_words(normalised: list[bytes]) -> pa.ListArray:
     """Cut each text before every run of whitespace markers."""
-    data, text_starts = b"".join(normalised), offsets_of([len(text) for text in normalised])
-    values, marker = np.frombuffer(data + bytes(3), np.uint8), MARKER.encode()
-    is_marker = (values[:-2] == marker[0]) & (values[1:-1] == marker[1]) & (values[2:] == marker[2])
-    is_cut = is_marker.copy()
-    is_cut[3:] &= ~is_marker[:-3]
-    is_cut[text_starts] = True
-    cuts = np.flatnonzero(is_cut)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.array(cuts, pa.int32()).buffers()[1], pa.py_buffer(data))
-    return as_lists(np.searchsorted(cuts, text_starts), chunks)
+
+    def is_cut(values):
+        is_marker, marker = np.zeros(len(values), bool), MARKER.encode()
+        is_marker[:-2] = (values[:-2] == marker[0]) & (values[1:-1] == marker[1]) & (values[2:] == marker[2])
+        is_marker[3:] &= ~is_marker[:-3]
+        return is_marker
+
+    return cut_texts(normalised, is_cut)
 
 
 def _decoded(model: SentencePieceProcessor, ids: pa.ListArray) -> list[str]:

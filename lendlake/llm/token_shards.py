@@ -13,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,12 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES, ChunkTable
+from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES
 from lendlake.llm.frames import BLOCK_BYTES, map_blocks, text_or_empty
+from lendlake.llm.tokenizing import text_encoder, word_encoder
 from lendlake.llm.wavelet import WaveletMatrix, build_planes
-from lendlake.llm.words import as_lists, offsets_of
+from lendlake.llm.words import offsets_of
 from lendlake.operators.joins import broadcast_if_few
 from lendlake.session import source_bytes
 
@@ -38,8 +37,6 @@ SHARD_SCHEMA = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, "
     "alphabet ARRAY<INT>, planes BINARY"
 )
-_WORDS_PER_SEQUENCE = 64
-_WHITESPACE_PROBE = " It's one,  two\tand\r\n\n3 . four\x0b\x0cmore "
 
 
 @dataclass(frozen=True)
@@ -125,10 +122,9 @@ def write_token_shards(
     text is only its end id. Every row is written, repeated ones too; null ids come first and equal ids go by text.
     Other columns are ignored, and an empty table makes a corpus without shards.
 
-    Set `by_word` for a tokenizer that splits at whitespace and drops it. Each task then tokenizes a distinct word once,
-    which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that `tokenizing.word_encoder` accepts. Each task then tokenizes a distinct word once.
     """
-    spark, encode = docs.sparkSession, _encoder(tokenizer_file, by_word)
+    spark, encode = docs.sparkSession, (word_encoder if by_word else text_encoder)(tokenizer_file)
 
     def build(blocks):
         encoded = (pa.table({"doc_id": block["doc_id"], "ids": encode(block["text"])}) for block in blocks)
@@ -159,36 +155,6 @@ def _part_count(docs: DataFrame) -> int:
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _encoder(tokenizer_file: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def whole_texts(texts):
-        encodings = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
-
-    def segment(words):
-        ids, counts = [], []
-        for first in range(0, len(words), _WORDS_PER_SEQUENCE):
-            sequence = words[first : first + _WORDS_PER_SEQUENCE]
-            encoding = tokenizer.encode(sequence, is_pretokenized=True, add_special_tokens=False)
-            ids.append(encoding.ids)
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(sequence)))
-        return as_lists(offsets_of(np.concatenate(counts)), np.fromiter(chain.from_iterable(ids), np.int32))
-
-    def word_by_word(texts):
-        return table.encode(pc.ascii_split_whitespace(texts.cast(pa.string())))
-
-    if not by_word:
-        return whole_texts
-    table = ChunkTable(segment)
-    expected = tokenizer.encode(_WHITESPACE_PROBE, add_special_tokens=False).ids
-    if word_by_word(pa.array([_WHITESPACE_PROBE])).to_pylist() != [expected]:
-        raise ValueError("this tokenizer keeps whitespace, so it cannot be applied word by word")
-    return word_by_word
-
-
 def _in_shards(encoded: Iterable[pa.Table], shard_tokens: int) -> Iterator[pa.Table]:
     waiting = None
     for table in encoded:

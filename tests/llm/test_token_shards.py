@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import random
 import zlib
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,6 +15,7 @@ from tokenizers import Tokenizer
 
 from lendlake.llm import jobs
 from lendlake.llm.token_shards import write_token_shards
+from lendlake.llm.tokenizing import word_encoder
 from lendlake.llm.wavelet import WaveletMatrix, build_planes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter
 from tests.support import rows_of
@@ -42,6 +45,14 @@ def test_access_rank_and_select_agree_with_a_plain_array(length, vocabulary, see
         assert np.array_equal(matrix.occurrences(token), np.flatnonzero(tokens == token))
 
 
+def test_word_by_word_gives_the_ids_of_whole_texts():
+    generator = random.Random(1)
+    parts = [*"  \t\n\x0b.,~'aAsSÉé1Σ\u0301\u00a0", "'S", "The", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(generator.choices(parts, k=generator.randrange(15))) for _ in range(20_000)]
+    encoded = word_encoder(jobs.tokenizer_file(jobs.WORD_TOKENIZER))(pa.array(texts))
+    assert [[*ids, END] for ids in encoded.to_pylist()] == library_ids(texts)
+
+
 @pytest.fixture(scope="module")
 def written(spark, tmp_path_factory):
     """Odd, long, repeated and unidentified documents in many small shards, and each position's document and token."""
