@@ -63,8 +63,9 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
         signed = steps.store(_signed(texts, likeness))
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
         copies = steps.store(attach(signed.select("doc_id", "digest"), firsts, _on("digest")).where("doc_id > class_id"))
-        members = steps.store(_bucket_members(signed.join(copies, ["doc_id", "digest"], "left_anti"), likeness))
-        candidates = steps.store(texts.join(members, "doc_id", "left_semi"))
+        originals = signed.join(_shuffled(copies), ["doc_id", "digest"], "left_anti")
+        members = steps.store(_bucket_members(originals, likeness))
+        candidates = steps.store(texts.join(_shuffled(members), "doc_id", "left_semi"))
 
         tiles = members.withColumn("tile", _block(F.col("tiles")))
         classes = linked_classes(steps.store(_links_in_tiles(tiles, candidates, likeness)), steps)
@@ -132,7 +133,7 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         linked = ids[roots] < ids
         return pa.table({"doc_id": ids[linked], "class_id": ids[roots[linked]]})
 
-    filled = tiles.select("bucket", "tile", "doc_id").join(texts, "doc_id")
+    filled = tiles.select("bucket", "tile", "doc_id").join(_shuffled(texts), "doc_id")
     return filled.groupBy("bucket", "tile").applyInArrow(connect, "doc_id BIGINT, class_id BIGINT").distinct()
 
 
@@ -189,6 +190,11 @@ def _largest_partners(texts: DataFrame, likeness: Likeness, steps: Folder) -> Da
     return within_reach.select("doc_id", partner_size.alias("partner_size"))
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a table that grows with the corpus, so that the plan is the same at every size."""
+    return rows.hint("merge")
+
+
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     return rows.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
 
