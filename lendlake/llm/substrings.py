@@ -91,7 +91,8 @@ def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
             doc_ids = block["doc_id"].to_numpy()[rows[chosen]]
             yield from _combine(keys, np.zeros(len(keys), np.int32), doc_ids, starts[chosen], settle_first=True)
 
-    places = map_blocks(texts, hash_anchors, _PLACES, _BLOCK_BYTES)
+    # Where a place is sent depends on its block, so a task that is run again has to cut the same blocks.
+    places = map_blocks(texts.sortWithinPartitions("doc_id", "text"), hash_anchors, _PLACES, _BLOCK_BYTES)
     return _starts_where(places, _over_hash(F.min("doc_id")) < _over_hash(F.max("doc_id")))
 
 
