@@ -15,7 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import text_or_empty, with_computed
+from lendlake.llm.blocks import with_computed
+from lendlake.llm.frames import text_or_empty
 from lendlake.llm.words import GOLDEN, as_lists, eight_bytes_at, joined_bytes, mix
 
 KMER_BYTES = 32

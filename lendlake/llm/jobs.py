@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import chat_template, fingerprints, mixing
+from lendlake.llm.frames import constant_rows
 from lendlake.llm.lexicon_fit import fit_lexicon
 from lendlake.llm.near_duplicates import near_duplicate_classes
 from lendlake.llm.pieces import encode_pieces
@@ -19,7 +20,6 @@ from lendlake.llm.toxicity import Lexicon, with_toxicity
 from lendlake.llm.url_rules import RULE_SCHEMA, judge_urls
 from lendlake.session import checkpointed, spread
 from lendlake.sources.folder import Folder
-from lendlake.sources.literals import literal_rows
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -85,7 +85,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the longest site `rule` that fits its URL, or else by a spam `pattern`."""
     rules = [(*rule, 1) for rule in SITE_RULES] + [(f"*^{token}^*", "", "block", 0) for token in SPAM_HOST_TOKENS]
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url")
-    return judge_urls(pages, literal_rows(spark, rules, RULE_SCHEMA)).selectExpr(
+    return judge_urls(pages, constant_rows(spark, rules, RULE_SCHEMA)).selectExpr(
         "page_id",
         "host",
         "path",
@@ -137,7 +137,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and whether it is the one that is kept."""
-    return near_duplicate_classes(read_documents(spark, data_dir)).withColumn("kept", F.expr("doc_id = class_id"))
+    classes = near_duplicate_classes(read_documents(spark, data_dir))
+    return classes.selectExpr("doc_id", "class_id", "doc_id = class_id AS kept")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import identified_texts, stored_steps, with_computed
+from lendlake.llm.blocks import with_computed
+from lendlake.llm.frames import identified_texts, stored_steps
 from lendlake.llm.toxicity import STARTER_LEXICON, Lexicon, fold, with_toxicity
 from lendlake.operators.joins import broadcast_if_few, union_all
 from lendlake.sources.folder import Folder

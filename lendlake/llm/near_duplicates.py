@@ -23,9 +23,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.llm.blocks import map_blocks
 from lendlake.llm.classes import linked_classes
 from lendlake.llm.darts import dart_signatures
-from lendlake.llm.frames import attach, identified_texts, map_blocks, stored_steps
+from lendlake.llm.frames import attach, identified_texts, stored_steps
 from lendlake.llm.shingles import shingle_bags, shingle_units, similarities
 from lendlake.llm.words import Words, as_lists, window_hashes
 from lendlake.session import checkpointed

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from lendlake.llm.blocks import with_computed
 from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES, ChunkTable, cut_texts
-from lendlake.llm.frames import text_or_empty, with_computed
+from lendlake.llm.frames import text_or_empty
 
 MARKER = "▁"
 

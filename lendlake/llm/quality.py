@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import map_blocks, stored_steps, text_or_empty, with_computed
+from lendlake.llm.blocks import map_blocks, with_computed
+from lendlake.llm.frames import stored_steps, text_or_empty
 from lendlake.llm.words import GOLDEN, Words, expand, run_starts, window_hashes
 from lendlake.operators.joins import matching
 from lendlake.operators.latest import top_per_key
@@ -107,7 +108,7 @@ def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limit
       that a missing or wrong `lang` costs no clean text. They are null for a text too short to have a distribution,
       and if there are no references; the base rules then decide alone.
 
-    A null or empty text has counts of 0 and fails. Every row is judged on its own, repeated ones too, without a shuffle.
+    A null or empty text has counts of 0 and fails. Every row is judged on its own, repeated ones too.
     """
 
     def compute(texts):

@@ -21,15 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import (
-    attach,
-    identified_texts,
-    map_blocks,
-    stored_steps,
-    text_or_empty,
-    unused_name,
-    with_computed,
-)
+from lendlake.llm.blocks import map_blocks, with_computed
+from lendlake.llm.frames import attach, identified_texts, stored_steps, text_or_empty, unused_name
 from lendlake.llm.words import Words, as_lists, expand, mix, offsets_of, run_starts, window_hashes
 from lendlake.session import checkpointed
 

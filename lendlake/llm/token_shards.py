@@ -21,8 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lendlake.llm.blocks import BLOCK_BYTES, map_blocks
 from lendlake.llm.chunks import LOOKUP_BLOCK_BYTES
-from lendlake.llm.frames import BLOCK_BYTES, map_blocks, text_or_empty
+from lendlake.llm.frames import text_or_empty
 from lendlake.llm.tokenizing import text_encoder, word_encoder
 from lendlake.llm.wavelet import WaveletMatrix, build_planes
 from lendlake.llm.words import offsets_of

@@ -15,7 +15,8 @@ import ahocorasick
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.llm.frames import text_or_empty, with_computed
+from lendlake.llm.blocks import with_computed
+from lendlake.llm.frames import text_or_empty
 
 # Small Cyrillic and Greek letters that look like Latin ones, or whose capitals do.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁӏαβεζηικμνορτυχı", "abekmhopctyxijsdlabezhikmnoptuxi", strict=True))

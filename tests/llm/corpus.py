@@ -46,7 +46,9 @@ def prose(seed: int, length: int, vocabulary: int = 100_000) -> list[str]:
     return [f"w{generator.randrange(vocabulary):x}" for _ in range(length)]
 
 
-def documents(spark: SparkSession, texts: Iterable[str | Sequence[str] | None], ids: Iterable | None = None) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: Iterable[str | Sequence[str] | None], ids: Iterable | None = None
+) -> DataFrame:
     """Documents from texts or lists of words, by default with ids from 0."""
     texts = [text if text is None or isinstance(text, str) else " ".join(text) for text in texts]
     rows = [(doc_id, text, "en", "web", len(text or "")) for doc_id, text in zip(ids or range(len(texts)), texts)]

@@ -51,7 +51,9 @@ def test_a_moved_passage_is_located_by_its_shift(spark):
 def test_likeness_follows_the_share_of_text_in_common(spark):
     words = prose(1, 3000)
     rows = [(0, " ".join(words), " ".join(words[:2000] + prose(2, 1000)), " ".join(prose(3, 3000))), (1, None, "", "é")]
-    found = by_id(jobs.edit_likeness(literal_rows(spark, rows, "doc_id BIGINT, text STRING, edited STRING, next STRING")))
+    found = by_id(
+        jobs.edit_likeness(literal_rows(spark, rows, "doc_id BIGINT, text STRING, edited STRING, next STRING"))
+    )
     assert found[0]["near_edited"] == pytest.approx(0.5, abs=0.03) and found[0]["near_next"] == 0
     assert found[0]["fingerprint"] != found[0]["edited_fingerprint"]
     assert found[0]["edited_sha256"] == sha256(rows[0][2])

@@ -40,7 +40,9 @@ def classes_by_brute_force(texts: list[list[str]]) -> list[int]:
 def assert_like_brute_force(found, texts):
     expected = classes_by_brute_force(texts)
     sizes = Counter(expected)
-    assert rows_of(found, "doc_id", "class_id", "class_size") == [(n, own, sizes[own]) for n, own in enumerate(expected)]
+    assert rows_of(found, "doc_id", "class_id", "class_size") == [
+        (n, own, sizes[own]) for n, own in enumerate(expected)
+    ]
 
 
 def edited(words: list[str], edits: int, seed: int) -> list[str]:
@@ -56,7 +58,9 @@ def test_signatures_agree_as_often_as_the_weighted_sets_are_alike(elements, scal
     expected = weights.min(axis=0).sum() / weights.max(axis=0).sum()
     assert np.mean(signatures[0] == signatures[2]) == pytest.approx(expected, abs=0.03)
     assert signatures[0].all() and not signatures[1].any()
-    assert np.array_equal(dart_signatures(np.zeros(elements, int), names[:elements], weights[0], 1, 4096), signatures[:1])
+    assert np.array_equal(
+        dart_signatures(np.zeros(elements, int), names[:elements], weights[0], 1, 4096), signatures[:1]
+    )
 
 
 def test_similarities_in_a_tile_are_exact():

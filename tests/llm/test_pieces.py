@@ -67,7 +67,9 @@ def test_odd_rows_and_an_empty_table(spark, model_file, library):
 def test_a_model_with_pieces_across_words_is_refused(spark, model_file, tmp_path):
     # One more piece, made up for the test, as a protobuf field.
     piece = "▁of▁the".encode()
-    (tmp_path / "model").write_bytes(Path(model_file).read_bytes() + bytes([10, len(piece) + 2, 10, len(piece)]) + piece)
+    (tmp_path / "model").write_bytes(
+        Path(model_file).read_bytes() + bytes([10, len(piece) + 2, 10, len(piece)]) + piece
+    )
     with pytest.raises(ValueError, match="cross whitespace"):
         encode_pieces(documents(spark, []), str(tmp_path / "model"))
 

@@ -80,7 +80,9 @@ def test_kept_words_keep_their_whitespace(spark):
 def test_odd_rows(spark):
     long = prose(1, 200_000)
     texts = [*ODD_TEXTS, long, long, long[-60:], long[-60:], long[-60:], long[-10:]]
-    docs = with_clutter(documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None, 51, 51, 51]), "starts", "n_words")
+    docs = with_clutter(
+        documents(spark, texts, [*range(len(ODD_TEXTS)), 50, 50, None, 51, 51, 51]), "starts", "n_words"
+    )
     cut = remove_repeated_passages(docs)
     assert_clutter_survives(cut, "starts")
     assert rows_of(cut.where("n_removed > 0"), "doc_id", "text", "n_removed") == [(51, "", 60)] * 2

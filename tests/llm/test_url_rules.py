@@ -95,7 +95,9 @@ def test_a_rule_is_indexed_by_its_rarest_whole_token(spark):
 def test_odd_rows_and_empty_tables(spark):
     rules = [("a.com", None, "allow", None), *[("a.com", "", "block", 0)] * 2, (None, None, None, 9)]
     rules = literal_rows(spark, rules, RULE_SCHEMA)
-    twice = with_clutter(literal_rows(spark, [(None, "http://a.com")] * 2, "page_id BIGINT, url STRING"), "rule", "token")
+    twice = with_clutter(
+        literal_rows(spark, [(None, "http://a.com")] * 2, "page_id BIGINT, url STRING"), "rule", "token"
+    )
     judged = judge_urls(twice, rules)
     assert rows_of(judged, "page_id", "rule", "verdict") == [(None, "a.com", "block")] * 2
     assert_clutter_survives(judged, "token")
