@@ -73,4 +73,4 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
-    return packed.select(*[(F.col("text") if name == "text" else F.col("rest")[name]).alias(name) for name in like.columns])
+    return packed.select(*["text" if name == "text" else F.col("rest")[name].alias(name) for name in like.columns])
