@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from lendlake.llm.words import as_lists, offsets_of
 
 # Each lookup passes over the whole table, so blocks are larger here than elsewhere.
-LOOKUP_BLOCK_BYTES = 6 * 2**20
+LOOKUP_BLOCK_BYTES = 3 * 2**20
 TABLE_BYTES = 40 * 2**20
 _CHUNKS_PER_CALL = 20_000
 
@@ -24,23 +24,58 @@ class ChunkTable:
 
     def __init__(self, segment: Callable[[list[str]], pa.ListArray], max_bytes: int = TABLE_BYTES):
         self._segment, self._max_bytes = segment, max_bytes
-        self._chunks, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._chunks, self._ids = _GrowingLists(np.uint8), _GrowingLists(np.int32)
 
     def encode(self, texts: pa.ListArray) -> pa.ListArray:
         """The ids of texts that are given as lists of chunks: each chunk's ids, joined back at its position."""
-        known = len(self._chunks)
-        numbered = pc.dictionary_encode(pa.concat_arrays([self._chunks, texts.values]))
-        unseen = numbered.dictionary[known:]
-        calls = (unseen[first : first + _CHUNKS_PER_CALL] for first in range(0, len(unseen), _CHUNKS_PER_CALL))
-        self._chunks = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, *(self._segment(chunks.to_pylist()) for chunks in calls)])
-
-        by_position = self._ids.take(numbered.indices[known:])
-        while len(self._chunks) and self._chunks.nbytes + self._ids.nbytes > self._max_bytes:
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
+        numbered = pc.dictionary_encode(texts.values)
+        rows = self._rows_of(numbered.dictionary)
+        by_position = as_lists(*self._ids.arrays()).take(rows).take(numbered.indices)
+        while self._chunks.size + self._ids.size > self._max_bytes:
+            self._chunks.halve()
+            self._ids.halve()
         return as_lists(np.asarray(by_position.offsets)[np.asarray(texts.offsets)], by_position.values)
 
+    def _rows_of(self, distinct: pa.StringArray) -> np.ndarray:
+        """Where some chunks are in the table, once those that it lacks have been segmented and added."""
+        # The table is probed against the block's chunks, which are far fewer to hash than its own.
+        found = pc.index_in(_as_strings(*self._chunks.arrays()), value_set=distinct)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        unseen = np.flatnonzero(rows < 0)
+        rows[unseen] = len(found) + np.arange(len(unseen))
+        for first in range(0, len(unseen), _CHUNKS_PER_CALL):
+            chunks = distinct.take(unseen[first : first + _CHUNKS_PER_CALL])
+            ids = self._segment(texts := chunks.to_pylist())
+            self._chunks.extend(pc.binary_length(chunks), "".join(texts).encode())
+            self._ids.extend(ids.value_lengths(), ids.flatten().to_numpy().tobytes())
+        return rows
+
+
+class _GrowingLists:
+    """Lists of numbers that grow in place. Arrow arrays would be copied whole for every block."""
+
+    def __init__(self, dtype: type):
+        self._dtype, self._offsets, self._values = np.dtype(dtype), bytearray(4), bytearray()
+
+    @property
+    def size(self) -> int:
+        return len(self._offsets) - 4 + len(self._values)
+
+    def arrays(self) -> tuple[np.ndarray, np.ndarray]:
+        """Views of the offsets and the values, which must be let go before the next change."""
+        return np.frombuffer(self._offsets, np.int32), np.frombuffer(self._values, self._dtype)
+
+    def extend(self, lengths: pa.Array, values: bytes) -> None:
+        ends = len(self._values) // self._dtype.itemsize + np.cumsum(lengths.to_numpy(), dtype=np.int32)
+        self._offsets += ends.tobytes()
+        self._values += values
+
+    def halve(self) -> None:
+        offsets, values = self.arrays()
+        kept = offsets[: (len(offsets) + 1) // 2]
+        self._offsets, self._values = bytearray(kept.tobytes()), bytearray(values[: kept[-1]].tobytes())
+
 
 def cut_texts(texts: list[bytes], is_cut: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
     """Each UTF-8 text as a list of chunks. `is_cut` gets the bytes of all texts and marks those that begin one."""
@@ -48,5 +83,8 @@ def cut_texts(texts: list[bytes], is_cut: Callable[[np.ndarray], np.ndarray]) ->
     begins = np.append(is_cut(np.frombuffer(data, np.uint8)), True)
     begins[text_starts] = True
     cuts = np.flatnonzero(begins)
-    chunks = pa.StringArray.from_buffers(len(cuts) - 1, pa.array(cuts, pa.int32()).buffers()[1], pa.py_buffer(data))
-    return as_lists(np.searchsorted(cuts, text_starts), chunks)
+    return as_lists(np.searchsorted(cuts, text_starts), _as_strings(cuts.astype(np.int32), data))
+
+
+def _as_strings(offsets: np.ndarray, data: np.ndarray | bytes) -> pa.StringArray:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))

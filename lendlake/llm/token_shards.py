@@ -30,7 +30,7 @@ from lendlake.llm.words import offsets_of
 from lendlake.operators.joins import broadcast_if_few
 from lendlake.session import source_bytes
 
-SHARD_TOKENS = 2**22
+SHARD_TOKENS = 2**21
 # A task's table of words pays off over about this much compressed input.
 PART_BYTES = 64 * 2**20
 
@@ -61,7 +61,7 @@ class TokenShards:
         """Each `doc_id` with its `start` position, `n_tokens`, and `ids` as little-endian unsigned 32-bit integers."""
 
         def unpack(shard):
-            ids = np.split(shard.matrix.tokens().astype("<u4"), shard.bounds[1:-1])
+            ids = np.split(shard.matrix.tokens().astype("<i4", copy=False), shard.bounds[1:-1])
             yield shard.doc_ids, shard.start + shard.bounds[:-1], np.diff(shard.bounds), [own.tobytes() for own in ids]
 
         return _per_shard(self._shards(), unpack, "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids BINARY")

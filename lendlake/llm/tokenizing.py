@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Sequence
 from itertools import chain
 from string import ascii_lowercase, ascii_uppercase
@@ -61,6 +62,8 @@ def _segment(tokenizer: Tokenizer, words: list[str]) -> pa.ListArray:
 
 
 def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    # A task has one core. The library would start a thread, with its own heap, for every core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 

@@ -14,6 +14,8 @@ from lendlake.llm.words import offsets_of
 # Ones are counted once per block of this many 64-bit words, which adds an eighth to a plane in memory.
 _BLOCK_WORDS = 8
 _BLOCK_BITS = 64 * _BLOCK_WORDS
+# Planes are built and undone so many tokens at a time, which keeps the index arrays in a processor's cache.
+_PIECE_TOKENS = 2**16
 
 
 class BitPlane:
@@ -50,7 +52,7 @@ class WaveletMatrix:
 
     def __init__(self, length: int, alphabet: np.ndarray, planes: bytes):
         self.length, self.alphabet = length, alphabet
-        self._planes = [BitPlane(words) for words in np.frombuffer(planes, "<u8").reshape(-1, _plane_bytes(length) // 8)]
+        self._planes = list(map(BitPlane, np.frombuffer(planes, "<u8").reshape(-1, _plane_bytes(length) // 8)))
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The tokens at some positions."""
@@ -74,14 +76,17 @@ class WaveletMatrix:
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing each plane's reordering from the last plane to the first."""
-        codes = np.zeros(self.length, np.min_scalar_type(len(self.alphabet)))
+        codes, earlier = np.zeros((2, self.length), np.min_scalar_type(len(self.alphabet)))
         for level, plane in enumerate(reversed(self._planes)):
-            bits = np.unpackbits(plane.words.view(np.uint8), count=self.length, bitorder="little").view(bool)
-            zeros, earlier = self.length - plane.ones, np.empty_like(codes)
-            earlier[np.flatnonzero(~bits)] = codes[:zeros]
-            earlier[np.flatnonzero(bits)] = codes[zeros:] | (1 << level)
-            codes = earlier
-        return self.alphabet[codes]
+            zeros, ones = np.split(codes, [self.length - plane.ones])
+            ones |= 1 << level
+            for piece, words in zip(_pieces(earlier), _pieces(plane.words, _PIECE_TOKENS // 64)):
+                bits = np.unpackbits(words.view(np.uint8), count=len(piece), bitorder="little").view(bool)
+                with_zero, with_one = np.flatnonzero(~bits), np.flatnonzero(bits)
+                piece[with_zero], zeros = zeros[: len(with_zero)], zeros[len(with_zero) :]
+                piece[with_one], ones = ones[: len(with_one)], ones[len(with_one) :]
+            codes, earlier = earlier, codes
+        return np.concatenate([self.alphabet.take(piece) for piece in _pieces(codes)])
 
     def _path(self, token: int) -> list[tuple[BitPlane, int]]:
         """Each plane with the token's bit in it; nothing for a token that does not occur."""
@@ -101,18 +106,28 @@ class WaveletMatrix:
 
 def build_planes(tokens: np.ndarray) -> tuple[np.ndarray, bytes]:
     """The alphabet and the planes of a sequence of token ids."""
-    counts = np.bincount(tokens)
+    ids = int(tokens.max()) + 1
+    counts = sum(np.bincount(piece, minlength=ids) for piece in _pieces(tokens))
     alphabet = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype(np.int32)
-    code_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
+    code_of = np.zeros(ids, np.min_scalar_type(len(alphabet)))
     code_of[alphabet] = np.arange(len(alphabet))
-    codes, planes = code_of[tokens], []
+    codes, planes = np.concatenate([code_of.take(piece) for piece in _pieces(tokens)]), []
     for level in reversed(range(max(len(alphabet) - 1, 1).bit_length())):
-        bits = (codes & (1 << level)) != 0
-        planes.append(np.packbits(bits, bitorder="little").tobytes().ljust(_plane_bytes(len(tokens)), b"\0"))
-        codes = np.concatenate([codes.compress(~bits), codes.compress(bits)])
+        packed, zeros, ones = [], [], []
+        for piece in _pieces(codes):
+            bits = (piece & (1 << level)) != 0
+            packed.append(np.packbits(bits, bitorder="little").tobytes())
+            zeros.append(piece.compress(~bits))
+            ones.append(piece.compress(bits))
+        planes.append(b"".join(packed).ljust(_plane_bytes(len(tokens)), b"\0"))
+        np.concatenate(zeros + ones, out=codes)
     return alphabet, b"".join(planes)
 
 
+def _pieces(values: np.ndarray, size: int = _PIECE_TOKENS) -> list[np.ndarray]:
+    return [values[first : first + size] for first in range(0, len(values), size)]
+
+
 def _plane_bytes(length: int) -> int:
     """Whole blocks with at least one bit to spare, so that the end of the sequence has a rank too."""
     return (length // _BLOCK_BITS + 1) * _BLOCK_BITS // 8

@@ -34,7 +34,11 @@ def read_back(shards):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.sampled_from([1, 63, 511, 512, 513, 3000]), st.sampled_from([1, 2, 3, 256, 257, 70_000]), st.integers(0, 99))
+@given(
+    st.sampled_from([1, 63, 511, 512, 513, 2**16, 150_000]),
+    st.sampled_from([1, 2, 3, 256, 257, 70_000]),
+    st.integers(0, 99),
+)
 def test_access_rank_and_select_agree_with_a_plain_array(length, vocabulary, seed):
     tokens = np.random.default_rng(seed).integers(0, vocabulary, length)
     matrix = WaveletMatrix(length, *build_planes(tokens))
@@ -60,7 +64,9 @@ def written(spark, tmp_path_factory):
     ids = [None, *range(-3, len(ODD_TEXTS) - 2), 2**62, 2**62, 2**62]
     docs = with_clutter(documents(spark, texts[::-1], ids[::-1]), "ids", "start", "part")
     path = str(tmp_path_factory.mktemp("shards") / "corpus")
-    shards = write_token_shards(docs, path, jobs.tokenizer_file(jobs.WORD_TOKENIZER), END, by_word=True, shard_tokens=20)
+    shards = write_token_shards(
+        docs, path, jobs.tokenizer_file(jobs.WORD_TOKENIZER), END, by_word=True, shard_tokens=20
+    )
     expected, start = [], 0
     for doc_id, own in zip(ids, library_ids(texts), strict=True):
         expected.append((start, doc_id, own))
@@ -71,7 +77,9 @@ def written(spark, tmp_path_factory):
 def test_documents_read_back_as_the_library_encodes_them(spark, written):
     shards, expected = written
     assert read_back(shards) == expected
-    assert len(list(Path(shards.path, "shards").glob("*.parquet"))) == spark.read.parquet(f"{shards.path}/shards").count()
+    assert len(
+        list(Path(shards.path, "shards").glob("*.parquet"))
+    ) == spark.read.parquet(f"{shards.path}/shards").count()
 
 
 def test_a_range_of_positions_is_read_across_shards(written):
@@ -88,7 +96,7 @@ def test_tokens_are_counted_and_located(written):
     found = shards.counts([token, END, 10**6]).groupBy("token", "doc_id").sum("occurrences")
     assert {(own, doc_id): count for own, doc_id, count in found.collect()} == counts
     assert rows_of(shards.occurrences(token)) == [
-        (start + offset, doc_id, offset) for start, doc_id, ids in expected for offset, own in enumerate(ids) if own == token
+        (start + at, doc_id, at) for start, doc_id, ids in expected for at, own in enumerate(ids) if own == token
     ]
 
 
