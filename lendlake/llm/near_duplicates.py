@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendlake.llm.blocks import map_blocks
@@ -29,11 +29,14 @@ from lendlake.llm.darts import dart_signatures
 from lendlake.llm.frames import attach, identified_texts, stored_steps
 from lendlake.llm.shingles import shingle_bags, shingle_units, similarities
 from lendlake.llm.words import Words, as_lists, window_hashes
+from lendlake.operators.joins import lookup
 from lendlake.session import checkpointed
 from lendlake.sources.folder import Folder
 
 # Short texts take as many darts as long ones, so a block of text is signed in parts of this many.
 _TEXTS_PER_THROW = 128
+# In step 2 a text visits only its largest so many crowded buckets. Step 3 covers all of them.
+_FIRST_CROWDED_BUCKETS = 3
 
 
 @dataclass(frozen=True)
@@ -63,13 +66,13 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     with stored_steps(docs.sparkSession, "near-duplicates") as steps:
         signed = steps.store(_signed(texts, likeness))
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-        copies = steps.store(attach(signed.select("doc_id", "digest"), firsts, _on("digest")).where("doc_id > class_id"))
+        copies = attach(signed.select("doc_id", "digest"), firsts, _on("digest"))
+        copies = steps.store(copies.where("doc_id > class_id"))
         originals = signed.join(_shuffled(copies), ["doc_id", "digest"], "left_anti")
         members = steps.store(_bucket_members(originals, likeness))
         candidates = steps.store(texts.join(_shuffled(members), "doc_id", "left_semi"))
 
-        tiles = members.withColumn("tile", _block(F.col("tiles")))
-        classes = linked_classes(steps.store(_links_in_tiles(tiles, candidates, likeness)), steps)
+        classes = linked_classes(steps.store(_links_in_tiles(_first_tiles(members), candidates, likeness)), steps)
         links = classes.union(copies.select("doc_id", "class_id"))
         if not (crowded := members.where("tiles > 1")).isEmpty():
             tiles = _tiles_between_classes(crowded, candidates, classes, likeness, steps)
@@ -109,14 +112,21 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of each bucket that has several, with its number of `tiles`. Buckets with the same members are one."""
+    """The members of each bucket that has several, with its number of `tiles`. Buckets of equal members are one."""
     entries = signed.select("doc_id", "size", F.explode("buckets").alias("band"))
-    shared = entries.groupBy("band").count().where("count > 1").select(F.struct("band").alias("key"))
-    entries = entries.join(shared, F.struct("band") == F.col("key"), "left_semi")
     buckets = entries.groupBy("band").agg(
-        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"), _blocks(F.count("*"), F.sum("size"), likeness).alias("tiles")
+        F.count("*").alias("texts"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
+        _blocks(F.count("*"), F.sum("size"), likeness).alias("tiles"),
     )
-    return attach(entries, buckets, _on("band")).drop("band").distinct()
+    return lookup(entries, buckets.where("texts > 1"), ["band"], "inner").drop("band", "texts").distinct()
+
+
+def _first_tiles(members: DataFrame) -> DataFrame:
+    """All of each bucket that is one tile, and of the crowded ones only enough to form their large classes."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("tiles"), "bucket"))
+    sent = members.withColumn("sent", (F.col("tiles") == 1) | (place <= _FIRST_CROWDED_BUCKETS)).where("sent")
+    return sent.withColumn("tile", _block(F.col("tiles")))
 
 
 def _links_in_tiles(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
