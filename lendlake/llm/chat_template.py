@@ -20,17 +20,19 @@ OTHER_ROLE = ("[ROLE]", "[SAYS]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *(marker for pair in MARKERS.values() for marker in pair), *OTHER_ROLE)
 
 
-def format_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
+def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per key with its turns (`role`, `text`), in order of their distinct `position`, as one `formatted` text.
 
     `loss_spans` has the `start`, from 0, and the `length` in code points of each assistant text in it, without markers.
-    A null role or text counts as empty. Since a conversation becomes one value, it has to fit in a task's memory.
+    The `carried` columns, which a key's turns all agree in, stay. A null role or text counts as empty. Since a
+    conversation becomes one value, it has to fit in a task's memory.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     markers = F.create_map(*[F.lit(value) for name, pair in MARKERS.items() for value in (name, list(pair))])
     own = F.try_element_at(markers, role)
     parts = turns.select(
         F.struct(*keys).alias("key"),
+        F.struct(*keys, *carried).alias("about"),
         "position",
         (role == "assistant").alias("learned"),
         F.coalesce(own[0], F.concat(F.lit(OTHER_ROLE[0]), escape(role), F.lit(OTHER_ROLE[1]))).alias("opening"),
@@ -41,9 +43,13 @@ def format_turns(turns: DataFrame, keys: Sequence[str]) -> DataFrame:
     end = len(BEGIN) + F.sum(F.length(whole)).over(Window.partitionBy("key").orderBy("position"))
     span = F.struct((end - F.length("closing") - F.length("body")).alias("start"), F.length("body").alias("length"))
     turn = F.struct("position", whole.alias("whole"), F.when(F.col("learned"), span).alias("span"))
-    ordered = parts.select("key", turn.alias("turn")).groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("t"))
-    formatted = F.concat(F.lit(BEGIN), F.array_join("t.whole", ""))
-    return ordered.select("key.*", formatted.alias("formatted"), F.array_compact("t.span").alias("loss_spans"))
+    conversations = (
+        parts.withColumn("turn", turn)
+        .groupBy("key")
+        .agg(F.first("about").alias("about"), F.sort_array(F.collect_list("turn")).alias("turns"))
+    )
+    formatted = F.concat(F.lit(BEGIN), F.array_join("turns.whole", "")).alias("formatted")
+    return conversations.select("about.*", formatted, F.array_compact("turns.span").alias("loss_spans"))
 
 
 def parse_turns(formatted: Column) -> Column:

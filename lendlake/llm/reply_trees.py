@@ -1,14 +1,15 @@
 """Turn trees of replies into training conversations, in Spark's own functions only.
 
 A message has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Self-joins follow the parents, doubling
-the distance each time, so a depth of n takes log n joins and carries no lists. All joins are on single messages, so one
-tree may hold most of the table.
+the distance each time, so a depth of n takes log n joins and carries neither lists nor texts. All joins are on single
+messages, so one tree may hold most of the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lendlake.llm.chat_template import format_turns
 from lendlake.llm.frames import stored_steps
@@ -31,24 +32,28 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame
     Of rows with one id in a tree, the best scored counts, then the first by its other columns. Messages on or below a
     cycle have no root and are in no path. Other columns are ignored, and an empty table gives an empty one.
     """
-    tree = F.col("tree_id")
-    parent = F.col("parent_id").cast(messages.schema["message_id"].dataType)
+    # Nullable, as it is when read back from a stored step. Otherwise joining the two would shuffle the texts once more.
+    node = StructType().add("tree_id", messages.schema["tree_id"].dataType)
+    node = node.add("id", messages.schema["message_id"].dataType)
     keyed = messages.select(
-        F.struct(tree, F.col("message_id").alias("id")).alias("node"),
-        F.when(parent.isNotNull(), F.struct(tree, parent.alias("id"))).alias("up"),
+        F.struct("tree_id", "message_id").cast(node).alias("node"),
+        F.when(F.col("parent_id").isNotNull(), F.struct("tree_id", "parent_id").cast(node)).alias("up"),
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("total"),
         "role",
         "text",
     )
+    best_first = [F.desc("total"), "up"]
     with stored_steps(messages.sparkSession, "reply-trees") as steps:
-        nodes = steps.store(first_per_key(keyed, ["node"], [F.desc("total"), "up", "role", "text"]))
-        rooted, jumps = _climb(nodes.select("node", "up", F.lit(1).cast("long").alias("n_turns"), "total"), steps)
+        nodes = steps.store(first_per_key(keyed.drop("role", "text"), ["node"], best_first))
+        rooted, jumps = _climb(nodes.withColumn("n_turns", F.lit(1).cast("long")), steps)
 
         leaves = rooted.join(nodes.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
         scored = leaves.selectExpr("node.tree_id", "node.id AS leaf_id", "total / n_turns AS score", "n_turns", "node")
         chosen = top_per_key(scored, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "leaf_id"], paths_per_tree)
-        turns = _unfold(chosen, jumps).join(nodes.select("node", "role", "text"), "node")
-        return checkpointed(format_turns(turns, _PATH))
+        members = checkpointed(_unfold(chosen, jumps))
+
+    said = first_per_key(keyed, ["node"], [*best_first, "role", "text"])
+    return format_turns(members.join(said, "node"), ["tree_id", "rank"], ["leaf_id", "score", "n_turns"])
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:
