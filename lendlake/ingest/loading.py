@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import has_archive, not_archived, read_all_tiers
+from lendlake.functions.times import utc_day
 from lendlake.ingest.positions import polls_with_inputs, sample_positions
 from lendlake.operators.joins import broadcast_if_few, not_matching, prefer_source, union_all
 from lendlake.session import checkpointed, run_together
@@ -166,21 +167,22 @@ class ResponseLoader(Loader):
             if (first_run := self._own(arrivals.rows()).agg(F.min("run_id")).first()[0]) is None:
                 return None
             unsettled = responses.where(F.col("run_id") >= first_run)
-        runs = unsettled.groupBy("run_id").agg(F.count("*").alias("responses"), F.min("fetched_at").alias("began_at"))
-        pending, logged = checkpointed(not_matching(runs, log.read(), ["run_id", "responses"])), log.read()
-        if self.in_order and "fetched_at" in logged.columns:
-            pending = union_all([pending, logged.where(F.col("fetched_at") >= pending.agg(F.min("began_at")).scalar())])
-        count, first_run = pending.agg(F.count("*"), F.min("run_id")).first()
+        logged = log.read()
+        pending = checkpointed(not_matching(_runs_of(unsettled), logged, ["run_id", "responses"]))
+        count, first_run, first_day = pending.agg(F.count("*"), F.min("run_id"), F.min(utc_day("began_at"))).first()
         if not count:
             return None
+        if self.in_order and "fetched_at" in logged.columns:
+            pending = union_all([pending, logged.where(F.col("fetched_at") >= pending.agg(F.min("began_at")).scalar())])
+            (count, first_run), first_day = pending.agg(F.count("*"), F.min("run_id")).first(), None
         recent = F.col("run_id") >= first_run
-        return responses.where(recent).join(broadcast_if_few(pending, count), "run_id", "left_semi"), recent
+        candidates = from_day(responses, first_day).where(recent)
+        return candidates.join(broadcast_if_few(pending, count), "run_id", "left_semi"), recent
 
     def _load(self, lake: Lake, responses: DataFrame, recent: Column) -> None:
-        runs = responses.groupBy("run_id").agg(F.max("fetched_at").alias("fetched_at"), F.count("*").alias("responses"))
         begun, faults = lake.table(self.open_runs), lake.table(self.faults)
         graded, _ = run_together(
-            lake.spark, [lambda: self.set_aside(lake, responses, recent), lambda: begun.overwrite(runs)]
+            lake.spark, [lambda: self.set_aside(lake, responses, recent), lambda: begun.overwrite(_runs_of(responses))]
         )
         pages, rows = self._pages(lake, graded), self.parse(graded, lake)
         found = pages.select("run_id", "fault")
@@ -258,6 +260,12 @@ class PositionSampler(Loader):
             feed.advance()
 
 
+def _runs_of(responses: DataFrame) -> DataFrame:
+    return responses.groupBy("run_id").agg(
+        F.min("fetched_at").alias("began_at"), F.max("fetched_at").alias("fetched_at"), F.count("*").alias("responses")
+    )
+
+
 def _sound(rows: DataFrame) -> DataFrame:
     return rows.where("fault IS NULL").drop("fault") if "fault" in rows.columns else rows
 

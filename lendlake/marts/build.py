@@ -14,6 +14,7 @@ from lendlake.archive.tiers import has_archive, read_all_tiers
 from lendlake.ingest.loaders import LOADERS
 from lendlake.ingest.loading import ResponseLoader
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS, STAGES, VIEWS, Mart, Model, Write
+from lendlake.marts.descriptors import FUND_DESCRIPTORS, read_descriptors
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.schemas import RAW_TABLES
@@ -23,6 +24,9 @@ _LOADED_BY = {loader.table.name: loader for loader in LOADERS if isinstance(load
 
 def read_model(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     """A raw table, loaded table, view or mart from day `since` on. What the lake has not stored yet is computed."""
+    if name == FUND_DESCRIPTORS.name:
+        is_loaded = "token_readings" in lake.settings.loaded_feeds
+        return read_model(lake, "token_readings") if is_loaded else read_descriptors(lake)
     if name in lake.settings.loaded_feeds:
         name = f"loaded_{name}"
     if name in RAW_TABLES or has_archive(lake, name):

@@ -75,7 +75,7 @@ VIEWS = {
     "newest_tvl": Model(staging.newest_tvl, ["tvl_versions"], whole=["tvl_versions"]),
     "pool_remote_tvl": Model(pools.pool_remote_tvl, ["tvl_versions"], ["pool_chain"], whole=["tvl_versions"]),
     "investor_transactions_valued": Model(
-        funds.value_transactions, ["investor_transactions", "token_readings"], whole=["token_readings"]
+        funds.value_transactions, ["investor_transactions", "fund_descriptors"], whole=["fund_descriptors"]
     ),
     "supply_asof_daily": Model(rwa.supply_asof_daily, ["legacy_history", "token_supply"], whole=["token_supply"]),
 }
@@ -102,7 +102,12 @@ _FROM_RAW_TABLES = (
     ),
     Mart(
         "fund_token_daily",
-        Model(funds.fund_token_daily, ["token_readings"], whole=["token_readings"], narrows=True),
+        Model(
+            funds.fund_token_daily,
+            ["token_readings", "fund_descriptors"],
+            whole=["token_readings", "fund_descriptors"],
+            narrows=True,
+        ),
         ["day", "token_id"],
     ),
     Mart("rwa_reserve_daily", Model(rwa.rwa_reserve_daily, ["legacy_history", "emode_members"]), ["day", "reserve"]),
@@ -173,7 +178,7 @@ _FROM_OTHER_MARTS = (
     ),
     Mart(
         "fund_pool_daily",
-        Model(funds.fund_pool_daily, ["fund_token_daily", "token_readings"], whole=["token_readings"]),
+        Model(funds.fund_pool_daily, ["fund_token_daily", "fund_descriptors"], whole=["fund_descriptors"]),
         ["day", "pool_id"],
     ),
     Mart(

@@ -1,0 +1,36 @@
+"""The newest snapshot of each fund token and pool, stored so that a refresh need not search all history for it."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lendlake.archive.tiers import read_all_tiers
+from lendlake.operators.joins import union_all
+from lendlake.operators.latest import latest_per_key
+from lendlake.sources.arrivals import Arrivals
+from lendlake.sources.lake import Lake
+from lendlake.sources.table import TableSpec
+
+FUND_DESCRIPTORS = TableSpec("fund_descriptors", partition=None, layer="ops")
+
+
+def read_descriptors(lake: Lake) -> DataFrame:
+    """Token readings that include those newest snapshots: the stored ones and all that arrived since, or else all."""
+    table = lake.table(FUND_DESCRIPTORS)
+    if table.exists() and (arrivals := _arrivals(lake)).is_known:
+        return union_all([table.read(), arrivals.rows()])
+    return read_all_tiers(lake, "token_readings")
+
+
+def store_descriptors(lake: Lake) -> None:
+    """Fold the readings that have arrived into the stored ones. That saves later reads work, and changes no result."""
+    table, arrivals = lake.table(FUND_DESCRIPTORS), _arrivals(lake)
+    snapshots = read_descriptors(lake).where("kind = 'snapshot'")
+    newest = [latest_per_key(snapshots, [key], ["ts", "reading_id"]) for key in ("token_id", "pool_id")]
+    arrivals.forget()
+    table.overwrite(union_all(newest))
+    arrivals.advance()
+
+
+def _arrivals(lake: Lake) -> Arrivals:
+    return Arrivals(lake, "token_readings", FUND_DESCRIPTORS.name)

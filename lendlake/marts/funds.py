@@ -22,7 +22,7 @@ TOKEN_DECIMALS = 18
 CURRENCY_DECIMALS = 6
 
 
-def fund_token_daily(readings: DataFrame, since: date | None = None) -> DataFrame:
+def fund_token_daily(readings: DataFrame, descriptors: DataFrame | None = None, since: date | None = None) -> DataFrame:
     """Each token's closing supply, price and TVL: from our own snapshots, and on days without any from its history."""
     wanted = readings.where(F.col("ts") >= midnight(since)) if since else readings
     dated = wanted.where("kind IN ('snapshot', 'api_history')").withColumns(
@@ -30,7 +30,7 @@ def fund_token_daily(readings: DataFrame, since: date | None = None) -> DataFram
     )
     # Closes are picked first, so that only they are joined with the descriptors.
     closes = latest_per_key(dated, ["day", "token_id"], ["is_snapshot", "ts", "reading_id"])
-    return staging.fund_tokens(closes, descriptors=readings).selectExpr(
+    return staging.fund_tokens(closes, readings if descriptors is None else descriptors).selectExpr(
         "day", "token_id", "pool_id", "symbol", "ts AS as_of", "supply", "price_usd", "tvl_usd", "kind AS basis"
     )
 

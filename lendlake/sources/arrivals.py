@@ -54,3 +54,7 @@ class Arrivals:
         """Move the cursor past the files that were there when this object was made, once they have been dealt with."""
         if self._now:
             self._lake.set_note(self._note, self._now | {"remembered": remembered})
+
+    def forget(self) -> None:
+        """Void the stored cursor until `advance`, for a reader that is about to rewrite what rests on it."""
+        self._lake.set_note(self._note, None)

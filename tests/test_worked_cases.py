@@ -11,6 +11,7 @@ from pytest import approx
 from lendlake.analytics import exposure, holders, liquidations, rates, returns
 from lendlake.marts import clusters, funds, lending, pools, rwa, staging, tvl
 from lendlake.marts.build import build_marts, read_model
+from lendlake.marts.descriptors import store_descriptors
 from lendlake.monitoring import audits
 from lendlake.sources.literals import literal_rows
 from tests.support import at, counted_jobs, on, page, raw_rows, response, rows_of, shuffled_rows
@@ -58,6 +59,18 @@ def test_a_refresh_shuffles_no_more_when_old_history_grows_tenfold(spark, lake,
     assert 0 < before <= refresh() <= before + 1
 
 
+def test_stored_fund_descriptors_stand_in_for_all_history(lake, rows):
+    def deliver(*snapshots):
+        readings = [{"token_id": token, "pool_id": pool, "ts": at(day)} for token, pool, day in snapshots]
+        lake.add_raw("token_readings", rows("token_readings", readings, kind="snapshot"))
+
+    deliver(("t", "left", 1), ("t", "left", 2), ("t", "joined", 3), ("t", "joined", 4))
+    store_descriptors(lake)
+    deliver(("late", "left", 1))
+    read = set(rows_of(read_model(lake, "fund_descriptors"), "token_id", "pool_id", "ts"))
+    assert read == {("t", "left", at(2)), ("t", "joined", at(4)), ("late", "left", at(1))}
+
+
 def test_lending_pairs_touch_a_real_world_asset_in_the_last_poll(rows):
     def accepts(*vaults):
         return [{"collateral_vault": vault, "borrow_ltv": 0.7, "liquidation_ltv": 0.8} for vault in vaults]
@@ -184,7 +197,8 @@ def test_a_yield_window_reaches_back_to_the_last_priced_close(rows):
 def test_a_change_in_fund_tvl_splits_into_issuance_and_price(spark):
     closes = [("t", on(2), 10.0, 1.0, 10.0), ("t", on(3), None, 5.0, None), ("t", on(5), 14.0, 2.0, 28.0)]
     tokens = literal_rows(spark, closes, "token_id STRING, day DATE, supply DOUBLE, price_usd DOUBLE, tvl_usd DOUBLE")
-    daily = [("t", day and on(day), usd, 1) for day, usd in [(2, 50.0), (3, 1.0), (5, 2.0), (5, 4.0), (6, 60.0), (None, 70.0)]]
+    amounts = [(2, 50.0), (3, 1.0), (5, 2.0), (5, 4.0), (6, 60.0), (None, 70.0)]
+    daily = [("t", day and on(day), usd, 1) for day, usd in amounts]
     flows = literal_rows(spark, daily, "token_id STRING, day DATE, net_flow_usd DOUBLE, transactions BIGINT")
     assert rows_of(returns.fund_tvl_attribution(tokens, flows)) == [("t", on(5), on(2), 28, 10, 8, 10, 7, 3, 1)]
 
