@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendlake.marts.lending import AT_RISK_BELOW, IS_LOAN, MARKET, MARKET_DAY
 from lendlake.operators.joins import lookup
-from lendlake.operators.ordered import has_hot_group, with_neighbours
+from lendlake.operators.ordered import apart_if_hot, with_neighbours
 
 LOAN = (*MARKET, "user_address")
 
@@ -29,17 +29,20 @@ def loan_history(readings: DataFrame, loans: DataFrame | None = None) -> DataFra
 
     `loans` limits the result to some loans.
     """
-    hot = has_hot_group(readings, LOAN)
-    if loans is not None:
-        readings = lookup(readings, loans, LOAN, "left_semi")
-    if not hot:
-        # One shuffle then serves both dropping repeats and finding neighbours.
-        readings = readings.repartition(*LOAN)
-    polled = readings.groupBy(*LOAN, "fetched_at", "day").agg(
-        F.max("snapshot_id").alias("snapshot_id"),
-        *[F.max_by(name, "snapshot_id").alias(name) for name in ("health_factor", "borrow_assets_usd")],
-    )
-    return with_neighbours(polled, LOAN, ["fetched_at"], F.struct("fetched_at", "health_factor"), hot)
+
+    def history(rows: DataFrame, hot: bool) -> DataFrame:
+        if loans is not None:
+            rows = lookup(rows, loans, LOAN, "left_semi")
+        if not hot:
+            # One shuffle then serves both dropping repeats and finding neighbours.
+            rows = rows.repartition(*LOAN)
+        polled = rows.groupBy(*LOAN, "fetched_at", "day").agg(
+            F.max("snapshot_id").alias("snapshot_id"),
+            *[F.max_by(name, "snapshot_id").alias(name) for name in ("health_factor", "borrow_assets_usd")],
+        )
+        return with_neighbours(polled, LOAN, ["fetched_at"], F.struct("fetched_at", "health_factor"), hot)
+
+    return apart_if_hot(readings, LOAN, history)
 
 
 def health_alerts(readings: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ class Settings:
     sampled_suppliers: int = 20
     sampled_borrowers: int = 40
     # The balance stream rewrites the buckets of a batch's accounts, so this should be well above their usual number.
-    balance_buckets: int = 16
+    balance_buckets: int = 1024
 
     # Protocols, by the TVL aggregator's slug, that each third-party TVL mart reports on.
     lending_slugs: Sequence[str] = (

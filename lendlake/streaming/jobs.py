@@ -10,6 +10,9 @@ from lendlake.sources.lake import Lake
 from lendlake.streaming import alerts, investors, liquidations, markets, tvl
 from lendlake.streaming.runner import Stream
 
+# Every batch of a replay reaches all buckets, however many there are.
+REPLAY_BUCKETS = 16
+
 STREAMS = {
     stream.name: stream
     for stream in (
@@ -38,12 +41,14 @@ def stream_market_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_close_bounded_state(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every market's daily close from a stream that forgets a day, and makes it final, three days after its end."""
-    return markets.read_watermarked_closes(_replay(spark, data_dir, markets.WATERMARKED_MARKET_CLOSES, settings))
+    lake = _replay(spark, data_dir, markets.WATERMARKED_MARKET_CLOSES, settings)
+    markets.record_ignored_snapshots(lake, lake.raw("market_snapshots"))
+    return markets.read_watermarked_closes(lake)
 
 
 def stream_investor_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's net token flow, with every transaction counted once."""
-    lake = Lake.scratch(spark, data_dir)
+    lake = Lake.scratch(spark, data_dir).with_settings(balance_buckets=REPLAY_BUCKETS)
     investors.INVESTOR_BALANCES.replay(lake, INVESTOR_TRANSACTIONS.responses(lake))
     return investors.read_balances(lake)
 

@@ -18,6 +18,7 @@ from lendlake.streaming.runner import Stream, accumulate, batch_log, log_batch
 INGEST_LOG = batch_log("market_ingest_batches")
 CLOSES = TableSpec("market_closes", MARKET_DAY, layer="streams")
 WATERMARKED_CLOSES = TableSpec("watermarked_market_closes", MARKET_DAY, layer="streams")
+IGNORED_SNAPSHOTS = TableSpec("ignored_market_snapshots", MARKET_DAY, partition=None, layer="streams")
 
 
 def _load_pages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
@@ -72,3 +73,12 @@ def read_watermarked_closes(lake: Lake) -> DataFrame:
     closes = read_closes(lake, WATERMARKED_CLOSES)
     newest_day = max(lake.table(WATERMARKED_CLOSES).days(), default=None)
     return closes.withColumn("is_final", F.date_add("day", lake.settings.lookback_days) < F.lit(newest_day))
+
+
+def record_ignored_snapshots(lake: Lake, landed: DataFrame) -> DataFrame:
+    """Store how many of each market-day's snapshots came too late for the watermarked stream, once it has caught up."""
+    counted = lake.table(WATERMARKED_CLOSES).read().select(*MARKET_DAY, (-F.col("snapshots")).alias("ignored"))
+    both = landed.select(*MARKET_DAY, F.lit(1).alias("ignored")).union(counted)
+    table = lake.table(IGNORED_SNAPSHOTS)
+    table.overwrite(both.groupBy(*MARKET_DAY).agg(F.sum("ignored").alias("ignored")).where("ignored > 0"))
+    return table.read()

@@ -61,7 +61,8 @@ def shuffled_runs(spark, small_data_dir, tmp_path_factory, request):
 
     def run(name):
         stream, result = STREAMS[name]
-        lake, landing = Lake.at(spark, str(folder / name)), str(folder / f"{name}-landing")
+        lake = Lake.at(spark, str(folder / name)).with_settings(balance_buckets=16)
+        landing = str(folder / f"{name}-landing")
         rows = read_input(spark, small_data_dir, stream.source.spec.name)
         rows.repartition(3, F.rand(seed=1)).write.parquet(landing)
 
@@ -88,7 +89,7 @@ def test_an_empty_table_replays_to_an_empty_result(spark, lake):
     assert tvl.read_history(lake).isEmpty()
 
 
-def test_a_watermarked_day_becomes_final_and_leaves_memory(lake, deliver):
+def test_a_watermarked_day_becomes_final_and_leaves_memory(spark, lake, deliver, tmp_path):
     stream = markets.WATERMARKED_MARKET_CLOSES
     deliver(stream, [{"fetched_at": at(day, 1)} for day in range(1, 11)], market_id="m")
     query = deliver(stream, [{"fetched_at": time} for time in (at(6, 23), at(7), at(8, 5))], market_id="m")
@@ -99,6 +100,8 @@ def test_a_watermarked_day_becomes_final_and_leaves_memory(lake, deliver):
         (at(8, 5), 2, False),
     ]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 4
+    ignored = markets.record_ignored_snapshots(lake, spark.read.parquet(str(tmp_path / "landing")))
+    assert rows_of(ignored, "day", "ignored") == [(on(6), 1)]
 
 
 def test_a_late_reading_moves_an_alert(lake, deliver):
@@ -119,8 +122,6 @@ def test_a_late_reading_moves_an_alert(lake, deliver):
 
 
 def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
-    lake = lake.with_settings(balance_buckets=4096)
-
     def tvl_row(number):
         return {"slug": "s", "chain": "c", "tvl_date": on(number), "tvl_usd": 1.0}
 
