@@ -113,4 +113,5 @@ def test_an_empty_table(spark):
 
 def test_the_job_matches_brute_force(spark, data_dir):
     docs = sorted(table(data_dir, "documents"), key=lambda row: row["doc_id"])
-    assert_like_brute_force(jobs.near_duplicates(spark, data_dir), [words_of(doc["text"]) for doc in docs])
+    classes = classes_by_brute_force([words_of(doc["text"]) for doc in docs])
+    assert rows_of(jobs.near_duplicates(spark, data_dir)) == [(n, own, n == own) for n, own in enumerate(classes)]
