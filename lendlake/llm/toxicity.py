@@ -20,8 +20,10 @@ from lendlake.llm.frames import text_or_empty
 
 # Small Cyrillic and Greek letters that look like Latin ones, or whose capitals do.
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁӏαβεζηικμνορτυχı", "abekmhopctyxijsdlabezhikmnoptuxi", strict=True))
+# What the digit 1 becomes until a term says whether it is an i or an l. Folding leaves no other such sign in a text.
+_I_OR_L = "|"
 # Digits and signs that stand in for letters.
-SUBSTITUTIONS = str.maketrans("0134578@$!", "oieastbasi")
+SUBSTITUTIONS = str.maketrans("0134578@$!", f"o{_I_OR_L}eastbasi")
 
 # Added to every text's length, so that one match in a few words does not outweigh many in a page.
 PRIOR_WORDS = 100
@@ -63,7 +65,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFr
     automaton = _automaton(lexicon)
 
     def compute(texts):
-        return list(zip(*(_measure(automaton, fold(text)) for text in texts.to_pylist())))
+        return list(zip(*(_measure(automaton, _fold_undecided(text)) for text in texts.to_pylist())))
 
     measured = with_computed(docs, [text_or_empty()], compute, "matches BIGINT, density DOUBLE")
     score = F.col("density") / (F.col("density") + lexicon.threshold)
@@ -75,8 +77,12 @@ def fold(text: str) -> str:
 
     Invisible characters and stray diacritics go, look-alikes become Latin letters and punctuation parts words. Accented
     letters stay, since they tell words apart. Digits and signs become letters only in words, so numbers and closing
-    exclamation marks stay what they are.
+    exclamation marks stay what they are. The digit 1 reads as i here, but in matching it also fits an l.
     """
+    return _fold_undecided(text).replace(_I_OR_L, "i")
+
+
+def _fold_undecided(text: str) -> str:
     text = _SIGN_AS_LETTER.sub(lambda sign: sign[0].translate(SUBSTITUTIONS), unicodedata.normalize("NFC", text))
     text = text.translate(_FOLDED)
     words = text.split()
@@ -99,25 +105,40 @@ _FOLDED = _FoldedCharacters()
 
 
 def _automaton(lexicon: Lexicon) -> ahocorasick.Automaton:
-    """Each pattern leads to its length and its weight, or None for an exception. Spaces tie it to word edges."""
-    automaton = ahocorasick.Automaton()
+    """Each outline leads to its patterns with their weights, or None for an exception. Spaces mark word edges."""
+    automaton, by_outline = ahocorasick.Automaton(), {}
     lightest_first = sorted(lexicon.weights.items(), key=lambda entry: entry[1])
     for term, weight in [*lightest_first, *((phrase, None) for phrase in lexicon.exceptions)]:
         if folded := fold(term):
             pattern = f" {folded}" if term.endswith("*") else f" {folded} "
-            # The digit 1 is folded to i, but also stands in for l.
-            for spelling in (pattern, pattern.replace("l", "i")):
-                automaton.add_word(spelling, (len(spelling), weight))
+            by_outline.setdefault(_outline(pattern), {})[pattern] = weight
+    for outline, patterns in by_outline.items():
+        automaton.add_word(outline, patterns)
     automaton.make_automaton()
     return automaton
 
 
+def _outline(folded: str) -> str:
+    """One spelling for i, l and their stand-in, so that a term needs one entry however many of them it has."""
+    return folded.replace("l", "i").replace(_I_OR_L, "i")
+
+
+def _spells(pattern: str, text: str, end: int) -> bool:
+    return all(seen in (letter, _I_OR_L) for seen, letter in zip(text[end + 1 - len(pattern) : end + 1], pattern))
+
+
 def _measure(automaton: ahocorasick.Automaton, folded: str) -> tuple[int, float]:
-    found = list(automaton.iter(f" {folded} ")) if len(automaton) else []
+    padded = f" {folded} "
+    found = list(automaton.iter(_outline(padded))) if len(automaton) else []
     if not found:
         return 0, 0.0
     # In order of their starts, exceptions first, so that a term is excused if one of them reaches to its end.
-    spans = sorted((end - length, weight is not None, end, weight) for end, (length, weight) in found)
+    spans = sorted(
+        (end - len(pattern), weight is not None, end, weight)
+        for end, patterns in found
+        for pattern, weight in patterns.items()
+        if _spells(pattern, padded, end)
+    )
     heaviest, excused_until = {}, -1
     for start, is_term, end, weight in spans:
         if not is_term:

@@ -51,6 +51,22 @@ def test_weights_word_edges_stems_and_exceptions(spark):
         assert found[text]["density"] == pytest.approx(weight / (len(text.split()) + PRIOR_WORDS)), text
 
 
+def test_each_digit_1_fits_an_i_or_an_l_but_the_letters_stay_apart(spark):
+    lexicon = Lexicon({"kill yourself": 1, "lout": 1, "fall": 2, "fail": 4, "ill": 1}, ["ill will"])
+    weights = {
+        "ki11 yourself, k1l1 yourse1f, ki1l yourself": 3,
+        "1out": 1,
+        "iout kiii yourseif": 0,
+        "fall fal1": 4,
+        "fa11": 4,
+        "111 |ll": 0,
+        "i11 wi1l, 1ll": 1,
+    }
+    found = by_id(with_toxicity(documents(spark, weights), lexicon), "text")
+    for text, weight in weights.items():
+        assert found[text]["density"] == pytest.approx(weight / (len(text.split()) + PRIOR_WORDS)), text
+
+
 def test_the_score_is_normalised_by_length_and_sees_the_end_of_a_long_text(spark):
     texts = [["idiot", *filler(1, 20)], ["idiot", *filler(1, 2000)], filler(1, 400_000) + ["idiot"] * 5000]
     assert rows_of(with_toxicity(documents(spark, texts)), "doc_id", "predicted") == [(0, 1), (1, 0), (2, 1)]
