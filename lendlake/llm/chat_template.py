@@ -13,12 +13,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendlake.llm.frames import text_or_empty
+
 BEGIN = "<s>"
 # What opens and what closes a turn of each role. Any other role is spelled out between the first two of OTHER_ROLE.
 MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANS]", "</s>")}
 OTHER_ROLE = ("[ROLE]", "[SAYS]", "[/ROLE]")
 CONTROL_STRINGS = (BEGIN, *(marker for pair in MARKERS.values() for marker in pair), *OTHER_ROLE)
 
+# A UTF-32 decoder drops one byte order mark from the front, which must not be the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
+
 
 def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per key with its turns (`role`, `text`), in order of their distinct `position`, as one `formatted` text.
@@ -27,7 +32,7 @@ def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] =
     The `carried` columns, which a key's turns all agree in, stay. A null role or text counts as empty. Since a
     conversation becomes one value, it has to fit in a task's memory.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = text_or_empty("role"), text_or_empty("text")
     markers = F.create_map(*[F.lit(value) for name, pair in MARKERS.items() for value in (name, list(pair))])
     own = F.try_element_at(markers, role)
     parts = turns.select(
@@ -68,8 +73,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def text_under_loss(formatted: Column, spans: Column) -> Column:
-    """What the loss mask covers, unescaped, with nothing between the spans."""
-    return F.array_join(F.transform(spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.length))), "")
+    """What the loss mask covers, unescaped, with nothing between the spans.
+
+    Spans are cut from a copy with four bytes per code point. In UTF-8, each would be searched for from the beginning.
+    """
+
+    def under_spans(wide):
+        def cut(span):
+            part = F.substr(wide, 4 * span.start + 1, 4 * span.length)
+            return unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), part), "UTF-32"))
+
+        return F.array_join(F.transform(spans, cut), "")
+
+    return F.transform(F.array(F.encode(formatted, "UTF-32")), under_spans)[0]
 
 
 def escape(text: Column) -> Column:

@@ -45,7 +45,8 @@ def test_the_template_and_its_mask(spark):
 
 
 def test_any_roles_and_texts_read_back_exactly(spark):
-    texts, generator = [*hostile_texts(600), *ODD_TEXTS[1:], "long\n" * 200_000], random.Random(2)
+    texts = [*hostile_texts(600), *ODD_TEXTS[1:], *["\ufeffmarked", "\ufffe"] * 10, "long\n" * 200_000]
+    generator = random.Random(2)
     roles = ["user", "assistant", "assistant", "system", "", "[SAYS]\\"]
     rows = [(number % 40, number, generator.choice(roles), text) for number, text in enumerate(texts)]
     formatted = format_turns(literal_rows(spark, rows, TURNS).withColumnRenamed("turn", "position"), ["conv_id"])
@@ -55,6 +56,14 @@ def test_any_roles_and_texts_read_back_exactly(spark):
         assert turns == expected and learned == "".join(text for role, text in expected if role == "assistant")
 
 
+def test_the_mask_of_a_conversation_of_very_many_turns_reads_back(spark):
+    turns = spark.range(100_000).selectExpr(
+        "0 AS conv_id", "id AS position", "IF(id % 2 = 1, 'assistant', 'user') AS role", "'é🙂 ' || id AS text"
+    )
+    learned = format_turns(turns, ["conv_id"]).select(F.sha2(text_under_loss("formatted", "loss_spans"), 256))
+    assert rows_of(learned) == [(sha256("".join(f"é🙂 {turn}" for turn in range(1, 100_000, 2))),)]
+
+
 def test_the_best_paths_match_brute_force(spark):
     generator, rows, expected = random.Random(1), [], []
     for tree in range(12):
