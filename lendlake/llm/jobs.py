@@ -16,7 +16,7 @@ from lendlake.llm.quality import language_references, with_quality
 from lendlake.llm.reply_trees import as_reply_chains, format_best_paths
 from lendlake.llm.substrings import remove_repeated_passages
 from lendlake.llm.token_shards import write_token_shards
-from lendlake.llm.toxicity import Lexicon, with_toxicity
+from lendlake.llm.toxicity import STARTER_LEXICON, Lexicon, with_toxicity
 from lendlake.llm.url_rules import RULE_SCHEMA, judge_urls
 from lendlake.session import checkpointed, spread
 from lendlake.sources.folder import Folder
@@ -55,8 +55,14 @@ def is_held_out() -> Column:
 
 
 def trained_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
-    """The toxicity lexicon learned from the `labels` table, without the held-out documents."""
-    return fit_lexicon(docs, docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out()))
+    """The toxicity lexicon learned from the `labels` table, without the held-out documents.
+
+    It has no hand-picked terms, so the held-out documents test it fairly. Only if the labels teach no term at all does
+    the starter lexicon stand in.
+    """
+    labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
+    learned = fit_lexicon(docs, labels, Lexicon({}, STARTER_LEXICON.exceptions))
+    return learned if learned.weights else STARTER_LEXICON
 
 
 def edit_likeness(versions: DataFrame) -> DataFrame:

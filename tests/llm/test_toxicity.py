@@ -98,6 +98,14 @@ def test_labels_that_teach_nothing_leave_the_lexicon_as_it_is(spark, labels):
     assert fit_lexicon(documents(spark, [None, ""]), literal_rows(spark, labels, LABELS)) == STARTER_LEXICON
 
 
+def test_the_job_uses_hand_picked_terms_only_if_labels_teach_none(spark, tmp_path):
+    texts = [[*filler(seed, 30), *["blarg"] * (seed < 40), *filler(-seed, 30)] for seed in range(400)]
+    labels = literal_rows(spark, [(number, int(number < 40)) for number in range(400)], LABELS)
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    assert set(jobs.trained_lexicon(documents(spark, texts), str(tmp_path)).weights) == {"blarg"}
+    assert jobs.trained_lexicon(documents(spark, []), str(tmp_path)) == STARTER_LEXICON
+
+
 def test_held_out_accuracy(spark, data_dir):
     larger = data_dir.replace("sf0.01", "sf0.1")
     scores = by_id(jobs.toxicity_scores(spark, larger))
