@@ -1,7 +1,7 @@
 """Connected components and shortest paths over many separate graphs, one per scope.
 
-Both operators shrink the graphs with joins for as long as any is too large for one task. What is left of each
-graph then provably fits one task and is finished there, so a long thin tail does not cost one shuffle per step.
+Both operators shrink the graphs that are too large for one task with joins, and leave the others out of that. What is
+left of each then provably fits one task and is finished there, so a long thin tail does not cost one shuffle per step.
 Edges have the scope's columns, which are never null, and the text columns `node` and `target`.
 
 Each step is written out as a table. A checkpoint would keep the size estimate of the joins behind it, and those
@@ -37,6 +37,7 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     if _each_fits_a_task(edges, scope):
         return _components_in_task(edges, scope)
 
+    small_graphs, edges = _split_off_small_graphs(edges, scope)
     with Folder.scratch(edges.sparkSession, "components") as steps:
         members, edges = _contract(edges, scope, steps, seed=0)
         for seed in count(1):
@@ -49,7 +50,8 @@ def connected_components(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         components = members.groupBy(*scope, "root").agg(
             F.min("node").alias("component"), F.count("*").alias("component_size")
         )
-        return checkpointed(lookup(members, components, [*scope, "root"]).drop("root"))
+        of_large_graphs = checkpointed(lookup(members, components, [*scope, "root"]).drop("root"))
+    return union_all([_components_in_task(small_graphs, scope), of_large_graphs])
 
 
 def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -63,8 +65,9 @@ def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
     if _each_fits_a_task(remaining, scope):
         return _search_in_task(remaining, scope, depth=0)
 
+    small_graphs, remaining = _split_off_small_graphs(remaining, scope)
     with Folder.scratch(edges.sparkSession, "hops") as steps:
-        settled = []
+        settled = [_search_in_task(small_graphs, scope, depth=0)]
         for depth in count():
             if depth and depth % STEPS_BETWEEN_SPLITS == 0:
                 small_parts, remaining = _split_off_small_parts(remaining, scope, steps)
@@ -75,8 +78,18 @@ def hops_to_nearest(edges: DataFrame, sources: DataFrame, scope: Sequence[str])
                 return checkpointed(union_all([_search_in_task(remaining, scope, depth + 1), *settled]))
 
 
+def _large_scopes(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*scope).count().where(F.col("count") > task_rows(rows.sparkSession)).drop("count")
+
+
 def _each_fits_a_task(rows: DataFrame, scope: Sequence[str]) -> bool:
-    return rows.groupBy(*scope).count().where(F.col("count") > task_rows(rows.sparkSession)).isEmpty()
+    return _large_scopes(rows, scope).isEmpty()
+
+
+def _split_off_small_graphs(rows: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of the graphs that fit a task, and those of the larger ones."""
+    large = broadcast_if_few(checkpointed(_large_scopes(rows, scope)))
+    return lookup(rows, large, scope, "left_anti"), lookup(rows, large, scope, "left_semi")
 
 
 def _advance(remaining: DataFrame, scope: Sequence[str]) -> DataFrame:

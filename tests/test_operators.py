@@ -27,6 +27,7 @@ from lendlake.operators.joins import (
 from lendlake.operators.latest import daily_close, last_poll
 from lendlake.operators.ordered import apart_if_hot, has_hot_group, with_neighbours, with_rank, with_rising_id
 from lendlake.operators.versions import changed_versions, versions_to_append
+from lendlake.sources.folder import Folder
 from lendlake.sources.literals import literal_rows
 from tests.support import at, configured, counted_jobs, raw_rows, rows_of, values_of
 
@@ -256,6 +257,27 @@ def test_hops(spark, edges, either_plan):
     assert rows_of(found, "graph", "node", "hops", "source") == sorted(node + route for node, route in nearest.items())
 
 
+def test_a_large_graph_does_not_take_the_small_ones_through_its_steps(spark, tiny_tasks, monkeypatch):
+    spokes = [f"n{number:02}" for number in range(30)]
+    rows = [(1, spoke, "a") for spoke in spokes] + [(2, "c", "b"), (2, "b", "a"), (2, "z", None)]
+    edges = literal_rows(spark, rows, "graph INT, node STRING, target STRING")
+    sources = literal_rows(spark, [(1, "a"), (2, "a")], "graph INT, node STRING")
+    stepped, store = set(), Folder.store
+
+    def watched(folder, rows):
+        stored = store(folder, rows)
+        stepped.update(values_of(stored, "graph"))
+        return stored
+
+    monkeypatch.setattr(Folder, "store", watched)
+    components = rows_of(connected_components(edges, ["graph"]), "graph", "node", "component", "component_size")
+    hops = rows_of(hops_to_nearest(edges, sources, ["graph"]), "graph", "node", "hops")
+    assert components[:31] == [(1, node, "a", 31) for node in ["a", *spokes]]
+    assert components[31:] == [*((2, node, "a", 3) for node in "abc"), (2, "z", "z", 1)]
+    assert hops == [(1, "a", 0), *((1, spoke, 1) for spoke in spokes), (2, "a", 0), (2, "b", 1), (2, "c", 2)]
+    assert stepped == {1}
+
+
 def test_long_ladders_in_a_large_graph_do_not_take_a_shuffle_per_step(spark):
     rungs = [(1, f"{ladder}{step + 1}", f"{ladder}{step}") for ladder in "abcd" for step in range(400)]
     edges = literal_rows(spark, rungs, "graph INT, node STRING, target STRING")
