@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.functions.times import midnight
 from lendlake.ingest import clusters, loaders
-from lendlake.ingest.loading import Loader
+from lendlake.ingest.loading import Loader, ResponseLoader, read_faults
 from lendlake.monitoring.ledger import refresh_source_status
 from lendlake.monitoring.run_log import RunLog
-from lendlake.session import checkpointed
+from lendlake.session import checkpointed, run_together
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
 from lendlake.sources.responses import GOOD, rejected_responses, with_verdict
@@ -48,6 +49,14 @@ def market_load_log(spark: SparkSession, data_dir: str, settings: Settings = DEF
     return loader.read_log(lake)
 
 
+def load_faults(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What has to be fetched again: every page without a usable answer and every incomplete read, by loader and run."""
+    lake = Lake.scratch(spark, data_dir, settings)
+    of_responses = [loader for loader in loaders.LOADERS if isinstance(loader, ResponseLoader)]
+    run_together(spark, [partial(loader.run, lake) for loader in of_responses])
+    return read_faults(lake, of_responses)
+
+
 def vault_ingest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw snapshots of managed vaults of both API versions; unlisted ones only from the daily sweep."""
     snapshots = _load(spark, data_dir, loaders.VAULTS, settings).drop("snapshot_id", "payload")

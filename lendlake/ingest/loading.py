@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -17,11 +17,13 @@ from lendlake.operators.joins import broadcast_if_few, not_matching, prefer_sour
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.arrivals import Arrivals
 from lendlake.sources.lake import Lake, from_day
+from lendlake.sources.literals import literal_rows
 from lendlake.sources.responses import GOOD, rejected_responses
 from lendlake.sources.table import TableSpec
 
 # The columns that say what was asked for. A request may be attempted several times.
 REQUEST = ("endpoint", "chain_id", "subject", "category")
+FAULT_COLUMNS = "loader STRING, run_id BIGINT, fetched_at TIMESTAMP, fault STRING, rows_written BIGINT"
 
 # Called with the lake, the table, the parsed rows and the responses that they come from.
 type Store = Callable[[Lake, TableSpec, DataFrame, DataFrame], None]
@@ -260,6 +262,19 @@ class PositionSampler(Loader):
             feed.advance()
 
 
+def read_faults(lake: Lake, loaders: Iterable[Loader]) -> DataFrame:
+    """Every `fault` of these loaders' runs, with the run's time and the rows that it wrote all the same.
+
+    A fault goes once a later answer mends it. Loaders that have not run have none.
+    """
+    found = [literal_rows(lake.spark, [], FAULT_COLUMNS)]
+    for loader in loaders:
+        if isinstance(loader, ResponseLoader) and (log := lake.table(loader.log)).exists():
+            runs = log.read().select(F.lit(loader.name).alias("loader"), "run_id", "fetched_at", "rows_written")
+            found.append(lake.table(loader.faults).read().join(runs, "run_id"))
+    return union_all(found)
+
+
 def _runs_of(responses: DataFrame) -> DataFrame:
     return responses.groupBy("run_id").agg(
         F.min("fetched_at").alias("began_at"), F.max("fetched_at").alias("fetched_at"), F.count("*").alias("responses")

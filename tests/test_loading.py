@@ -10,15 +10,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import read_all_tiers
-from lendlake.ingest import legacy, loaders, loading
+from lendlake.ingest import jobs, legacy, loaders, loading
 from lendlake.monitoring.audits import tvl_provenance
 from lendlake.monitoring.ledger import run_ledger
 from lendlake.monitoring.run_log import RunLog
 from lendlake.plans.legacy_sync import OldDatabase, run_legacy_sync, sync_health
 from lendlake.plans.nightly import run_nightly
 from lendlake.sources.arrivals import Arrivals
+from lendlake.statements import statement
 from tests.support import (
     Stopped,
+    assert_matches_sql,
     at,
     data_files,
     hex_words,
@@ -94,6 +96,23 @@ def test_every_incomplete_pool_of_a_run_is_recorded(lake, deliver):
     faults = [f"pool {pool}: the categories do not end" for pool in "ab"]
     assert values_of(lake.table(loaders.EMODES.faults).read(), "fault") == faults
     assert loaders.EMODES.last_error(lake) == f"{faults[0]} (and 1 more)"
+    listed = rows_of(loading.read_faults(lake, loaders.LOADERS), "loader", "fault", "rows_written")
+    assert listed == [("emode_ingest", fault, 0) for fault in faults]
+
+
+def test_a_new_lake_has_no_faults(lake):
+    assert loading.read_faults(lake, loaders.LOADERS).isEmpty()
+
+
+def test_the_fault_list_has_every_failed_page_of_the_market_log(spark, data_dir):
+    faults = jobs.load_faults(spark, data_dir)
+    by_run = faults.where("loader = 'market_ingest'").groupBy("run_id", "fetched_at", "rows_written")
+    failed_runs = f"""
+        SELECT run_id, fetched_at, rows_written, failed_pages FROM ({statement("market_load_log")})
+        WHERE failed_pages > 0
+    """
+    assert_matches_sql(by_run.agg(F.count("*").alias("failed_pages")), failed_runs, data_dir)
+    assert {"market_ingest", "emode_ingest"} <= set(values_of(faults, "loader"))
 
 
 def test_the_rest_of_a_half_landed_run_corrects_and_retracts_its_rows(lake, deliver):
