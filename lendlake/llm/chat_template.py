@@ -35,8 +35,9 @@ def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] =
     role, text = text_or_empty("role"), text_or_empty("text")
     markers = F.create_map(*[F.lit(value) for name, pair in MARKERS.items() for value in (name, list(pair))])
     own = F.try_element_at(markers, role)
+    key = [f"key{number}" for number in range(len(keys))]
     parts = turns.select(
-        F.struct(*keys).alias("key"),
+        *[F.col(name).alias(alias) for name, alias in zip(keys, key)],
         F.struct(*keys, *carried).alias("about"),
         "position",
         (role == "assistant").alias("learned"),
@@ -45,12 +46,12 @@ def format_turns(turns: DataFrame, keys: Sequence[str], carried: Sequence[str] =
         F.coalesce(own[1], F.lit(OTHER_ROLE[2])).alias("closing"),
     )
     whole = F.concat("opening", "body", "closing")
-    end = len(BEGIN) + F.sum(F.length(whole)).over(Window.partitionBy("key").orderBy("position"))
+    end = len(BEGIN) + F.sum(F.length(whole)).over(Window.partitionBy(*key).orderBy("position"))
     span = F.struct((end - F.length("closing") - F.length("body")).alias("start"), F.length("body").alias("length"))
     turn = F.struct("position", whole.alias("whole"), F.when(F.col("learned"), span).alias("span"))
     conversations = (
         parts.withColumn("turn", turn)
-        .groupBy("key")
+        .groupBy(*key)
         .agg(F.first("about").alias("about"), F.sort_array(F.collect_list("turn")).alias("turns"))
     )
     formatted = F.concat(F.lit(BEGIN), F.array_join("turns.whole", "")).alias("formatted")

@@ -2,12 +2,13 @@
 
 A message has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Self-joins follow the parents, doubling
 the distance each time, so a depth of n takes log n joins and carries neither lists nor texts. All joins are on single
-messages, so one tree may hold most of the table.
+messages, so one tree may hold most of the table. The texts are shuffled once, to the task that formats their tree; a
+very large tree sends it only those on its chosen paths.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +16,7 @@ from lendlake.llm.chat_template import format_turns
 from lendlake.llm.frames import stored_steps
 from lendlake.operators.joins import union_all
 from lendlake.operators.latest import first_per_key, top_per_key
-from lendlake.operators.ordered import has_hot_group, with_rank
+from lendlake.operators.ordered import has_hot_group, in_hot_group, with_rank
 from lendlake.session import checkpointed
 from lendlake.sources.folder import Folder
 
@@ -32,10 +33,11 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame
     Of rows with one id in a tree, the best scored counts, then the first by its other columns. Messages on or below a
     cycle have no root and are in no path. Other columns are ignored, and an empty table gives an empty one.
     """
-    # Nullable, as it is when read back from a stored step. Otherwise joining the two would shuffle the texts once more.
+    # Nullable, as it is when read back from a stored step. Otherwise joining the two would take one more shuffle.
     node = StructType().add("tree_id", messages.schema["tree_id"].dataType)
     node = node.add("id", messages.schema["message_id"].dataType)
     keyed = messages.select(
+        "tree_id",
         F.struct("tree_id", "message_id").cast(node).alias("node"),
         F.when(F.col("parent_id").isNotNull(), F.struct("tree_id", "parent_id").cast(node)).alias("up"),
         F.zeroifnull(F.nanvl(F.col("score").cast("double"), F.lit(0.0))).alias("total"),
@@ -44,16 +46,24 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame
     )
     best_first = [F.desc("total"), "up"]
     with stored_steps(messages.sparkSession, "reply-trees") as steps:
-        nodes = steps.store(first_per_key(keyed.drop("role", "text"), ["node"], best_first))
+        nodes = steps.store(first_per_key(keyed.select("node", "up", "total"), ["node"], best_first))
         rooted, jumps = _climb(nodes.withColumn("n_turns", F.lit(1).cast("long")), steps)
 
         leaves = rooted.join(nodes.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
         scored = leaves.selectExpr("node.tree_id", "node.id AS leaf_id", "total / n_turns AS score", "n_turns", "node")
         chosen = top_per_key(scored, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "leaf_id"], paths_per_tree)
-        members = checkpointed(_unfold(chosen, jumps))
-
-    said = first_per_key(keyed, ["node"], [*best_first, "role", "text"])
-    return format_turns(members.join(said, "node"), ["tree_id", "rank"], ["leaf_id", "score", "n_turns"])
+        members = checkpointed(steps.store(_unfold(chosen, jumps)))
+        in_large_tree = in_hot_group(nodes, ["node.tree_id"])
+
+    best_version = [*best_first, "role", "text"]
+    if in_large_tree is not None:
+        on_paths = first_per_key(keyed.where(in_large_tree), ["node"], best_version).join(members, "node", "left_semi")
+        keyed = keyed.where(~in_large_tree).unionByName(on_paths)
+    # A join would shuffle by message. In a union by tree, each message's best version sorts before its uses instead.
+    together = union_all(rows.repartition("tree_id") for rows in (keyed, members))
+    of_message = Window.partitionBy("tree_id", "node").orderBy(F.asc_nulls_first("rank"), *best_version)
+    turns = together.withColumns({name: F.first(name).over(of_message) for name in ("role", "text")})
+    return format_turns(turns.where("rank IS NOT NULL"), ["tree_id", "rank"], ["leaf_id", "score", "n_turns"])
 
 
 def as_reply_chains(turns: DataFrame) -> DataFrame:

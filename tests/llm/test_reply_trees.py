@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendlake.llm import jobs
 from lendlake.llm.chat_template import CONTROL_STRINGS, escape, format_turns, parse_turns, text_under_loss, unescape
 from lendlake.llm.reply_trees import format_best_paths
+from lendlake.operators import TASK_ROWS_SETTING
 from lendlake.sources.folder import Folder
 from lendlake.sources.literals import literal_rows
 from tests.llm.corpus import ALL_PAIRS_IN_PLAN, ODD_TEXTS, PYTHON_IN_PLAN, by_id, plan_of, sha256, with_clutter
-from tests.support import rows_of
+from tests.support import configured, rows_of
 
 MESSAGES = "tree_id BIGINT, message_id BIGINT, parent_id BIGINT, role STRING, text STRING, score DOUBLE"
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -64,10 +66,12 @@ def test_the_mask_of_a_conversation_of_very_many_turns_reads_back(spark):
     assert rows_of(learned) == [(sha256("".join(f"é🙂 {turn}" for turn in range(1, 100_000, 2))),)]
 
 
-def test_the_best_paths_match_brute_force(spark):
+@pytest.mark.parametrize("task_rows", ["250000", "55"])
+def test_the_best_paths_match_brute_force_in_small_and_in_large_trees(spark, task_rows):
     generator, rows, expected = random.Random(1), [], []
     for tree in range(12):
-        parents = {node: generator.randrange(max(0, node - 4), node) if node > 1 else None for node in range(60)}
+        nodes = range(60 if tree % 2 else 50)
+        parents = {node: generator.randrange(max(0, node - 4), node) if node > 1 else None for node in nodes}
         scores = {node: generator.randrange(3) for node in parents}
         rows += [(tree, node, parent, "user", str(node), scores[node]) for node, parent in parents.items()]
         walks = [[leaf] for leaf in parents.keys() - parents.values()]
@@ -76,7 +80,14 @@ def test_the_best_paths_match_brute_force(spark):
                 walk.insert(0, parents[walk[0]])
         walks.sort(key=lambda walk: (-sum(map(scores.get, walk)) / len(walk), -len(walk), walk[-1]))
         expected += [(tree, rank, list(map(str, walk))) for rank, walk in enumerate(walks[:5], 1)]
-    assert paths(spark, rows, 5) == expected
+    with configured(spark, {TASK_ROWS_SETTING: task_rows}):
+        assert paths(spark, rows, 5) == expected
+
+
+def test_flat_conversations_are_numbered_and_formatted_in_one_shuffle_of_their_texts(spark, data_dir):
+    result = jobs.conversation_round_trips(spark.read.parquet(f"{data_dir}/conversations.parquet"))
+    # The other shuffle is that of the chosen paths.
+    assert plan_of(result).count("Exchange") == 2
 
 
 def test_orphans_cycles_repeats_ties_and_nulls(spark):
