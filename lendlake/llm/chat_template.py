@@ -62,15 +62,15 @@ def parse_turns(formatted: Column) -> Column:
     """The turns of a formatted conversation, as a list of `role` and `text`."""
     openings = "|".join(_literal(opening) for opening, _ in MARKERS.values())
     closings = "|".join(_literal(closing) for *_, closing in [*MARKERS.values(), OTHER_ROLE])
-    pattern = f"(?s)(?:({openings})|{_literal(OTHER_ROLE[0])}(.*?){_literal(OTHER_ROLE[1])})(.*?)(?:{closings})"
+    heading = rf"(?s)\A(?:{_literal(BEGIN)})?(?:({openings})|{_literal(OTHER_ROLE[0])}(.*?){_literal(OTHER_ROLE[1])})"
     roles = F.create_map(*[F.lit(value) for role, (opening, _) in MARKERS.items() for value in (opening, role)])
 
     def parse(turn):
-        opening, name, body = (F.regexp_extract(turn, pattern, group) for group in (1, 2, 3))
+        before_body, opening, name = (F.regexp_extract(turn, heading, group) for group in (0, 1, 2))
         role = F.coalesce(F.try_element_at(roles, opening), unescape(name))
-        return F.struct(role.alias("role"), unescape(body).alias("text"))
+        return F.struct(role.alias("role"), unescape(F.substr(turn, F.length(before_body) + 1)).alias("text"))
 
-    return F.transform(F.regexp_extract_all(formatted, F.lit(pattern), 0), parse)
+    return F.transform(F.array_remove(F.split(formatted, closings), ""), parse)
 
 
 def text_under_loss(formatted: Column, spans: Column) -> Column:
@@ -94,7 +94,8 @@ def escape(text: Column) -> Column:
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, "(" + _first_of_control_string(r"\\+") + r")\\", "$1")
+    restored = F.regexp_replace(text, "(" + _first_of_control_string(r"\\+") + r")\\", "$1")
+    return F.when(text.contains("\\"), restored).otherwise(text)
 
 
 def _first_of_control_string(between: str) -> str:
