@@ -37,6 +37,8 @@ from lendlake.sources.folder import Folder
 _TEXTS_PER_THROW = 128
 # In step 2 a text visits only its largest so many crowded buckets. Step 3 covers all of them.
 _FIRST_CROWDED_BUCKETS = 3
+# Rows with one id can have different texts. A hash of the text, its `version`, tells them apart.
+_TEXT_KEY = ["doc_id", "version"]
 
 
 @dataclass(frozen=True)
@@ -62,15 +64,16 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     empty and blank texts form one class. Rows with one id are one document. Rows without an id have no result, other
     columns are ignored, and an empty table gives an empty one.
     """
-    texts = identified_texts(docs)
+    texts = identified_texts(docs).withColumn("version", F.xxhash64("text"))
     with stored_steps(docs.sparkSession, "near-duplicates") as steps:
         signed = steps.store(_signed(texts, likeness))
         firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
         copies = attach(signed.select("doc_id", "digest"), firsts, _on("digest"))
         copies = steps.store(copies.where("doc_id > class_id"))
-        originals = signed.join(_shuffled(copies), ["doc_id", "digest"], "left_anti")
+        bags = signed.dropDuplicates(["doc_id", "digest"])
+        originals = bags.join(_shuffled(copies), ["doc_id", "digest"], "left_anti")
         members = steps.store(_bucket_members(originals, likeness))
-        candidates = steps.store(texts.join(_shuffled(members), "doc_id", "left_semi"))
+        candidates = steps.store(texts.dropDuplicates(_TEXT_KEY).join(_shuffled(members), _TEXT_KEY, "left_semi"))
 
         classes = linked_classes(steps.store(_links_in_tiles(_first_tiles(members), candidates, likeness)), steps)
         links = classes.union(copies.select("doc_id", "class_id"))
@@ -102,21 +105,24 @@ def _signed(texts: DataFrame, likeness: Likeness) -> DataFrame:
         buckets = window_hashes(signatures.ravel(), band_size)[::band_size].astype(np.int64)
         digests = [xxhash.xxh3_128_digest(bag.tobytes()) for bag in bags]
         sizes = np.add.reduceat(counts, bounds[:-1])
-        return part["doc_id"], sizes, digests, as_lists(bands * np.arange(len(part) + 1), buckets)
+        return part["doc_id"], part["version"], sizes, digests, as_lists(bands * np.arange(len(part) + 1), buckets)
 
     def work(blocks):
         for block in blocks:
             yield from (sign(block.slice(first, _TEXTS_PER_THROW)) for first in range(0, len(block), _TEXTS_PER_THROW))
 
-    return map_blocks(texts, work, "doc_id BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
+    return map_blocks(texts, work, "doc_id BIGINT, version BIGINT, size BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
 
 
 def _bucket_members(signed: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of each bucket that has several, with its number of `tiles`. Buckets of equal members are one."""
-    entries = signed.select("doc_id", "size", F.explode("buckets").alias("band"))
+    """The members of each bucket that has several, with its number of `tiles`. Buckets of equal members are one.
+
+    Each text must come only once, as two equal members would cancel out in the name of their bucket.
+    """
+    entries = signed.select(*_TEXT_KEY, "size", F.explode("buckets").alias("band"))
     buckets = entries.groupBy("band").agg(
         F.count("*").alias("texts"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
+        F.bit_xor(F.xxhash64(*_TEXT_KEY)).alias("bucket"),
         _blocks(F.count("*"), F.sum("size"), likeness).alias("tiles"),
     )
     return lookup(entries, buckets.where("texts > 1"), ["band"], "inner").drop("band", "texts").distinct()
@@ -124,7 +130,7 @@ def _bucket_members(signed: DataFrame, likeness: Likeness) -> DataFrame:
 
 def _first_tiles(members: DataFrame) -> DataFrame:
     """All of each bucket that is one tile, and of the crowded ones only enough to form their large classes."""
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("tiles"), "bucket"))
+    place = F.row_number().over(Window.partitionBy(*_TEXT_KEY).orderBy(F.desc("tiles"), "bucket"))
     sent = members.withColumn("sent", (F.col("tiles") == 1) | (place <= _FIRST_CROWDED_BUCKETS)).where("sent")
     return sent.withColumn("tile", _block(F.col("tiles")))
 
@@ -144,7 +150,7 @@ def _links_in_tiles(tiles: DataFrame, texts: DataFrame, likeness: Likeness) -> D
         linked = ids[roots] < ids
         return pa.table({"doc_id": ids[linked], "class_id": ids[roots[linked]]})
 
-    filled = tiles.select("bucket", "tile", "doc_id").join(_shuffled(texts), "doc_id")
+    filled = tiles.select("bucket", "tile", *_TEXT_KEY).join(_shuffled(texts), _TEXT_KEY)
     return filled.groupBy("bucket", "tile").applyInArrow(connect, "doc_id BIGINT, class_id BIGINT").distinct()
 
 
@@ -155,12 +161,12 @@ def _tiles_between_classes(
     members = steps.store(_with_class(members.drop("tiles"), classes))
     mixed = members.groupBy("bucket").agg((F.min("class_id") < F.max("class_id")).alias("mixed"))
     members = steps.store(attach(members, mixed, _on("bucket")).where("mixed").drop("mixed"))
-    open_texts = texts.join(members.select("doc_id", "class_id").distinct(), "doc_id")
+    open_texts = texts.join(members.select(*_TEXT_KEY, "class_id").distinct(), _TEXT_KEY)
     members = steps.store(members.join(_largest_partners(open_texts, likeness, steps), "doc_id"))
 
     extremes = members.groupBy("bucket").agg(F.min("size").alias("smallest"), F.max("partner_size").alias("largest"))
     members = attach(members, extremes, _on("bucket")).where("smallest <= partner_size AND size <= largest")
-    members = steps.store(members.select("bucket", "doc_id", "class_id", "size"))
+    members = steps.store(members.select("bucket", *_TEXT_KEY, "class_id", "size"))
 
     by_class = members.groupBy("bucket", "class_id").agg(F.count("*").alias("texts"), F.sum("size").alias("size"))
     main = F.max(F.struct("texts", "size", "class_id"))
@@ -216,7 +222,7 @@ def _blocks(texts: Column, shingles: Column, likeness: Likeness) -> Column:
 
 def _block(blocks: Column) -> Column:
     """Each bucket deals its members out differently, so a large class is joined up across its buckets' tiles."""
-    return F.pmod(F.xxhash64("bucket", "doc_id"), blocks)
+    return F.pmod(F.xxhash64("bucket", *_TEXT_KEY), blocks)
 
 
 def _on(name: str) -> dict[str, Column]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lendlake.llm import jobs
+from lendlake.llm import jobs, near_duplicates
 from lendlake.llm.classes import linked_classes
 from lendlake.llm.darts import dart_signatures
 from lendlake.llm.frames import stored_steps
@@ -90,6 +90,21 @@ def test_crowded_buckets_lose_no_link(spark, likeness):
     assert_like_brute_force(near_duplicate_classes(documents(spark, texts), likeness), texts)
 
 
+def test_repeated_rows_and_ids_do_not_crowd_a_tile(spark, monkeypatch):
+    def in_small_tiles(words, width):
+        assert len(words.counts) <= 20, f"a tile of {len(words.counts)} texts"
+        return similarities(words, width)
+
+    monkeypatch.setattr(near_duplicates, "similarities", in_small_tiles)
+    texts = [prose(seed, 100) for seed in range(300)]
+    docs = documents(spark, [*texts, edited(texts[0], 1, 0), edited(prose(1000, 100), 1, 0)])
+    revised = documents(spark, [edited(words, 1, 1) for words in texts[:50]])
+    under_one_id = documents(spark, [texts[0]] * 50 + [prose(seed, 100) for seed in range(1000, 1050)], [0] * 100)
+    found = near_duplicate_classes(docs.union(docs).union(revised).union(under_one_id))
+    alone = [(number, number, 1) for number in range(1, 300)]
+    assert rows_of(found, "doc_id", "class_id", "class_size") == [(0, 0, 3), *alone, (300, 0, 3), (301, 0, 3)]
+
+
 def test_a_long_chain_and_a_hub_of_links_become_classes(spark):
     order = random.Random(1).sample(range(200), 200)
     links = [(max(pair), min(pair)) for pair in zip(order, order[1:])] + [(999, spoke) for spoke in range(500, 900)]
