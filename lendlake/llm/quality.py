@@ -27,8 +27,6 @@ from lendlake.operators.latest import top_per_key
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
 COMMON_WORDS = 24
-# Function words are short, and leaving longer ones uncounted keeps the shuffle small.
-COMMON_WORD_CHARS = 5
 MAX_LANGUAGES = 256
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -175,16 +173,16 @@ def _repeated_lines(text: bytes) -> int:
 
 
 def _language_counts(lang: pa.Scalar, texts: pa.Array):
-    """Rows that count one block's texts, its words, each short word, and the texts with each share of each class."""
+    """Rows that count one block's texts, its words, each distinct word, and the texts with each share of a class."""
 
     def rows(kind, values, counts):
         return pa.repeat(lang, len(counts)), pa.repeat(kind, len(counts)), values, counts
 
     words = pc.ascii_split_whitespace(texts).values
-    lengths = pc.utf8_length(words).to_numpy()
+    lengths = pc.binary_length(words).to_numpy()
     yield rows("texts", [None], [len(texts)])
     yield rows("words", [None], [np.count_nonzero(lengths)])
-    yield rows("word", *pc.value_counts(words.filter((lengths > 0) & (lengths <= COMMON_WORD_CHARS))).flatten())
+    yield rows("word", *pc.value_counts(words.filter(lengths > 0)).flatten())
     for kind, shares in zip(CHARACTER_CLASSES, _shares(class_counts(texts)).T):
         steps, counts = np.unique(np.rint(shares * _SHARE_STEPS).astype(int), return_counts=True)
         yield rows(kind, steps.astype(str), counts)

@@ -37,6 +37,11 @@ def distance(counts: list[float], reference: list[float]) -> float:
     return math.sqrt(sum(side * math.log2(2 * side / sum(pair)) for pair in pairs for side in pair if side) / 2)
 
 
+def commonest(words: list[str]) -> dict[str, float]:
+    ranked = sorted(Counter(words).items(), key=lambda counted: (-counted[1], counted[0]))
+    return {word: count / len(words) for word, count in ranked[:24]}
+
+
 @pytest.fixture(scope="module")
 def references(spark):
     rows = [(lang, " ".join(sentences(lang, seed))) for lang in COMMON for seed in range(30)]
@@ -47,11 +52,21 @@ def references(spark):
 
 def test_references_have_each_languages_words_and_ignore_junk(references):
     assert [reference.lang for reference in references] == ["en", "ru"]
-    assert set(references[1].words) == set(COMMON["ru"])
-    assert sum(references[1].word_shares) == pytest.approx(0.35, abs=0.02)
+    shares = dict(zip(references[1].words, references[1].word_shares))
+    assert shares == commonest([word for seed in range(30) for word in sentences("ru", seed)])
+    assert sum(shares[word] for word in COMMON["ru"]) == pytest.approx(0.35, abs=0.02)
     assert references[0].class_shares[CHARACTER_CLASSES.index("symbol")] == 0
 
 
+def test_long_common_words_tell_prose_from_a_keyword_list(spark):
+    texts = [[word * 8 if word in COMMON["en"] else word for word in sentences("en", seed)] for seed in range(30)]
+    [reference] = language_references(documents(spark, texts).repartition(3))
+    assert dict(zip(reference.words, reference.word_shares)) == commonest([word for text in texts for word in text])
+    keywords = [word for word in texts[0] if len(word) == 7]
+    judged = with_quality(documents(spark, [texts[0], keywords]), [reference])
+    assert rows_of(judged, "doc_id", "base_failed", "kept") == [(0, False, True), (1, False, False)]
+
+
 def test_base_counts_match_brute_force(spark, references):
     texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n\na b", "x y z q x y z #*$%&|<> é", "a a a", "a a a a"]
     half = [str(number) for number in range(25)]
@@ -103,7 +118,14 @@ def test_odd_rows_and_empty_tables(spark):
 def test_a_corpus_without_languages_or_short_words_is_its_own_reference(spark):
     rows = [(None, " ".join(word for word in sentences("en", seed) if len(word) > 5)) for seed in range(6)]
     docs = literal_rows(spark, rows, "lang STRING, text STRING")
-    assert rows_of(with_quality(docs, language_references(docs)), "kept", "word_distance") == [(True, 0)] * 6
+    judged = with_quality(docs, language_references(docs)).collect()
+    assert [row.kept for row in judged] == [True] * 6
+    shares = commonest([word for _, text in rows for word in words_of(text)])
+    for row in judged:
+        words = words_of(row.text)
+        common = [words.count(word) for word in shares]
+        expected = distance([*common, len(words) - sum(common)], [*shares.values(), 1 - sum(shares.values())])
+        assert row.word_distance == pytest.approx(expected)
 
 
 def test_the_job_matches_its_counts_and_the_labels(spark, data_dir):
