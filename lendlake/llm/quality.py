@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -27,7 +28,6 @@ from lendlake.operators.latest import top_per_key
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
 COMMON_WORDS = 24
-MAX_LANGUAGES = 256
 
 _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _REPEAT_WORDS = 3
@@ -63,8 +63,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits(), min_document
     """A reference for each `lang` with `min_documents` texts that pass the base rules, from all of those texts.
 
     Class shares are medians over the texts, so junk in the corpus does not shift them. Equally common words go in code
-    point order. Should there be more than `MAX_LANGUAGES`, the largest get one. Texts with a null `lang` are a blend of
-    languages, and form a reference only if there is no other.
+    point order. Texts with a null `lang` are a blend of languages, and form a reference only if there is no other.
     """
 
     def count(blocks):
@@ -79,16 +78,19 @@ def language_references(docs: DataFrame, limits: Limits = Limits(), min_document
     with stored_steps(docs.sparkSession, "references") as steps:
         counts = steps.store(counted.groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")))
         sizes = counts.where((F.col("kind") == "texts") & (F.col("n") >= min_documents))
-        counts = matching(counts, F.broadcast(sizes.orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES)), ["lang"])
+        counts = matching(counts, F.broadcast(sizes), ["lang"])
         totals = dict(counts.where("kind = 'words'").select("lang", "n").collect())
         by_class = counts.where(F.col("kind").isin(*CHARACTER_CLASSES)).groupBy("lang", "kind")
         medians = by_class.agg(F.percentile(F.col("value").try_cast("int"), 0.5, F.col("n"))).collect()
         common = top_per_key(counts.where("kind = 'word'"), ["lang"], [F.desc("n"), "value"], COMMON_WORDS).collect()
 
+    common_of = defaultdict(list)
+    for row in common:
+        common_of[row["lang"]].append((row["value"], row["n"] / totals[row["lang"]]))
     references, median_of = [], {(lang, kind): median for lang, kind, median in medians}
     for lang in sorted(set(totals) - {None}) or totals:
         typical = np.array([median_of[lang, kind] for kind in CHARACTER_CLASSES])
-        own = sorted((row["value"], row["n"] / totals[lang]) for row in common if row["lang"] == lang)
+        own = sorted(common_of[lang])
         shares = _shares(typical[None])[0].tolist()
         references.append(Reference(lang, shares, [word for word, _ in own], [share for _, share in own]))
     return references
@@ -195,25 +197,24 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference],
     vocabulary = sorted({word for reference in references for word in reference.words})
     found = pc.index_in(words.hashes(), pa.array(Words(pa.array(vocabulary, pa.string())).hashes()))
     owners, found = expand(words.counts)[0][np.asarray(found.is_valid())], found.drop_null().to_numpy()
-    number_of = {word: number for number, word in enumerate(vocabulary)}
-
-    distances, strains = [], []
-    for reference in references:
-        bins = len(reference.words) + 1
-        bin_of = np.full(len(vocabulary), bins - 1)
-        bin_of[[number_of[word] for word in reference.words]] = np.arange(bins - 1)
-        common = np.bincount(owners * bins + bin_of[found], minlength=len(classes) * bins).reshape(-1, bins)
-        common[:, -1] = words.counts - common[:, :-1].sum(axis=1)
+    ends = np.cumsum(np.bincount(found, minlength=len(vocabulary)))
+    owners_of = dict(zip(vocabulary, np.split(owners[np.argsort(found)], ends[:-1])))
+
+    # Only the nearest so far is held, so no array grows with texts times languages.
+    nearest, least, chosen = np.zeros(len(classes), int), np.full(len(classes), np.inf), np.zeros((2, len(classes)))
+    for number, reference in enumerate(references):
+        by_word = [np.bincount(owners_of[word], minlength=len(classes)) for word in reference.words]
+        common = np.column_stack([*by_word, words.counts - sum(by_word)])
         expected = np.append(reference.word_shares, max(0, 1 - sum(reference.word_shares)))
         pair = js_distance(_shares(classes), np.array(reference.class_shares)), js_distance(_shares(common), expected)
         allowed = _allowed(classes, limits.max_character_distance), _allowed(common, limits.max_word_distance)
-        distances.append(pair)
-        strains.append(np.hypot(*np.divide(pair, allowed)))
+        strain = np.hypot(*np.divide(pair, allowed))
+        nearer = strain < least
+        nearest[nearer], least[nearer], chosen[:, nearer] = number, strain[nearer], np.array(pair)[:, nearer]
 
-    nearest, short = np.argmin(strains, axis=0), words.counts < max(limits.min_words, 1)
+    short = words.counts < max(limits.min_words, 1)
     langs = pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=short))
-    chosen = np.array(distances)[nearest, :, np.arange(len(nearest))]
-    return [langs, *(pa.array(distance, mask=short) for distance in chosen.T), np.min(strains, axis=0) <= 1]
+    return [langs, *(pa.array(distance, mask=short) for distance in chosen), least <= 1]
 
 
 def _allowed(counts: np.ndarray, distance: float) -> np.ndarray:

@@ -67,6 +67,19 @@ def test_long_common_words_tell_prose_from_a_keyword_list(spark):
     assert rows_of(judged, "doc_id", "base_failed", "kept") == [(0, False, True), (1, False, False)]
 
 
+def test_each_of_many_languages_has_a_reference_that_also_serves_mislabelled_texts(spark):
+    def text(lang, seed):
+        return " ".join(word + lang for word in sentences("en", seed))
+
+    langs = [f"l{number:03}" for number in range(300)]
+    rows = [(lang, lang, text(lang, seed)) for lang in langs for seed in range(5)]
+    rows += [(langs[-1], label, text(langs[-1], 5)) for label in (None, "other")]
+    docs = literal_rows(spark, rows, "written_in STRING, lang STRING, text STRING")
+    references = language_references(docs)
+    assert [reference.lang for reference in references] == langs
+    assert rows_of(with_quality(docs, references), "nearest_lang = written_in", "kept") == [(True, True)] * len(rows)
+
+
 def test_base_counts_match_brute_force(spark, references):
     texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n\na b", "x y z q x y z #*$%&|<> é", "a a a", "a a a a"]
     half = [str(number) for number in range(25)]
