@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.llm import chat_template, fingerprints, mixing
+from lendlake.llm.alignment import LinkCounts, align_tokens
+from lendlake.llm.contamination import find_contamination
 from lendlake.llm.frames import constant_rows
 from lendlake.llm.lexicon_fit import fit_lexicon
 from lendlake.llm.near_duplicates import near_duplicate_classes
 from lendlake.llm.pieces import encode_pieces
+from lendlake.llm.postings import write_index
 from lendlake.llm.quality import language_references, with_quality
 from lendlake.llm.reply_trees import as_reply_chains, format_best_paths
 from lendlake.llm.substrings import remove_repeated_passages
+from lendlake.llm.token_groups import TokenizerPair
 from lendlake.llm.token_shards import write_token_shards
 from lendlake.llm.toxicity import STARTER_LEXICON, Lexicon, with_toxicity
 from lendlake.llm.url_rules import RULE_SCHEMA, judge_urls
@@ -22,6 +26,7 @@ from lendlake.session import checkpointed, spread
 from lendlake.sources.folder import Folder
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 SOURCE_WEIGHTS = mixing.cycling_weights([1, 2, 3])
@@ -173,5 +178,28 @@ def conversation_round_trips(turns: DataFrame) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual its links are in the corpus."""
+    tokenizers = TokenizerPair(tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL))
+    aligned = align_tokens(read_documents(spark, data_dir).select("doc_id", "text"), tokenizers)
+    digest = F.when(F.col("n_groups") > 0, _sha256(F.col("groups"))).otherwise("")
+    scored = LinkCounts(aligned.withColumn("groups_sha256", digest).drop("groups"), tokenizers).per_document()
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the corpus, and report how many words of each document lie in passages of which benchmark items."""
+    index = write_index(read_documents(spark, data_dir), Folder.scratch(spark, "postings").path)
+    found = find_contamination(index, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _sha256(F.array_join(F.sort_array(F.col("items").cast("array<string>")), ",")).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")), 256)

@@ -30,13 +30,11 @@ def encode_pieces(docs: DataFrame, model_file: str, decode: bool = False) -> Dat
     """Replace `text` by its `ids`, exactly those of the library's `encode`, without begin or end ids or sampling.
 
     With `decode`, the text that the library reads from those ids follows as `decoded`, in the same pass. Each row is
-    encoded on its own, repeated ones too. A null or empty text has no ids. Only this process reads `model_file`. A
-    model with pieces that span words is refused.
+    encoded on its own, repeated ones too. A null or empty text has no ids, and no rows give no rows. Only this process
+    reads `model_file`. A model with pieces that span words is refused.
     """
     model = Path(model_file).read_bytes()
-    whole = SentencePieceProcessor(model_proto=model)
-    _require_pieces_within_words(whole)
-    segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISER)
+    whole, segmenter = SentencePieceProcessor(model_proto=model), word_segmenter(model)
     table = ChunkTable(lambda chunks: pa.array(segmenter.encode(chunks, num_threads=1), pa.list_(pa.int32())))
 
     def compute(texts):
@@ -54,6 +52,13 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     return with_computed(rows, [ids], lambda lists: [_decoded(model, lists)], "decoded STRING")
 
 
+def word_segmenter(model: bytes) -> SentencePieceProcessor:
+    """The model without its normaliser, for single words of a normalised text. Its pieces must lie within words."""
+    segmenter = SentencePieceProcessor(model_proto=model + _NO_NORMALISER)
+    _require_pieces_within_words(segmenter)
+    return segmenter
+
+
 def marked_words(normalised: list[bytes]) -> pa.ListArray:
     """Cut each text before every run of whitespace markers."""
 
