@@ -83,7 +83,8 @@ def test_windows_short_items_and_odd_ids(spark, tmp_path):
         (4, 4, 4, [0], [4], [3], True),
         (5, 11, 0, [], [], [], False),
     ]
-    assert rows_of(find_contamination(index, benchmark, slop=1).where("doc_id = 5"), "n_hit", "items") == [(11, [9, 10])]
+    loosely = find_contamination(index, benchmark, slop=1)
+    assert rows_of(loosely.where("doc_id = 5"), "n_hit", "items") == [(11, [9, 10])]
 
 
 def test_a_very_long_text_of_one_word_is_hit_whole(spark, tmp_path):
