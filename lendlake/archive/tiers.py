@@ -9,7 +9,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.operators.joins import not_matching, union_all
+from lendlake.functions.times import utc_day
+from lendlake.operators.joins import broadcast_if_few, matching, not_matching, union_all
+from lendlake.sources.folder import files_of
+from lendlake.sources.key_index import KeyIndex
 from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.schemas import LOADED_SNAPSHOTS, RAW_TABLES
 from lendlake.sources.table import Table
@@ -60,6 +63,19 @@ def read_all_tiers(lake: Lake, name: str, since: date | None = None) -> DataFram
     return read_with_tier_flags(lake, name, since).drop("in_hot", "in_archive")
 
 
+def read_by_key(lake: Lake, name: str, keys: DataFrame) -> DataFrame:
+    """A raw table's rows with these keys, of any day and tier, read only from the files that the key index names.
+
+    A row that has been exported but not yet purged comes from both tiers.
+    """
+    rows, declared = read_all_tiers(lake, name), RAW_TABLES[name]
+    if lake.raw_folders(name):
+        files = KeyIndex(lake.root, name, keys.columns).files_holding(files_of(rows), keys)
+        read = lake.spark.read.schema(declared.schema).parquet(*files) if files else rows.limit(0)
+        rows = read.withColumn("day", utc_day(declared.time))
+    return matching(rows, broadcast_if_few(keys), keys.columns)
+
+
 def read_with_tier_flags(lake: Lake, name: str, since: date | None = None) -> DataFrame:
     """The same rows with `in_hot` and `in_archive`.
 

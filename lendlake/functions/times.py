@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 
 def midnight(day: date) -> datetime:
@@ -29,4 +30,4 @@ def utc_hour(instant: str) -> Column:
 
 def age_hours(instant: str, now: datetime) -> Column:
     """Hours from an instant until `now`, with their fraction; negative for a later instant."""
-    return (F.unix_micros(F.lit(now)) - F.unix_micros(instant)) / (SECONDS_PER_HOUR * MICROS_PER_SECOND)
+    return (F.unix_micros(F.lit(now)) - F.unix_micros(instant)) / MICROS_PER_HOUR

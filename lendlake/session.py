@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Spark's default encoding of timestamps has no statistics, so no filter on time could skip a row group.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets a small cached batch shrink to a few partitions, as an uncached one would.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A run repeats several hundred small query stages, more than Spark keeps compiled by default.
@@ -40,6 +42,14 @@ def get_spark(master: str | None = None, conf: Mapping[str, str] | None = None)
     return SparkSession.builder.appName("lendlake").config(map={**options, **(conf or {})}).getOrCreate()
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A session like this one but for some settings, which therefore reach no other thread's queries."""
+    own = spark.newSession()
+    for key, value in {**spark.conf.getAll, **conf}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    return own
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The folder shared by all executors, from `spark.checkpoint.dir`.
 
@@ -85,6 +95,8 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     A scan cannot split a Parquet row group, and one of well-compressed text can hold minutes of work.
     """
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if SMALL_SOURCE_BYTES < source_bytes(rows) < cores * ROW_GROUP_BYTES else rows
 

@@ -20,6 +20,8 @@ class Settings:
     # Raw days older than `hot_days` are archived, at most `max_archive_days` of them per table and night.
     hot_days: int = 60
     max_archive_days: int = 400
+    # Compaction aims at files of this size.
+    compacted_file_bytes: int = 256 * 2**20
 
     # Which of token_readings and cluster_vaults the marts take from the loaders' tables instead of from a feed.
     loaded_feeds: Sequence[str] = ()
@@ -29,8 +31,10 @@ class Settings:
     sampled_markets: int = 100
     sampled_suppliers: int = 20
     sampled_borrowers: int = 40
-    # The balance stream rewrites the buckets of a batch's accounts, so this should be well above their usual number.
+    # When the balance stream folds in its changes, it rewrites the buckets of the accounts concerned.
     balance_buckets: int = 1024
+    # The transaction stream remembers a key for at least this long after it arrived.
+    recent_key_hours: float = 6.0
 
     # Protocols, by the TVL aggregator's slug, that each third-party TVL mart reports on.
     lending_slugs: Sequence[str] = (

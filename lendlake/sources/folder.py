@@ -5,12 +5,18 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lendlake.session import checkpoint_dir
 
 
+def files_of(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that Spark has listed for some rows."""
+    return sorted(map(unquote, rows.inputFiles()))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path on the session's Hadoop file system. `made_here` marks a folder that this run created, and its content."""

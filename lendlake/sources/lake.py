@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Any
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 
 from lendlake.functions.times import midnight, utc_day
 from lendlake.operators.joins import union_all
+from lendlake.session import session_with
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.folder import Folder
+from lendlake.sources.key_index import IndexedTable
 from lendlake.sources.literals import no_rows
 from lendlake.sources.schemas import RAW_TABLES
 from lendlake.sources.table import Table, TableSpec, tables_with_retired_files
@@ -68,8 +71,12 @@ class Lake:
         """The same lake with some settings changed."""
         return replace(self, settings=replace(self.settings, **changes))
 
+    def with_conf(self, conf: Mapping[str, str]) -> Lake:
+        """The same lake, read through a session of its own with some Spark settings changed."""
+        return replace(self, root=replace(self.root, spark=session_with(self.spark, conf)))
+
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.root, spec)
+        return (IndexedTable if spec.indexed else Table)(self.root, spec)
 
     def raw(self, name: str, since: date | None = None) -> DataFrame:
         """A raw table from day `since` on: the input folder's rows and those that the lake holds itself.
@@ -78,7 +85,7 @@ class Lake:
         """
         declared = RAW_TABLES[name]
         own = self.table(declared.spec)
-        delivered = read_input(self.spark, self.data_dir if self._is_delivered(name) else None, name, since)
+        delivered = read_input(self.spark, self.data_dir if self.is_delivered(name) else None, name, since)
         if not own.exists():
             return delivered
         return own.read() if declared.is_registry else union_all([delivered, from_day(own.read(), since)])
@@ -112,7 +119,8 @@ class Lake:
         declared = RAW_TABLES[name]
         self.table(declared.spec).append(rows.withColumn("day", utc_day(declared.time)) if declared.time else rows)
 
-    def _is_delivered(self, name: str) -> bool:
+    def is_delivered(self, name: str) -> bool:
+        """Whether the input folder has this raw table."""
         if self.data_dir is None:
             return False
         inputs = Folder(self.spark, self.data_dir)

@@ -1,13 +1,14 @@
 """Parquet tables and the ways to write them: append, insert if absent, merge, replace days, rebuild.
 
 A table is a plain folder of Parquet files, written by one job at a time. Every write except `append` can be repeated
-without changing the result. The files of a partition that is purged or loses all its rows are only retired, so other
-Parquet readers see those rows until the files that `retired_files` lists have been deleted.
+without changing the result. The files of a partition that is purged, compacted or loses all its rows are only retired,
+so other Parquet readers see those rows until the files that `retired_files` lists have been deleted.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -19,8 +20,8 @@ from pyspark.sql.types import StructType
 from lendlake.operators.digest import content_digest
 from lendlake.operators.joins import matching, not_matching, union_all
 from lendlake.session import cached, source_bytes
-from lendlake.sources.folder import Folder
-from lendlake.sources.literals import no_rows
+from lendlake.sources.folder import Folder, files_of
+from lendlake.sources.literals import literal_rows, no_rows
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -46,6 +47,8 @@ class TableSpec:
     compression: str = "snappy"
     # False if every write goes to a single partition, which makes gathering rows by partition pointless.
     rebalance: bool = True
+    # Whether keys are looked for through Bloom filters of the files, instead of in whole partitions.
+    indexed: bool = False
 
 
 class Table:
@@ -69,16 +72,24 @@ class Table:
         """The days that hold rows, in order, for a table partitioned by day."""
         values = {name.removeprefix("day=") for name in self.folder.names() if name.startswith("day=")}
         if purged := {name.removeprefix("day=") for name in self._partitions_with_retired_files()}:
-            values = (values - purged) | set(map(_partition_text, self._partitions_of(self.read(purged))))
+            values = (values - purged) | {folder_of(file).removeprefix("day=") for file in self.files(purged)}
         return sorted(date.fromisoformat(value) for value in values - {NULL_PARTITION})
 
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The stored rows. If partition values are given, only their folders are listed."""
-        rows = self.snapshot(partitions).drop("_file")
-        for name, value in self.spec.defaults.items():
-            if name in rows.columns:
-                rows = rows.withColumn(name, F.coalesce(name, F.lit(value).cast(rows.schema[name].dataType)))
-        return rows
+        return self._with_defaults(self.snapshot(partitions))
+
+    def files(self, partitions: Collection | None = None) -> list[str]:
+        """The paths of the data files in use."""
+        return files_of(self.snapshot(partitions))
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        """The rows of some of those files."""
+        return self._with_defaults(self._scan(files))
+
+    def read_holding(self, batch: DataFrame) -> DataFrame:
+        """A part of the table that has every stored row with a key of the batch."""
+        return self.read_partitions_of(batch)
 
     def read_partitions_of(self, batch: DataFrame) -> DataFrame:
         """The stored partitions in which the keys of a batch can lie."""
@@ -86,9 +97,20 @@ class Table:
 
     def snapshot(self, partitions: Collection | None = None) -> DataFrame:
         """The rows as stored right now, each with its `_file` within the table. Later appends do not show in it."""
-        rows = self._scan(partitions)
         purged = self._partitions_with_retired_files(partitions)
-        return rows.join(self._retired(purged), "_file", "left_anti") if purged else rows
+        if partitions is None and not purged:
+            return self._scan([self.folder.path] if self.folder.exists() else [])
+        names = {name for name in self.folder.names() if name.startswith(f"{self.spec.partition}=")}
+        if partitions is not None:
+            names &= {self._partition_name(value) for value in partitions}
+        # A folder that still holds a retired file is read file by file, so that the retired one is never opened.
+        mixed, in_use = set(), []
+        if purged:
+            listed = {_file_name(file): file for file in files_of(self._scan(self._paths(purged)))}
+            retired = listed.keys() & self._retired(purged).toArrow()["_file"].to_pylist()
+            mixed = set(map(folder_of, retired))
+            in_use = [file for name, file in listed.items() if folder_of(name) in mixed and name not in retired]
+        return self._scan([*self._paths(names - mixed), *in_use])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. New columns widen the table without a rewrite of the old rows."""
@@ -103,13 +125,13 @@ class Table:
             self.append(rows)
 
     def append_with(self, rows: DataFrame, choose: Resolve) -> None:
-        """Append `choose(stored, batch)`, where `stored` are the partitions in which the batch's keys can lie."""
+        """Append `choose(stored, batch)`, where `stored` is the part of the table in which the batch's keys lie."""
         self.recover()
         if not self.exists():
             self._write(choose(no_rows(self.spark, rows.schema), rows), "append")
             return
         with cached(rows) as batch:
-            self._write(choose(self.read_partitions_of(batch), batch), "append")
+            self._write(choose(self.read_holding(batch), batch), "append")
 
     def merge(self, rows: DataFrame, resolve: Resolve | None = None) -> None:
         """Replace the stored rows that have a key of the batch, add the new keys and keep all other rows.
@@ -125,7 +147,7 @@ class Table:
         with cached(rows) as batch:
             touched, vacated = self._partitions_of(batch), set()
             if touched is not None and not self.spec.key_fixes_partition:
-                vacated = self._partitions_of(matching(self.read(), batch, keys))
+                vacated = self._partitions_of(matching(self.read_holding(batch), batch, keys))
                 touched |= vacated
             if touched == set():
                 return
@@ -188,6 +210,34 @@ class Table:
             files = self._within(snapshot, partitions).select(self.spec.partition, "_file").distinct()
             files.write.mode("append").partitionBy(self.spec.partition).parquet((self._state / "retired").path)
 
+    def retire(self, files: Collection[str]) -> None:
+        """Take some files out of the table without deleting them."""
+        self._count_retirements(dict.fromkeys(map(_file_name, files), 1))
+
+    def write_aside(self, rows: DataFrame, options: Mapping[str, object] | None = None) -> Folder:
+        """Write rows, in their order, as partitions of this table in a new folder where no reader looks."""
+        self._widen_schema(rows.schema)
+        aside = self._state.new_child("aside")
+        writer = rows.write.options(compression=self.spec.compression, **(options or {}))
+        writer.partitionBy(self.spec.partition).parquet(aside.path)
+        return aside
+
+    def swap(self, aside: Folder, label: str, replaced: Collection[str] = ()) -> None:
+        """Take in the files written aside, as `<label>-<number>.parquet` in their order, and retire the `replaced`.
+
+        The label must be new. The files arrive retired, and one small file per partition then both reinstates them and
+        retires the old ones. So after a stop at any point, each partition has exactly its old rows or its new ones.
+        """
+        arriving = {}
+        for partition in (name for name in aside.names() if "=" in name):
+            written = [name for name in (aside / partition).names() if name.endswith(".parquet")]
+            for number, name in enumerate(sorted(written, key=_task_and_sequence)):
+                arriving[f"{partition}/{label}-{number:06}.parquet"] = aside / partition / name
+        self._count_retirements(dict.fromkeys(arriving, 1))
+        for name, file in arriving.items():
+            file.move_to(self.folder / name)
+        self._count_retirements(dict.fromkeys(arriving, -1) | dict.fromkeys(map(_file_name, replaced), 1))
+
     def recover(self) -> None:
         """Finish a write that stopped while its staged rows were being swapped in. Every write starts with this."""
         for name in self._state.names():
@@ -201,29 +251,38 @@ class Table:
         retired = self._retired(self._partitions_with_retired_files())
         return retired.select(F.concat(F.lit(f"{self.folder.path}/"), "_file").alias("path"))
 
+    def retirement_mark(self) -> int:
+        """A number that changes whenever a file is retired or reinstated."""
+        lists = self._state / "retired"
+        return lists.size() if lists.exists() else 0
+
     def partition_folder(self, value: object) -> Folder:
         return self.folder / self._partition_name(value)
 
-    def _scan(self, partitions: Collection | None) -> DataFrame:
+    def _paths(self, names: Collection[str]) -> list[str]:
+        return [(self.folder / name).path for name in sorted(names)]
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         schema = self._schema()
         if schema is None:
             raise FileNotFoundError(f"table {self.spec.name} has not been written to {self.folder.path}")
-        if partitions is None:
-            folders = [self.folder] if self.folder.exists() else []
-        else:
-            wanted = {self._partition_name(value) for value in partitions}
-            folders = [self.folder / name for name in self.folder.names() if name in wanted]
-        if not folders:
+        if not paths:
             return no_rows(self.spark, schema.add("_file", "string"))
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*[folder.path for folder in folders])
+        rows = self.spark.read.schema(schema).option("basePath", self.folder.path).parquet(*paths)
         return rows.selectExpr("*", "substring_index(_metadata.file_path, '/', -2) AS _file")
 
+    def _with_defaults(self, scanned: DataFrame) -> DataFrame:
+        rows = scanned.drop("_file")
+        for name, value in self.spec.defaults.items():
+            if name in rows.columns:
+                rows = rows.withColumn(name, F.coalesce(name, F.lit(value).cast(rows.schema[name].dataType)))
+        return rows
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         partition = self.spec.partition
         self._widen_schema(rows.schema)
         if partition and self.spec.rebalance:
-            rows = _gathered(rows, partition)
+            rows = gathered(rows, partition)
         writer = rows.write.mode(mode).options(compression=self.spec.compression, partitionOverwriteMode="dynamic")
         (writer.partitionBy(partition) if partition else writer).parquet(self.folder.path)
         self._state.mark("complete")
@@ -306,8 +365,19 @@ class Table:
         return names and names & set(self.folder.names())
 
     def _retired(self, partition_names: Collection[str]) -> DataFrame:
+        """The files that have been retired more often than reinstated."""
         paths = [(self._state / "retired" / name).path for name in partition_names]
-        return self.spark.read.schema("_file STRING").parquet(*paths) if paths else no_rows(self.spark, "_file STRING")
+        if not paths:
+            return no_rows(self.spark, "_file STRING")
+        counted = self.spark.read.schema("_file STRING, _times INT").parquet(*paths).fillna(1).groupBy("_file")
+        return counted.agg(F.sum("_times").alias("_times")).where("_times > 0").select("_file")
+
+    def _count_retirements(self, times: Mapping[str, int]) -> None:
+        partition = self.spec.partition
+        if rows := [(folder_of(name).partition("=")[2], name, count) for name, count in times.items()]:
+            counts = literal_rows(self.spark, rows, f"{partition} STRING, _file STRING, _times INT")
+            writer = counts.repartition(SMALL_BATCH_TASKS, partition).write.option("maxRecordsPerFile", 0)
+            writer.mode("append").partitionBy(partition).parquet((self._state / "retired").path)
 
 
 def tables_with_retired_files(root: Folder, layers: Sequence[str]) -> list[Table]:
@@ -321,7 +391,12 @@ def tables_with_retired_files(root: Folder, layers: Sequence[str]) -> list[Table
     return tables
 
 
-def _gathered(rows: DataFrame, partition: str) -> DataFrame:
+def folder_of(file: str) -> str:
+    """The name of the folder that a file lies in, such as `day=2026-09-30`."""
+    return file.split("/")[-2]
+
+
+def gathered(rows: DataFrame, partition: str) -> DataFrame:
     """Bring a small partition together into one file, and split a large one over many tasks."""
     if source_bytes(rows) > SMALL_BATCH_BYTES:
         return rows.hint("rebalance", partition)
@@ -329,5 +404,13 @@ def _gathered(rows: DataFrame, partition: str) -> DataFrame:
     return rows.repartition(SMALL_BATCH_TASKS, partition)
 
 
+def _file_name(file: str) -> str:
+    return "/".join(file.split("/")[-2:])
+
+
+def _task_and_sequence(written: str) -> tuple[int, ...]:
+    return tuple(map(int, re.match(r"part-(\d+)-.*\.c(\d+)\.", written).groups()))
+
+
 def _partition_text(value: object) -> str:
     return NULL_PARTITION if value is None else str(value)

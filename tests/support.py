@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lendlake.functions.times import utc_day
@@ -96,12 +97,27 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+def jobs_of(spark: SparkSession, stream: StreamingQuery) -> list[int]:
+    """The ids of the Spark jobs that a finished run of a stream and its sink ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark.sparkContext.statusTracker().getJobIdsForGroup(str(stream.runId))
+
+
 def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
     """The rows that some finished jobs wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages(spark, jobs))
+
+
+def scanned_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """The rows that some finished jobs read from files."""
+    return sum(stage.inputRecords() for stage in _stages(spark, jobs))
+
+
+def _stages(spark: SparkSession, jobs: Iterable[int]) -> list:
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
     # Spark soon forgets a stage that it skipped.
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]
 
 
 class Stopped(Exception):
