@@ -28,8 +28,12 @@ _PORTABLE_FIELDS = (
 
 def partition_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     """A digest of each day of the position snapshots, to compare with a copy held in another system."""
+    return position_checksums(read_input(spark, data_dir, "position_snapshots"))
+
+
+def position_checksums(positions: DataFrame) -> DataFrame:
+    """Each day's `row_count` and portable `checksum`, for position snapshots from anywhere."""
     fields = ", ".join(f"coalesce(CAST({field} AS STRING), '')" for field in _PORTABLE_FIELDS)
-    positions = read_input(spark, data_dir, "position_snapshots")
     return sorted_md5_digest(positions, "day", F.expr(f"concat_ws('|', {fields})"))
 
 
