@@ -6,7 +6,8 @@ Only days and their digests leave the cluster, so the work of planning does not
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
@@ -30,6 +31,14 @@ RECEIPTS = TableSpec("archive_receipts", ["table_name", "day"], partition=None,
 VERIFIED, PURGING, PURGED = "verified", "purging", "purged"
 
 
+class ArchiveMismatch(RuntimeError):
+    """Some days did not read back from the archive as they were written. None of their rows has been purged."""
+
+    def __init__(self, failed_days: Mapping[str, Sequence[date]]) -> None:
+        super().__init__("; ".join(f"{name}: {', '.join(map(str, days))}" for name, days in failed_days.items()))
+        self.failed_days = failed_days
+
+
 class Receipt(NamedTuple):
     """Proof that a day's archive was read back and found equal to its hot rows, and when each step was done."""
 
@@ -75,7 +84,7 @@ class Export:
     snapshot: DataFrame
     verified: Sequence[Receipt] = ()
     failed_days: Sequence[date] = ()
-    # Days whose purge was interrupted and which no longer match their archive. What is left of them stays hot.
+    # Days whose purge was interrupted and which no longer match their archive. Their late rows stay hot.
     abandoned: Sequence[Receipt] = ()
 
 
@@ -120,6 +129,10 @@ def compare_days(hot: DataFrame, archived: DataFrame, json_columns: Collection[s
     return sorted(days.values())
 
 
+def json_columns_of(name: str) -> Sequence[str]:
+    return RAW_TABLES[name].json_columns if name in RAW_TABLES else ()
+
+
 def plan_days(lake: Lake, name: str, receipts: Sequence[Receipt]) -> list[date]:
     """The oldest days that are due and whose archive may still be written."""
     closed = closed_days(name, receipts)
@@ -140,7 +153,7 @@ def export_table(lake: Lake, name: str, receipts: Sequence[Receipt], clock: Call
     if planned:
         archive.replace_partitions(hot.where(F.col("day").isin(planned)) if interrupted else hot)
     exported_at = clock()
-    compared = compare_days(hot, archive.read(days), RAW_TABLES[name].json_columns if name in RAW_TABLES else ())
+    compared = compare_days(hot, archive.read(days), json_columns_of(name))
     times = exported_at, clock()
     equal = {row.day: interrupted.get(row.day) or _receipt(lake, name, row, *times) for row in compared if row.verified}
     return Export(
@@ -155,11 +168,28 @@ def export_table(lake: Lake, name: str, receipts: Sequence[Receipt], clock: Call
 def purge(lake: Lake, export: Export) -> None:
     """Take an export's verified days out of the hot table."""
     hot_table(lake, export.table_name).purge(export.snapshot, [receipt.day for receipt in export.verified])
+    if days := [receipt.day for receipt in export.abandoned]:
+        finish_purge(lake, export.table_name, archive_table(lake, export.table_name).read(days), days)
+
 
+def finish_purge(lake: Lake, name: str, archived: DataFrame, days: Collection[date]) -> None:
+    """Complete the purge of some archived rows after a stop, when late rows may have joined them in the hot table.
 
-def verify_archive(lake: Lake, name: str) -> DataFrame:
-    """Compare every day of a raw table with its archive, and give a receipt to the days that match. Purges nothing."""
-    compared = compare_days(lake.raw(name), archive_table(lake, name).read(), RAW_TABLES[name].json_columns)
+    A day is purged all at once, so it still has to be if the hot table has every one of those rows.
+    """
+    hot = hot_table(lake, name)
+    stored = hot.read(days)
+    archived = union_all([archived, stored.limit(0)]).select(*stored.columns)
+    purged = {row.day for row in archived.exceptAll(stored).select("day").distinct().collect()}
+    if unpurged := set(days) - purged:
+        with hot.write_aside(hot.read(unpurged).exceptAll(archived)) as late_rows:
+            hot.swap(late_rows, f"late-{uuid.uuid4().hex}", hot.files(unpurged))
+
+
+def verify_archive(lake: Lake, name: str, days: Sequence[date] | None = None) -> DataFrame:
+    """Compare all or some days of a raw table with its archive, and give those that match a receipt. Purges nothing."""
+    hot = lake.raw(name) if days is None else lake.raw(name).where(F.col("day").isin(days))
+    compared = compare_days(hot, archive_table(lake, name).read(days), json_columns_of(name))
     receipts = load_receipts(lake)
     closed = closed_days(name, receipts)
     open_days = [each for each in compared if each.day not in closed]
@@ -176,7 +206,7 @@ def verify_archive(lake: Lake, name: str) -> DataFrame:
 
 
 def stranded_rows(lake: Lake, name: str) -> DataFrame:
-    """Per purged day, its archived rows and its `stranded_rows`, which arrived after the purge and stay hot."""
+    """Per purged day, its archived rows and its `stranded_rows`, which arrived after the purge and are still hot."""
     purged = read_receipts(lake).where((F.col("table_name") == name) & (F.col("state") == PURGED))
     old_rows = hot_table(lake, name).read().where(F.col("day") < lake.settings.first_hot_day)
     return purged.join(old_rows.groupBy("day").count(), "day", "left").selectExpr(

@@ -20,14 +20,24 @@ def content_digest(rows: DataFrame, by: Sequence[str], json_columns: Collection[
     shuffle, and a lost, doubled or altered row changes them. Null differs from empty text; key order and spacing in
     `json_columns` make no difference.
     """
-    fields = sorted((field for field in rows.schema if field.name not in by), key=lambda field: field.name)
-    canonical = rows.selectExpr(*by, *[f"{_canonical(field, json_columns)} AS `{field.name}`" for field in fields])
-    # The hash skips nulls, so each value is preceded by a flag that keeps it in its column.
-    values = ", ".join(f"`{field.name}` IS NULL, `{field.name}`" for field in fields)
-    sums = [F.expr(f"CAST(sum(CAST(xxhash64({seed}, {values}) AS DECIMAL(20, 0))) AS STRING)") for seed in (1, 2)]
+    names = sorted(name for name in rows.columns if name not in by)
+    canonical = rows.select(*by, *canonical_values(rows, names, json_columns))
+    sums = [F.sum(hashed).cast("string") for hashed in row_hashes(names)]
     return canonical.groupBy(*by).agg(F.count("*").alias("row_count"), F.md5(F.concat_ws(":", *sums)).alias("checksum"))
 
 
+def canonical_values(rows: DataFrame, names: Sequence[str], json_columns: Collection[str] = ()) -> list[Column]:
+    """These columns as plain values that are equal exactly where the originals count as equal."""
+    return [F.expr(_canonical(rows.schema[name], json_columns)).alias(name) for name in names]
+
+
+def row_hashes(names: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of some canonical columns, as decimals that can be summed without overflow."""
+    # The hash skips nulls, so each value is preceded by a flag that keeps it in its column.
+    values = ", ".join(f"`{name}` IS NULL, `{name}`" for name in names)
+    return [F.expr(f"CAST(xxhash64({seed}, {values}) AS DECIMAL(20, 0))") for seed in (1, 2)]
+
+
 def sorted_md5_digest(rows: DataFrame, by: str, text: Column) -> DataFrame:
     """`row_count` and a `checksum` per group that any system with MD5 and a sort can reproduce.
 

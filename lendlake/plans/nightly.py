@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendlake.archive import archiver
-from lendlake.archive.archiver import PURGED, PURGING, VERIFIED
+from lendlake.archive.archiver import PURGED, PURGING, VERIFIED, ArchiveMismatch
+from lendlake.archive.segments import archive_late_rows
 from lendlake.archive.tiers import ARCHIVED_TABLES, archive_table, hot_table
 from lendlake.ingest.loaders import FUND_TOKENS, POSITION_SAMPLE, RESERVES_V3, RESERVES_V4
 from lendlake.ingest.loading import Loader, ResponseLoader
@@ -30,24 +31,18 @@ SNAPSHOT_LOADERS = (RESERVES_V3, RESERVES_V4, FUND_TOKENS, POSITION_SAMPLE)
 TWO_MONTHS_ON = replace(DEFAULTS, now=datetime(2026, 11, 29, 3, tzinfo=UTC))
 
 
-class ArchiveMismatch(RuntimeError):
-    """Some days did not read back from the archive as they were written. Nothing has been purged."""
-
-    def __init__(self, failed_days: Mapping[str, Sequence[date]]) -> None:
-        super().__init__("; ".join(f"{name}: {', '.join(map(str, days))}" for name, days in failed_days.items()))
-        self.failed_days = failed_days
-
-
 def run_nightly(
     lake: Lake,
     tables: Sequence[str] = ARCHIVED_TABLES,
     dry_run: bool = False,
     clock: Callable[[], datetime] | None = None,
+    late_rows: bool = False,
 ) -> DataFrame:
     """Archive what is due and return all receipts. A dry run exports and verifies, but purges nothing.
 
     The run may stop at any point and be started again: a day's purge begins only once its receipt says so, and from
-    then on its archive is left alone. `clock` stamps the receipts and defaults to `settings.now`.
+    then on its archive is left alone. `clock` stamps the receipts and defaults to `settings.now`. Rows that arrived
+    for a purged day are reported, or with `late_rows` archived as a further segment of that day.
     """
     clock = clock or (lambda: lake.settings.now)
     receipts = archiver.load_receipts(lake)
@@ -67,6 +62,8 @@ def run_nightly(
 
     for name in held:
         closed = archiver.closed_days(name, receipts)
+        if closed and late_rows and not dry_run:
+            archive_late_rows(lake, name, closed, clock)
         if closed and (stranded := sorted(closed.intersection(hot_table(lake, name).days()))):
             logger.warning("%s has rows stranded on purged days: %s", name, ", ".join(map(str, stranded)))
     return archiver.read_receipts(lake)

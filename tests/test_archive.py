@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from lendlake import Lake
 from lendlake.archive import archiver
+from lendlake.archive.repair import damaged_days, evidence_table, repair_archive
+from lendlake.archive.segments import segment_receipts
 from lendlake.archive.tiers import LOADER_TABLES, archive_table, hot_table, read_all_tiers, read_with_tier_flags
 from lendlake.ingest.loaders import RESERVES_V3
 from lendlake.marts.build import build_mart
@@ -153,3 +155,87 @@ def test_verification_ignores_json_layout_and_notices_a_missing_day(lake, origin
     assert verdicts == [(OLD_DAYS[0], 1, True), (OLD_DAYS[1], 0, False), (FIRST_HOT_DAY, 0, False)]
     assert values_of(archiver.read_receipts(lake), "day") == OLD_DAYS[:1]
     assert_same_rows(lake.raw(TABLE), original)
+
+
+def test_late_rows_become_further_segments_and_no_earlier_one_is_rewritten(spark, lake, original):
+    run_nightly(lake)
+    everything = original
+    for night in (2, 3):
+        archived, late = data_files(archive_table(lake, TABLE).folder), add_late_row(lake)
+        lake.add_raw(TABLE, late)
+        everything = everything.unionByName(late).unionByName(late)
+        run_nightly(lake.with_settings(now=at(night, month=10), hot_days=62), late_rows=True)
+        assert archived < data_files(archive_table(lake, TABLE).folder)
+    receipts = segment_receipts(lake, TABLE).where(F.col("day") == OLD_DAYS[0])
+    assert rows_of(receipts, "segment_no", "archived_on", "row_count", "day_rows") == [
+        (1, on(30), 1, 5),
+        (2, on(1, month=10), 2, 5),
+        (3, on(2, month=10), 2, 5),
+    ]
+    assert [spark.read.parquet(path).count() for _, path in rows_of(receipts, "segment_no", "object_path")] == [1, 2, 2]
+    assert hot_table(lake, TABLE).days() == [FIRST_HOT_DAY]
+    assert_same_rows(read_all_tiers(lake, TABLE), everything)
+    files = data_files(lake.root)
+    run_nightly(lake, late_rows=True)
+    assert data_files(lake.root) == files
+
+
+@pytest.mark.parametrize(
+    ("step", "after", "segments"), [("swap", False, [1, 2]), ("swap", True, [1, 1, 1]), ("retire", True, [1, 1, 1])]
+)
+def test_a_stopped_segment_neither_doubles_nor_loses_rows(lake, original, step, after, segments):
+    run_nightly(lake)
+    everything = original.unionByName(add_late_row(lake))
+    with stop_at(Table, step, after), pytest.raises(Stopped):
+        run_nightly(lake, late_rows=True)
+    everything = everything.unionByName(add_late_row(lake))
+    assert_same_rows(read_all_tiers(lake, TABLE), everything)
+    run_nightly(lake, late_rows=True)
+    assert_same_rows(lake.raw(TABLE).unionByName(archive_table(lake, TABLE).read()), everything)
+    assert values_of(segment_receipts(lake, TABLE).where(F.col("day") == OLD_DAYS[0]), "row_count") == segments
+
+
+def test_rows_of_an_interrupted_first_purge_are_not_archived_again_as_late(lake, original):
+    with stop_at(archiver, "purge"), pytest.raises(Stopped):
+        run_nightly(lake)
+    everything = original.unionByName(add_late_row(lake))
+    run_nightly(lake, late_rows=True)
+    assert_same_rows(lake.raw(TABLE).unionByName(archive_table(lake, TABLE).read()), everything)
+
+
+def test_a_segment_that_does_not_read_back_changes_nothing(lake, original, monkeypatch):
+    run_nightly(lake)
+    add_late_row(lake)
+    files, write = data_files(lake.root), Table.write_aside
+    monkeypatch.setattr(Table, "write_aside", lambda table, rows: write(table, rows.replace("late", "damaged")))
+    with pytest.raises(ArchiveMismatch):
+        run_nightly(lake, late_rows=True)
+    assert data_files(lake.root) == files
+
+
+def test_repair_names_each_difference_and_rewrites_only_damaged_days(spark, lake, original):
+    run_nightly(lake)
+    add_late_row(lake)
+
+    def snapshots(*rows):
+        return raw_rows(spark, TABLE, [{"snapshot_id": -key} | row for key, row in rows], fetched_at=at(5))
+
+    archive, plain = archive_table(lake, TABLE), {}
+    lake.add_raw(TABLE, snapshots((1, plain), (2, plain), (3, plain), (4, {"payload": '{"a":1,"b":2}'})))
+    # The damage is made up.
+    altered, respaced = {"symbol": "", "ltv": 0.5}, {"payload": '{ "b": 2, "a": 1 }'}
+    archive.append(snapshots((2, plain), (2, plain), (3, plain), (3, altered), (4, respaced), (5, plain)))
+    archive.append(original.where(F.col("day") == FIRST_HOT_DAY))
+    untouched = {path for path in data_files(lake.root / "archive") if str(on(5)) not in str(path)}
+    untouched |= data_files(lake.root / "raw")
+
+    assert rows_of(repair_archive(lake, TABLE), "-snapshot_id", "* EXCEPT (day, snapshot_id)") == [
+        (1, 1, 0, "missing", None, 1),
+        (2, 1, 2, "doubled", None, 1),
+        (3, 1, 2, "changed", "ltv,symbol", 1),
+        (5, 0, 1, "unexpected", None, 0),
+    ]
+    assert values_of(lake.table(evidence_table(TABLE)).read(), "tier") == ["archive"] * 5 + ["hot"] * 3
+    assert untouched < data_files(lake.root) and damaged_days(lake, TABLE) == []
+    assert (on(5), "verified") in rows_of(archiver.read_receipts(lake), "day", "state")
+    assert repair_archive(lake, TABLE).isEmpty()
