@@ -84,6 +84,11 @@ def parse_history(responses: DataFrame) -> DataFrame:
 
 def parse_transactions(responses: DataFrame) -> DataFrame:
     """One row per deposit or redemption, from its first mention. `day` is the day it was created, if known."""
+    return first_per_key(transaction_mentions(responses), ["event_key"], FIRST_MENTION).drop("response_id", "item_no")
+
+
+def transaction_mentions(responses: DataFrame) -> DataFrame:
+    """One row for every time that a page lists a deposit or redemption."""
     key_fields = [F.coalesce(f"item.{name}", F.lit(MISSING_FIELD)) for name in EVENT_KEY_FIELDS]
     mentions = (
         list_items(answers(responses, "fund_transactions"), "data.investorTransactions.items", TRANSACTION)
@@ -108,8 +113,7 @@ def parse_transactions(responses: DataFrame) -> DataFrame:
             *epochs(created_at="item.createdAt"),
         )
     )
-    first = first_per_key(mentions, ["event_key"], FIRST_MENTION)
-    return first.drop("response_id", "item_no").withColumn("day", utc_day("created_at"))
+    return mentions.withColumn("day", utc_day("created_at"))
 
 
 def _active_pools(responses: DataFrame) -> DataFrame:

@@ -4,28 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.functions import ColumnOrName
 from lendlake.operators.joins import matching, not_matching, union_all
-from lendlake.operators.ordered import apart_if_hot, with_neighbours
+from lendlake.operators.ordered import apart_if_hot, carry_forward, with_neighbours, with_rank
 
 VERSION_ORDER = ("fetched_at", "run_id")
 
 
-def with_changed_flag(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+def with_changed_flag(
+    versions: DataFrame, keys: Sequence[str], values: Sequence[str], order: Sequence[ColumnOrName] = VERSION_ORDER
+) -> DataFrame:
     """Add `changed`: whether the values differ from the version just before, null for a key's first version.
 
     Null equals null, and a return to an older value is a change.
     """
     current = F.struct(*values)
-    compared = apart_if_hot(versions, keys, lambda rows, hot: with_neighbours(rows, keys, VERSION_ORDER, current, hot))
+    compared = apart_if_hot(versions, keys, lambda rows, hot: with_neighbours(rows, keys, order, current, hot))
     return compared.select(*versions.columns, (F.col("previous") != current).alias("changed"))
 
 
-def changed_versions(versions: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """Each key's first version and every version that differs from the one before it."""
-    return with_changed_flag(versions, keys, values).where("changed IS NOT FALSE").drop("changed")
+def changed_versions(
+    versions: DataFrame, keys: Sequence[str], values: Sequence[str], known: Column | None = None
+) -> DataFrame:
+    """Each key's first version and every version that differs from the one before it.
+
+    The versions that are `known` are only there to be compared with, and neither they nor their repeats are returned.
+    """
+    order = VERSION_ORDER if known is None else [*VERSION_ORDER, ~known]
+    changes = with_changed_flag(versions, keys, values, order).where("changed IS NOT FALSE").drop("changed")
+    return changes if known is None else changes.where(~known)
 
 
 def versions_to_append(history: DataFrame, batch: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -33,3 +43,26 @@ def versions_to_append(history: DataFrame, batch: DataFrame, keys: Sequence[str]
     stored = matching(history, batch, keys).select(*keys, *VERSION_ORDER, *values)
     unseen = not_matching(batch, stored, [*keys, "run_id"]).withColumn("_unseen", F.lit(True))
     return changed_versions(union_all([unseen, stored]), keys, values).where("_unseen").drop("_unseen")
+
+
+def dated_versions(readings: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+    """Fold readings, one per key and time, into one row for each stretch in which the values stayed the same.
+
+    A version has its `version_no` from 1, its number of `readings` and the times of the first and the last,
+    `valid_from` and `last_seen_at`. It is valid up to `valid_to`, the start of the next one. Null equals only null.
+    """
+    current = F.struct(*values)
+
+    def fold(rows: DataFrame, hot: bool) -> DataFrame:
+        compared = with_neighbours(rows, keys, [time], current, hot)
+        started = compared.withColumn("valid_from", F.when(~F.col("previous").eqNullSafe(current), F.col(time)))
+        grouped = carry_forward(started.drop("previous", "next"), keys, [time], "valid_from", hot)
+        versions = grouped.groupBy(*keys, "valid_from", *values).agg(
+            F.max(time).alias("last_seen_at"), F.count("*").alias("readings")
+        )
+        numbered = with_rank(versions, keys, ["valid_from"], "version_no", hot)
+        return with_neighbours(numbered, keys, ["valid_from"], F.col("valid_from"), hot).selectExpr(
+            *keys, "version_no", "valid_from", "next AS valid_to", "last_seen_at", "readings", *values
+        )
+
+    return apart_if_hot(readings.select(*keys, time, *values), keys, fold)

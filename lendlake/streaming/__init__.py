@@ -1,6 +1,6 @@
 """Streams that keep tables current between hourly runs.
 
-Feeds deliver some rows days late, and a watermark would drop those. So all but one of these streams keep what they
-know in tables instead of the state store, and give the same result for any order of arrival. Spark repeats a batch
-that was interrupted; every sink is written so that this changes nothing.
+Feeds deliver some rows days late, and a watermark on their times would drop those. So all but one of these streams back
+what they hold in the state store with tables, and count a row however late it is. Spark repeats a batch that was
+interrupted; every sink is written so that this changes nothing.
 """

@@ -1,4 +1,8 @@
-"""Each investor's net flow of fund tokens, kept current from overlapping transaction pages."""
+"""Each investor's net flow of fund tokens, kept current from overlapping transaction pages.
+
+Even a small batch has accounts in nearly every bucket of balances. So a batch only stores its own changes, which
+readers add, and those are folded into the balances now and then.
+"""
 
 from __future__ import annotations
 
@@ -6,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.ingest.funds import DEPOSIT_TYPES, parse_transactions
+from lendlake.operators.joins import union_all
 from lendlake.session import cached
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import API_RESPONSES
 from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream, accumulate
+from lendlake.streaming.runner import Stream
 
 # A transaction's key covers its creation time, so a repeat is looked for in that day's partition only.
-TRANSACTIONS = TableSpec("investor_transactions", ["event_key"], layer="streams")
-# A batch rewrites only the buckets that its accounts fall in.
+TRANSACTIONS = TableSpec("investor_transactions", ["event_key"], layer="streams", indexed=True)
 BALANCES = TableSpec("investor_balances", ["bucket", "account", "token_id"], partition="bucket", layer="streams")
+# Batches write their changes to this many slots in turn, and the first slot's batch folds them all in.
+CHANGE_SLOTS = 32
+CHANGES = TableSpec("investor_balance_changes", partition="slot", layer="streams", rebalance=False)
 
 # A running sum may pass 38 digits and come back, so it is kept as `high * _LIMB + low`, where neither overflows.
 _LIMB = f"{10**20}BD"
@@ -26,7 +33,7 @@ def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     mentioned = parse_transactions(batch).dropna(subset=["account", "token_id"])
     with cached(mentioned.withColumn("batch_id", F.lit(batch_id).cast("bigint"))) as stamped:
         transactions.insert_absent(stamped)
-        stored = transactions.read_partitions_of(stamped)
+        stored = transactions.read_holding(stamped)
 
     # The stamp finds the batch's new transactions also when an earlier attempt has stored them.
     sign = F.when(F.col("tx_type").isin(*DEPOSIT_TYPES), 1).otherwise(-1)
@@ -39,9 +46,25 @@ def _update_balances(lake: Lake, batch: DataFrame, batch_id: int) -> None:
         f"CAST(sign * (zeroifnull(token_amount) DIV {_LIMB}) AS DECIMAL(38, 0)) AS high",
         f"CAST(sign * (zeroifnull(token_amount) % {_LIMB}) AS DECIMAL(38, 0)) AS low",
         "created_at AS last_created_at",
+        "batch_id",
     )
+    changes, slot = lake.table(CHANGES), batch_id % CHANGE_SLOTS
+    changes.replace_partitions(_summed(flows).withColumn("slot", F.lit(slot)))
+    if slot == 0:
+        lake.table(BALANCES).merge(changes.read().drop("slot"), _with_changes)
+
+
+def _with_changes(balances: DataFrame, changes: DataFrame) -> DataFrame:
+    """A balance remembers the last batch that it took in, so no change counts twice, whenever a fold stopped."""
+    folded = balances.selectExpr(*BALANCES.keys, "batch_id AS folded")
+    pending = changes.join(folded, list(BALANCES.keys), "left").where("(batch_id > folded) IS NOT FALSE")
+    return _summed(union_all([balances, pending]))
+
+
+def _summed(flows: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("transactions", "high", "low")]
-    accumulate(lake.table(BALANCES), flows, batch_id, [*sums, F.max("last_created_at").alias("last_created_at")])
+    latest = [F.max(name).alias(name) for name in ("last_created_at", "batch_id")]
+    return flows.groupBy(*BALANCES.keys).agg(*sums, *latest)
 
 
 def _bucket_count(lake: Lake) -> int:
@@ -57,7 +80,7 @@ INVESTOR_BALANCES = Stream("investor_balances", API_RESPONSES, _update_balances)
 
 def read_balances(lake: Lake) -> DataFrame:
     """Deposits minus redemptions per account and token, in exact base units; null beyond 38 digits."""
-    carried = lake.table(BALANCES).read().withColumns(
+    carried = _with_changes(lake.table(BALANCES).read(), lake.table(CHANGES).read()).withColumns(
         {"high": F.expr(f"high + low DIV {_LIMB}"), "low": F.expr(f"low % {_LIMB}")}
     )
     # The limbs may differ in sign. Moving one unit down keeps the product in range whenever the total is.

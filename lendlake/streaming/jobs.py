@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS, MARKETS
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake
-from lendlake.streaming import alerts, investors, liquidations, markets, tvl
+from lendlake.streaming import alerts, investors, lateness, liquidations, markets, transactions, tvl
 from lendlake.streaming.runner import Stream
 
 # Every batch of a replay reaches all buckets, however many there are.
@@ -19,6 +19,8 @@ STREAMS = {
         markets.MARKET_INGEST,
         markets.MARKET_CLOSES,
         markets.WATERMARKED_MARKET_CLOSES,
+        lateness.LATE_MARKET_SNAPSHOTS,
+        transactions.TRANSACTION_INGEST,
         investors.INVESTOR_BALANCES,
         liquidations.LIQUIDATION_TOTALS,
         tvl.TVL_CHANGES,
@@ -46,6 +48,20 @@ def stream_close_bounded_state(spark: SparkSession, data_dir: str, settings: Set
     return markets.read_watermarked_closes(lake)
 
 
+def ignored_market_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per market and day, the snapshots that came over `lookback_days` late, and whether they change its close."""
+    lake = Lake.scratch(spark, data_dir, settings)
+    lateness.LATE_MARKET_SNAPSHOTS.replay(lake, lake.raw("market_snapshots"), by="snapshot_id")
+    return lateness.read_ignored(lake)
+
+
+def stream_transaction_dedup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Every investor transaction once, from a stream that remembers only the keys that arrived lately."""
+    lake = Lake.scratch(spark, data_dir, settings)
+    transactions.TRANSACTION_INGEST.replay(lake, INVESTOR_TRANSACTIONS.responses(lake))
+    return INVESTOR_TRANSACTIONS.stored(lake).drop("source_id", "day")
+
+
 def stream_investor_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each investor's net token flow, with every transaction counted once."""
     lake = Lake.scratch(spark, data_dir).with_settings(balance_buckets=REPLAY_BUCKETS)

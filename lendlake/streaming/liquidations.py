@@ -16,7 +16,7 @@ from lendlake.sources.table import TableSpec
 from lendlake.streaming.runner import Stream
 
 # The first delivery of each event. Later ones are not kept.
-EVENTS = TableSpec("liquidation_events", ["event_id"], layer="streams", key_fixes_partition=False)
+EVENTS = TableSpec("liquidation_events", ["event_id"], layer="streams", key_fixes_partition=False, indexed=True)
 TOTALS = TableSpec("liquidation_totals", ["day", "protocol"], layer="streams")
 # Events that the hourly build's lookback has missed, and that need a backfill.
 LATE_EVENTS = TableSpec("late_liquidations", ["event_id"], layer="streams")
@@ -25,14 +25,14 @@ LATE_EVENTS = TableSpec("late_liquidations", ["event_id"], layer="streams")
 def _update_totals(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     """Recompute the days of the batch's events, from the stored events of those days alone.
 
-    Deliveries of one event may disagree on its day, so its id, and no other column, is looked for in all days. The
+    Deliveries of one event may disagree on its day, so the key index finds the files that hold its id. The
     events are stored last: a batch that is repeated then finds the same days, or has nothing left to do.
     """
     table, deliveries = lake.table(EVENTS), batch
     table.recover()
     dated = batch.select("day")
     if table.exists():
-        known = table.read().join(broadcast_if_few(batch.select("event_id")), "event_id", "left_semi")
+        known = table.read_holding(batch).join(broadcast_if_few(batch.select("event_id")), "event_id", "left_semi")
         dated = dated.union(known.select("day"))
     dated = checkpointed(dated.distinct())
     days = [row.day for row in dated.collect()]

@@ -9,13 +9,13 @@ from lendlake.functions.times import utc_day
 from lendlake.ingest.loaders import MARKETS
 from lendlake.marts import staging
 from lendlake.marts.lending import MARKET, MARKET_DAY
-from lendlake.session import cached
+from lendlake.monitoring.stream_log import read_stream_runs, stream_health
+from lendlake.session import cached, checkpointed
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import API_RESPONSES, MARKET_SNAPSHOTS
 from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream, accumulate, batch_log, log_batch
+from lendlake.streaming.runner import Stream, accumulate, log_batch
 
-INGEST_LOG = batch_log("market_ingest_batches")
 CLOSES = TableSpec("market_closes", MARKET_DAY, layer="streams")
 WATERMARKED_CLOSES = TableSpec("watermarked_market_closes", MARKET_DAY, layer="streams")
 IGNORED_SNAPSHOTS = TableSpec("ignored_market_snapshots", MARKET_DAY, partition=None, layer="streams")
@@ -25,7 +25,8 @@ def _load_pages(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     pages = batch.where(F.col("endpoint").isin(*MARKETS.endpoints))
     with cached(MARKETS.parse(MARKETS.set_aside(lake, pages), lake)) as rows:
         MARKETS.store(lake, MARKETS.table, rows, pages)
-        log_batch(lake.table(INGEST_LOG), rows.agg(F.count("*").alias("rows_written")), batch_id)
+        read = F.lit(pages.count()).cast("bigint").alias("rows_read")
+        log_batch(lake.table(MARKET_INGEST.log), rows.agg(read, F.count("*").alias("rows_written")), batch_id)
 
 
 def _candidate_close() -> Column:
@@ -63,6 +64,22 @@ MARKET_CLOSES = Stream("market_closes", MARKET_SNAPSHOTS, _fold_closes)
 WATERMARKED_MARKET_CLOSES = Stream("watermarked_market_closes", MARKET_SNAPSHOTS, _merge_closes, _windowed_closes)
 
 
+def ingest_health(lake: Lake) -> DataFrame:
+    """One row on the loading stream as its stored log and sink show it at `settings.now`."""
+    runs = read_stream_runs(lake).where(F.col("job").endswith(f".{MARKET_INGEST.name}"))
+    stored = MARKETS.stored(lake).count() if lake.table(MARKETS.table).exists() else 0
+    report = stream_health(runs, lake.settings.now).select(
+        F.lit(lake.settings.now).alias("checked_at"),
+        F.col("status").alias("run_status"),
+        F.col("rows_read").alias("responses"),
+        "rows_written",
+        F.lit(stored).cast("bigint").alias("sink_rows"),
+        "last_progress_at",
+        "health",
+    )
+    return checkpointed(report)
+
+
 def read_closes(lake: Lake, table: TableSpec = CLOSES) -> DataFrame:
     """The closes that a stream has stored, with the number of snapshots behind each."""
     return lake.table(table).read().select(*MARKET_DAY, "close.*", "snapshots").drop("snapshot_id")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendlake.functions.times import utc_day
 from lendlake.operators.joins import not_matching, union_all
-from lendlake.session import spread
+from lendlake.session import session_with, spread
 from lendlake.sources.folder import Folder
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import RawTable
@@ -19,29 +20,45 @@ from lendlake.sources.table import Table, TableSpec
 
 REPLAY_DELIVERIES = 3
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+# State that may outgrow memory is kept in RocksDB, and a batch saves only what it changed. Nothing here waits for a
+# watermark to pass, so expired state can stay until the next batch that has rows.
+ON_DISK_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Stream:
     """Reads Parquet files in the schema of `source` as they land, and hands each batch to `sink`.
 
-    `aggregate` is for a stream that keeps its state in Spark; its sink gets the groups that a batch has changed.
+    `stateful` is a step before the sink that keeps state in Spark. `conf` holds settings for this stream alone.
     """
 
     name: str
     source: RawTable
     sink: Callable[[Lake, DataFrame, int], None]
-    aggregate: Callable[[Lake, DataFrame], DataFrame] | None = None
+    stateful: Callable[[Lake, DataFrame], DataFrame] | None = None
+    conf: Mapping[str, str] | None = None
+
+    @property
+    def log(self) -> TableSpec:
+        """Where a sink that loads a raw table counts each batch's `rows_read` and `rows_written`."""
+        return batch_log(f"{self.name}_batches")
 
     def start(
         self, lake: Lake, landing: str, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Go on from the checkpoint in the lake: `every` interval, or without one until all landed files are done."""
-        reader = lake.spark.readStream.schema(self.source.schema).option("recursiveFileLookup", True)
+        spark = session_with(lake.spark, self.conf) if self.conf else lake.spark
+        reader = spark.readStream.schema(self.source.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         rows = reader.parquet(landing).withColumn("day", utc_day(self.source.time))
         return (
-            (self.aggregate(lake, rows) if self.aggregate else rows)
+            (self.stateful(lake, rows) if self.stateful else rows)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (lake.root / "streams" / "_checkpoints" / self.name).path)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
@@ -49,15 +66,17 @@ class Stream:
             .start()
         )
 
-    def replay(self, lake: Lake, rows: DataFrame, deliveries: int = REPLAY_DELIVERIES) -> None:
-        """Fill a new lake from stored rows, delivered in order of fetch time. The stream stops after each delivery."""
-        fetched = F.unix_seconds("fetched_at")
+    def replay(
+        self, lake: Lake, rows: DataFrame, deliveries: int = REPLAY_DELIVERIES, by: str = "unix_seconds(fetched_at)"
+    ) -> None:
+        """Fill a new lake from stored rows, delivered in the order of `by`. The stream stops after each delivery."""
+        arrival = F.expr(by)
         shares = [(number + 1) / deliveries for number in range(deliveries)]
-        bounds = rows.agg(F.percentile_approx(fetched, shares, 100)).first()[0]
+        bounds = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0]
         with Folder.scratch(lake.spark, "replay") as folder:
             outbox, landing = folder / "outbox", folder / "landing"
             if bounds:
-                delivery = sum((fetched > bound).cast("int") for bound in bounds)
+                delivery = sum(((arrival > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
                 numbered = spread(rows, self.source.spec.keys).withColumn("delivery", delivery)
                 numbered.write.partitionBy("delivery").parquet(outbox.path)
             else:
@@ -69,6 +88,21 @@ class Stream:
                     self.start(lake, landing.path).awaitTermination()
 
 
+@contextmanager
+def computed_once(lake: Lake, batch: DataFrame) -> Iterator[DataFrame]:
+    """A batch, stored for the length of a block. Each further pass over a stateful one would repeat its update."""
+    with Folder.scratch(lake.spark, "batch") as folder:
+        yield folder.store(batch)
+
+
+def begin_batch(lake: Lake, stream: Stream, batch_id: int) -> bool:
+    """Note that a sink begins a batch, and return whether an earlier attempt at it may have written anything."""
+    note = f"begun-{stream.name}"
+    begun = lake.note(note)
+    lake.set_note(note, batch_id)
+    return begun != (batch_id - 1 if batch_id else None)
+
+
 def batch_log(name: str) -> TableSpec:
     """A table of everything that a stream has seen, with one partition per batch."""
     return TableSpec(name, partition="batch_id", layer="streams", rebalance=False)

@@ -1,32 +1,97 @@
-"""A history of third-party TVL that holds a version only where its amounts changed."""
+"""A history of third-party TVL that holds a version only where its amounts changed.
+
+The state store keeps the last version of every figure, so a version that arrives in order is judged without reading
+any table. One that arrives late can turn its successor into a change or out of one. Only then is the figure's history
+made again, from the log of all fetches.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lendlake.ingest.tvl import TVL_AMOUNTS
-from lendlake.operators.versions import VERSION_ORDER, changed_versions
+from lendlake.operators.joins import broadcast_if_few, matching, not_matching
+from lendlake.operators.versions import changed_versions
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import TVL_VERSIONS
 from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream
+from lendlake.streaming.runner import ON_DISK_STATE, Stream, begin_batch, computed_once
 
 _KEYS = ("slug", "chain", "day")
 
-# Unchanged versions are remembered too: one turns into a change when a late version lands just before it.
 FETCHES = TableSpec("tvl_fetches_by_day", [*_KEYS, "run_id"], layer="streams")
 HISTORY = TableSpec("tvl_changes", [*_KEYS, "run_id"], layer="streams")
 
+# A state entry holds this many days of one series, because a fetch restates many days and each entry costs a call.
+DAYS_PER_STATE = 128
+
+# A version as the state store sees it. Its amounts are JSON text, in which null and NaN stay apart.
+_VERSION = {"day": "INT", "fetched_at": "BIGINT", "run_id": "BIGINT", "amounts": "STRING"}
+
+
+def _against_last_versions(lake: Lake, fetches: DataFrame) -> DataFrame:
+    """Give each version the `role` next or late, and add as previous the last known one of every figure concerned."""
+    fields = list(_VERSION)
+
+    def compare(key, parts, state):
+        before = pd.DataFrame(dict(zip(fields, state.getOption or [[]] * len(fields))))
+        known = dict(zip(before.day, zip(before.fetched_at, before.run_id)))
+        last, days = [before] if known else [], set()
+        for part in parts:
+            versions = zip(part.day, zip(part.fetched_at, part.run_id))
+            roles = ["late" if day in known and version < known[day] else "next" for day, version in versions]
+            yield part[fields].assign(slug=key[0], chain=key[1], role=roles)
+            days.update(part.day)
+            last = [pd.concat([*last, part[fields]]).sort_values(fields).drop_duplicates("day", keep="last")]
+        if days & known.keys():
+            yield before[before.day.isin(days)].assign(slug=key[0], chain=key[1], role="previous")
+        state.update(tuple(last[0][name].tolist() for name in fields))
+
+    plain = fetches.selectExpr(
+        "slug",
+        "chain",
+        f"unix_date(tvl_date) DIV {DAYS_PER_STATE} AS period",
+        "unix_date(tvl_date) AS day",
+        "unix_micros(fetched_at) AS fetched_at",
+        "run_id",
+        f"to_json(struct({', '.join(TVL_AMOUNTS)})) AS amounts",
+    )
+    compared = plain.groupBy("slug", "chain", "period").applyInPandasWithState(
+        compare,
+        ", ".join(["slug STRING, chain STRING, role STRING", *(f"{name} {kind}" for name, kind in _VERSION.items())]),
+        ", ".join(f"{name} ARRAY<{kind}>" for name, kind in _VERSION.items()),
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
+    return compared.withColumns(
+        {
+            "day": F.date_from_unix_date("day"),
+            "fetched_at": F.timestamp_micros("fetched_at"),
+            "amounts": F.from_json("amounts", ", ".join(f"{name} DOUBLE" for name in TVL_AMOUNTS)),
+        }
+    ).selectExpr("* EXCEPT (amounts)", "amounts.*")
+
 
 def _update_history(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    fetches = lake.table(FETCHES)
-    versions = batch.selectExpr("slug", "chain", "tvl_date AS day", *VERSION_ORDER, *TVL_AMOUNTS)
-    # A version that is delivered twice, or stored twice by a repeated batch, follows itself and so counts as unchanged.
-    fetches.append(versions)
-    lake.table(HISTORY).replace_partitions(changed_versions(fetches.read_partitions_of(versions), _KEYS, TVL_AMOUNTS))
+    fetches, history = lake.table(FETCHES), lake.table(HISTORY)
+    # An earlier attempt at the batch may have stored changes already, so then all its figures are made again.
+    needs_repair = (F.col("role") == "late") | F.lit(begin_batch(lake, TVL_CHANGES, batch_id))
+    with computed_once(lake, batch) as versions:
+        # A version that is stored twice follows itself, and so counts as unchanged.
+        fetches.append(versions.where("role <> 'previous'").drop("role"))
+        in_order, figures = versions, versions.where(needs_repair).select(*_KEYS).distinct()
+        if count := figures.count():
+            few = broadcast_if_few(figures, count)
+            all_versions = matching(fetches.read_partitions_of(figures), few, _KEYS)
+            history.replace_groups(figures, changed_versions(all_versions, _KEYS, TVL_AMOUNTS))
+            in_order = not_matching(versions, few, _KEYS)
+        history.append(changed_versions(in_order, _KEYS, TVL_AMOUNTS, known=F.col("role") == "previous").drop("role"))
 
 
-TVL_CHANGES = Stream("tvl_changes", TVL_VERSIONS, _update_history)
+TVL_CHANGES = Stream("tvl_changes", TVL_VERSIONS, _update_history, _against_last_versions, ON_DISK_STATE)
 
 
 def read_history(lake: Lake) -> DataFrame:
