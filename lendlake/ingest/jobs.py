@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +10,8 @@ from pyspark.sql import functions as F
 from lendlake.functions.times import midnight
 from lendlake.ingest import clusters, loaders
 from lendlake.ingest.loading import Loader, ResponseLoader, read_faults
-from lendlake.monitoring.ledger import refresh_source_status
 from lendlake.monitoring.run_log import RunLog
+from lendlake.monitoring.silence import watch_sources
 from lendlake.session import checkpointed, run_together
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
@@ -45,7 +44,7 @@ def market_load_log(spark: SparkSession, data_dir: str, settings: Settings = DEF
     loader.run(lake)
     log.finish(loader.job, loader.rows_logged(lake), loader.last_error(lake), loader.source)
     log.flush()
-    refresh_source_status(replace(lake, data_dir=None))
+    watch_sources(lake, [loader])
     return loader.read_log(lake)
 
 

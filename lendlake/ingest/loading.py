@@ -56,6 +56,10 @@ class Loader(ABC):
     source: Source
     table: TableSpec
 
+    @property
+    def product(self) -> str:
+        return self.job.partition(".")[0]
+
     @property
     @abstractmethod
     def log(self) -> TableSpec:

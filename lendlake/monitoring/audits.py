@@ -104,3 +104,16 @@ def mart_days(marts: Mapping[str, DataFrame]) -> DataFrame:
         .groupBy("mart", "day")
         .agg(F.count("*").alias("row_count"), F.sum("usd").alias("total_usd"), F.max("as_of").alias("as_of"))
     )
+
+
+def redeliveries(deliveries: DataFrame) -> DataFrame:
+    """The liquidations that were delivered more than once, and whether their time or their amounts changed."""
+    amounts = F.struct("collateral_usd", "debt_usd")
+    events = deliveries.groupBy("event_id").agg(
+        F.count("*").alias("deliveries"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+        (F.min("ts") != F.max("ts")).alias("retimed"),
+        (F.min(amounts) != F.max(amounts)).alias("repriced"),
+    )
+    return events.where("deliveries > 1")

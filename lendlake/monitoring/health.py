@@ -30,7 +30,7 @@ class Health:
 def check_health(
     runs: DataFrame, sources: DataFrame, settings: Settings = DEFAULTS, require_build: bool = True
 ) -> Health:
-    """Find jobs whose latest run just failed, sources that are broken or overdue, and a missing build.
+    """Find jobs whose latest run just failed, sources that are not ok or overdue, and a missing build.
 
     A finding is only a warning if `settings.warn_only` names its subject or its product.
     """
@@ -47,7 +47,7 @@ def check_health(
     )
     stale_sources = (
         sources.withColumn("age_hours", age_hours("last_seen_at", settings.now))
-        .where("last_status = 'broken' OR age_hours > expected_hours")
+        .where("last_status <> 'ok' OR age_hours > expected_hours")
         .selectExpr(
             "'stale_source' AS finding",
             "product || '/' || source_id AS subject",

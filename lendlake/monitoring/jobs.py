@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lendlake.monitoring import audits, ledger
+from lendlake.archive.tiers import read_by_key
+from lendlake.functions.times import midnight
+from lendlake.monitoring import audits, drift, ledger, silence
 from lendlake.monitoring.health import check_health
 from lendlake.settings import DEFAULTS, Settings
 from lendlake.sources.lake import Lake, read_input
@@ -32,6 +36,29 @@ def health_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     return health.findings
 
 
+def source_silence_alarms(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    expected_hours: Mapping[str, float] = silence.EXPECTED_HOURS,
+) -> DataFrame:
+    """Every time that a source gave no usable answer for longer than expected, and when it answered again."""
+    return silence.refresh_alarms(Lake.scratch(spark, data_dir, settings), expected_hours)
+
+
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of each endpoint's responses per run, and whether it appeared, vanished or changed its type."""
+    return drift.schema_drift(drift.store_profiles(Lake.scratch(spark, data_dir)))
+
+
+def liquidation_redeliveries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The liquidations delivered within the lookback that came more than once, found through the key index."""
+    lake, name = Lake.scratch(spark, settings=settings), "liquidation_events"
+    lake.add_raw(name, read_input(spark, data_dir, name))
+    recent = read_input(spark, data_dir, name).where(F.col("fetched_at") >= midnight(settings.lookback_start))
+    return audits.redeliveries(read_by_key(lake, name, recent.select("event_id")))
+
+
 def partial_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows and daily closes that rest on runs which failed or never finished."""
     snapshots = {name: read_input(spark, data_dir, name) for name in audits.SNAPSHOT_ENTITIES}

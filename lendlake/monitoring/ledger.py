@@ -49,8 +49,8 @@ def source_status(events: DataFrame) -> DataFrame:
     )
 
 
-def refresh_source_status(lake: Lake) -> DataFrame:
-    """Upsert the sources of the run log into the stored status table, and return that table."""
-    table = lake.table(SOURCE_STATUS)
-    table.merge(source_status(lake.raw("run_events")))
+def refresh_source_status(lake: Lake, source_id: str | None = None) -> DataFrame:
+    """Upsert the sources of the run log, or one of them, into the stored status table, and return that table."""
+    table, events = lake.table(SOURCE_STATUS), lake.raw("run_events")
+    table.merge(source_status(events.where(F.col("source_id") == source_id) if source_id else events))
     return table.read()

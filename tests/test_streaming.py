@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pytest
@@ -9,23 +10,32 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lendlake import Lake
-from lendlake.ingest.loaders import MARKETS
+from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS, MARKETS
+from lendlake.monitoring.gate import check_lake
+from lendlake.monitoring.stream_log import run_stream
 from lendlake.sources.lake import read_input
+from lendlake.sources.table import Table
 from lendlake.statements import statement
-from lendlake.streaming import alerts, investors, liquidations, markets, tvl
+from lendlake.streaming import alerts, investors, lateness, liquidations, markets, tvl
+from lendlake.streaming.transactions import TRANSACTION_INGEST
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_same_rows,
     at,
     counted_jobs,
     data_files,
+    jobs_of,
     on,
     page,
     raw_rows,
     response,
     rows_of,
+    scanned_rows,
     shuffled_rows,
     started_together,
+    stop_at,
+    values_of,
 )
 
 STREAMS = {
@@ -41,6 +51,24 @@ STREAMS = {
 }
 
 
+def run_with_a_repeated_batch(stream, lake, landing):
+    def stop_before_the_checkpoint(lake, batch, batch_id):
+        stream.sink(lake, batch, batch_id)
+        if batch_id == 1:
+            raise Stopped
+
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        replace(stream, sink=stop_before_the_checkpoint).start(lake, landing, files_per_batch=1).awaitTermination()
+    stream.start(lake, landing, files_per_batch=1).awaitTermination()
+
+
+def deposits(*hashes, **columns):
+    """A made-up page with one deposit of one unit for each transaction hash."""
+    deposit = {"account": "0xA", "tokenId": "t", "type": "SYNC_DEPOSIT", "tokenAmount": "1"}
+    items = [deposit | {"createdAtTxHash": tx_hash} for tx_hash in hashes]
+    return response("fund_transactions", page("investorTransactions", items), **columns)
+
+
 @pytest.fixture
 def deliver(spark, lake, tmp_path):
     """Land made-up rows as one batch and run the stream over them."""
@@ -65,15 +93,7 @@ def shuffled_runs(spark, small_data_dir, tmp_path_factory, request):
         landing = str(folder / f"{name}-landing")
         rows = read_input(spark, small_data_dir, stream.source.spec.name)
         rows.repartition(3, F.rand(seed=1)).write.parquet(landing)
-
-        def stop_before_the_checkpoint(lake, batch, batch_id):
-            stream.sink(lake, batch, batch_id)
-            if batch_id == 1:
-                raise Stopped
-
-        with pytest.raises(StreamingQueryException, match="Stopped"):
-            replace(stream, sink=stop_before_the_checkpoint).start(lake, landing, files_per_batch=1).awaitTermination()
-        stream.start(lake, landing, files_per_batch=1).awaitTermination()
+        run_with_a_repeated_batch(stream, lake, landing)
         assert_matches_sql(result(lake), statement(name), small_data_dir)
 
     return started_together(request, run)
@@ -122,9 +142,6 @@ def test_a_late_reading_moves_an_alert(lake, deliver):
 
 
 def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
-    def tvl_row(number):
-        return {"slug": "s", "chain": "c", "tvl_date": on(number), "tvl_usd": 1.0}
-
     def event(number):
         return {"event_id": str(number), "protocol": "p", "ts": at(number)}
 
@@ -132,8 +149,8 @@ def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
         item = {"account": str(number), "tokenId": "t", "type": "SYNC_DEPOSIT", "createdAt": at(number).timestamp()}
         return response("fund_transactions", page("investorTransactions", [item]))
 
-    streams = tvl.TVL_CHANGES, liquidations.LIQUIDATION_TOTALS, investors.INVESTOR_BALANCES
-    for stream, row in zip(streams, (tvl_row, event, deposit)):
+    streams = liquidations.LIQUIDATION_TOTALS, investors.INVESTOR_BALANCES
+    for stream, row in zip(streams, (event, deposit)):
         table = stream.source.spec.name
         stream.sink(lake, raw_rows(spark, table, map(row, range(1, 21))), 0)
         before = data_files(lake.root)
@@ -167,3 +184,104 @@ def test_a_balance_is_exact_even_if_it_overflowed_on_the_way(lake, deliver):
     assert balance_after(("b", "SYNC_DEPOSIT", half), ("c", "SYNC_REDEEM", 1)) == [(3, 10**38 - 1)]
     redemptions = [("d", "SYNC_REDEEM", 10**38 - 1), ("e", "SYNC_REDEEM", 7), ("f", "SYNC_REDEEM", "")]
     assert balance_after(*redemptions) == [(6, -7)]
+
+
+def test_balances_are_rewritten_only_when_changes_are_folded_in(spark, lake, monkeypatch):
+    monkeypatch.setattr(investors, "CHANGE_SLOTS", 3)
+    versions = []
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        investors.INVESTOR_BALANCES.sink(lake, raw_rows(spark, "api_responses", [deposits(batch_id)]), batch_id)
+        assert rows_of(investors.read_balances(lake), "transactions", "net_token_amount") == [(batch_id + 1,) * 2]
+        versions.append(data_files(lake.table(investors.BALANCES).folder))
+    assert versions[0] == versions[1] == versions[2] != versions[4] == versions[5]
+
+
+def test_a_tvl_batch_in_order_reads_no_stored_fetch_and_a_late_one_is_repaired(spark, lake, deliver):
+    def fetch(runs, amount, days=(1,)):
+        rows = [{"tvl_date": on(day), "run_id": run} for day in days for run in runs]
+        return jobs_of(spark, deliver(tvl.TVL_CHANGES, rows, slug="s", chain="c", tvl_usd=amount))
+
+    def kept_runs():
+        return values_of(tvl.read_history(lake).where(F.col("day") == on(1)), "run_id")
+
+    fetch(range(0, 2000, 2), None, range(1, 21))
+    before = data_files(lake.root)
+    jobs = fetch([1998, 2000], None) + fetch([2002], float("nan"))
+    assert kept_runs() == [0, 2002]
+    assert before < data_files(lake.root) and shuffled_rows(spark, jobs) < 20 and 0 < scanned_rows(spark, jobs) < 50
+    fetch([7], 1.0)
+    assert kept_runs() == [0, 7, 8, 2002]
+
+
+def test_streamed_transactions_equal_the_loaders_after_a_restart(spark, lake, small_data_dir, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_input(spark, small_data_dir, "api_responses").repartition(3, F.rand(seed=1)).write.parquet(landing)
+    run_with_a_repeated_batch(TRANSACTION_INGEST, lake, landing)
+    of_one_delivery = ["run_id", "fetched_at", "pool_id", "chain_id", "chain_name", "token_price"]
+    stored, loaded = INVESTOR_TRANSACTIONS.stored(lake), INVESTOR_TRANSACTIONS.view(Lake.scratch(spark, small_data_dir))
+    assert_same_rows(stored.drop(*of_one_delivery), loaded.drop(*of_one_delivery))
+    assert sum(values_of(lake.table(TRANSACTION_INGEST.log).read(), "rows_written")) == stored.count()
+
+
+def test_a_recent_repeat_dies_in_the_state_store_and_an_old_first_delivery_does_not(lake, deliver):
+    deliver(TRANSACTION_INGEST, [deposits("a", "a"), deposits("a"), response("fund_transactions", "{")])
+    query = deliver(TRANSACTION_INGEST, [deposits("a", "b", fetched_at=at(1, month=1))])
+    assert rows_of(lake.table(TRANSACTION_INGEST.log).read(), "rows_read", "rows_written") == [(1, 1), (1, 1)]
+    stored = rows_of(INVESTOR_TRANSACTIONS.stored(lake), "tx_hash", "fetched_at")
+    assert stored == [("a", at(30)), ("b", at(1, month=1))]
+    metrics = query.lastProgress.stateOperators[0].customMetrics
+    assert metrics["numDroppedDuplicateRows"] == 1 and "rocksdbPutCount" in metrics
+
+
+def test_a_forgotten_key_leaves_the_state_store_and_its_repeat_dies_in_the_sink(spark, lake, tmp_path):
+    lake, landing = lake.with_settings(recent_key_hours=0), str(tmp_path / "landing")
+    for hashes in ("abcde", "f", "g", "ah"):
+        raw_rows(spark, "api_responses", [deposits(*hashes)]).write.mode("append").parquet(landing)
+    query = TRANSACTION_INGEST.start(lake, landing, files_per_batch=1)
+    query.awaitTermination()
+    assert [progress.stateOperators[0].numRowsTotal for progress in query.recentProgress] == [5, 6, 2, 3]
+    assert rows_of(lake.table(TRANSACTION_INGEST.log).read([3]), "rows_read", "rows_written") == [(2, 1)]
+    assert values_of(INVESTOR_TRANSACTIONS.stored(lake), "tx_hash") == list("abcdefgh")
+
+
+def test_a_stop_between_log_and_append_loses_no_transaction(lake, deliver):
+    with stop_at(Table, "append"), pytest.raises(StreamingQueryException):
+        deliver(TRANSACTION_INGEST, [deposits("a")])
+    deliver(TRANSACTION_INGEST, [deposits("a", "b")])
+    assert values_of(INVESTOR_TRANSACTIONS.stored(lake), "tx_hash") == ["a", "b"]
+
+
+def test_ignored_snapshots_are_set_aside_once_whatever_the_batches(spark, lake, tmp_path):
+    lake, landing = lake.with_settings(lookback_days=1), str(tmp_path / "landing")
+    for batch in ([("m", 1, 5), ("m", 2, 0), ("m", 1, 6)], [("x", 3, 0), ("m", 1, 2), ("m", 2, 1)], [("n", 1, 0)]):
+        snapshots = [{"market_id": market, "fetched_at": at(day, hour)} for market, day, hour in batch]
+        raw_rows(spark, "market_snapshots", snapshots).coalesce(1).write.mode("append").parquet(landing)
+    run_with_a_repeated_batch(lateness.LATE_MARKET_SNAPSHOTS, lake, landing)
+    assert rows_of(lateness.read_ignored(lake)) == [
+        (on(1), 1, "m", 1, 2, at(1, 2), at(1, 6), False),
+        (on(1), 1, "n", 1, 0, at(1), None, True),
+    ]
+    assert values_of(lake.table(lateness.SET_ASIDE).read(), "fetched_at") == [at(1), at(1, 2)]
+
+
+def test_a_failed_or_stalled_stream_reaches_the_health_gate_until_it_makes_progress(spark, lake, tmp_path):
+    landing = str(tmp_path / "landing")
+
+    def fail(lake, batch, batch_id):
+        raise Stopped("the sink is full")
+
+    def run(hour, lands=None, stream=markets.MARKET_INGEST):
+        if lands:
+            saved = response(lands, page("markets", [{"marketId": "m", "listed": True}]))
+            raw_rows(spark, "api_responses", [saved]).write.mode("append").parquet(landing)
+        then = lake.with_settings(now=at(30, hour))
+        logged = run_stream(then, stream, landing)
+        findings = check_lake(then, require_build=False).findings
+        return logged, values_of(findings, "IF(finding = 'failed_job', subject, detail)")
+
+    assert run(0)[1] == ["failed", "stream.market_ingest"]
+    failed, findings = run(1, "markets", replace(markets.MARKET_INGEST, sink=fail))
+    assert "the sink is full" in failed.error_text and findings == ["failed", "stream.market_ingest"]
+    resumed, findings = run(2)
+    assert (resumed.rows_read, resumed.rows_written, json.loads(resumed.progress)["batchId"], findings) == (1, 1, 0, [])
+    assert run(5)[1] == [] and run(6, "curators")[1] == ["stalled"]
