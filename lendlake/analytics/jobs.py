@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendlake.analytics import contagion, exposure, holders, liquidations, rates, returns
+from lendlake.analytics import contagion, exposure, holders, liquidations, rates, returns, spans
 from lendlake.analytics.rate_model import fit_rate_model, rate_errors, rated_snapshots
 from lendlake.analytics.risk_model import fit_risk_model, labelled_readings, risk_quality
 from lendlake.functions.times import midnight
@@ -105,6 +105,18 @@ def vault_realized_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.vault_realized_yield(read_model(Lake.scratch(spark, data_dir), "vault_daily"))
 
 
+def vault_terms_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of each vault's listing, curator and fees, as versions with the time that each was valid."""
+    table = Lake.scratch(spark).table(spans.VAULT_TERMS)
+    table.overwrite(spans.vault_terms(read_input(spark, data_dir, "vault_snapshots")))
+    return table.read()
+
+
+def market_interest_daily(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The interest that each market's borrowers paid every day, and the fee on it."""
+    return spans.market_interest(read_input(spark, data_dir, "market_snapshots"), settings.now)
+
+
 def rwa_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vault that is exposed to a real-world asset at any depth, day by day."""
     return contagion.rwa_exposure_hops(read_input(spark, data_dir, "cluster_vaults"))
