@@ -10,11 +10,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.archive.tiers import has_archive, read_all_tiers
+from lendlake.archive.tiers import has_archive, read_all_tiers, read_by_key
 from lendlake.ingest.loaders import LOADERS
 from lendlake.ingest.loading import ResponseLoader
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS, STAGES, VIEWS, Mart, Model, Write
-from lendlake.marts.descriptors import FUND_DESCRIPTORS, read_descriptors
+from lendlake.marts.newest import FUND_DESCRIPTORS, NEWEST_OF
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.schemas import RAW_TABLES
@@ -22,17 +22,22 @@ from lendlake.sources.schemas import RAW_TABLES
 _LOADED_BY = {loader.table.name: loader for loader in LOADERS if isinstance(loader, ResponseLoader)}
 
 
-def read_model(lake: Lake, name: str, since: date | None = None) -> DataFrame:
-    """A raw table, loaded table, view or mart from day `since` on. What the lake has not stored yet is computed."""
+def read_model(lake: Lake, name: str, since: date | None = None, newest_only: bool = False) -> DataFrame:
+    """A raw table, loaded table, view or mart from day `since` on. What the lake has not stored yet is computed.
+
+    With `newest_only`, raw rows that a newer one of their entity has replaced may be left out.
+    """
+    if newest_only and name in NEWEST_OF:
+        return from_day(NEWEST_OF[name].read(lake), since)
     if name == FUND_DESCRIPTORS.name:
         is_loaded = "token_readings" in lake.settings.loaded_feeds
-        return read_model(lake, "token_readings") if is_loaded else read_descriptors(lake)
+        return read_model(lake, "token_readings") if is_loaded else FUND_DESCRIPTORS.read(lake)
     if name in lake.settings.loaded_feeds:
         name = f"loaded_{name}"
     if name in RAW_TABLES or has_archive(lake, name):
         return read_all_tiers(lake, name, since)
     if name in VIEWS:
-        return compute(lake, VIEWS[name], since)
+        return compute(lake, replace(VIEWS[name], newest_only=True) if newest_only else VIEWS[name], since)
     table = lake.table(MARTS[name].table if name in MARTS else _LOADED_BY[name].table)
     if table.is_complete():
         return from_day(table.read(), since)
@@ -162,5 +167,8 @@ def first_untested_day(lake: Lake, name: str) -> date | None:
 
 
 def _arguments(lake: Lake, model: Model, since: date | None) -> list:
-    inputs = [read_model(lake, name, None if name in model.whole else since) for name in model.inputs]
-    return inputs + [getattr(lake.settings, name) for name in model.settings]
+    def read(name: str) -> DataFrame:
+        rows = read_model(lake, name, None if name in model.whole else since, model.newest_only)
+        return read_by_key(lake, name, rows.select(model.by_key[name])) if since and name in model.by_key else rows
+
+    return [*map(read, model.inputs), *(getattr(lake.settings, name) for name in model.settings)]

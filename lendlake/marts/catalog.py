@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -25,7 +25,9 @@ class Model:
     """`compute` is called with the `inputs` (raw tables, loaded tables or other models), then the named `settings`.
 
     An incremental build passes only recent days of the inputs, except for those listed in `whole`. A model that
-    `narrows` those itself also gets the first day to compute, as `since`.
+    `narrows` those itself also gets the first day to compute, as `since`. Of the inputs in `by_key` it gets all rows,
+    however old, that share the named column with a recent row. A model that is `newest_only` uses nothing but each
+    entity's newest raw row, and so is spared the others.
     """
 
     compute: Callable[..., DataFrame]
@@ -33,6 +35,8 @@ class Model:
     settings: Sequence[str] = ()
     whole: Sequence[str] = ()
     narrows: bool = False
+    by_key: Mapping[str, str] = field(default_factory=dict)
+    newest_only: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,8 @@ class Mart:
     @property
     def table(self) -> TableSpec:
         partition = None if self.write is Write.REBUILD else "day"
-        return TableSpec(self.name, self.keys, partition, layer="marts", key_fixes_partition="day" in self.keys)
+        spec = TableSpec(self.name, self.keys, partition, layer="marts", key_fixes_partition="day" in self.keys)
+        return replace(spec, indexed=bool(partition) and not spec.key_fixes_partition)
 
 
 # Models that are computed wherever they are read.
@@ -72,8 +77,10 @@ VIEWS = {
     "cluster_collateral_terms": Model(staging.collateral_terms, ["cluster_vaults_normalized"]),
     "token_readings_valued": Model(staging.fund_tokens, ["token_readings"], whole=["token_readings"]),
     "asset_aum_readings": Model(rwa.asset_aum_readings, ["legacy_history", "asset_registry"]),
-    "newest_tvl": Model(staging.newest_tvl, ["tvl_versions"], whole=["tvl_versions"]),
-    "pool_remote_tvl": Model(pools.pool_remote_tvl, ["tvl_versions"], ["pool_chain"], whole=["tvl_versions"]),
+    "newest_tvl": Model(staging.newest_tvl, ["tvl_versions"], whole=["tvl_versions"], newest_only=True),
+    "pool_remote_tvl": Model(
+        pools.pool_remote_tvl, ["tvl_versions"], ["pool_chain"], whole=["tvl_versions"], newest_only=True
+    ),
     "investor_transactions_valued": Model(
         funds.value_transactions, ["investor_transactions", "fund_descriptors"], whole=["fund_descriptors"]
     ),
@@ -120,12 +127,12 @@ _FROM_RAW_TABLES = (
     Mart("pool_daily", Model(pools.pool_daily, ["pool_snapshots_normalized"]), ["protocol", "symbol", "day"]),
     Mart(
         "liquidation_facts",
-        Model(pools.liquidation_facts, ["liquidation_events"], whole=["liquidation_events"], narrows=True),
+        Model(pools.liquidation_facts, ["liquidation_events"], by_key={"liquidation_events": "event_id"}),
         ["event_id"],
     ),
     Mart(
         "pool_dimension",
-        Model(pools.pool_dimension, ["pool_snapshots_normalized"]),
+        Model(pools.pool_dimension, ["pool_snapshots_normalized"], newest_only=True),
         ["protocol", "symbol"],
         Write.REBUILD,
     ),

@@ -3,15 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from datetime import date
 from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.functions.ratios import relative_change
-from lendlake.functions.times import midnight
-from lendlake.operators.joins import broadcast_if_few
 from lendlake.operators.latest import daily_close, first_per_key, latest_per_key
 from lendlake.operators.versions import VERSION_ORDER
 from lendlake.settings import DEFAULTS
@@ -55,15 +52,11 @@ def first_deliveries(deliveries: DataFrame) -> DataFrame:
     return first.withColumn("protocol", F.lower("protocol"))
 
 
-def liquidation_facts(deliveries: DataFrame, since: date | None = None) -> DataFrame:
+def liquidation_facts(deliveries: DataFrame) -> DataFrame:
     """One fact per liquidation, on the day it happened, with the liquidator's margin before gas.
 
-    Deliveries of one event may disagree on its day. For the facts from `since` on, older deliveries matter only for the
-    events that some delivery puts there.
+    Deliveries of one event may disagree on its day, so an event needs all of them.
     """
-    if since:
-        recent = deliveries.where(F.col("ts") >= midnight(since)).select("event_id")
-        deliveries = deliveries.join(broadcast_if_few(recent), "event_id", "left_semi")
     return first_deliveries(deliveries).selectExpr(
         "event_id",
         "protocol",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lendlake.functions.ratios import relative_change
 from lendlake.operators.joins import lookup, prefer_source, restate, union_all
 from lendlake.operators.latest import daily_close, days_of, first_per_key, last_poll, latest_per_key
+from lendlake.session import checkpointed
 from lendlake.settings import DEFAULTS
 from lendlake.sources.seeds import first_entries
 
@@ -88,18 +89,17 @@ def supply_asof_daily(history: DataFrame, token_supply: DataFrame) -> DataFrame:
     """Each ticker's supply over all chains on every day with an AUM reading, from the last complete run until then."""
     # Spark applies this limit before the shuffle too, so a day's earlier runs go no further than the scan.
     place = F.rank().over(Window.partitionBy("day").orderBy(F.desc("fetched_at")))
-    closing_runs = (
-        token_supply.withColumn("place", place)
-        .where("place = 1")
-        .groupBy("day", "fetched_at", "ticker")
-        .agg(F.expr("struct(ticker, sum(total_supply) AS supply, count(*) AS chains, fetched_at AS as_of) AS figure"))
-        .groupBy("day")
-        .agg(F.collect_list("figure").alias("figures"))
+    closing_runs = token_supply.withColumn("place", place).where("place = 1")
+    figures = checkpointed(
+        closing_runs.groupBy("day", F.col("fetched_at").alias("as_of"), "ticker").agg(
+            F.sum("total_supply").alias("supply"), F.count("*").alias("chains")
+        )
     )
-    # However large the tables are, the calendar has two rows per day at most, each with a figure per registered ticker.
-    calendar = union_all([closing_runs, history.where("series = 'aum'").select("day").distinct()])
-    carried = F.last("figures", ignorenulls=True).over(Window.orderBy("day"))
-    return calendar.withColumn("carried", carried).where("figures IS NULL").select("day", F.inline("carried"))
+    # Only the time of a run is carried along the calendar, which has one row per day however large the tables are.
+    days = union_all([figures.select("day", "as_of"), history.where("series = 'aum'").selectExpr("day", "1 AS wanted")])
+    carried = F.max(F.max("as_of")).over(Window.orderBy("day")).alias("as_of")
+    calendar = days.groupBy("day").agg(carried, F.max("wanted").alias("wanted")).where("wanted = 1")
+    return figures.drop("day").join(F.broadcast(calendar), "as_of").select("day", "ticker", "supply", "chains", "as_of")
 
 
 def rwa_asset_aum_daily(

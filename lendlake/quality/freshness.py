@@ -1,21 +1,38 @@
-"""How old the newest row of each source is."""
+"""How old the newest row of each source is, found without scanning its history.
+
+The footers of delivered files and the names of the lake's day folders say about when a table ends. A rule looks for its
+newest row from there on, and further back only if it finds none. So a wrong hint costs time but changes no result.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.functions.times import age_hours
+from lendlake.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, age_hours, midnight, utc_day
 from lendlake.ingest.loaders import LOADERS
 from lendlake.operators.joins import union_all
+from lendlake.session import run_together
+from lendlake.sources.footers import footer_maximum
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.schemas import RAW_TABLES
 
+logger = logging.getLogger(__name__)
+
+# How far before its table's end a rule looks in turn, before it looks at everything.
+LOOKBACK_HOURS = (0, 24, 24 * 16)
+
+_SPECS = {loader.table.name: loader.table for loader in LOADERS} | {name: raw.spec for name, raw in RAW_TABLES.items()}
+
 
 @dataclass(frozen=True)
 class FreshnessRule:
@@ -50,21 +67,22 @@ LOADER_RULES = (
 )
 
 
-def grade_freshness(read: Callable[[str], DataFrame], rules: Sequence[FreshnessRule], now: datetime) -> DataFrame:
-    """One row per rule with its `status`: pass, warn or error. A source without rows gets its rule's worst."""
-    times = union_all(
-        read(rule.table).where(rule.where).select(F.lit(rule.source_name), rule.time).toDF("source_name", "at")
-        for rule in rules
-    )
-    limits = literal_rows(
-        times.sparkSession,
-        [(rule.source_name, rule.warn_hours, rule.error_hours) for rule in rules],
-        "source_name STRING, warn_hours DOUBLE, error_hours DOUBLE",
-    )
-    sources = union_all([times, limits]).groupBy("source_name").agg(
-        F.max("at").alias("newest_at"),
-        F.max("warn_hours").alias("warn_hours"),
-        F.max("error_hours").alias("error_hours"),
+def grade_freshness(
+    read: Callable[[str], DataFrame],
+    rules: Sequence[FreshnessRule],
+    now: datetime,
+    table_ends: Mapping[tuple[str, str], int | None] | None = None,
+) -> DataFrame:
+    """One row per rule with its `status`: pass, warn or error. A source without rows gets its rule's worst.
+
+    `table_ends` has hints, in epoch microseconds, by table and time column.
+    """
+    tables = {name: read(name) for name in {rule.table for rule in rules}}
+    newest = _newest_times(tables, rules, table_ends or {})
+    sources = literal_rows(
+        next(iter(tables.values())).sparkSession,
+        [(rule.source_name, newest.get(rule.source_name), rule.warn_hours, rule.error_hours) for rule in rules],
+        "source_name STRING, newest_at TIMESTAMP, warn_hours DOUBLE, error_hours DOUBLE",
     )
     age = F.coalesce("age_hours", F.lit(float("inf")))
     status = F.when(age > F.col("error_hours"), "error").when(age > F.col("warn_hours"), "warn").otherwise("pass")
@@ -72,14 +90,45 @@ def grade_freshness(read: Callable[[str], DataFrame], rules: Sequence[FreshnessR
     return aged.select("source_name", "newest_at", "age_hours", status.alias("status"))
 
 
-def grade_lake(lake: Lake) -> DataFrame:
+def grade_lake(lake: Lake, rules: Sequence[FreshnessRule] = FEED_RULES + LOADER_RULES) -> DataFrame:
     """Grade the feeds and the tables that the loaders fill. A table that was never loaded has no rows."""
-    loaded = {loader.table.name: lake.table(loader.table) for loader in LOADERS}
 
     def read(name: str) -> DataFrame:
         if name in RAW_TABLES:
             return lake.raw(name)
-        return loaded[name].read() if loaded[name].exists() else no_rows(lake.spark, "fetched_at TIMESTAMP")
+        table = lake.table(_SPECS[name])
+        return table.read() if table.exists() else no_rows(lake.spark, "fetched_at TIMESTAMP")
+
+    rules = [rule for rule in rules if rule.table not in lake.settings.loaded_feeds]
+    columns = sorted({(rule.table, rule.time) for rule in rules})
+    ends = run_together(lake.spark, [partial(_table_end, lake, *column) for column in columns])
+    return grade_freshness(read, rules, lake.settings.now, dict(zip(columns, ends)))
+
+
+def _table_end(lake: Lake, name: str, time: str) -> int | None:
+    ends = [int(midnight(day).timestamp()) * MICROS_PER_SECOND for day in lake.table(_SPECS[name]).days()[-1:]]
+    if name in RAW_TABLES and lake.is_delivered(name):
+        try:
+            ends += footer_maximum(lake.spark, f"{lake.data_dir}/{name}.parquet", RAW_TABLES[name].schema, time).first()
+        except (Py4JJavaError, PySparkException):
+            logger.info("the files of %s have no usable statistics for %s", name, time)
+    return max((end for end in ends if end is not None), default=None)
+
+
+def _newest_times(
+    tables: Mapping[str, DataFrame], rules: Sequence[FreshnessRule], ends: Mapping[tuple[str, str], int | None]
+) -> dict[str, int]:
+    def times(rule: FreshnessRule, hours: int | None) -> DataFrame:
+        rows = tables[rule.table].where(rule.where)
+        if hours is not None:
+            start = f"timestamp_micros({ends[rule.table, rule.time] - hours * MICROS_PER_HOUR})"
+            rows = rows.where(f"{rule.time} >= {start}")
+            if rule.time == (RAW_TABLES[rule.table].time if rule.table in RAW_TABLES else "fetched_at"):
+                rows = rows.where(F.col("day") >= utc_day(start))
+        return rows.select(F.lit(rule.source_name).alias("source_name"), F.unix_micros(rule.time).alias("at"))
 
-    rules = [rule for rule in FEED_RULES + LOADER_RULES if rule.table not in lake.settings.loaded_feeds]
-    return grade_freshness(read, rules, lake.settings.now)
+    newest, hinted = {}, [rule for rule in rules if ends.get((rule.table, rule.time)) is not None]
+    for hours in (*LOOKBACK_HOURS, None):
+        if unknown := [rule for rule in (rules if hours is None else hinted) if rule.source_name not in newest]:
+            newest.update(union_all(times(rule, hours) for rule in unknown).groupBy("source_name").max("at").collect())
+    return newest

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,11 +10,11 @@ from lendlake.marts.catalog import MARTS
 from lendlake.monitoring.health import BUILD_JOB
 from lendlake.monitoring.run_log import RunLog
 from lendlake.quality import suites
-from lendlake.quality.freshness import FEED_RULES, FreshnessRule, grade_freshness
+from lendlake.quality.freshness import FEED_RULES, FreshnessRule, grade_lake
 from lendlake.quality.runner import run_checks
 from lendlake.quality.strict import build_error, build_strictly
 from lendlake.settings import DEFAULTS, Settings
-from lendlake.sources.lake import Lake, read_input
+from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows
 
 
@@ -62,4 +61,4 @@ def source_freshness(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, rules: Sequence[FreshnessRule] = FEED_RULES
 ) -> DataFrame:
     """The age of each feed's newest row at `settings.now`, graded pass, warn or error."""
-    return grade_freshness(partial(read_input, spark, data_dir), rules, settings.now)
+    return grade_lake(Lake.scratch(spark, data_dir, settings), rules)

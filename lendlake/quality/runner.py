@@ -20,14 +20,14 @@ from lendlake.marts.build import (
     repair_mart,
     store_mart,
 )
-from lendlake.marts.catalog import Mart, Write
+from lendlake.marts.catalog import MARTS, Mart, Write
 from lendlake.operators.joins import broadcast_if_few, matching, not_matching, union_all
 from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_keys, violates_any, violations
 from lendlake.quality.suites import all_checks, gate_checks
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake, from_day
 from lendlake.sources.literals import literal_rows, no_rows
-from lendlake.sources.table import TableSpec
+from lendlake.sources.table import Table, TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def run_checks(
 ) -> DataFrame:
     """Store the violations of a suite of tests, and return one row per test with its number of `failures`.
 
-    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures. A model
-    named in `since` is tested from that day on, and keeps the suite's stored violations of earlier days.
+    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures. A stored
+    mart named in `since` is tested from that day on, and keeps the suite's stored violations of earlier days.
     """
     table, since = lake.table(violations_table(suite)), since or {}
     table.recover()
@@ -59,8 +59,9 @@ def run_checks(
     def of_model(model: str) -> tuple[dict[Check, int], list[DataFrame]]:
         own = [check for check in checks if check.model == model]
         try:
-            rows = read_model(lake, model)
-            return _retest(rows, own, since[model], table.read()) if model in since else find_failures(rows, own)
+            if model in since:
+                return _retest(lake.table(MARTS[model].table), own, since[model], table.read())
+            return find_failures(read_model(lake, model), own)
         except Exception:
             if not keep_going:
                 raise
@@ -161,18 +162,22 @@ def build_if_valid(lake: Lake, mart: Mart, since: date | None = None, full: bool
 
 
 def _retest(
-    rows: DataFrame, checks: Sequence[Check], since: date, stored: DataFrame
+    mart: Table, checks: Sequence[Check], since: date, stored: DataFrame
 ) -> tuple[dict[Check, int], list[DataFrame]]:
+    rows = mart.read()
     recent = from_day(rows, since)
     found = [violations(recent, by_day)] if (by_day := [check for check in checks if _is_by_day(check)]) else []
     for check in checks:
         earlier = stored.where(F.array(*CHECK_ID) == F.lit(list(check.id)))
         if _is_by_day(check):
             found.append(earlier.where(F.get_json_object("offender", "$.day").cast("date") < since))
-        else:
+        elif earlier.isEmpty():
             # A key that was unique can only repeat in a rewritten day.
-            keys = broadcast_if_few(recent.select(*check.keys))
-            found.append(violations(matching(rows, keys, check.keys) if earlier.isEmpty() else rows, [check]))
+            keys = recent.select(*check.keys)
+            holding = mart.read_holding(keys) if set(check.keys) == set(mart.spec.keys) else rows
+            found.append(violations(matching(holding, broadcast_if_few(keys), check.keys), [check]))
+        else:
+            found.append(violations(rows, [check]))
     found = checkpointed(union_all(found))
     counts = {tuple(check_id): count for *check_id, count in found.groupBy(*CHECK_ID).count().collect()}
     return {check: counts.get(check.id, 0) for check in checks}, [found]

@@ -20,7 +20,7 @@ from tests.support import assert_matches_sql, configured, started_together
 STATED = [name for name in JOBS if name in statement_files()]
 NOT_DISTRIBUTED = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 MODELS = VIEWS | {name: mart.model for name, mart in MARTS.items()}
-# These carry token supply along the calendar, in one task with two rows per day.
+# These carry the time of the last supply run along the calendar, in one task with one row per day.
 ALONG_THE_CALENDAR = {"supply_asof_daily", "rwa_asset_aum_daily", "rwa_totals_daily"}
 
 

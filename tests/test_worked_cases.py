@@ -11,7 +11,7 @@ from pytest import approx
 from lendlake.analytics import exposure, holders, liquidations, rates, returns
 from lendlake.marts import clusters, funds, lending, pools, rwa, staging, tvl
 from lendlake.marts.build import build_marts, read_model
-from lendlake.marts.descriptors import store_descriptors
+from lendlake.marts.newest import store_newest_rows
 from lendlake.monitoring import audits
 from lendlake.sources.literals import literal_rows
 from tests.support import at, counted_jobs, on, page, raw_rows, response, rows_of, shuffled_rows
@@ -65,7 +65,7 @@ def test_stored_fund_descriptors_stand_in_for_all_history(lake, rows):
         lake.add_raw("token_readings", rows("token_readings", readings, kind="snapshot"))
 
     deliver(("t", "left", 1), ("t", "left", 2), ("t", "joined", 3), ("t", "joined", 4))
-    store_descriptors(lake)
+    store_newest_rows(lake)
     deliver(("late", "left", 1))
     read = set(rows_of(read_model(lake, "fund_descriptors"), "token_id", "pool_id", "ts"))
     assert read == {("t", "left", at(2)), ("t", "joined", at(4)), ("late", "left", at(1))}
