@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime
 from functools import partial
 from types import ModuleType
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from lendlake.analytics import jobs as analytics_jobs
 from lendlake.archive import jobs as archive_jobs
-from lendlake.archive.tiers import ARCHIVED_TABLES, LOADER_TABLES
+from lendlake.archive.repair import repair_archive
+from lendlake.archive.tiers import ARCHIVED_TABLES, LOADER_TABLES, hot_table
 from lendlake.ingest import jobs as ingest_jobs
 from lendlake.ingest import legacy
 from lendlake.ingest.loaders import LOADERS
@@ -22,8 +24,9 @@ from lendlake.marts import jobs as mart_jobs
 from lendlake.marts.build import build_mart, build_marts
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS
 from lendlake.monitoring import jobs as monitoring_jobs
-from lendlake.monitoring.health import check_health
-from lendlake.monitoring.ledger import run_ledger, source_status
+from lendlake.monitoring.drift import newest_changes, schema_drift, store_profiles
+from lendlake.monitoring.gate import check_lake
+from lendlake.monitoring.stream_log import EXPECTED_HOURS, run_stream
 from lendlake.plans import hourly, nightly
 from lendlake.plans.legacy_sync import OldDatabase
 from lendlake.quality import jobs as quality_jobs
@@ -32,6 +35,7 @@ from lendlake.quality.runner import build_if_valid, run_checks
 from lendlake.quality.suites import all_checks
 from lendlake.session import get_spark
 from lendlake.settings import Settings
+from lendlake.sources.compaction import CLUSTERING, compact_table
 from lendlake.sources.lake import Lake, read_input
 from lendlake.sources.seeds import load_seeds
 from lendlake.streaming import jobs as streaming_jobs
@@ -92,14 +96,38 @@ def _nightly(arguments: argparse.Namespace) -> int:
     """Archive, verify and purge the raw days that have left the hot window."""
     tables = dict.fromkeys([*(arguments.table or ARCHIVED_TABLES), *(LOADER_TABLES if arguments.loaded else ())])
     try:
-        receipts = nightly.run_nightly(_lake(arguments), list(tables), arguments.dry_run, _clock(arguments))
+        receipts = nightly.run_nightly(
+            _lake(arguments), list(tables), arguments.dry_run, _clock(arguments), not arguments.keep_late_rows
+        )
     except nightly.ArchiveMismatch as mismatch:
-        print(f"nothing was purged, as these days did not verify: {mismatch}")
+        print(f"stopped before a purge, as these days did not verify: {mismatch}")
         return 1
     _show(receipts.groupBy("table_name", "state").sum("row_count").toDF("table", "state", "rows").orderBy("table"))
     return 0
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Merge the small files of the raw days before today into a few ordered ones."""
+    lake = _lake(arguments)
+    for name in arguments.table or CLUSTERING:
+        if hot_table(lake, name).exists():
+            before, after = compact_table(lake, name).groupBy().sum("files_before", "files_after").first()
+            print(f"{name}: {before or 0} files, now {after or 0}")
+
+
+def _repair(arguments: argparse.Namespace) -> None:
+    """Show the rows in which the days that are due differ from their archive, and write those days again."""
+    lake = replace(_lake(arguments), data_dir=None)
+    repair_archive(lake, arguments.table, lake.settings.first_hot_day).orderBy("day").show(truncate=80)
+
+
+def _drift(arguments: argparse.Namespace) -> int:
+    """Profile new responses, and show the fields that appeared, vanished or changed type in each newest run."""
+    changes = newest_changes(schema_drift(store_profiles(_lake(arguments))))
+    _show(changes.orderBy("endpoint", "path"))
+    return 0 if changes.where("drift <> 'new'").isEmpty() else 1
+
+
 def _load(arguments: argparse.Namespace) -> int:
     """Run one loader, and report what was wrong with its newest run, if anything."""
     lake, loader = _lake(arguments), LOADERS_BY_NAME[arguments.loader]
@@ -120,8 +148,7 @@ def _test(arguments: argparse.Namespace) -> int:
 def _health(arguments: argparse.Namespace) -> int:
     """Grade the sources' freshness and run the health gate, without loading or building anything."""
     lake = _lake(arguments)
-    events = lake.raw("run_events")
-    health = check_health(run_ledger(events), source_status(events), lake.settings, not arguments.no_build_needed)
+    health = check_lake(lake, not arguments.no_build_needed)
     _show(grade_lake(lake).orderBy("source_name"))
     _show(health.findings.orderBy("severity", "subject"))
     return 0 if health.passed else 1
@@ -139,12 +166,10 @@ def _build(arguments: argparse.Namespace) -> int:
 def _import(arguments: argparse.Namespace) -> int:
     """Import a table of an old database, given as Parquet, and print the receipts."""
     lake = _lake(arguments)
-    source = read_input(lake.spark, arguments.source, arguments.table)
     if arguments.table == "legacy_history":
-        registry = read_input(lake.spark, arguments.source, "asset_registry")
-        series = legacy.series_in(source)
-        receipts = legacy.sync_history(lake, source, registry, series, arguments.run_id, arguments.full)
+        receipts = OldDatabase.exported_to(lake.spark, arguments.source).sync(lake, arguments.run_id, arguments.full)
     else:
+        source = read_input(lake.spark, arguments.source, arguments.table)
         receipts = [ONE_TIME_IMPORTS[arguments.table](lake, source, arguments.run_id)]
     for receipt in receipts:
         outcome = receipt.error_text or f"read {receipt.rows_read} rows, wrote {receipt.rows_written}"
@@ -164,15 +189,18 @@ def _seeds(arguments: argparse.Namespace) -> None:
 
 
 def _retired(arguments: argparse.Namespace) -> None:
-    """List the files of purged or emptied partitions, of all tables, that are still in storage and may be deleted."""
+    """List the files of purged, compacted or emptied partitions that are still in storage and may be deleted."""
     for row in _lake(arguments).retired_files().toLocalIterator():
         print(row.path)
 
 
-def _stream(arguments: argparse.Namespace) -> None:
-    """Run a stream over the Parquet files that land in a folder."""
-    stream = streaming_jobs.STREAMS[arguments.name]
-    stream.start(_lake(arguments), arguments.landing, arguments.every, arguments.files_per_batch).awaitTermination()
+def _stream(arguments: argparse.Namespace) -> int:
+    """Run a stream over the Parquet files that land in a folder, as a job that the health gate watches."""
+    lake, stream = _lake(arguments), streaming_jobs.STREAMS[arguments.name]
+    options = {"every": arguments.every, "files_per_batch": arguments.files_per_batch}
+    run = run_stream(lake, stream, arguments.landing, arguments.expected_hours, _clock(arguments), **options)
+    print(f"{run.job}: {run.error_text or 'ok'}")
+    return 1 if run.error_text else 0
 
 
 def _run(arguments: argparse.Namespace) -> None:
@@ -220,6 +248,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--loaded", action="store_true", help="also saved responses and the loaders' snapshots")
     command.add_argument("--table", **table)
     command.add_argument("--dry-run", action="store_true", help="export and verify, but purge nothing")
+    command.add_argument("--keep-late-rows", action="store_true", help="leave rows that came for purged days hot")
+    add(_compact, lake).add_argument("--table", **table | {"choices": CLUSTERING})
+    add(_repair, lake).add_argument("table", choices=ARCHIVED_TABLES, metavar="table")
+    add(_drift, lake)
     command = add(_load, lake)
     command.add_argument("loader", choices=LOADERS_BY_NAME, metavar="loader")
     command.add_argument("--reload", action="store_true", help="also go over the runs that are already logged")
@@ -247,6 +279,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--landing", required=True, help="folder in which files land")
     command.add_argument("--every", metavar="INTERVAL", help="e.g. '1 minute'; without it, catch up and stop")
     command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--expected-hours", type=float, default=EXPECTED_HOURS, help="longest time without progress")
     command = add(_run, session)
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("--data", required=True, help="folder of raw tables")

@@ -1,29 +1,36 @@
-"""Imports from the old databases. A source is any DataFrame, such as a JDBC read, and is never written to."""
+"""Imports from the old databases. A source is any DataFrame, such as a JDBC read, and is never written to.
+
+An old database is still live. So each import reads its source once, and takes its receipt from metrics that are
+observed as those same rows are written.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import read_all_tiers
-from lendlake.functions.times import SECONDS_PER_DAY
+from lendlake.functions import ColumnOrName
+from lendlake.functions.times import SECONDS_PER_DAY, utc_day
 from lendlake.functions.units import guess_percent
 from lendlake.ingest.tvl import TVL_KEYS
 from lendlake.operators.joins import lookup, union_all
-from lendlake.operators.latest import first_per_key, latest_per_key
-from lendlake.session import cached, run_together
+from lendlake.operators.latest import first_per_key
+from lendlake.session import run_together
+from lendlake.sources.folder import Folder
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows
-from lendlake.sources.schemas import LEGACY_HISTORY
-from lendlake.sources.seeds import first_entries
-from lendlake.sources.table import TableSpec
+from lendlake.sources.schemas import LEGACY_HISTORY, RAW_TABLES
+from lendlake.sources.seeds import entries
+from lendlake.sources.table import TableSpec, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -32,10 +39,22 @@ LEGACY_SOURCE = "legacy"
 IMPORT_START = datetime(2025, 1, 1, tzinfo=UTC)
 
 ASSETS = TableSpec("assets", ["asset_id"], partition=None)
-RECEIPTS = TableSpec("import_receipts", partition=None, layer="ops")
+TOKENS = TableSpec("tokens", ["chain_id", "address"], partition=None)
+ISSUERS = TableSpec("issuers", ["issuer"], partition=None)
+# Each dimension's table, and its entries in the registry.
+DIMENSIONS: Mapping[str, tuple[TableSpec, Callable[[DataFrame], DataFrame]]] = {
+    "asset": (ASSETS, lambda registry: entries(registry, "asset")),
+    "token": (TOKENS, lambda registry: entries(registry, "deployment")),
+    "issuer": (ISSUERS, lambda registry: registry.select("entry_id", "issuer")),
+}
+
+HISTORY, DIMENSION = "history", "dimension"
+RECEIPTS = TableSpec(
+    "import_receipts", ["run_id", "table_kind", "source_table"], None, layer="ops", defaults={"table_kind": HISTORY}
+)
 
-# All history tables as one DataFrame, or a function that opens the table of one series.
-type History = DataFrame | Callable[[str], DataFrame]
+# Several source tables as one DataFrame, or a function that opens one of them by its name.
+type Tables = DataFrame | Callable[[str], DataFrame]
 
 
 class Receipt(NamedTuple):
@@ -48,11 +67,12 @@ class Receipt(NamedTuple):
     max_ts: int | None = None
     target_rows: int | None = None
     error_text: str | None = None
+    table_kind: str = HISTORY
 
 
 _RECEIPT_SCHEMA = """
     source_table STRING, rows_read BIGINT, rows_written BIGINT, min_ts TIMESTAMP, max_ts TIMESTAMP, target_rows BIGINT,
-    error_text STRING
+    error_text STRING, table_kind STRING
 """
 
 
@@ -64,15 +84,14 @@ def import_pool_snapshots(lake: Lake, source: DataFrame, run_id: int, start: dat
     keys = ["protocol", "symbol", "fetched_at"]
     read = source.where(F.col("fetched_at") >= start).drop("day")
     imported = read_all_tiers(lake, "pool_snapshots").where(F.col("source_id") == LEGACY_SOURCE)
-    new = first_per_key(read, keys, ["snapshot_id"]).join(imported, keys, "left_anti")
-    converted = new.withColumns(
+    converted = _flag_new(_one_per_key(read, keys, ["snapshot_id"], F.col("fetched_at")), imported, keys).withColumns(
         {
             "source_id": F.lit(LEGACY_SOURCE),
             "payload": F.to_json(F.struct(*read.columns), {"timeZone": "UTC"}),
             **{name: guess_percent(name, basis_points=False) for name in ("ltv", "liquidation_threshold")},
         }
     )
-    return _import(lake, "pool_snapshots", read, converted, "fetched_at", run_id)
+    return _import(lake, "pool_snapshots", converted, run_id)
 
 
 def import_liquidations(lake: Lake, source: DataFrame, run_id: int, start: datetime = IMPORT_START) -> Receipt:
@@ -83,26 +102,26 @@ def import_liquidations(lake: Lake, source: DataFrame, run_id: int, start: datet
     read = source.where(F.col("ts") >= start)
     target = read_all_tiers(lake, "liquidation_events")
     live = target.where(F.col("source_id") != LEGACY_SOURCE)
-    undecoded = lookup(read, live.select("tx_digest").distinct(), ["tx_digest"], "left_anti")
-    new = first_per_key(undecoded, ["event_id"], ["fetched_at"]).join(
-        target.select("event_id").distinct(), "event_id", "left_anti"
+    flagged = _flag_new(read, live, ["tx_digest"]).withColumnRenamed("_new", "_undecoded")
+    events = _one_per_key(flagged, ["event_id"], [~F.col("_undecoded"), "fetched_at"], F.col("ts"))
+    judged = _flag_new(events, target, ["event_id"]).withColumns(
+        {"_new": F.expr("_new AND _undecoded"), "source_id": F.lit(LEGACY_SOURCE)}
     )
-    return _import(lake, "liquidation_events", read, new.withColumn("source_id", F.lit(LEGACY_SOURCE)), "ts", run_id)
+    return _import(lake, "liquidation_events", judged.drop("_undecoded"), run_id)
 
 
 def import_tvl(lake: Lake, source: DataFrame, run_id: int) -> Receipt:
     """Import daily TVL as one new version, fetched now. It outranks earlier fetches and yields to later ones."""
     same_run = read_all_tiers(lake, "tvl_versions").where(F.col("run_id") == run_id)
-    new = latest_per_key(source, TVL_KEYS, ["run_id"]).join(same_run, list(TVL_KEYS), "left_anti")
-    version = new.withColumns(
+    dated = F.timestamp_seconds(F.unix_date("tvl_date").cast("bigint") * SECONDS_PER_DAY)
+    version = _flag_new(_one_per_key(source, TVL_KEYS, [-F.col("run_id")], dated), same_run, TVL_KEYS).withColumns(
         {
             "run_id": F.lit(run_id).cast("bigint"),
             "fetched_at": F.lit(lake.settings.now),
             "source_id": F.lit(LEGACY_SOURCE),
         }
     )
-    read = source.withColumn("ts", F.timestamp_seconds(F.unix_date("tvl_date").cast("bigint") * SECONDS_PER_DAY))
-    return _import(lake, "tvl_versions", read, version, "ts", run_id)
+    return _import(lake, "tvl_versions", version, run_id)
 
 
 def series_in(history: DataFrame) -> list[str]:
@@ -110,10 +129,8 @@ def series_in(history: DataFrame) -> list[str]:
     return sorted(row.series for row in history.select("series").distinct().collect())
 
 
-def sync_history(
-    lake: Lake, source: History, registry: DataFrame, series: Sequence[str], run_id: int, full: bool = False
-) -> list[Receipt]:
-    """Copy what is new in the old RWA database's history tables, one per series, and refresh the asset dimension.
+def sync_history(lake: Lake, source: Tables, series: Sequence[str], run_id: int, full: bool = False) -> list[Receipt]:
+    """Copy what is new in the old RWA database's history tables, one per series.
 
     Each series is read from its newest stored time on, which misses rows that were written late. `full` rescans all
     rows to pick those up. A series that fails gets a receipt with the error and does not hold up the others.
@@ -129,15 +146,30 @@ def sync_history(
             logger.exception("could not sync series %s", together[0])
             return [Receipt(together[0], error_text=str(error))]
 
-    def copy_all() -> list[Receipt]:
-        receipts = copy(series) if series else []
-        _record(lake, receipts, run_id)
-        return receipts
+    return _record(lake, copy(series) if series else [], run_id)
 
-    assets = first_entries(registry.where("asset_id IS NOT NULL"), "asset", ["asset_id"])
-    stamped_assets = assets.withColumn("imported_at", F.lit(lake.settings.now))
-    receipts, _ = run_together(lake.spark, [copy_all, lambda: lake.table(ASSETS).merge(stamped_assets)])
-    return receipts
+
+def sync_dimensions(lake: Lake, registry: Tables, run_id: int) -> list[Receipt]:
+    """Upsert all assets, tokens and issuers of the registry, each key from its oldest entry. Null keys are dropped.
+
+    A dimension that fails keeps its stored rows, gets a receipt with the error and does not hold up the others.
+    """
+
+    def refresh(name: str) -> Receipt:
+        (spec, entries_of), receipt, counted = DIMENSIONS[name], Receipt(name, table_kind=DIMENSION), Observation()
+        table = lake.table(spec)
+        try:
+            keyed = entries_of(registry(name) if callable(registry) else registry).dropna(subset=list(spec.keys))
+            rows = first_per_key(keyed, spec.keys, ["entry_id"]).withColumn("imported_at", F.lit(lake.settings.now))
+            with Folder.scratch(lake.spark, "dimension") as folder:
+                table.merge(folder.store(rows.observe(counted, F.count("*").alias("keys"))))
+            receipt = receipt._replace(rows_read=counted.get["keys"], rows_written=counted.get["keys"])
+        except Exception as error:
+            logger.exception("could not refresh the %s dimension", name)
+            receipt = receipt._replace(error_text=f"{type(error).__name__}: {error}")
+        return receipt._replace(target_rows=table.read().count() if table.exists() else 0)
+
+    return _record(lake, run_together(lake.spark, [partial(refresh, name) for name in DIMENSIONS]), run_id)
 
 
 def _copy_series(lake: Lake, source: DataFrame, series: Sequence[str], run_id: int, full: bool) -> list[Receipt]:
@@ -150,44 +182,74 @@ def _copy_series(lake: Lake, source: DataFrame, series: Sequence[str], run_id: i
     # The cursors are literals, so the source itself can apply them.
     wanted = [(F.col("series") == name) & (F.col("ts") > F.timestamp_micros(F.lit(at))) for name, at in cursors.items()]
     wanted.append(F.col("series").isin([name for name in series if name not in cursors]))
-    read = source.where(reduce(or_, wanted))
-    # Rows beyond a cursor cannot be stored yet.
-    absent = lookup(read, target.select(*keys), keys, "left_anti") if full else read
-    new = first_per_key(absent, keys, ["written_at"]).withColumns(
-        {"run_id": F.lit(run_id).cast("bigint"), "imported_at": F.lit(lake.settings.now)}
+    # Rows of one key are copies, and count as one.
+    read = _one_per_key(source.where(reduce(or_, wanted)), keys, ["written_at"], F.col("ts")).withColumns(
+        {"_read": F.lit(1), "run_id": F.lit(run_id).cast("bigint"), "imported_at": F.lit(lake.settings.now)}
     )
-    counted = _count_and_append(lake, "legacy_history", read.select(*keys).distinct(), new, "ts", F.col("series"))
-    receipts = [counted.get(name, Receipt(name)) for name in series]
+    # Rows beyond a cursor cannot be stored yet.
+    flagged = _flag_new(read, target, keys) if full else read.withColumn("_new", F.lit(True))
+    receipts = _append_new(lake, "legacy_history", flagged, {name: F.col("series") == name for name in series})
     return [each._replace(target_rows=stored_rows.get(each.source_table, 0) + each.rows_written) for each in receipts]
 
 
-def _import(lake: Lake, table: str, read: DataFrame, new: DataFrame, time: str, run_id: int) -> Receipt:
-    receipt = _count_and_append(lake, table, read, new, time, F.lit(table)).get(table, Receipt(table))
-    _record(lake, [receipt], run_id)
-    return receipt
+def _one_per_key(read: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], time: Column) -> DataFrame:
+    """The first row of each key, with how many were `_read` for it and the `_first` and `_last` of their times."""
+    reduced = read.groupBy(*keys).agg(
+        F.min_by(F.struct(*read.columns), F.struct(*order)).alias("_row"),
+        F.count("*").alias("_read"),
+        F.min(F.unix_micros(time)).alias("_first"),
+        F.max(F.unix_micros(time)).alias("_last"),
+    )
+    return reduced.select("_row.*", "_read", "_first", "_last")
+
 
+def _flag_new(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return lookup(rows, stored.select(*keys).distinct().withColumn("_new", F.lit(False)), keys).fillna(True, "_new")
 
-def _count_and_append(
-    lake: Lake, table: str, read: DataFrame, new: DataFrame, time: str, source_table: Column
-) -> dict[str, Receipt]:
-    """Append the new rows, and return a receipt for each source table that any row was read from."""
-    name = source_table.alias("source_table")
-    with cached(new):
-        both = union_all([read.select(name, F.unix_micros(time).alias("at")), new.select(name, F.lit(1).alias("new"))])
-        counts = both.groupBy("source_table").agg(F.count("at"), F.count("new"), F.min("at"), F.max("at")).collect()
-        receipts = {row.source_table: Receipt(*row) for row in counts}
-        if any(receipt.rows_written for receipt in receipts.values()):
-            lake.add_raw(table, new)
-    return receipts
+
+def _import(lake: Lake, table: str, rows: DataFrame, run_id: int) -> Receipt:
+    return _record(lake, _append_new(lake, table, rows, {table: F.lit(True)}), run_id)[0]
 
 
-def _record(lake: Lake, receipts: Sequence[Receipt], run_id: int) -> None:
+def _append_new(lake: Lake, table: str, rows: DataFrame, sources: Mapping[str, Column]) -> list[Receipt]:
+    """Append the rows that are `_new`, and return a receipt for each source table, whose rows its condition picks.
+
+    The metrics come after the last shuffle. Only there does Spark count a task once, however often it is run.
+    """
+    declared, observed = RAW_TABLES[table], Observation()
+    metrics = [
+        F.struct(
+            F.zeroifnull(F.sum(F.when(own, F.col("_read")))),
+            F.count(F.when(own & F.col("_new"), 1)),
+            F.min(F.when(own, F.col("_first"))),
+            F.max(F.when(own, F.col("_last"))),
+        ).alias(name)
+        for name, own in sources.items()
+    ]
+    by_day = gathered(rows.withColumn("day", utc_day(declared.time)), "day").observe(observed, *metrics)
+    new = by_day.where("_new").drop("_read", "_first", "_last", "_new")
+    lake.table(replace(declared.spec, rebalance=False)).append(new)
+    return [Receipt(name, *observed.get[name]) for name in sources]
+
+
+def _record(lake: Lake, receipts: list[Receipt], run_id: int) -> list[Receipt]:
     rows = literal_rows(lake.spark, receipts, _RECEIPT_SCHEMA).withColumns(
         {
-            "rows_skipped": F.col("rows_read") - F.col("rows_written"),
             "status": F.expr("IF(error_text IS NULL, 'ok', 'error')"),
             "run_id": F.lit(run_id).cast("bigint"),
             "imported_at": F.lit(lake.settings.now),
         }
     )
-    lake.table(RECEIPTS).append(rows)
+    lake.table(RECEIPTS).merge(rows, _over_all_attempts)
+    return receipts
+
+
+def _over_all_attempts(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """A run that is repeated finds history rows stored already, and its receipt keeps them. A dimension is redone."""
+    counts = F.struct("rows_read", "rows_written", "min_ts", "max_ts").alias("before")
+    earlier = stored.where(F.col("table_kind") == HISTORY).select(*RECEIPTS.keys, counts)
+    written = F.col("rows_written") + F.zeroifnull("before.rows_written")
+    read = F.greatest("rows_read", "before.rows_read", written)
+    totals = {"rows_read": read, "rows_written": written, "rows_skipped": read - written}
+    span = {"min_ts": F.least("min_ts", "before.min_ts"), "max_ts": F.greatest("max_ts", "before.max_ts")}
+    return latest.join(earlier, list(RECEIPTS.keys), "left").withColumns(totals | span).drop("before")

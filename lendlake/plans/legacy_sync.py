@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendlake.archive.tiers import read_all_tiers
@@ -30,9 +30,9 @@ OLD_DATABASE = Source(legacy.LEGACY_SOURCE, 2.0)
 class OldDatabase:
     """The history tables of some series, and the asset registry."""
 
-    history: legacy.History
+    history: legacy.Tables
     series: Sequence[str]
-    registry: DataFrame
+    registry: legacy.Tables
 
     @classmethod
     def exported_to(cls, spark: SparkSession, folder: str) -> OldDatabase:
@@ -40,33 +40,56 @@ class OldDatabase:
         history = read_input(spark, folder, "legacy_history")
         return cls(history, legacy.series_in(history), read_input(spark, folder, "asset_registry"))
 
+    def sync(self, lake: Lake, run_id: int, full: bool = False) -> list[legacy.Receipt]:
+        """Copy the histories and then refresh the dimensions, and return a receipt for each table."""
+        histories = legacy.sync_history(lake, self.history, self.series, run_id, full)
+        return histories + legacy.sync_dimensions(lake, self.registry, run_id)
+
 
 def run_legacy_sync(
     lake: Lake, connect: Callable[[], OldDatabase], clock: Callable[[], datetime] | None = None
 ) -> tuple[int, str | None]:
-    """Copy what is new, log the run and the source's status, and return the rows written and any error.
+    """Copy what is new, log the run and the source's status, and return the history rows written and any error.
 
-    A database that cannot be reached is an error like a series that fails. Neither is raised.
+    A database that cannot be reached is an error like a table that fails. Neither is raised.
     """
     log = RunLog(lake, [SYNC_JOB], clock, first_number=IDS_PER_SECOND - 1)
     written_before = log.rows_of_earlier_attempts().get(SYNC_JOB, 0)
     log.start(SYNC_JOB)
     log.flush()
     try:
-        database = connect()
-        receipts = legacy.sync_history(lake, database.history, database.registry, database.series, log.run_id(SYNC_JOB))
+        receipts = connect().sync(lake, log.run_id(SYNC_JOB))
     except Exception as error:
         logger.exception("could not sync the old database")
         receipts = [legacy.Receipt("database", error_text=f"{type(error).__name__}: {error}")]
-    written = sum(receipt.rows_written for receipt in receipts)
+    written = sum(receipt.rows_written for receipt in receipts if receipt.table_kind == legacy.HISTORY)
     failed = [f"{receipt.source_table}: {receipt.error_text}" for receipt in receipts if receipt.error_text is not None]
     error_text = "; ".join(failed) or None
     log.finish(SYNC_JOB, written_before + written, error_text, OLD_DATABASE)
     log.flush()
-    refresh_source_status(lake)
+    refresh_source_status(lake, OLD_DATABASE.source_id)
     return written, error_text
 
 
+def sync_receipts(lake: Lake) -> DataFrame:
+    """The stored receipt of every logged sync and table, beside the run's own number, status and rows written."""
+    # The window has one row per run.
+    run_no = F.row_number().over(Window.partitionBy("job").orderBy("run_id")).alias("run_no")
+    syncs = run_ledger(lake.raw("run_events")).where(F.col("job") == SYNC_JOB)
+    runs = syncs.select("run_id", run_no, *[F.col(name).alias(f"run_{name}") for name in ("status", "rows_written")])
+    return runs.join(lake.table(legacy.RECEIPTS).read(), "run_id").selectExpr(
+        "run_no",
+        "table_kind",
+        "source_table AS table_name",
+        "status",
+        "rows_read",
+        "rows_written",
+        "target_rows",
+        "run_status",
+        "run_rows_written",
+    )
+
+
 def sync_health(lake: Lake) -> DataFrame:
     """One row on the sync as the stored log shows it at `settings.now`: its latest run, and the gate's findings."""
     runs, sources = run_ledger(lake.raw("run_events")), lake.table(SOURCE_STATUS).read()

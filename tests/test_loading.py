@@ -14,7 +14,7 @@ from lendlake.ingest import jobs, legacy, loaders, loading
 from lendlake.monitoring.audits import tvl_provenance
 from lendlake.monitoring.ledger import run_ledger
 from lendlake.monitoring.run_log import RunLog
-from lendlake.plans.legacy_sync import OldDatabase, run_legacy_sync, sync_health
+from lendlake.plans.legacy_sync import OldDatabase, run_legacy_sync, sync_health, sync_receipts
 from lendlake.plans.nightly import run_nightly
 from lendlake.sources.arrivals import Arrivals
 from lendlake.statements import statement
@@ -281,7 +281,7 @@ def test_history_sync_needs_a_rescan_for_late_rows(spark, lake):
     def sync(days, name, **options):
         source = raw_rows(spark, "legacy_history", [{"ts": at(day)} for day in days], series="aum", entity="e")
         registry = raw_rows(spark, "asset_registry", [{"kind": "asset", "asset_id": "e", "asset_name": name}])
-        (receipt,) = legacy.sync_history(lake, source, registry, ["aum"], 1, **options)
+        receipt, *_ = OldDatabase(source, ["aum"], registry).sync(lake, 1, **options)
         return receipt.rows_read, receipt.rows_written, receipt.target_rows
 
     assert sync([1, 3, 3], "Old name") == (2, 2, 2)
@@ -296,7 +296,7 @@ def test_a_failing_series_does_not_stop_the_others(spark, lake, tmp_path):
     rows.write.partitionBy("series").parquet(str(tmp_path / "old"))
     unreadable = F.when(F.col("series") == "aum", F.raise_error("connection lost")).cast("double")
     source = spark.read.parquet(str(tmp_path / "old")).withColumn("aum", unreadable)
-    legacy.sync_history(lake, source, raw_rows(spark, "asset_registry", []), ["aum", "totals"], 1)
+    legacy.sync_history(lake, source, ["aum", "totals"], 1)
     assert rows_of(lake.table(legacy.RECEIPTS).read(), "source_table", "status") == [("aum", "error"), ("totals", "ok")]
     assert values_of(lake.raw("legacy_history"), "series") == ["totals"]
 
@@ -317,3 +317,44 @@ def test_an_unreachable_database_reaches_the_health_gate_until_a_sync_succeeds(s
     assert checked(1, lambda: database) == checked(1, lambda: database) == ("ok", 1, 0, 0)
     assert checked(4) == ("ok", 1, 0, 1)
     assert values_of(run_ledger(lake.raw("run_events")), "error_text") == [None, "database: ConnectionError: no route"]
+
+
+def test_a_receipt_counts_the_rows_of_the_one_read_of_a_changing_source(spark, lake, tmp_path):
+    rows = raw_rows(spark, "legacy_history", [{"ts": at(day)} for day in range(1, 9)], series="aum", entity="e")
+    reads = tmp_path / "reads"
+    reads.mkdir()
+
+    def growing(batches):
+        (reads / str(len(list(reads.iterdir())))).touch()
+        yield from (batch.slice(0, 2 * len(list(reads.iterdir()))) for batch in batches)
+
+    legacy.sync_history(lake, rows.coalesce(1).mapInArrow(growing, rows.schema), ["aum", "totals"], 1)
+    receipts = rows_of(lake.table(legacy.RECEIPTS).read(), "source_table", "rows_read", "rows_written", "max_ts")
+    assert receipts == [("aum", 2, 2, at(2)), ("totals", 0, 0, None)]
+    assert len(list(reads.iterdir())) == 1 and lake.raw("legacy_history").count() == 2
+    assert legacy.sync_history(lake, rows.limit(0), ["aum"], 2) == [legacy.Receipt("aum", target_rows=2)]
+
+
+def test_a_failed_dimension_costs_nothing_else_and_a_retry_leaves_one_receipt_per_table(spark, lake):
+    def sync(hour, name, failing=None):
+        def open_dimension(dimension):
+            broken = F.raise_error("connection lost").cast("string") if dimension == failing else F.col("evidence")
+            return raw_rows(spark, "asset_registry", entries, issuer=name).withColumn("evidence", broken)
+
+        entries = [{"kind": "asset", "asset_id": "e"}, {"kind": "asset"}, {"kind": "deployment", "address": name}]
+        history = raw_rows(spark, "legacy_history", [{"ts": at(1, hour)}], series="aum", entity="e")
+        database = OldDatabase(history, ["aum"], open_dimension)
+        return run_legacy_sync(lake.with_settings(now=at(30, hour)), lambda: database)
+
+    def second_run():
+        receipts = sync_receipts(lake).where("run_no = 2")
+        return rows_of(receipts, "table_name", "status", "rows_written", "target_rows", "run_rows_written")
+
+    sync(1, "old")
+    written, error = sync(2, "new", failing="asset")
+    assert written == 1 and error.startswith("asset: ")
+    assert values_of(lake.table(legacy.ASSETS).read(), "issuer") == ["old"]
+    others = [("aum", "ok", 1, 2, 1), ("issuer", "ok", 1, 2, 1), ("token", "ok", 1, 2, 1)]
+    assert second_run() == [("asset", "error", 0, 1, 1), *others]
+    sync(2, "new")
+    assert second_run() == [("asset", "ok", 1, 1, 1), *others]
