@@ -33,6 +33,8 @@ from lendlake.session import source_bytes
 SHARD_TOKENS = 2**21
 # A task's table of words pays off over about this much compressed input.
 PART_BYTES = 64 * 2**20
+# Spark reports exabytes for a source whose size it does not know.
+_UNKNOWN_BYTES = 2**56
 
 SHARD_SCHEMA = (
     "part INT, offset BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, "
@@ -150,10 +152,11 @@ def write_token_shards(
 
 
 def _part_count(docs: DataFrame) -> int:
-    """Enough parts for all cores and for the input's size, but no more than the session's shuffles have."""
-    spark = docs.sparkSession
-    wanted = max(spark.sparkContext.defaultParallelism, math.ceil(source_bytes(docs) / PART_BYTES))
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough parts for all cores and for the input's size, or the session's shuffle partitions if that is unknown."""
+    spark, size = docs.sparkSession, source_bytes(docs)
+    if size >= _UNKNOWN_BYTES:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(size / PART_BYTES))
 
 
 def _in_shards(encoded: Iterable[pa.Table], shard_tokens: int) -> Iterator[pa.Table]:

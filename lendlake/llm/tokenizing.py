@@ -72,7 +72,7 @@ def _words(texts: pa.Array, special: Sequence[bytes]) -> pa.ListArray:
     respelled = []
     for text in texts.cast(pa.large_binary()).to_pylist():
         plain = text.translate(_ONE_SPELLING)
-        respelled.append(text if any(token in plain for token in special) else plain)
+        respelled.append(text if any(token in plain for token in special) else _with_marked_capitals(plain, text))
 
     def is_cut(values):
         cuts = values == ord(" ")
@@ -82,6 +82,14 @@ def _words(texts: pa.Array, special: Sequence[bytes]) -> pa.ListArray:
     return cut_texts(respelled, is_cut)
 
 
+def _with_marked_capitals(plain: bytes, text: bytes) -> bytes:
+    """Restore what stands before a character beyond ASCII. Some letters join a combining mark in one case only."""
+    if text.isascii():
+        return plain
+    original = np.frombuffer(text, np.uint8)
+    return np.where(np.roll(original, -1) > 127, original, np.frombuffer(plain, np.uint8)).tobytes()
+
+
 def _load(tokenizer_file: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()

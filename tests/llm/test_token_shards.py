@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter
 from pathlib import Path
+from string import ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +14,11 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
-from lendlake.llm import jobs
+from lendlake.llm import jobs, token_shards
 from lendlake.llm.token_shards import write_token_shards
 from lendlake.llm.tokenizing import word_encoder
 from lendlake.llm.wavelet import WaveletMatrix, build_planes
+from lendlake.session import source_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clutter
 from tests.support import rows_of
 
@@ -122,3 +124,16 @@ def test_the_job_matches_the_library(spark, data_dir):
         checksum = zlib.crc32(np.array(ids, "<u4").tobytes())
         assert tuple(found[doc["doc_id"]].values()) == (doc["doc_id"], start, len(ids), checksum)
         start += len(ids)
+
+
+def test_every_capital_with_every_combining_mark_gets_the_librarys_ids():
+    texts = [f"{capital}{chr(mark)}avad Came." for capital in ascii_uppercase for mark in range(0x300, 0x370)]
+    encoded = word_encoder(jobs.tokenizer_file(jobs.WORD_TOKENIZER))(pa.array(texts))
+    assert [[*ids, END] for ids in encoded.to_pylist()] == library_ids(texts)
+
+
+def test_the_number_of_parts_follows_the_input_and_not_the_shuffle_setting(spark, tmp_path, monkeypatch):
+    docs = documents(spark, ["a few words"] * 200)
+    monkeypatch.setattr(token_shards, "PART_BYTES", source_bytes(docs) // 12)
+    write_token_shards(docs, str(tmp_path / "out"), jobs.tokenizer_file(jobs.WORD_TOKENIZER), END)
+    assert spark.read.parquet(str(tmp_path / "out" / "parts")).count() >= 12
