@@ -34,7 +34,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     The host follows the first `://` up to `/`, `?`, `#` or the end, with A-Z in lower case, and the path follows up to
     `?`, `#` or the end. Both are empty for a null URL or one without `://`. Every row gets a verdict, repeated ones
-    too: where no rule fits it is `default`, and `rule` is null.
+    too: where no rule fits it is `default`, and `rule` is null. No pages give no rows.
 
     Of several rules, the highest `priority` wins, then the longest, then a block, then the last in code point order. A
     rule without a host fits every host, and one without a path every path. A missing priority is 0, and a rule without
@@ -59,9 +59,10 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     host = _ascii_lower(F.coalesce(F.nullif("host", F.lit("")), F.lit("*")))
     path = F.coalesce("path", F.lit(""))
     literals = F.regexp_extract_all(F.concat(host, F.lit("#"), path, F.lit("*")), F.lit(_WHOLE_LITERAL_TOKEN), 0)
+    subdomains = F.when(host.startswith("*"), r"\A").otherwise(r"\A(?:[^#]*\.)?")
     choices = rules.where("verdict IS NOT NULL").select(
         F.concat(host, path).alias("rule"),
-        F.concat(F.lit(r"\A(?:[^#]*\.)?"), _as_regex(host), F.lit("#"), _as_regex(path)).alias("regex"),
+        F.concat(subdomains, _as_regex(host), F.lit("#"), _as_regex(path)).alias("regex"),
         "verdict",
         (F.zeroifnull("priority") if "priority" in rules.columns else F.lit(0)).alias("priority"),
         F.explode_outer(literals).alias("token"),
@@ -74,9 +75,13 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
 
 
 def _as_regex(pattern: Column) -> Column:
-    """`#` parts host from path, and occurs in neither."""
+    """`#` parts host from path, and occurs in neither.
+
+    What stands between two stars is taken at its first place and never tried again, which keeps matching linear.
+    """
     quoted = F.regexp_replace(pattern, r"[\p{Punct}&&[^*^]]", r"\\$0")
-    return F.regexp_replace(F.replace(quoted, F.lit("^"), F.lit(_TOKEN_EDGE)), r"\*+", "[^#]*")
+    edged = F.replace(quoted, F.lit("^"), F.lit(_TOKEN_EDGE))
+    return F.regexp_replace(F.regexp_replace(edged, r"\*+([^*]+)(?=\*)", "(?>[^#]{0,}?$1)"), r"\*+", "[^#]*")
 
 
 def _ascii_lower(text: Column) -> Column:

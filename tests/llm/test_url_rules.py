@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from functools import cache
 
 from lendlake.llm import jobs
@@ -107,3 +108,11 @@ def test_odd_rows_and_empty_tables(spark):
 
 def test_the_job_matches_its_statement(spark, data_dir):
     assert_matches_statement(jobs.url_verdicts(spark, data_dir), "url_verdicts", data_dir)
+
+
+def test_very_long_hosts_are_judged_in_linear_time(spark):
+    rules = literal_rows(spark, [("*^casino^*", "/x", "block", 0), ("org", "/casino", "allow", 0)], RULE_SCHEMA)
+    urls = [f"http://{label * 100_000}org/{path}" for label in ("a.", "casino.") for path in ("casino", "x")]
+    started = time.monotonic()
+    verdicts = [rule for _, rule in rows_of(judge_urls(pages(spark, urls), rules), "page_id", "rule")]
+    assert verdicts == ["org/casino", None, "org/casino", "*^casino^*/x"] and time.monotonic() - started < 60
