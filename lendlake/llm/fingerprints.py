@@ -3,9 +3,6 @@
 A k-mer of the UTF-8 text is an anchor if the smallest of its inner s-mers, by hash, is its first or its last. That
 depends on the k-mer alone, so a passage has the same anchors wherever it stands. About 2 in every k - s + 1 k-mers are
 anchors, and every passage of 2k - s - 1 bytes holds at least one.
-
-A text of less than twice that length also gets the syncmers of half the k and s, and so on down to 2-mers. So two texts
-have an anchor in common whenever they share a passage of two bytes or more that is at least half of each.
 """
 
 from __future__ import annotations
@@ -14,7 +11,6 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +19,19 @@ from lendlake.llm.blocks import with_computed
 from lendlake.llm.frames import text_or_empty
 from lendlake.llm.words import GOLDEN, as_lists, eight_bytes_at, joined_bytes, mix, offsets_of
 
-KMER_BYTES = 32
-SMER_BYTES = 8
-ANCHORS = "STRUCT<positions: ARRAY<INT>, hashes: ARRAY<BIGINT>, ks: ARRAY<INT>>"
+KMER_BYTES = 16
+SMER_BYTES = 4
+ANCHORS = "STRUCT<positions: ARRAY<INT>, hashes: ARRAY<BIGINT>>"
 
 
 def with_fingerprints(
     docs: DataFrame, names: Mapping[str, str] | None = None, k: int = KMER_BYTES, s: int = SMER_BYTES
 ) -> DataFrame:
-    """Replace `text` by `anchors`: the byte `positions`, `hashes` and `ks` of its closed syncmers, in order for each k.
+    """Replace `text` by `anchors`: the byte `positions` and the `hashes` of its closed syncmers, in order.
 
-    `names` can map other text columns to the names of their anchors instead. A text without a syncmer of the full k,
-    such as a null, empty or very short one, has its whole as one at position 0. A tie for the smallest s-mer counts for
-    each of its places. Every row is handled on its own, repeated ones too, and without a shuffle.
+    `names` can map other text columns to the names of their anchors instead. A text without a syncmer, such as a null,
+    empty or very short one, has its whole as one at position 0. A tie for the smallest s-mer counts for each of its
+    places. Every row is handled on its own, repeated ones too, and without a shuffle. No rows give no rows.
     """
     if not (1 <= s <= 8 <= k and s < k):
         raise ValueError("s must be from 1 to 8 bytes, and k at least 8 and more than s")
@@ -43,17 +39,14 @@ def with_fingerprints(
     added = ", ".join(f"`{name}` {ANCHORS}" for name in names.values())
 
     def compute(*columns):
-        return [text_anchors(texts, k, s) for texts in columns]
+        return [closed_syncmers(texts, k, s) for texts in columns]
 
     return with_computed(docs, [text_or_empty(column) for column in names], compute, added, list(names))
 
 
 def likeness(anchors: str, others: str) -> Column:
-    """The share of two fingerprints' distinct anchors that both have, from 0 to 1. Equal texts have 1.
-
-    Anchors of a k that only the shorter text has are left out, as they could not match.
-    """
-    ours, theirs = _comparable(F.col(anchors), F.col(others)), _comparable(F.col(others), F.col(anchors))
+    """The share of two fingerprints' distinct anchors that both have, from 0 to 1. Equal texts have 1."""
+    ours, theirs = F.col(anchors)["hashes"], F.col(others)["hashes"]
     return F.size(F.array_intersect(ours, theirs)) / F.size(F.array_union(ours, theirs))
 
 
@@ -85,23 +78,19 @@ def smer_order(smers: np.ndarray) -> np.ndarray:
     return ((smers * GOLDEN) >> np.uint64(32)).astype(np.uint32)
 
 
-def text_anchors(texts: pa.Array, k: int, s: int) -> pa.StructArray:
-    """The anchors of each text: those of k, then those of each smaller k that its length calls for."""
-    found, sizes = [_syncmers_or_whole(texts, k, s)], pc.binary_length(texts).to_numpy()
-    while k > 2 and len(short := np.flatnonzero(sizes < 2 * (2 * k - s - 1))):
-        k, s = (k + 1) // 2, max(s // 2, 1)
-        owners, *rest = _syncmers(texts.take(short), k, s)
-        found.append((short[owners], *rest))
-    return _by_text(len(texts), *map(np.concatenate, zip(*found)))
-
-
 def closed_syncmers(texts: pa.Array, k: int, s: int) -> pa.StructArray:
-    """The anchors of each text for one k."""
-    return _by_text(len(texts), *_syncmers_or_whole(texts, k, s))
+    """The anchors of each text."""
+    found = _syncmers(texts, k, s)
+    bare = np.flatnonzero(np.bincount(found[0], minlength=len(texts)) == 0)
+    whole = [xxhash.xxh3_64_intdigest(text) for text in texts.take(bare).cast(pa.large_binary()).to_pylist()]
+    owners, positions, hashes = map(np.concatenate, zip(found, (bare, np.zeros_like(bare), np.array(whole, np.uint64))))
+    order, offsets = np.argsort(owners, kind="stable"), offsets_of(np.bincount(owners, minlength=len(texts)))
+    fields = {"positions": positions.astype(np.int32), "hashes": hashes.view(np.int64)}
+    return pa.StructArray.from_arrays([as_lists(offsets, values[order]) for values in fields.values()], list(fields))
 
 
 def _syncmers(texts: pa.Array, k: int, s: int) -> tuple[np.ndarray, ...]:
-    """The text, position, hash and k of each closed syncmer."""
+    """The text, position and hash of each closed syncmer."""
     data, text_starts = joined_bytes(texts)
     eights = eight_bytes_at(data + bytes(k))
     order = smer_order(eights & np.uint64(2 ** (8 * s) - 1))
@@ -111,33 +100,10 @@ def _syncmers(texts: pa.Array, k: int, s: int) -> tuple[np.ndarray, ...]:
     inside = (starts >= text_starts[owners]) & (starts + k < text_starts[owners + 1])
     starts, owners = starts[inside], owners[inside]
 
-    hashes, first_bytes = np.zeros(len(starts), np.uint64), np.uint64(2 ** (8 * min(k, 8)) - 1)
-    for offset in [*range(0, k - 8, 8), max(k - 8, 0)]:
-        hashes = mix(hashes + (eights[starts + offset] & first_bytes))
-    return owners, starts - text_starts[owners], hashes, np.full(len(starts), k)
-
-
-def _syncmers_or_whole(texts: pa.Array, k: int, s: int) -> tuple[np.ndarray, ...]:
-    found = _syncmers(texts, k, s)
-    bare = np.flatnonzero(np.bincount(found[0], minlength=len(texts)) == 0)
-    whole = [xxhash.xxh3_64_intdigest(text) for text in texts.take(bare).cast(pa.large_binary()).to_pylist()]
-    added = bare, np.zeros_like(bare), np.array(whole, np.uint64), np.full(len(bare), k)
-    return tuple(map(np.concatenate, zip(found, added)))
-
-
-def _by_text(
-    texts: int, owners: np.ndarray, positions: np.ndarray, hashes: np.ndarray, ks: np.ndarray
-) -> pa.StructArray:
-    order, offsets = np.argsort(owners, kind="stable"), offsets_of(np.bincount(owners, minlength=texts))
-    fields = {"positions": positions.astype(np.int32), "hashes": hashes.view(np.int64), "ks": ks.astype(np.int32)}
-    return pa.StructArray.from_arrays([as_lists(offsets, values[order]) for values in fields.values()], list(fields))
-
-
-def _comparable(anchors: Column, others: Column) -> Column:
-    """The hashes up to the first anchor of a k that the other fingerprint does not go down to."""
-    next_k = F.ceil(F.element_at(others["ks"], -1) / 2).cast("int")
-    end = F.array_position(anchors["ks"], next_k).cast("int")
-    return F.when(end > 0, F.slice(anchors["hashes"], 1, end - 1)).otherwise(anchors["hashes"])
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in [*range(0, k - 8, 8), k - 8]:
+        hashes = mix(hashes + eights[starts + offset])
+    return owners, starts - text_starts[owners], hashes
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:

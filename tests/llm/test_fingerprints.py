@@ -7,7 +7,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lendlake.llm import jobs
-from lendlake.llm.fingerprints import aligned_passages, closed_syncmers, likeness, smer_order, with_fingerprints
+from lendlake.llm.fingerprints import (
+    KMER_BYTES,
+    SMER_BYTES,
+    aligned_passages,
+    closed_syncmers,
+    smer_order,
+    with_fingerprints,
+)
 from lendlake.sources.literals import literal_rows
 from tests.llm.corpus import ODD_TEXTS, assert_clutter_survives, by_id, documents, prose, sha256, with_clutter
 from tests.support import rows_of
@@ -61,21 +68,20 @@ def test_likeness_follows_the_share_of_text_in_common(spark):
     assert found[1]["fingerprint"] == found[1]["edited_fingerprint"]
 
 
-def test_short_texts_that_share_half_their_bytes_are_alike(spark):
-    texts = [" ".join(prose(seed, 40))[:size] for size in range(3, 150) for seed in range(5)]
-    rows = [(text, text[: (len(text) + 1) // 2].ljust(len(text), "?"), "#" * len(text)) for text in texts]
+def test_likeness_at_every_length_is_that_of_the_syncmers_by_definition(spark):
+    def anchors(text):
+        starts = syncmers_by_definition(text.encode(), KMER_BYTES, SMER_BYTES)
+        return {text[start : start + KMER_BYTES] for start in starts} or {(text,)}
+
+    texts = [" ".join(prose(seed, 40))[:size] for size in range(150) for seed in range(3)]
+    rows = [(text, text[: 2 * len(text) // 3].ljust(len(text), "?"), texts[at - 3]) for at, text in enumerate(texts)]
     rows = [(number, *row) for number, row in enumerate(rows)]
     found = jobs.edit_likeness(literal_rows(spark, rows, "doc_id BIGINT, text STRING, edited STRING, next STRING"))
-    assert rows_of(found, "near_edited > 0 AND near_edited < 1", "near_next") == [(True, 0)] * len(rows)
-
-
-def test_likeness_does_not_drop_where_only_one_text_has_shorter_anchors(spark):
-    text = " ".join(prose(1, 40))
-    pair = literal_rows(spark, [(text[:109], text[:110])], "short STRING, long STRING")
-    found = with_fingerprints(pair, {"short": "short", "long": "long"})
-    [(short, long, alike)] = found.withColumn("alike", likeness("short", "long")).collect()
-    assert (set(short.ks), set(long.ks)) == ({32, 16}, {32})
-    assert alike == short.ks.count(32) / len(long.ks)
+    assert rows_of(found, "doc_id", "near_edited", "near_next") == [
+        (number, *(len(anchors(text) & anchors(other)) / len(anchors(text) | anchors(other)) for other in others))
+        for number, text, *others in rows
+    ]
+    assert found.where(f"2 * n_chars DIV 3 >= {2 * KMER_BYTES - SMER_BYTES - 1} AND near_edited = 0").isEmpty()
 
 
 def test_odd_rows_and_an_empty_table(spark):
