@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendlake.llm.blocks import map_blocks, with_computed
 from lendlake.llm.frames import attach, identified_texts, stored_steps, text_or_empty, unused_name
-from lendlake.llm.words import Words, as_lists, expand, mix, offsets_of, run_starts, window_hashes
+from lendlake.llm.words import Words, as_lists, expand, mix, run_starts, window_hashes
 from lendlake.session import checkpointed
 
 WINDOW_WORDS = 50
@@ -41,7 +41,8 @@ DIFFERENCE_COVERS = {
 
 _BLOCK_BYTES = 4 * 2**20
 # A hash is `key` and `check`. A row without a check holds places that its block has settled.
-_PLACES = "key BIGINT, check INT, doc_id BIGINT, starts ARRAY<INT>"
+# `version` tells apart the different texts of one id.
+_PLACES = "key BIGINT, check INT, doc_id BIGINT, version INT, starts ARRAY<INT>"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -51,20 +52,21 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     `n_words` of the input, `n_removed`, and the `removed` spans of words, each from `start` up to `end`. The kept words
     keep the whitespace that follows them, and a text that loses nothing stays as it is, null included.
 
-    Repeats within one document stay. Rows with one id are taken for copies of one document, and all get its result.
-    Rows without an id neither lose words nor cost others any.
+    Repeats within one document stay, and so do those among rows with one id, each of which is judged by its own text.
+    Rows without an id neither lose words nor cost others any. No rows give no rows.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
     period = max(period for period in DIFFERENCE_COVERS if period <= max(1, 2 * window // 3))
-    texts = identified_texts(docs)
+    texts = identified_texts(docs).withColumn("version", F.hash("text"))
     with stored_steps(docs.sparkSession, "substrings") as steps:
         anchors = steps.store(_shared_anchors(texts, window, period))
-        anchored = steps.store(texts.join(anchors, "doc_id"))
+        anchored = steps.store(texts.join(anchors, ["doc_id", "version"]))
         repeats = checkpointed(steps.store(_repeated_windows(anchored, window, period)))
 
     starts = unused_name(docs, "starts")
-    marked = attach(docs, repeats.withColumnRenamed("starts", starts), {"doc_id": F.col("doc_id")})
+    own = {"doc_id": F.col("doc_id"), "version": F.hash(text_or_empty())}
+    marked = attach(docs, repeats.withColumnRenamed("starts", starts), own)
     added = "text STRING, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>"
     inputs = [F.when(F.col("text").isNotNull(), text_or_empty()), F.col(starts)]
     return with_computed(marked, inputs, lambda *block: _cut(*block, window), added, [starts])
@@ -81,8 +83,8 @@ def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
             last_start = np.where(words.counts >= window, words.counts - width, -1)
             chosen = np.flatnonzero(in_cover[starts % period] & (starts <= last_start[rows]))
             keys = window_hashes(words.hashes(), width)[chosen]
-            doc_ids = block["doc_id"].to_numpy()[rows[chosen]]
-            yield from _combine(keys, np.zeros(len(keys), np.int32), doc_ids, starts[chosen], settle_first=True)
+            checks = np.zeros(len(keys), np.int32)
+            yield from _combine(keys, checks, block, rows[chosen], starts[chosen], settle_first=True)
 
     # Where a place is sent depends on its block, so a task that is run again has to cut the same blocks.
     places = map_blocks(texts.sortWithinPartitions("doc_id", "text"), hash_anchors, _PLACES, _BLOCK_BYTES)
@@ -102,15 +104,19 @@ def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFram
             chosen = whole[after_anchor[whole + period - 1]]
             hashes = words.hashes()
             keys, checks = (window_hashes(values, window)[chosen] for values in (hashes, mix(~hashes)))
-            doc_ids = block["doc_id"].to_numpy()[rows[chosen]]
-            yield from _combine(keys, checks.astype(np.int32), doc_ids, starts[chosen], settle_first=False)
+            yield from _combine(keys, checks.astype(np.int32), block, rows[chosen], starts[chosen], settle_first=False)
 
     places = map_blocks(anchored, extend_anchors, _PLACES, _BLOCK_BYTES)
     return _starts_where(places, _over_hash(F.min("doc_id")) < F.col("doc_id"))
 
 
 def _combine(
-    keys: np.ndarray, checks: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray, settle_first: bool
+    keys: np.ndarray,
+    checks: np.ndarray,
+    block: pa.RecordBatch,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    settle_first: bool,
 ) -> Iterator[tuple]:
     """One row per hash with its places in the block's first document that has it, then the settled places by document.
 
@@ -118,19 +124,22 @@ def _combine(
     """
     if not len(keys):
         return
+    doc_ids, versions = (block[name].to_numpy()[rows] for name in ("doc_id", "version"))
     starts, order = starts.astype(np.int32), np.argsort(keys)
     runs, sorted_ids = run_starts(keys[order], checks[order]), doc_ids[order]
     heads, sizes = runs[:-1], np.diff(runs)
     first_ids = np.minimum.reduceat(sorted_ids, heads)
     in_first = sorted_ids == np.repeat(first_ids, sizes)
-    own_starts = as_lists(offsets_of(in_first)[runs], starts[order[in_first]])
-    yield keys[order[heads]].view(np.int64), checks[order[heads]], first_ids, own_starts
+    own = order[in_first]
+    by_hash = run_starts(keys[own], checks[own], versions[own])
+    named = own[by_hash[:-1]]
+    yield keys[named].view(np.int64), checks[named], doc_ids[named], versions[named], as_lists(by_hash, starts[own])
 
     is_settled = np.repeat(np.maximum.reduceat(sorted_ids, heads) > first_ids, sizes) if settle_first else ~in_first
     settled = np.sort(order[is_settled])
-    by_document = run_starts(doc_ids[settled])
-    ids = doc_ids[settled[by_document[:-1]]]
-    yield ids, pa.nulls(len(ids), pa.int32()), ids, as_lists(by_document, starts[settled])
+    by_text = run_starts(doc_ids[settled], versions[settled])
+    ids, texts = (column[settled[by_text[:-1]]] for column in (doc_ids, versions))
+    yield ids, pa.nulls(len(ids), pa.int32()), ids, texts, as_lists(by_text, starts[settled])
 
 
 def _over_hash(aggregate: Column) -> Column:
@@ -139,7 +148,7 @@ def _over_hash(aggregate: Column) -> Column:
 
 def _starts_where(places: DataFrame, condition: Column) -> DataFrame:
     found = places.withColumn("found", F.col("check").isNull() | condition).where("found")
-    return found.groupBy("doc_id").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
+    return found.groupBy("doc_id", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
 
 
 def _word_numbers(words: Words, starts: pa.ListArray, width: int) -> np.ndarray:

@@ -98,3 +98,11 @@ def test_an_empty_table(spark):
 
 def test_the_job_matches_its_statement(spark, data_dir):
     assert_matches_statement(jobs.repeated_passages(spark, data_dir), "repeated_passages", data_dir)
+
+
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_different_texts_under_one_id_are_judged_apart(spark, partitions):
+    copied, shared = prose(1, 60), prose(2, 60)
+    docs = documents(spark, [copied, copied, shared, ["and", *shared], shared], [1, 2, 2, 2, 3]).repartition(partitions)
+    cut = rows_of(remove_repeated_passages(docs), "doc_id", "n_words", "n_removed")
+    assert cut == [(1, 60, 0), (2, 60, 0), (2, 60, 60), (2, 61, 0), (3, 60, 60)]
