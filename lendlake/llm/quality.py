@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from lendlake.llm.blocks import map_blocks, with_computed
 from lendlake.llm.frames import stored_steps, text_or_empty
 from lendlake.llm.words import GOLDEN, Words, expand, run_starts, window_hashes
-from lendlake.operators.joins import matching
 from lendlake.operators.latest import top_per_key
 
 SYMBOLS = "#*$%&|<>"
@@ -40,27 +39,34 @@ class Limits:
     """When a text is rejected.
 
     Each distance is allowed while the other is 0, and together they must stay within the ellipse that these span. A
-    short text is allowed its sampling noise on top.
+    short text, and a reference made from few words, is allowed its sampling noise on top.
+
+    A text is held against its own language's reference. Another one counts too, for the sake of missing and wrong
+    labels, if it has at least `min_support` times the texts of the largest. So a few junk texts under a label of their
+    own open the filter for no other text.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_character_distance: float = 0.30
     max_word_distance: float = 0.33
+    min_support: float = 0.05
 
 
 @dataclass(frozen=True)
 class Reference:
-    """A language's share of each character class, and of each of its common `words` among all words."""
+    """A language's share of each character class, and of each of its common `words` among the words of its texts."""
 
     lang: str | None
     class_shares: Sequence[float]
     words: Sequence[str]
     word_shares: Sequence[float]
+    n_texts: int
+    n_words: int
 
 
-def language_references(docs: DataFrame, limits: Limits = Limits(), min_documents: int = 5) -> list[Reference]:
-    """A reference for each `lang` with `min_documents` texts that pass the base rules, from all of those texts.
+def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Reference]:
+    """A reference for each `lang`, from all of its texts that pass the base rules.
 
     Class shares are medians over the texts, so junk in the corpus does not shift them. Equally common words go in code
     point order. Texts with a null `lang` are a blend of languages, and form a reference only if there is no other.
@@ -77,8 +83,7 @@ def language_references(docs: DataFrame, limits: Limits = Limits(), min_document
     counted = map_blocks(texts, count, "lang STRING, kind STRING, value STRING, n BIGINT", _COUNTING_BLOCK_BYTES)
     with stored_steps(docs.sparkSession, "references") as steps:
         counts = steps.store(counted.groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")))
-        sizes = counts.where((F.col("kind") == "texts") & (F.col("n") >= min_documents))
-        counts = matching(counts, F.broadcast(sizes), ["lang"])
+        sizes = dict(counts.where("kind = 'texts'").select("lang", "n").collect())
         totals = dict(counts.where("kind = 'words'").select("lang", "n").collect())
         by_class = counts.where(F.col("kind").isin(*CHARACTER_CLASSES)).groupBy("lang", "kind")
         medians = by_class.agg(F.percentile(F.col("value").try_cast("int"), 0.5, F.col("n"))).collect()
@@ -90,9 +95,8 @@ def language_references(docs: DataFrame, limits: Limits = Limits(), min_document
     references, median_of = [], {(lang, kind): median for lang, kind, median in medians}
     for lang in sorted(set(totals) - {None}) or totals:
         typical = np.array([median_of[lang, kind] for kind in CHARACTER_CLASSES])
-        own = sorted(common_of[lang])
         shares = _shares(typical[None])[0].tolist()
-        references.append(Reference(lang, shares, [word for word, _ in own], [share for _, share in own]))
+        references.append(Reference(lang, shares, *zip(*sorted(common_of[lang])), sizes[lang], totals[lang]))
     return references
 
 
@@ -104,14 +108,15 @@ def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limit
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words in any run of three that the text has more than once.
     - `base_failed`: the text has too few words, or too many repeated ones.
-    - `nearest_lang`, `character_distance` and `word_distance`. The nearest reference counts, the first of equals, so
-      that a missing or wrong `lang` costs no clean text. They are null for a text too short to have a distribution,
-      and if there are no references; the base rules then decide alone.
+    - `nearest_lang`, `character_distance` and `word_distance`. Of the references that `Limits` admits for the row's
+      `lang`, if it has one, the nearest counts, and the first of equals. They are null for a text too short to have a
+      distribution, and if there are no references; the base rules then decide alone.
 
-    A null or empty text has counts of 0 and fails. Every row is judged on its own, repeated ones too.
+    A null or empty text has counts of 0 and fails. Every row is judged on its own, repeated ones too, and no rows
+    give no rows.
     """
 
-    def compute(texts):
+    def compute(texts, langs):
         words = Words(texts)
         failed, repeats = _base_failed(words, limits)
         classes = class_counts(texts)
@@ -119,12 +124,13 @@ def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limit
         encoded = texts.cast(pa.large_binary()).to_pylist()
         symbols = [len(text) - len(text.translate(None, SYMBOLS.encode())) for text in encoded]
         counts = words.counts, classes.sum(axis=1) - blanks, symbols, list(map(_repeated_lines, encoded)), repeats
-        *nearest, typical = _compare(words, classes, references, limits)
+        *nearest, typical = _compare(words, classes, langs, references, limits)
         return [*counts, failed, ~failed & typical, *nearest]
 
     added = ", ".join(f"{name} BIGINT" for name in _BASE_COUNTS)
     added += ", base_failed BOOLEAN, kept BOOLEAN, nearest_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
-    return with_computed(docs, [text_or_empty()], compute, added)
+    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
+    return with_computed(docs, [text_or_empty(), lang.cast("string")], compute, added)
 
 
 def js_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -190,10 +196,15 @@ def _language_counts(lang: pa.Scalar, texts: pa.Array):
         yield rows(kind, steps.astype(str), counts)
 
 
-def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference], limits: Limits) -> list:
+def _compare(
+    words: Words, classes: np.ndarray, labels: pa.Array, references: Sequence[Reference], limits: Limits
+) -> list:
     """The nearest reference's language and both distances from it, and whether they are within the limits."""
     if not references:
         return [*[pa.nulls(len(classes))] * 3, np.ones(len(classes), bool)]
+    labels = np.array(labels.to_pylist(), object)
+    present, enough = set(labels), limits.min_support * max(reference.n_texts for reference in references)
+    references = [reference for reference in references if reference.n_texts >= enough or reference.lang in present]
     vocabulary = sorted({word for reference in references for word in reference.words})
     found = pc.index_in(words.hashes(), pa.array(Words(pa.array(vocabulary, pa.string())).hashes()))
     owners, found = expand(words.counts)[0][np.asarray(found.is_valid())], found.drop_null().to_numpy()
@@ -207,9 +218,9 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference],
         common = np.column_stack([*by_word, words.counts - sum(by_word)])
         expected = np.append(reference.word_shares, max(0, 1 - sum(reference.word_shares)))
         pair = js_distance(_shares(classes), np.array(reference.class_shares)), js_distance(_shares(common), expected)
-        allowed = _allowed(classes, limits.max_character_distance), _allowed(common, limits.max_word_distance)
-        strain = np.hypot(*np.divide(pair, allowed))
-        nearer = strain < least
+        histograms = (classes, limits.max_character_distance), (common, limits.max_word_distance)
+        strain = np.hypot(*np.divide(pair, [_allowed(*histogram, reference.n_words) for histogram in histograms]))
+        nearer = (strain < least) & ((labels == reference.lang) | (reference.n_texts >= enough))
         nearest[nearer], least[nearer], chosen[:, nearer] = number, strain[nearer], np.array(pair)[:, nearer]
 
     short = words.counts < max(limits.min_words, 1)
@@ -217,9 +228,10 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference],
     return [langs, *(pa.array(distance, mask=short) for distance in chosen), least <= 1]
 
 
-def _allowed(counts: np.ndarray, distance: float) -> np.ndarray:
-    """Widen a distance by the divergence that so few draws from the reference itself would show on average."""
-    return np.sqrt(distance**2 + (counts.shape[1] - 1) / (8 * math.log(2) * np.maximum(counts.sum(axis=1), 1)))
+def _allowed(counts: np.ndarray, distance: float, reference_size: int) -> np.ndarray:
+    """Widen a distance by the divergence that two samples of these sizes from one language would show on average."""
+    noise = 1 / np.maximum(counts.sum(axis=1), 1) + 1 / reference_size
+    return np.sqrt(distance**2 + (counts.shape[1] - 1) * noise / (8 * math.log(2)))
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

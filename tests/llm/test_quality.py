@@ -51,8 +51,8 @@ def references(spark):
 
 
 def test_references_have_each_languages_words_and_ignore_junk(references):
-    assert [reference.lang for reference in references] == ["en", "ru"]
-    shares = dict(zip(references[1].words, references[1].word_shares))
+    assert [reference.lang for reference in references] == ["en", "rare", "ru"]
+    shares = dict(zip(references[-1].words, references[-1].word_shares))
     assert shares == commonest([word for seed in range(30) for word in sentences("ru", seed)])
     assert sum(shares[word] for word in COMMON["ru"]) == pytest.approx(0.35, abs=0.02)
     assert references[0].class_shares[CHARACTER_CLASSES.index("symbol")] == 0
@@ -73,13 +73,22 @@ def test_each_of_many_languages_has_a_reference_that_also_serves_mislabelled_tex
 
     langs = [f"l{number:03}" for number in range(300)]
     rows = [(lang, lang, text(lang, seed)) for lang in langs for seed in range(5)]
-    rows += [(langs[-1], label, text(langs[-1], 5)) for label in (None, "other")]
+    rows += [(langs[-1], label, text(langs[-1], 5)) for label in (None, langs[0])]
     docs = literal_rows(spark, rows, "written_in STRING, lang STRING, text STRING")
     references = language_references(docs)
     assert [reference.lang for reference in references] == langs
     assert rows_of(with_quality(docs, references), "nearest_lang = written_in", "kept") == [(True, True)] * len(rows)
 
 
+def test_a_small_language_is_kept_and_junk_under_a_new_label_vouches_for_no_other_text(spark):
+    rows = [("clean", "en", " ".join(sentences("en", seed))) for seed in range(200)]
+    rows += [("small", "ru", " ".join(sentences("ru", seed))) for seed in range(4)]
+    rows += [("junk", lang, "%%% ".join(sentences("en", seed))) for seed in range(5) for lang in ("xx", "en", None)]
+    docs = literal_rows(spark, rows, "kind STRING, lang STRING, text STRING")
+    judged = with_quality(docs, language_references(docs)).where("lang IS DISTINCT FROM 'xx'")
+    assert set(rows_of(judged, "kind", "kept")) == {("clean", True), ("small", True), ("junk", False)}
+
+
 def test_base_counts_match_brute_force(spark, references):
     texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n\na b", "x y z q x y z #*$%&|<> é", "a a a", "a a a a"]
     half = [str(number) for number in range(25)]
@@ -101,7 +110,7 @@ def test_base_counts_match_brute_force(spark, references):
 
 
 def test_distances_are_jensen_shannon_from_the_nearest_language(spark, references):
-    words, russian = [*sentences("ru", 500), "Да,", "42"], references[1]
+    words, russian = [*sentences("ru", 500), "Да,", "42"], references[-1]
     [row] = with_quality(documents(spark, [words]), references).collect()
     classes, common = Counter(map(character_class, " ".join(words))), [words.count(word) for word in russian.words]
     by_class = distance([classes[name] for name in CHARACTER_CLASSES], russian.class_shares)
@@ -121,7 +130,8 @@ def test_each_kind_of_junk_is_rejected_and_clean_text_of_any_length_is_kept(spar
 
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clutter(documents(spark, [sentences("en", 1)] * 2, [None] * 2), "kept", "n_words", "n", "kind")
-    assert language_references(docs) == language_references(documents(spark, [])) == []
+    assert [(reference.n_texts, reference.n_words) for reference in language_references(docs)] == [(2, 400)]
+    assert language_references(documents(spark, [])) == []
     judged = with_quality(docs, [])
     assert rows_of(judged, "n_words", "kept", "nearest_lang") == [(200, True, None)] * 2
     assert_clutter_survives(judged, "n", "kind")
