@@ -62,12 +62,10 @@ def is_held_out() -> Column:
 def trained_lexicon(docs: DataFrame, data_dir: str) -> Lexicon:
     """The toxicity lexicon learned from the `labels` table, without the held-out documents.
 
-    It has no hand-picked terms, so the held-out documents test it fairly. Only if the labels teach no term at all does
-    the starter lexicon stand in.
+    It has no hand-picked terms, so the held-out documents test it fairly. Labels that teach no term flag no text.
     """
     labels = docs.sparkSession.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
-    learned = fit_lexicon(docs, labels, Lexicon({}, STARTER_LEXICON.exceptions))
-    return learned if learned.weights else STARTER_LEXICON
+    return fit_lexicon(docs, labels, Lexicon({}, STARTER_LEXICON.exceptions))
 
 
 def edit_likeness(versions: DataFrame) -> DataFrame:
@@ -155,7 +153,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality counts, its distances from the corpus's own languages, and whether it is kept."""
     docs = read_documents(spark, data_dir)
-    return with_quality(docs.select("doc_id", "text"), language_references(docs)).drop("text")
+    return with_quality(docs.select("doc_id", "text", "lang"), language_references(docs)).drop("text", "lang")
 
 
 def conversation_round_trips(turns: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from lendlake.operators.joins import broadcast_if_few, union_all
 from lendlake.sources.folder import Folder
 
 EXAMPLES_PER_LABEL = 10_000
-MAX_TERMS = 50_000
 
 # A term must be this many times as frequent in toxic text as in clean text. From the second ratio on it weighs 1.
 LEAST_RATIO = 10
@@ -29,9 +28,8 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = STARTER_LEXICON,
     examples_per_label: int = EXAMPLES_PER_LABEL,
-    max_terms: int = MAX_TERMS,
 ) -> Lexicon:
-    """Extend `start` by the `max_terms` words and stems that best mark toxic text, and set the threshold.
+    """Extend `start` by all words and stems that mark toxic text, and set the threshold.
 
     `labels` has `doc_id` and `toxic`, 0 or 1. The fit uses the whole texts of at most `examples_per_label` documents of
     each label, chosen by a hash of their id. Labels that are null or name no document are ignored, and of conflicting
@@ -52,8 +50,7 @@ def fit_lexicon(
         folded = with_computed(examples, [F.col("text")], _folded, "text STRING")
         examples = steps.store(folded)
 
-        terms = _marking_terms(_word_counts(examples), steps).orderBy(F.desc("evidence"), "term").limit(max_terms)
-        learned = _without_covered(dict(terms.select("term", "weight").collect()))
+        learned = _without_covered(dict(sorted(_marking_terms(_word_counts(examples), steps).collect())))
         lexicon = replace(start, weights={**start.weights, **learned})
         densities = with_toxicity(examples, lexicon).groupBy("doc_id", "toxic").agg(F.max("density")).drop("doc_id")
         stands_for = {label: max(1, total / examples_per_label) for label, total in totals.items()}
@@ -98,7 +95,7 @@ def _marking_terms(counts: DataFrame, steps: Folder) -> DataFrame:
     )
     weight = F.least(F.lit(1.0), F.log(ratio) / math.log(FULL_WEIGHT_RATIO))
     marking = union_all([counts, stem_counts]).where(marks)
-    return marking.select("term", weight.alias("weight"), evidence.alias("evidence"))
+    return marking.select("term", weight.alias("weight"))
 
 
 def _without_covered(weights: dict[str, float]) -> dict[str, float]:

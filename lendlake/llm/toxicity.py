@@ -58,7 +58,7 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon = STARTER_LEXICON) -> DataFr
     """Add each text's `matches`, their `density`, a `score` from 0 to 1, and `predicted`, which is 1 from 0.5 on.
 
     Only `text` is read. A null or empty one scores 0. Of several terms that begin at one word, the heaviest counts.
-    Every row is scored on its own, repeated ones too, and without a shuffle.
+    Every row is scored on its own, repeated ones too, and without a shuffle. No rows give no rows.
     """
     if not lexicon.threshold > 0:
         raise ValueError("a lexicon's threshold must be positive")

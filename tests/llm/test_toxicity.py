@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fnmatch import fnmatchcase
 
 import pytest
 
@@ -98,12 +99,12 @@ def test_labels_that_teach_nothing_leave_the_lexicon_as_it_is(spark, labels):
     assert fit_lexicon(documents(spark, [None, ""]), literal_rows(spark, labels, LABELS)) == STARTER_LEXICON
 
 
-def test_the_job_uses_hand_picked_terms_only_if_labels_teach_none(spark, tmp_path):
+def test_the_job_uses_only_the_terms_that_labels_teach(spark, tmp_path):
     texts = [[*filler(seed, 30), *["blarg"] * (seed < 40), *filler(-seed, 30)] for seed in range(400)]
     labels = literal_rows(spark, [(number, int(number < 40)) for number in range(400)], LABELS)
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     assert set(jobs.trained_lexicon(documents(spark, texts), str(tmp_path)).weights) == {"blarg"}
-    assert jobs.trained_lexicon(documents(spark, []), str(tmp_path)) == STARTER_LEXICON
+    assert jobs.trained_lexicon(documents(spark, []), str(tmp_path)).weights == {}
 
 
 def test_held_out_accuracy(spark, data_dir):
@@ -121,3 +122,27 @@ def test_held_out_labels_have_no_influence(spark, small_data_dir, tmp_path):
     flipped.write.parquet(str(tmp_path / "labels.parquet"))
     docs = jobs.read_documents(spark, small_data_dir)
     assert jobs.trained_lexicon(docs, str(tmp_path)) == jobs.trained_lexicon(docs, small_data_dir)
+
+
+def test_matches_and_scores_equal_a_scan_of_every_word(spark):
+    lexicon = Lexicon({"oaf": 1.0, "oa*": 0.25, "oaf lout": 2.0, "lout": 0.5, "to oaf": 0.75}, ["oaf to", "a lout oaf"])
+    disguises = {"oaf": ["OAF", "04f,", "оаf"], "oak": ["oak"], "lout": ["1ou7", "lout!"], "to": ["to"], "a": ["A"]}
+    generator = random.Random(4)
+    plain = [generator.choices(list(disguises), k=generator.randrange(25)) for _ in range(400)]
+    texts = [[generator.choice(disguises[word]) for word in words] for words in plain]
+    found = by_id(with_toxicity(documents(spark, texts), lexicon))
+
+    def places(words, phrase):
+        size = len(phrase.split())
+        starts = range(len(words) - size + 1)
+        return [(at, at + size) for at in starts if fnmatchcase(" ".join(words[at : at + size]), phrase)]
+
+    for number, words in enumerate(plain):
+        excused, heaviest = [span for phrase in lexicon.exceptions for span in places(words, phrase)], {}
+        for term, weight in lexicon.weights.items():
+            for start, end in places(words, term):
+                if not any(first <= start and end <= last for first, last in excused):
+                    heaviest[start] = max(weight, heaviest.get(start, 0))
+        density = sum(heaviest.values()) / (len(words) + PRIOR_WORDS)
+        expected = len(heaviest), density / (density + lexicon.threshold)
+        assert (found[number]["matches"], found[number]["score"]) == pytest.approx(expected)
