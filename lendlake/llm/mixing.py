@@ -56,7 +56,7 @@ def plan_mix(
 
     The targets share `budget` times the size of the corpus by weight. None exceeds `max_epochs` times its source; the
     excess goes to the others by weight, and is left unused only once all are full. The null source is a source like
-    any other, and a null or negative weight is 0.
+    any other, a null or negative weight is 0, and no rows give an empty plan.
 
     Each document is taken once per whole epoch of its source. For the fraction left, documents line up by a seeded
     draw and are taken once more while that brings the total nearer, so it ends within half a document of the target.

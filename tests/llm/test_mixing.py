@@ -82,3 +82,26 @@ def test_the_job_matches_the_stated_targets(spark, data_dir):
     by_source = mix.groupBy("source", "target").agg({"taken": "sum", "size": "max"})
     assert by_source.where("abs(`sum(taken)` - target) > `max(size)` / 2").isEmpty()
     assert mix.where("taken > 3 * size").isEmpty()
+
+
+def test_targets_and_copies_equal_a_bisection_and_a_walk_through_the_draws(spark):
+    generator = random.Random(5)
+    weights = {f"s{number}": generator.uniform(0.1, 5) for number in range(12)}
+    sources = generator.choices(list(weights), [1.6**number for number in range(12)], k=3000)
+    sizes = literal_rows(spark, [(n, source, generator.randrange(1, 90)) for n, source in enumerate(sources)], SIZES)
+    planned = with_copies(sizes, plan_mix(sizes, named_weights(weights), seed=9))
+    rows = rows_of(planned, "source", "xxhash64(9L, doc_id)", "size", "target", "copies")
+    totals = {source: sum(row[2] for row in rows if row[0] == source) for source in set(sources)}
+
+    def filled(level):
+        return {source: min(3 * total, level * weights[source]) for source, total in totals.items()}
+
+    low, high = 0.0, 1e9
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if sum(filled(level).values()) < sum(totals.values()) else (low, level)
+    wanted, passed = filled(high), Counter()
+    for source, _, size, target, copies in rows:
+        epochs, rest = divmod(wanted[source], totals[source])
+        assert (target, copies) == pytest.approx((wanted[source], epochs + (passed[source] + size / 2 < rest)))
+        passed[source] += size

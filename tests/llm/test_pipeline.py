@@ -26,21 +26,27 @@ PLANTED = {
     -8: " ".join(prose(5, 100) + PASSAGE),
     -9: " ".join(PASSAGE + prose(6, 100)),
 }
+INSULTS = {doc_id: " stupid ".join(prose(doc_id, 2)) for doc_id in range(100, 140)}
+LABELLED = [*INSULTS, -3, -5, -6, -8, -9]
 
 
 @pytest.fixture(scope="module")
-def stages(spark, small_data_dir):
+def stages(spark, tmp_path_factory):
+    folder, labels = tmp_path_factory.mktemp("labels"), [(doc_id, int(doc_id in INSULTS)) for doc_id in LABELLED]
+    literal_rows(spark, labels, "doc_id BIGINT, toxic INT").write.parquet(str(folder / "labels.parquet"))
     rows = [(doc_id, text, None, "big" if doc_id == -3 else None, None) for doc_id, text in PLANTED.items()]
+    rows += [(doc_id, text, None, None, None) for doc_id, text in INSULTS.items()]
     docs = literal_rows(spark, [*rows, rows[5], (None, "no id", None, None, None)], DOCUMENTS)
-    docs = with_clutter(docs, "score", "class_id", "n_removed", "copies", "epoch")
+    docs = with_clutter(docs, "score", "class_id", "n_removed", "copies", "epoch", "version", "decoded", "n_tokens")
     results = {"input": docs}
     for name, stage in corpus_pipeline.STAGES:
-        results[name] = docs = checkpointed(stage(spark, docs, small_data_dir))
+        results[name] = docs = checkpointed(stage(spark, docs, str(folder)))
     return results
 
 
 def test_toxic_documents_go(stages):
-    assert Counter(values_of(stages["input"], "doc_id")) - Counter(values_of(stages["toxicity"], "doc_id")) == {-4: 1}
+    dropped = Counter(values_of(stages["input"], "doc_id")) - Counter(values_of(stages["toxicity"], "doc_id"))
+    assert dropped == Counter([-4, *INSULTS])
 
 
 def test_one_row_of_each_class_stays(stages):
@@ -54,6 +60,12 @@ def test_repeated_passages_are_cut_and_nothing_else_changes(stages):
     assert rows_of(stages["substring_dedup"], "doc_id", "text", "n_chars") == expected
 
 
+def test_passages_are_cut_from_a_table_without_lengths(spark, small_data_dir):
+    docs = documents(spark, [PASSAGE, [*PASSAGE, "more"]]).drop("n_chars")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, small_data_dir)
+    assert values_of(cut, "text") == ["more", PLANTED[-7]]
+
+
 def test_a_small_source_is_repeated_up_to_its_cap(stages):
     assert Counter(values_of(stages["mixing"], "doc_id")) == {None: 3, -9: 3, -8: 3, -6: 3, -2: 3, -3: 1}
 
