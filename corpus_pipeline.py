@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts and near copies, cut repeated passages, mix and encode.
 
 Each stage takes the session, all documents that the stage before kept, and the folder of input tables. All but the
-last return the columns that they were given.
+last return the columns that they were given, whatever their names. Every stage takes texts of any length whole, and
+turns an empty table into an empty one.
 """
 
 from __future__ import annotations
@@ -19,33 +20,52 @@ from lendlake.sources.folder import Folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from `labels` rejects. Null and empty texts stay."""
+    """Drop the documents that a lexicon learned from `labels` rejects.
+
+    Null and empty texts stay, and repeated rows share their verdict. Long texts are scored whole, no column changes
+    whatever its name, and an empty table stays empty.
+    """
     scored = with_toxicity(_packed(docs), jobs.trained_lexicon(docs, sf_dir))
     return _unpacked(scored.where("predicted = 0"), docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each class of near copies, that with the smallest id. Texts without words are one class."""
+    """Keep one row of each class of near copies, that with the smallest id. Texts without words are one class.
+
+    Repeated rows become one. Long texts are compared whole, no column changes whatever its name, and an empty table
+    stays empty.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and correct `n_chars`. A document that loses all its words goes.
+    """Cut out passages that an earlier document has, and correct any `n_chars`. A document with no word left goes.
 
-    Documents that lose nothing stay as they are, null and empty ones too.
+    Documents that lose nothing stay as they are, null and empty ones too, and repeated rows cost each other nothing.
+    Long texts are searched whole, no other column changes whatever its name, and an empty table stays empty.
     """
     cut = remove_repeated_passages(_packed(docs)).where("n_removed = 0 OR n_removed < n_words")
-    n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
-    return _unpacked(cut.withColumn("rest", F.col("rest").withField("n_chars", n_chars)), docs)
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
+        cut = cut.withColumn("rest", F.col("rest").withField("n_chars", n_chars))
+    return _unpacked(cut, docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source, null included, has its share. Repeats keep their `doc_id`."""
+    """Repeat or leave out documents until each source, null included, has its share. Repeats keep their `doc_id`.
+
+    Null and empty texts have size 0, long ones count whole, and rows with one id are drawn together. No column changes
+    whatever its name, and an empty table stays empty.
+    """
     return _unpacked(mix_sources(_packed(docs).withColumn("source", F.col("rest.source")), jobs.SOURCE_WEIGHTS), docs)
 
 
 def encode_to_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its `ids`, `n_tokens` and the text `decoded` from them. A null text has no ids."""
+    """Replace each row's text by its `ids`, `n_tokens` and the text `decoded` from them.
+
+    Null and empty texts have no ids, long ones are encoded whole, and repeated rows each on their own. Columns with
+    those three names are replaced, and an empty table stays empty.
+    """
     encoded = encode_pieces(docs, jobs.tokenizer_file(jobs.PIECE_MODEL), decode=True)
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
