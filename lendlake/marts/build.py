@@ -14,6 +14,7 @@ from lendlake.archive.tiers import has_archive, read_all_tiers, read_by_key
 from lendlake.ingest.loaders import LOADERS
 from lendlake.ingest.loading import ResponseLoader
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS, STAGES, VIEWS, Mart, Model, Write
+from lendlake.marts.flow_sums import FLOW_SUMS, read_flow_sums
 from lendlake.marts.newest import FUND_DESCRIPTORS, NEWEST_OF
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.lake import Lake, from_day
@@ -29,6 +30,8 @@ def read_model(lake: Lake, name: str, since: date | None = None, newest_only: bo
     """
     if newest_only and name in NEWEST_OF:
         return from_day(NEWEST_OF[name].read(lake), since)
+    if name == FLOW_SUMS.name:
+        return from_day(read_flow_sums(lake), since)
     if name == FUND_DESCRIPTORS.name:
         is_loaded = "token_readings" in lake.settings.loaded_feeds
         return read_model(lake, "token_readings") if is_loaded else FUND_DESCRIPTORS.read(lake)

@@ -37,6 +37,8 @@ class Model:
     narrows: bool = False
     by_key: Mapping[str, str] = field(default_factory=dict)
     newest_only: bool = False
+    # Views whose rows the model adds up without reading them. Their failing tests hold it back like those of an input.
+    sums_up: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -138,7 +140,11 @@ _FROM_RAW_TABLES = (
     ),
     Mart(
         "fund_flows_daily",
-        Model(funds.fund_flows_daily, ["investor_transactions_valued"]),
+        Model(
+            funds.fund_flows_daily,
+            ["investor_flow_sums", "fund_descriptors"],
+            sums_up=["investor_transactions_valued"],
+        ),
         ["day", "token_id", "pool_id"],
         Write.REBUILD,
     ),

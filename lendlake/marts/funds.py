@@ -68,13 +68,24 @@ def value_transactions(transactions: DataFrame, readings: DataFrame) -> DataFram
     )
 
 
-def fund_flows_daily(valued_transactions: DataFrame) -> DataFrame:
-    """Deposits, redemptions and net flow per day and token. A side without any valued transaction is null."""
-    flows = valued_transactions.groupBy("day", "token_id", "symbol", "pool_id").agg(
-        F.expr("sum(value_usd) FILTER (WHERE direction = 'deposit') AS deposits_usd"),
-        F.expr("sum(value_usd) FILTER (WHERE direction = 'redemption') AS redemptions_usd"),
+def sum_flows(transactions: DataFrame) -> DataFrame:
+    """Per day, token and pool, its transactions and each side's sum of base units times price."""
+    value = F.col("token_amount").cast("double") * from_fixed_point("token_price")
+    is_deposit = F.col("tx_type").isin(*DEPOSIT_TYPES).eqNullSafe(True)
+    return transactions.groupBy("day", "token_id", "pool_id").agg(
+        F.sum(F.when(is_deposit, value)).alias("deposits"),
+        F.sum(F.when(~is_deposit, value)).alias("redemptions"),
         F.count("*").alias("transactions"),
     )
+
+
+def fund_flows_daily(flow_sums: DataFrame, readings: DataFrame) -> DataFrame:
+    """Deposits, redemptions and net flow per day and token. A side without any valued transaction is null."""
+    tokens = staging.newest_snapshots(readings, "token_id", "symbol", "decimals")
+    decimals = F.coalesce("decimals", F.lit(TOKEN_DECIMALS))
+    sides = [whole_tokens(side, decimals).alias(f"{side}_usd") for side in ("deposits", "redemptions")]
+    described = lookup(flow_sums, tokens, ["token_id"])
+    flows = described.select("day", "token_id", "symbol", "pool_id", *sides, "transactions")
     return flows.selectExpr(
         "* EXCEPT (transactions)",
         "zeroifnull(deposits_usd) - zeroifnull(redemptions_usd) AS net_flow_usd",

@@ -86,7 +86,8 @@ def build_error(outcomes: Sequence[Outcome]) -> str | None:
 def upstream_of(name: str) -> set[str]:
     """Everything that a model reads, directly or through other models."""
     model = MARTS[name].model if name in MARTS else VIEWS.get(name)
-    return {source for direct in model.inputs for source in {direct} | upstream_of(direct)} if model else set()
+    direct = {*model.inputs, *model.sums_up} if model else set()
+    return direct.union(*map(upstream_of, direct))
 
 
 def _published_rows(lake: Lake, outcome: Outcome) -> int:

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from lendlake import Lake
 from lendlake.archive.tiers import hot_table, read_by_key
+from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS
 from lendlake.marts.build import build_mart
 from lendlake.marts.catalog import MARTS
+from lendlake.marts.flow_sums import store_flow_sums
 from lendlake.marts.newest import NEWEST_OF
 from lendlake.operators.reconcile import differences, suspect_rows
 from lendlake.quality.freshness import FreshnessRule, grade_lake
@@ -126,6 +128,28 @@ def test_a_rebuilt_mart_reads_only_the_newest_rows(spark, tmp_path, mart, table,
     assert_flat(spark, tmp_path, prepare)
 
 
+def test_fund_flows_are_rebuilt_from_stored_sums_and_follow_late_rows_and_new_decimals(spark, tmp_path):
+    def deposits(count, day):
+        amounts = ["CAST(1000 AS DECIMAL(38)) AS token_amount", "CAST(2e18 AS DECIMAL(38)) AS token_price"]
+        rows = spark.range(count).selectExpr("'t' AS token_id", "'p' AS pool_id", "'SYNC_DEPOSIT' AS tx_type", *amounts)
+        return rows.withColumn("day", F.lit(day).cast("date"))
+
+    def prepare(lake, size):
+        def rebuild():
+            flows = rows_of(build_mart(lake, MARTS["fund_flows_daily"]), "day", "transactions", "net_flow_usd")
+            assert flows == [(None, 2, 4), (on(1), size, 2 * size), (on(2), 2, 4)]
+
+        table = lake.table(INVESTOR_TRANSACTIONS.table)
+        table.append(deposits(size, on(1)).union(deposits(1, on(2))).union(deposits(1, None)))
+        store_flow_sums(lake)
+        table.append(deposits(1, on(2)).union(deposits(1, None)))
+        token = {"kind": "snapshot", "token_id": "t", "ts": at(30), "decimals": 3}
+        lake.add_raw("token_readings", raw_rows(spark, "token_readings", [token]))
+        return rebuild
+
+    assert_flat(spark, tmp_path, prepare)
+
+
 RULES = [
     FreshnessRule("all", "legacy_history", 3, time="ts"),
     FreshnessRule("lagging", "legacy_history", 3, time="ts", where="series = 'lagging'"),
@@ -172,5 +196,5 @@ def test_reconciling_two_large_copies_shuffles_little_but_their_differences(spar
     copy = original.where("id <> 7").replace("123456", None)
     with counted_jobs(spark) as jobs:
         found = rows_of(differences(suspect_rows(original, copy, ["id"]), ["id"]))
-    assert found == [(7, 1, 0, "missing", None), (123456, 1, 1, "changed", "text")]
+    assert found == [(7, "missing", 1, 0, None), (123456, "changed", 1, 1, "text")]
     assert shuffled_rows(spark, jobs) < 5_000
