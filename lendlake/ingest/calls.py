@@ -23,6 +23,7 @@ from lendlake.functions.times import utc_day
 from lendlake.functions.units import whole_tokens
 from lendlake.operators.joins import union_all
 from lendlake.operators.latest import first_per_key
+from lendlake.operators.ordered import with_rank
 from lendlake.session import checkpointed
 from lendlake.sources.responses import PROVENANCE, answers, json_at
 from lendlake.sources.seeds import entries
@@ -38,9 +39,7 @@ _POOL = ["run_id", "pool"]
 
 def parse_token_supply(responses: DataFrame, registry: DataFrame) -> DataFrame:
     """One row per run and registered deployment, for the runs that could read them all."""
-    deployments = entries(registry, "deployment").withColumn(
-        "deployment", F.format_string("%s on chain %s (entry %s)", "ticker", "chain_id", "entry_id")
-    )
+    deployments = entries(registry, "deployment")
     results = answers(responses, "token_supply").select(
         "response_id",
         *PROVENANCE,
@@ -49,32 +48,25 @@ def parse_token_supply(responses: DataFrame, registry: DataFrame) -> DataFrame:
         json_at("body", "result", "STRING").alias("result"),
         json_at("body", "result.value.uiAmountString", "STRING").alias("amount_text"),
     )
-    supply = F.coalesce(whole_tokens(hex_number("digits"), "decimals"), "amount")
+    supply = F.coalesce(whole_tokens(hex_number("digits"), "decimals"), "amount").alias("total_supply")
     reads = (
         first_per_key(results, ["run_id", "chain_id", "address"], ["response_id"])
         .select("*", hex_digits("result").alias("digits"), *doubles(amount="amount_text"))
-        .join(deployments, ["chain_id", "address"], "left")
-        .withColumn("total_supply", supply)
+        .join(deployments, ["chain_id", "address"])
+        .select("run_id", "entry_id", "source_id", "fetched_at", "ticker", "chain_id", "address", supply)
+        .where("total_supply IS NOT NULL")
     )
 
-    # Both lists hold at most one element per entry of the hand-kept registry.
-    expected = deployments.select(F.collect_list("deployment")).scalar()
-    read = "struct(entry_id, source_id, fetched_at, ticker, chain_id, address, total_supply, deployment)"
-    succeeded = "entry_id IS NOT NULL AND total_supply IS NOT NULL"
-    runs = (
-        reads.groupBy("run_id")
-        .agg(F.expr(f"collect_list({read}) FILTER (WHERE {succeeded}) AS reads"))
-        .withColumn("failed", F.array_except(expected, "reads.deployment"))
-        .selectExpr(
-            "run_id",
-            "array_max(reads.fetched_at) AS last_read_at",
-            "IF(size(failed) = 0, NULL, 'no supply of ' || array_join(sort_array(failed), ', ')) AS fault",
-            "reads",
-        )
-    )
-    rows = runs.selectExpr("* EXCEPT (reads)", "inline_outer(IF(fault IS NULL, reads, NULL))")
-    dated = rows.withColumns({"fetched_at": F.col("last_read_at"), "day": utc_day("last_read_at")})
-    return dated.where("fault IS NOT NULL OR entry_id IS NOT NULL").drop("last_read_at", "deployment")
+    # A run has at most one read for each deployment.
+    expected, in_run = deployments.agg(F.count("*").cast("int")).scalar(), Window.partitionBy("run_id")
+    counted = reads.withColumns({"reads": F.count("*").over(in_run), "fetched_at": F.max("fetched_at").over(in_run)})
+    complete = counted.where(F.col("reads") == expected).drop("reads").withColumn("day", utc_day("fetched_at"))
+
+    incomplete = results.select("run_id").distinct().join(complete, "run_id", "left_anti")
+    wanted = incomplete.withColumn("count", expected).selectExpr("run_id", "explode(sequence(1, count)) AS number")
+    named = wanted.join(with_rank(deployments, ["kind"], ["entry_id"], "number", hot=False), "number")
+    fault = F.format_string("no supply of %s on chain %s (entry %s)", "ticker", "chain_id", "entry_id").alias("fault")
+    return union_all([complete, named.join(reads, ["run_id", "entry_id"], "left_anti").select("run_id", fault)])
 
 
 def parse_emodes(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -190,18 +191,20 @@ class ResponseLoader(Loader):
         graded, _ = run_together(
             lake.spark, [lambda: self.set_aside(lake, responses, recent), lambda: begun.overwrite(_runs_of(responses))]
         )
-        pages, rows = self._pages(lake, graded), self.parse(graded, lake)
-        found = pages.select("run_id", "fault")
+        rows = self.parse(graded, lake)
         if "fault" in rows.columns:
             rows = checkpointed(rows)
-            found = found.union(rows.select("run_id", "fault").distinct())
-        run_together(
-            lake.spark,
-            [
-                lambda: self.store(lake, self.table, _sound(rows), responses),
-                lambda: faults.replace_groups(begun.read().select("run_id"), found.where("fault IS NOT NULL")),
-            ],
-        )
+
+        def record_faults() -> DataFrame:
+            pages = checkpointed(self._pages(lake, graded))
+            found = pages.select("run_id", "fault")
+            if "fault" in rows.columns:
+                found = found.union(rows.select("run_id", "fault").distinct())
+            faults.replace_groups(begun.read().select("run_id"), found.where("fault IS NOT NULL"))
+            return pages
+
+        store = partial(self.store, lake, self.table, _sound(rows), responses)
+        _, pages = run_together(lake.spark, [store, record_faults])
         lake.table(self.log).merge(_run_log(pages, faults.read().where(recent), self.stored(lake).where(recent)))
 
     def _pages(self, lake: Lake, graded: DataFrame) -> DataFrame:
