@@ -144,6 +144,7 @@ class Table:
             self._write(resolve(no_rows(self.spark, rows.schema), rows) if resolve else rows, "append")
             return
         keys = self.spec.keys
+        self._widen_schema(StructType([rows.schema[key] for key in keys]))
         with cached(rows) as batch:
             touched, vacated = self._partitions_of(batch), set()
             if touched is not None and not self.spec.key_fixes_partition:

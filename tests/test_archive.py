@@ -230,10 +230,10 @@ def test_repair_names_each_difference_and_rewrites_only_damaged_days(spark, lake
     untouched |= data_files(lake.root / "raw")
 
     assert rows_of(repair_archive(lake, TABLE), "-snapshot_id", "* EXCEPT (day, snapshot_id)") == [
-        (1, 1, 0, "missing", None, 1),
-        (2, 1, 2, "doubled", None, 1),
-        (3, 1, 2, "changed", "ltv,symbol", 1),
-        (5, 0, 1, "unexpected", None, 0),
+        (1, "missing", 1, 0, None, 1),
+        (2, "doubled", 1, 2, None, 1),
+        (3, "changed", 1, 2, "ltv,symbol", 1),
+        (5, "unexpected", 0, 1, None, 0),
     ]
     assert values_of(lake.table(evidence_table(TABLE)).read(), "tier") == ["archive"] * 5 + ["hot"] * 3
     assert untouched < data_files(lake.root) and damaged_days(lake, TABLE) == []

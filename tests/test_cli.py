@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
-from lendlake import Settings, cli
+from lendlake import Lake, Settings, cli
 from lendlake.sources.lake import read_input
 from lendlake.sources.seeds import write_seeds
 from lendlake.statements import statement
-from tests.support import assert_matches_sql, at, on, rows_of
+from tests.support import assert_matches_sql, at, on, raw_rows, response, rows_of
 
 
 @pytest.fixture
@@ -75,3 +76,21 @@ def test_a_stream_catches_up_and_stops(spark, run, small_data_dir, tmp_path):
     assert run("stream", "tvl_changes", "--landing", landing)[0] == 0
     history = spark.read.parquet(f"{tmp_path}/streams/tvl_changes")
     assert_matches_sql(history, statement("stream_tvl_changes"), small_data_dir)
+
+
+def test_a_lake_is_compacted_and_its_archive_repaired(spark, run, small_data_dir, tmp_path):
+    assert run("adopt", small_data_dir, "--table", "market_snapshots")[0] == 0
+    assert run("compact")[1].startswith("market_snapshots: ")
+    assert run("nightly", "--dry-run")[0] == 0
+    day = tmp_path / "archive/market_snapshots/day=2026-07-18"
+    # The damage is made up: one row is doubled.
+    pq.write_table(pq.read_table(day, partitioning=None).slice(0, 1), day / "extra.parquet")
+    assert "doubled" in run("repair", "market_snapshots")[1]
+    assert "doubled" not in run("repair", "market_snapshots")[1]
+
+
+def test_a_vanished_field_needs_a_human(spark, run, tmp_path):
+    saved = [response("x", body, run_id=number) for number, body in enumerate([{"usd": 1}, {"dollars": 1}])]
+    Lake.at(spark, str(tmp_path)).add_raw("api_responses", raw_rows(spark, "api_responses", saved))
+    code, output = run("drift")
+    assert code == 1 and "$.usd" in output and "missing" in output
