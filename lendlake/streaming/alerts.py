@@ -1,8 +1,8 @@
 """Alerts for loans that fall into the lowest health band, kept current from the position feed.
 
-An alert depends on the loan's previous reading, however old, and a late reading can raise or retract later alerts. So a
-batch recomputes the alerts from its earliest day on. To keep that from reading all of history, each batch leaves behind
-every loan's last reading before a recent horizon. Only a reading from before the horizon needs the whole log.
+An alert depends on the loan's previous reading, however old. The state store keeps that reading, so one that arrives in
+order is judged without reading any table. A late reading can raise or retract later alerts. Only then are the loan's
+alerts made again, from as few days of the stored readings as it takes to find the one before it.
 """
 
 from __future__ import annotations
@@ -11,60 +11,95 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lendlake.analytics.holders import LOAN, health_alerts, health_readings
-from lendlake.operators.latest import latest_per_key
-from lendlake.session import run_together
+from lendlake.functions.times import utc_day
+from lendlake.operators.joins import broadcast_if_few, matching, not_matching
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import POSITION_SNAPSHOTS
-from lendlake.sources.table import TableSpec
-from lendlake.streaming.runner import Stream, batch_log, log_batch
+from lendlake.sources.table import Table, TableSpec
+from lendlake.streaming.runner import ON_DISK_STATE, Stream, begin_batch, computed_once
 
-HORIZON = timedelta(days=14)
-
-READINGS = batch_log("loan_readings")
+READINGS = TableSpec("loan_readings_by_day", ["snapshot_id"], layer="streams")
 ALERTS = TableSpec("health_alerts", [*LOAN, "fetched_at"], layer="streams")
-# Batches write to two slots in turn, so a batch that is repeated still finds what the one before it left.
-SETTLED = TableSpec("settled_loan_readings", partition="slot", layer="streams", rebalance=False)
 
 _READING = [*LOAN, "day", "fetched_at", "snapshot_id", "health_factor", "borrow_assets_usd"]
-
-
-def _update_alerts(lake: Lake, batch: DataFrame, batch_id: int) -> None:
-    arrived = log_batch(lake.table(READINGS), health_readings(batch).select(*_READING), batch_id)
-    first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
-    first_day = first_day or date.max
-    history, horizon = _history_from(lake, first_day, slot=(batch_id - 1) % 2)
-
-    alerts = lake.table(ALERTS)
-    recomputed = health_alerts(history).where(F.col("day") >= first_day)
-    stale_days = [day for day in alerts.days() if day >= first_day]
-
-    horizon = max(horizon, last_day - HORIZON) if last_day else horizon
-    settled = latest_per_key(history.where(F.col("day") < horizon), LOAN, ["fetched_at", "snapshot_id"])
-    settled = settled.withColumns({"horizon": F.lit(horizon), "slot": F.lit(batch_id % 2)})
-    run_together(
-        lake.spark,
-        [
-            lambda: alerts.replace_partitions(recomputed, also=stale_days),
-            lambda: lake.table(SETTLED).replace_partitions(settled),
-        ],
+# When a loan was first read, and its last reading. Times are in microseconds.
+_STATE = "first_at BIGINT, fetched_at BIGINT, snapshot_id BIGINT, health_factor DOUBLE"
+# Each search for earlier readings goes back this many times as far as the one before.
+_WIDENING = 4
+
+
+def _against_last_readings(lake: Lake, snapshots: DataFrame) -> DataFrame:
+    """Give each reading the `role` next or late, and add as previous each known loan's last, with its `first_day`."""
+
+    def compare(key, parts, state):
+        known = state.getOption
+        first_at, last = (known[0], tuple(known[1:])) if known else (None, ())
+        for part in parts:
+            times = part.fetched_at.tolist()
+            first_at = min(times if first_at is None else [first_at, *times])
+            last = max(last, *zip(times, part.snapshot_id.tolist(), part.health_factor.tolist()))
+            yield part.assign(role=["late" if known and time <= known[1] else "next" for time in times])
+        if known:
+            stored = dict(zip(("first_at", "fetched_at", "snapshot_id", "health_factor"), known))
+            yield part.head(1).assign(role="previous", **stored)
+        state.update((first_at, *last))
+
+    times = [F.unix_micros("fetched_at").alias(name) for name in ("first_at", "fetched_at")]
+    plain = health_readings(snapshots).select(*LOAN, *times, "snapshot_id", "health_factor", "borrow_assets_usd")
+    compared = plain.groupBy(*LOAN).applyInPandasWithState(
+        compare, f"{plain.schema.toDDL()}, role STRING", _STATE, "update", GroupStateTimeout.NoTimeout
     )
+    # No reading has a null amount, but pandas hands NaN back as null.
+    timed = compared.fillna(float("nan"), ["health_factor", "borrow_assets_usd"]).withColumns(
+        {name: F.timestamp_micros(name) for name in ("first_at", "fetched_at")}
+    )
+    return timed.withColumns({"day": utc_day("fetched_at"), "first_day": utc_day("first_at")}).drop("first_at")
 
 
-def _history_from(lake: Lake, first_day: date, slot: int) -> tuple[DataFrame, date]:
-    """All readings from `first_day` on with at least each loan's last one before, and the horizon reached so far."""
-    log, table = lake.table(READINGS).read().select(*_READING), lake.table(SETTLED)
-    if not table.partition_folder(slot).exists():
-        return log, date(1970, 1, 1)
-    settled = table.read([slot])
-    horizon = settled.select("horizon").first().horizon
-    if first_day < horizon:
-        return log, horizon
-    return log.where(F.col("day") >= horizon).unionByName(settled.select(*_READING)), horizon
-
-
-HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts)
+def _update_alerts(lake: Lake, batch: DataFrame, batch_id: int) -> None:
+    # An earlier attempt at the batch may have stored alerts already, so then all its loans are made again.
+    needs_repair = (F.col("role") == "late") | F.lit(begin_batch(lake, HEALTH_ALERTS, batch_id))
+    is_new = F.col("role") != "previous"
+    with computed_once(lake, batch) as readings:
+        # A reading that is stored twice counts once, like any other repeat within a poll.
+        lake.table(READINGS).append(readings.where(is_new).select(*_READING))
+        loans = readings.where(needs_repair).select(*LOAN).distinct()
+        few = broadcast_if_few(loans, count := loans.count())
+        in_order = not_matching(readings, few, LOAN) if count else readings
+        # A previous reading has had its alert. Its missing debt tells it from the new ones.
+        judged = in_order.withColumn("borrow_assets_usd", F.when(is_new, F.col("borrow_assets_usd")))
+        lake.table(ALERTS).append(health_alerts(judged.select(*_READING)).where("borrow_assets_usd IS NOT NULL"))
+        if count:
+            _repair(lake, matching(readings, few, LOAN), few)
+
+
+def _repair(lake: Lake, arrived: DataFrame, loans: DataFrame) -> None:
+    """Make the alerts of some loans again, from the day of the earliest of their readings that have just `arrived`."""
+    since = arrived.where("role <> 'previous'").agg(F.min("day")).first()[0]
+    older = arrived.where((F.col("role") == "previous") & (F.col("first_day") < since)).select(*LOAN)
+    readings, alerts = lake.table(READINGS), lake.table(ALERTS)
+    history = matching(_between(readings, _day_of_last_readings(readings, older, since)), loans, LOAN)
+    with computed_once(lake, health_alerts(history).where(F.col("day") >= since)) as standing:
+        concerned = matching(_between(alerts, since), loans, LOAN).unionByName(standing)
+        alerts.replace_groups(concerned.select(*LOAN, "day").distinct(), standing)
+
+
+def _day_of_last_readings(readings: Table, loans: DataFrame, before: date) -> date:
+    """A recent day from which on each of these loans has a reading earlier than the day `before`."""
+    day, reach, oldest = before, 1, min(readings.days())
+    while day > oldest and not not_matching(loans, _between(readings, day, before), LOAN).isEmpty():
+        day, reach = before - timedelta(days=min(reach, (before - oldest).days)), reach * _WIDENING
+    return day
+
+
+def _between(table: Table, first: date, end: date = date.max) -> DataFrame:
+    return table.read([day for day in table.days() if first <= day < end])
+
+
+HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts, _against_last_readings, ON_DISK_STATE)
 
 
 def read_alerts(lake: Lake) -> DataFrame:

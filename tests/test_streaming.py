@@ -132,15 +132,39 @@ def test_a_late_reading_moves_an_alert(lake, deliver):
 
     assert alerts_after((1, 1.5), (29, 1.0)) == [(at(29), 1.5)]
     assert alerts_after((28, None)) == [(at(29), 1.5)]
-    # Its previous reading lies before the horizon.
+    # Its previous reading is weeks older.
     assert alerts_after((25, 1.01)) == [(at(25), 1.5)]
-    # It lies before the horizon itself.
+    # It is weeks late itself.
     assert alerts_after((2, 1.02)) == [(at(2), 1.5)]
     assert alerts_after((26, 1.05)) == [(at(2), 1.5), (at(29), 1.05)]
     assert alerts_after((20, 1.0)) == [(at(2), 1.5), (at(29), 1.05)]
     assert any(f"day={on(25)}" in path for (path,) in rows_of(lake.retired_files()))
 
 
+def test_alerts_need_no_history_in_order_and_only_recent_days_when_late(spark, lake, deliver):
+    def poll(days, factor, wallets=("0xA",)):
+        rows = [{"fetched_at": at(day), "user_address": wallet} for day in days for wallet in wallets]
+        loan = {"market_id": "m", "side": "borrow", "borrow_assets_usd": 1.0, "health_factor": factor}
+        return jobs_of(spark, deliver(alerts.HEALTH_ALERTS, rows, **loan))
+
+    def standing():
+        return rows_of(alerts.read_alerts(lake), "fetched_at", "string(previous_health_factor)")
+
+    poll(range(1, 21), 1.5, ["0xa", *map(str, range(200))])
+    poll([27], float("nan"))
+    before = data_files(lake.root)
+    jobs = poll([29, 30], 1.0)
+    assert standing() == [(at(29), "NaN")]
+    assert before < data_files(lake.root) and 0 < scanned_rows(spark, jobs) < 50
+    jobs = poll([28], 1.01)
+    assert standing() == [(at(28), "NaN")] and scanned_rows(spark, jobs) < 200
+    # A second row for the last poll replaces its reading, also as the one that the next poll follows.
+    poll([30], 2.0)
+    next_poll = {"fetched_at": at(1, month=10), "user_address": "0xa", "health_factor": 0.9}
+    deliver(alerts.HEALTH_ALERTS, [next_poll], market_id="m", side="borrow", borrow_assets_usd=1.0)
+    assert standing() == [(at(28), "NaN"), (at(1, month=10), "2.0")]
+
+
 def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
     def event(number):
         return {"event_id": str(number), "protocol": "p", "ts": at(number)}
