@@ -134,10 +134,14 @@ class ResponseLoader(Loader):
         `until` leaves responses fetched from that time on for a later load. A run is closed only after its rows are
         stored, so a load that stopped is taken up again.
         """
-        arrivals, responses = Arrivals(lake, "api_responses", self.name), self.responses(lake)
+        arrivals, resume = Arrivals(lake, "api_responses", self.name), lake.table(self.log).exists() and not reload
+        if resume and arrivals.is_idle:
+            lake.table(self.log).recover()
+            return
+        responses = self.responses(lake)
         if until:
             responses = responses.where(F.col("fetched_at") < until)
-        if reload or not lake.table(self.log).exists():
+        if not resume:
             self._load(lake, responses, F.lit(True))
         elif pending := self._pending(lake, responses, arrivals):
             self._load(lake, *pending)

@@ -39,6 +39,8 @@ class Model:
     newest_only: bool = False
     # Views whose rows the model adds up without reading them. Their failing tests hold it back like those of an input.
     sums_up: Sequence[str] = ()
+    # Whether each row comes from one row of a raw table, the only input, and keeps its key and day.
+    row_wise: bool = False
 
 
 @dataclass(frozen=True)
@@ -70,11 +72,11 @@ VIEWS = {
         whole=["fund_token_history"],
     ),
     "loaded_cluster_vaults": Model(loaded_feeds.cluster_vaults, ["cluster_members", "cluster_collaterals"]),
-    "market_snapshots_normalized": Model(staging.markets, ["market_snapshots"]),
-    "vault_snapshots_normalized": Model(staging.vaults, ["vault_snapshots"]),
-    "position_snapshots_normalized": Model(staging.positions, ["position_snapshots"]),
+    "market_snapshots_normalized": Model(staging.markets, ["market_snapshots"], row_wise=True),
+    "vault_snapshots_normalized": Model(staging.vaults, ["vault_snapshots"], row_wise=True),
+    "position_snapshots_normalized": Model(staging.positions, ["position_snapshots"], row_wise=True),
     "reserve_snapshots_normalized": Model(staging.reserves, ["reserve_v3_snapshots", "reserve_v4_snapshots"]),
-    "pool_snapshots_normalized": Model(staging.pools, ["pool_snapshots"]),
+    "pool_snapshots_normalized": Model(staging.pools, ["pool_snapshots"], row_wise=True),
     "cluster_vaults_normalized": Model(staging.cluster_vaults, ["cluster_vaults"]),
     "cluster_collateral_terms": Model(staging.collateral_terms, ["cluster_vaults_normalized"]),
     "token_readings_valued": Model(staging.fund_tokens, ["token_readings"], whole=["token_readings"]),

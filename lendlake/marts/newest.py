@@ -32,19 +32,24 @@ class NewestRows:
     def read(self, lake: Lake) -> DataFrame:
         """Raw rows that include those newest ones: the stored ones and all that arrived since, or else all."""
         table = lake.table(self._spec)
-        if table.exists() and (arrivals := Arrivals(lake, self.source, self.name)).is_known:
-            # A file that has been retired since may have taken a stored row with it.
-            if arrivals.remembered == hot_table(lake, self.source).retirement_mark():
-                return union_all([table.read(), arrivals.rows()])
+        if table.exists() and self._holds(lake, arrivals := Arrivals(lake, self.source, self.name)):
+            return union_all([table.read(), arrivals.rows()])
         return read_all_tiers(lake, self.source)
 
     def store(self, lake: Lake) -> None:
         """Fold the rows that have arrived into the stored ones. That saves later reads work, and changes no result."""
-        arrivals, rows = Arrivals(lake, self.source, self.name), self.read(lake).where(self.where)
+        arrivals = Arrivals(lake, self.source, self.name)
+        if arrivals.is_idle and self._holds(lake, arrivals) and lake.table(self._spec).exists():
+            return
+        rows = self.read(lake).where(self.where)
         arrivals.forget()
         lake.table(self._spec).overwrite(union_all(latest_per_key(rows, key, self.recency) for key in self.keys))
         arrivals.advance(hot_table(lake, self.source).retirement_mark())
 
+    def _holds(self, lake: Lake, arrivals: Arrivals) -> bool:
+        """Whether the stored rows still count. A file that has been retired since may have taken one with it."""
+        return arrivals.is_known and arrivals.remembered == hot_table(lake, self.source).retirement_mark()
+
     @property
     def _spec(self) -> TableSpec:
         return TableSpec(self.name, partition=None, layer="ops")

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendlake.archive.tiers import hot_table, read_by_key
 from lendlake.marts.build import (
     compute_with_evidence,
     first_day_to_build,
@@ -20,14 +21,16 @@ from lendlake.marts.build import (
     repair_mart,
     store_mart,
 )
-from lendlake.marts.catalog import MARTS, Mart, Write
+from lendlake.marts.catalog import MARTS, VIEWS, Mart, Write
 from lendlake.operators.joins import broadcast_if_few, matching, not_matching, union_all
 from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_keys, violates_any, violations
 from lendlake.quality.suites import all_checks, gate_checks
 from lendlake.session import checkpointed, run_together
-from lendlake.sources.lake import Lake, from_day
+from lendlake.sources.arrivals import Arrivals
+from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows, no_rows
-from lendlake.sources.table import Table, TableSpec
+from lendlake.sources.schemas import RAW_TABLES
+from lendlake.sources.table import TableSpec
 
 logger = logging.getLogger(__name__)
 
@@ -50,8 +53,8 @@ def run_checks(
 ) -> DataFrame:
     """Store the violations of a suite of tests, and return one row per test with its number of `failures`.
 
-    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures. A stored
-    mart named in `since` is tested from that day on, and keeps the suite's stored violations of earlier days.
+    With `keep_going`, a model that cannot be read does not stop the others, and its tests have null failures. A model
+    named in `since` is tested from that day on, and keeps the suite's stored violations of earlier days.
     """
     table, since = lake.table(violations_table(suite)), since or {}
     table.recover()
@@ -60,7 +63,7 @@ def run_checks(
         own = [check for check in checks if check.model == model]
         try:
             if model in since:
-                return _retest(lake.table(MARTS[model].table), own, since[model], table.read())
+                return _retest(lake, model, own, since[model], table.read())
             return find_failures(read_model(lake, model), own)
         except Exception:
             if not keep_going:
@@ -81,15 +84,25 @@ def run_checks(
 def retest_rewritten_days(lake: Lake, checks: Sequence[Check]) -> DataFrame:
     """The results of `run_checks` on all days, having tested of each mart only those rewritten since the last call.
 
-    Everything is tested if the tests have changed, or if the last call stopped or could not read a model.
+    A row-wise view of a raw table is tested from the first day that has gained rows, however late they are. Everything
+    is tested if the tests have changed, or if the last call stopped or could not read a model.
     """
     rules, models = [list(check.id) for check in checks], {check.model for check in checks}
     can_resume = lake.note(_TESTED_RULES) == rules
     since = {model: day for model in models if can_resume and (day := first_untested_day(lake, model))}
+    sources = {model: VIEWS[model].inputs[0] for model in models if model in VIEWS and VIEWS[model].row_wise}
+    feeds = {model: Arrivals(lake, source, f"tests-{model}") for model, source in sources.items()}
+    # A file that has been retired since may have taken a violation with it.
+    marks = {model: hot_table(lake, source).retirement_mark() for model, source in sources.items()}
+    for model, feed in feeds.items():
+        if can_resume and feed.is_known and feed.remembered == marks[model] and (day := _first_new_day(feed)):
+            since[model] = day
     lake.set_note(_TESTED_RULES, None)
     results = run_checks(lake, "hourly", checks, keep_going=True, since=since)
     for model in models:
         note_tested(lake, model)
+    for model, feed in feeds.items():
+        feed.advance(marks[model])
     if results.where("failures IS NULL").isEmpty():
         lake.set_note(_TESTED_RULES, rules)
     return results
@@ -161,11 +174,19 @@ def build_if_valid(lake: Lake, mart: Mart, since: date | None = None, full: bool
     return failures
 
 
+def _first_new_day(feed: Arrivals) -> date | None:
+    """The earliest day of the rows that have arrived. None if they cannot be read, which their tests then report."""
+    try:
+        return date.max if feed.is_idle else feed.rows().agg(F.min("day")).first()[0] or date.max
+    except Exception:
+        logger.exception("could not read the rows that have arrived")
+        return None
+
+
 def _retest(
-    mart: Table, checks: Sequence[Check], since: date, stored: DataFrame
+    lake: Lake, model: str, checks: Sequence[Check], since: date, stored: DataFrame
 ) -> tuple[dict[Check, int], list[DataFrame]]:
-    rows = mart.read()
-    recent = from_day(rows, since)
+    recent = read_model(lake, model, since)
     found = [violations(recent, by_day)] if (by_day := [check for check in checks if _is_by_day(check)]) else []
     for check in checks:
         earlier = stored.where(F.array(*CHECK_ID) == F.lit(list(check.id)))
@@ -174,14 +195,24 @@ def _retest(
         elif earlier.isEmpty():
             # A key that was unique can only repeat in a rewritten day.
             keys = recent.select(*check.keys)
-            holding = mart.read_holding(keys) if set(check.keys) == set(mart.spec.keys) else rows
+            holding = _rows_holding(lake, model, keys)
             found.append(violations(matching(holding, broadcast_if_few(keys), check.keys), [check]))
         else:
-            found.append(violations(rows, [check]))
+            found.append(violations(read_model(lake, model), [check]))
     found = checkpointed(union_all(found))
     counts = {tuple(check_id): count for *check_id, count in found.groupBy(*CHECK_ID).count().collect()}
     return {check: counts.get(check.id, 0) for check in checks}, [found]
 
 
+def _rows_holding(lake: Lake, model: str, keys: DataFrame) -> DataFrame:
+    """A part of a model that has every row with one of these keys. The key index narrows it if they are its own."""
+    spec = MARTS[model].table if model in MARTS else RAW_TABLES[VIEWS[model].inputs[0]].spec
+    if set(keys.columns) != set(spec.keys):
+        return read_model(lake, model)
+    if model in MARTS:
+        return lake.table(spec).read_holding(keys)
+    return read_model(lake, model, read_by_key(lake, spec.name, keys).agg(F.min("day")).first()[0] or date.max)
+
+
 def _is_by_day(check: Check) -> bool:
     return not check.keys or "day" in check.keys

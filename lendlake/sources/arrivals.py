@@ -22,11 +22,9 @@ class Arrivals:
 
     def __init__(self, lake: Lake, table: str, reader: str) -> None:
         self._lake, self._table, self._note = lake, RAW_TABLES[table], f"arrivals-{table}-{reader}"
-        self._paths = [folder.path for folder in lake.raw_folders(table)]
         self._before, self._now = None, None
-        if self._paths:
+        if (files := lake.raw_files(table)) is not None:
             before = lake.note(self._note)
-            files = lake.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self._paths)
             time = F.unix_micros("modificationTime")
             mark = F.xxhash64("path", "length", time)
             seen = F.when(time <= F.lit(before and before["time"]), mark)
@@ -39,6 +37,11 @@ class Arrivals:
         """Whether there is a valid cursor. Without one, any row may be new."""
         return self._before is not None
 
+    @property
+    def is_idle(self) -> bool:
+        """Whether the files are exactly those that the reader has dealt with."""
+        return self.is_known and self._before["digest"] == self._now["digest"]
+
     @property
     def remembered(self) -> Any:
         """What the reader kept with its valid cursor."""
@@ -48,7 +51,8 @@ class Arrivals:
         """The rows of the files beyond a valid cursor."""
         reader = self._lake.spark.read.schema(self._table.schema).option("recursiveFileLookup", True)
         is_new = F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(self._before["time"]))
-        return reader.parquet(*self._paths).where(is_new).withColumn("day", utc_day(self._table.time))
+        paths = [folder.path for folder in self._lake.raw_folders(self._table.spec.name)]
+        return reader.parquet(*paths).where(is_new).withColumn("day", utc_day(self._table.time))
 
     def advance(self, remembered: Any = None) -> None:
         """Move the cursor past the files that were there when this object was made, once they have been dealt with."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 from typing import Any
 
@@ -52,6 +52,7 @@ class Lake:
     root: Folder
     data_dir: str | None = None
     settings: Settings = DEFAULTS
+    listings: Mapping[str, DataFrame | None] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str, data_dir: str | None = None, settings: Settings = DEFAULTS) -> Lake:
@@ -75,6 +76,10 @@ class Lake:
         """The same lake, read through a session of its own with some Spark settings changed."""
         return replace(self, root=replace(self.root, spark=session_with(self.spark, conf)))
 
+    def with_listing(self, name: str) -> Lake:
+        """The same lake, whose readers share one listing of a raw table. A later file counts as new in the next one."""
+        return replace(self, listings={**self.listings, name: replace(self, listings={}).raw_files(name)})
+
     def table(self, spec: TableSpec) -> Table:
         return (IndexedTable if spec.indexed else Table)(self.root, spec)
 
@@ -96,6 +101,14 @@ class Lake:
         own = [self.root / layer / name for layer in ("raw", "archive")]
         return [folder for folder in delivered + own if folder.exists()]
 
+    def raw_files(self, name: str) -> DataFrame | None:
+        """The `path`, `length` and `modificationTime` of the files in those folders, or None if there is no folder."""
+        if name in self.listings:
+            return self.listings[name]
+        paths = [folder.path for folder in self.raw_folders(name)]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(paths).drop("content") if paths else None
+
     def retired_files(self) -> DataFrame:
         """The `path` of every file, of any table, that is no longer read and may be deleted."""
         listed = [table.retired_files() for table in tables_with_retired_files(self.root, PARTITIONED_LAYERS)]

@@ -8,23 +8,37 @@ from pyspark.sql import functions as F
 
 from lendlake import Lake
 from lendlake.archive.tiers import hot_table, read_by_key
-from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS
+from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS, MARKETS
 from lendlake.marts.build import build_mart
 from lendlake.marts.catalog import MARTS
 from lendlake.marts.flow_sums import store_flow_sums
 from lendlake.marts.newest import NEWEST_OF
 from lendlake.operators.reconcile import differences, suspect_rows
 from lendlake.quality.freshness import FreshnessRule, grade_lake
-from lendlake.quality.runner import retest_rewritten_days
+from lendlake.quality.runner import retest_rewritten_days, run_checks
 from lendlake.quality.suites import all_checks
 from lendlake.session import run_together
 from lendlake.sources import key_index
 from lendlake.sources.footers import footer_maximum
 from lendlake.sources.schemas import LEGACY_HISTORY
 from lendlake.sources.table import TableSpec
-from tests.support import at, counted_jobs, on, raw_rows, rows_of, scanned_rows, shuffled_rows, values_of
+from tests.support import (
+    assert_same_rows,
+    at,
+    counted_jobs,
+    data_files,
+    on,
+    page,
+    raw_rows,
+    response,
+    rows_of,
+    scanned_rows,
+    shuffled_rows,
+    values_of,
+)
 
 EVENTS = TableSpec("events", ["event_id"], key_fixes_partition=False, indexed=True)
+POOL_CHECKS = [check for check in all_checks() if check.model == "pool_snapshots_normalized"]
 
 
 def many(spark, table, count, varying, **shared):
@@ -103,6 +117,59 @@ def test_liquidation_facts_are_refreshed_and_tested_without_their_history(spark,
     assert_flat(spark, tmp_path, prepare)
 
 
+def add_pools(lake, *rows):
+    pool = {"protocol": next(iter(lake.settings.pool_tvl_methods)), "symbol": "S"}
+    lake.add_raw("pool_snapshots", raw_rows(lake.spark, "pool_snapshots", rows, **pool))
+
+
+def failed_pool_tests(lake):
+    return dict(rows_of(retest_rewritten_days(lake, POOL_CHECKS).where("failures > 0"), "test", "failures"))
+
+
+def test_a_raw_table_is_tested_without_its_history(spark, tmp_path):
+    def prepare(lake, size):
+        def add_and_test(snapshot_id):
+            add_pools(lake, {"snapshot_id": snapshot_id, "utilization": 200.0})
+            assert failed_pool_tests(lake) == {"range": -snapshot_id}
+
+        pool = {"protocol": next(iter(lake.settings.pool_tvl_methods)), "symbol": "S", "fetched_at": at(1)}
+        lake.add_raw("pool_snapshots", many(spark, "pool_snapshots", size, {"snapshot_id": "bigint(n)"}, **pool))
+        add_and_test(-1)
+        add_and_test(-2)
+        return lambda: add_and_test(-3)
+
+    assert_flat(spark, tmp_path, prepare)
+
+
+def test_the_tests_of_a_raw_table_follow_late_rows_repeated_keys_and_retired_files(lake):
+    add_pools(lake, {"snapshot_id": 1, "fetched_at": at(1), "utilization": 200.0}, {"snapshot_id": 2})
+    assert failed_pool_tests(lake) == failed_pool_tests(lake) == {"range": 1}
+    add_pools(lake, {"snapshot_id": 1, "fetched_at": at(5), "utilization": -1.0})
+    assert failed_pool_tests(lake) == {"range": 2, "unique": 1}
+    assert_same_rows(retest_rewritten_days(lake, POOL_CHECKS), run_checks(lake, "all", POOL_CHECKS))
+    hot_table(lake, "pool_snapshots").retire(hot_table(lake, "pool_snapshots").files([on(1)]))
+    assert failed_pool_tests(lake) == {"range": 1}
+
+
+def test_an_idle_loader_uses_the_shared_listing_and_a_later_file_waits_for_the_next(spark, lake, monkeypatch):
+    def land(run_id):
+        saved = response("markets", page("markets", [{"marketId": "m", "listed": True}]), run_id=run_id)
+        lake.add_raw("api_responses", raw_rows(spark, "api_responses", [saved]))
+
+    land(1)
+    MARKETS.run(lake)
+    listed = lake.with_listing("api_responses")
+    land(2)
+    before = data_files(lake.root)
+    with monkeypatch.context() as patch:
+        for lister in ("raw", "raw_folders"):
+            patch.delattr(Lake, lister)
+        MARKETS.run(listed)
+    assert data_files(lake.root) == before
+    MARKETS.run(listed.with_listing("api_responses"))
+    assert values_of(MARKETS.stored(lake), "run_id") == [1, 2]
+
+
 @pytest.mark.parametrize(
     ("mart", "table", "entity", "value"),
     [
