@@ -9,22 +9,25 @@ two copies of a passage are shifted, within one period they reach a word whose p
 3. The windows that begin in an earlier document too are cut out.
 
 No pairs of documents are formed. Each block of rows settles what repeats within it and shuffles one row per distinct
-hash, so a passage that most documents share costs one row per block.
+hash, so a passage that most documents share costs one row per block. Where even those rows are too many for one task,
+the hash is settled in parts first, and only the first document of each part goes on.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lendlake.llm.blocks import map_blocks, with_computed
 from lendlake.llm.frames import attach, identified_texts, stored_steps, text_or_empty, unused_name
 from lendlake.llm.words import Words, as_lists, expand, mix, run_starts, window_hashes
-from lendlake.session import checkpointed
+from lendlake.operators import task_rows
+from lendlake.operators.joins import HUB_PARTS, broadcast_if_few
+from lendlake.session import checkpointed, source_bytes
 
 WINDOW_WORDS = 50
 
@@ -40,6 +43,10 @@ DIFFERENCE_COVERS = {
 }
 
 _BLOCK_BYTES = 4 * 2**20
+# Stored text is seldom compressed by more than this.
+_COMPRESSION = 8
+# A hash with as many texts as one task should take rows is in this many texts of the sample.
+_SAMPLED_PER_TASK = 100
 # A hash is `key` and `check`. A row without a check holds places that its block has settled.
 # `version` tells apart the different texts of one id.
 _PLACES = "key BIGINT, check INT, doc_id BIGINT, version INT, starts ARRAY<INT>"
@@ -87,8 +94,7 @@ def _shared_anchors(texts: DataFrame, window: int, period: int) -> DataFrame:
             yield from _combine(keys, checks, block, rows[chosen], starts[chosen], settle_first=True)
 
     # Where a place is sent depends on its block, so a task that is run again has to cut the same blocks.
-    places = map_blocks(texts.sortWithinPartitions("doc_id", "text"), hash_anchors, _PLACES, _BLOCK_BYTES)
-    return _starts_where(places, _over_hash(F.min("doc_id")) < _over_hash(F.max("doc_id")))
+    return _starts_after_first(texts.sortWithinPartitions("doc_id", "text"), hash_anchors, F.max("doc_id").over)
 
 
 def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFrame:
@@ -106,8 +112,7 @@ def _repeated_windows(anchored: DataFrame, window: int, period: int) -> DataFram
             keys, checks = (window_hashes(values, window)[chosen] for values in (hashes, mix(~hashes)))
             yield from _combine(keys, checks.astype(np.int32), block, rows[chosen], starts[chosen], settle_first=False)
 
-    places = map_blocks(anchored, extend_anchors, _PLACES, _BLOCK_BYTES)
-    return _starts_where(places, _over_hash(F.min("doc_id")) < F.col("doc_id"))
+    return _starts_after_first(anchored, extend_anchors, lambda same_hash: F.col("doc_id"))
 
 
 def _combine(
@@ -142,15 +147,36 @@ def _combine(
     yield ids, pa.nulls(len(ids), pa.int32()), ids, texts, as_lists(by_text, starts[settled])
 
 
-def _over_hash(aggregate: Column) -> Column:
-    return aggregate.over(Window.partitionBy("key", "check"))
+def _starts_after_first(texts: DataFrame, find_places: Callable, later: Callable[[WindowSpec], Column]) -> DataFrame:
+    """Each text's `starts` of the places whose hash has a first document before the one that `later` names."""
 
+    def judged(rows: DataFrame, *part: Column) -> DataFrame:
+        same_hash = Window.partitionBy("key", "check", *part)
+        first = F.min("doc_id").over(same_hash)
+        return rows.withColumns({"found": F.col("found") | (first < later(same_hash)), "first": first})
 
-def _starts_where(places: DataFrame, condition: Column) -> DataFrame:
-    found = places.withColumn("found", F.col("check").isNull() | condition).where("found")
+    places = map_blocks(texts, find_places, _PLACES, _BLOCK_BYTES).withColumn("found", F.col("check").isNull())
+    if (hot := _hot_keys(texts, find_places)) is not None:
+        parts = judged(places.join(hot, "key", "left"), F.when(F.col("hot"), F.pmod(F.hash("doc_id"), HUB_PARTS)))
+        goes_on = F.col("hot") & F.col("check").isNotNull() & (F.col("doc_id") == F.col("first"))
+        key = F.when(goes_on, F.col("key")).otherwise(F.col("doc_id"))
+        places = parts.where(F.col("found") | goes_on).withColumns({"key": key, "check": F.when(goes_on, parts.check)})
+    found = judged(places).where("found")
     return found.groupBy("doc_id", "version").agg(F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts"))
 
 
+def _hot_keys(texts: DataFrame, find_places: Callable) -> DataFrame | None:
+    """The keys that may have more rows than one task should take, if any. It is an estimate, and only picks a plan."""
+    limit = task_rows(texts.sparkSession)
+    if source_bytes(texts) * _COMPRESSION < limit * _BLOCK_BYTES:
+        return None
+    fraction = min(1.0, _SAMPLED_PER_TASK / limit)
+    one_by_one = map_blocks(texts.sample(fraction, seed=0), find_places, _PLACES, block_bytes=1)
+    counts = one_by_one.where("check IS NOT NULL").groupBy("key").count()
+    hot = checkpointed(counts.where(F.col("count") > limit * fraction).select("key", F.lit(True).alias("hot")))
+    return broadcast_if_few(hot, count) if (count := hot.count()) else None
+
+
 def _word_numbers(words: Words, starts: pa.ListArray, width: int) -> np.ndarray:
     """Turn positions in each text into numbers in the block, keeping those that `width` words begin at."""
     rows = np.repeat(np.arange(len(starts)), starts.value_lengths().fill_null(0).to_numpy())

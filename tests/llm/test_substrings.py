@@ -4,14 +4,16 @@ import random
 
 import pytest
 
-from lendlake.llm import jobs
+from lendlake.llm import jobs, substrings
 from lendlake.llm.substrings import DIFFERENCE_COVERS, remove_repeated_passages
+from lendlake.sources.folder import Folder
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_clutter_survives,
     assert_matches_statement,
     by_id,
     documents,
+    plan_of,
     prose,
     with_clutter,
     words_of,
@@ -72,6 +74,18 @@ def test_a_match_is_found_although_the_anchors_first_document_shares_less(spark)
     assert [found[number]["n_removed"] for number in range(3)] == [0, 0, 50]
 
 
+@pytest.mark.parametrize("parts", [3, 40])
+def test_a_passage_in_too_many_blocks_for_one_task_is_settled_in_parts(spark, tiny_tasks, monkeypatch, parts):
+    plans, store = [], Folder.store
+    monkeypatch.setattr(Folder, "store", lambda folder, rows: plans.append(plan_of(rows)) or store(folder, rows))
+    monkeypatch.setattr(substrings, "_BLOCK_BYTES", 1)
+    monkeypatch.setattr(substrings, "HUB_PARTS", parts)
+    common, rare = prose(1, 55), prose(2, 50)
+    texts = [prose(number + 3, number % 37) + (common if number % 20 else rare) for number in range(60)]
+    assert_like_brute_force(spark, texts, 50, 4)
+    assert sum("pmod(hash(doc_id" in plan for plan in plans) == 2
+
+
 def test_kept_words_keep_their_whitespace(spark):
     docs = documents(spark, ["b c d", " a\n\nb  c\td é\n\nf b c d\n", "b c d\nrest "])
     assert rows_of(remove_repeated_passages(docs, 3), "doc_id", "text")[1:] == [(1, " a\n\né\n\nf"), (2, "rest ")]
