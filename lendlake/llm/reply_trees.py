@@ -52,7 +52,7 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame
         leaves = rooted.join(nodes.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
         scored = leaves.selectExpr("node.tree_id", "node.id AS leaf_id", "total / n_turns AS score", "n_turns", "node")
         chosen = top_per_key(scored, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "leaf_id"], paths_per_tree)
-        members = checkpointed(steps.store(_unfold(chosen, jumps)))
+        members = checkpointed(_unfold(chosen, jumps, steps))
         in_large_tree = in_hot_group(nodes, ["node.tree_id"])
 
     best_version = [*best_first, "role", "text"]
@@ -99,12 +99,14 @@ def _climb(walks: DataFrame, steps: Folder) -> tuple[DataFrame, list[DataFrame]]
         walks, before = steps.store(longer), remaining
 
 
-def _unfold(leaves: DataFrame, jumps: list[DataFrame]) -> DataFrame:
-    """Every `node` on the path to each leaf, with its `position`. Each jump, from the longest, halves the gaps."""
-    members = leaves.select(*_PATH, "node", F.col("n_turns").alias("position"))
+def _unfold(leaves: DataFrame, jumps: list[DataFrame], steps: Folder) -> DataFrame:
+    """Every `node` on the path to each leaf, with its `position`. Each jump, from the longest, halves the gaps.
+
+    A level joins only the messages that lie deep enough for its jump, and stores only the ancestors that it adds.
+    """
+    members = steps.store(leaves.select(*_PATH, "node", F.col("n_turns").alias("position")))
     for level, jump in reversed(list(enumerate(jumps))):
-        here = F.struct("node", "position")
-        above = F.struct(F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
-        both = F.when(F.col("position") > 2**level, F.array(here, above)).otherwise(F.array(here))
-        members = members.join(jump, "node", "left").select(*_PATH, F.inline(both))
+        deep = members.where(F.col("position") > 2**level).join(jump, "node")
+        above = deep.select(*_PATH, F.col("up").alias("node"), (F.col("position") - 2**level).alias("position"))
+        members = members.union(steps.store(above))
     return members
