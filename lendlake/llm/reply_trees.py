@@ -49,7 +49,9 @@ def format_best_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame
         nodes = steps.store(first_per_key(keyed.select("node", "up", "total"), ["node"], best_first))
         rooted, jumps = _climb(nodes.withColumn("n_turns", F.lit(1).cast("long")), steps)
 
-        leaves = rooted.join(nodes.select(F.col("up").alias("node")).distinct(), "node", "left_anti")
+        # Spark would push an anti join into the union of levels, and sort all parents again for each.
+        parents = nodes.selectExpr("up AS node", "true AS has_reply").distinct()
+        leaves = rooted.join(parents, "node", "left").where("has_reply IS NULL")
         scored = leaves.selectExpr("node.tree_id", "node.id AS leaf_id", "total / n_turns AS score", "n_turns", "node")
         chosen = top_per_key(scored, ["tree_id"], [F.desc("score"), F.desc("n_turns"), "leaf_id"], paths_per_tree)
         members = checkpointed(_unfold(chosen, jumps, steps))
