@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendlake.archive.tiers import has_archive, read_all_tiers, read_by_key
+from lendlake.archive.tiers import archive_table, has_archive, read_all_tiers, read_by_key
 from lendlake.ingest.loaders import LOADERS
 from lendlake.ingest.loading import ResponseLoader
 from lendlake.marts.catalog import HOURLY_MARTS, MARTS, STAGES, VIEWS, Mart, Model, Write
@@ -33,8 +33,8 @@ def read_model(lake: Lake, name: str, since: date | None = None, newest_only: bo
     if name == FLOW_SUMS.name:
         return from_day(read_flow_sums(lake), since)
     if name == FUND_DESCRIPTORS.name:
-        is_loaded = "token_readings" in lake.settings.loaded_feeds
-        return read_model(lake, "token_readings") if is_loaded else FUND_DESCRIPTORS.read(lake)
+        from_responses = "token_readings" in lake.settings.loaded_feeds
+        return read_model(lake, "token_readings") if from_responses else FUND_DESCRIPTORS.read(lake)
     if name in lake.settings.loaded_feeds:
         name = f"loaded_{name}"
     if name in RAW_TABLES or has_archive(lake, name):
@@ -49,6 +49,11 @@ def read_model(lake: Lake, name: str, since: date | None = None, newest_only: bo
     return from_day(_LOADED_BY[name].view(lake), since)
 
 
+def is_loaded(lake: Lake, name: str) -> bool:
+    """Whether a model is read from a table that a loader has stored, and from nothing else."""
+    return name in _LOADED_BY and name not in RAW_TABLES and lake.table(_LOADED_BY[name].table).is_complete()
+
+
 def create_views(lake: Lake, names: Collection[str] = HOURLY_MARTS) -> None:
     """Make models available to `spark.sql` under their names, as they are stored now."""
     for name in names:
@@ -171,7 +176,18 @@ def first_untested_day(lake: Lake, name: str) -> date | None:
 
 def _arguments(lake: Lake, model: Model, since: date | None) -> list:
     def read(name: str) -> DataFrame:
-        rows = read_model(lake, name, None if name in model.whole else since, model.newest_only)
+        first_day = _day_in_force(lake, name, since) if name in model.carried else since
+        rows = read_model(lake, name, None if name in model.whole else first_day, model.newest_only)
         return read_by_key(lake, name, rows.select(model.by_key[name])) if since and name in model.by_key else rows
 
     return [*map(read, model.inputs), *(getattr(lake.settings, name) for name in model.settings)]
+
+
+def _day_in_force(lake: Lake, name: str, since: date | None) -> date | None:
+    """The last day with rows of a loaded table up to `since`, by its folders. None means from the beginning."""
+    if since is None or not is_loaded(lake, name):
+        return None
+    days = lake.table(_LOADED_BY[name].table).days()
+    if has_archive(lake, name):
+        days += archive_table(lake, name).days()
+    return max((day for day in days if day <= since), default=since)

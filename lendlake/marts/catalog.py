@@ -41,6 +41,8 @@ class Model:
     sums_up: Sequence[str] = ()
     # Whether each row comes from one row of a raw table, the only input, and keeps its key and day.
     row_wise: bool = False
+    # Loaded tables whose last day stays in force until their next. The model also gets the last one before its own.
+    carried: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -88,7 +90,7 @@ VIEWS = {
     "investor_transactions_valued": Model(
         funds.value_transactions, ["investor_transactions", "fund_descriptors"], whole=["fund_descriptors"]
     ),
-    "supply_asof_daily": Model(rwa.supply_asof_daily, ["legacy_history", "token_supply"], whole=["token_supply"]),
+    "supply_asof_daily": Model(rwa.supply_asof_daily, ["legacy_history", "token_supply"], carried=["token_supply"]),
 }
 
 _FROM_RAW_TABLES = (

@@ -6,17 +6,15 @@ of the names of its day's files, and counts only while those are the files in us
 
 from __future__ import annotations
 
-import hashlib
-from itertools import groupby
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.ingest.loaders import INVESTOR_TRANSACTIONS
 from lendlake.marts.funds import sum_flows
+from lendlake.sources.day_files import day_name, digest_of, files_by_day
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows
-from lendlake.sources.table import NULL_PARTITION, TableSpec, folder_of
+from lendlake.sources.table import TableSpec
 
 FLOW_SUMS = TableSpec("investor_flow_sums", partition=None, layer="ops")
 
@@ -26,19 +24,18 @@ def read_flow_sums(lake: Lake) -> DataFrame:
     transactions, sums = lake.table(INVESTOR_TRANSACTIONS.table), lake.table(FLOW_SUMS)
     if not transactions.is_complete():
         return sum_flows(INVESTOR_TRANSACTIONS.view(lake))
-    days = [list(files) for _, files in groupby(transactions.files(), folder_of)]
-    current = {hashlib.sha256("\n".join(files).encode()).hexdigest(): files for files in days}
+    days = files_by_day(transactions.files())
+    current = {day: digest_of(files) for day, files in days.items()}
     known = {row.files for row in sums.read().select("files").distinct().collect()} if sums.exists() else set()
-    changed = {digest: files for digest, files in current.items() if digest not in known}
+    changed = {day: digest for day, digest in current.items() if digest not in known}
 
-    digests = [(folder_of(files[0]).removeprefix("day="), digest) for digest, files in changed.items()]
     fresh = (
-        sum_flows(transactions.read_files([file for files in changed.values() for file in files]))
-        .withColumn("folder", F.coalesce(F.col("day").cast("string"), F.lit(NULL_PARTITION)))
-        .join(literal_rows(lake.spark, digests, "folder STRING, files STRING"), "folder")
+        sum_flows(transactions.read_files([file for day in changed for file in days[day]]))
+        .withColumn("folder", day_name())
+        .join(literal_rows(lake.spark, changed.items(), "folder STRING, files STRING"), "folder")
         .drop("folder")
     )
-    return fresh.unionByName(sums.read().where(F.col("files").isin(list(current)))) if known else fresh
+    return fresh.unionByName(sums.read().where(F.col("files").isin(list(current.values())))) if known else fresh
 
 
 def store_flow_sums(lake: Lake) -> None:

@@ -15,6 +15,7 @@ from lendlake.marts.build import (
     compute_with_evidence,
     first_day_to_build,
     first_untested_day,
+    is_loaded,
     note_rewritten,
     note_tested,
     read_model,
@@ -27,6 +28,7 @@ from lendlake.quality.checks import CHECK_ID, Check, count_failures, repeated_ke
 from lendlake.quality.suites import all_checks, gate_checks
 from lendlake.session import checkpointed, run_together
 from lendlake.sources.arrivals import Arrivals
+from lendlake.sources.day_files import day_digests, first_changed_day
 from lendlake.sources.lake import Lake
 from lendlake.sources.literals import literal_rows, no_rows
 from lendlake.sources.schemas import RAW_TABLES
@@ -84,8 +86,9 @@ def run_checks(
 def retest_rewritten_days(lake: Lake, checks: Sequence[Check]) -> DataFrame:
     """The results of `run_checks` on all days, having tested of each mart only those rewritten since the last call.
 
-    A row-wise view of a raw table is tested from the first day that has gained rows, however late they are. Everything
-    is tested if the tests have changed, or if the last call stopped or could not read a model.
+    A row-wise view of a raw table is tested from the first day that has gained rows, however late they are, and a
+    loaded table from the first whose files have changed. Everything is tested if the tests have changed, or if the last
+    call stopped or could not read a model.
     """
     rules, models = [list(check.id) for check in checks], {check.model for check in checks}
     can_resume = lake.note(_TESTED_RULES) == rules
@@ -97,12 +100,18 @@ def retest_rewritten_days(lake: Lake, checks: Sequence[Check]) -> DataFrame:
     for model, feed in feeds.items():
         if can_resume and feed.is_known and feed.remembered == marks[model] and (day := _first_new_day(feed)):
             since[model] = day
+    loaded = {model: day_digests(read_model(lake, model)) for model in models if is_loaded(lake, model)}
+    for model, digests in loaded.items():
+        if can_resume and (day := first_changed_day(lake.note(f"tested-files-{model}"), digests)):
+            since[model] = day
     lake.set_note(_TESTED_RULES, None)
     results = run_checks(lake, "hourly", checks, keep_going=True, since=since)
     for model in models:
         note_tested(lake, model)
     for model, feed in feeds.items():
         feed.advance(marks[model])
+    for model, digests in loaded.items():
+        lake.set_note(f"tested-files-{model}", digests)
     if results.where("failures IS NULL").isEmpty():
         lake.set_note(_TESTED_RULES, rules)
     return results

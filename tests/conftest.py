@@ -19,6 +19,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.driver.memory": "4g",
+        # Enough to count the rows that all jobs of an hourly run have read.
+        "spark.ui.retainedJobs": "3000",
+        "spark.ui.retainedStages": "6000",
     }
     session = get_spark("local[*]", conf)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -14,13 +16,14 @@ from lendlake.marts.catalog import MARTS
 from lendlake.marts.flow_sums import store_flow_sums
 from lendlake.marts.newest import NEWEST_OF
 from lendlake.operators.reconcile import differences, suspect_rows
+from lendlake.plans.hourly import run_hourly
 from lendlake.quality.freshness import FreshnessRule, grade_lake
 from lendlake.quality.runner import retest_rewritten_days, run_checks
 from lendlake.quality.suites import all_checks
 from lendlake.session import run_together
 from lendlake.sources import key_index
 from lendlake.sources.footers import footer_maximum
-from lendlake.sources.schemas import LEGACY_HISTORY
+from lendlake.sources.schemas import LEGACY_HISTORY, RAW_TABLES
 from lendlake.sources.table import TableSpec
 from tests.support import (
     assert_same_rows,
@@ -29,6 +32,7 @@ from tests.support import (
     data_files,
     on,
     page,
+    query,
     raw_rows,
     response,
     rows_of,
@@ -258,6 +262,38 @@ def test_freshness_is_exact_whatever_the_footers_say(spark, tmp_path, options):
     assert values_of(grade_lake(Lake.scratch(spark, str(tmp_path)), RULES), "newest_at") == [at(27), at(30, 23)]
 
 
+def with_denser_history(name, copies, data_dir):
+    """A raw table's last days, and copies of two old days' rows under new ids. Runs and registries stay as they are."""
+    table, key = RAW_TABLES[name], RAW_TABLES[name].spec.keys[0]
+    if table.time is None or name == "run_events":
+        return query(f"FROM {name}", data_dir)
+    changed = {
+        "liquidation_events": "event_id || '-' || n AS event_id",
+        "tvl_versions": "run_id - n AS run_id",
+        "legacy_history": "ts + to_microseconds(n) AS ts",
+    }.get(name, f"{key} + n * 1000000000000 AS {key}")
+    is_old = f"{table.time}::DATE BETWEEN '2026-08-10' AND '2026-08-11'"
+    old = f"SELECT * EXCLUDE (n) REPLACE ({changed}) FROM {name}, range({copies}) AS copies(n) WHERE {is_old}"
+    return query(f"FROM {name} WHERE {table.time} >= '2026-09-29' UNION ALL {old}", data_dir)
+
+
+def test_a_whole_idle_hour_reads_no_old_raw_rows(spark, tmp_path, small_data_dir):
+    def prepare(lake, size):
+        def store(name):
+            pq.write_table(with_denser_history(name, size // 100, small_data_dir), file := tmp_path / f"{name}-{size}")
+            lake.add_raw(name, spark.read.schema(RAW_TABLES[name].schema).parquet(str(file)))
+
+        def idle_hour():
+            steps = run_hourly(lake.with_settings(now=at(30, 23, 59))).steps
+            assert steps == first.steps and not any(step.error for step in steps)
+
+        run_together(spark, [partial(store, name) for name in RAW_TABLES])
+        first = run_hourly(lake.with_settings(now=at(30, 22, 59)))
+        return idle_hour
+
+    assert_flat(spark, tmp_path, prepare)
+
+
 def test_reconciling_two_large_copies_shuffles_little_but_their_differences(spark):
     original = spark.range(0, 200_000, numPartitions=2).selectExpr("id", "string(id) AS text")
     copy = original.where("id <> 7").replace("123456", None)
