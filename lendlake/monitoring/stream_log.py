@@ -128,7 +128,7 @@ def _with_progress(
     done = [each for each in query.recentProgress if each.batchId > run.last_batch and "addBatch" in each.durationMs]
     if not done:
         return run
-    read, written, last_batch = sum(each.numInputRows for each in done), 0, done[-1].batchId
+    read, written, last_batch = sum(each.numInputRows for each in done) // stream.scans, 0, done[-1].batchId
     if (log := lake.table(stream.log)).exists():
         batches = log.read(range(run.last_batch + 1, last_batch + 1))
         read, written = batches.agg(*[F.zeroifnull(F.sum(name)) for name in ("rows_read", "rows_written")]).first()

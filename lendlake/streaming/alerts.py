@@ -3,19 +3,26 @@
 An alert depends on the loan's previous reading, however old. The state store keeps that reading, so one that arrives in
 order is judged without reading any table. A late reading can raise or retract later alerts. Only then are the loan's
 alerts made again, from as few days of the stored readings as it takes to find the one before it.
+
+Readings go past the state store, not through it. Each task sends it only a loan's earliest time and last reading, so a
+loan that holds most of a batch does not end up in one task.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from datetime import date, timedelta
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lendlake.analytics.holders import LOAN, health_alerts, health_readings
 from lendlake.functions.times import utc_day
-from lendlake.operators.joins import broadcast_if_few, matching, not_matching
+from lendlake.operators.joins import broadcast_if_few, matching, not_matching, union_all
 from lendlake.sources.lake import Lake
 from lendlake.sources.schemas import POSITION_SNAPSHOTS
 from lendlake.sources.table import Table, TableSpec
@@ -26,43 +33,53 @@ ALERTS = TableSpec("health_alerts", [*LOAN, "fetched_at"], layer="streams")
 
 _READING = [*LOAN, "day", "fetched_at", "snapshot_id", "health_factor", "borrow_assets_usd"]
 # When a loan was first read, and its last reading. Times are in microseconds.
-_STATE = "first_at BIGINT, fetched_at BIGINT, snapshot_id BIGINT, health_factor DOUBLE"
+_STATE = {"first_at": "BIGINT", "fetched_at": "BIGINT", "snapshot_id": "BIGINT", "health_factor": "DOUBLE"}
 # Each search for earlier readings goes back this many times as far as the one before.
 _WIDENING = 4
 
 
-def _against_last_readings(lake: Lake, snapshots: DataFrame) -> DataFrame:
-    """Give each reading the `role` next or late, and add as previous each known loan's last, with its `first_day`."""
+def _with_last_readings(lake: Lake, snapshots: DataFrame) -> DataFrame:
+    """A batch's readings, marked `is_new`, and the last earlier one of each known loan among them.
+
+    That one also has the loan's `first_day`, and says whether the batch `has_late` readings of the loan.
+    """
+    fields = list(_STATE)
 
-    def compare(key, parts, state):
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [("first_at", "min"), *((name, "last") for name in fields[1:])]
+        for batch in batches:
+            in_order = pa.table(batch).sort_by([(name, "ascending") for name in fields[1:]])
+            loans = in_order.group_by(list(LOAN), use_threads=False).aggregate(ends)
+            yield from loans.select([*LOAN, *map("_".join, ends)]).rename_columns([*LOAN, *fields]).to_batches()
+
+    def remember(loan, parts, state):
         known = state.getOption
-        first_at, last = (known[0], tuple(known[1:])) if known else (None, ())
+        earliest, last = math.inf, tuple(known[1:]) if known else ()
         for part in parts:
-            times = part.fetched_at.tolist()
-            first_at = min(times if first_at is None else [first_at, *times])
-            last = max(last, *zip(times, part.snapshot_id.tolist(), part.health_factor.tolist()))
-            yield part.assign(role=["late" if known and time <= known[1] else "next" for time in times])
+            earliest = min(earliest, *part.first_at.tolist())
+            last = max(last, *zip(*(part[name].tolist() for name in fields[1:])))
+        state.update((min(earliest, known[0]) if known else earliest, *last))
         if known:
-            stored = dict(zip(("first_at", "fetched_at", "snapshot_id", "health_factor"), known))
-            yield part.head(1).assign(role="previous", **stored)
-        state.update((first_at, *last))
-
-    times = [F.unix_micros("fetched_at").alias(name) for name in ("first_at", "fetched_at")]
-    plain = health_readings(snapshots).select(*LOAN, *times, "snapshot_id", "health_factor", "borrow_assets_usd")
-    compared = plain.groupBy(*LOAN).applyInPandasWithState(
-        compare, f"{plain.schema.toDDL()}, role STRING", _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    # No reading has a null amount, but pandas hands NaN back as null.
-    timed = compared.fillna(float("nan"), ["health_factor", "borrow_assets_usd"]).withColumns(
-        {name: F.timestamp_micros(name) for name in ("first_at", "fetched_at")}
+            yield pd.DataFrame([(*loan, *known, earliest <= known[1])], columns=[*LOAN, *fields, "has_late"])
+
+    readings = health_readings(snapshots).select(*_READING, F.lit(True).alias("is_new"))
+    times = {name: F.unix_micros("fetched_at") for name in ("first_at", "fetched_at")}
+    plain = readings.withColumns(times).select(*LOAN, *fields)
+    state_schema = ", ".join(f"{name} {kind}" for name, kind in _STATE.items())
+    by_loan = plain.mapInArrow(summarise, plain.schema).groupBy(*LOAN)
+    previous = by_loan.applyInPandasWithState(
+        remember, f"{plain.schema.toDDL()}, has_late BOOLEAN", state_schema, "update", GroupStateTimeout.NoTimeout
     )
-    return timed.withColumns({"day": utc_day("fetched_at"), "first_day": utc_day("first_at")}).drop("first_at")
+    # No reading has a null health factor, but pandas hands NaN back as null.
+    timed = previous.fillna(math.nan, "health_factor").withColumns({name: F.timestamp_micros(name) for name in times})
+    dated = timed.withColumns({"day": utc_day("fetched_at"), "first_day": utc_day("first_at"), "is_new": F.lit(False)})
+    return union_all([readings, dated.drop("first_at")])
 
 
 def _update_alerts(lake: Lake, batch: DataFrame, batch_id: int) -> None:
     # An earlier attempt at the batch may have stored alerts already, so then all its loans are made again.
-    needs_repair = (F.col("role") == "late") | F.lit(begin_batch(lake, HEALTH_ALERTS, batch_id))
-    is_new = F.col("role") != "previous"
+    needs_repair = F.col("has_late") | F.lit(begin_batch(lake, HEALTH_ALERTS, batch_id))
+    is_new = F.col("is_new")
     with computed_once(lake, batch) as readings:
         # A reading that is stored twice counts once, like any other repeat within a poll.
         lake.table(READINGS).append(readings.where(is_new).select(*_READING))
@@ -78,8 +95,8 @@ def _update_alerts(lake: Lake, batch: DataFrame, batch_id: int) -> None:
 
 def _repair(lake: Lake, arrived: DataFrame, loans: DataFrame) -> None:
     """Make the alerts of some loans again, from the day of the earliest of their readings that have just `arrived`."""
-    since = arrived.where("role <> 'previous'").agg(F.min("day")).first()[0]
-    older = arrived.where((F.col("role") == "previous") & (F.col("first_day") < since)).select(*LOAN)
+    since = arrived.where("is_new").agg(F.min("day")).first()[0]
+    older = arrived.where(~F.col("is_new") & (F.col("first_day") < since)).select(*LOAN)
     readings, alerts = lake.table(READINGS), lake.table(ALERTS)
     history = matching(_between(readings, _day_of_last_readings(readings, older, since)), loans, LOAN)
     with computed_once(lake, health_alerts(history).where(F.col("day") >= since)) as standing:
@@ -99,7 +116,7 @@ def _between(table: Table, first: date, end: date = date.max) -> DataFrame:
     return table.read([day for day in table.days() if first <= day < end])
 
 
-HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts, _against_last_readings, ON_DISK_STATE)
+HEALTH_ALERTS = Stream("health_alerts", POSITION_SNAPSHOTS, _update_alerts, _with_last_readings, ON_DISK_STATE, scans=2)
 
 
 def read_alerts(lake: Lake) -> DataFrame:

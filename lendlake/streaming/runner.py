@@ -42,6 +42,8 @@ class Stream:
     sink: Callable[[Lake, DataFrame, int], None]
     stateful: Callable[[Lake, DataFrame], DataFrame] | None = None
     conf: Mapping[str, str] | None = None
+    # How often `stateful` scans a batch. Spark's progress counts each row once per scan.
+    scans: int = 1
 
     @property
     def log(self) -> TableSpec:

@@ -165,6 +165,22 @@ def test_alerts_need_no_history_in_order_and_only_recent_days_when_late(spark, l
     assert standing() == [(at(28), "NaN"), (at(1, month=10), "2.0")]
 
 
+def test_a_hot_loan_reaches_the_state_store_as_a_few_rows(spark, lake, tmp_path):
+    loan = {"market_id": "m", "user_address": "0xA", "side": "borrow", "borrow_assets_usd": 1.0, "fetched_at": at(29)}
+    copies = raw_rows(spark, "position_snapshots", [loan]).withColumn("n", F.expr("explode(sequence(1L, 60000L))"))
+    polled = {"fetched_at": F.expr("fetched_at + make_dt_interval(0, 0, 0, n)"), "health_factor": F.col("n") / 1000}
+    polls, landing, batches = copies.withColumns(polled | {"snapshot_id": F.col("n")}), str(tmp_path / "landing"), []
+    stream = replace(alerts.HEALTH_ALERTS, sink=lambda lake, batch, _: batches.append(lake.root.store(batch)))
+    for delivery in ("n BETWEEN 2 AND 30000", "n > 30000", "n = 1"):
+        polls.where(delivery).drop("n", "day").repartition(3).write.mode("append").parquet(landing)
+        (run := stream.start(lake, landing)).awaitTermination()
+        assert 0 < shuffled_rows(spark, jobs_of(spark, run)) < 10
+        assert run.lastProgress.numInputRows == stream.scans * polls.where(delivery).count()
+    assert [batch.where("is_new").count() for batch in batches] == [29_999, 30_000, 1]
+    previous = [rows_of(batch.where("NOT is_new"), "health_factor", "has_late") for batch in batches]
+    assert previous == [[], [(30.0, False)], [(60.0, True)]]
+
+
 def test_a_small_batch_touches_only_its_own_part_of_the_state(spark, lake):
     def event(number):
         return {"event_id": str(number), "protocol": "p", "ts": at(number)}
