@@ -7,9 +7,9 @@ tables move the first; keyword lists and gibberish move the second.
 
 from __future__ import annotations
 
+import json
 import math
 import unicodedata
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendlake.llm.blocks import map_blocks, with_computed
-from lendlake.llm.frames import stored_steps, text_or_empty
+from lendlake.llm.frames import attach, stored_steps, text_or_empty, unused_name
 from lendlake.llm.words import GOLDEN, Words, expand, run_starts, window_hashes
+from lendlake.operators.joins import union_all
 from lendlake.operators.latest import top_per_key
+from lendlake.session import checkpointed
 
 SYMBOLS = "#*$%&|<>"
 CHARACTER_CLASSES = ("letter", "capital", "digit", "space", "punctuation", "symbol", "other")
@@ -32,6 +34,7 @@ _BASE_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 _REPEAT_WORDS = 3
 _SHARE_STEPS = 1000
 _COUNTING_BLOCK_BYTES = 4 * 2**20
+_BROADCAST_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -42,8 +45,8 @@ class Limits:
     short text, and a reference made from few words, is allowed its sampling noise on top.
 
     A text is held against its own language's reference. Another one counts too, for the sake of missing and wrong
-    labels, if it has at least `min_support` times the texts of the largest. So a few junk texts under a label of their
-    own open the filter for no other text.
+    labels, if it has at least `min_support` times the texts of the largest and `min_share` of all. So a few junk texts
+    under a label of their own open the filter for no other text, and at most 1 / `min_share` references are shared.
     """
 
     min_words: int = 50
@@ -51,6 +54,7 @@ class Limits:
     max_character_distance: float = 0.30
     max_word_distance: float = 0.33
     min_support: float = 0.05
+    min_share: float = 0.001
 
 
 @dataclass(frozen=True)
@@ -65,8 +69,8 @@ class Reference:
     n_words: int
 
 
-def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Reference]:
-    """A reference for each `lang`, from all of its texts that pass the base rules.
+def language_references(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """One stored row with the fields of a `Reference` for each `lang`, from all of its texts that pass the base rules.
 
     Class shares are medians over the texts, so junk in the corpus does not shift them. Equally common words go in code
     point order. Texts with a null `lang` are a blend of languages, and form a reference only if there is no other.
@@ -83,24 +87,31 @@ def language_references(docs: DataFrame, limits: Limits = Limits()) -> list[Refe
     counted = map_blocks(texts, count, "lang STRING, kind STRING, value STRING, n BIGINT", _COUNTING_BLOCK_BYTES)
     with stored_steps(docs.sparkSession, "references") as steps:
         counts = steps.store(counted.groupBy("lang", "kind", "value").agg(F.sum("n").alias("n")))
-        sizes = dict(counts.where("kind = 'texts'").select("lang", "n").collect())
-        totals = dict(counts.where("kind = 'words'").select("lang", "n").collect())
         by_class = counts.where(F.col("kind").isin(*CHARACTER_CLASSES)).groupBy("lang", "kind")
-        medians = by_class.agg(F.percentile(F.col("value").try_cast("int"), 0.5, F.col("n"))).collect()
-        common = top_per_key(counts.where("kind = 'word'"), ["lang"], [F.desc("n"), "value"], COMMON_WORDS).collect()
-
-    common_of = defaultdict(list)
-    for row in common:
-        common_of[row["lang"]].append((row["value"], row["n"] / totals[row["lang"]]))
-    references, median_of = [], {(lang, kind): median for lang, kind, median in medians}
-    for lang in sorted(set(totals) - {None}) or totals:
-        typical = np.array([median_of[lang, kind] for kind in CHARACTER_CLASSES])
-        shares = _shares(typical[None])[0].tolist()
-        references.append(Reference(lang, shares, *zip(*sorted(common_of[lang])), sizes[lang], totals[lang]))
-    return references
-
-
-def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+        medians = by_class.agg(F.percentile(F.col("value").try_cast("int"), 0.5, F.col("n")).alias("median"))
+        common = top_per_key(counts.where("kind = 'word'"), ["lang"], [F.desc("n"), "value"], COMMON_WORDS)
+        facts = union_all([counts.where("kind IN ('texts', 'words')"), medians, common])
+        languages = facts.groupBy("lang").agg(
+            F.array([F.expr(f"max(IF(kind = '{kind}', median, NULL))") for kind in CHARACTER_CLASSES]).alias("typical"),
+            F.expr("greatest(sum(median), 1) AS whole"),
+            F.expr("sort_array(collect_list(IF(kind = 'word', struct(value, n), NULL))) AS common"),
+            *[F.expr(f"max(IF(kind = '{kind}', n, NULL)) AS n_{kind}") for kind in ("texts", "words")],
+        )
+        references = checkpointed(
+            languages.selectExpr(
+                "lang",
+                "transform(typical, part -> part / whole) AS class_shares",
+                "common.value AS words",
+                "transform(common.n, part -> part / n_words) AS word_shares",
+                "n_texts",
+                "n_words",
+            )
+        )
+    labelled = references.where("lang IS NOT NULL")
+    return references if labelled.isEmpty() else labelled
+
+
+def with_quality(docs: DataFrame, references: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Add each text's base counts, its distances from the nearest reference, and whether it is `kept`.
 
     - `n_words`, and `word_chars`, the code points in them.
@@ -110,13 +121,15 @@ def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limit
     - `base_failed`: the text has too few words, or too many repeated ones.
     - `nearest_lang`, `character_distance` and `word_distance`. Of the references that `Limits` admits for the row's
       `lang`, if it has one, the nearest counts, and the first of equals. They are null for a text too short to have a
-      distribution, and if there are no references; the base rules then decide alone.
+      distribution, and if no reference is admitted; the base rules then decide alone.
 
     A null or empty text has counts of 0 and fails. Every row is judged on its own, repeated ones too, and no rows
     give no rows.
     """
+    own = unused_name(docs, "reference")
+    shared, docs = _hand_out(references, docs, own, limits)
 
-    def compute(texts, langs):
+    def compute(texts, joined):
         words = Words(texts)
         failed, repeats = _base_failed(words, limits)
         classes = class_counts(texts)
@@ -124,13 +137,12 @@ def with_quality(docs: DataFrame, references: Sequence[Reference], limits: Limit
         encoded = texts.cast(pa.large_binary()).to_pylist()
         symbols = [len(text) - len(text.translate(None, SYMBOLS.encode())) for text in encoded]
         counts = words.counts, classes.sum(axis=1) - blanks, symbols, list(map(_repeated_lines, encoded)), repeats
-        *nearest, typical = _compare(words, classes, langs, references, limits)
+        *nearest, typical = _compare(words, classes, shared, joined, limits)
         return [*counts, failed, ~failed & typical, *nearest]
 
     added = ", ".join(f"{name} BIGINT" for name in _BASE_COUNTS)
     added += ", base_failed BOOLEAN, kept BOOLEAN, nearest_lang STRING, character_distance DOUBLE, word_distance DOUBLE"
-    lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
-    return with_computed(docs, [text_or_empty(), lang.cast("string")], compute, added)
+    return with_computed(docs, [text_or_empty(), F.col(own)], compute, added, drop=[own])
 
 
 def js_distance(shares: np.ndarray, reference: np.ndarray) -> np.ndarray:
@@ -162,6 +174,19 @@ def class_counts(texts: pa.Array) -> np.ndarray:
     return np.array([np.bincount(classes, minlength=len(CHARACTER_CLASSES)) for classes in by_text])
 
 
+def _hand_out(references: DataFrame, docs: DataFrame, own: str, limits: Limits) -> tuple[list[Reference], DataFrame]:
+    """The few references that serve all texts, and the texts with any other of their `lang` as JSON in column `own`."""
+    largest, total = references.selectExpr("zeroifnull(max(n_texts))", "zeroifnull(sum(n_texts))").first()
+    is_shared = F.col("n_texts") >= max(limits.min_support * largest, limits.min_share * total)
+    shared = [Reference(**row.asDict()) for row in references.where(is_shared).collect()]
+    if "lang" not in docs.columns or sum(reference.n_texts for reference in shared) == total:
+        return shared, docs.withColumn(own, F.lit(None).cast("string"))
+    others = references.where(~is_shared).select("lang", F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    others = others.toDF("lang", own)
+    is_small = others.agg(F.sum(F.octet_length(own))).first()[0] <= _BROADCAST_BYTES
+    return shared, attach(docs, F.broadcast(others) if is_small else others, {"lang": F.col("lang")})
+
+
 def _base_failed(words: Words, limits: Limits) -> tuple[np.ndarray, np.ndarray]:
     """Whether each text fails the base rules, and its number of repeated words."""
     owners, positions = expand(words.counts)
@@ -196,15 +221,14 @@ def _language_counts(lang: pa.Scalar, texts: pa.Array):
         yield rows(kind, steps.astype(str), counts)
 
 
-def _compare(
-    words: Words, classes: np.ndarray, labels: pa.Array, references: Sequence[Reference], limits: Limits
-) -> list:
+def _compare(words: Words, classes: np.ndarray, shared: Sequence[Reference], joined: pa.Array, limits: Limits) -> list:
     """The nearest reference's language and both distances from it, and whether they are within the limits."""
+    joined = joined.dictionary_encode()
+    own = [Reference(**json.loads(text)) for text in joined.dictionary.to_pylist()]
+    references = sorted([*shared, *own], key=lambda reference: reference.lang or "")
     if not references:
         return [*[pa.nulls(len(classes))] * 3, np.ones(len(classes), bool)]
-    labels = np.array(labels.to_pylist(), object)
-    present, enough = set(labels), limits.min_support * max(reference.n_texts for reference in references)
-    references = [reference for reference in references if reference.n_texts >= enough or reference.lang in present]
+    code_of, codes = {reference.lang: code for code, reference in enumerate(own)}, joined.indices.fill_null(-1)
     vocabulary = sorted({word for reference in references for word in reference.words})
     found = pc.index_in(words.hashes(), pa.array(Words(pa.array(vocabulary, pa.string())).hashes()))
     owners, found = expand(words.counts)[0][np.asarray(found.is_valid())], found.drop_null().to_numpy()
@@ -214,18 +238,19 @@ def _compare(
     # Only the nearest so far is held, so no array grows with texts times languages.
     nearest, least, chosen = np.zeros(len(classes), int), np.full(len(classes), np.inf), np.zeros((2, len(classes)))
     for number, reference in enumerate(references):
+        admitted = reference.lang not in code_of or codes.to_numpy() == code_of[reference.lang]
         by_word = [np.bincount(owners_of[word], minlength=len(classes)) for word in reference.words]
         common = np.column_stack([*by_word, words.counts - sum(by_word)])
         expected = np.append(reference.word_shares, max(0, 1 - sum(reference.word_shares)))
         pair = js_distance(_shares(classes), np.array(reference.class_shares)), js_distance(_shares(common), expected)
         histograms = (classes, limits.max_character_distance), (common, limits.max_word_distance)
         strain = np.hypot(*np.divide(pair, [_allowed(*histogram, reference.n_words) for histogram in histograms]))
-        nearer = (strain < least) & ((labels == reference.lang) | (reference.n_texts >= enough))
+        nearer = (strain < least) & admitted
         nearest[nearer], least[nearer], chosen[:, nearer] = number, strain[nearer], np.array(pair)[:, nearer]
 
-    short = words.counts < max(limits.min_words, 1)
-    langs = pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=short))
-    return [langs, *(pa.array(distance, mask=short) for distance in chosen), least <= 1]
+    unjudged = (words.counts < max(limits.min_words, 1)) | np.isinf(least)
+    langs = pa.array([reference.lang for reference in references], pa.string()).take(pa.array(nearest, mask=unjudged))
+    return [langs, *(pa.array(distance, mask=unjudged) for distance in chosen), unjudged | (least <= 1)]
 
 
 def _allowed(counts: np.ndarray, distance: float, reference_size: int) -> np.ndarray:

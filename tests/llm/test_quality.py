@@ -8,8 +8,8 @@ from collections import Counter
 
 import pytest
 
-from lendlake.llm import jobs
-from lendlake.llm.quality import CHARACTER_CLASSES, character_class, language_references, with_quality
+from lendlake.llm import jobs, quality
+from lendlake.llm.quality import CHARACTER_CLASSES, Limits, character_class, language_references, with_quality
 from lendlake.sources.literals import literal_rows
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -21,7 +21,7 @@ from tests.llm.corpus import (
     with_clutter,
     words_of,
 )
-from tests.support import rows_of
+from tests.support import rows_of, values_of
 
 COMMON = {"en": ["the", "of", "and", "a"], "ru": ["и", "в", "не", "на"]}
 
@@ -51,6 +51,7 @@ def references(spark):
 
 
 def test_references_have_each_languages_words_and_ignore_junk(references):
+    references = references.orderBy("lang").collect()
     assert [reference.lang for reference in references] == ["en", "rare", "ru"]
     shares = dict(zip(references[-1].words, references[-1].word_shares))
     assert shares == commonest([word for seed in range(30) for word in sentences("ru", seed)])
@@ -60,10 +61,11 @@ def test_references_have_each_languages_words_and_ignore_junk(references):
 
 def test_long_common_words_tell_prose_from_a_keyword_list(spark):
     texts = [[word * 8 if word in COMMON["en"] else word for word in sentences("en", seed)] for seed in range(30)]
-    [reference] = language_references(documents(spark, texts).repartition(3))
+    references = language_references(documents(spark, texts).repartition(3))
+    [reference] = references.collect()
     assert dict(zip(reference.words, reference.word_shares)) == commonest([word for text in texts for word in text])
     keywords = [word for word in texts[0] if len(word) == 7]
-    judged = with_quality(documents(spark, [texts[0], keywords]), [reference])
+    judged = with_quality(documents(spark, [texts[0], keywords]), references)
     assert rows_of(judged, "doc_id", "base_failed", "kept") == [(0, False, True), (1, False, False)]
 
 
@@ -76,7 +78,7 @@ def test_each_of_many_languages_has_a_reference_that_also_serves_mislabelled_tex
     rows += [(langs[-1], label, text(langs[-1], 5)) for label in (None, langs[0])]
     docs = literal_rows(spark, rows, "written_in STRING, lang STRING, text STRING")
     references = language_references(docs)
-    assert [reference.lang for reference in references] == langs
+    assert values_of(references, "lang") == langs
     assert rows_of(with_quality(docs, references), "nearest_lang = written_in", "kept") == [(True, True)] * len(rows)
 
 
@@ -89,6 +91,20 @@ def test_a_small_language_is_kept_and_junk_under_a_new_label_vouches_for_no_othe
     assert set(rows_of(judged, "kind", "kept")) == {("clean", True), ("small", True), ("junk", False)}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_languages_too_small_to_be_shared_reach_their_own_texts_by_a_join(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(quality, "_BROADCAST_BYTES", broadcast_bytes)
+    rows = [(lang, " ".join(word + lang for word in sentences("en", seed))) for lang in "wxyz" for seed in range(5)]
+    references = language_references(literal_rows(spark, rows, "lang STRING, text STRING"))
+    rows += [("w", rows[0][1].upper()), (None, rows[0][1]), ("new", rows[0][1])]
+    docs = with_clutter(literal_rows(spark, rows, "lang STRING, text STRING"), "reference")
+    judged = with_quality(docs, references, Limits(min_share=0.5))
+    expected = {(lang, lang, True): 5 for lang in "wxyz"} | {("w", "w", False): 1}
+    unjudged = {(None, None, True): 1, ("new", None, True): 1}
+    assert Counter(rows_of(judged, "lang", "nearest_lang", "kept")) == expected | unjudged
+    assert_clutter_survives(judged, "reference")
+
+
 def test_base_counts_match_brute_force(spark, references):
     texts = [*ODD_TEXTS, "a b\n \n \na b\na b \n\na b", "x y z q x y z #*$%&|<> é", "a a a", "a a a a"]
     half = [str(number) for number in range(25)]
@@ -110,7 +126,7 @@ def test_base_counts_match_brute_force(spark, references):
 
 
 def test_distances_are_jensen_shannon_from_the_nearest_language(spark, references):
-    words, russian = [*sentences("ru", 500), "Да,", "42"], references[-1]
+    words, russian = [*sentences("ru", 500), "Да,", "42"], references.where("lang = 'ru'").first()
     [row] = with_quality(documents(spark, [words]), references).collect()
     classes, common = Counter(map(character_class, " ".join(words))), [words.count(word) for word in russian.words]
     by_class = distance([classes[name] for name in CHARACTER_CLASSES], russian.class_shares)
@@ -130,12 +146,13 @@ def test_each_kind_of_junk_is_rejected_and_clean_text_of_any_length_is_kept(spar
 
 def test_odd_rows_and_empty_tables(spark):
     docs = with_clutter(documents(spark, [sentences("en", 1)] * 2, [None] * 2), "kept", "n_words", "n", "kind")
-    assert [(reference.n_texts, reference.n_words) for reference in language_references(docs)] == [(2, 400)]
-    assert language_references(documents(spark, [])) == []
-    judged = with_quality(docs, [])
+    assert rows_of(language_references(docs), "n_texts", "n_words") == [(2, 400)]
+    none = language_references(documents(spark, []))
+    assert none.isEmpty()
+    judged = with_quality(docs, none)
     assert rows_of(judged, "n_words", "kept", "nearest_lang") == [(200, True, None)] * 2
     assert_clutter_survives(judged, "n", "kind")
-    assert with_quality(documents(spark, []), []).isEmpty()
+    assert with_quality(documents(spark, []), none).isEmpty()
 
 
 def test_a_corpus_without_languages_or_short_words_is_its_own_reference(spark):
