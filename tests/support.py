@@ -24,6 +24,8 @@ from lendlake.sources.literals import literal_rows
 from lendlake.sources.schemas import RAW_TABLES
 
 _ids = count(1)
+# On a busy machine, Spark can take longer than its default of ten seconds to record the jobs that have finished.
+_EVENT_WAIT_MILLIS = 120_000
 
 
 def at(day: int, hour: int = 0, minute: int = 0, month: int = 9) -> datetime:
@@ -93,13 +95,13 @@ def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
         yield jobs
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
+    context._jsc.sc().listenerBus().waitUntilEmpty(_EVENT_WAIT_MILLIS)
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
 def jobs_of(spark: SparkSession, stream: StreamingQuery) -> list[int]:
     """The ids of the Spark jobs that a finished run of a stream and its sink ran."""
-    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(_EVENT_WAIT_MILLIS)
     return spark.sparkContext.statusTracker().getJobIdsForGroup(str(stream.runId))
 
 
